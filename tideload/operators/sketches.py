@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, TimestampNTZType
 
@@ -18,8 +19,6 @@ from tideload.sources.tables import Source
 DISTINCT_BITS = 14
 # KLL: ranks are off by under 0.04% of the rows, 99 times in 100.
 QUANTILE_SIZE = 8192
-# Frequent items: counts are off by under 0.1% of the rows, always.
-TRACKED_VALUES = 3000
 
 MERGING_TASKS = 256
 
@@ -80,29 +79,35 @@ def approx_height_histogram(
     )
 
 
-def approx_frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Every value that makes up ``share`` of its column, and none that makes up under half that."""
-    if share < 0.005:
-        raise ValueError("the sketch cannot tell shares below 0.5% apart")
-    aggregates = {}
-    for i, name in enumerate(columns):
-        aggregates[f"total_{i}"] = (f"count(`{name}`)", "sum")
-        aggregates[f"seen_{i}"] = (
-            f"approx_top_k_accumulate(`{name}`, {TRACKED_VALUES}) "
-            f"FILTER (WHERE `{name}` IS NOT NULL)",
-            "approx_top_k_combine",
-        )
+def approx_frequent_values(
+    rows: DataFrame, columns: Sequence[str], share: float = 0.01
+) -> DataFrame:
+    """Every value that makes up ``share`` of its column, and none that makes up under half that.
+
+    Each group of tasks lists its most frequent values, and the lists are added up. Counting
+    errors and unlisted values together stay below a quarter of ``share``.
+    """
+    tracked = math.ceil(30 / share)
     per_column = ", ".join(
-        f"struct('{name}' AS column_name, total_{i} AS total_rows, if(total_{i} > 0, "
-        f"CAST(approx_top_k_estimate(seen_{i}, {int(2 / share)}) "
-        "AS ARRAY<STRUCT<key_value: STRING, approx_rows: BIGINT>>), NULL) AS frequent)"
-        for i, name in enumerate(columns)
+        f"struct('{name}' AS column_name, count(`{name}`) AS filled, "
+        f"CAST(approx_top_k(`{name}`, {tracked // 2}, {tracked}) FILTER (WHERE `{name}` IS NOT NULL)"
+        " AS ARRAY<STRUCT<key_value: STRING, times: BIGINT>>) AS frequent)"
+        for name in columns
     )
+    # The column's size travels as one more entry of the list, under the null value.
+    size = "struct(CAST(NULL AS STRING) AS key_value, filled AS times)"
     return (
-        _sketch(rows, aggregates)
-        .selectExpr(f"inline(array({per_column}))")
-        .selectExpr("column_name", "inline(frequent)", "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+        _by_task_group(rows)
+        .agg(F.expr(f"array({per_column}) AS lists"))
+        .selectExpr("inline(lists)")
+        .selectExpr("column_name", f"inline(array_append(frequent, {size}))")
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("times").alias("approx_rows"))
+        .selectExpr(
+            "*",
+            "max(if(key_value IS NULL, approx_rows, 0)) OVER (PARTITION BY column_name) AS total_rows",
+        )
+        .where(f"key_value IS NOT NULL AND approx_rows >= {0.75 * share}D * total_rows")
     )
 
 
@@ -129,12 +134,14 @@ def approx_keys_per_chunk(
     )
 
 
-def _sketch(rows: DataFrame, aggregates: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """One row of aggregates, each given as its SQL and the function that merges its results.
+def _by_task_group(rows: DataFrame) -> GroupedData:
+    """A first merging stage, so that the sketches of a very large scan never meet in one task."""
+    return rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)))
 
-    Merging in two stages keeps the sketches of a very large scan from all meeting in one task.
-    """
-    partial = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS))).agg(
+
+def _sketch(rows: DataFrame, aggregates: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row of aggregates, each given as its SQL and the function that merges its results."""
+    partial = _by_task_group(rows).agg(
         *(F.expr(f"{sql} AS {name}") for name, (sql, _) in aggregates.items())
     )
     merged = (f"{merge}({name}) AS {name}" for name, (_, merge) in aggregates.items())

@@ -27,6 +27,7 @@ from tideload.plans.workspace import (
     NEXT_MORNING,
     NOW,
     OPERATOR,
+    left_in_staging,
     restore_source_staging,
     workspace,
 )
@@ -111,11 +112,16 @@ def backfill_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def per_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run each batch under its own mark, and return the staging that they accumulate."""
+    """Run each batch under its own mark, and return the staging that they accumulate.
+
+    Keys that were staged by hand for a source outside the batches stay where they are.
+    """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
     side_by_side(spark, partial(restore_source_staging, tables, warehouse), NIGHTLY_LOAD.sources)
     run_batches(tables, warehouse, NIGHTLY_LOAD, NOW)
-    return _all_staging(warehouse).drop("batch_name")
+    in_a_batch = F.col("table_source").isin([source.name for source in NIGHTLY_LOAD.sources])
+    others = left_in_staging(tables, "SOURCE", "number_id").where(~in_a_batch)
+    return _all_staging(warehouse).drop("batch_name").union(others)
 
 
 def extract_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
