@@ -21,9 +21,13 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
-    options = {"spark.sql.session.timeZone": "Europe/Warsaw", "spark.driver.memory": "4g"}
+    options = {
+        "spark.sql.session.timeZone": "Europe/Warsaw",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "4g",
+    }
     session = local_session(settings=options)
     session.sparkContext.setLogLevel("OFF")
     return session

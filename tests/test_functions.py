@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, configured, frame
 from tideload.functions import times
-from tideload.functions.keys import count_up_to, key_kind, key_text
+from tideload.functions.keys import key_kind, key_text
 from tideload.session import broadcast_limit, scratch_folder, side_by_side
 
 # This wall-clock time does not exist in the test session's zone.
@@ -51,16 +51,17 @@ def test_a_time_with_a_zone_is_refused():
         times.moment_sql(datetime(2025, 1, 1, tzinfo=UTC))
 
 
-@pytest.mark.parametrize("ascending", [[], [3], [1, 3, 3, 5], list(range(0, 9))])
-def test_binary_search(spark, ascending):
-    found = count_up_to(F.lit(ascending).cast("array<bigint>"), len(ascending), F.col("id"))
-    for value, count in spark.range(-1, 10).select("id", found).collect():
-        assert count == sum(element <= value for element in ascending)
-
-
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512b", 512), ("64MB", 64 << 20)])
-def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+@pytest.mark.parametrize(
+    ("settings", "limit"),
+    [
+        ({}, 64 << 20),
+        ({"spark.tideload.broadcastLimit": "512"}, 512),
+        ({"spark.tideload.broadcastLimit": "1GB"}, 1 << 30),
+        ({"spark.sql.autoBroadcastJoinThreshold": "-1"}, -1),
+    ],
+)
+def test_the_broadcast_limit_follows_the_session(spark, settings, limit):
+    with configured(spark, settings):
         assert broadcast_limit(spark) == limit
 
 

@@ -1,7 +1,9 @@
 """The operators that split hot groups, against plain Python, and how evenly they split."""
 
+import json
 import random
 import statistics
+from bisect import bisect_right
 from collections import Counter
 
 import pytest
@@ -13,6 +15,7 @@ from tests.comparing import rows_of
 from tests.helpers import configured, frame, plan_of
 from tideload.operators.joins import lookup, measure, store
 from tideload.operators.ordered import Reach, Running, as_of, running, with_median
+from tideload.operators.search import SortedPoints
 from tideload.operators.skew import find_skew
 
 COLUMNS = {"key": "string", "place": "bigint", "value": "bigint"}
@@ -67,17 +70,25 @@ def test_medians_match_plain_python(spark, seed, size, least):
     assert rows_of(result) == Counter((*row, median(row[0])) for row in rows)
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_as_of_takes_the_last_step_at_or_before(spark, threshold):
-    steps = [(10, 1), (20, None), (21, 3), (50, 2)]
+@pytest.mark.parametrize("ascending", [[], [3], [1, 3, 3, 5], range(9), range(-20_000, 5)])
+def test_binary_search(spark, ascending):
+    encoded = [json.dumps({"id": point}) for point in ascending]
+    points = SortedPoints.decode(encoded, spark.range(1).schema)
+    found = points.count_up_to(spark.range(-1, 10), F.col("id"), "found", "id").where("found >= 0")
+    assert dict(found.collect()) == {value: bisect_right(ascending, value) for value in range(-1, 10)}
+
+
+@pytest.mark.parametrize("literal_steps", [100, 4, 0])
+def test_as_of_takes_the_last_step_at_or_before(spark, monkeypatch, literal_steps):
+    monkeypatch.setattr("tideload.operators.ordered.MAX_LITERAL_STEPS", literal_steps)
+    steps = [(5, None), (10, 1), (15, 1), (20, None), (21, 3), (50, 2)]
     rows = spark.range(400).selectExpr("id", "if(id < 200, 21, id - 200) AS at")
 
     def expected(at: int) -> int | None:
         return [None, *(value for start, value in steps if start <= at)][-1]
 
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        stored = store(frame(spark, {"start": "bigint", "level": "bigint"}, steps))
-        found = as_of(rows, "at", stored, tie_break=["id"]).collect()
+    stored = store(frame(spark, {"start": "bigint", "level": "bigint"}, steps))
+    found = as_of(rows, "at", stored, tie_break=["id"]).collect()
     assert len(found) == 400
     assert all(row.level == expected(row.at) for row in found)
 
@@ -92,7 +103,8 @@ def a_third_hot(spark):
 
 def test_a_hot_key_is_cut_into_small_blocks_and_no_other_is(a_third_hot):
     skew = find_skew(a_third_hot, ["key"], ["place"])
-    blocks = a_third_hot.where(skew.is_hot).groupBy("key", skew.block).count().collect()
+    hot = skew.with_block(a_third_hot.where(skew.is_hot), "block")
+    blocks = hot.groupBy("key", "block").count().collect()
     assert {row.key for row in blocks} == {-1}
     assert max(row["count"] for row in blocks) < 300_000 / 12
 
@@ -113,7 +125,7 @@ def test_a_shuffled_lookup_spreads_copies_of_one_row_over_tasks(spark, a_third_h
 
 def test_text_counts_toward_the_broadcast_limit(spark):
     rows = spark.range(100).selectExpr("id", "struct(repeat('x', 1000) AS text) AS nested")
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+    with configured(spark, {"spark.tideload.broadcastLimit": "50k"}):
         table = store(rows)
         assert not table.fits_broadcast
         assert table.select("id").fits_broadcast

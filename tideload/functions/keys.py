@@ -1,4 +1,4 @@
-"""Keys and values of any type: whether they count, how they read as text, where they rank.
+"""Keys and values of any type: whether they count, and how they read as text.
 
 Types are given by name, as in ``DataFrame.dtypes``.
 """
@@ -47,14 +47,3 @@ def value_text(value: Column, data_type: str) -> Column:
         return microsecond_text(value)
     # Unlike cast outside ANSI mode, try_cast never writes a decimal in scientific notation.
     return value.try_cast("string")
-
-
-def count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by binary search."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(length, 1).bit_length())))
-
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
-
-    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)

@@ -43,14 +43,20 @@ def draft_merge(
     """Write the fact with ``delta`` merged in; ``keys`` must include all of the delta's.
 
     Of a partitioned fact only the partitions that change are read in full and written. The delta
-    is then read twice and must be a stored table, so that it cannot change in between.
+    is then read twice and must be a stored table, so that it cannot change in between. A bucketed
+    fact is merged bucket by bucket and never shuffled, however large the delta.
     """
     snapshot, partitions = warehouse.snapshot(fact.table), ()
     if fact.table.partitioning:
         partitions = tuple(touched_partitions(snapshot.rows, delta, fact, keys).collect())
         snapshot = snapshot.partitions(row.partition for row in partitions)
+    if snapshot.is_bucketed:
+        merged = upsert_fact(snapshot.by_bucket(), fact.table.buckets.deal(delta), fact, now)
+    else:
+        merged = upsert_fact(snapshot.rows, delta, fact, now, keys)
     draft = snapshot.draft_replace(
-        upsert_fact(snapshot.rows, delta, fact, now, keys),
+        merged,
+        laid_out=snapshot.is_bucketed,
         inserted=F.expr(f"count_if(action = '{INSERT}')"),
         updated=F.expr(f"count_if(action = '{UPDATE}')"),
         **{f"sum_{name}": F.expr(f"sum(CAST({name} AS DECIMAL(28,2)))") for name in fact.totals},
@@ -61,10 +67,15 @@ def draft_merge(
 
 
 def merge_keys(
-    tables: TableReader, warehouse: Warehouse, fact: Fact, keys: Measured, now: datetime
+    tables: TableReader,
+    warehouse: Warehouse,
+    fact: Fact,
+    keys: Measured,
+    now: datetime,
+    changed_since: datetime | None = None,
 ) -> MergeReport:
     """Fetch the current source rows of ``keys`` and publish the merged fact, all or nothing."""
-    delta = staged_rows(tables, fact, keys)
+    delta = staged_rows(tables, fact, keys, changed_since)
     if fact.table.partitioning:
         return merge_rows(warehouse, fact, delta, now)
     return _publish_merge(warehouse, fact, delta, keys, now)

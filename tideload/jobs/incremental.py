@@ -182,7 +182,8 @@ class IncrementalLoad:
         run = run or self._active_run(FACT_LOADER, MERGE_FACT)
         with self.audit.failures(FACT_LOADER, MERGE_FACT, run.window):
             keys = keys or staged_keys(self.warehouse, fact.source)
-            report = merge_keys(self.tables, self.warehouse, fact, keys, now)
+            changed_since = None if run.seeded else run.window.extract_from
+            report = merge_keys(self.tables, self.warehouse, fact, keys, now, changed_since)
         self.audit.record(
             FACT_LOADER, MERGE_FACT, COMPLETED, report.affected, run.window, fact.table.name
         )

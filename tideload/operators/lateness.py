@@ -13,17 +13,23 @@ from tideload.functions.times import (
     EPOCH,
     MICROSECOND,
     OVERLAP,
+    TimeWindow,
     duration,
+    from_micros,
     seconds_between,
     to_micros,
 )
 from tideload.operators.facts import ChangeFeed
 from tideload.operators.joins import lookup, store
-from tideload.operators.ordered import as_of
+from tideload.operators.ordered import Reach, Running, as_of, running
 
 # Quantiles are off by at most one part in this many of the rows.
 LAG_ACCURACY = 2000
 
+# Each grid's cells are 2^5 times as long as the last one's, from a microsecond up. So there are
+# at most 13 grids, and no window is cut into more than 33 pieces.
+GRID_BITS = 5
+
 
 def is_late(feed: ChangeFeed, overlap: timedelta = OVERLAP) -> Column:
     """Whether a version was committed more than the overlap after it was made."""
@@ -83,59 +89,64 @@ def missed_changes(versions: DataFrame, feed: ChangeFeed, extractions: DataFrame
 
     ``extractions`` are audit rows. A version is ``healed`` if a later change of its key was seen.
     """
-    timed = feed.usable(versions).select(
-        feed.version,
-        feed.key,
-        feed.changed_at,
-        feed.committed_at,
-        to_micros(F.col(feed.changed_at)).alias("at"),
-    )
-    judged = as_of(timed, "at", store(last_reads(extractions)), tie_break=[feed.version])
-    seen = to_micros(F.col(feed.committed_at)) <= F.col("last_read")
-    latest_seen = judged.where(seen).groupBy(feed.key).agg(F.max(feed.changed_at).alias("seen"))
     reported = [feed.version, feed.key, feed.changed_at, feed.committed_at]
-    missed = judged.where(~seen).select(*reported)
-    healed = F.coalesce(F.col("seen") > F.col(feed.changed_at), F.lit(False))
-    found = lookup(missed, store(latest_seen), [feed.key])
-    return found.select(*reported, healed.alias("healed")).distinct()
+    reads = store(last_reads(extractions), first=F.min("start"), last=F.max("start"))
+    span = TimeWindow(reads.metrics["first"], reads.metrics["last"])
+    in_span = feed.usable(versions).where(span.contains(feed.changed_at)).select(*reported)
+    judged = as_of(in_span, feed.changed_at, reads, tie_break=[feed.version])
+
+    seen = F.col(feed.committed_at) <= F.col("last_read")
+    latest_seen = judged.where(seen).groupBy(feed.key).agg(F.max(feed.changed_at).alias("seen"))
+    healed = (F.col("seen") > F.col(feed.changed_at)).eqNullSafe(True)
+    missed = lookup(judged.where(~seen), store(latest_seen), [feed.key])
+    return missed.select(*reported, healed.alias("healed")).distinct()
 
 
 def last_reads(extractions: DataFrame) -> DataFrame:
     """When each stretch of change time was last read, as steps ``(start, last_read)``.
 
-    Both are in microseconds, and ``last_read`` is null where no window reaches. Windows may nest
-    and overlap without limit, so they are never paired with the instants they cover. As in a
-    segment tree, a window is tiled by aligned cells whose lengths are powers of two, at most two
-    per length, and each window bound looks up the one cell per length that contains it.
+    ``last_read`` is null where no window reaches. Windows may nest and overlap without limit, so
+    they are never paired with the instants they cover. Each is instead cut along a grid whose
+    cells are no longer than the window itself. Every piece then runs from its cell's start or up
+    to its cell's end, and two running maxima per cell tell every window bound what covers it.
     """
-    windows = extractions.where("extract_from < extract_to").select(
-        to_micros(F.col("extract_from")).alias("low"),
-        to_micros(F.col("extract_to")).alias("high"),
-        to_micros(F.col("run_timestamp")).alias("last_read"),
-    )
-    cells = (
-        windows.selectExpr("*", "explode(sequence(0, length(bin(high - low)) - 1)) AS level")
-        .selectExpr(
-            "level",
-            "last_read",
-            "shiftright(low - 1, level) + 1 AS first",
-            "shiftright(high, level) - 1 AS last",
+    windows = (
+        extractions.where("extract_from < extract_to")
+        .groupBy(
+            to_micros(F.col("extract_from")).alias("low"),
+            to_micros(F.col("extract_to")).alias("high"),
         )
-        .where("first <= last")
-        .selectExpr(
-            "level",
-            "last_read",
-            "explode(array(if(first & 1 = 1, first, NULL), if(last & 1 = 0, last, NULL))) AS cell",
-        )
-        .where("cell IS NOT NULL")
-        .groupBy("level", "cell")
-        .agg(F.max("last_read").alias("last_read"))
+        .agg(F.max("run_timestamp").alias("read_at"))
+        .selectExpr("*", f"int((length(bin(high - low)) - 1) div {GRID_BITS}) * {GRID_BITS} AS grid")
+    )
+    windows = store(windows, grids=F.concat_ws(", ", F.collect_set(F.col("grid").cast("string"))))
+
+    to_cell_end = "high >= shiftleft(cell + 1, grid)"
+    pieces = windows.rows.selectExpr(
+        "*", "explode(sequence(shiftright(low, grid), shiftright(high - 1, grid))) AS cell"
+    ).selectExpr(
+        "grid",
+        f"if({to_cell_end}, greatest(low, shiftleft(cell, grid)), high) AS at",
+        f"if({to_cell_end}, read_at, NULL) AS from_here",
+        f"if({to_cell_end}, NULL, read_at) AS up_to_here",
+    )
+    bounds = windows.rows.selectExpr("explode(array(low, high)) AS at").selectExpr(
+        f"explode(array({windows.metrics['grids'] or 0})) AS grid", "at", "true AS is_bound"
     )
-    cells = store(cells, top_level=F.expr("coalesce(max(level), 0)"))
-    probes = (
-        windows.selectExpr("explode(array(low, high)) AS start")
-        .selectExpr("start", f"explode(sequence(0, {cells.metrics['top_level']})) AS level")
-        .selectExpr("*", "shiftright(start, level) AS cell")
+    instants = (
+        pieces.unionByName(bounds, allowMissingColumns=True)
+        .groupBy("grid", F.expr("shiftright(at, grid) AS cell"), "at")
+        .agg(*(F.max(name).alias(name) for name in ("from_here", "up_to_here", "is_bound")))
+    )
+    covered = running(
+        store(instants),
+        ["grid", "cell"],
+        ["at"],
+        begun=Running("max", F.col("from_here"), Reach.THROUGH),
+        unended=Running("max", F.col("up_to_here"), Reach.AFTER),
+    )
+    return (
+        covered.where("is_bound")
+        .groupBy(from_micros(F.col("at")).alias("start"))
+        .agg(F.max(F.greatest("begun", "unended")).alias("last_read"))
     )
-    covering = lookup(probes, cells, ["level", "cell"])
-    return covering.groupBy("start").agg(F.max("last_read").alias("last_read"))

@@ -6,7 +6,6 @@ block runs its own window, and what the other blocks contribute arrives as one s
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -14,8 +13,8 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tideload.functions.keys import count_up_to
 from tideload.operators.joins import Measured, lookup, store
+from tideload.operators.search import SortedPoints, encode_point
 from tideload.operators.skew import Skew, find_skew
 
 MAX_LITERAL_STEPS = 20_000
@@ -71,7 +70,7 @@ def running(
     # At most two rows for each of the skew's cut points, whatever the size of the data.
     carried = F.broadcast(_from_other_blocks(rows, keys, skew, columns))
     return (
-        rows.withColumn("_block", skew.block)
+        skew.with_block(rows, "_block")
         .withColumns(own)
         .join(carried, F.struct(*groups) == F.col("_carried_to"), "left")
         .select(
@@ -122,25 +121,29 @@ def with_median(
 def as_of(rows: DataFrame, at: str, steps: Measured, tie_break: Sequence[str]) -> DataFrame:
     """Add the value of the last step that starts at or before each row's ``at``.
 
-    ``steps`` has two bigint columns, a unique start and a value. A few steps are searched in
-    place, without a shuffle; more are sorted in among the rows, with the ``tie_break`` columns
-    spreading rows that share one ``at``.
+    ``steps`` has two columns, a unique start and a value. A few steps are searched in place,
+    without a shuffle. More are sorted in among the rows, with the ``tie_break`` columns
+    spreading rows that share one ``at``. Either result is cheap to read more than once.
     """
     start, value = steps.rows.columns
+    step = F.struct(start, value)
+    if steps.count > MAX_LITERAL_STEPS:
+        linked = running(steps, [], [start], previous=Running("max", step, Reach.BEFORE))
+        steps = store(linked.where(f"NOT previous.{value} <=> {value}").drop("previous"))
+
     if steps.fits_broadcast and steps.count <= MAX_LITERAL_STEPS:
-        ascending = sorted(steps.rows.collect())
-        starts, values = (
-            F.from_json(F.lit(json.dumps([step[name] for step in ascending])), "array<bigint>")
-            for name in (start, value)
-        )
-        return rows.withColumn(value, F.get(values, count_up_to(starts, steps.count, F.col(at)) - 1))
+        ascending = steps.rows.orderBy(start).limit(MAX_LITERAL_STEPS).select(encode_point(step))
+        points = SortedPoints.decode([text for (text,) in ascending.collect()], steps.rows.schema)
+        placed = points.count_up_to(rows, F.col(at), "_passed", field=start)
+        found = F.get(points.array, F.col("_passed") - 1)[value]
+        return placed.select(*rows.columns, found.alias(value))
 
-    marks = steps.rows.select(F.col(start).alias(at), F.struct(start, value).alias("_step"))
+    marks = steps.rows.select(F.col(start).alias(at), step.alias("_step"))
     merged = rows.unionByName(marks, allowMissingColumns=True)
     merged = merged.withColumn("_is_row", F.col("_step").isNull())
     latest = Running("max", F.col("_step"), Reach.THROUGH)
     scanned = running(merged, [], [at, "_is_row", *tie_break], _latest=latest)
-    return scanned.where("_is_row").select(*rows.columns, f"_latest.{value}")
+    return store(scanned.where("_is_row").select(*rows.columns, f"_latest.{value}")).rows
 
 
 def _frame(groups: Sequence[str], order: Sequence[str], reach: Reach) -> WindowSpec:
@@ -157,8 +160,7 @@ def _from_other_blocks(
 ) -> DataFrame:
     """For each block of a hot group, the aggregates of the other blocks within reach."""
     totals = (
-        rows.where(skew.is_hot)
-        .withColumn("_block", skew.block)
+        skew.with_block(rows.where(skew.is_hot), "_block")
         .groupBy(*keys, "_block")
         .agg(*(column.aggregate(column.value).alias(name) for name, column in columns.items()))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +24,32 @@ def histogram_kind(num_distinct: Column, buckets: int = BUCKETS) -> Column:
     )
 
 
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``value`` of a column, null included, with its ``count`` and the ``column_name``."""
+    counts = rows.groupBy(F.col(f"`{column}`").alias("value")).count()
+    return counts.withColumn("column_name", F.lit(column))
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its nulls, distinct values, density and histogram kind."""
-    statistics = ", ".join(
-        f"struct('{name}' AS column_name, {position} AS id, '{data_type}' AS data_type, "
-        f"count(*) AS num_rows, count(*) - count(`{name}`) AS num_nulls, "
-        f"count(DISTINCT `{name}`) AS num_distinct)"
+    """One row per column with its nulls, distinct values, density and histogram kind.
+
+    Each column is counted by a scan of that column alone. Together these read the table once,
+    and shuffle far less than one aggregate with many distinct counts, which pads every value
+    to the width of the row.
+    """
+    totals = (
+        value_counts(rows, name).select(
+            F.lit(name).alias("column_name"),
+            F.expr(f"{position} AS id"),
+            F.expr(f"'{data_type}' AS data_type"),
+            F.expr("zeroifnull(sum(count)) AS num_rows"),
+            F.expr("zeroifnull(sum(count) FILTER (WHERE value IS NULL)) AS num_nulls"),
+            F.expr("count(value) AS num_distinct"),
+        )
         for position, (name, data_type) in enumerate(rows.dtypes, start=1)
     )
     return (
-        rows.selectExpr(f"array({statistics}) AS statistics")
-        .selectExpr("inline(statistics)")
+        reduce(DataFrame.union, totals)
         .withColumn("density", F.expr("try_divide(1, num_distinct)"))
         .withColumn("histogram", histogram_kind(F.col("num_distinct")))
     )
@@ -46,23 +62,17 @@ def column_histograms(rows: DataFrame, columns: Sequence[str], buckets: int = BU
     then gives each value its ranks, and with them the buckets that end at it.
     """
     types = dict(rows.select(*columns).dtypes)
-    # All columns share one scan and one sort, with a slot for each type so that none is converted.
+    # All columns share one sort, with a slot for each type so that no value is converted.
     slots = {kind: f"value_{i}" for i, kind in enumerate(dict.fromkeys(types.values()))}
-
-    def cell(column: str) -> str:
-        values = (
-            f"CAST({f'`{column}`' if kind == types[column] else 'NULL'} AS {kind}) AS {slot}"
-            for kind, slot in slots.items()
-        )
-        return f"struct('{column}' AS column_name, {', '.join(values)})"
-
-    order = list(slots.values())
-    cells = rows.selectExpr(f"inline(array({', '.join(map(cell, columns))}))")
-    counts = cells.dropna(how="all", subset=order).groupBy("column_name", *order).count()
+    per_column = (
+        value_counts(rows, name).where("value IS NOT NULL").withColumnRenamed("value", slots[kind])
+        for name, kind in types.items()
+    )
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_column)
     ranked = running(
         store(counts),
         ["column_name"],
-        order,
+        list(slots.values()),
         rows_up_to=Running("sum", F.col("count"), Reach.THROUGH),
         num_rows=Running("sum", F.col("count"), Reach.WHOLE),
         value_no=Running("sum", F.lit(1), Reach.THROUGH),

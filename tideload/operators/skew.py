@@ -10,26 +10,25 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideload.functions.keys import count_up_to
+from tideload.operators.search import SortedPoints, encode_point
 from tideload.session import parallelism
 
 BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 8192
 SAMPLES_PER_BLOCK = 16
 
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
 class Skew:
-    """Expressions over the examined rows.
-
-    ``is_hot`` is true for the rows of a hot key. ``block`` cuts each hot key into stretches of
-    about equal size, numbered in the rows' order; it is 0 for all other keys.
-    """
+    """The hot keys of some rows: ``is_hot`` is true on theirs, and ``cuts`` divide them."""
 
     is_hot: Column
-    block: Column
+    position: Column
+    cuts: SortedPoints
+
+    def with_block(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the stretches between the cuts in the rows' order; other keys get block 0."""
+        return self.cuts.count_up_to(rows, F.when(self.is_hot, self.position), name)
 
 
 def find_skew(
@@ -54,7 +53,7 @@ def find_skew(
         positions.sample(min(1.0, sample_size / count), seed=0)
         .orderBy("position")
         .limit(2 * sample_size)
-        .select("position.key_hash", F.to_json("position", _EXACT_JSON))
+        .select("position.key_hash", encode_point("position"))
         .collect()
     )
     cuts = [
@@ -66,7 +65,5 @@ def find_skew(
         return None
 
     hashes, points = zip(*cuts)
-    array_type = f"array<{positions.schema[0].dataType.simpleString()}>"
-    cut_points = F.from_json(F.lit(f"[{','.join(points)}]"), array_type, _EXACT_JSON)
     is_hot = key_hash.isin(sorted(set(hashes)))
-    return Skew(is_hot, F.when(is_hot, count_up_to(cut_points, len(cuts), position)).otherwise(0))
+    return Skew(is_hot, position, SortedPoints.decode(points, positions.schema[0].dataType))

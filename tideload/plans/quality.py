@@ -34,20 +34,23 @@ def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeated keys of policyholders, of the change feed and of shared staging."""
     tables = ParquetTables(spark, sf_dir)
 
-    def check(table: Table, keys: list[str], among: str = "true") -> DataFrame:
-        key_1, key_2, *_ = [*(value_text(F.col(key), table.columns[key]) for key in keys), F.lit("")]
-        return quality.duplicate_keys(tables.read(table).where(among), keys).select(
+    def check(table: Table, rows: DataFrame, *keys: str) -> DataFrame:
+        texts = [value_text(F.col(key), table.columns[key]) for key in keys] + [F.lit("")]
+        return quality.duplicate_keys(rows, keys).select(
             F.lit(table.name).alias("table_name"),
-            key_1.alias("key_1"),
-            key_2.alias("key_2"),
+            texts[0].alias("key_1"),
+            texts[1].alias("key_2"),
             "row_count",
             "distinct_rows",
         )
 
+    # Rows with the same version_id are copies, so it can stand in for the rest of the row.
+    versions = tables.read(POLICY_VERSIONS).select("policy_id", "changed_at", "version_id")
+    shared = tables.read(STAGED_KEYS).where("staging_kind = 'SHARED'")
     checks = [
-        check(POLICYHOLDERS, ["holder_id"]),
-        check(POLICY_VERSIONS, ["policy_id", "changed_at"]),
-        check(STAGED_KEYS, ["table_source", "text_id"], among="staging_kind = 'SHARED'"),
+        check(POLICYHOLDERS, tables.read(POLICYHOLDERS), "holder_id"),
+        check(POLICY_VERSIONS, versions, "policy_id", "changed_at"),
+        check(STAGED_KEYS, shared, "table_source", "text_id"),
     ]
     return reduce(DataFrame.union, checks)
 

@@ -54,8 +54,13 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """How many bytes of measured rows may be broadcast; negative if Spark's own are switched off.
+
+    The default is above Spark's threshold, which has to allow for estimates from compressed files.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    setting = spark.conf.get("spark.tideload.broadcastLimit", "64m").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 

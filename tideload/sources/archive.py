@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.sources.files import Folder
 from tideload.sources.tables import Table
 
-# How a day's folder is named, and the folder of rows without a time.
-DAY_FORMAT = "dd-MM-yyyy"
+# How a day's folder is named (dd-MM-yyyy), and the folder of rows without a time.
+DAY_FORMAT = "%d-%m-%Y"
 UNDATED = "undated"
 
 
@@ -35,43 +36,55 @@ class DayArchive:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.table = table
-        self.time_column = time_column
+        self._day = F.col(time_column).cast("date")
         if not self.folder.exists():
             raise FileNotFoundError(f"the archive folder {root} does not exist")
 
     def add_missing_days(self, rows: DataFrame) -> ArchiveReport:
         """Archive the days of ``rows`` that have no folder yet; leave the others untouched."""
-        dated = self._dated(rows)
-        archived = F.col("folder_day").isin(self.folder.names())
-        skipped = [day for (day,) in dated.where(archived).select("folder_day").distinct().collect()]
-        created = []
-        for day, written in self._write(dated.where(~archived)).items():
-            (created if self.folder.move(written, day) else skipped).append(day)
-        return ArchiveReport(tuple(created), tuple(sorted(skipped)))
+        days = {day for (day,) in rows.select(self._day).distinct().collect()}
+        archived = set(self.folder.names())
+        missing = {day for day in days if _folder_name(day) not in archived}
+        written = self._write(rows.where(self._falls_on(missing))) if missing else {}
+        created = {name for name, folder in written.items() if self.folder.move(folder, name)}
+        skipped = set(map(_folder_name, days)) - created
+        return ArchiveReport(tuple(sorted(created)), tuple(sorted(skipped)))
 
     def add_delivery(self, rows: DataFrame, delivery: str) -> None:
         """Add rows to their days, old or new, in a subfolder named ``delivery``.
 
         Repeating a delivery only fills in the days that its first attempt did not reach.
         """
-        for day, written in self._write(self._dated(rows)).items():
+        for day, written in self._write(rows).items():
             self.folder.move(written, f"{day}/{delivery}")
 
     def read(self) -> DataFrame:
         """All archived rows, with the name of the folder each lies in as ``folder_day``."""
         reader = self.spark.read.schema(self.table.ddl)
-        folder_in_path = rf".*/(\d\d-\d\d-[-+]?\d+|{UNDATED})/"
-        return reader.parquet(self.folder.path, recursiveFileLookup=True).select(
-            "*", F.regexp_extract("_metadata.file_path", folder_in_path, 1).alias("folder_day")
-        )
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        day = F.date_format(F.col(self.time_column).cast("date"), DAY_FORMAT)
-        return self.table.conform(rows).withColumn("folder_day", F.coalesce(day, F.lit(UNDATED)))
-
-    def _write(self, dated: DataFrame) -> dict[str, str]:
+        depth = self.folder.path.count("/") + 2
+        day_folder = F.substring_index("_metadata.file_path", "/", depth)
+        rows = reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return rows.withColumn("folder_day", F.substring_index(day_folder, "/", -1))
+
+    def _falls_on(self, days: set[date | None]) -> Column:
+        """A test for these days whose lower bound lets the scan skip older files."""
+        dates = sorted(filter(None, days))
+        dated = (self._day >= dates[0]) & self._day.isin(dates) if dates else F.lit(False)
+        return dated | self._day.isNull() if None in days else dated
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows out of sight, a large day by many tasks, and tell where each day went."""
         name = f"_unfinished/{uuid.uuid4().hex}"
+        dated = self.table.conform(rows).withColumn("folder_day", self._day)
         balanced = dated.hint("rebalance", "folder_day")
         balanced.write.parquet(self.folder / name, partitionBy="folder_day")
-        return {part.partition("=")[2]: f"{name}/{part}" for part in self.folder.names(name)}
+        return {_folder_name(_day_of(part)): f"{name}/{part}" for part in self.folder.names(name)}
+
+
+def _folder_name(day: date | None) -> str:
+    return day.strftime(DAY_FORMAT) if day else UNDATED
+
+
+def _day_of(partition: str) -> date | None:
+    value = partition.partition("=")[2]
+    return date.fromisoformat(value) if value[0].isdigit() else None

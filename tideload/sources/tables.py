@@ -23,6 +23,18 @@ class Partitioning:
     expression: str
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A fixed ``number`` of files by the hash of a key, so that joins on it need not shuffle."""
+
+    key: str
+    number: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows, one bucket per task."""
+        return rows.repartition(self.number, self.key)
+
+
 @dataclass(frozen=True)
 class Table:
     """A name and its columns' types. Nothing is ever inferred from files."""
@@ -30,6 +42,13 @@ class Table:
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
+    buckets: Buckets | None = None
+
+    def __post_init__(self) -> None:
+        if self.partitioning and self.buckets:
+            raise ValueError(f"{self.name} can be partitioned or bucketed, not both")
+        if self.partitioning and self.partitioning.name in self.columns:
+            raise ValueError(f"the partitioning of {self.name} needs a name that no column has")
 
     @property
     def ddl(self) -> str:

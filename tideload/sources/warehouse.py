@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.errors import WriteConflict
+from tideload.sources import layouts
 from tideload.sources.files import Folder
 from tideload.sources.tables import Table
 
@@ -58,19 +59,21 @@ class Snapshot:
     def rows(self) -> DataFrame:
         return self.warehouse.read_folders(self.table, self.folders)
 
-    def partitions(self, values: Iterable[str]) -> Snapshot:
-        """Only these partitions, plus any attached files that are not partitioned yet."""
-        wanted, marker = set(values), f"{self.table.partitioning.name}="
+    @property
+    def is_bucketed(self) -> bool:
+        return layouts.is_bucketed(self.table, self.folders)
 
-        def may_hold(folder: str) -> bool:
-            name = folder.rpartition("/")[2]
-            return not name.startswith(marker) or name.removeprefix(marker) in wanted
+    def by_bucket(self) -> DataFrame:
+        """The rows of a snapshot that :attr:`is_bucketed`, with Spark aware of their buckets."""
+        return layouts.read_buckets(self.warehouse.spark, self.table, *self.folders)
 
-        return replace(self, folders=tuple(filter(may_hold, self.folders)))
+    def partitions(self, values: Iterable[str]) -> Snapshot:
+        """Only these partitions, plus any attached files that are not partitioned yet."""
+        return replace(self, folders=layouts.holding(self.table, self.folders, set(values)))
 
-    def draft_replace(self, rows: DataFrame, **metrics: Column) -> Draft:
+    def draft_replace(self, rows: DataFrame, laid_out: bool = False, **metrics: Column) -> Draft:
         """Write ``rows`` to take the place of this snapshot."""
-        written = self.warehouse.draft_append(self.table, rows, **metrics)
+        written = self.warehouse.draft_append(self.table, rows, laid_out, **metrics)
         return replace(written, removed=self.folders, based_on=self.whole_table)
 
     def draft_extend(self, rows: DataFrame) -> Draft:
@@ -117,20 +120,19 @@ class Warehouse:
         """Add existing parquet files to a table without copying them. They are only ever read."""
         self.publish(Draft(table.name, added=(Folder(self.spark, path).path,)))
 
-    def draft_append(self, table: Table, rows: DataFrame, **metrics: Column) -> Draft:
-        """Write ``rows`` as an addition to a table, computing aggregate ``metrics`` on the way."""
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        by = [table.partitioning.name] if table.partitioning else []
-        if by:
-            # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-            rows = rows.withColumn(*by, F.expr(table.partitioning.expression))
-            rows = rows.hint("rebalance", *by)
+    def draft_append(
+        self, table: Table, rows: DataFrame, laid_out: bool = False, **metrics: Column
+    ) -> Draft:
+        """Write ``rows`` as an addition to a table, computing aggregate ``metrics`` on the way.
+
+        Rows are first shuffled to suit the table's layout, unless they are ``laid_out`` already.
+        """
         observed = Observation()
         named = (metric.alias(label) for label, metric in metrics.items())
+        rows = rows if laid_out else layouts.lay_out(table, rows)
         rows = rows.observe(observed, F.expr("count(*) AS rows"), *named)
-        table.conform(rows, *by).write.parquet(self.folder / name, partitionBy=by or None)
-        parts = [f"{name}/{part}" for part in self.folder.names(name)] if by else [name]
-        return Draft(table.name, tuple(self.folder / part for part in parts), metrics=observed.get)
+        folders = layouts.write(table, rows, self.folder / f"{table.name}/{uuid.uuid4().hex}")
+        return Draft(table.name, folders, metrics=observed.get)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table, all or nothing, and return their number."""

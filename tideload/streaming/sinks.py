@@ -74,8 +74,11 @@ def draft_upsert(
     If the table is partitioned, by something that follows from its keys, only the partitions
     in the batch are read and written.
     """
-    delta, snapshot = store(summary), warehouse.snapshot(table)
-    if table.partitioning and snapshot.folders:
+    snapshot = warehouse.snapshot(table)
+    if not snapshot.folders:
+        return snapshot.draft_replace(finish(summary))
+    delta = store(summary)
+    if table.partitioning:
         touched = delta.rows.selectExpr(table.partitioning.expression).distinct().collect()
         snapshot = snapshot.partitions(value for (value,) in touched)
     merged = upsert(snapshot.rows, delta.rows, keys, on_match, within=delta.select(*keys))

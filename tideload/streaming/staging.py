@@ -63,11 +63,13 @@ def stage_changes(
     pair = list(staging.columns)
 
     def draft_new_pairs(on_time: DataFrame) -> Draft:
+        snapshot, arrived = warehouse.snapshot(staging), on_time.select(*pair).distinct()
+        if not snapshot.folders:
+            return snapshot.draft_extend(arrived)
         at = F.col(feed.changed_at)
-        pairs = store(on_time.select(*pair).distinct(), first=F.min(at), last=F.max(at))
+        pairs = store(arrived, first=F.min(at), last=F.max(at))
         # The batch's span of time lets parquet statistics skip most of what is already staged.
         span = at.between(moment(pairs.metrics["first"]), moment(pairs.metrics["last"]))
-        snapshot = warehouse.snapshot(staging)
         known = narrow(snapshot.rows.where(span), pairs)
         return snapshot.draft_extend(pairs.rows.join(known, pair, "left_anti"))
 
