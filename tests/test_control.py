@@ -1,13 +1,15 @@
 """The control table and the request queue in bulk."""
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
 
 from tests.comparing import rows_of, values_of
-from tests.helpers import at, audit_trail, control_row, fill, process, request
+from tests.helpers import at, audit_trail, control_row, fill, process, refused, request
 from tideload.insurance import POLICY_SOURCE
 from tideload.jobs.control import ControlTable
+from tideload.jobs.process import Process
 from tideload.jobs.requests import RequestQueue
 from tideload.operators import control
 from tideload.sources.logs import AuditLog
@@ -29,17 +31,37 @@ MARK, NOW = at("2026-04-15 22:00"), at("2026-04-16 01:00")
         (MARK, -(2**31), None),
     ],
 )
-def test_ceilings(spark, mark, chunk_days, ceiling):
-    rows = CONTROL.to_frame(spark, [process("P", mark, chunk_days=chunk_days)])
-    error = None if ceiling else "CLOCK_BEHIND"
+def test_one_process_and_all_get_the_same_ceiling(warehouse, mark, chunk_days, ceiling):
+    fill(warehouse, CONTROL, [process("P", mark, chunk_days=chunk_days)])
+    rows, expected = warehouse.read(CONTROL), (ceiling, None if ceiling else "CLOCK_BEHIND")
     opened = control.open_runs(rows, NOW, "someone").first()
     planned = control.plan_windows(rows, NOW).where("window_no = 1").first()
-    assert (opened.target_run, opened.error) == (planned.extract_to, planned.error) == (ceiling, error)
+    assert (opened.target_run, opened.error) == (planned.extract_to, planned.error) == expected
+
+    with nullcontext() if ceiling else refused("CLOCK_BEHIND"):
+        Process(warehouse, "P", "someone").open(NOW)
+    assert tuple(control_row(warehouse, "P")) == opened[: len(CONTROL.columns)]
+
+
+def test_only_the_first_change_of_a_process_rewrites_the_others(warehouse, monkeypatch):
+    monkeypatch.setattr("tideload.jobs.process.MAX_OWN_FILES", 2)
+    fill(warehouse, CONTROL, [process(name, MARK) for name in "ABCD"])
+    Process(warehouse, "A").open(NOW)
+    others, _ = warehouse.snapshot(CONTROL).folders
+    Process(warehouse, "A").close(NOW)
+    assert others in warehouse.snapshot(CONTROL).folders
+
+    for name in "BC":
+        Process(warehouse, name).advance(NOW)
+    assert len(warehouse.snapshot(CONTROL).folders) == 2
+    marks = sorted(rows_of(warehouse.read(CONTROL), "process_name", "last_success_run").elements())
+    assert marks == [("A", NOW), ("B", NOW), ("C", NOW), ("D", MARK)]
 
 
 def test_a_process_held_twice_is_reported(spark):
     rows = CONTROL.to_frame(spark, [process("P", MARK), process("P", NOW)])
-    assert rows_of(control.read_watermarks(rows, rows)) == {("P", None, None, "DUPLICATE_WATERMARK"): 1}
+    marks = control.read_watermarks(rows, rows)
+    assert rows_of(marks) == {("P", None, None, "DUPLICATE_WATERMARK"): 1}
 
 
 def test_a_change_is_stamped_whatever_the_caller_gave(spark):

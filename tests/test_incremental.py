@@ -200,7 +200,7 @@ def test_an_empty_delta_empties_staging(load, tables, warehouse):
 
 
 def test_a_seeded_run_loads_only_hand_staged_keys(spark, load, warehouse):
-    load.control.set_chunk_days("MAIN", -1, NOW)
+    load.process.configure(-1, NOW)
     seed_staging(warehouse, POLICY_SOURCE, spark.sql("VALUES 7, 7, 99, NULL"), NOW)
     load.run(MARK - timedelta(days=1))
 
@@ -214,7 +214,7 @@ def test_a_seeded_run_loads_only_hand_staged_keys(spark, load, warehouse):
 
 
 def test_a_stopped_backfill_resumes_and_ends_like_one_run(load, warehouse):
-    load.control.set_chunk_days("OTHER", 50, NOW)
+    anew(load, "OTHER").process.configure(50, NOW)
     anew(load, "OTHER").run(NOW)
     reports = anew(load, "OTHER").catch_up(NOW)
     assert [report.window.extract_to for report in reports] == [LONG_AGO + timedelta(days=100), NOW]

@@ -1,20 +1,16 @@
-"""Reading and changing the stored control table, for one process or for all."""
+"""Changing the stored control table for all processes at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideload import errors
-from tideload.errors import LoadError
-from tideload.functions.times import OVERLAP, TimeWindow, duration, moment, second_text
+from tideload.functions.times import OVERLAP, duration, moment, second_text
+from tideload.jobs.process import CLOSED_REMARK, DEFAULT_USER, RESUMED_REMARK
 from tideload.operators import control as operators
 from tideload.operators.runs import logged_marks
-from tideload.session import together
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import (
     CLOSE_RUN,
@@ -25,43 +21,7 @@ from tideload.sources.schemas import (
     OPEN_RUN,
     WARNING,
 )
-from tideload.sources.warehouse import Draft, Warehouse
-
-DEFAULT_USER = "loader"
-
-RESUMED_REMARK = "The previous run did not complete; resuming from the last committed mark."
-CLOSED_REMARK = "Mark moved to "
-
-
-@dataclass(frozen=True)
-class Run:
-    """An open run. Every step of it works under the same frozen window."""
-
-    window: TimeWindow
-    opened_at: datetime
-    seeded: bool
-
-
-def find_process(control: DataFrame, process: str) -> Row | None:
-    """The control row of one process, if it has one."""
-    rows = control.where(F.col("process_name") == process).take(2)
-    _check_at_most_one(process, len(rows))
-    return rows[0] if rows else None
-
-
-def require_process(control: DataFrame, process: str) -> Row:
-    """The control row of a process that must have one."""
-    row = find_process(control, process)
-    if row is None:
-        raise _missing(process)
-    return row
-
-
-def delta_window(
-    control: DataFrame, process: str, now: datetime, overlap: timedelta = OVERLAP
-) -> TimeWindow:
-    """Everything a process has yet to load, whatever its mode."""
-    return TimeWindow.since(require_process(control, process).last_success_run, now, overlap)
+from tideload.sources.warehouse import Warehouse
 
 
 class ControlTable:
@@ -75,86 +35,8 @@ class ControlTable:
     def read(self) -> DataFrame:
         return self.warehouse.read(CONTROL)
 
-    def open(
-        self, process: str, now: datetime, overlap: timedelta = OVERLAP, guarded: bool = True
-    ) -> Run:
-        """Store a new ceiling and IN_PROGRESS, with a warning if the last run did not complete."""
-
-        def attempt() -> Row:
-            draft, row = self._draft(
-                process, lambda rows, own: operators.open_runs(rows, now, self.user, own, guarded)
-            )
-            if row.error:
-                raise LoadError(row.error, f"{process} has nothing after {row.last_success_run}")
-            self.warehouse.publish(draft)
-            return row
-
-        row = self.warehouse.taking_turns(attempt)
-        if row.resumed:
-            self.audit.record(process, OPEN_RUN, WARNING, message=RESUMED_REMARK)
-        return _run(row, overlap)
-
-    def active_run(self, process: str, overlap: timedelta = OVERLAP) -> Run:
-        row = find_process(self.read(), process)
-        if row is None or row.process_status != IN_PROGRESS:
-            raise LoadError(errors.NO_ACTIVE_RUN, f"{process} has no run in progress")
-        return _run(row, overlap)
-
-    def close(
-        self, process: str, now: datetime, *together_with: Callable[[], Draft]
-    ) -> datetime:
-        """Move the mark to the frozen ceiling and return it.
-
-        The drafts that ``together_with`` write become visible at the same moment, or not at all.
-        """
-
-        def draft_close() -> Draft:
-            draft, row = self._draft(
-                process, lambda rows, own: operators.close_runs(rows, now, self.user, own)
-            )
-            if row.error:
-                raise LoadError(row.error, f"{process} has no open run with a ceiling")
-            return draft
-
-        def attempt() -> datetime:
-            drafts = together(self.warehouse.spark, draft_close, *together_with)
-            self.warehouse.publish(*drafts)
-            return drafts[0].metrics["process"].last_success_run
-
-        return self.warehouse.taking_turns(attempt)
-
-    def set_mark(self, process: str, mark: datetime, now: datetime, *together_with: Draft) -> None:
-        """Set a mark in one step, adding the process if it is missing, and publish the drafts."""
-        own = F.col("process_name") == process
-
-        def attempt() -> None:
-            snapshot = self.warehouse.snapshot(CONTROL)
-            moved = operators.stamp_updates(
-                snapshot.rows, own, now, self.user, last_success_run=moment(mark)
-            )
-            drafts = [snapshot.draft_replace(moved, matches=F.count_if(own))]
-            _check_at_most_one(process, drafts[0].metrics["matches"])
-            if not drafts[0].metrics["matches"]:
-                row = {"process_name": process, "last_success_run": mark}
-                marks = CONTROL.to_frame(self.warehouse.spark, [row])
-                added = operators.new_processes(marks, now, self.user)
-                drafts.append(self.warehouse.draft_append(CONTROL, added))
-            self.warehouse.publish(*together_with, *drafts)
-
-        self.warehouse.taking_turns(attempt)
-
-    def set_chunk_days(self, process: str, chunk_days: int, now: datetime) -> None:
-        """Choose a process's mode: 0 for delta, -1 for seeded, or the days of a backfill chunk."""
-        if chunk_days < operators.SEEDED_CHUNK:
-            raise ValueError(f"{chunk_days} is not a chunk size or a mode")
-
-        def change(rows: DataFrame, own: Column) -> DataFrame:
-            return operators.stamp_updates(rows, own, now, self.user, chunk_days=F.lit(chunk_days))
-
-        self.warehouse.taking_turns(lambda: self.warehouse.publish(self._draft(process, change)[0]))
-
     def open_all(self, now: datetime, overlap: timedelta = OVERLAP) -> DataFrame:
-        """Open a run for every process; return the rows with ``run_mode``, ``resumed``, ``error``."""
+        """Open a run for every process; return all rows, each with its mode and outcome."""
         opened = self.warehouse.rewrite(
             CONTROL, lambda rows: operators.open_runs(rows, now, self.user)
         )
@@ -200,19 +82,6 @@ class ControlTable:
             CONTROL, lambda rows: operators.upsert_watermarks(rows, marks, now, self.user)
         )
 
-    def _draft(
-        self, process: str, change: Callable[[DataFrame, Column], DataFrame]
-    ) -> tuple[Draft, Row]:
-        """Write the table with one process changed, catching that process's row on the way."""
-        snapshot, own = self.warehouse.snapshot(CONTROL), F.col("process_name") == process
-        changed = change(snapshot.rows, own)
-        row = F.max(F.when(own, F.struct(*changed.columns)))
-        draft = snapshot.draft_replace(changed, matches=F.count_if(own), process=row)
-        _check_at_most_one(process, draft.metrics["matches"])
-        if not draft.metrics["matches"]:
-            raise _missing(process)
-        return draft, draft.metrics["process"]
-
     def _audit_all(self, outcomes: DataFrame, step: str, *events: Column) -> None:
         self.audit.record_all(
             outcomes.select(
@@ -224,11 +93,6 @@ class ControlTable:
         )
 
 
-def _run(row: Row, overlap: timedelta) -> Run:
-    window = TimeWindow.since(row.last_success_run, row.target_run, overlap)
-    return Run(window, row.updated_at, row.chunk_days == operators.SEEDED_CHUNK)
-
-
 def _event(status: str, message: Column, window: tuple[Column, Column] | None = None) -> Column:
     extract_from, extract_to = window or (moment(None), moment(None))
     return F.struct(
@@ -237,12 +101,3 @@ def _event(status: str, message: Column, window: tuple[Column, Column] | None =
         extract_from.alias("extract_from"),
         extract_to.alias("extract_to"),
     )
-
-
-def _missing(process: str) -> LoadError:
-    return LoadError(errors.MISSING_WATERMARK, f"{process} has no control row")
-
-
-def _check_at_most_one(process: str, rows: int) -> None:
-    if rows > 1:
-        raise LoadError(errors.DUPLICATE_WATERMARK, f"{process} has more than one control row")

@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tideload.functions.times import moment
-from tideload.jobs.control import CLOSED_REMARK, DEFAULT_USER, ControlTable, delta_window
+from tideload.functions.times import TimeWindow, moment
 from tideload.jobs.facts import MergeReport, draft_merge
+from tideload.jobs.process import DEFAULT_USER, Process
 from tideload.operators.facts import ChangeFeed, Fact, latest_versions
 from tideload.operators.joins import store
 from tideload.operators.quality import Rule, split_by_rules
 from tideload.session import together
 from tideload.sources.logs import AuditLog
-from tideload.sources.schemas import (
-    CLOSE_RUN,
-    COMPLETED,
-    IN_PROGRESS,
-    MERGE_FACT,
-    OPEN_RUN,
-    SUCCESS,
-)
+from tideload.sources.schemas import COMPLETED, IN_PROGRESS, MERGE_FACT, OPEN_RUN, SUCCESS
 from tideload.sources.tables import Table, TableReader
 from tideload.sources.warehouse import Warehouse
 
@@ -52,14 +45,18 @@ class FeedLoad:
         return Table(f"{self.feed.table.name}_quarantine", {**self.feed.table.columns, **more})
 
     def run(self, now: datetime) -> MergeReport:
-        """Write the quarantine and the fact, then the mark; all three become visible together."""
-        control, audit = ControlTable(self.warehouse, self.user), AuditLog(self.warehouse)
+        """Publish the merged fact, and then the quarantined rows together with the new mark.
+
+        A rerun after a stop in between merges the same versions again and quarantines none twice.
+        """
+        process, audit = Process(self.warehouse, self.process, self.user), AuditLog(self.warehouse)
         with audit.failures(self.process, OPEN_RUN):
-            window = delta_window(control.read(), self.process, now, overlap=timedelta(0))
+            window = TimeWindow(process.row().last_success_run, now)
         audit.record(self.process, OPEN_RUN, IN_PROGRESS, window=window)
 
         with audit.failures(self.process, MERGE_FACT, window):
-            arrived = self.tables.read(self.feed.table).where(window.contains(self.feed.committed_at))
+            versions = self.tables.read(self.feed.table)
+            arrived = versions.where(window.contains(self.feed.committed_at))
             valid, invalid = split_by_rules(arrived, self.rules)
             invalid = invalid.withColumn("quarantined_at", moment(now))
             read, quarantined, merged = together(
@@ -68,13 +65,12 @@ class FeedLoad:
                 lambda: self.warehouse.draft_append(self.quarantine, invalid),
                 lambda: self._draft_merge(valid, now),
             )
+            self.warehouse.publish(merged.draft)
         audit.record(self.process, READ_FEED, SUCCESS, read, window)
         audit.record(self.process, QUARANTINE, SUCCESS, quarantined.metrics["rows"], window)
-
-        with audit.failures(self.process, CLOSE_RUN):
-            control.set_mark(self.process, now, now, quarantined, merged.draft)
         audit.record(self.process, MERGE_FACT, COMPLETED, merged.affected, window)
-        audit.record(self.process, CLOSE_RUN, COMPLETED, message=f"{CLOSED_REMARK}{now}")
+
+        process.advance(now, quarantined)
         return merged
 
     def _draft_merge(self, versions: DataFrame, now: datetime) -> MergeReport:

@@ -7,7 +7,7 @@ to run again from the opening: the keyed upsert makes a second delivery harmless
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 from tideload import __version__
 from tideload.functions.keys import NUMBER, key_kind
 from tideload.functions.times import OVERLAP, TimeWindow, moment
-from tideload.jobs.control import CLOSED_REMARK, DEFAULT_USER, ControlTable, Run, require_process
 from tideload.jobs.facts import MergeReport, merge_keys
+from tideload.jobs.process import DEFAULT_USER, Process, Run
 from tideload.jobs.staging import accumulate, replace_staging, staged_keys
 from tideload.operators.changes import keys_to_refresh
-from tideload.operators.control import SEEDED_CHUNK
 from tideload.operators.facts import Fact
 from tideload.operators.joins import Measured
 from tideload.operators.requests import complete_requests, complete_served, routed_keys
 from tideload.session import side_by_side
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import (
-    CLOSE_RUN,
     COMPLETED,
     IN_PROGRESS,
     MERGE_FACT,
@@ -40,7 +38,7 @@ from tideload.sources.schemas import (
     source_staging,
 )
 from tideload.sources.tables import Source, TableReader
-from tideload.sources.warehouse import Draft, Warehouse
+from tideload.sources.warehouse import Draft, Snapshot, Warehouse
 
 # Extractions are audited under the name of their batch, and merges under this one.
 FACT_LOADER = "LOAD_FACT"
@@ -107,11 +105,11 @@ class IncrementalLoad:
         self.tables = tables
         self.warehouse = warehouse
         self.model = model
-        self.process = process
+        self.process = Process(warehouse, process, user)
         self.overlap = overlap
         self.served_only = served_only
-        self.control = ControlTable(warehouse, user)
         self.audit = AuditLog(warehouse)
+        self._settled_queue: tuple[str, ...] = ()
 
     def run(self, now: datetime) -> RunReport:
         """One whole run: open, extract, merge, close."""
@@ -121,9 +119,9 @@ class IncrementalLoad:
 
     def catch_up(self, now: datetime) -> list[RunReport]:
         """Run chunk after chunk from the stored mark until it reaches ``now``, committing each."""
-        row = require_process(self.control.read(), self.process)
-        if row.chunk_days == SEEDED_CHUNK:
-            raise ValueError(f"{self.process} is in seeded mode, which never catches up")
+        row = self.process.row()
+        if row.seeded:
+            raise ValueError(f"{row.process_name} is in seeded mode, which never catches up")
         mark, reports = row.last_success_run, []
         while mark < now:
             reports.append(self.run(now))
@@ -132,10 +130,10 @@ class IncrementalLoad:
 
     def open(self, now: datetime) -> Run:
         """Freeze the window, store it with IN_PROGRESS, and empty staging unless it is seeded."""
-        with self.audit.failures(self.process, OPEN_RUN):
+        name, remark = self.process.name, f"tideload {__version__}"
+        with self.audit.failures(name, OPEN_RUN):
             run = self._begin(now)
-        remark = f"tideload {__version__}"
-        self.audit.record(self.process, OPEN_RUN, IN_PROGRESS, window=run.window, message=remark)
+        self.audit.record(name, OPEN_RUN, IN_PROGRESS, window=run.window, message=remark)
         return run
 
     def load(self, run: Run, now: datetime) -> RunReport:
@@ -150,7 +148,7 @@ class IncrementalLoad:
 
     def extract_all(self, run: Run | None = None) -> dict[str, Measured]:
         """Extract every batch, side by side."""
-        run = run or self._active_run(self.process, READ_WINDOW)
+        run = run or self._active_run(self.process.name, READ_WINDOW)
         staged = side_by_side(
             self.warehouse.spark, lambda batch: self.extract(batch, run), self.model.batches
         )
@@ -191,15 +189,12 @@ class IncrementalLoad:
 
     def close(self, now: datetime) -> datetime:
         """Move the mark, set COMPLETED and complete the requests, all at once; return the mark."""
-        with self.audit.failures(self.process, CLOSE_RUN):
-            mark = self.control.close(self.process, now, self._draft_completed_requests)
-        self.audit.record(self.process, CLOSE_RUN, COMPLETED, message=f"{CLOSED_REMARK}{mark}")
-        return mark
+        return self.process.close(now, self._draft_completed_requests)
 
     def _begin(self, now: datetime) -> Run:
-        run = self.control.open(self.process, now, self.overlap)
+        run = self.process.open(now, self.overlap)
         if run.seeded:
-            self.audit.record(self.process, OPEN_RUN, WARNING, message=SEEDED_REMARK)
+            self.audit.record(self.process.name, OPEN_RUN, WARNING, message=SEEDED_REMARK)
         else:
             staging = (self.warehouse.snapshot(source_staging(each)) for each in self.model.sources)
             self.warehouse.publish(*(snapshot.draft_clear() for snapshot in staging))
@@ -207,18 +202,27 @@ class IncrementalLoad:
 
     def _active_run(self, audited_as: str, step: str) -> Run:
         with self.audit.failures(audited_as, step):
-            return self.control.active_run(self.process, self.overlap)
+            return self.process.active_run(self.overlap)
 
     def _keys(self, source: Source, run: Run) -> DataFrame:
-        queue = self.warehouse.read(REQUESTS)
+        queue = self._open_queue().rows
         if self.served_only:
             queue = queue.where(F.col("requested_at") <= moment(run.opened_at))
         return keys_to_refresh(self.tables, source, run.window, queue)
 
-    def _draft_completed_requests(self) -> Draft:
+    def _open_queue(self) -> Snapshot:
+        """The queue; or none of it while it is as this load's last close left it, with none due."""
         queue = self.warehouse.snapshot(REQUESTS)
+        return replace(queue, folders=()) if queue.folders == self._settled_queue else queue
+
+    def _draft_completed_requests(self) -> Draft:
+        queue = self._open_queue()
+        if not queue.folders:
+            return Draft(REQUESTS.name)
         if not self.served_only:
-            return queue.draft_replace(complete_requests(queue.rows, self.model.batches))
+            draft = queue.draft_replace(complete_requests(queue.rows, self.model.batches))
+            self._settled_queue = draft.added
+            return draft
         staged = (
             routed_keys(self.warehouse.read(source_staging(source)).select("record_id"), source)
             for source in self.model.sources
@@ -226,7 +230,7 @@ class IncrementalLoad:
         )
         nothing = queue.rows.select("batch_name", "table_source", "record_id").limit(0)
         served = reduce(DataFrame.unionByName, staged, nothing).distinct()
-        opened_at = self.control.active_run(self.process).opened_at
+        opened_at = self.process.active_run().opened_at
         return queue.draft_replace(complete_served(queue.rows, served, opened_at))
 
 
@@ -248,7 +252,7 @@ class BatchLoad(IncrementalLoad):
         return {}
 
     def _begin(self, now: datetime) -> Run:
-        return self.control.open(self.process, now, self.overlap, guarded=False)
+        return self.process.open(now, self.overlap, guarded=False)
 
 
 def run_batches(

@@ -14,21 +14,13 @@ from pyspark.sql import DataFrame
 
 from tideload.functions.keys import key_kind
 from tideload.functions.times import OVERLAP, TimeWindow
-from tideload.jobs.control import (
-    CLOSED_REMARK,
-    DEFAULT_USER,
-    ControlTable,
-    find_process,
-    require_process,
-)
+from tideload.jobs.process import DEFAULT_USER, Process
 from tideload.jobs.staging import Accumulated, accumulate
 from tideload.operators.changes import change_feed, changed_keys, tag_keys
 from tideload.operators.control import COLD_START
 from tideload.session import side_by_side
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import (
-    CLOSE_RUN,
-    COMPLETED,
     IN_PROGRESS,
     OPEN_RUN,
     SHARED_STAGING,
@@ -60,9 +52,8 @@ class KeyExtraction:
         self.tables = tables
         self.warehouse = warehouse
         self.sources = sources
-        self.process = process
+        self.process = Process(warehouse, process, user)
         self.overlap = overlap
-        self.control = ControlTable(warehouse, user)
         self.audit = AuditLog(warehouse)
 
     def replace_shared(self, now: datetime) -> None:
@@ -71,19 +62,20 @@ class KeyExtraction:
 
         def stage(source: Source) -> Draft:
             step = extract_step(source)
-            with self.audit.failures(self.process, step, window):
+            with self.audit.failures(self.process.name, step, window):
                 feed = change_feed(self.tables, [source], window)
                 draft = self.warehouse.draft_append(SHARED_STAGING, feed)
-            self.audit.record(self.process, step, SUCCESS, draft.metrics["rows"], window)
+            self.audit.record(self.process.name, step, SUCCESS, draft.metrics["rows"], window)
             return draft
 
         cleared = self.warehouse.snapshot(SHARED_STAGING).draft_clear()
-        self._finish(now, cleared, *side_by_side(self.warehouse.spark, stage, self.sources))
+        staged = side_by_side(self.warehouse.spark, stage, self.sources)
+        self.process.advance(now, cleared, *staged)
 
     def accumulate_shared(self, now: datetime) -> None:
         """Add this window's keys to shared staging, restamping those seen before."""
         window = self._begin(now, cold_start=True)
-        self._finish(now, self._accumulate(SHARED_STAGING, self.sources, window).draft)
+        self.process.advance(now, self._accumulate(SHARED_STAGING, self.sources, window).draft)
 
     def accumulate_typed(self, now: datetime) -> None:
         """Add each source's keys to the staging table of their type, all in one change."""
@@ -95,7 +87,7 @@ class KeyExtraction:
         def stage(kind: str) -> Draft:
             return self._accumulate(TYPED_STAGING[kind], by_kind[kind], window).draft
 
-        self._finish(now, *side_by_side(self.warehouse.spark, stage, by_kind))
+        self.process.advance(now, *side_by_side(self.warehouse.spark, stage, by_kind))
 
     def accumulate_typed_by_source(
         self, now: datetime, committed: Callable[[str, Accumulated], None] | None = None
@@ -111,30 +103,25 @@ class KeyExtraction:
             self.warehouse.publish(staged.draft)
             if committed:
                 committed(source.name, staged)
-        self._finish(now)
+        self.process.advance(now)
 
     def _begin(self, now: datetime, cold_start: bool = False) -> TimeWindow:
-        with self.audit.failures(self.process, OPEN_RUN):
-            look_up = find_process if cold_start else require_process
-            row = look_up(self.control.read(), self.process)
+        with self.audit.failures(self.process.name, OPEN_RUN):
+            row = self.process.find() if cold_start else self.process.row()
         window = TimeWindow.since(row.last_success_run if row else COLD_START, now, self.overlap)
-        self.audit.record(self.process, OPEN_RUN, IN_PROGRESS, window=window)
+        self.audit.record(self.process.name, OPEN_RUN, IN_PROGRESS, window=window)
         return window
 
-    def _accumulate(self, table: Table, sources: Sequence[Source], window: TimeWindow) -> Accumulated:
+    def _accumulate(
+        self, table: Table, sources: Sequence[Source], window: TimeWindow
+    ) -> Accumulated:
         step, as_text = extract_step(*sources), table is SHARED_STAGING
-        with self.audit.failures(self.process, step, window):
+        with self.audit.failures(self.process.name, step, window):
             tagged = (
                 tag_keys(changed_keys(self.tables, source, window), source, as_text)
                 for source in sources
             )
             keys = reduce(DataFrame.unionByName, tagged).distinct()
             staged = accumulate(self.warehouse, table, keys, window.extract_to)
-        self.audit.record(self.process, step, SUCCESS, staged.keys, window)
+        self.audit.record(self.process.name, step, SUCCESS, staged.keys, window)
         return staged
-
-    def _finish(self, now: datetime, *staging: Draft) -> None:
-        """Publish staging and the new mark together."""
-        with self.audit.failures(self.process, CLOSE_RUN):
-            self.control.set_mark(self.process, now, now, *staging)
-        self.audit.record(self.process, CLOSE_RUN, COMPLETED, message=f"{CLOSED_REMARK}{now}")

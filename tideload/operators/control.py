@@ -23,6 +23,9 @@ from tideload.sources.tables import Source
 DELTA_CHUNK = 0
 SEEDED_CHUNK = -1
 
+# How far a seeded run, which extracts nothing, moves the mark.
+SEEDED_STEP = timedelta(seconds=1)
+
 # The mark of a process that has none yet.
 COLD_START = datetime(1900, 1, 1)
 
@@ -44,8 +47,8 @@ def chunk_ceiling(now: datetime) -> Column:
 
 
 def run_ceiling(now: datetime) -> Column:
-    """Where the next run ends. A seeded run extracts nothing and moves the mark by a second."""
-    seeded_end = _mark() + duration(timedelta(seconds=1))
+    """Where the next run ends, in any mode."""
+    seeded_end = _mark() + duration(SEEDED_STEP)
     return F.when(F.col("chunk_days") == SEEDED_CHUNK, seeded_end).otherwise(chunk_ceiling(now))
 
 
@@ -79,42 +82,31 @@ def read_watermarks(processes: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def open_runs(
-    control: DataFrame,
-    now: datetime,
-    user: str,
-    selected: Column | None = None,
-    guarded: bool = True,
-) -> DataFrame:
-    """Freeze a new ceiling for the selected processes, adding ``run_mode``, ``resumed``, ``error``.
+def open_runs(control: DataFrame, now: datetime, user: str) -> DataFrame:
+    """Freeze a new ceiling for every process, adding ``run_mode``, ``resumed`` and ``error``.
 
-    A ceiling that is not after the mark is refused as CLOCK_BEHIND. Without ``guarded`` there is
-    neither that check nor a seeded mode.
+    A ceiling that is not after the mark is refused as CLOCK_BEHIND.
     """
-    ceiling = run_ceiling(now) if guarded else chunk_ceiling(now)
-    selected = F.lit(True) if selected is None else selected
-    judged = control.withColumns(
+    ceiling = run_ceiling(now)
+    checked = control.withColumns(
         {
             "run_mode": run_mode(),
             "resumed": F.col("process_status") != COMPLETED,
-            "error": F.when(selected & guarded & (ceiling <= _mark()), errors.CLOCK_BEHIND),
+            "error": F.when(ceiling <= _mark(), errors.CLOCK_BEHIND),
         }
     )
-    opens = selected & F.col("error").isNull()
+    opens = F.col("error").isNull()
     return stamp_updates(
-        judged, opens, now, user, target_run=ceiling, process_status=F.lit(IN_PROGRESS)
+        checked, opens, now, user, target_run=ceiling, process_status=F.lit(IN_PROGRESS)
     )
 
 
-def close_runs(
-    control: DataFrame, now: datetime, user: str, selected: Column | None = None
-) -> DataFrame:
-    """Move the selected open runs' marks to their ceilings; any other gets INVALID_CLOSE."""
-    selected = F.lit(True) if selected is None else selected
-    closable = _in_progress() & F.col("target_run").isNotNull()
+def close_runs(control: DataFrame, now: datetime, user: str) -> DataFrame:
+    """Move the mark of every open run to its ceiling; any other process gets INVALID_CLOSE."""
+    closes = _in_progress() & F.col("target_run").isNotNull()
     return stamp_updates(
-        control.withColumn("error", F.when(selected & ~closable, errors.INVALID_CLOSE)),
-        selected & closable,
+        control.withColumn("error", F.when(~closes, errors.INVALID_CLOSE)),
+        closes,
         now,
         user,
         last_success_run=F.col("target_run"),

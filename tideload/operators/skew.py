@@ -66,4 +66,6 @@ def find_skew(
 
     hashes, points = zip(*cuts)
     is_hot = key_hash.isin(sorted(set(hashes)))
-    return Skew(is_hot, position, SortedPoints.decode(points, positions.schema[0].dataType))
+    # Decoded points are nullable throughout; one cast here saves one in every comparison.
+    point_type = positions.schema.toNullable()["position"].dataType
+    return Skew(is_hot, position.cast(point_type), SortedPoints.decode(points, point_type))

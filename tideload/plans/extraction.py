@@ -21,8 +21,8 @@ from tideload.insurance import (
     STAGED_KEYS,
     WEEKLY_CATCHUP,
 )
-from tideload.jobs.control import delta_window
 from tideload.jobs.key_extraction import KeyExtraction
+from tideload.jobs.process import delta_window
 from tideload.jobs.staging import accumulate, clean_staging, count_active_runs, staging_folders
 from tideload.operators import changes
 from tideload.plans.workspace import HISTORY_START, NOW, left_in_staging, workspace

@@ -20,9 +20,9 @@ from tideload.insurance import (
     POLICY_VERSIONS,
     SIGNED_MONTH,
 )
-from tideload.jobs.control import delta_window, find_process
 from tideload.jobs.facts import merge_keys, merge_rows
 from tideload.jobs.feed import FeedLoad
+from tideload.jobs.process import delta_window, find_process
 from tideload.jobs.staging import replace_staging
 from tideload.operators import reconcile
 from tideload.operators.changes import changed_keys, changed_rows

@@ -67,7 +67,7 @@ def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
     night = IncrementalLoad(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
-    night.control.set_chunk_days(DELTA_MAIN, DELTA_CHUNK, NOW)
+    night.process.configure(DELTA_CHUNK, NOW)
     night.load(night.open(NOW), NOW)
 
     reopened = Warehouse(spark, warehouse.folder.path)
@@ -81,7 +81,7 @@ def seeded_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
     together(
         spark,
-        lambda: load.control.set_chunk_days(DELTA_MAIN, SEEDED_CHUNK, NOW),
+        lambda: load.process.configure(SEEDED_CHUNK, NOW),
         lambda: restore_source_staging(tables, warehouse, POLICY_SOURCE),
         lambda: seed_staging(warehouse, POLICY_SOURCE, tables.read(CLAIMS).select("policy_id"), NOW),
     )
@@ -93,7 +93,7 @@ def backfill_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill an empty policy fact in committed chunks of 180 days; one row of figures per chunk."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS)
     load = IncrementalLoad(tables, warehouse, POLICY_LOAD, HISTORY_LOAD)
-    load.control.set_chunk_days(HISTORY_LOAD, BACKFILL_CHUNK_DAYS, NOW)
+    load.process.configure(BACKFILL_CHUNK_DAYS, NOW)
     chunks = []
     for run_no, report in enumerate(load.catch_up(NOW), start=1):
         merged = report.merges[POLICY_FACT.table.name]
@@ -145,7 +145,7 @@ def repair_fact_by_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Queue and reload every missing or stale policy, and tell for each whether that helped."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
     load = IncrementalLoad(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
-    load.control.set_chunk_days(DELTA_MAIN, DELTA_CHUNK, NOW)
+    load.process.configure(DELTA_CHUNK, NOW)
     outcomes = repair_by_reload(load, POLICY_FACT, NOW, OPERATOR)
     return outcomes.selectExpr("policy_id", "queued", "repaired", "premium AS fact_premium")
 

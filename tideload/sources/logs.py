@@ -6,15 +6,13 @@ stored the moment it is made, even when the failure it records is that Spark can
 
 from __future__ import annotations
 
-import io
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from typing import Any
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +41,6 @@ def read_log(warehouse: Warehouse, table: Table) -> DataFrame:
     return reader.parquet(warehouse.folder / table.name, recursiveFileLookup=True)
 
 
-def _add_entry(warehouse: Warehouse, table: Table, entry: Mapping[str, Any]) -> None:
-    content = io.BytesIO()
-    pq.write_table(table.to_arrow([entry]), content)
-    warehouse.folder.create(f"{table.name}/{uuid.uuid4().hex}.parquet", content.getvalue())
-
-
 class AuditLog:
     """Step events of all processes. ``log_id`` is unique and rises in the order of writing."""
 
@@ -82,7 +74,7 @@ class AuditLog:
             "extract_from": window and window.extract_from,
             "extract_to": window and window.extract_to,
         }
-        _add_entry(self.warehouse, AUDIT_LOG, entry)
+        self.warehouse.write_record(AUDIT_LOG, entry)
 
     def record_all(self, entries: DataFrame) -> None:
         """Append any number of entries, given with every column but the id and the time.
@@ -135,7 +127,7 @@ class LoadLog:
             "message": message and message[:MESSAGE_LENGTH],
             "logged_at": datetime.now(),
         }
-        _add_entry(self.warehouse, LOAD_LOG, entry)
+        self.warehouse.write_record(LOAD_LOG, entry)
         self.entries.append(entry)
 
     def raise_failures(self) -> None:

@@ -8,6 +8,7 @@ tables can change together, and a crash leaves the earlier state current. Nothin
 
 from __future__ import annotations
 
+import io
 import json
 import threading
 import uuid
@@ -16,6 +17,7 @@ from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from typing import Any, TypeVar
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +136,18 @@ class Warehouse:
         folders = layouts.write(table, rows, self.folder / f"{table.name}/{uuid.uuid4().hex}")
         return Draft(table.name, folders, metrics=observed.get)
 
+    def write_record(self, table: Table, record: Mapping[str, Any], label: str = "entry") -> str:
+        """Write one row as a parquet file of its own, without a Spark job, and return its path."""
+        name, content = f"{table.name}/{uuid.uuid4().hex}-{label}.parquet", io.BytesIO()
+        pq.write_table(table.to_arrow([record]), content)
+        self.folder.create(name, content.getvalue())
+        return self.folder / name
+
+    def read_record(self, path: str) -> dict[str, Any]:
+        """The row that :meth:`write_record` put at ``path``."""
+        content = self.folder.read(path.removeprefix(self.folder / ""))
+        return pq.ParquetFile(io.BytesIO(content)).read().to_pylist()[0]
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table, all or nothing, and return their number."""
         draft = self.draft_append(table, rows)
