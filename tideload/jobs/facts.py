@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -14,7 +14,7 @@ from tideload.operators.facts import Fact, staged_rows, touched_partitions, upse
 from tideload.operators.joins import Measured, store
 from tideload.operators.merge import INSERT, UPDATE
 from tideload.sources.tables import TableReader
-from tideload.sources.warehouse import Draft, Warehouse, retrying
+from tideload.sources.warehouse import Draft, Snapshot, Warehouse, retrying
 
 
 @dataclass(frozen=True)
@@ -37,26 +37,40 @@ class MergeReport:
         return self.inserted + self.updated
 
 
+def draft_upserted(
+    snapshot: Snapshot,
+    delta: DataFrame,
+    keys: Measured,
+    merge: Callable[[DataFrame, DataFrame, Measured | None], DataFrame],
+    **metrics: Column,
+) -> Draft:
+    """Write ``merge(rows, delta, keys)`` in place of a snapshot.
+
+    A bucketed table is merged bucket by bucket and never shuffled, however large the delta.
+    """
+    if not snapshot.is_bucketed:
+        return snapshot.draft_replace(merge(snapshot.rows, delta, keys), **metrics)
+    merged = merge(snapshot.by_bucket(), snapshot.table.buckets.deal(delta), None)
+    return snapshot.draft_replace(merged, laid_out=True, **metrics)
+
+
 def draft_merge(
     warehouse: Warehouse, fact: Fact, delta: DataFrame, keys: Measured, now: datetime
 ) -> MergeReport:
     """Write the fact with ``delta`` merged in; ``keys`` must include all of the delta's.
 
     Of a partitioned fact only the partitions that change are read in full and written. The delta
-    is then read twice and must be a stored table, so that it cannot change in between. A bucketed
-    fact is merged bucket by bucket and never shuffled, however large the delta.
+    is then read twice and must be a stored table, so that it cannot change in between.
     """
     snapshot, partitions = warehouse.snapshot(fact.table), ()
     if fact.table.partitioning:
         partitions = tuple(touched_partitions(snapshot.rows, delta, fact, keys).collect())
         snapshot = snapshot.partitions(row.partition for row in partitions)
-    if snapshot.is_bucketed:
-        merged = upsert_fact(snapshot.by_bucket(), fact.table.buckets.deal(delta), fact, now)
-    else:
-        merged = upsert_fact(snapshot.rows, delta, fact, now, keys)
-    draft = snapshot.draft_replace(
-        merged,
-        laid_out=snapshot.is_bucketed,
+    draft = draft_upserted(
+        snapshot,
+        delta,
+        keys,
+        lambda rows, new, within: upsert_fact(rows, new, fact, now, within),
         inserted=F.expr(f"count_if(action = '{INSERT}')"),
         updated=F.expr(f"count_if(action = '{UPDATE}')"),
         **{f"sum_{name}": F.expr(f"sum(CAST({name} AS DECIMAL(28,2)))") for name in fact.totals},

@@ -74,11 +74,11 @@ def count_active_runs(warehouse: Warehouse, process: str) -> int:
     return row.active_runs if row else 0
 
 
-def clean_staging(warehouse: Warehouse, process: str) -> None:
-    """Empty every staging table, unless ``process`` has a run in progress that may need them."""
+def clean_staging(warehouse: Warehouse, process: str, guarded: bool = True) -> None:
+    """Empty every staging table; if ``guarded``, not while ``process`` has a run in progress."""
     audit = AuditLog(warehouse)
     with audit.failures(process, CLEAN_STAGING):
-        if count_active_runs(warehouse, process):
+        if guarded and count_active_runs(warehouse, process):
             raise LoadError(RUN_ACTIVE, f"{process} has a run in progress")
         tables = staging_folders(warehouse).items()
         warehouse.publish(*(Draft(name, removed=paths, based_on=paths) for name, paths in tables))

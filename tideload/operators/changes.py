@@ -46,7 +46,8 @@ def tag_keys(keys: DataFrame, source: Source, as_text: bool = False) -> DataFram
 def change_feed(tables: TableReader, sources: Iterable[Source], window: TimeWindow) -> DataFrame:
     """The changed keys of several sources as text, stamped with the window's ceiling."""
     feeds = (tag_keys(changed_keys(tables, each, window), each, as_text=True) for each in sources)
-    return reduce(DataFrame.unionByName, feeds).withColumn("extracted_at", moment(window.extract_to))
+    stacked = reduce(DataFrame.unionByName, feeds)
+    return stacked.withColumn("extracted_at", moment(window.extract_to))
 
 
 def pending_requests(queue: DataFrame, source: Source) -> DataFrame:

@@ -77,14 +77,17 @@ def _first_state(links: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
 
-def _next_state(links: DataFrame, state: Measured, link_cost: int, new_shortcuts: bool) -> DataFrame:
+def _next_state(
+    links: DataFrame, state: Measured, link_cost: int, new_shortcuts: bool
+) -> DataFrame:
     asks = links.selectExpr("waiter", "awaited AS process_name", "1L AS span", "false AS jumps")
     if new_shortcuts:
         # Of several links, the one to the least awaited process most likely continues a chain.
         shortcut = _shortcut("fan_in IS NOT NULL", "fan_in", "process_name", "span")
     else:
         jumpers = state.rows.where("shortcut IS NOT NULL")
-        asks = asks.union(jumpers.selectExpr("process_name", "shortcut.to", "shortcut.span", "true"))
+        jumps = jumpers.selectExpr("process_name", "shortcut.to", "shortcut.span", "true")
+        asks = asks.union(jumps)
         continues = "jumps AND shortcut IS NOT NULL"
         shortcut = _shortcut(continues, "0L", "shortcut.to", "span + shortcut.span")
 

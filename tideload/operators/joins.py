@@ -33,7 +33,7 @@ class Measured:
     @cached_property
     def fits_broadcast(self) -> bool:
         fields = dict(_leaf_fields(self.rows.schema))
-        text = sum(self.metrics[f"bytes {path}"] or 0 for path, is_text in fields.items() if is_text)
+        text = sum(self.metrics[f"bytes {path}"] or 0 for path in fields if fields[path])
         size = self.count * (ROW_BYTES + FIELD_BYTES * len(fields)) + text
         return size <= broadcast_limit(self.rows.sparkSession)
 

@@ -110,6 +110,7 @@ def last_reads(extractions: DataFrame) -> DataFrame:
     cells are no longer than the window itself. Every piece then runs from its cell's start or up
     to its cell's end, and two running maxima per cell tell every window bound what covers it.
     """
+    coarsest_grid = f"int((length(bin(high - low)) - 1) div {GRID_BITS}) * {GRID_BITS}"
     windows = (
         extractions.where("extract_from < extract_to")
         .groupBy(
@@ -117,7 +118,7 @@ def last_reads(extractions: DataFrame) -> DataFrame:
             to_micros(F.col("extract_to")).alias("high"),
         )
         .agg(F.max("run_timestamp").alias("read_at"))
-        .selectExpr("*", f"int((length(bin(high - low)) - 1) div {GRID_BITS}) * {GRID_BITS} AS grid")
+        .withColumn("grid", F.expr(coarsest_grid))
     )
     windows = store(windows, grids=F.concat_ws(", ", F.collect_set(F.col("grid").cast("string"))))
 

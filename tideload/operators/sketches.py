@@ -90,12 +90,14 @@ def approx_frequent_values(
     tracked = math.ceil(30 / share)
     per_column = ", ".join(
         f"struct('{name}' AS column_name, count(`{name}`) AS filled, "
-        f"CAST(approx_top_k(`{name}`, {tracked // 2}, {tracked}) FILTER (WHERE `{name}` IS NOT NULL)"
-        " AS ARRAY<STRUCT<key_value: STRING, times: BIGINT>>) AS frequent)"
+        f"CAST(approx_top_k(`{name}`, {tracked // 2}, {tracked}) "
+        f"FILTER (WHERE `{name}` IS NOT NULL) "
+        "AS ARRAY<STRUCT<key_value: STRING, times: BIGINT>>) AS frequent)"
         for name in columns
     )
     # The column's size travels as one more entry of the list, under the null value.
     size = "struct(CAST(NULL AS STRING) AS key_value, filled AS times)"
+    total = "max(if(key_value IS NULL, approx_rows, 0)) OVER (PARTITION BY column_name)"
     return (
         _by_task_group(rows)
         .agg(F.expr(f"array({per_column}) AS lists"))
@@ -103,10 +105,7 @@ def approx_frequent_values(
         .selectExpr("column_name", f"inline(array_append(frequent, {size}))")
         .groupBy("column_name", "key_value")
         .agg(F.sum("times").alias("approx_rows"))
-        .selectExpr(
-            "*",
-            "max(if(key_value IS NULL, approx_rows, 0)) OVER (PARTITION BY column_name) AS total_rows",
-        )
+        .withColumn("total_rows", F.expr(total))
         .where(f"key_value IS NOT NULL AND approx_rows >= {0.75 * share}D * total_rows")
     )
 

@@ -49,7 +49,8 @@ def archive_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     audit = read(spark, sf_dir, AUDIT_LOG)
     archive = new_archive(spark, AUDIT_LOG, "run_timestamp")
-    first = archive.add_missing_days(audit.where(F.col("run_timestamp") < moment(FIRST_ARCHIVED_AT)))
+    logged_by_then = audit.where(F.col("run_timestamp") < moment(FIRST_ARCHIVED_AT))
+    first = archive.add_missing_days(logged_by_then)
     archive.add_missing_days(audit)
     written_by = F.when(F.col("folder_day").isin(list(first.created)), 1).otherwise(2)
     return (

@@ -12,6 +12,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
     "loads",
+    "steps",
     "extraction",
     "facts",
     "appends",

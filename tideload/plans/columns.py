@@ -21,6 +21,16 @@ def column_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dictionary.describe_columns(read(spark, sf_dir, DICTIONARY))
 
 
+def primary_key_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The columns of every catalogued primary key, with their positions in it."""
+    return dictionary.primary_key_columns(read(spark, sf_dir, DICTIONARY))
+
+
+def index_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every indexed column with its positions in all of its indexes."""
+    return dictionary.index_positions(read(spark, sf_dir, DICTIONARY))
+
+
 def staging_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which catalogued tables can be extracted incrementally, and into which typed staging."""
     return dictionary.staging_routes(read(spark, sf_dir, DICTIONARY))
@@ -28,7 +38,8 @@ def staging_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact statistics of every column of the change feed and of claims."""
-    return _per_table(ParquetTables(spark, sf_dir), profile.profile_columns, POLICY_VERSIONS, CLAIMS)
+    tables = ParquetTables(spark, sf_dir)
+    return _per_table(tables, profile.profile_columns, POLICY_VERSIONS, CLAIMS)
 
 
 def column_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +63,8 @@ def approx_height_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policies, agents and claims that each account for 1% or more of a large table."""
-    versions, activities = read(spark, sf_dir, POLICY_VERSIONS), read(spark, sf_dir, CLAIM_ACTIVITIES)
+    versions = read(spark, sf_dir, POLICY_VERSIONS)
+    activities = read(spark, sf_dir, CLAIM_ACTIVITIES)
     in_versions = sketches.approx_frequent_values(versions, ["policy_id", "agent_id"])
     return in_versions.union(sketches.approx_frequent_values(activities, ["claim_no"]))
 

@@ -61,6 +61,11 @@ def active_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return control.active_windows(known, rows)
 
 
+def active_run_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each process's runs in progress; staging can be cleaned for those that have none."""
+    return control.active_run_counts(read(spark, sf_dir, CONTROL))
+
+
 def plan_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every window that each process still needs to catch up."""
     return control.plan_windows(read(spark, sf_dir, CONTROL), NOW)

@@ -74,6 +74,11 @@ FROM (SELECT process_name FROM load_control UNION SELECT process_name FROM audit
 LEFT JOIN (SELECT * FROM load_control WHERE process_status = 'IN_PROGRESS') USING (process_name)
 """
 
+ACTIVE_RUN_COUNTS = """
+SELECT process_name, count(*) FILTER (process_status = 'IN_PROGRESS') AS active_runs
+FROM load_control GROUP BY ALL
+"""
+
 PLAN_WINDOWS = f"""
 WITH RECURSIVE windows AS (
     SELECT process_name, 1 AS window_no, run_mode, chunk_days, last_success_run AS mark, upto

@@ -47,10 +47,11 @@ def partitioned_fact_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     merged = merge_rows(warehouse, MONTHLY_POLICY_FACT, delta, NOW)
 
     touched = TOUCHED_MONTHS.to_frame(spark, [month.asDict() for month in merged.partitions])
+    premium = F.col("premium").cast("decimal(28,2)")
     return (
         warehouse.read(MONTHLY_POLICY_FACT.table)
         .groupBy(F.expr(SIGNED_MONTH.expression).alias("partition"))
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(CAST(premium AS DECIMAL(28,2))) AS total"))
+        .agg(F.count("*").alias("row_count"), F.sum(premium).alias("total"))
         .join(touched, "partition", "left")
         .selectExpr(
             "partition AS signed_month",

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.insurance import DELTA_MAIN, POLICY_FEED, POLICY_SOURCE, POLICY_VERSIONS
+from tideload.jobs.requests import RequestQueue
 from tideload.operators import lateness
+from tideload.operators.joins import store
 from tideload.operators.runs import is_extraction
-from tideload.plans.workspace import NOW, read
-from tideload.sources.schemas import AUDIT_LOG, extract_step
+from tideload.plans.workspace import NOW, OPERATOR, read, workspace
+from tideload.sources.schemas import AUDIT_LOG, REQUESTS, extract_step
 
 CANDIDATE_OVERLAP_MINUTES = (0, 5, 15, 60, 240, 1440)
 
@@ -24,6 +26,18 @@ def missed_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lateness.missed_changes(read(spark, sf_dir, POLICY_VERSIONS), POLICY_FEED, extractions)
 
 
+def reload_missed_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Queue a reload of every policy with a skipped change that no later one made up for.
+
+    One row per such policy; ``queued`` is false if the queue already held a request for it.
+    """
+    _, warehouse = workspace(spark, sf_dir, REQUESTS)
+    still_wrong = store(missed_changes(spark, sf_dir).where("NOT healed").select("policy_id")).rows
+    requests = RequestQueue(warehouse).enqueue(still_wrong, POLICY_SOURCE, NOW, OPERATOR)
+    accepted = requests.accepted.selectExpr("record_id AS policy_id", "true AS queued")
+    return accepted.union(requests.rejected.selectExpr("record_id", "false"))
+
+
 def overlap_sizing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For several overlaps, how many versions nightly runs would miss or read twice."""
     versions = read(spark, sf_dir, POLICY_VERSIONS)

@@ -14,6 +14,12 @@ SELECT * EXCLUDE (seen),
 FROM covered QUALIFY NOT seen
 """
 
+RELOAD_MISSED_CHANGES = f"""
+SELECT DISTINCT policy_id, policy_id NOT IN (
+    SELECT record_id FROM reload_requests WHERE table_source = 'POLICIES') AS queued
+FROM ({MISSED_CHANGES}) WHERE NOT healed
+"""
+
 OVERLAP_SIZING = """
 WITH lengths AS (SELECT unnest([0, 5, 15, 60, 240, 1440]) AS overlap_minutes),
 nearby_runs AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tideload.insurance import (
     POLICY_SOURCE,
     WEEKLY_CATCHUP,
 )
-from tideload.jobs.incremental import IncrementalLoad, run_batches
+from tideload.jobs.incremental import IncrementalLoad, LoadModel, run_batches
 from tideload.jobs.repair import repair_by_reload
 from tideload.jobs.staging import seed_staging, staged_keys
 from tideload.operators.control import DELTA_CHUNK, SEEDED_CHUNK
@@ -31,9 +32,9 @@ from tideload.plans.workspace import (
     restore_source_staging,
     workspace,
 )
-from tideload.session import side_by_side, together
+from tideload.session import parallelism, side_by_side, together
 from tideload.sources.schemas import CONTROL, REQUESTS, source_staging
-from tideload.sources.tables import Table
+from tideload.sources.tables import Buckets, Table
 from tideload.sources.warehouse import Warehouse
 
 BACKFILL_CHUNK_DAYS = 180
@@ -75,15 +76,32 @@ def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reopened.read(POLICY_FACT.table)
 
 
+def bucketed_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The policy fact after two loads in the layout meant for very large facts.
+
+    The night's load writes the fact in buckets by policy. From then on, here in the morning,
+    a load shuffles only its delta.
+    """
+    table = replace(POLICY_FACT.table, buckets=Buckets(POLICY_FACT.key, parallelism(spark)))
+    model = LoadModel((POLICY_SOURCE,), (replace(POLICY_FACT, table=table),))
+    tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, table)
+    load = IncrementalLoad(tables, warehouse, model, DELTA_MAIN)
+    load.process.configure(DELTA_CHUNK, NOW)
+    load.run(NOW)
+    load.run(NEXT_MORNING)
+    return warehouse.read(table)
+
+
 def seeded_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy fact after a seeded run over the hand-staged policies and those with a claim."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, POLICY_FACT.table)
     load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
+    claimed = tables.read(CLAIMS).select("policy_id")
     together(
         spark,
         lambda: load.process.configure(SEEDED_CHUNK, NOW),
         lambda: restore_source_staging(tables, warehouse, POLICY_SOURCE),
-        lambda: seed_staging(warehouse, POLICY_SOURCE, tables.read(CLAIMS).select("policy_id"), NOW),
+        lambda: seed_staging(warehouse, POLICY_SOURCE, claimed, NOW),
     )
     load.run(NOW)
     return warehouse.read(POLICY_FACT.table)

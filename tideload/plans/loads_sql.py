@@ -42,6 +42,14 @@ unclosed AS ({merged_policies("policy_fact", "night")})
 {merged_policies("unclosed", "morning", NEXT_MORNING)}
 """
 
+BUCKETED_INCREMENTAL_LOAD = f"""
+WITH night AS (
+    SELECT * FROM policies WHERE {changed_since(_MARK)} OR policy_id IN ({REQUESTED_POLICIES})),
+morning AS (SELECT * FROM policies WHERE {changed_since(NOW, NEXT_MORNING)}),
+closed AS ({merged_policies("policy_fact", "night")})
+{merged_policies("closed", "morning", NEXT_MORNING)}
+"""
+
 SEEDED_INITIAL_LOAD = f"""
 WITH delta AS (
     SELECT * FROM policies WHERE policy_id IN ({_HAND_STAGED} UNION SELECT policy_id FROM claims))

@@ -19,8 +19,9 @@ from tideload.insurance import (
     POLICYHOLDERS,
     STAGED_KEYS,
 )
-from tideload.operators import quality
+from tideload.operators import bookkeeping, quality
 from tideload.plans.workspace import read
+from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
 from tideload.sources.tables import ParquetTables, Table
 
 
@@ -30,6 +31,12 @@ def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.constraint_violations(versions, POLICY_RULES, ["version_id"])
 
 
+def bookkeeping_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The control rows, requests and audit entries that break their own table's constraints."""
+    control, queue, audit = (read(spark, sf_dir, table) for table in (CONTROL, REQUESTS, AUDIT_LOG))
+    return bookkeeping.bookkeeping_violations(control, queue, audit)
+
+
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeated keys of policyholders, of the change feed and of shared staging."""
     tables = ParquetTables(spark, sf_dir)
@@ -56,7 +63,7 @@ def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The claim numbers and policy ids in activities, claims, fact and staging that lead nowhere."""
+    """The keys in activities, claims, the fact and staging that no claim or policy has."""
     tables = ParquetTables(spark, sf_dir)
     claims = tables.read(CLAIMS).select("claim_no")
     policies = tables.read(POLICIES).select("policy_id")

@@ -14,6 +14,29 @@ UNION ALL SELECT version_id, 'premium_range', premium::VARCHAR
 FROM policy_versions WHERE premium < 0
 """
 
+BOOKKEEPING_VIOLATIONS = """
+SELECT 'load_control' AS table_name, process_name AS row_key, 'status_list' AS rule_name,
+       process_status AS bad_value
+FROM load_control WHERE process_status NOT IN ('COMPLETED', 'IN_PROGRESS', 'FAILED')
+UNION ALL SELECT 'load_control', process_name, 'chunk_range', chunk_days::VARCHAR
+FROM load_control WHERE chunk_days < -1
+UNION ALL SELECT 'load_control', process_name, 'open_run_moves_mark',
+                 strftime(target_run, '%Y-%m-%d %H:%M:%S.%f')
+FROM load_control
+WHERE process_status = 'IN_PROGRESS' AND (target_run IS NULL OR target_run <= last_success_run)
+UNION ALL SELECT 'reload_requests', table_source || ' ' || record_id, 'status_list', status
+FROM reload_requests WHERE status NOT IN ('PENDING', 'COMPLETED', 'ERROR')
+UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'status_list', status
+FROM audit_log WHERE status NOT IN ('IN_PROGRESS', 'SUCCESS', 'COMPLETED', 'FAILED', 'WARNING')
+UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'message_length', error_message
+FROM audit_log WHERE length(error_message) > 4000
+UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'rows_range', rows_processed::VARCHAR
+FROM audit_log WHERE rows_processed < 0
+UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'window_order',
+                 strftime(extract_to, '%Y-%m-%d %H:%M:%S.%f')
+FROM audit_log WHERE extract_to <= extract_from
+"""
+
 DUPLICATE_KEYS = """
 SELECT * FROM (
     SELECT 'policyholders' AS table_name, holder_id::VARCHAR AS key_1, '' AS key_2,

@@ -37,7 +37,7 @@ class Buckets:
 
 @dataclass(frozen=True)
 class Table:
-    """A name and its columns' types. Nothing is ever inferred from files."""
+    """A name, its columns' types and, for a large warehouse table, a layout."""
 
     name: str
     columns: Mapping[str, str]
@@ -99,15 +99,22 @@ class TableReader(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTables:
-    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    A declared column that the files lack reads as null. With ``strict`` it is an error instead,
+    at the price of opening one file's footer.
+    """
 
     spark: SparkSession
     folder: str
+    strict: bool = False
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        if self.strict:
+            return table.conform(self.spark.read.parquet(self.path(table)))
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def stream(self, table: Table, **options: Any) -> DataFrame:

@@ -118,6 +118,15 @@ class Warehouse:
         """The current folders of every table, by table name."""
         return {name: tuple(paths) for name, paths in self._current()["tables"].items()}
 
+    def unused(self) -> list[str]:
+        """Earlier states and abandoned drafts, for a retention job to remove while no job runs."""
+        current, root = self.folders(), self.folder / ""
+        paths = (path.removeprefix(root) for folders in current.values() for path in folders)
+        in_use = {"/".join(path.split("/")[:2]) for path in paths}
+        tables = filter(self.folder.exists, current)
+        writes = (f"{table}/{write}" for table in tables for write in self.folder.names(table))
+        return [root + write for write in writes if write not in in_use]
+
     def attach(self, table: Table, path: str) -> None:
         """Add existing parquet files to a table without copying them. They are only ever read."""
         self.publish(Draft(table.name, added=(Folder(self.spark, path).path,)))

@@ -16,13 +16,7 @@ from tideload.operators.requests import REQUEST_KEY
 from tideload.sources.schemas import COMPLETED, REQUESTS
 from tideload.sources.tables import Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    draft_upsert,
-    into_warehouse,
-    taken_if,
-)
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, into_warehouse, taken_if
 
 HANDLED_REQUESTS = Table("handled_requests", {**REQUESTS.columns, "outcome": "string"})
 
@@ -37,7 +31,7 @@ def versioned_fact(fact: Fact) -> Table:
     """
     columns = {name: fact.table.columns[name] for name in (fact.key, *fact.attributes)}
     positions = dict(zip(_FIRST + _LAST, ["timestamp_ntz", "bigint"] * 2))
-    return Table(f"{fact.table.name}_versioned", columns | positions)
+    return Table(f"{fact.table.name}_versioned", columns | positions, buckets=fact.table.buckets)
 
 
 def follow_feed(
@@ -54,16 +48,17 @@ def follow_feed(
     """
     table = versioned_fact(fact)
 
-    def position(side: str, columns: list[str]) -> str:
-        return f"({', '.join(f'{side}.{name}' for name in columns)})"
+    def compare(columns: list[str], operator: str) -> str:
+        new, old = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))
+        return f"({new}) {operator} ({old})"
 
-    newer = f"old.last_version IS NULL OR {position('new', _LAST)} > {position('old', _LAST)}"
-    older = f"old.first_version IS NOT NULL AND {position('new', _FIRST)} < {position('old', _FIRST)}"
+    newer = f"old.last_version IS NULL OR {compare(_LAST, '>')}"
+    older = f"old.first_version IS NOT NULL AND {compare(_FIRST, '<')}"
     on_match = taken_if(newer, [*fact.updatable, *_LAST]) | taken_if(older, [*fact.frozen, *_FIRST])
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         folded = fold_versions(batch, feed, fact)
-        return [draft_upsert(warehouse, table, folded, [fact.key], on_match)]
+        return [fold_in(warehouse, table, folded, [fact.key], on_match)]
 
     usable = feed.usable(versions).select(feed.key, *feed.order, *fact.attributes)
     return into_warehouse(usable, warehouse, table.name, draft_batch, trigger)

@@ -19,7 +19,7 @@ from tideload.sources.warehouse import Draft, Warehouse
 from tideload.streaming.sinks import (
     UNTIL_CAUGHT_UP,
     Trigger,
-    draft_upsert,
+    fold_in,
     greatest_of,
     into_warehouse,
     taken_if,
@@ -68,7 +68,7 @@ def track_readiness(
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         days, on_match = daily_readiness(batch, rule), greatest_of(LATEST_TIMES)
-        return [draft_upsert(warehouse, READINESS_FLAGS, days, PROCESS_DAY, on_match, with_flag)]
+        return [fold_in(warehouse, READINESS_FLAGS, days, PROCESS_DAY, on_match, with_flag)]
 
     return into_warehouse(completions, warehouse, READINESS_FLAGS.name, draft_batch, trigger)
 
@@ -92,7 +92,7 @@ def track_processes(
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         latest = process_status(batch)
-        return [draft_upsert(warehouse, PROCESS_STATUS, latest, PROCESS, on_match, with_failing)]
+        return [fold_in(warehouse, PROCESS_STATUS, latest, PROCESS, on_match, with_failing)]
 
     entries = audit.select("log_id", "run_timestamp", "process_name", "step_name", "status")
     return into_warehouse(entries, warehouse, PROCESS_STATUS.name, draft_batch, trigger)

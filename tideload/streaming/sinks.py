@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tideload.errors import CHECKPOINT_LOST, LoadError
-from tideload.operators.joins import store
+from tideload.jobs.facts import draft_upserted
+from tideload.operators.joins import Measured, store
 from tideload.operators.merge import upsert
 from tideload.sources.archive import DayArchive
 from tideload.sources.tables import Table
@@ -61,7 +62,7 @@ def into_archive(
     return _start(stream, apply, archive.folder / f"_streams/{name}", trigger)
 
 
-def draft_upsert(
+def fold_in(
     warehouse: Warehouse,
     table: Table,
     summary: DataFrame,
@@ -81,8 +82,11 @@ def draft_upsert(
     if table.partitioning:
         touched = delta.rows.selectExpr(table.partitioning.expression).distinct().collect()
         snapshot = snapshot.partitions(value for (value,) in touched)
-    merged = upsert(snapshot.rows, delta.rows, keys, on_match, within=delta.select(*keys))
-    return snapshot.draft_replace(finish(merged))
+
+    def merge(rows: DataFrame, new: DataFrame, within: Measured | None) -> DataFrame:
+        return finish(upsert(rows, new, keys, on_match, within=within))
+
+    return draft_upserted(snapshot, delta.rows, delta.select(*keys), merge)
 
 
 def taken_if(condition: str, columns: Sequence[str]) -> dict[str, str]:

@@ -17,13 +17,7 @@ from tideload.session import together
 from tideload.sources.schemas import STAGING_PREFIX
 from tideload.sources.tables import Source, Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    draft_upsert,
-    greatest_of,
-    into_warehouse,
-)
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, greatest_of, into_warehouse
 
 
 def change_staging(feed: ChangeFeed) -> Table:
@@ -107,7 +101,7 @@ def stage_parents(
             .join(parents if parent.unique_key else parents.distinct(), parent.key, "left")
             .withColumn("has_parent", F.col("has_parent").isNotNull())
         )
-        return [draft_upsert(warehouse, staging, summary, [parent.key], on_match)]
+        return [fold_in(warehouse, staging, summary, [parent.key], on_match)]
 
     changes = children.where(is_key(key, child.key_type) & at.isNotNull()).select(key, at)
     name = f"{staging.name}_{child.table.name}"
