@@ -35,7 +35,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     with database(folder) as connection:
         answer = connection.sql(sql)
         types = [str(kind).lower() for kind in answer.types]
-        schema = [(name, SPARK_TYPE_OF.get(kind, kind)) for name, kind in zip(answer.columns, types)]
+        schema = list(zip(answer.columns, (SPARK_TYPE_OF.get(kind, kind) for kind in types)))
         expected = Counter(answer.fetchall())
     assert frame.dtypes == schema
 

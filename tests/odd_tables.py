@@ -98,7 +98,8 @@ def without_data(tables: Tables) -> Tables:
 
 def to_arrow(table: Table, rows: list[tuple]) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_tables(tables: Tables, folder: Path) -> str:
@@ -137,11 +138,11 @@ def _policies(dice: Dice) -> Tables:
 def _other_sources(dice: Dice) -> Tables:
     maybe, names = dice.maybe, ["", " ", "Jan", "Nowak ", "Łukasz"]
     claims = [
-        (key, maybe(IDS), maybe(["OPEN", "REOPENED", "open"]), maybe(MONEY), maybe(names), maybe(TIMES))
+        (key, *map(maybe, (IDS, ["OPEN", "REOPENED", "open"], MONEY, names, TIMES)))
         for key in dice.sample(CLAIM_NUMBERS, 14)
     ]
     activities = [
-        (key, maybe([dice.skewed("C1", CLAIM_NUMBERS)]), maybe(names), maybe(MONEY), None, maybe(TIMES))
+        (key, *map(maybe, ([dice.skewed("C1", CLAIM_NUMBERS)], names, MONEY)), None, maybe(TIMES))
         for key in range(20, 120)
     ]
     holders = [tuple(map(maybe, (IDS, names, names, TIMES, TIMES))) for _ in range(80)]
@@ -182,7 +183,8 @@ def _processes(dice: Dice) -> Tables:
     def control_row(name: str, marks: list, chunks: list, statuses: list) -> tuple:
         updated_at = NOW - timedelta(hours=24, microseconds=dice.choice([0, 1]))
         mark, ceiling = dice.choice(marks), dice.maybe(NEAR_TIMES)
-        return name, mark, ceiling, dice.choice(chunks), dice.choice(statuses), updated_at, "someone"
+        chunk_days, status = dice.choice(chunks), dice.choice(statuses)
+        return name, mark, ceiling, chunk_days, status, updated_at, "someone"
 
     def event(log_id: int) -> tuple:
         step, status = dice.choice(EVENTS)
@@ -213,7 +215,7 @@ def _processes(dice: Dice) -> Tables:
     ]
     everyone = NAMED_PROCESSES + OTHER_PROCESSES
     finishes = [
-        (dice.maybe([dice.skewed("DELTA_MAIN", everyone[:8])]), dice.maybe(ROLES), dice.maybe(TIMES))
+        tuple(map(dice.maybe, ([dice.skewed("DELTA_MAIN", everyone[:8])], ROLES, TIMES)))
         for _ in range(400)
     ]
     links = [tuple(map(dice.maybe, (everyone, everyone, TIMES))) for _ in range(60)]

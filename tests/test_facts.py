@@ -50,7 +50,8 @@ def test_only_touched_months_are_rewritten_and_no_policy_moves(spark, warehouse,
     after = folders_by_month(warehouse)
     assert [month for month in after if after[month] == before.get(month)] == ["2026-02"]
     assert (report.updated, report.inserted) == (1, 2)
-    assert sorted(rows_of(warehouse.read(MONTHLY), "policy_id", "signed_at", "agent_id").elements()) == [
+    stored = rows_of(warehouse.read(MONTHLY), "policy_id", "signed_at", "agent_id")
+    assert sorted(stored.elements()) == [
         (1, JANUARY, 9),
         (2, JANUARY, None),
         (3, FEBRUARY, None),
@@ -65,7 +66,8 @@ def test_attached_files_are_partitioned_by_their_first_merge(spark, warehouse, t
     MONTHLY.to_frame(spark, signed((1, JANUARY), (2, FEBRUARY))).write.parquet(given)
     warehouse.attach(MONTHLY, given)
     tables = MemoryTables(spark, policies=signed((1, MARCH), (3, MARCH)))
-    merge_keys(tables, warehouse, MONTHLY_POLICY_FACT, measure(spark.range(2).toDF("policy_id")), NOW)
+    keys = measure(spark.range(2).toDF("policy_id"))
+    merge_keys(tables, warehouse, MONTHLY_POLICY_FACT, keys, NOW)
     assert sorted(folders_by_month(warehouse)) == ["2026-01", "2026-02"]
     assert values_of(warehouse.read(MONTHLY), "policy_id") == [1, 2]
 

@@ -60,8 +60,8 @@ LOADED = {
 @pytest.fixture
 def tables(spark):
     values = {"signed_at": MARK, "agent_id": 2, "product_code": "new", "policy_status": "new"}
-    policies = [{"policy_id": key, "changed_at": time} | values for key, time in CHANGE_TIMES.items()]
-    return MemoryTables(spark, policies=policies)
+    rows = [{"policy_id": key, "changed_at": time} | values for key, time in CHANGE_TIMES.items()]
+    return MemoryTables(spark, policies=rows)
 
 
 @pytest.fixture
@@ -92,14 +92,14 @@ def test_one_run(load, warehouse):
     other = control_row(warehouse, "OTHER")
     load.run(NOW)
 
-    assert sorted(rows_of(warehouse.read(STAGING)).elements()) == [(key, NOW) for key in (2, 3, 4, 6)]
+    assert rows_of(warehouse.read(STAGING)) == {(key, NOW): 1 for key in (2, 3, 4, 6)}
     assert set(rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS)) == LOADED
     assert rows_of(warehouse.read(FACT), "inserted_at", "updated_at") == {
         (LONG_AGO, None): 1,
         (LONG_AGO, NOW): 2,
         (NOW, None): 2,
     }
-    assert tuple(control_row(warehouse, "MAIN")) == ("MAIN", NOW, NOW, 0, "COMPLETED", NOW, "loader")
+    assert control_row(warehouse, "MAIN")[1:] == (NOW, NOW, 0, "COMPLETED", NOW, "loader")
     assert control_row(warehouse, "OTHER") == other
     assert pending(warehouse) == [1, 9]
     columns = ("process_name", "step_name", "status", "rows_processed", "extract_from")
@@ -218,7 +218,8 @@ def test_a_stopped_backfill_resumes_and_ends_like_one_run(load, warehouse):
     anew(load, "OTHER").run(NOW)
     reports = anew(load, "OTHER").catch_up(NOW)
     assert [report.window.extract_to for report in reports] == [LONG_AGO + timedelta(days=100), NOW]
-    assert values_of(warehouse.read(FACT).where("agent_id = 2"), "policy_id") == [1, 2, 3, 4, 6, 7, 9]
+    reloaded = warehouse.read(FACT).where("agent_id = 2")
+    assert values_of(reloaded, "policy_id") == [1, 2, 3, 4, 6, 7, 9]
     assert anew(load, "OTHER").catch_up(NOW) == []
 
 

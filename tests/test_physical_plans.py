@@ -51,7 +51,8 @@ def test_extraction_pushes_its_window_into_a_scan_of_two_columns(tables):
     assert "ReadSchema: struct<policy_id:bigint,changed_at:timestamp_ntz>" in plan
 
 
-def test_a_small_delta_shuffles_neither_source_nor_fact_whole(tables, keys, only_measured_broadcasts):
+@pytest.mark.usefixtures("only_measured_broadcasts")
+def test_a_small_delta_shuffles_neither_source_nor_fact_whole(tables, keys):
     delta = staged_rows(tables, POLICY_FACT, keys)
     plan = operators_of(upsert_fact(tables.read(POLICY_FACT.table), delta, POLICY_FACT, NOW, keys))
     assert plan.count("BroadcastHashJoin Scan") == 3
@@ -64,7 +65,8 @@ def test_a_large_delta_is_not_broadcast(tables, no_broadcast, keys):
     assert "Broadcast" not in operators_of(merged)
 
 
-def test_a_large_delta_shuffles_only_recent_source_rows(spark, tables, keys, only_measured_broadcasts):
+@pytest.mark.usefixtures("only_measured_broadcasts")
+def test_a_large_delta_shuffles_only_recent_source_rows(spark, tables, keys):
     with configured(spark, {"spark.tideload.broadcastLimit": "1k"}):
         found = rows_of_keys(tables.read(POLICIES), POLICY_SOURCE, keys, WINDOW.extract_from)
     assert operators_of(found).count(" Exchange Scan") == 1
@@ -74,7 +76,8 @@ def test_a_large_delta_shuffles_only_recent_source_rows(spark, tables, keys, onl
 
 
 @pytest.mark.parametrize("number", [3, 12])
-def test_a_bucketed_fact_is_merged_without_shuffling_it(spark, tables, no_broadcast, monkeypatch, number):
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_bucketed_fact_is_merged_without_shuffling_it(spark, tables, monkeypatch, number):
     table = replace(POLICY_FACT.table, buckets=Buckets("policy_id", number))
     model = LoadModel((POLICY_SOURCE,), (replace(POLICY_FACT, table=table),))
     _, warehouse = workspace(spark, tables.folder, CONTROL, REQUESTS, table)

@@ -1,37 +1,45 @@
 """Every plan with an exact result, against its DuckDB statement."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.helpers import configured
 from tideload.plans.catalog import all_plans
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def sql_of(plan) -> str | None:
     return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
 
 
-exact_plans = pytest.mark.parametrize(
-    "plan", [pytest.param(plan, id=name) for name, plan in all_plans().items() if sql_of(plan)]
-)
+EXACT_PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 
-def test_only_estimates_lack_sql():
-    assert all(sql_of(plan) or name.startswith("approx_") for name, plan in all_plans().items())
+@pytest.fixture(scope="module", params=["ordinary", "odd", "odd without broadcasts", "empty"])
+def comparisons(request, spark, data_dir, odd_dir, empty_dir) -> dict[str, Future]:
+    """All comparisons on one set of tables. They are small, so several run at a time."""
+    folder, settings = {
+        "ordinary": (str(data_dir / "sf0.01"), {}),
+        "odd": (odd_dir, {}),
+        "odd without broadcasts": (odd_dir, NO_BROADCASTS),
+        "empty": (empty_dir, {}),
+    }[request.param]
 
+    def compare(plan) -> None:
+        assert_matches_sql(plan(spark, folder), sql_of(plan), folder)
 
-@exact_plans
-def test_on_ordinary_tables(spark, data_dir, plan):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(plan(spark, folder), sql_of(plan), folder)
+    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, plan) for name, plan in EXACT_PLANS.items()}
 
 
-@exact_plans
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, no_broadcast, plan):
-    assert_matches_sql(plan(spark, odd_dir), sql_of(plan), odd_dir)
+@pytest.mark.parametrize("name", EXACT_PLANS)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@exact_plans
-def test_on_empty_tables(spark, empty_dir, plan):
-    assert_matches_sql(plan(spark, empty_dir), sql_of(plan), empty_dir)
+def test_only_estimates_lack_sql():
+    assert all(name in EXACT_PLANS or name.startswith("approx_") for name in all_plans())

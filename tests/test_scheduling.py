@@ -72,7 +72,8 @@ def test_random_graphs_match_plain_python(spark, seed, link_cost):
     dice, names = random.Random(seed), [f"P{i}" for i in range(40)]
     links = sorted({(dice.choice(names), dice.choice(names)) for _ in range(55)})
     origins = [(name, dice.randrange(-2, 2)) for name in dice.sample(names, 5)]
-    assert cheapest(spark, links, origins, link_cost) == relaxed_in_python(links, origins, link_cost)
+    expected = relaxed_in_python(links, origins, link_cost)
+    assert cheapest(spark, links, origins, link_cost) == expected
 
 
 def test_a_long_chain_with_hubs_and_a_cycle_takes_few_steps(spark, monkeypatch):

@@ -57,9 +57,9 @@ def test_equal_height_bounds(spark, folder, exact):
 
 def test_frequent_keys(spark, folder, exact):
     reported = columns.approx_frequent_keys(spark, folder).collect()
-    tables = {"policy_id": POLICY_VERSIONS, "agent_id": POLICY_VERSIONS, "claim_no": CLAIM_ACTIVITIES}
-    for column, table in tables.items():
-        counts = dict(exact(f"SELECT {column}::VARCHAR, count({column}) FROM {table.name} GROUP BY 1"))
+    for column in ("policy_id", "agent_id", "claim_no"):
+        table = "claim_activities" if column == "claim_no" else "policy_versions"
+        counts = dict(exact(f"SELECT {column}::VARCHAR, count({column}) FROM {table} GROUP BY 1"))
         total = sum(counts.values())
         found = {row.key_value: row for row in reported if row.column_name == column}
         assert {value for value, count in counts.items() if count >= total / 100} <= set(found)
@@ -70,7 +70,8 @@ def test_frequent_keys(spark, folder, exact):
 
 def test_commit_lag(spark, folder, exact):
     lags = """
-        SELECT hour(changed_at), list_sort(list((epoch_us(committed_at) - epoch_us(changed_at)) / 1e6))
+        SELECT hour(changed_at),
+               list_sort(list((epoch_us(committed_at) - epoch_us(changed_at)) / 1e6))
         FROM policy_versions WHERE changed_at IS NOT NULL GROUP BY 1"""
     by_hour, estimates = dict(exact(lags)), lateness.approx_commit_lag(spark, folder).collect()
     assert sorted(row.change_hour for row in estimates) == sorted(by_hour)
@@ -83,10 +84,12 @@ def test_commit_lag(spark, folder, exact):
 
 def test_keys_per_chunk(spark, folder, exact):
     chunks = exact("""
-        SELECT days, DATE '2021-11-01' + ((changed_at::DATE - DATE '2021-11-01') // days * days)::INT,
+        SELECT days,
+               DATE '2021-11-01' + ((changed_at::DATE - DATE '2021-11-01') // days * days)::INT,
                count(*), count(DISTINCT policy_id)
         FROM (SELECT *, unnest([7, 30, 180]) AS days FROM policy_versions)
-        WHERE policy_id IS NOT NULL AND changed_at >= '2021-11-01' AND changed_at < '2025-09-16 02:00'
+        WHERE policy_id IS NOT NULL
+          AND changed_at >= '2021-11-01' AND changed_at < '2025-09-16 02:00'
         GROUP BY ALL ORDER BY ALL""")
     estimates = sorted(columns.approx_keys_per_chunk(spark, folder).collect())
     assert [row[:3] for row in estimates] == [chunk[:3] for chunk in chunks]

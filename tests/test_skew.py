@@ -47,11 +47,11 @@ def test_running_aggregates_match_plain_python(spark, seed, size):
     def expected(row: tuple) -> tuple:
         group = [other for other in rows if other[0] == row[0] and other[2] is not None]
         return row + tuple(
-            IN_PYTHON[function](value for _, place, value in group if IN_REACH[reach](place, row[1]))
-            for function, reach in kinds
+            IN_PYTHON[name](value for _, place, value in group if IN_REACH[reach](place, row[1]))
+            for name, reach in kinds
         )
 
-    columns = {f"{name}_{reach.name}": Running(name, F.col("value"), reach) for name, reach in kinds}
+    columns = {name + reach.name: Running(name, F.col("value"), reach) for name, reach in kinds}
     result = running(store(frame(spark, COLUMNS, rows)), ["key"], ["place"], **columns)
     assert rows_of(result) == Counter(map(expected, rows))
 
@@ -75,7 +75,8 @@ def test_binary_search(spark, ascending):
     encoded = [json.dumps({"id": point}) for point in ascending]
     points = SortedPoints.decode(encoded, spark.range(1).schema)
     found = points.count_up_to(spark.range(-1, 10), F.col("id"), "found", "id").where("found >= 0")
-    assert dict(found.collect()) == {value: bisect_right(ascending, value) for value in range(-1, 10)}
+    expected = {value: bisect_right(ascending, value) for value in range(-1, 10)}
+    assert dict(found.collect()) == expected
 
 
 @pytest.mark.parametrize("literal_steps", [100, 4, 0])
@@ -117,8 +118,8 @@ def test_a_shuffled_lookup_spreads_copies_of_one_row_over_tasks(spark, a_third_h
     table = measure(spark.range(-1, 300_000).selectExpr("id AS key", "id * 2 AS doubled"))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(a_third_hot.select("key"), table, ["key"]).where("doubled = key * 2")
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(joined.key < 0))
-        _, sizes, hot_rows = zip(*per_task.collect())
+        per_task = joined.groupBy(F.spark_partition_id())
+        _, sizes, hot_rows = zip(*per_task.agg(F.count("*"), F.count_if(joined.key < 0)).collect())
     assert sum(sizes) == 300_000
     assert max(hot_rows) < sum(hot_rows) / 2
 

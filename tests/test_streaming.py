@@ -68,7 +68,7 @@ def deliver(spark, root: Path, table: Table, records: list[dict]):
     return ParquetTables(spark, str(root)).stream(table)
 
 
-def test_late_versions_are_set_aside_and_a_later_start_reads_only_new_files(spark, warehouse, tmp_path):
+def test_late_versions_are_set_aside_across_two_starts(spark, warehouse, tmp_path):
     def arrive(*lags: timedelta) -> None:
         records = [
             {"version_id": key, "policy_id": key, "changed_at": NOW, "committed_at": NOW + lag}

@@ -4,16 +4,17 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of, values_of
-from tests.helpers import MemoryTables, at, audit_trail, fill, made_up_failure
+from tests.comparing import values_of
+from tests.helpers import MemoryTables, at, audit_trail, made_up_failure
 from tideload.errors import WriteConflict
 from tideload.session import side_by_side
 from tideload.sources.archive import DayArchive
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import AUDIT_LOG
-from tideload.sources.tables import CatalogTables, Partitioning, Table
+from tideload.sources.tables import CatalogTables, ParquetTables, Partitioning, Table
 from tideload.sources.warehouse import Warehouse
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -46,7 +47,8 @@ def test_a_reader_keeps_its_snapshot(spark, warehouse):
     warehouse.append(NUMBERS, spark.range(2))
     earlier = warehouse.read(NUMBERS)
     warehouse.rewrite(NUMBERS, lambda rows: rows.selectExpr("id + 10 AS id"))
-    assert (values_of(earlier, "id"), values_of(warehouse.read(NUMBERS), "id")) == ([0, 1], [10, 11])
+    assert values_of(earlier, "id") == [0, 1]
+    assert values_of(warehouse.read(NUMBERS), "id") == [10, 11]
 
 
 def test_a_write_that_fails_midway_leaves_nothing(spark, warehouse):
@@ -95,6 +97,21 @@ def test_replacing_one_partition_keeps_the_others(spark, warehouse):
     assert values_of(warehouse.read(BY_SIGN), "id") == [-2, -1, 5, 6]
 
 
+def test_a_write_is_unused_once_none_of_its_partitions_is_current(spark, warehouse):
+    warehouse.append(BY_SIGN, spark.range(-2, 2))
+    first_write = warehouse.snapshot(BY_SIGN).folders[0].rpartition("/")[0]
+    for sign, unused in (("plus", []), ("minus", [first_write])):
+        part = warehouse.snapshot(BY_SIGN).partitions([sign])
+        warehouse.publish(part.draft_replace(part.rows))
+        assert warehouse.unused() == unused
+
+
+def test_a_strict_reader_notices_a_missing_column(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "events.parquet"))
+    with pytest.raises(AnalysisException):
+        ParquetTables(spark, str(tmp_path), strict=True).read(EVENTS)
+
+
 def test_the_latest_of_many_versions_is_found(spark, warehouse):
     for expected in range(1, 12):
         assert warehouse.reserve("tickets", 1) == expected
@@ -150,7 +167,7 @@ def test_an_archive_skips_days_whose_folder_exists(spark, tmp_path):
     everything = files_under(tmp_path)
     assert archive.add_missing_days(rows).created == ()
     assert files_under(tmp_path) == everything
-    assert set(rows_of(archive.read(), "id", "folder_day")) == {(0, "01-02-2025"), (2, "02-02-2025")}
+    assert dict(archive.read().drop("at").collect()) == {0: "01-02-2025", 2: "02-02-2025"}
 
 
 def test_a_repeated_delivery_fills_in_only_the_days_it_had_not_reached(spark, tmp_path):

@@ -56,8 +56,11 @@ def accumulate(
     warehouse: Warehouse, table: Table, keys: DataFrame, at: datetime | None
 ) -> Accumulated:
     """Draft a staging table with distinct ``keys`` added, or restamped where it has them."""
-    snapshot, measured = warehouse.snapshot(table), store(keys)
-    inserted = F.count_if(F.col("action") == INSERT)
+    snapshot = warehouse.snapshot(table)
+    if not snapshot.folders:
+        draft = snapshot.draft_replace(keys.withColumn("extracted_at", moment(at)))
+        return Accumulated(draft, draft.metrics["rows"], draft.metrics["rows"])
+    measured, inserted = store(keys), F.count_if(F.col("action") == INSERT)
     draft = snapshot.draft_replace(restamp(snapshot.rows, measured, at), inserted=inserted)
     return Accumulated(draft, measured.count, draft.metrics["inserted"])
 

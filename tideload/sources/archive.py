@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.sources.files import Folder
+from tideload.sources.layouts import gather
 from tideload.sources.tables import Table
 
 # How a day's folder is named (dd-MM-yyyy), and the folder of rows without a time.
@@ -76,8 +77,7 @@ class DayArchive:
         """Write rows out of sight, a large day by many tasks, and tell where each day went."""
         name = f"_unfinished/{uuid.uuid4().hex}"
         dated = self.table.conform(rows).withColumn("folder_day", self._day)
-        balanced = dated.hint("rebalance", "folder_day")
-        balanced.write.parquet(self.folder / name, partitionBy="folder_day")
+        gather(dated, "folder_day").write.parquet(self.folder / name, partitionBy="folder_day")
         return {_folder_name(_day_of(part)): f"{name}/{part}" for part in self.folder.names(name)}
 
 

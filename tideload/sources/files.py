@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,9 @@ class Folder:
         if self._system.exists(target):
             return False
         raise OSError(f"could not rename {self / name} to {self / new_name}")
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of one of a DataFrame's ``inputFiles``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(unquote(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()

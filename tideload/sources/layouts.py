@@ -8,19 +8,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideload.sources.files import Folder
+from tideload.session import parallelism
+from tideload.sources.files import Folder, file_size
 from tideload.sources.tables import Buckets, Table
 
+FEW_FILES = 100
+FEW_BYTES = 16 << 20
+
 
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Bring together the rows that belong in the same files."""
     if table.partitioning:
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        name = table.partitioning.name
-        return _with_partition(table, rows).hint("rebalance", name)
+        return gather(_with_partition(table, rows), table.partitioning.name)
     return table.buckets.deal(rows) if table.buckets else rows
 
 
+def gather(rows: DataFrame, partition: str) -> DataFrame:
+    """Shuffle rows so that each partition gets few files, yet a large one many tasks."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if 0 < len(files) <= FEW_FILES and sum(file_size(spark, file) for file in files) <= FEW_BYTES:
+        # Rebalancing would leave so little data to one task, which opens every file in turn.
+        return rows.repartition(parallelism(spark), partition)
+    return rows.hint("rebalance", partition)
+
+
 def write(table: Table, rows: DataFrame, path: str) -> tuple[str, ...]:
     """Write laid-out rows under a new ``path``, and return the folders that hold them."""
     spark = rows.sparkSession
