@@ -106,3 +106,19 @@ def test_a_stream_refuses_to_start_over_without_its_checkpoint(spark, warehouse,
     warehouse.publish(counters={"_streams/counts": 3})
     with refused("CHECKPOINT_LOST"):
         sinks.into_warehouse(deliver(spark, tmp_path, REQUESTS, []), warehouse, "counts", list)
+
+
+def test_a_batch_rewrites_only_its_shards_whose_number_may_change(spark, warehouse, tmp_path):
+    def arrive(keys: range, version: int, shards: int) -> set[str]:
+        common = {"version_id": version, "agent_id": version, "changed_at": NOW}
+        records = [{"policy_id": key} | common for key in keys]
+        versions = deliver(spark, tmp_path, POLICY_VERSIONS, records)
+        facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT, shards).awaitTermination()
+        return set(warehouse.snapshot(table).folders)
+
+    table = facts.versioned_fact(POLICY_FACT)
+    arrive(range(100), version=1, shards=3)
+    resharded = arrive(range(2), version=2, shards=5)
+    assert len(resharded) == 5
+    assert len(arrive(range(1), version=3, shards=5) & resharded) == 4
+    assert rows_of(warehouse.read(table), "agent_id") == {(1,): 98, (2,): 1, (3,): 1}

@@ -23,7 +23,7 @@ from tideload.jobs.staging import accumulate, replace_staging, staged_keys
 from tideload.operators.changes import keys_to_refresh
 from tideload.operators.facts import Fact
 from tideload.operators.joins import Measured
-from tideload.operators.requests import complete_requests, complete_served, routed_keys
+from tideload.operators.requests import ROUTE, complete_requests, complete_served, routed_keys
 from tideload.session import side_by_side
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import (
@@ -228,7 +228,7 @@ class IncrementalLoad:
             for source in self.model.sources
             if key_kind(source.key_type) == NUMBER
         )
-        nothing = queue.rows.select("batch_name", "table_source", "record_id").limit(0)
+        nothing = queue.rows.select(*ROUTE).where(F.lit(False))
         served = reduce(DataFrame.unionByName, staged, nothing).distinct()
         opened_at = self.process.active_run().opened_at
         return queue.draft_replace(complete_served(queue.rows, served, opened_at))

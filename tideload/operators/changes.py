@@ -60,10 +60,13 @@ def pending_requests(queue: DataFrame, source: Source) -> DataFrame:
 
 
 def requested_keys(rows: DataFrame, source: Source, queue: DataFrame) -> DataFrame:
-    """The keys with a pending request that exist in the source, whatever their change time."""
+    """The keys with a pending request that exist in the source, whatever their change time.
+
+    Requests name their record by number, so there are none for a text or date key.
+    """
     keys = source_keys(rows, source)
     if key_kind(source.key_type) != NUMBER:
-        return keys.limit(0)
+        return keys.where(F.lit(False))
     # Collapsing repeats first keeps a hot key out of a shuffled join. When the queue is small
     # enough to broadcast, Catalyst moves the join back below this step.
     keys = keys if source.unique_key else keys.distinct()

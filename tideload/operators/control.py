@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideload import errors
-from tideload.functions.times import MICROSECOND, OVERLAP, duration, moment, whole
-from tideload.operators.joins import store
+from tideload.functions.times import MICROSECOND, OVERLAP, TimeWindow, duration, moment, whole
+from tideload.operators.changes import changed_rows
 from tideload.operators.merge import upsert
 from tideload.operators.ordered import Reach, Running, running
 from tideload.sources.schemas import COMPLETED, CONTROL, IN_PROGRESS
@@ -168,14 +168,22 @@ def pending_rows(
         "process_name",
         F.posexplode(F.array(lower, upper)).alias("is_upper", "at"),
         F.lit(0).alias("count"),
+        F.xxhash64("process_name").alias("spread"),
     )
-    at, earliest = F.col(source.changed_at), control.select(F.min(lower)).scalar()
-    changes = rows.where((at >= earliest) & (at < moment(now))).groupBy(at.alias("at")).count()
-    # A bound has count 0, so it sorts ahead of the changes made at its own instant.
+    reach = TimeWindow(control.select(F.min(lower)).first()[0], now)
+    changes = changed_rows(rows, source, reach).select(
+        F.col(source.changed_at).alias("at"),
+        F.lit(1).alias("count"),
+        F.xxhash64(source.key).alias("spread"),
+    )
+    if not source.unique_key:
+        changes = changes.groupBy("at").count()
+    # A bound has count 0, so it sorts ahead of the changes made at its own instant. The hashes
+    # only let a crowded instant be cut into blocks.
     counted = running(
-        store(bounds.unionByName(changes, allowMissingColumns=True)),
+        bounds.unionByName(changes, allowMissingColumns=True),
         keys=[],
-        order=["at", "count", "process_name"],
+        order=["at", "count", "spread"],
         following=Running("sum", F.col("count"), Reach.AFTER),
     )
     return (

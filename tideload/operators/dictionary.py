@@ -21,17 +21,19 @@ STAGING_OF_TYPE = {"NUMBER": NUMBER, "VARCHAR2": TEXT, "DATE": DATE}
 
 def primary_key_columns(entries: DataFrame) -> DataFrame:
     """Each column of a table's primary key, with its least position there as ``pk``."""
-    primary = _of_kind(entries, "CONSTRAINT").where("constraint_type = 'P'")
+    primary = (
+        _of_kind(entries, "CONSTRAINT")
+        .where("constraint_type = 'P'")
+        .select(*CONSTRAINT, "table_name")
+        .distinct()
+    )
     members = (
         _of_kind(entries, "CONSTRAINT_COLUMN")
         .where("column_name IS NOT NULL")
-        .select(*CONSTRAINT, "column_name", "column_position")
-    )
-    return (
-        members.join(primary.select(*CONSTRAINT, "table_name"), CONSTRAINT)
-        .groupBy(*COLUMN)
+        .groupBy(*CONSTRAINT, "column_name")
         .agg(F.min("column_position").alias("pk"))
     )
+    return members.join(primary, CONSTRAINT).groupBy(*COLUMN).agg(F.min("pk").alias("pk"))
 
 
 def index_positions(entries: DataFrame) -> DataFrame:

@@ -132,8 +132,8 @@ def as_of(rows: DataFrame, at: str, steps: Measured, tie_break: Sequence[str]) -
         steps = store(linked.where(f"NOT previous.{value} <=> {value}").drop("previous"))
 
     if steps.fits_broadcast and steps.count <= MAX_LITERAL_STEPS:
-        ascending = steps.rows.orderBy(start).limit(MAX_LITERAL_STEPS).select(encode_point(step))
-        points = SortedPoints.decode([text for (text,) in ascending.collect()], steps.rows.schema)
+        ascending = sorted(steps.rows.select(start, encode_point(step)).collect())
+        points = SortedPoints.decode([point for _, point in ascending], steps.rows.schema)
         placed = points.count_up_to(rows, F.col(at), "_passed", field=start)
         found = F.get(points.array, F.col("_passed") - 1)[value]
         return placed.select(*rows.columns, found.alias(value))

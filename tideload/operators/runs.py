@@ -47,38 +47,41 @@ def is_failure() -> Column:
 
 def run_history(audit: DataFrame) -> DataFrame:
     """One row per run, from its opening up to its process's next, with outcome and row counts."""
-    opening = F.when(is_opening(), F.col("log_id"))
-    events = running(
-        audit.where(F.col("status") != WARNING),
+    # Only what each kind of row contributes goes through the shuffle.
+    entries = audit.where(F.col("status") != WARNING).select(
+        "process_name",
+        "log_id",
+        "run_timestamp",
+        F.when(is_opening(), F.col("log_id")).alias("opening"),
+        F.when(is_opening(), F.col("extract_from")).alias("extract_from"),
+        F.when(is_opening(), F.col("extract_to")).alias("extract_to"),
+        F.when(is_extraction(), F.col("rows_processed")).alias("extracted"),
+        F.when(is_merge(), F.col("rows_processed")).alias("merged"),
+        is_close().alias("closes"),
+        is_failure().alias("fails"),
+    )
+    placed = running(
+        entries,
         PROCESS,
         ["log_id"],
-        open_log_id=Running("max", opening, Reach.THROUGH),
-        last_opening=Running("max", opening, Reach.WHOLE),
+        open_log_id=Running("max", F.col("opening"), Reach.THROUGH),
+        last_opening=Running("max", F.col("opening"), Reach.WHOLE),
     )
-
-    def at_opening(column: str) -> Column:
-        return F.expr(f"max(if(log_id = open_log_id, {column}, NULL))")
-
-    def rows_of(step: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(step, F.col("rows_processed"))))
-
     outcome = (
-        F.when(F.bool_or(is_close()), COMPLETED)
-        .when(F.bool_or(is_failure()), FAILED)
-        .when(F.expr("max(last_opening) > open_log_id"), "ABANDONED")
-        .otherwise("OPEN")
+        f"CASE WHEN bool_or(closes) THEN '{COMPLETED}' WHEN bool_or(fails) THEN '{FAILED}' "
+        "WHEN max(last_opening) > open_log_id THEN 'ABANDONED' ELSE 'OPEN' END"
     )
     return (
-        events.where("open_log_id IS NOT NULL")
+        placed.where("open_log_id IS NOT NULL")
         .groupBy("open_log_id", "process_name")
         .agg(
-            at_opening("run_timestamp").alias("started_at"),
+            F.min_by("run_timestamp", "log_id").alias("started_at"),
             F.max_by("run_timestamp", "log_id").alias("ended_at"),
-            at_opening("extract_from").alias("extract_from"),
-            at_opening("extract_to").alias("extract_to"),
-            outcome.alias("outcome"),
-            rows_of(is_extraction()).alias("rows_extracted"),
-            rows_of(is_merge()).alias("rows_merged"),
+            F.max("extract_from").alias("extract_from"),
+            F.max("extract_to").alias("extract_to"),
+            F.expr(outcome).alias("outcome"),
+            F.zeroifnull(F.sum("extracted")).alias("rows_extracted"),
+            F.zeroifnull(F.sum("merged")).alias("rows_merged"),
         )
     )
 

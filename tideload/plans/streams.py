@@ -21,6 +21,8 @@ from tideload.sources.tables import ParquetTables
 from tideload.streaming import facts, monitoring, staging
 from tideload.streaming.sinks import into_archive
 
+SHARDS = 16
+
 
 def stream_changed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each policy and change time that the feed delivered within the overlap, once."""
@@ -32,8 +34,9 @@ def stream_changed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_child_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each claim number that activities point at, with their count and latest change."""
     tables, warehouse = workspace(spark, sf_dir)
+    activities = tables.stream(CLAIM_ACTIVITIES)
     staging.stage_parents(
-        tables.stream(CLAIM_ACTIVITIES), tables, warehouse, CLAIM_SOURCE, ACTIVITIES_OF_CLAIM
+        activities, tables, warehouse, CLAIM_SOURCE, ACTIVITIES_OF_CLAIM, SHARDS
     ).awaitTermination()
     return warehouse.read(staging.parent_staging(CLAIM_SOURCE))
 
@@ -44,7 +47,7 @@ def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = facts.versioned_fact(POLICY_FACT)
     warehouse.attach(table, tables.path(POLICY_FACT.table))
     versions = tables.stream(POLICY_VERSIONS)
-    facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT).awaitTermination()
+    facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT, SHARDS).awaitTermination()
     return warehouse.read(table).selectExpr(
         POLICY_FACT.key, *POLICY_FACT.attributes, "last_changed_at AS changed_at"
     )
@@ -74,7 +77,7 @@ def stream_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live status of every process: its latest step, last close and failures."""
     tables, warehouse = workspace(spark, sf_dir)
-    monitoring.track_processes(tables.stream(AUDIT_LOG), warehouse).awaitTermination()
+    monitoring.track_processes(tables.stream(AUDIT_LOG), warehouse, SHARDS).awaitTermination()
     return warehouse.read(monitoring.PROCESS_STATUS).drop("last_close_id", "last_failure_id")
 
 

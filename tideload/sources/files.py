@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +30,10 @@ class Folder:
         self._system.mkdirs(self._path_class(self.path))
         return self
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path_class(self.path)).getLength()
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder, without those that Spark treats as hidden."""
         entries = self._system.listStatus(self._path_class(self / name))
@@ -65,9 +68,3 @@ class Folder:
         if self._system.exists(target):
             return False
         raise OSError(f"could not rename {self / name} to {self / new_name}")
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of one of a DataFrame's ``inputFiles``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(unquote(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()

@@ -24,14 +24,15 @@ _FIRST = ["first_changed_at", "first_version"]
 _LAST = ["last_changed_at", "last_version"]
 
 
-def versioned_fact(fact: Fact) -> Table:
+def versioned_fact(fact: Fact, shards: int = 1) -> Table:
     """A fact that remembers which versions its columns came from.
 
     The files of an ordinary fact can be attached to it as its starting state.
     """
     columns = {name: fact.table.columns[name] for name in (fact.key, *fact.attributes)}
     positions = dict(zip(_FIRST + _LAST, ["timestamp_ntz", "bigint"] * 2))
-    return Table(f"{fact.table.name}_versioned", columns | positions, buckets=fact.table.buckets)
+    table = Table(f"{fact.table.name}_versioned", columns | positions, buckets=fact.table.buckets)
+    return table.sharded(fact.key, shards)
 
 
 def follow_feed(
@@ -39,6 +40,7 @@ def follow_feed(
     warehouse: Warehouse,
     feed: ChangeFeed,
     fact: Fact,
+    shards: int = 1,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Upsert versions in whatever order they come.
@@ -46,7 +48,7 @@ def follow_feed(
     An older version never overwrites the updatable columns. It does set the frozen ones if it
     turns out to be the key's first, unless the row was in the fact before the stream began.
     """
-    table = versioned_fact(fact)
+    table = versioned_fact(fact, shards)
 
     def compare(columns: list[str], operator: str) -> str:
         new, old = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))
@@ -99,7 +101,7 @@ def serve_requests(
                 "if(found, if(known, 'UPDATED', 'INSERTED'), 'NOT_FOUND') AS outcome",
             )
         )
-        return [merged.draft, handled.draft_extend(outcomes)]
+        return [merged.draft, handled.draft_grow(outcomes)]
 
     name = f"{HANDLED_REQUESTS.name}_{fact.table.name}"
     pending = pending_requests(requests, fact.source)

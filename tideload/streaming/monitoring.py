@@ -74,9 +74,10 @@ def track_readiness(
 
 
 def track_processes(
-    audit: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+    audit: DataFrame, warehouse: Warehouse, shards: int = 1, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain ``PROCESS_STATUS``. A process is failing until a close follows its last failure."""
+    table = PROCESS_STATUS.sharded("process_name", shards)
     last_entry = ["last_step", "last_status", "last_seen_at"]
     closed_later = "old.last_close_id IS NULL OR new.last_close_id > old.last_close_id"
     on_match = (
@@ -92,7 +93,7 @@ def track_processes(
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         latest = process_status(batch)
-        return [fold_in(warehouse, PROCESS_STATUS, latest, PROCESS, on_match, with_failing)]
+        return [fold_in(warehouse, table, latest, PROCESS, on_match, with_failing)]
 
     entries = audit.select("log_id", "run_timestamp", "process_name", "step_name", "status")
     return into_warehouse(entries, warehouse, PROCESS_STATUS.name, draft_batch, trigger)

@@ -2,6 +2,8 @@
 
 The state of these streams is the stored table itself: each micro-batch is summarised per key and
 merged into it. No watermark is needed to bound a state store, so no row is ever dropped as late.
+Where a job takes ``shards``, its table is stored in that many parts by key, and a batch rewrites
+only the parts that it touches. Use many for a large table with frequent, small batches.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def late_versions(feed: ChangeFeed) -> Table:
     return Table(f"{feed.table.name}_late", feed.table.columns)
 
 
-def parent_staging(parent: Source) -> Table:
+def parent_staging(parent: Source, shards: int = 1) -> Table:
     """The keys that changed children point at."""
     columns = {
         parent.key: parent.key_type,
@@ -39,7 +39,8 @@ def parent_staging(parent: Source) -> Table:
         "last_child_change": "timestamp_ntz",
         "has_parent": "boolean",
     }
-    return Table(f"{STAGING_PREFIX}parents_{parent.table.name}", columns)
+    table = Table(f"{STAGING_PREFIX}parents_{parent.table.name}", columns)
+    return table.sharded(parent.key, shards)
 
 
 def stage_changes(
@@ -65,13 +66,13 @@ def stage_changes(
         # The batch's span of time lets parquet statistics skip most of what is already staged.
         span = at.between(moment(pairs.metrics["first"]), moment(pairs.metrics["last"]))
         known = narrow(snapshot.rows.where(span), pairs)
-        return snapshot.draft_extend(pairs.rows.join(known, pair, "left_anti"))
+        return snapshot.draft_grow(pairs.rows.join(known, pair, "left_anti"))
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         return together(
             warehouse.spark,
             lambda: draft_new_pairs(batch.where(~late)),
-            lambda: warehouse.draft_append(late_versions(feed), batch.where(late)),
+            lambda: warehouse.snapshot(late_versions(feed)).draft_grow(batch.where(late)),
         )
 
     return into_warehouse(feed.usable(versions), warehouse, staging.name, draft_batch, trigger)
@@ -83,10 +84,11 @@ def stage_parents(
     warehouse: Warehouse,
     parent: Source,
     child: Source,
+    shards: int = 1,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Count each parent key's child changes as they arrive, orphans included."""
-    staging = parent_staging(parent)
+    staging = parent_staging(parent, shards)
     key, at = F.col(child.key), F.col(child.changed_at)
     on_match = greatest_of(["last_child_change"]) | {
         "child_changes": "old.child_changes + new.child_changes",
