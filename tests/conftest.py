@@ -27,8 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        # Tiny jobs finish before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = local_session(settings=options)
     session.sparkContext.setLogLevel("OFF")

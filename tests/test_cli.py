@@ -38,12 +38,12 @@ def test_a_night_step_by_step(call, warehouse, tables):
     assert call("close-run") == "2025-09-16 02:00:00\n"
     assert_matches_sql(warehouse.read(POLICY_FACT.table), loads_sql.INCREMENTAL_LOAD, tables)
     call("clean")
-    assert "staging_source_policies" in call("unused")
+    assert "staging_policies" in call("unused")
 
 
 def test_a_new_process_is_seeded_and_then_backfilled(call, warehouse, tables):
     call("configure --process NEW --chunk-days -1 --first-mark 2025-09-01")
-    call(f"seed POLICIES {tables}/claims.parquet policy_id")
+    call(f"seed POLICIES {tables}/claims.parquet policy_id --process NEW")
     assert "to 2025-09-01 00:00:01" in call("run --process NEW")
     call("configure --process NEW --chunk-days 10")
     assert call("backfill --process NEW").count("policy_fact") == 2

@@ -1,5 +1,6 @@
 """The incremental load on hand-made rows: bounds, modes, refusals, crashes and restarts."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -17,15 +18,15 @@ from tests.helpers import (
     refused,
     request,
 )
-from tideload.insurance import NIGHTLY_LOAD, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
+from tideload.insurance import CLAIM_FACT, NIGHTLY_LOAD, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
 from tideload.jobs.incremental import IncrementalLoad, LoadModel, run_batches
 from tideload.jobs.requests import RequestQueue
-from tideload.jobs.staging import clean_staging, seed_staging
-from tideload.sources.schemas import CONTROL, REQUESTS, source_staging
+from tideload.jobs.staging import SourceStaging, clean_staging
+from tideload.sources.schemas import CONTROL, REQUESTS
 from tideload.sources.warehouse import Warehouse
 
 MARK, NOW, LONG_AGO = at("2026-04-15 22:00"), at("2026-04-16 01:00"), at("2026-01-01")
-STAGING, FACT = source_staging(POLICY_SOURCE), POLICY_FACT.table
+STAGING, FACT = SourceStaging(None, POLICY_SOURCE, "MAIN").table, POLICY_FACT.table
 BUSINESS_COLUMNS = [POLICY_FACT.key, *POLICY_FACT.attributes]
 
 CHANGE_TIMES = {
@@ -201,7 +202,7 @@ def test_an_empty_delta_empties_staging(load, tables, warehouse):
 
 def test_a_seeded_run_loads_only_hand_staged_keys(spark, load, warehouse):
     load.process.configure(-1, NOW)
-    seed_staging(warehouse, POLICY_SOURCE, spark.sql("VALUES 7, 7, 99, NULL"), NOW)
+    load.staging(POLICY_SOURCE).seed(spark.sql("VALUES 7, 7, 99, NULL"), NOW)
     load.run(MARK - timedelta(days=1))
 
     assert values_of(warehouse.read(FACT), "policy_id") == [1, 2, 6, 7]
@@ -268,6 +269,25 @@ def test_staging_is_cleaned_only_between_runs(load, warehouse):
     assert warehouse.read(STAGING).columns == ["record_id", "extracted_at"]
 
 
+def test_interleaved_processes_do_not_disturb_each_others_staging(load, warehouse):
+    load.extract_all(load.open(NOW))
+    anew(load, "OTHER").open(NOW)
+    clean_staging(warehouse, "OTHER", guarded=False)
+    anew(load).merge(POLICY_FACT, NOW)
+    assert set(rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS)) == LOADED
+
+
+def test_one_run_loads_several_facts_also_through_child_rows(load, tables, warehouse):
+    claims = replace(CLAIM_FACT, source=replace(CLAIM_FACT.source, batch="BATCH_1"))
+    model = LoadModel((POLICY_SOURCE, claims.source), (POLICY_FACT, claims))
+    tables.records["claims"] = [{"claim_no": key, "changed_at": LONG_AGO} for key in "AB"]
+    tables.records["claim_activities"] = [{"claim_no": key, "changed_at": MARK} for key in "AAZ"]
+
+    IncrementalLoad(tables, warehouse, model, "MAIN", served_only=True).run(NOW)
+    assert set(rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS)) == LOADED
+    assert rows_of(warehouse.read(claims.table), "claim_no", "activity_count") == {("A", 2): 1}
+
+
 def test_a_model_must_hold_the_sources_of_its_facts():
     with pytest.raises(ValueError, match="driven"):
         LoadModel(NIGHTLY_LOAD.sources[1:], NIGHTLY_LOAD.facts)

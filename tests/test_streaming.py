@@ -17,6 +17,7 @@ from tideload.sources.tables import ParquetTables, Table
 from tideload.streaming import facts, sinks, staging
 
 NOW = at("2026-04-16 01:00")
+NUMBERS = Table("numbers", {"id": "bigint"})
 STREAM_PLANS = [name for name in vars(streams) if name.startswith("stream_")]
 
 
@@ -122,3 +123,15 @@ def test_a_batch_rewrites_only_its_shards_whose_number_may_change(spark, warehou
     assert len(resharded) == 5
     assert len(arrive(range(1), version=3, shards=5) & resharded) == 4
     assert rows_of(warehouse.read(table), "agent_id") == {(1,): 98, (2,): 1, (3,): 1}
+
+
+def test_a_growing_table_joins_only_its_small_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_FOLDERS", 4)
+    warehouse.append(NUMBERS, spark.range(-50_000, 0))
+    (large,) = warehouse.snapshot(NUMBERS).folders
+    for number in range(7):
+        batch = spark.range(number, number + 1)
+        warehouse.publish(sinks.add_to(warehouse.snapshot(NUMBERS), batch))
+    folders = warehouse.snapshot(NUMBERS).folders
+    assert folders[0] == large and len(folders) <= 4
+    assert values_of(warehouse.read(NUMBERS).where("id >= -1"), "id") == list(range(-1, 7))

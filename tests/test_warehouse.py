@@ -106,17 +106,6 @@ def test_a_write_is_unused_once_none_of_its_partitions_is_current(spark, warehou
         assert warehouse.unused() == unused
 
 
-def test_a_growing_table_joins_only_its_small_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("tideload.sources.warehouse.MAX_FOLDERS", 4)
-    warehouse.append(NUMBERS, spark.range(-50_000, 0))
-    (large,) = warehouse.snapshot(NUMBERS).folders
-    for number in range(7):
-        warehouse.publish(warehouse.snapshot(NUMBERS).draft_grow(spark.range(number, number + 1)))
-    folders = warehouse.snapshot(NUMBERS).folders
-    assert folders[0] == large and len(folders) <= 4
-    assert values_of(warehouse.read(NUMBERS).where("id >= -1"), "id") == list(range(-1, 7))
-
-
 def test_a_strict_reader_notices_a_missing_column(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "events.parquet"))
     with pytest.raises(AnalysisException):

@@ -18,7 +18,7 @@ from tideload.jobs.key_extraction import KeyExtraction
 from tideload.jobs.process import Process
 from tideload.jobs.readiness import should_run
 from tideload.jobs.requests import RequestQueue
-from tideload.jobs.staging import clean_staging, seed_staging
+from tideload.jobs.staging import SourceStaging, clean_staging
 from tideload.operators.dictionary import describe_columns
 from tideload.plans.catalog import all_plans
 from tideload.sources.archive import DayArchive
@@ -144,11 +144,12 @@ def request(call: Call) -> None:
 def seed(call: Call) -> None:
     """Stage the keys in a column of a parquet table, for a seeded run."""
     keys = call.spark.read.parquet(call.args.path).select(call.args.column)
-    print(f"{seed_staging(call.warehouse, SOURCES[call.args.source], keys, call.now)} keys")
+    staging = SourceStaging(call.warehouse, SOURCES[call.args.source], call.args.process)
+    print(f"{staging.seed(keys, call.now)} keys")
 
 
 def clean(call: Call) -> None:
-    """Empty all staging tables, unless the process has a run in progress."""
+    """Empty a process's staging tables, unless it has a run in progress."""
     clean_staging(call.warehouse, call.args.process, guarded=not call.args.force)
 
 

@@ -19,7 +19,7 @@ from tideload.functions.keys import NUMBER, key_kind
 from tideload.functions.times import OVERLAP, TimeWindow, moment
 from tideload.jobs.facts import MergeReport, merge_keys
 from tideload.jobs.process import DEFAULT_USER, Process, Run
-from tideload.jobs.staging import accumulate, replace_staging, staged_keys
+from tideload.jobs.staging import SourceStaging, accumulate
 from tideload.operators.changes import keys_to_refresh
 from tideload.operators.facts import Fact
 from tideload.operators.joins import Measured
@@ -35,7 +35,6 @@ from tideload.sources.schemas import (
     SUCCESS,
     WARNING,
     extract_step,
-    source_staging,
 )
 from tideload.sources.tables import Source, TableReader
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse
@@ -111,6 +110,9 @@ class IncrementalLoad:
         self.audit = AuditLog(warehouse)
         self._settled_queue: tuple[str, ...] = ()
 
+    def staging(self, source: Source) -> SourceStaging:
+        return SourceStaging(self.warehouse, source, self.process.name)
+
     def run(self, now: datetime) -> RunReport:
         """One whole run: open, extract, merge, close."""
         report = self.load(self.open(now), now)
@@ -167,8 +169,7 @@ class IncrementalLoad:
         staged = {}
         for source in self.model.of_batch(batch).sources:
             with self.audit.failures(batch, extract_step(source), run.window):
-                keys = self._keys(source, run)
-                keys = replace_staging(self.warehouse, source, keys, run.window.extract_to)
+                keys = self.staging(source).replace(self._keys(source, run), run.window.extract_to)
             self.audit.record(batch, extract_step(source), SUCCESS, keys.count, run.window)
             staged[source.name] = keys
         return staged
@@ -179,7 +180,7 @@ class IncrementalLoad:
         """Upsert the current source rows of the staged keys into a fact."""
         run = run or self._active_run(FACT_LOADER, MERGE_FACT)
         with self.audit.failures(FACT_LOADER, MERGE_FACT, run.window):
-            keys = keys or staged_keys(self.warehouse, fact.source)
+            keys = keys or self.staging(fact.source).keys()
             changed_since = None if run.seeded else run.window.extract_from
             report = merge_keys(self.tables, self.warehouse, fact, keys, now, changed_since)
         self.audit.record(
@@ -196,8 +197,9 @@ class IncrementalLoad:
         if run.seeded:
             self.audit.record(self.process.name, OPEN_RUN, WARNING, message=SEEDED_REMARK)
         else:
-            staging = (self.warehouse.snapshot(source_staging(each)) for each in self.model.sources)
-            self.warehouse.publish(*(snapshot.draft_clear() for snapshot in staging))
+            tables = (self.staging(source).table for source in self.model.sources)
+            snapshots = map(self.warehouse.snapshot, tables)
+            self.warehouse.publish(*(snapshot.draft_clear() for snapshot in snapshots))
         return run
 
     def _active_run(self, audited_as: str, step: str) -> Run:
@@ -224,7 +226,7 @@ class IncrementalLoad:
             self._settled_queue = draft.added
             return draft
         staged = (
-            routed_keys(self.warehouse.read(source_staging(source)).select("record_id"), source)
+            routed_keys(self.staging(source).read().select("record_id"), source)
             for source in self.model.sources
             if key_kind(source.key_type) == NUMBER
         )
@@ -245,7 +247,7 @@ class BatchLoad(IncrementalLoad):
         run = run or self._active_run(batch, READ_WINDOW)
         for source in self.model.of_batch(batch).sources:
             with self.audit.failures(batch, extract_step(source), run.window):
-                table, keys = source_staging(source), self._keys(source, run)
+                table, keys = self.staging(source).table, self._keys(source, run)
                 merged = accumulate(self.warehouse, table, keys, run.window.extract_to)
                 self.warehouse.publish(merged.draft)
             self.audit.record(batch, extract_step(source), SUCCESS, merged.keys, run.window)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tideload.operators.control import active_run_counts
 from tideload.operators.joins import Measured, measure, size_metrics, store
 from tideload.operators.merge import INSERT, restamp
 from tideload.sources.logs import AuditLog
-from tideload.sources.schemas import COMPLETED, CONTROL, STAGING_PREFIX, source_staging
+from tideload.sources.schemas import COMPLETED, CONTROL, STAGING_PREFIX
 from tideload.sources.tables import Source, Table
 from tideload.sources.warehouse import Draft, Warehouse
 
@@ -30,26 +31,45 @@ class Accumulated:
     inserted: int
 
 
-def replace_staging(
-    warehouse: Warehouse, source: Source, keys: DataFrame, at: datetime | None
-) -> Measured:
-    """Make ``keys`` the whole of a source's staging, and return them as stored."""
-    table, keys = source_staging(source), _keys(keys, source)
-    stamped = keys.withColumns({"record_id": F.col(source.key), "extracted_at": moment(at)})
-    draft = warehouse.snapshot(table).draft_replace(stamped, **size_metrics(keys))
-    warehouse.publish(draft)
-    return Measured(_keys(warehouse.read_folders(table, draft.added), source), draft.metrics)
+@dataclass(frozen=True)
+class SourceStaging:
+    """The keys that one process has staged for one source.
+
+    Every process has its own, so that a backfill and the nightly load can run at the same time.
+    """
+
+    warehouse: Warehouse
+    source: Source
+    process: str
+
+    @property
+    def table(self) -> Table:
+        name = f"{STAGING_PREFIX}{self.source.name.lower()}@{_owner(self.process)}"
+        return Table(name, {"record_id": self.source.key_type, "extracted_at": "timestamp_ntz"})
+
+    def read(self) -> DataFrame:
+        return self.warehouse.read(self.table)
 
+    def keys(self) -> Measured:
+        """The staged keys, under the name of the source's key."""
+        return measure(self._as_keys(self.read()))
 
-def seed_staging(warehouse: Warehouse, source: Source, keys: DataFrame, now: datetime) -> int:
-    """Append a single column of keys, from any table, for a seeded run to load."""
-    stamped = keys.toDF("record_id").withColumn("extracted_at", moment(now))
-    return warehouse.append(source_staging(source), stamped)
+    def replace(self, records: DataFrame, at: datetime | None) -> Measured:
+        """Stage these ``record_id`` values and no others, and return them like :meth:`keys`."""
+        keys = self._as_keys(records)
+        rows = keys.withColumns({"record_id": F.col(self.source.key), "extracted_at": moment(at)})
+        draft = self.warehouse.snapshot(self.table).draft_replace(rows, **size_metrics(keys))
+        self.warehouse.publish(draft)
+        stored = self.warehouse.read_folders(self.table, draft.added)
+        return Measured(self._as_keys(stored), draft.metrics)
 
+    def seed(self, keys: DataFrame, now: datetime) -> int:
+        """Append a single column of keys, from any table, for a seeded run to load."""
+        rows = keys.toDF("record_id").withColumn("extracted_at", moment(now))
+        return self.warehouse.append(self.table, rows)
 
-def staged_keys(warehouse: Warehouse, source: Source) -> Measured:
-    """What a source's staging holds, under the name of the source's key."""
-    return measure(_keys(warehouse.read(source_staging(source)), source))
+    def _as_keys(self, staging: DataFrame) -> DataFrame:
+        return staging.select(F.col("record_id").alias(self.source.key))
 
 
 def accumulate(
@@ -65,10 +85,13 @@ def accumulate(
     return Accumulated(draft, measured.count, draft.metrics["inserted"])
 
 
-def staging_folders(warehouse: Warehouse) -> dict[str, tuple[str, ...]]:
-    """The current folders of every staging table, by its name."""
-    tables = warehouse.folders().items()
-    return {name: folders for name, folders in tables if name.startswith(STAGING_PREFIX)}
+def staging_folders(warehouse: Warehouse, process: str) -> dict[str, tuple[str, ...]]:
+    """The current folders, by table name, of the common staging tables and a process's own."""
+    return {
+        name: folders
+        for name, folders in warehouse.folders().items()
+        if name.startswith(STAGING_PREFIX) and name.split("@")[1:] in ([], [_owner(process)])
+    }
 
 
 def count_active_runs(warehouse: Warehouse, process: str) -> int:
@@ -78,15 +101,15 @@ def count_active_runs(warehouse: Warehouse, process: str) -> int:
 
 
 def clean_staging(warehouse: Warehouse, process: str, guarded: bool = True) -> None:
-    """Empty every staging table; if ``guarded``, not while ``process`` has a run in progress."""
+    """Empty all staging that ``process`` uses; if ``guarded``, not while it has a run open."""
     audit = AuditLog(warehouse)
     with audit.failures(process, CLEAN_STAGING):
         if guarded and count_active_runs(warehouse, process):
             raise LoadError(RUN_ACTIVE, f"{process} has a run in progress")
-        tables = staging_folders(warehouse).items()
+        tables = staging_folders(warehouse, process).items()
         warehouse.publish(*(Draft(name, removed=paths, based_on=paths) for name, paths in tables))
     audit.record(process, CLEAN_STAGING, COMPLETED)
 
 
-def _keys(staging: DataFrame, source: Source) -> DataFrame:
-    return staging.select(F.col("record_id").alias(source.key))
+def _owner(process: str) -> str:
+    return quote(process, safe="")

@@ -14,7 +14,9 @@ from tideload.operators.search import SortedPoints, encode_point
 from tideload.session import parallelism
 
 BLOCKS_PER_TASK = 4
+MIN_BLOCKS = 32
 MAX_BLOCKS = 8192
+MIN_BLOCK_ROWS = 10_000
 SAMPLES_PER_BLOCK = 16
 
 
@@ -36,15 +38,14 @@ def find_skew(
 ) -> Skew | None:
     """The keys that hold more than a block, a quarter of a task's share; None if none does.
 
-    Hot keys and their cut points come from a sample whose size depends only on the number of
-    tasks. The sample decides how work is spread, never what is computed. Give ``count`` if the
-    number of rows is known.
+    Hot keys and their cut points come from a sample of bounded size, which decides how work is
+    spread and never what is computed. Give ``count`` if the number of rows is known.
     """
     count = rows.count() if count is None else count
     if count <= SAMPLES_PER_BLOCK:
         return None
-    blocks = min(BLOCKS_PER_TASK * parallelism(rows.sparkSession), MAX_BLOCKS)
-    sample_size = blocks * SAMPLES_PER_BLOCK
+    blocks = min(BLOCKS_PER_TASK * parallelism(rows.sparkSession), count // MIN_BLOCK_ROWS)
+    sample_size = min(max(blocks, MIN_BLOCKS), MAX_BLOCKS) * SAMPLES_PER_BLOCK
 
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     position = F.struct(key_hash.alias("key_hash"), *order)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,8 +123,8 @@ def staging_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
     _restore_all_staging(tables, warehouse)
 
     def staging_after(calls: int) -> DataFrame:
-        folders = [folder for paths in staging_folders(warehouse).values() for folder in paths]
-        rows = warehouse.read_folders(STAGED_KEYS, folders)
+        folders = chain.from_iterable(staging_folders(warehouse, DELTA_MAIN).values())
+        rows = warehouse.read_folders(STAGED_KEYS, list(folders))
         return rows.selectExpr("staging_kind", "table_source", f"{calls} AS calls")
 
     history, summaries = staging_after(0), []

@@ -23,7 +23,7 @@ from tideload.insurance import (
 from tideload.jobs.facts import merge_keys, merge_rows
 from tideload.jobs.feed import FeedLoad
 from tideload.jobs.process import delta_window, find_process
-from tideload.jobs.staging import replace_staging
+from tideload.jobs.staging import SourceStaging
 from tideload.operators import reconcile
 from tideload.operators.changes import changed_keys, changed_rows
 from tideload.operators.facts import STAMPS, fact_as_of
@@ -76,7 +76,7 @@ def claim_fact_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, warehouse = workspace(spark, sf_dir)
     window = delta_window(tables.read(CONTROL), DELTA_MAIN, NOW)
     changed = changed_keys(tables, CLAIM_FACT.source, window).distinct()
-    keys = replace_staging(warehouse, CLAIM_FACT.source, changed, NOW)
+    keys = SourceStaging(warehouse, CLAIM_FACT.source, DELTA_MAIN).replace(changed, NOW)
     merge_keys(tables, warehouse, CLAIM_FACT, keys, NOW)
     return warehouse.read(CLAIM_FACT.table).drop(*STAMPS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -21,7 +22,7 @@ from tideload.insurance import (
 )
 from tideload.jobs.incremental import IncrementalLoad, LoadModel, run_batches
 from tideload.jobs.repair import repair_by_reload
-from tideload.jobs.staging import seed_staging, staged_keys
+from tideload.jobs.staging import SourceStaging
 from tideload.operators.control import DELTA_CHUNK, SEEDED_CHUNK
 from tideload.operators.facts import merge_outcomes
 from tideload.plans.workspace import (
@@ -33,7 +34,7 @@ from tideload.plans.workspace import (
     workspace,
 )
 from tideload.session import parallelism, side_by_side, together
-from tideload.sources.schemas import CONTROL, REQUESTS, source_staging
+from tideload.sources.schemas import CONTROL, REQUESTS
 from tideload.sources.tables import Buckets, Table
 from tideload.sources.warehouse import Warehouse
 
@@ -96,12 +97,12 @@ def seeded_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy fact after a seeded run over the hand-staged policies and those with a claim."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, POLICY_FACT.table)
     load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
-    claimed = tables.read(CLAIMS).select("policy_id")
+    staging, claimed = load.staging(POLICY_SOURCE), tables.read(CLAIMS).select("policy_id")
     together(
         spark,
         lambda: load.process.configure(SEEDED_CHUNK, NOW),
-        lambda: restore_source_staging(tables, warehouse, POLICY_SOURCE),
-        lambda: seed_staging(warehouse, POLICY_SOURCE, claimed, NOW),
+        lambda: restore_source_staging(tables, staging),
+        lambda: staging.seed(claimed, NOW),
     )
     load.run(NOW)
     return warehouse.read(POLICY_FACT.table)
@@ -135,26 +136,29 @@ def per_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     Keys that were staged by hand for a source outside the batches stay where they are.
     """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
-    side_by_side(spark, partial(restore_source_staging, tables, warehouse), NIGHTLY_LOAD.sources)
+    staging = [SourceStaging(warehouse, source, source.batch) for source in NIGHTLY_LOAD.sources]
+    side_by_side(spark, partial(restore_source_staging, tables), staging)
     run_batches(tables, warehouse, NIGHTLY_LOAD, NOW)
     in_a_batch = F.col("table_source").isin([source.name for source in NIGHTLY_LOAD.sources])
     others = left_in_staging(tables, "SOURCE", "number_id").where(~in_a_batch)
-    return _all_staging(warehouse).drop("batch_name").union(others)
+    return _stacked(staging).drop("batch_name").union(others)
 
 
 def extract_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Only the extraction of the weekly catch-up's open run; returns the staging it writes."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS)
-    IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, WEEKLY_CATCHUP).extract_all()
-    return _all_staging(warehouse)
+    load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, WEEKLY_CATCHUP)
+    load.extract_all()
+    return _stacked(map(load.staging, NIGHTLY_LOAD.sources))
 
 
 def merge_staged_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Only the merge of that open run, from hand-staged keys; returns what became of each key."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, POLICY_FACT.table)
-    restore_source_staging(tables, warehouse, POLICY_SOURCE)
-    keys, before = staged_keys(warehouse, POLICY_SOURCE), warehouse.read(POLICY_FACT.table)
     load = IncrementalLoad(tables, warehouse, POLICY_LOAD, WEEKLY_CATCHUP)
+    staging = load.staging(POLICY_SOURCE)
+    restore_source_staging(tables, staging)
+    keys, before = staging.keys(), warehouse.read(POLICY_FACT.table)
     load.merge(POLICY_FACT, NOW, keys=keys)
     return merge_outcomes(keys, tables.read(POLICIES), before, warehouse.read(POLICY_FACT.table))
 
@@ -168,11 +172,9 @@ def repair_fact_by_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outcomes.selectExpr("policy_id", "queued", "repaired", "premium AS fact_premium")
 
 
-def _all_staging(warehouse: Warehouse) -> DataFrame:
-    stacked = (
-        warehouse.read(source_staging(source)).select(
-            F.lit(source.batch).alias("batch_name"), F.lit(source.name).alias("table_source"), "*"
-        )
-        for source in NIGHTLY_LOAD.sources
-    )
-    return reduce(DataFrame.unionByName, stacked)
+def _stacked(staging: Iterable[SourceStaging]) -> DataFrame:
+    def labelled(each: SourceStaging) -> DataFrame:
+        batch, name = F.lit(each.source.batch), F.lit(each.source.name)
+        return each.read().select(batch.alias("batch_name"), name.alias("table_source"), "*")
+
+    return reduce(DataFrame.unionByName, map(labelled, staging))

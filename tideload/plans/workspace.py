@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.insurance import STAGED_KEYS
+from tideload.jobs.staging import SourceStaging
 from tideload.session import scratch_folder
 from tideload.sources.archive import DayArchive
 from tideload.sources.files import Folder
-from tideload.sources.schemas import source_staging
-from tideload.sources.tables import ParquetTables, Source, Table
+from tideload.sources.tables import ParquetTables, Table
 from tideload.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 9, 16, 2)
@@ -46,7 +46,8 @@ def left_in_staging(tables: ParquetTables, kind: str, key_column: str) -> DataFr
     return rows.selectExpr("table_source", f"{key_column} AS record_id", "extracted_at")
 
 
-def restore_source_staging(tables: ParquetTables, warehouse: Warehouse, source: Source) -> None:
+def restore_source_staging(tables: ParquetTables, staging: SourceStaging) -> None:
     """Put the keys that were staged by hand for a source into its staging table."""
     rows = left_in_staging(tables, "SOURCE", "number_id")
-    warehouse.append(source_staging(source), rows.where(F.col("table_source") == source.name))
+    own = rows.where(F.col("table_source") == staging.source.name)
+    staging.warehouse.append(staging.table, own)

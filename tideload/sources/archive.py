@@ -17,6 +17,8 @@ from tideload.sources.tables import Table
 DAY_FORMAT = "%d-%m-%Y"
 UNDATED = "undated"
 
+_DELIVERY = "delivery-"
+
 
 @dataclass(frozen=True)
 class ArchiveReport:
@@ -52,20 +54,23 @@ class DayArchive:
         return ArchiveReport(tuple(sorted(created)), tuple(sorted(skipped)))
 
     def add_delivery(self, rows: DataFrame, delivery: str) -> None:
-        """Add rows to their days, old or new, in a subfolder named ``delivery``.
+        """Add rows to their days, old or new, in a subfolder for this ``delivery``.
 
         Repeating a delivery only fills in the days that its first attempt did not reach.
         """
         for day, written in self._write(rows).items():
-            self.folder.move(written, f"{day}/{delivery}")
+            self.folder.move(written, f"{day}/{_DELIVERY}{delivery}")
 
     def read(self) -> DataFrame:
         """All archived rows, with the name of the folder each lies in as ``folder_day``."""
         reader = self.spark.read.schema(self.table.ddl)
-        depth = self.folder.path.count("/") + 2
-        day_folder = F.substring_index("_metadata.file_path", "/", depth)
+        parent, grandparent = (
+            F.substring_index(F.substring_index("_metadata.file_path", "/", -levels), "/", 1)
+            for levels in (2, 3)
+        )
+        day = F.when(parent.startswith(_DELIVERY), grandparent).otherwise(parent)
         rows = reader.parquet(self.folder.path, recursiveFileLookup=True)
-        return rows.withColumn("folder_day", F.substring_index(day_folder, "/", -1))
+        return rows.withColumn("folder_day", day)
 
     def _falls_on(self, days: set[date | None]) -> Column:
         """A test for these days whose lower bound lets the scan skip older files."""

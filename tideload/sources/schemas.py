@@ -93,12 +93,6 @@ TYPED_STAGING = {
 }
 
 
-def source_staging(source: Source) -> Table:
-    """The staging table that belongs to one source alone."""
-    columns = {"record_id": source.key_type, "extracted_at": "timestamp_ntz"}
-    return Table(f"{STAGING_PREFIX}source_{source.name.lower()}", columns)
-
-
 def extract_step(*sources: Source) -> str:
     """The audit log's name for the extraction of one source, or of several together."""
     return f"EXTRACT {', '.join(source.name for source in sources)}"

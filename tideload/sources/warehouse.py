@@ -29,7 +29,6 @@ from tideload.sources.tables import Table
 Result = TypeVar("Result")
 
 CONFLICT_RETRIES = 5
-MAX_FOLDERS = 32
 
 _publishing = threading.RLock()
 
@@ -83,21 +82,6 @@ class Snapshot:
         """Write more rows, which are right only as long as nobody else changes the table."""
         return replace(self.warehouse.draft_append(self.table, rows), based_on=self.whole_table)
 
-    def draft_grow(self, rows: DataFrame) -> Draft:
-        """Like :meth:`draft_extend`, for a table that is added to very often.
-
-        Once it has many folders, the latest ones are written again as one with the new rows.
-        """
-        if len(self.folders) < MAX_FOLDERS:
-            return self.draft_extend(rows)
-        sizes = [Folder(self.warehouse.spark, folder).size() for folder in self.folders]
-        # Stopping at a folder that outweighs all later ones keeps large old folders out of it.
-        first = len(sizes) // 2
-        while first and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        latest = replace(self, folders=self.folders[first:])
-        return latest.draft_replace(latest.rows.unionByName(rows, allowMissingColumns=True))
-
     def draft_clear(self) -> Draft:
         """Drop this snapshot's rows. The table keeps its schema and stays readable."""
         return Draft(self.table.name, removed=self.folders, based_on=self.whole_table)

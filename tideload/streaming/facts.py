@@ -16,7 +16,14 @@ from tideload.operators.requests import REQUEST_KEY
 from tideload.sources.schemas import COMPLETED, REQUESTS
 from tideload.sources.tables import Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, into_warehouse, taken_if
+from tideload.streaming.sinks import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    add_to,
+    fold_in,
+    into_warehouse,
+    taken_if,
+)
 
 HANDLED_REQUESTS = Table("handled_requests", {**REQUESTS.columns, "outcome": "string"})
 
@@ -101,7 +108,7 @@ def serve_requests(
                 "if(found, if(known, 'UPDATED', 'INSERTED'), 'NOT_FOUND') AS outcome",
             )
         )
-        return [merged.draft, handled.draft_grow(outcomes)]
+        return [merged.draft, add_to(handled, outcomes)]
 
     name = f"{HANDLED_REQUESTS.name}_{fact.table.name}"
     pending = pending_requests(requests, fact.source)

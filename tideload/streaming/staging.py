@@ -14,16 +14,22 @@ from tideload.operators.facts import ChangeFeed
 from tideload.operators.joins import narrow, store
 from tideload.operators.lateness import is_late
 from tideload.session import together
-from tideload.sources.schemas import STAGING_PREFIX
 from tideload.sources.tables import Source, Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, greatest_of, into_warehouse
+from tideload.streaming.sinks import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    add_to,
+    fold_in,
+    greatest_of,
+    into_warehouse,
+)
 
 
 def change_staging(feed: ChangeFeed) -> Table:
     """Each key and change time that arrived on time."""
     columns = {name: feed.table.columns[name] for name in (feed.key, feed.changed_at)}
-    return Table(f"{STAGING_PREFIX}changes_{feed.table.name}", columns)
+    return Table(f"{feed.table.name}_staged", columns)
 
 
 def late_versions(feed: ChangeFeed) -> Table:
@@ -39,7 +45,7 @@ def parent_staging(parent: Source, shards: int = 1) -> Table:
         "last_child_change": "timestamp_ntz",
         "has_parent": "boolean",
     }
-    table = Table(f"{STAGING_PREFIX}parents_{parent.table.name}", columns)
+    table = Table(f"{parent.table.name}_staged", columns)
     return table.sharded(parent.key, shards)
 
 
@@ -66,13 +72,13 @@ def stage_changes(
         # The batch's span of time lets parquet statistics skip most of what is already staged.
         span = at.between(moment(pairs.metrics["first"]), moment(pairs.metrics["last"]))
         known = narrow(snapshot.rows.where(span), pairs)
-        return snapshot.draft_grow(pairs.rows.join(known, pair, "left_anti"))
+        return add_to(snapshot, pairs.rows.join(known, pair, "left_anti"))
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         return together(
             warehouse.spark,
             lambda: draft_new_pairs(batch.where(~late)),
-            lambda: warehouse.snapshot(late_versions(feed)).draft_grow(batch.where(late)),
+            lambda: add_to(warehouse.snapshot(late_versions(feed)), batch.where(late)),
         )
 
     return into_warehouse(feed.usable(versions), warehouse, staging.name, draft_batch, trigger)
