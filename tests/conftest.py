@@ -24,6 +24,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     options = {
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",

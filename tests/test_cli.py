@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.helpers import at, control_row, refused
+from tests.helpers import at, control_row
 from tideload.cli import ATTACHABLE, main
 from tideload.insurance import ORDER_TARGET, POLICY_FACT
 from tideload.plans import appends_sql, extraction_sql, loads_sql, scheduling_sql
@@ -32,7 +32,7 @@ def call(warehouse, tables, capsys):
 def test_a_night_step_by_step(call, warehouse, tables):
     assert call("open-run") == "2025-09-13 01:45:00 to 2025-09-16 02:00:00\n"
     assert call("extract BATCH_1").startswith("POLICIES: ")
-    with refused("RUN_ACTIVE"):
+    with pytest.raises(SystemExit, match="^RUN_ACTIVE"):
         call("clean")
     call("merge")
     assert call("close-run") == "2025-09-16 02:00:00\n"
@@ -61,7 +61,7 @@ def test_key_staging_and_appending(call, warehouse, tables):
     staged, orders = warehouse.read(SHARED_STAGING), warehouse.read(ORDER_TARGET.table)
     assert_matches_sql(staged, extraction_sql.EXTRACT_SHARED_STAGING, tables)
     assert_matches_sql(orders, appends_sql.APPEND_ORDERS, tables)
-    with refused("LOAD_FAILED"):
+    with pytest.raises(SystemExit, match="^LOAD_FAILED"):
         call("append target_tariffs")
 
 

@@ -89,7 +89,7 @@ def test_as_of_takes_the_last_step_at_or_before(spark, monkeypatch, literal_step
         return [None, *(value for start, value in steps if start <= at)][-1]
 
     stored = store(frame(spark, {"start": "bigint", "level": "bigint"}, steps))
-    found = as_of(rows, "at", stored, tie_break=["id"]).collect()
+    found = as_of(rows, "at", stored).collect()
     assert len(found) == 400
     assert all(row.level == expected(row.at) for row in found)
 

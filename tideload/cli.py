@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload import insurance
+from tideload.errors import LoadError
 from tideload.jobs.append import AppendLoader
 from tideload.jobs.incremental import IncrementalLoad, RunReport, run_batches
 from tideload.jobs.key_extraction import KeyExtraction
@@ -244,7 +245,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
-    args.command(Call(args))
+    try:
+        args.command(Call(args))
+    except LoadError as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _print_run(report: RunReport) -> None:

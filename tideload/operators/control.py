@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideload import errors
 from tideload.functions.times import MICROSECOND, OVERLAP, TimeWindow, duration, moment, whole
 from tideload.operators.changes import changed_rows
+from tideload.operators.joins import store
 from tideload.operators.merge import upsert
 from tideload.operators.ordered import Reach, Running, running
 from tideload.sources.schemas import COMPLETED, CONTROL, IN_PROGRESS
@@ -177,7 +178,7 @@ def pending_rows(
         F.xxhash64(source.key).alias("spread"),
     )
     if not source.unique_key:
-        changes = changes.groupBy("at").count()
+        changes = store(changes.groupBy("at").count()).rows
     # A bound has count 0, so it sorts ahead of the changes made at its own instant. The hashes
     # only let a crowded instant be cut into blocks.
     counted = running(

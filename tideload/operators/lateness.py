@@ -93,7 +93,7 @@ def missed_changes(versions: DataFrame, feed: ChangeFeed, extractions: DataFrame
     reads = store(last_reads(extractions), first=F.min("start"), last=F.max("start"))
     span = TimeWindow(reads.metrics["first"], reads.metrics["last"])
     in_span = feed.usable(versions).where(span.contains(feed.changed_at)).select(*reported)
-    judged = as_of(in_span, feed.changed_at, reads, tie_break=[feed.version])
+    judged = as_of(in_span, feed.changed_at, reads)
 
     seen = F.col(feed.committed_at) <= F.col("last_read")
     latest_seen = judged.where(seen).groupBy(feed.key).agg(F.max(feed.changed_at).alias("seen"))

@@ -118,12 +118,12 @@ def with_median(
     return ordinary.unionByName(lookup(hot, medians, keys))
 
 
-def as_of(rows: DataFrame, at: str, steps: Measured, tie_break: Sequence[str]) -> DataFrame:
+def as_of(rows: DataFrame, at: str, steps: Measured) -> DataFrame:
     """Add the value of the last step that starts at or before each row's ``at``.
 
     ``steps`` has two columns, a unique start and a value. A few steps are searched in place,
-    without a shuffle. More are sorted in among the rows, with the ``tie_break`` columns
-    spreading rows that share one ``at``. Either result is cheap to read more than once.
+    without a shuffle. More are sorted in among the rows; exact copies of a row, which no cut
+    could separate, then come back as one. Either result is cheap to read more than once.
     """
     start, value = steps.rows.columns
     step = F.struct(start, value)
@@ -139,10 +139,11 @@ def as_of(rows: DataFrame, at: str, steps: Measured, tie_break: Sequence[str]) -
         return placed.select(*rows.columns, found.alias(value))
 
     marks = steps.rows.select(F.col(start).alias(at), step.alias("_step"))
-    merged = rows.unionByName(marks, allowMissingColumns=True)
+    merged = store(rows.distinct()).rows.unionByName(marks, allowMissingColumns=True)
     merged = merged.withColumn("_is_row", F.col("_step").isNull())
     latest = Running("max", F.col("_step"), Reach.THROUGH)
-    scanned = running(merged, [], [at, "_is_row", *tie_break], _latest=latest)
+    others = [name for name in rows.columns if name != at]
+    scanned = running(merged, [], [at, "_is_row", *others], _latest=latest)
     return store(scanned.where("_is_row").select(*rows.columns, f"_latest.{value}")).rows
 
 

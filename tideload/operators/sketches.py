@@ -27,10 +27,10 @@ def approx_profile(rows: DataFrame) -> DataFrame:
     """One row per column with exact row and null counts and an estimate of distinct values."""
     columns = dict(enumerate(rows.columns))
     sketched = _sketch(
-        rows,
+        rows.selectExpr(*(f"{_hashed(name)} AS h{i}" for i, name in columns.items())),
         {"num_rows": ("count(*)", "sum")}
-        | {f"filled_{i}": (f"count(`{name}`)", "sum") for i, name in columns.items()}
-        | {f"seen_{i}": (_distinct_sketch(name), "hll_union_agg") for i, name in columns.items()},
+        | {f"filled_{i}": (f"count(h{i})", "sum") for i in columns}
+        | {f"seen_{i}": (_distinct_sketch(f"h{i}"), "hll_union_agg") for i in columns},
     )
     statistics = ", ".join(
         f"struct('{name}' AS column_name, zeroifnull(num_rows) AS num_rows, "
@@ -118,11 +118,12 @@ def approx_keys_per_chunk(
     Rows are sketched once, per day; the days' sketches are then merged for each size.
     """
     day = whole(F.col(source.changed_at) - moment(start), duration(timedelta(days=1)))
+    seen = F.expr(_distinct_sketch(_hashed(source.key)))
     days = (
         changed_rows(rows, source, TimeWindow(start, end))
         .where(F.col(source.key).isNotNull())
         .groupBy(day.cast("int").alias("day"))
-        .agg(F.count("*").alias("row_count"), F.expr(_distinct_sketch(source.key)).alias("seen"))
+        .agg(F.count("*").alias("row_count"), seen.alias("seen"))
     )
     chunk_start = F.date_add(F.lit(start.date()), F.expr("int(day div chunk_days) * chunk_days"))
     estimate = "least(hll_sketch_estimate(hll_union_agg(seen)), sum(row_count))"
@@ -147,9 +148,12 @@ def _sketch(rows: DataFrame, aggregates: Mapping[str, tuple[str, str]]) -> DataF
     return partial.selectExpr(*merged)
 
 
-def _distinct_sketch(column: str) -> str:
-    # Hashing first admits every type, and the empty string, which the sketch itself would skip.
-    hashed = f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
+def _hashed(column: str) -> str:
+    """Hashing admits every type to a sketch, and the empty string, which it would skip."""
+    return f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
+
+
+def _distinct_sketch(hashed: str) -> str:
     return f"hll_sketch_agg({hashed}, {DISTINCT_BITS})"
 
 

@@ -156,8 +156,7 @@ def _left_in_typed_staging(tables: ParquetTables, kind: str) -> DataFrame:
 
 def _restore_all_staging(tables: ParquetTables, warehouse: Warehouse) -> None:
     """Split staged_keys, in one pass, into a table per kind of staging and source."""
-    readable = "left(regexp_replace(lower(staging_kind || '_' || table_source), '[^a-z]', '_'), 99)"
-    name = f"{readable} || '_' || md5(to_json(struct(staging_kind, table_source)))"
+    name = "hex(xxhash64(staging_kind, table_source))"
     stacked = Table(STAGED_KEYS.name, STAGED_KEYS.columns, Partitioning("name", name))
     folders = warehouse.draft_append(stacked, tables.read(STAGED_KEYS)).added
     warehouse.publish(

@@ -21,14 +21,21 @@ MAX_CONCURRENT_JOBS = 16
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the library the cluster's own session."""
     defaults = {
+        "spark.app.name": "tideload",
+        "spark.master": f"local[{cores}]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        # On one machine jobs are short, and these fixed costs are a fifth of their time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("tideload")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tideload.session import parallelism
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -126,7 +128,11 @@ class ParquetTables:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def stream(self, table: Table, **options: Any) -> DataFrame:
-        """The table as a stream of arriving files; ``options`` such as ``maxBytesPerTrigger``."""
+        """The table as a stream of arriving files.
+
+        Unless ``options`` are given, a micro-batch takes at most a gigabyte per task.
+        """
+        options = options or {"maxBytesPerTrigger": parallelism(self.spark) << 30}
         # The file source insists on a folder unless it gets a pattern, which a lone file can match.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.ddl).options(**options).parquet(pattern)

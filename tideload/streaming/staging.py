@@ -33,8 +33,9 @@ def change_staging(feed: ChangeFeed) -> Table:
 
 
 def late_versions(feed: ChangeFeed) -> Table:
-    """The whole rows that arrived too late, whose keys need a reload."""
-    return Table(f"{feed.table.name}_late", feed.table.columns)
+    """Every delivery that came too late, with its two times. Its key needs a reload."""
+    names = (feed.version, feed.key, feed.changed_at, feed.committed_at)
+    return Table(f"{feed.table.name}_late", {name: feed.table.columns[name] for name in names})
 
 
 def parent_staging(parent: Source, shards: int = 1) -> Table:
@@ -81,7 +82,8 @@ def stage_changes(
             lambda: add_to(warehouse.snapshot(late_versions(feed)), batch.where(late)),
         )
 
-    return into_warehouse(feed.usable(versions), warehouse, staging.name, draft_batch, trigger)
+    deliveries = feed.usable(versions).select(*late_versions(feed).columns)
+    return into_warehouse(deliveries, warehouse, staging.name, draft_batch, trigger)
 
 
 def stage_parents(
