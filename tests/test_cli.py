@@ -4,9 +4,9 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.helpers import at, control_row
-from tideload.cli import ATTACHABLE, main
+from tideload.cli import STREAMS, main
 from tideload.insurance import ORDER_TARGET, POLICY_FACT
-from tideload.plans import appends_sql, extraction_sql, loads_sql, scheduling_sql
+from tideload.plans import appends_sql, extraction_sql, facts_sql, loads_sql, scheduling_sql
 from tideload.sources.schemas import SHARED_STAGING
 
 NOW = "2025-09-16T02:00"
@@ -24,7 +24,7 @@ def call(warehouse, tables, capsys):
         main([*command.split(), *folders, "--now", now])
         return capsys.readouterr().out
 
-    for name in ATTACHABLE:
+    for name in ("load_control", "reload_requests", "policy_fact"):
         run_command(f"attach {tables / name}.parquet --table {name}")
     return run_command
 
@@ -50,6 +50,24 @@ def test_a_new_process_is_seeded_and_then_backfilled(call, warehouse, tables):
     assert control_row(warehouse, "NEW").last_success_run == at(NOW)
 
 
+def test_an_abandoned_run_leaves_the_mark_for_the_next_load(call, warehouse, tables):
+    call("open-run")
+    call("abandon")
+    row = control_row(warehouse, "DELTA_MAIN")
+    assert row[1:5] == (at("2025-09-13 02:00"), None, 0, "COMPLETED")
+    call("load-feed")
+    call("restore-marks")
+    assert control_row(warehouse, "DELTA_MAIN").last_success_run == at(NOW)
+    assert_matches_sql(warehouse.read(POLICY_FACT.table), facts_sql.VALIDATED_FEED_MERGE, tables)
+
+
+def test_every_stream_changes_the_warehouse(call, warehouse):
+    for name in STREAMS:
+        before = warehouse.folders()
+        call(f"stream {name}")
+        assert warehouse.folders() != before
+
+
 def test_a_repeated_request_is_reported(call):
     assert call("request POLICIES 1 2") == ""
     assert call("request POLICIES 2 5000000000") == "2 is already in the queue\n"

@@ -90,6 +90,16 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     assert files_under(tmp_path / "given") == before
 
 
+def test_only_existing_files_are_attached_and_only_once(spark, warehouse, tmp_path):
+    given = str(tmp_path / "given")
+    with pytest.raises(FileNotFoundError):
+        warehouse.attach(NUMBERS, given)
+    spark.range(3).write.parquet(given)
+    warehouse.attach(NUMBERS, given)
+    warehouse.attach(NUMBERS, given)
+    assert warehouse.read(NUMBERS).count() == 3
+
+
 def test_replacing_one_partition_keeps_the_others(spark, warehouse):
     warehouse.append(BY_SIGN, spark.range(-2, 2))
     plus = warehouse.snapshot(BY_SIGN).partitions(["plus"])

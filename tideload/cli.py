@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from tideload import insurance
 from tideload.errors import LoadError
 from tideload.jobs.append import AppendLoader
+from tideload.jobs.control import ControlTable
+from tideload.jobs.feed import FeedLoad
 from tideload.jobs.incremental import IncrementalLoad, RunReport, run_batches
 from tideload.jobs.key_extraction import KeyExtraction
 from tideload.jobs.process import Process
 from tideload.jobs.readiness import should_run
+from tideload.jobs.repair import repair_by_reload
 from tideload.jobs.requests import RequestQueue
 from tideload.jobs.staging import SourceStaging, clean_staging
 from tideload.operators.dictionary import describe_columns
@@ -27,15 +30,21 @@ from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
 from tideload.sources.tables import ParquetTables
 from tideload.sources.warehouse import Warehouse
+from tideload.streaming.facts import follow_feed, serve_requests, versioned_fact
+from tideload.streaming.monitoring import track_processes, track_readiness
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP
+from tideload.streaming.staging import stage_changes, stage_parents
 
 SOURCES = {source.name: source for source in insurance.NIGHTLY_LOAD.sources}
-ATTACHABLE = {table.name: table for table in (CONTROL, REQUESTS, insurance.POLICY_FACT.table)}
+FACT_TABLES = (insurance.POLICY_FACT.table, versioned_fact(insurance.POLICY_FACT))
+ATTACHABLE = {table.name: table for table in (CONTROL, REQUESTS, *FACT_TABLES)}
 STAGING_MODES = {
     "shared": KeyExtraction.replace_shared,
     "cumulative": KeyExtraction.accumulate_shared,
     "typed": KeyExtraction.accumulate_typed,
     "typed-by-source": KeyExtraction.accumulate_typed_by_source,
 }
+STREAMS = ("changes", "parents", "fact", "requests", "readiness", "status")
 SHOWN_ROWS = 1000
 
 
@@ -126,6 +135,47 @@ def close_run(call: Call) -> None:
     print(call.load.close(call.now))
 
 
+def abandon(call: Call) -> None:
+    """Give up an open run and leave the mark where it is."""
+    Process(call.warehouse, call.args.process, call.args.user).abandon(call.now)
+
+
+def restore_marks(call: Call) -> None:
+    """Set every process's mark from the audit log."""
+    audit = AuditLog(call.warehouse).read()
+    ControlTable(call.warehouse, call.args.user).restore_marks(audit, call.now)
+
+
+def repair(call: Call) -> None:
+    """Queue a reload of every missing or stale policy, and run the load."""
+    outcomes = repair_by_reload(call.load, insurance.POLICY_FACT, call.now, call.args.user)
+    _show(outcomes.groupBy("queued", "repaired").count())
+
+
+def load_feed(call: Call) -> None:
+    """Load the policy fact from the change feed, with invalid versions set aside."""
+    policies = (insurance.POLICY_FEED, insurance.POLICY_FACT, insurance.POLICY_RULES)
+    load = FeedLoad(call.tables, call.warehouse, *policies, call.args.process, call.args.user)
+    print(f"{load.run(call.now).affected} rows")
+
+
+def stream(call: Call) -> None:
+    """Start or resume a stream, until it has caught up or, with --every, for good."""
+    tables, warehouse = call.tables, call.warehouse
+    feed, fact, rule = insurance.POLICY_FEED, insurance.POLICY_FACT, insurance.MART_READINESS
+    parent, child = insurance.CLAIM_SOURCE, insurance.ACTIVITIES_OF_CLAIM
+    start, followed, *arguments = {
+        "changes": (stage_changes, feed.table, warehouse, feed),
+        "parents": (stage_parents, child.table, tables, warehouse, parent, child),
+        "fact": (follow_feed, feed.table, warehouse, feed, fact),
+        "requests": (serve_requests, REQUESTS, tables, warehouse, fact),
+        "readiness": (track_readiness, insurance.COMPLETIONS, warehouse, rule),
+        "status": (track_processes, AUDIT_LOG, warehouse),
+    }[call.args.name]
+    trigger = {"processingTime": call.args.every} if call.args.every else UNTIL_CAUGHT_UP
+    start(tables.stream(followed), *arguments, trigger=trigger).awaitTermination()
+
+
 def stage_keys(call: Call) -> None:
     """Stage the changed keys of policies, claims and policyholders, and move the mark."""
     sources, args = insurance.KEY_SOURCES, call.args
@@ -220,15 +270,18 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(argument, choices=SOURCES if argument == "source" else None)
         return own
 
-    for step in (run, backfill, open_run, extract, merge, close_run):
+    for step in (run, backfill, open_run, extract, merge, close_run, repair):
         own = command(step, "batch") if step is extract else command(step)
         own.add_argument("--served-only", action="store_true", help="keep unserved requests")
-    for function in (batches, unused):
+    for function in (batches, load_feed, abandon, restore_marks, unused):
         command(function)
     command(attach, "path").add_argument("--table", choices=ATTACHABLE, required=True)
     own = command(configure)
     own.add_argument("--chunk-days", type=int, required=True, help="0: delta, -1: seeded")
     own.add_argument("--first-mark", type=datetime.fromisoformat)
+    own = command(stream)
+    own.add_argument("name", choices=STREAMS)
+    own.add_argument("--every", help='for example "5 minutes"')
     command(stage_keys).add_argument("staging", choices=STAGING_MODES)
     command(request, "source").add_argument("keys", type=int, nargs="+")
     command(seed, "source", "path", "column")

@@ -145,6 +145,10 @@ class Process:
         new_row = ControlRow(self.name, now)
         self._move_mark(lambda row: replace(row, last_success_run=now), now, drafts, new_row)
 
+    def abandon(self, now: datetime) -> None:
+        """End an open run without moving the mark, so that the next run covers its window."""
+        self._change(lambda row: replace(row, target_run=None, process_status=COMPLETED), now)
+
     def configure(self, chunk_days: int, now: datetime, first_mark: datetime | None = None) -> None:
         """Choose the mode: 0 for delta, -1 for seeded, or the days of a backfill chunk.
 

@@ -21,6 +21,7 @@ from tideload.sources.tables import ParquetTables
 from tideload.streaming import facts, monitoring, staging
 from tideload.streaming.sinks import into_archive
 
+# For the two tables of which a batch usually touches a small part.
 SHARDS = 16
 
 
@@ -47,7 +48,7 @@ def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = facts.versioned_fact(POLICY_FACT)
     warehouse.attach(table, tables.path(POLICY_FACT.table))
     versions = tables.stream(POLICY_VERSIONS)
-    facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT, SHARDS).awaitTermination()
+    facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT).awaitTermination()
     return warehouse.read(table).selectExpr(
         POLICY_FACT.key, *POLICY_FACT.attributes, "last_changed_at AS changed_at"
     )

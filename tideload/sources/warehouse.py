@@ -128,8 +128,11 @@ class Warehouse:
         return [root + write for write in writes if write not in in_use]
 
     def attach(self, table: Table, path: str) -> None:
-        """Add existing parquet files to a table without copying them. They are only ever read."""
-        self.publish(Draft(table.name, added=(Folder(self.spark, path).path,)))
+        """Add existing parquet files to a table, once, without copying or ever changing them."""
+        given = Folder(self.spark, path)
+        if not given.exists():
+            raise FileNotFoundError(f"there is nothing to attach at {path}")
+        self.publish(Draft(table.name, added=(given.path,), removed=(given.path,)))
 
     def draft_append(
         self, table: Table, rows: DataFrame, laid_out: bool = False, **metrics: Column
