@@ -1,23 +1,22 @@
 """What Spark makes of the operators: pushdown, pruning, and which side of a join moves."""
 
 import re
-from dataclasses import replace
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.helpers import at, configured, plan_of
 from tideload.functions.times import TimeWindow
-from tideload.insurance import DELTA_MAIN, POLICIES, POLICY_FACT, POLICY_SOURCE
-from tideload.jobs.incremental import IncrementalLoad, LoadModel
+from tideload.insurance import DELTA_MAIN, POLICIES, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
+from tideload.jobs.incremental import IncrementalLoad
 from tideload.operators.changes import changed_keys
 from tideload.operators.facts import rows_of_keys, staged_rows, upsert_fact
 from tideload.operators.joins import store
 from tideload.plans import loads_sql
 from tideload.plans.workspace import NEXT_MORNING, NOW, workspace
-from tideload.sources import layouts
-from tideload.sources.schemas import CONTROL, REQUESTS
-from tideload.sources.tables import Buckets, ParquetTables
+from tideload.sources import archive, layouts
+from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
+from tideload.sources.tables import ParquetTables
 
 WINDOW = TimeWindow(at("2025-09-13 01:45"), NOW)
 
@@ -51,6 +50,18 @@ def test_extraction_pushes_its_window_into_a_scan_of_two_columns(tables):
     assert "ReadSchema: struct<policy_id:bigint,changed_at:timestamp_ntz>" in plan
 
 
+def test_archiving_does_not_read_days_before_the_first_missing_one(spark, tmp_path, monkeypatch):
+    plans, source = [], str(tmp_path / "_source")
+    monkeypatch.setattr(archive, "gather", lambda rows, _: plans.append(plan_of(rows)) or rows)
+    entries = [{"run_timestamp": time} for time in (WINDOW.extract_from, NOW)]
+    AUDIT_LOG.to_frame(spark, entries).write.parquet(source)
+    (tmp_path / "13-09-2025").mkdir()
+
+    days = archive.DayArchive(spark, str(tmp_path), AUDIT_LOG, "run_timestamp")
+    days.add_missing_days(spark.read.parquet(source))
+    assert "GreaterThanOrEqual(run_timestamp,2025-09-16T00:00)" in plans[0]
+
+
 @pytest.mark.usefixtures("only_measured_broadcasts")
 def test_a_small_delta_shuffles_neither_source_nor_fact_whole(tables, keys):
     delta = staged_rows(tables, POLICY_FACT, keys)
@@ -78,8 +89,7 @@ def test_a_large_delta_shuffles_only_recent_source_rows(spark, tables, keys):
 @pytest.mark.parametrize("number", [3, 12])
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_bucketed_fact_is_merged_without_shuffling_it(spark, tables, monkeypatch, number):
-    table = replace(POLICY_FACT.table, buckets=Buckets("policy_id", number))
-    model = LoadModel((POLICY_SOURCE,), (replace(POLICY_FACT, table=table),))
+    table, model = POLICY_FACT.table, POLICY_LOAD.bucketed(number)
     _, warehouse = workspace(spark, tables.folder, CONTROL, REQUESTS, table)
     load = IncrementalLoad(tables, warehouse, model, DELTA_MAIN)
     load.load(load.open(NOW), NOW)

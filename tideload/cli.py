@@ -75,6 +75,8 @@ class Call:
     def load(self) -> IncrementalLoad:
         options = {"user": self.args.user, "served_only": self.args.served_only}
         model = insurance.NIGHTLY_LOAD
+        if self.args.buckets:
+            model = model.bucketed(self.args.buckets)
         return IncrementalLoad(self.tables, self.warehouse, model, self.args.process, **options)
 
     def _folder(self, option: str) -> str:
@@ -273,6 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
     for step in (run, backfill, open_run, extract, merge, close_run, repair):
         own = command(step, "batch") if step is extract else command(step)
         own.add_argument("--served-only", action="store_true", help="keep unserved requests")
+        own.add_argument("--buckets", type=int, help="store the fact in this many buckets")
     for function in (batches, load_feed, abandon, restore_marks, unused):
         command(function)
     command(attach, "path").add_argument("--table", choices=ATTACHABLE, required=True)
@@ -297,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A refusal ends the program with its message and a failing status."""
     args = build_parser().parse_args(arguments)
     try:
         args.command(Call(args))

@@ -41,6 +41,7 @@ class FeedLoad:
 
     @property
     def quarantine(self) -> Table:
+        """Where invalid versions go, whole, with the names of the rules they break."""
         more = {"broken_rules": "string", "quarantined_at": "timestamp_ntz"}
         return Table(f"{self.feed.table.name}_quarantine", {**self.feed.table.columns, **more})
 

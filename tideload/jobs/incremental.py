@@ -36,7 +36,7 @@ from tideload.sources.schemas import (
     WARNING,
     extract_step,
 )
-from tideload.sources.tables import Source, TableReader
+from tideload.sources.tables import Buckets, Source, TableReader
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse
 
 # Extractions are audited under the name of their batch, and merges under this one.
@@ -65,7 +65,16 @@ class LoadModel:
     def batches(self) -> list[str]:
         return list(dict.fromkeys(source.batch for source in self.sources))
 
+    def bucketed(self, number: int) -> LoadModel:
+        """The same load with each fact stored in ``number`` buckets by its key."""
+        facts = (
+            replace(fact, table=replace(fact.table, buckets=Buckets(fact.key, number)))
+            for fact in self.facts
+        )
+        return LoadModel(self.sources, tuple(facts))
+
     def of_batch(self, batch: str) -> LoadModel:
+        """One batch's sources, and the facts that they drive."""
         if batch not in self.batches:
             raise ValueError(f"{batch} is not one of {', '.join(self.batches)}")
         return LoadModel(

@@ -99,8 +99,8 @@ class KeyExtraction:
         """
         window = self._begin(now)
         for source in self.sources:
-            staged = self._accumulate(TYPED_STAGING[key_kind(source.key_type)], [source], window)
-            self.warehouse.publish(staged.draft)
+            table = TYPED_STAGING[key_kind(source.key_type)]
+            staged = self._accumulate(table, [source], window, publish=True)
             if committed:
                 committed(source.name, staged)
         self.process.advance(now)
@@ -113,7 +113,7 @@ class KeyExtraction:
         return window
 
     def _accumulate(
-        self, table: Table, sources: Sequence[Source], window: TimeWindow
+        self, table: Table, sources: Sequence[Source], window: TimeWindow, publish: bool = False
     ) -> Accumulated:
         step, as_text = extract_step(*sources), table is SHARED_STAGING
         with self.audit.failures(self.process.name, step, window):
@@ -123,5 +123,7 @@ class KeyExtraction:
             )
             keys = reduce(DataFrame.unionByName, tagged).distinct()
             staged = accumulate(self.warehouse, table, keys, window.extract_to)
+            if publish:
+                self.warehouse.publish(staged.draft)
         self.audit.record(self.process.name, step, SUCCESS, staged.keys, window)
         return staged

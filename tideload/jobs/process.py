@@ -40,6 +40,8 @@ class Run:
 
 @dataclass(frozen=True)
 class ControlRow:
+    """A row of the control table; the defaults are those of a new process."""
+
     process_name: str
     last_success_run: datetime
     target_run: datetime | None = None
@@ -96,12 +98,15 @@ class Process:
         self._last_read: tuple[tuple[str, ...], ControlRow | None] = ((), None)
 
     def find(self) -> ControlRow | None:
+        """The stored row, or None."""
         return self._read(self.warehouse.snapshot(CONTROL))
 
     def row(self) -> ControlRow:
+        """The stored row, or MISSING_WATERMARK."""
         return _required(self.find(), self.name)
 
     def active_run(self, overlap: timedelta = OVERLAP) -> Run:
+        """The run in progress, or NO_ACTIVE_RUN. The clock plays no part in its window."""
         row = self.find()
         if row is None or row.process_status != IN_PROGRESS:
             raise LoadError(errors.NO_ACTIVE_RUN, f"{self.name} has no run in progress")

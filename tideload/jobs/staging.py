@@ -95,6 +95,7 @@ def staging_folders(warehouse: Warehouse, process: str) -> dict[str, tuple[str,
 
 
 def count_active_runs(warehouse: Warehouse, process: str) -> int:
+    """How many control rows say that ``process`` is in progress."""
     counts = active_run_counts(warehouse.read(CONTROL)).where(F.col("process_name") == process)
     row = counts.first()
     return row.active_runs if row else 0

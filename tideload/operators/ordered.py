@@ -41,6 +41,7 @@ class Running:
         return F.call_function(self.function, values)
 
     def combine(self, *parts: Column) -> Column:
+        """One result from the aggregates of separate stretches of rows."""
         if self.function == "sum":
             first, *others = map(F.zeroifnull, parts)
             return sum(others, first)

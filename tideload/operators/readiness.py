@@ -50,6 +50,7 @@ def reason() -> Column:
 
 
 def flag() -> Column:
+    """T or N, from the three latest times."""
     return F.when(reason() == "READY", RUN).otherwise(WAIT)
 
 

@@ -26,6 +26,7 @@ class SortedPoints:
 
     @classmethod
     def decode(cls, points: Sequence[str], point_type: StructType) -> SortedPoints:
+        """Points given in ascending order, each as :func:`encode_point` wrote it."""
         text = F.lit(f"[{','.join(points)}]")
         return cls(F.from_json(text, ArrayType(point_type), _EXACT_JSON), len(points))
 

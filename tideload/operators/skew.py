@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tideload.operators.search import SortedPoints, encode_point
 from tideload.session import parallelism
 
+# Several blocks per task even out the chance that two of them are hashed to the same one.
 BLOCKS_PER_TASK = 4
 MIN_BLOCKS = 32
 MAX_BLOCKS = 8192
@@ -50,6 +51,7 @@ def find_skew(
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     position = F.struct(key_hash.alias("key_hash"), *order)
     positions = rows.select(position.alias("position"))
+    # The limit is never expected to bite; it makes the bound on what is collected certain.
     sample = (
         positions.sample(min(1.0, sample_size / count), seed=0)
         .orderBy("position")

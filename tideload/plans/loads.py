@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from tideload.insurance import (
     POLICY_SOURCE,
     WEEKLY_CATCHUP,
 )
-from tideload.jobs.incremental import IncrementalLoad, LoadModel, run_batches
+from tideload.jobs.incremental import IncrementalLoad, run_batches
 from tideload.jobs.repair import repair_by_reload
 from tideload.jobs.staging import SourceStaging
 from tideload.operators.control import DELTA_CHUNK, SEEDED_CHUNK
@@ -35,7 +34,7 @@ from tideload.plans.workspace import (
 )
 from tideload.session import parallelism, side_by_side, together
 from tideload.sources.schemas import CONTROL, REQUESTS
-from tideload.sources.tables import Buckets, Table
+from tideload.sources.tables import Table
 from tideload.sources.warehouse import Warehouse
 
 BACKFILL_CHUNK_DAYS = 180
@@ -55,9 +54,15 @@ BACKFILL_REPORT = Table(
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the nightly load of all three batches, and return the policy fact afterwards."""
+    """Run the nightly load of all three batches, and return the policy fact afterwards.
+
+    Any negative chunk size in the given control table is taken to mean seeded mode.
+    """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
-    IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN).run(NOW)
+    load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
+    if (row := load.process.find()) and row.chunk_days < 0:
+        load.process.configure(SEEDED_CHUNK, NOW)
+    load.run(NOW)
     return warehouse.read(POLICY_FACT.table)
 
 
@@ -83,14 +88,12 @@ def bucketed_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     The night's load writes the fact in buckets by policy. From then on, here in the morning,
     a load shuffles only its delta.
     """
-    table = replace(POLICY_FACT.table, buckets=Buckets(POLICY_FACT.key, parallelism(spark)))
-    model = LoadModel((POLICY_SOURCE,), (replace(POLICY_FACT, table=table),))
-    tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, table)
-    load = IncrementalLoad(tables, warehouse, model, DELTA_MAIN)
+    tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
+    load = IncrementalLoad(tables, warehouse, POLICY_LOAD.bucketed(parallelism(spark)), DELTA_MAIN)
     load.process.configure(DELTA_CHUNK, NOW)
     load.run(NOW)
     load.run(NEXT_MORNING)
-    return warehouse.read(table)
+    return warehouse.read(POLICY_FACT.table)
 
 
 def seeded_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:

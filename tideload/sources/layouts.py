@@ -70,6 +70,7 @@ def is_bucketed(table: Table, folders: Sequence[str]) -> bool:
 
 
 def read_buckets(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """Read one bucketed write so that a join on its key needs no shuffle on this side."""
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(

@@ -63,6 +63,7 @@ class AuditLog:
         window: TimeWindow | None = None,
         message: str | None = None,
     ) -> None:
+        """Store one event at once, with the current time and a message cut to length."""
         entry = {
             "log_id": self.warehouse.reserve(AUDIT_LOG.name, 1),
             "run_timestamp": datetime.now(),
@@ -118,6 +119,7 @@ class LoadLog:
     def record(
         self, target: str, status: str, rows: int | None = None, message: str | None = None
     ) -> None:
+        """Store the run's next entry at once, with the current time."""
         entry = {
             "run_id": self.run_id,
             "seq": len(self.entries) + 1,

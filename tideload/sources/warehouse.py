@@ -102,6 +102,7 @@ class Warehouse:
         self._turn = threading.RLock()
 
     def snapshot(self, table: Table) -> Snapshot:
+        """The table as it is now, to read and to base a draft on."""
         folders = tuple(self._current()["tables"].get(table.name, ()))
         return Snapshot(self, table, folders, folders)
 
