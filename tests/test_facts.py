@@ -1,5 +1,6 @@
 """Partitioned facts, facts with rollups, and the load from a change feed."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -72,6 +73,11 @@ def test_attached_files_are_partitioned_by_their_first_merge(spark, warehouse, t
     assert values_of(warehouse.read(MONTHLY), "policy_id") == [1, 2]
 
 
+def test_a_misspelt_updatable_column_is_refused():
+    with pytest.raises(ValueError, match="premum"):
+        replace(POLICY_FACT, updatable=("premum",))
+
+
 def test_rollups_are_recomputed_from_all_children(spark, warehouse):
     activities = [{"claim_no": "A", "amount": Decimal(5)}, {"claim_no": "A"}, {"claim_no": "a"}]
     claims = [{"claim_no": "A"}, {"claim_no": "B"}]

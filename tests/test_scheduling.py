@@ -4,8 +4,6 @@ import random
 from datetime import date
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from tests.comparing import rows_of
 from tests.helpers import MemoryTables, at, frame
@@ -67,13 +65,17 @@ def cheapest(spark, links: list, origins: list, link_cost: int) -> set:
     return set(rows_of(found))
 
 
-@given(seed=st.integers(), link_cost=st.sampled_from([0, 1]))
-def test_random_graphs_match_plain_python(spark, seed, link_cost):
-    dice, names = random.Random(seed), [f"P{i}" for i in range(40)]
-    links = sorted({(dice.choice(names), dice.choice(names)) for _ in range(55)})
-    origins = [(name, dice.randrange(-2, 2)) for name in dice.sample(names, 5)]
-    expected = relaxed_in_python(links, origins, link_cost)
-    assert cheapest(spark, links, origins, link_cost) == expected
+@pytest.mark.parametrize("link_cost", [0, 1])
+def test_forty_random_graphs_side_by_side_match_plain_python(spark, link_cost):
+    all_links, all_origins, expected = [], [], set()
+    for seed in range(40):
+        dice, names = random.Random(seed), [f"{seed}/P{i}" for i in range(40)]
+        links = sorted({(dice.choice(names), dice.choice(names)) for _ in range(35 + seed)})
+        origins = [(name, dice.randrange(-2, 2)) for name in dice.sample(names, 1 + seed // 5)]
+        all_links += links
+        all_origins += origins
+        expected |= relaxed_in_python(links, origins, link_cost)
+    assert cheapest(spark, all_links, all_origins, link_cost) == expected
 
 
 def test_a_long_chain_with_hubs_and_a_cycle_takes_few_steps(spark, monkeypatch):

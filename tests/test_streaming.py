@@ -10,11 +10,17 @@ import pytest
 from tests.comparing import assert_matches_sql, rows_of, values_of
 from tests.helpers import MemoryTables, at, made_up_failure, refused, request
 from tests.odd_tables import odd_tables, to_arrow
-from tideload.insurance import POLICY_FACT, POLICY_FEED, POLICY_VERSIONS
+from tideload.insurance import (
+    COMPLETIONS,
+    MART_READINESS,
+    POLICY_FACT,
+    POLICY_FEED,
+    POLICY_VERSIONS,
+)
 from tideload.plans import streams, streams_sql
 from tideload.sources.schemas import REQUESTS
 from tideload.sources.tables import ParquetTables, Table
-from tideload.streaming import facts, sinks, staging
+from tideload.streaming import facts, sinks, staging, watermarked
 
 NOW = at("2026-04-16 01:00")
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -135,3 +141,38 @@ def test_a_growing_table_joins_only_its_small_folders(spark, warehouse, monkeypa
     folders = warehouse.snapshot(NUMBERS).folders
     assert folders[0] == large and len(folders) <= 4
     assert values_of(warehouse.read(NUMBERS).where("id >= -1"), "id") == list(range(-1, 7))
+
+
+def emitted(stream, mode: str, root: Path) -> list[tuple]:
+    """Resume a stream from its checkpoint, and return what it emits until it has caught up."""
+    rows = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: rows.extend(batch.collect()))
+    options = {"outputMode": mode, "checkpointLocation": str(root / "checkpoint")}
+    writer.trigger(availableNow=True).start(**options).awaitTermination()
+    return sorted(map(tuple, rows))
+
+
+def test_a_watermarked_stream_emits_each_change_once_within_the_overlap(spark, tmp_path):
+    def arrive(*changes: tuple) -> list[tuple]:
+        records = [{"policy_id": key, "changed_at": time} for key, time in changes]
+        versions = deliver(spark, tmp_path, POLICY_VERSIONS, records)
+        return emitted(watermarked.first_deliveries(versions, POLICY_FEED), "append", tmp_path)
+
+    within, beyond = NOW - timedelta(minutes=14), NOW - timedelta(minutes=16)
+    assert arrive((1, NOW), (1, NOW), (None, NOW), (2, None)) == [(1, NOW)]
+    assert arrive((1, NOW), (2, within), (3, beyond)) == [(2, within)]
+
+
+def test_a_watermarked_flag_turns_as_completions_arrive(spark, tmp_path):
+    def arrive(**finishes: str) -> list[tuple]:
+        records = [
+            {"waiting_process": "W", "finished_process": name, "finished_at": at(f"2026-03-{time}")}
+            for name, time in finishes.items()
+        ]
+        completions = deliver(spark, tmp_path, COMPLETIONS, records)
+        flags = watermarked.readiness_updates(completions, MART_READINESS)
+        return emitted(flags.selectExpr("day(finish_day)", "flag"), "update", tmp_path)
+
+    assert arrive(HOURLY_FEED="29 00:00", MART_BUILD="28 23:59") == [(28, "N"), (29, "N")]
+    assert arrive(CORE_EXPORT="29 02:30") == [(29, "T")]
+    assert arrive(MART_BUILD="29 23:59") == [(29, "N")]

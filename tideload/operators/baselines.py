@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -61,6 +62,30 @@ def step_duration_model(audit: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
+def load_time_forecast(
+    pending: DataFrame, windows: DataFrame, model: DataFrame, steps: Sequence[str]
+) -> DataFrame:
+    """The seconds that each process's next run, and its whole catch-up, should take.
+
+    It joins the results of ``pending_rows`` and ``plan_windows``, and prices a run as the sum of
+    the ``model``'s lines for its ``steps``. Seconds are null if one of those was never learned.
+    """
+    lines = model.where(F.col("step_name").isin(*steps)).collect()
+    learned = len(lines) == len(steps)
+    base, per_row = (
+        F.lit(sum(line[name] for line in lines) if learned else None).cast("double")
+        for name in ("base_seconds", "seconds_per_row")
+    )
+    runs = windows.groupBy(*PROCESS).agg(F.count("extract_to").alias("runs_needed"))
+    needed = F.col("runs_needed")
+    return pending.join(runs, PROCESS).withColumns(
+        {
+            "next_seconds": base * F.least(needed, F.lit(1)) + per_row * F.col("next_rows"),
+            "catch_up_seconds": base * needed + per_row * F.col("backlog_rows"),
+        }
+    )
+
+
 def row_count_anomalies(
     audit: DataFrame, train_before: datetime, min_history: int = 5, tolerance: float = 5.0
 ) -> DataFrame:

@@ -42,6 +42,10 @@ class Fact:
     rollups: tuple[Rollup, ...] = ()
     totals: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if unknown := {*self.updatable, *self.totals} - set(self.attributes):
+            raise ValueError(f"{self.table.name} has no attribute {', '.join(sorted(unknown))}")
+
     @property
     def key(self) -> str:
         return self.source.key

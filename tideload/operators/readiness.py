@@ -40,6 +40,15 @@ def whole_day(day: date) -> TimeWindow:
     return TimeWindow(midnight, midnight + timedelta(days=1))
 
 
+def latest_times(rule: ReadinessRule, finished_at: Column) -> list[Column]:
+    """The aggregates ``LATEST_TIMES``: when each of the rule's processes last finished."""
+    processes = (rule.required, rule.trigger, rule.consumer)
+    return [
+        F.max(F.when(F.col("finished_process") == process, finished_at)).alias(name)
+        for name, process in zip(LATEST_TIMES, processes)
+    ]
+
+
 def reason() -> Column:
     """READY, or the first thing that stands in the way, from the three latest times."""
     return F.expr(
@@ -70,14 +79,14 @@ def readiness_on(completions: DataFrame, rule: ReadinessRule, day: date) -> Data
     return (
         completions.where("waiting_process IS NOT NULL")
         .groupBy("waiting_process")
-        .agg(*_latest_times(rule, that_day))
+        .agg(*latest_times(rule, that_day))
         .withColumn("flag", flag())
     )
 
 
 def daily_readiness(completions: DataFrame, rule: ReadinessRule) -> DataFrame:
     """The flag of every waiting process on each day on which it has any completion."""
-    latest = _latest_times(rule, F.col("finished_at"))
+    latest = latest_times(rule, F.col("finished_at"))
     return _dated(completions).groupBy(*PROCESS_DAY).agg(*latest).withColumn("flag", flag())
 
 
@@ -123,11 +132,3 @@ def ready_intervals(completions: DataFrame, rule: ReadinessRule) -> DataFrame:
 def _dated(completions: DataFrame) -> DataFrame:
     known = completions.where("waiting_process IS NOT NULL AND finished_at IS NOT NULL")
     return known.selectExpr("*", "CAST(finished_at AS DATE) AS finish_day")
-
-
-def _latest_times(rule: ReadinessRule, finished_at: Column) -> list[Column]:
-    processes = (rule.required, rule.trigger, rule.consumer)
-    return [
-        F.max(F.when(F.col("finished_process") == process, finished_at)).alias(name)
-        for name, process in zip(LATEST_TIMES, processes)
-    ]

@@ -135,6 +135,25 @@ def logged_marks(audit: DataFrame) -> DataFrame:
     )
 
 
+def mark_drift(audit: DataFrame, control: DataFrame) -> DataFrame:
+    """The processes whose stored mark is not the one that their log tells.
+
+    BEHIND_LOG will load a stretch again. AHEAD_OF_LOG has skipped one, unless it was loaded
+    without being logged.
+    """
+    logged = logged_marks(audit).withColumnRenamed("last_success_run", "logged_mark")
+    stored = control.selectExpr("process_name", "last_success_run AS stored_mark")
+    return (
+        logged.join(stored, PROCESS, "left")
+        .where("NOT stored_mark <=> logged_mark")
+        .selectExpr(
+            "*",
+            "CASE WHEN stored_mark < logged_mark THEN 'BEHIND_LOG' "
+            "WHEN stored_mark > logged_mark THEN 'AHEAD_OF_LOG' ELSE 'NO_ROW' END AS finding",
+        )
+    )
+
+
 def process_status(audit: DataFrame) -> DataFrame:
     """Each process's latest entry, latest close and failures.
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.functions.times import moment
+from tideload.insurance import POLICY_SOURCE
 from tideload.operators import baselines, runs
+from tideload.plans.control import pending_rows_per_process, plan_windows
 from tideload.plans.workspace import new_archive, read
-from tideload.sources.schemas import AUDIT_LOG
+from tideload.session import together
+from tideload.sources.schemas import AUDIT_LOG, MERGE_FACT, extract_step
 
 DURATIONS_LEARNED_BEFORE = datetime(2025, 9, 9)
 COUNTS_LEARNED_BEFORE = datetime(2025, 9, 13)
@@ -37,6 +40,17 @@ def step_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return baselines.step_duration_model(read(spark, sf_dir, AUDIT_LOG), DURATIONS_LEARNED_BEFORE)
 
 
+def load_time_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each process would need to extract and merge the policies that it is behind on."""
+    pending, model = together(
+        spark,
+        lambda: pending_rows_per_process(spark, sf_dir),
+        lambda: step_duration_model(spark, sf_dir),
+    )
+    steps = [extract_step(POLICY_SOURCE), MERGE_FACT]
+    return baselines.load_time_forecast(pending, plan_windows(spark, sf_dir), model, steps)
+
+
 def row_count_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last three days' extraction counts, each judged against its step's history."""
     return baselines.row_count_anomalies(read(spark, sf_dir, AUDIT_LOG), COUNTS_LEARNED_BEFORE)

@@ -1,5 +1,7 @@
 """The results of the audit plans, in DuckDB SQL."""
 
+from tideload.plans.control_sql import PENDING_ROWS_PER_PROCESS, PLAN_WINDOWS
+
 _OPENS = "(step_name = 'OPEN RUN' AND status = 'IN_PROGRESS')"
 _MERGES = "(step_name = 'MERGE FACT' AND status = 'COMPLETED')"
 _CLOSES = "(step_name = 'CLOSE RUN' AND status = 'COMPLETED')"
@@ -62,6 +64,19 @@ SELECT step_name, train_rows, count(*) FILTER (NOT trains) AS test_rows, base_se
 FROM fitted JOIN samples USING (step_name) GROUP BY ALL
 """
 
+LOAD_TIME_FORECAST = f"""
+WITH price AS (
+    SELECT sum(base_seconds) AS per_run, sum(seconds_per_row) AS per_row
+    FROM ({STEP_DURATION_MODEL}) WHERE step_name IN ('EXTRACT POLICIES', 'MERGE FACT')
+    HAVING count(*) = 2),
+needs AS (
+    SELECT process_name, count(*) FILTER (error IS NULL) AS runs_needed
+    FROM ({PLAN_WINDOWS}) GROUP BY ALL)
+SELECT *, (SELECT per_run * sign(runs_needed) + per_row * next_rows FROM price) AS next_seconds,
+       (SELECT per_run * runs_needed + per_row * backlog_rows FROM price) AS catch_up_seconds
+FROM ({PENDING_ROWS_PER_PROCESS}) JOIN needs USING (process_name)
+"""
+
 ROW_COUNT_ANOMALIES = """
 WITH counts AS (
     SELECT *, run_timestamp < TIMESTAMP '2025-09-13' AS trains

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideload.insurance import COMPLETIONS, POLICIES, POLICY_SOURCE
 from tideload.jobs.control import ControlTable
-from tideload.operators import control
+from tideload.operators import control, runs
 from tideload.plans.workspace import NOW, OPERATOR, read, workspace
 from tideload.sources.schemas import AUDIT_LOG, CONTROL
 
@@ -48,6 +48,11 @@ def restore_watermarks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def watermark_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What restoring the marks would change: the processes on which log and control disagree."""
+    return runs.mark_drift(read(spark, sf_dir, AUDIT_LOG), read(spark, sf_dir, CONTROL))
+
+
 def read_watermarks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mark of every waiting process, with a missing one as a cold start and as an error."""
     wanted = _waiting(read(spark, sf_dir, COMPLETIONS))

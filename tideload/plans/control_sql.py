@@ -43,13 +43,16 @@ FROM completions ANTI JOIN load_control ON waiting_process = process_name
 WHERE waiting_process IS NOT NULL
 """
 
-RESTORE_WATERMARKS = f"""
-WITH openings AS (
+_LOGGED = """
     SELECT process_name, extract_to AS logged FROM audit_log o
     WHERE step_name = 'OPEN RUN' AND status = 'IN_PROGRESS' AND log_id < (
         SELECT max(log_id) FROM audit_log
         WHERE process_name = o.process_name AND step_name = 'CLOSE RUN' AND status = 'COMPLETED')
-    QUALIFY log_id = max(log_id) OVER (PARTITION BY process_name))
+    QUALIFY log_id = max(log_id) OVER (PARTITION BY process_name)
+"""
+
+RESTORE_WATERMARKS = f"""
+WITH openings AS ({_LOGGED})
 SELECT process_name, coalesce(logged, last_success_run) AS last_success_run, target_run,
        coalesce(chunk_days, 0) AS chunk_days,
        coalesce(process_status, 'COMPLETED') AS process_status,
@@ -58,6 +61,14 @@ SELECT process_name, coalesce(logged, last_success_run) AS last_success_run, tar
 FROM load_control FULL JOIN (SELECT * FROM openings WHERE logged IS NOT NULL) USING (process_name)
 """
 
+WATERMARK_DRIFT = f"""
+SELECT process_name, logged AS logged_mark, last_success_run AS stored_mark,
+       CASE WHEN stored_mark IS NULL THEN 'NO_ROW' WHEN stored_mark < logged THEN 'BEHIND_LOG'
+            ELSE 'AHEAD_OF_LOG' END AS finding
+FROM ({_LOGGED}) LEFT JOIN load_control USING (process_name)
+WHERE logged IS NOT NULL AND logged IS DISTINCT FROM last_success_run
+"""
+
 READ_WATERMARKS = """
 SELECT DISTINCT waiting_process AS process_name,
        coalesce(last_success_run, TIMESTAMP '1900-01-01') AS lenient_mark,
