@@ -27,7 +27,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
-        # On one machine jobs are short, and these fixed costs are a fifth of their time.
+        # On one machine jobs are short, and these fixed costs are a noticeable part of them.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
