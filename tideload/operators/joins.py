@@ -9,12 +9,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from tideload.operators.skew import find_skew
 from tideload.session import broadcast_limit, parallelism, scratch_folder
 
-# What a row and each of its fields take in memory, besides the characters of text.
+# What a row and each of its fields take in memory, besides the content of texts and arrays.
 ROW_BYTES = 16
 FIELD_BYTES = 8
 
@@ -33,8 +33,8 @@ class Measured:
     @cached_property
     def fits_broadcast(self) -> bool:
         fields = dict(_leaf_fields(self.rows.schema))
-        text = sum(self.metrics[f"bytes {path}"] or 0 for path in fields if fields[path])
-        size = self.count * (ROW_BYTES + FIELD_BYTES * len(fields)) + text
+        content = sum(self.metrics[f"bytes {path}"] or 0 for path in fields if fields[path])
+        size = self.count * (ROW_BYTES + FIELD_BYTES * len(fields)) + content
         return size <= broadcast_limit(self.rows.sparkSession)
 
     @property
@@ -49,8 +49,8 @@ class Measured:
 
 def size_metrics(rows: DataFrame) -> dict[str, Column]:
     """The aggregates that :class:`Measured` needs."""
-    texts = (path for path, is_text in _leaf_fields(rows.schema) if is_text)
-    lengths = {f"bytes {path}": F.expr(f"sum(octet_length({path}))") for path in texts}
+    fields = _leaf_fields(rows.schema)
+    lengths = {f"bytes {path}": F.expr(f"sum({length})") for path, length in fields if length}
     return {"count": F.expr("count(*)")} | lengths
 
 
@@ -98,13 +98,17 @@ def narrow(rows: DataFrame, keys: Measured) -> DataFrame:
     return rows.join(keys.join_side, keys.rows.columns, "left_semi")
 
 
-def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, bool]]:
-    """The path of every field, through structs, and whether its length varies like text."""
+def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str | None]]:
+    """The path of every field, through structs, and SQL for its bytes if their number varies."""
     for field in schema:
-        path = f"{prefix}`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            yield from _leaf_fields(field.dataType, f"{path}.")
-        elif isinstance(field.dataType, AtomicType):
-            yield path, isinstance(field.dataType, StringType | BinaryType)
+        path, kind = f"{prefix}`{field.name}`", field.dataType
+        if isinstance(kind, StructType):
+            yield from _leaf_fields(kind, f"{path}.")
+        elif isinstance(kind, StringType | BinaryType):
+            yield path, f"octet_length({path})"
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            yield path, f"{FIELD_BYTES}L * array_size({path})"
+        elif isinstance(kind, AtomicType):
+            yield path, None
         else:
-            raise TypeError(f"cannot measure {path}, which is {field.dataType.simpleString()}")
+            raise TypeError(f"cannot measure {path}, which is {kind.simpleString()}")
