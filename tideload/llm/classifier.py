@@ -109,7 +109,9 @@ def fit(
 
     prior = stored.metrics["prior"]
     gram, moment = _normal_equations(stored.rows, features, prior)
-    inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+    # Not by LU decomposition, in which some OpenBLAS builds hang once the process has forked.
+    spectrum, basis = np.linalg.eigh(gram)
+    inverse = basis / (spectrum + penalty) @ basis.T
     weights = inverse @ moment
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
