@@ -75,7 +75,7 @@ VERDICT = pa.schema(
 class LineRules:
     """The limits for lines, and for what remains of a document. Lengths are in characters."""
 
-    max_lost_share: float = 0.4
+    max_lost_share: float = 0.5
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
