@@ -97,9 +97,9 @@ def remove_repeats(
     """Append each ``clean_text`` without passages seen before, and what was removed from it.
 
     A passage stays where it comes first: in the smallest id, and earliest within that text. Words
-    must be equal, case included, as told by 64-bit digests. Unless a passage is whole lines, a few
-    words may remain at its edges. ``removed_spans`` are half-open ranges of code points in the
-    original text, which hold the ``removed_words``.
+    must be equal, case included, as told by 64-bit digests. Unless a passage is whole lines in both
+    places, a few words may remain at its edges. ``removed_spans`` are half-open ranges of code
+    points in the original text, which hold the ``removed_words``.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Of rows that
     share an id one stays. A row without an id is passed on untouched, and costs no other its text.
