@@ -11,6 +11,7 @@ from tests.helpers import (
     MemoryTables,
     at,
     audit_trail,
+    configured,
     control_row,
     fill,
     made_up_failure,
@@ -154,9 +155,11 @@ def test_a_merge_that_fails_while_writing_leaves_the_fact(load, tables, warehous
     assert audit_trail(warehouse)[-1] == ("MERGE FACT", "FAILED")
 
 
-def test_a_source_that_repeats_a_key_fails_the_merge(load, tables, warehouse):
+@pytest.mark.parametrize("limit", ["64m", "1"])
+def test_a_source_that_repeats_a_key_fails_the_merge(spark, load, tables, warehouse, limit):
     tables.records["policies"].append({"policy_id": 3, "changed_at": LONG_AGO})
-    with pytest.raises(Exception, match="DUPLICATE_KEY"):
+    broadcasts = configured(spark, {"spark.tideload.broadcastLimit": limit})
+    with broadcasts, pytest.raises(Exception, match="DUPLICATE_KEY"):
         load.run(NOW)
     assert values_of(warehouse.read(FACT), "policy_id") == [1, 2, 6]
 

@@ -7,10 +7,10 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.helpers import at, configured, plan_of
 from tideload.functions.times import TimeWindow
-from tideload.insurance import DELTA_MAIN, POLICIES, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
+from tideload.insurance import DELTA_MAIN, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
 from tideload.jobs.incremental import IncrementalLoad
 from tideload.operators.changes import changed_keys
-from tideload.operators.facts import rows_of_keys, staged_rows, upsert_fact
+from tideload.operators.facts import staged_rows, upsert_fact
 from tideload.operators.joins import store
 from tideload.plans import loads_sql
 from tideload.plans.workspace import NEXT_MORNING, NOW, workspace
@@ -76,16 +76,6 @@ def test_a_large_delta_is_not_broadcast(tables, no_broadcast, keys):
     assert "Broadcast" not in operators_of(merged)
 
 
-@pytest.mark.usefixtures("only_measured_broadcasts")
-def test_a_large_delta_shuffles_only_recent_source_rows(spark, tables, keys):
-    with configured(spark, {"spark.tideload.broadcastLimit": "1k"}):
-        found = rows_of_keys(tables.read(POLICIES), POLICY_SOURCE, keys, WINDOW.extract_from)
-    assert operators_of(found).count(" Exchange Scan") == 1
-    assert "BroadcastHashJoin Scan" in operators_of(found)
-    assert "GreaterThanOrEqual(changed_at" in plan_of(found)
-    assert found.count() == keys.count
-
-
 @pytest.mark.parametrize("number", [3, 12])
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_bucketed_fact_is_merged_without_shuffling_it(spark, tables, monkeypatch, number):

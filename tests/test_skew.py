@@ -83,7 +83,7 @@ def test_binary_search(spark, ascending):
 def test_as_of_takes_the_last_step_at_or_before(spark, monkeypatch, literal_steps):
     monkeypatch.setattr("tideload.operators.ordered.MAX_LITERAL_STEPS", literal_steps)
     steps = [(5, None), (10, 1), (15, 1), (20, None), (21, 3), (50, 2)]
-    rows = spark.range(400).selectExpr("id", "if(id < 200, 21, id - 200) AS at")
+    rows = spark.range(400).selectExpr("id DIV 10 AS ten_alike", "if(id < 200, 21, id - 200) AS at")
 
     def expected(at: int) -> int | None:
         return [None, *(value for start, value in steps if start <= at)][-1]

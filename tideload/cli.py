@@ -151,7 +151,7 @@ def restore_marks(call: Call) -> None:
 def repair(call: Call) -> None:
     """Queue a reload of every missing or stale policy, and run the load."""
     outcomes = repair_by_reload(call.load, insurance.POLICY_FACT, call.now, call.args.user)
-    _show(outcomes.groupBy("queued", "repaired").count())
+    outcomes.groupBy("queued", "repaired").count().show()
 
 
 def load_feed(call: Call) -> None:
@@ -219,10 +219,10 @@ def ready(call: Call) -> None:
 
 
 def columns(call: Call) -> None:
-    """Show the dictionary's report on one table."""
+    """Show or write the dictionary's report on one table."""
     report = describe_columns(call.tables.read(insurance.DICTIONARY))
     own = (F.col("owner_name") == call.args.owner) & (F.col("table_name") == call.args.table)
-    _show(report.where(own).drop("owner_name", "table_name"))
+    _deliver(call, report.where(own).drop("owner_name", "table_name"))
 
 
 def archive(call: Call) -> None:
@@ -247,11 +247,7 @@ def plan(call: Call) -> None:
         for name, function in all_plans().items():
             print(f"{name}: {function.__doc__.splitlines()[0]}")
         return
-    result = all_plans()[call.args.name](call.spark, call.tables.folder)
-    if call.args.output:
-        result.write.parquet(call.args.output)
-    else:
-        _show(result)
+    _deliver(call, all_plans()[call.args.name](call.spark, call.tables.folder))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -291,11 +287,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(clean).add_argument("--force", action="store_true", help="even during a run")
     command(append).add_argument("target", nargs="?")
     command(ready).add_argument("--day", type=date.fromisoformat, help="default: today")
-    command(columns, "owner", "table")
     command(archive, "root")
     own = command(plan)
     own.add_argument("name", nargs="?", choices=all_plans(), metavar="name")
-    own.add_argument("--output", help="a new folder for the whole result")
+    for each in (own, command(columns, "owner", "table")):
+        each.add_argument("--output", help=f"a new folder for all rows; else {SHOWN_ROWS} are shown")
     return parser
 
 
@@ -314,5 +310,8 @@ def _print_run(report: RunReport) -> None:
         print(f"  {table}: {merged.inserted} inserted, {merged.updated} updated")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _deliver(call: Call, rows: DataFrame) -> None:
+    if call.args.output:
+        rows.write.parquet(call.args.output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideload.functions.times import moment, moment_sql
-from tideload.operators.joins import Measured, narrow, store
+from tideload.functions.times import moment_sql
+from tideload.operators.joins import Measured, narrow
 from tideload.operators.merge import INSERT, UPDATE, upsert
 from tideload.sources.tables import Source, Table, TableReader
 
@@ -83,29 +83,15 @@ class ChangeFeed:
         return versions.where(F.col(self.key).isNotNull() & F.col(self.changed_at).isNotNull())
 
 
-def rows_of_keys(
-    rows: DataFrame, source: Source, keys: Measured, changed_since: datetime | None = None
-) -> DataFrame:
-    """The source rows of ``keys``, which may repeat. Deleted keys drop out.
-
-    With too many keys to broadcast, a plain join would shuffle the whole source. If most of them
-    ``changed_since`` some time, only the rows since then are shuffled; the few other keys, such
-    as requested ones, are then looked for on their own.
-    """
-    if keys.fits_broadcast or changed_since is None:
-        wanted = keys.join_side if keys.fits_broadcast else keys.rows.distinct()
-        return rows.join(wanted, source.key, "left_semi")
-    is_recent = F.col(source.changed_at) >= moment(changed_since)
-    recent, older = rows.where(is_recent), rows.where(~is_recent.eqNullSafe(True))
-    other_keys = store(keys.rows.distinct().join(recent, source.key, "left_anti"))
-    return rows_of_keys(recent, source, keys).union(rows_of_keys(older, source, other_keys))
+def rows_of_keys(rows: DataFrame, source: Source, keys: Measured) -> DataFrame:
+    """Every source row of ``keys``, which may repeat. Deleted keys drop out."""
+    wanted = keys.join_side if keys.fits_broadcast else keys.rows.distinct()
+    return rows.join(wanted, source.key, "left_semi")
 
 
-def staged_rows(
-    tables: TableReader, fact: Fact, keys: Measured, changed_since: datetime | None = None
-) -> DataFrame:
-    """The current fact values of staged ``keys``, found as by :func:`rows_of_keys`."""
-    rows = rows_of_keys(tables.read(fact.source.table), fact.source, keys, changed_since)
+def staged_rows(tables: TableReader, fact: Fact, keys: Measured) -> DataFrame:
+    """The current fact values of staged ``keys``."""
+    rows = rows_of_keys(tables.read(fact.source.table), fact.source, keys)
     for rollup in fact.rollups:
         children = tables.read(rollup.child.table).withColumn(fact.key, F.col(rollup.child.key))
         aggregates = (F.expr(sql).alias(name) for name, sql in rollup.aggregates.items())

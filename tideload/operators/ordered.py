@@ -18,6 +18,7 @@ from tideload.operators.search import SortedPoints, encode_point
 from tideload.operators.skew import Skew, find_skew
 
 MAX_LITERAL_STEPS = 20_000
+LOT = 1 << 20
 
 
 class Reach(Enum):
@@ -123,8 +124,9 @@ def as_of(rows: DataFrame, at: str, steps: Measured) -> DataFrame:
     """Add the value of the last step that starts at or before each row's ``at``.
 
     ``steps`` has two columns, a unique start and a value. A few steps are searched in place,
-    without a shuffle. More are sorted in among the rows; exact copies of a row, which no cut
-    could separate, then come back as one. Either result is cheap to read more than once.
+    without a shuffle. More are sorted in among the rows, where exact copies of a row, which no cut
+    could separate, travel as one with their number. The result is the same either way, and cheap
+    to read more than once.
     """
     start, value = steps.rows.columns
     step = F.struct(start, value)
@@ -140,12 +142,20 @@ def as_of(rows: DataFrame, at: str, steps: Measured) -> DataFrame:
         return placed.select(*rows.columns, found.alias(value))
 
     marks = steps.rows.select(F.col(start).alias(at), step.alias("_step"))
-    merged = store(rows.distinct()).rows.unionByName(marks, allowMissingColumns=True)
+    counted = store(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    merged = counted.rows.unionByName(marks, allowMissingColumns=True)
     merged = merged.withColumn("_is_row", F.col("_step").isNull())
     latest = Running("max", F.col("_step"), Reach.THROUGH)
     others = [name for name in rows.columns if name != at]
     scanned = running(merged, [], [at, "_is_row", *others], _latest=latest)
-    return store(scanned.where("_is_row").select(*rows.columns, f"_latest.{value}")).rows
+    placed = store(scanned.where("_is_row").select(*rows.columns, f"_latest.{value}", "_copies"))
+    return _expand(placed.rows).select(*rows.columns, value)
+
+
+def _expand(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` say, in two steps so that no array grows large."""
+    lots = counted.selectExpr("*", f"explode(sequence(0, _copies - 1, {LOT})) AS _done")
+    return lots.selectExpr("*", f"explode(sequence(1, least(_copies - _done, {LOT}))) AS _copy")
 
 
 def _frame(groups: Sequence[str], order: Sequence[str], reach: Reach) -> WindowSpec:

@@ -50,7 +50,7 @@ def staged_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     window = _window(tables)
     keys = changes.keys_to_refresh(tables, POLICY_SOURCE, window, tables.read(REQUESTS))
     staged = store(keys.toDF(POLICY_FACT.key))
-    return facts.staged_rows(tables, POLICY_FACT, staged, window.extract_from)
+    return facts.staged_rows(tables, POLICY_FACT, staged)
 
 
 def _window(tables: ParquetTables) -> TimeWindow:

@@ -5,17 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideload.session import parallelism
 from tideload.sources.files import Folder
 from tideload.sources.tables import Buckets, Table
 
-FEW_FILES = 100
-FEW_BYTES = 16 << 20
-
 
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Bring together the rows that belong in the same files."""
@@ -26,11 +21,6 @@ def lay_out(table: Table, rows: DataFrame) -> DataFrame:
 
 def gather(rows: DataFrame, partition: str) -> DataFrame:
     """Shuffle rows so that each partition gets few files, yet a large one many tasks."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    sizes = (Folder(spark, unquote(file)).size() for file in files)
-    if 0 < len(files) <= FEW_FILES and sum(sizes) <= FEW_BYTES:
-        # Rebalancing would leave so little data to one task, which opens every file in turn.
-        return rows.repartition(parallelism(spark), partition)
     return rows.hint("rebalance", partition)
 
 

@@ -126,7 +126,7 @@ class LoadLog:
             "target_table": target,
             "status": status,
             "rows_affected": rows,
-            "message": message and message[:MESSAGE_LENGTH],
+            "message": message,
             "logged_at": datetime.now(),
         }
         self.warehouse.write_record(LOAD_LOG, entry)
