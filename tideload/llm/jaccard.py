@@ -190,12 +190,16 @@ class JaccardJoin:
         Members of two cells can link only if the centres differ in no more bits than the sum of
         the cells' ``reach``.
         """
-        centres = self._sets.rows.selectExpr("id AS cell", "sketch AS centre")
+        members = self._members.rows
+        pivots = members.where("cell != id").select("cell").distinct()
+        centres = store(members.selectExpr("id AS cell", "sketch AS centre").join(pivots, "cell"))
+        centred = lookup(members, centres, ["cell"])
+        centred = centred.withColumn("centre", F.coalesce("centre", "sketch"))
+
         flipped = F.zip_with("sketch", "centre", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         allowed = F.col("size") * float((1 - self.threshold) / (1 + self.threshold))
         reach = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits) + F.ceil(allowed)
-        cells = self._members.rows.join(centres, "cell").groupBy("cell", "centre")
-        cells = cells.agg(
+        cells = centred.groupBy("cell", "centre").agg(
             F.max(reach).alias("reach"), F.sum("load").alias("load"), F.count("*").alias("members")
         )
         return store(cells, large=F.count_if(_is_large()))
