@@ -29,6 +29,7 @@ from tideload.session import parallelism
 
 GROUP_ENTRIES = 1 << 20
 BITS_PER_HOP = 9
+FINEST_SPLIT = 8
 # Repeats that are already known travel in a channel of their own, in small pieces, to any task.
 FOUND = -1
 FOUND_ENTRIES = 4096
@@ -55,6 +56,16 @@ class Hop:
         ]
 
 
+def portions(spark: SparkSession, amount: float, largest: int) -> int:
+    """Into how many parts of at most ``largest`` to cut an amount.
+
+    They are made smaller to keep all tasks busy, but only so far: the number of pieces is the
+    product of the numbers of senders and ranges, and tiny pieces cost more than they carry.
+    """
+    needed = max(amount, 1) / largest
+    return math.ceil(max(needed, min(parallelism(spark), FINEST_SPLIT * needed)))
+
+
 def find_repeats(
     texts: DataFrame,
     entries_of: Callable[[pa.RecordBatch], np.ndarray],
@@ -191,8 +202,7 @@ def _sift(entries: np.ndarray, with_first: bool) -> tuple[np.ndarray, np.ndarray
 
 
 def _plan_hops(spark: SparkSession, entries: int) -> list[Hop]:
-    at_least = min(2 * parallelism(spark), 1 << BITS_PER_HOP)
-    bits = (max(math.ceil(entries / GROUP_ENTRIES), at_least) - 1).bit_length()
+    bits = max((portions(spark, entries, GROUP_ENTRIES) - 1).bit_length(), 1)
     hops = math.ceil(bits / BITS_PER_HOP)
     depths = (math.ceil(bits * hop / hops) for hop in range(1, hops + 1))
     return [Hop(depth, 1 << (bits - depth)) for depth in depths]

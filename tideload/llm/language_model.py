@@ -7,7 +7,6 @@ its texts can reach, and runs the texts through it. Nothing is pruned, collected
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,9 +17,8 @@ from pyspark.sql import functions as F
 from tideload.llm.arrays import GOLDEN, gathered, mix, number_distinct, run_starts
 from tideload.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from tideload.llm.batches import Columns, map_batches, slices
-from tideload.llm.exchange import with_corpus_counts
+from tideload.llm.exchange import portions, with_corpus_counts
 from tideload.llm.words import Words
-from tideload.session import parallelism
 
 BLOCK_TOKENS = 1 << 20
 VOCABULARY_RUN = 1 << 22
@@ -101,7 +99,7 @@ def score_texts(
         ]
         return pa.table(columns, schema=SCORES)
 
-    blocks = max(math.ceil(all_tokens / BLOCK_TOKENS), parallelism(docs.sparkSession))
+    blocks = portions(docs.sparkSession, all_tokens, BLOCK_TOKENS)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     scores = with_corpus_counts(dealt, tally, finish, SCORES, all_tokens)
     return scores.withColumnRenamed("id", id_column)
