@@ -57,7 +57,8 @@ def test_parts_become_placeholders_in_order(spark):
         "<|turn|>assistant<|content|>Here<|document_4|><|audio_5|><\\/s><|end|>"
         "<|turn|>user<|content|><|end|>"
     )
-    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["Here", "<\\/s>", "<|end|>"]
+    learnt = [row.formatted[start:end] for start, end in row.loss_spans]
+    assert learnt == ["Here", "<\\/s>", "<|end|>"]
     assert [(row.formatted[a.start : a.end], a.uri, a.tokens) for a in row.attachments] == [
         ("<|image_1|>", "a.png", 6),
         ("<|audio_2|>", "b.wav", 38),
@@ -77,8 +78,8 @@ def digests(turns: list[tuple]) -> tuple:
 
 def test_odd_and_very_long_conversations_read_back_whole(spark):
     conversations = {
-        1: [(turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "".join(FRAGMENTS)])],
-        2: [(0, None, "z"), (0, "assistant", "a"), *[(0, "assistant", "b")] * 2, (None, "user", "")],
+        1: [(n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, "".join(FRAGMENTS)])],
+        2: [(0, None, "z"), *((0, "assistant", text) for text in "abb"), (None, "user", "")],
         3: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(2000)],
         None: [(5, "user", "no conversation"), (6, "assistant", "none")],
     }

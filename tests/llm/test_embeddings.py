@@ -44,8 +44,8 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch, no_broadcast):
 def test_the_default_recall_holds_at_the_threshold_for_any_table_size(table_size):
     chance = np.random.default_rng(1)
     index, vectors = SignIndex.sized(table_size, 0.9, 0.995, 0), chance.standard_normal((1000, 64))
-    both = np.vstack([vectors, at_cosine(vectors, 0.9, chance)])
-    codes = to_matrix(index.hash(pa.record_batch({"id": range(2000), "vector": to_lists(both)}))[-1])
+    both = to_lists(np.vstack([vectors, at_cosine(vectors, 0.9, chance)]))
+    codes = to_matrix(index.hash(pa.record_batch({"id": range(2000), "vector": both}))[-1])
     assert (codes[:1000] == codes[1000:]).any(axis=1).mean() >= 0.98
 
 

@@ -63,7 +63,8 @@ def test_repeats_are_found_in_one_hop_and_in_several(spark, expected, with_first
         pairs = [(int(key), row["id"]) for row in batch.to_pylist() for key in row["text"].split()]
         return np.array(pairs).T
 
-    texts = table(spark, "id bigint, text string", ((o, " ".join(map(str, k))) for o, k in keys.items()))
+    rows = [(owner, " ".join(map(str, own))) for owner, own in keys.items()]
+    texts = table(spark, "id bigint, text string", rows)
     found = exchange.find_repeats(texts, entries, ["key", "owner"], expected, with_first)
     holders = {key: sorted(owner for owner in keys if key in keys[owner]) for key in pool}
     shared = {key: owners[not with_first :] for key, owners in holders.items() if len(owners) > 1}

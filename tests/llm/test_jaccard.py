@@ -94,7 +94,8 @@ def test_sets_at_the_threshold_share_a_signature(threshold, common_share):
     for trial, union in enumerate([*range(1, 150)] * 4 + [1000, 5000]):
         differences = int(union * (1 - threshold))
         cut = chance.choice([0, differences, chance.randint(0, differences)])
-        texts += numbered_words(cut, union, trial), numbered_words(0, union - differences + cut, trial)
+        texts.append(numbered_words(cut, union, trial))
+        texts.append(numbered_words(0, union - differences + cut, trial))
     hashes = ShingleSets(pa.array(texts), 1).hashes
     found = signatures_of(texts, PartEnum(threshold, hashes[hashes % 101 < 101 * common_share]))
     assert all(one & other for one, other in zip(found[::2], found[1::2]))

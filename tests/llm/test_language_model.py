@@ -45,7 +45,8 @@ def chained(length: int, seed: int) -> str:
     """Made-up text in which each word mostly follows from the one before."""
     chance, word, words = random.Random(seed), 0, []
     for _ in range(length):
-        word = (3 * word + chance.choice([1, 2])) % 40 if chance.random() < 0.9 else chance.randrange(999)
+        follows = chance.random() < 0.9
+        word = (3 * word + chance.choice([1, 2])) % 40 if follows else chance.randrange(999)
         words.append(chance.choice("wW") + str(word))
     return " ".join(words)
 

@@ -73,7 +73,7 @@ def test_lines_go_first_and_then_the_documents_that_lost_too_much(spark):
     rows = clean_lines(documents(spark, enumerate(texts))).collect()
     assert [row.clean_text for row in rows] == [f"{one}\n\nYes.", other, other]
     assert [row.kept for row in rows] == [True, True, False]
-    assert (rows[0].n_navigation_lines, rows[0].n_boilerplate_lines, rows[0].n_dup_lines) == (1, 1, 1)
+    assert rows[0].n_navigation_lines == rows[0].n_boilerplate_lines == rows[0].n_dup_lines == 1
 
 
 def test_bytes_that_are_not_utf8_do_no_harm(spark):

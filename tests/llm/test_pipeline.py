@@ -65,7 +65,8 @@ def test_all_stages_but_the_last_keep_the_columns(results):
 
 def test_the_mix_repeats_the_heavy_source_and_is_tokenised_whole(results):
     mixed = results["source_mix"].collect()
-    assert Counter(row.doc_id for row in mixed if row.source == "a") == dict.fromkeys(range(0, 90, 2), 3)
+    heavy = Counter(row.doc_id for row in mixed if row.source == "a")
+    assert heavy == dict.fromkeys(range(0, 90, 2), 3)
     assert sum(len(words_of(row.text)) for row in mixed if row.source is None) < 20_000
     decoded = pieces.decode(results["tokenize"]).select("doc_id", "decoded_text").collect()
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text) for row in mixed)

@@ -40,7 +40,8 @@ def test_a_passage_of_51_words_is_always_matched_and_one_of_31_never():
         letters = " ".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=51))
         for length, matched in ((51, True), (31, False)):
             passage = prose(length, trial) if trial % 2 else letters[: 2 * length - 1]
-            texts = [f"{prose(trial % 19, s)} {s} {passage} {s} {prose(9, s)}" for s in (trial, "z")]
+            seeds = (trial, "z")
+            texts = [f"{prose(trial % 19, s)} {s} {passage} {s} {prose(9, s)}" for s in seeds]
             digests, ids, _, _ = Chunker().runs(pa.record_batch({"id": [0, 1], "text": texts}))
             assert bool({*digests[ids == 0]} & {*digests[ids == 1]}) == matched
 
@@ -48,7 +49,8 @@ def test_a_passage_of_51_words_is_always_matched_and_one_of_31_never():
 def test_only_words_of_passages_seen_before_go(spark):
     passage, long = prose(120, "passage"), prose(250_000, "long")
     texts = [f"{prose(n, n)} {passage} {prose(30, -n)}" for n in range(1, 40)]
-    texts += [f"Own line.\n{passage}\nAnother.", texts[0], edited(texts[5], 3, 1), prose(400, "own")]
+    texts += [f"Own line.\n{passage}\nAnother.", texts[0]]
+    texts += [edited(texts[5], 3, 1), prose(400, "own")]
     texts += [long, f"Fresh start. {long[-2000:]}", "again " * 500, f"{prose(70, 9)} " * 2]
     texts += [f"As a line again.\n{passage}\nThe end."]
     rows = by_id(remove_repeats(documents(spark, list(enumerate(texts))[::-1])))

@@ -83,12 +83,12 @@ def test_each_capture_meets_the_rules_of_its_time(spark):
 
 def test_a_hot_host_with_a_long_history_matches_a_replay(spark, no_broadcast):
     chance, hosts = random.Random(7), ["hot.example"] * 5 + ["a.hot.example", "b.example"]
-    entries = [(chance.choice(hosts), chance.choice(ACTIONS), chance.randrange(900)) for _ in range(600)]
+    entries = [tuple(map(chance.choice, (hosts, ACTIONS, range(900)))) for _ in range(600)]
     captures = [(key, chance.choice(hosts), chance.randrange(-9, 999)) for key in range(900)]
 
     def replay(url: str, time: int) -> bool:
         for rule in (url, url.partition(".")[2]):
-            past = [(t, ACTIONS.index(action)) for r, action, t in entries if r == rule and t <= time]
+            past = [(t, ACTIONS.index(a)) for r, a, t in entries if r == rule and t <= time]
             if past and (action := ACTIONS[max(past)[1]]) != "remove":
                 return action == "block"
         return False

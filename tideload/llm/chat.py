@@ -81,7 +81,7 @@ def format_conversations(
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, parts)
     earlier = Running("sum", F.lit(1), Reach.BEFORE)
     placed = running(rows, ["conv_id"], ["unnumbered", "turn", "role", "parts"], position=earlier)
-    segments = placed.groupBy("conv_id", F.floor(F.col("position") / segment_turns).alias("segment"))
+    segments = placed.groupBy("conv_id", F.expr(f"position DIV {segment_turns} AS segment"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "role", "parts")))
 
     ship_library(turns.sparkSession)
@@ -148,8 +148,8 @@ def _parts(turns: DataFrame, content: str) -> Column:
     else:
         parts, given = F.array(F.struct(F.col(content).alias("text"))), ["text"]
 
-    def field(part: Column, name: str, kind: str) -> Column:
-        value = (part[name] if name in given else F.lit(None)).cast(kind)
-        return (readable(value) if kind == "string" else value).alias(name)
+    def field(part: Column, name: str) -> Column:
+        value = (part[name] if name in given else F.lit(None)).cast(PART_FIELDS[name])
+        return (readable(value) if PART_FIELDS[name] == "string" else value).alias(name)
 
-    return F.transform(parts, lambda part: F.struct(*(field(part, *f) for f in PART_FIELDS.items())))
+    return F.transform(parts, lambda part: F.struct(*(field(part, name) for name in PART_FIELDS)))

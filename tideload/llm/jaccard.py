@@ -236,7 +236,7 @@ class JaccardJoin:
         )
         members = self._members.rows.select("id", "cell", "copies", "load")
         pivots = grids.selectExpr("*", "cell AS id", "false AS is_guest")
-        guests = grids.join(members.select("id", "cell"), "cell").withColumn("is_guest", F.lit(True))
+        guests = members.selectExpr("id", "cell", "true AS is_guest").join(grids, "cell")
         seats = pivots.unionByName(guests).selectExpr("*", "false AS on_both_sides", "1L AS copies")
         close = self._compare(seats, closeness, as_pairs=True).selectExpr(
             "other_id AS id", "id AS cell"
@@ -277,7 +277,8 @@ class JaccardJoin:
 
         def compare(tile: pa.RecordBatch) -> list[np.ndarray]:
             ids, firsts, numbers = np.unique(tile["id"], return_index=True, return_inverse=True)
-            is_guest, twice = np.asarray(tile["is_guest"]), np.asarray(tile["on_both_sides"])[firsts]
+            is_guest = np.asarray(tile["is_guest"])
+            twice = np.asarray(tile["on_both_sides"])[firsts]
             hosts, guests = numbers[~is_guest], numbers[is_guest]
             sets = ShingleSets(tile["text"].take(firsts), width)
             both = sets.overlaps(hosts, guests)
@@ -291,7 +292,8 @@ class JaccardJoin:
             return summarise_links(ids, tile["copies"].to_numpy()[firsts], left, right)
 
         carried = "id", "host", "copies", "is_guest", "on_both_sides"
-        seated = self.texts.join(store(seats.select(*carried, "n_rows", "n_columns")).join_side, "id")
+        stored = store(seats.select(*carried, "n_rows", "n_columns"))
+        seated = self.texts.join(stored.join_side, "id")
         tiles = seated.selectExpr(
             "*",
             "pmod(xxhash64(id), if(is_guest, n_columns, n_rows)) AS block",

@@ -72,15 +72,17 @@ def mix_sources(
         raise ValueError("max_copies must be positive")
     name = F.col(source).cast("string")
     tokens = F.greatest(F.col(size).cast("bigint"), F.lit(0))
+    lot = F.shiftrightunsigned(F.xxhash64(id_column, tokens, F.lit(seed)), 12)
     inputs = {
         "key": F.coalesce(F.concat(F.lit("0"), name), F.lit("1")),
         "size": tokens,
-        "luck": (F.shiftrightunsigned(F.xxhash64(id_column, tokens, F.lit(seed)), 12) + 0.5) / 2**52,
+        "luck": (lot + 0.5) / 2**52,
     }
     sized = store(docs.select(*(column.alias(name) for name, column in inputs.items()))).rows
     # Equal sizes within a source have equal rates, so Newton's method needs only their numbers.
     histogram = store(sized.groupBy("key", "size").count()).rows
-    tilts = _solve_dual(histogram, _targets(weigh(_sources(histogram)), budget, max_copies), max_copies)
+    targets = _targets(weigh(_sources(histogram)), budget, max_copies)
+    tilts = _solve_dual(histogram, targets, max_copies)
     plan = store(tilts.rows.join(_cutoffs(sized, tilts, max_copies), "key", "left"))
 
     def derive(staged: DataFrame) -> DataFrame:
@@ -135,9 +137,10 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Me
         "zeroifnull(ln(try_divide(target, source_size))) AS growth",
         "least(growth / smallest, growth / largest) AS low",
         "greatest(growth / smallest, growth / largest) AS high",
-        f"if(target < {max_copies} * source_size, growth * source_size / squares, 2 * high) AS tilt",
+        f"target >= {max_copies} * source_size AS is_full",
+        "if(is_full, 2 * high, growth * source_size / squares) AS tilt",
     )
-    state, rate = store(start.drop("growth")), _rate(max_copies)
+    state, rate = store(start.drop("growth", "is_full")), _rate(max_copies)
     tokens = F.col("count") * F.col("size") * rate
     curvature = F.when(rate < max_copies, tokens * F.col("size"))
     for _ in range(MAX_ITERATIONS):
@@ -156,8 +159,8 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Me
         )
         step = "if(newton > low AND newton < high, newton, sign(high) * sqrt(low * high))"
         stepped = stepped.withColumn("tilt", F.expr(f"if(unsolved, {step}, tilt)"))
-        names = state.rows.columns
-        state = store(stepped.select(*names, "unsolved"), left=F.count_if("unsolved")).select(*names)
+        stored = store(stepped.select(*state.rows.columns, "unsolved"), left=F.count_if("unsolved"))
+        state = stored.select(*state.rows.columns)
         if not state.metrics["left"]:
             return state.select("key", "source_size", "target", "tilt")
     raise ArithmeticError(f"the mix did not converge in {MAX_ITERATIONS} steps")

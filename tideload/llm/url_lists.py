@@ -93,9 +93,9 @@ def judge_captures(
 
 def _with_rules(fetches: DataFrame, labels: int, depth: int) -> DataFrame:
     """One row for each ``rule`` that would cover a URL and is no longer than the list's longest."""
-    host, segments = F.col("host"), F.col("segments")
-    lengths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(labels)))
-    parents = F.transform(lengths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    host, parts, segments = F.col("host"), F.split("host", r"\."), F.col("segments")
+    lengths = F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels)))
+    parents = F.transform(lengths, lambda n: F.array_join(F.slice(parts, -n, n), "."))
     domains = F.when(host.rlike(IP_ADDRESS), F.array(host)).otherwise(parents)
     return (
         fetches.withColumn("segments", F.slice(_segments(F.col("url")), 1, depth))
