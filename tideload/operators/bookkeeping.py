@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,21 @@ from tideload.sources.schemas import (
     WARNING,
 )
 
+# The most code points that each text column may hold.
+CONTROL_LENGTHS = {"process_name": 30, "process_status": 20, "updated_by": 50}
+REQUEST_LENGTHS = {"batch_name": 50, "table_source": 50, "status": 20, "requested_by": 50}
+AUDIT_LENGTHS = {
+    "process_name": 30,
+    "step_name": 200,
+    "status": 20,
+    "error_message": MESSAGE_LENGTH,
+}
+STAGING_LENGTHS = {"table_source": 50, "text_id": 255}
+
+
+def _fitting(lengths: Mapping[str, int]) -> list[Rule]:
+    return [max_length(f"{column}_length", column, most) for column, most in lengths.items()]
+
 
 def _filled(*columns: str) -> list[Rule]:
     return [not_null(f"{column}_not_null", column) for column in columns]
@@ -37,6 +53,7 @@ def _filled(*columns: str) -> list[Rule]:
 
 CONTROL_RULES = (
     *_filled(*(column for column in CONTROL.columns if column != "target_run")),
+    *_fitting(CONTROL_LENGTHS),
     one_of("status_list", "process_status", [COMPLETED, IN_PROGRESS, FAILED]),
     at_least("chunk_range", "chunk_days", SEEDED_CHUNK),
     Rule(
@@ -49,13 +66,14 @@ CONTROL_RULES = (
 
 REQUEST_RULES = (
     *_filled(*REQUESTS.columns),
+    *_fitting(REQUEST_LENGTHS),
     one_of("status_list", "status", [PENDING, COMPLETED, ERROR]),
 )
 
 AUDIT_RULES = (
     *_filled("log_id", "run_timestamp", "process_name", "step_name", "status"),
     one_of("status_list", "status", [IN_PROGRESS, SUCCESS, COMPLETED, FAILED, WARNING]),
-    max_length("message_length", "error_message", MESSAGE_LENGTH),
+    *_fitting(AUDIT_LENGTHS),
     at_least("rows_range", "rows_processed", 0),
     Rule("window_order", "extract_to", lambda end: end > F.col("extract_from")),
 )

@@ -46,7 +46,7 @@ def index_positions(entries: DataFrame) -> DataFrame:
 
 
 def describe_columns(entries: DataFrame) -> DataFrame:
-    """Every column with its key and index positions and stored statistics, sorted by name."""
+    """Each table's columns in order of name, with key and index positions and statistics."""
     return (
         _of_kind(entries, "COLUMN")
         .join(primary_key_columns(entries), COLUMN, "left")
@@ -64,7 +64,8 @@ def describe_columns(entries: DataFrame) -> DataFrame:
             "histogram",
             "virtual_column",
         )
-        .orderBy(*COLUMN)
+        .repartition("owner_name", "table_name")
+        .sortWithinPartitions(*COLUMN)
     )
 
 

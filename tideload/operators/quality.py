@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -75,6 +75,27 @@ def split_by_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, D
     return valid, rows.where(invalid).withColumn("broken_rules", names)
 
 
+def length_report(rows: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """How the non-null values of text columns compare with their declared ``lengths``."""
+    checks = (
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(declared).alias("declared_length"),
+            F.count(column).alias("values_checked"),
+            F.max(F.length(column)).alias("longest"),
+            F.count_if(F.length(column) > declared).alias("too_long"),
+        )
+        for column, declared in lengths.items()
+    )
+    return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+
+
+def overlong_values(rows: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Every ``value`` that is longer than its column allows, whole."""
+    rules = [max_length(column, column, declared) for column, declared in lengths.items()]
+    return constraint_violations(rows, rules).toDF("column_name", "value")
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with how many rows and how many different ones.
 

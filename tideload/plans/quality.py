@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,21 @@ from tideload.insurance import (
     STAGED_KEYS,
 )
 from tideload.operators import bookkeeping, quality
-from tideload.plans.workspace import read
+from tideload.plans.workspace import read, workspace
 from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
 from tideload.sources.tables import ParquetTables, Table
 
+DECLARED_LENGTHS = (
+    (CONTROL, bookkeeping.CONTROL_LENGTHS),
+    (REQUESTS, bookkeeping.REQUEST_LENGTHS),
+    (AUDIT_LOG, bookkeeping.AUDIT_LENGTHS),
+    (STAGED_KEYS, bookkeeping.STAGING_LENGTHS),
+)
+
+OVERLONG_VALUES = Table(
+    "overlong_values", {"table_name": "string", "column_name": "string", "value": "string"}
+)
+
 
 def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rule that a delivered policy version breaks, with the offending value."""
@@ -37,6 +49,21 @@ def bookkeeping_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bookkeeping.bookkeeping_violations(control, queue, audit)
 
 
+def declared_length_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each bookkeeping text column fits its declared length; misfits go to a table, whole."""
+    tables, warehouse = workspace(spark, sf_dir)
+
+    def over_all(check: Callable[[DataFrame, Mapping[str, int]], DataFrame]) -> DataFrame:
+        results = (
+            check(tables.read(table), lengths).select(F.lit(table.name).alias("table_name"), "*")
+            for table, lengths in DECLARED_LENGTHS
+        )
+        return reduce(DataFrame.union, results)
+
+    warehouse.append(OVERLONG_VALUES, over_all(quality.overlong_values))
+    return over_all(quality.length_report)
+
+
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeated keys of policyholders, of the change feed and of shared staging."""
     tables = ParquetTables(spark, sf_dir)

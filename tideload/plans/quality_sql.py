@@ -14,7 +14,36 @@ UNION ALL SELECT version_id, 'premium_range', premium::VARCHAR
 FROM policy_versions WHERE premium < 0
 """
 
-BOOKKEEPING_VIOLATIONS = """
+_DECLARED_LENGTHS = """(VALUES
+    ('load_control', 'process_name', 30), ('load_control', 'process_status', 20),
+    ('load_control', 'updated_by', 50),
+    ('reload_requests', 'batch_name', 50), ('reload_requests', 'table_source', 50),
+    ('reload_requests', 'status', 20), ('reload_requests', 'requested_by', 50),
+    ('audit_log', 'process_name', 30), ('audit_log', 'step_name', 200),
+    ('audit_log', 'status', 20), ('audit_log', 'error_message', 4000),
+    ('staged_keys', 'table_source', 50), ('staged_keys', 'text_id', 255)
+) AS declared(table_name, column_name, declared_length)"""
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, *
+    FROM (SELECT concat_ws(' ', {key}) AS row_key, COLUMNS(*)::VARCHAR FROM {table})
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_key))))"""
+    for table, key in (
+        ("load_control", "process_name"),
+        ("reload_requests", "table_source, record_id"),
+        ("audit_log", "log_id"),
+        ("staged_keys", "table_source"),
+    )
+)
+
+DECLARED_LENGTH_CHECK = f"""
+SELECT table_name, column_name, declared_length, count(cell) AS values_checked,
+       max(length(cell))::INT AS longest,
+       count(*) FILTER (length(cell) > declared_length) AS too_long
+FROM {_DECLARED_LENGTHS} LEFT JOIN ({_CELLS}) USING (table_name, column_name) GROUP BY ALL
+"""
+
+BOOKKEEPING_VIOLATIONS = f"""
 SELECT 'load_control' AS table_name, process_name AS row_key, 'status_list' AS rule_name,
        process_status AS bad_value
 FROM load_control WHERE process_status NOT IN ('COMPLETED', 'IN_PROGRESS', 'FAILED')
@@ -28,8 +57,12 @@ UNION ALL SELECT 'reload_requests', table_source || ' ' || record_id, 'status_li
 FROM reload_requests WHERE status NOT IN ('PENDING', 'COMPLETED', 'ERROR')
 UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'status_list', status
 FROM audit_log WHERE status NOT IN ('IN_PROGRESS', 'SUCCESS', 'COMPLETED', 'FAILED', 'WARNING')
-UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'message_length', error_message
-FROM audit_log WHERE length(error_message) > 4000
+UNION ALL SELECT table_name, row_key, column_name || '_length', cell
+FROM ({_CELLS}) JOIN {_DECLARED_LENGTHS} USING (table_name, column_name)
+WHERE length(cell) > declared_length AND table_name <> 'staged_keys'
+UNION ALL SELECT table_name, row_key, column_name || '_not_null', cell FROM ({_CELLS})
+WHERE cell IS NULL AND table_name <> 'staged_keys' AND column_name NOT IN (
+    'target_run', 'rows_processed', 'error_message', 'extract_from', 'extract_to')
 UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'rows_range', rows_processed::VARCHAR
 FROM audit_log WHERE rows_processed < 0
 UNION ALL SELECT 'audit_log', log_id::VARCHAR, 'window_order',
