@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, values_of
 from tests.helpers import at, control_row
 from tideload.cli import STREAMS, main
-from tideload.insurance import ORDER_TARGET, POLICY_FACT
+from tideload.insurance import CLAIM_FACT, ORDER_TARGET, POLICY_FACT
 from tideload.plans import appends_sql, extraction_sql, facts_sql, loads_sql, scheduling_sql
-from tideload.sources.schemas import SHARED_STAGING
+from tideload.sources.schemas import REQUESTS, SHARED_STAGING
+from tideload.streaming.monitoring import PROCESS_STATUS
 
 NOW = "2025-09-16T02:00"
 
@@ -31,12 +32,16 @@ def call(warehouse, tables, capsys):
 
 def test_a_night_step_by_step(call, warehouse, tables):
     assert call("open-run") == "2025-09-13 01:45:00 to 2025-09-16 02:00:00\n"
-    assert call("extract BATCH_1").startswith("POLICIES: ")
+    assert call("extract BATCH_1 --complete-all").startswith("POLICIES: ")
+    assert "CLAIMS: " in call("extract BATCH_2")
     with pytest.raises(SystemExit, match="^RUN_ACTIVE"):
         call("clean")
     call("merge")
     assert call("close-run") == "2025-09-16 02:00:00\n"
     assert_matches_sql(warehouse.read(POLICY_FACT.table), loads_sql.INCREMENTAL_LOAD, tables)
+    assert warehouse.read(CLAIM_FACT.table).count() > 0
+    assert "COMPLETED" in call("audit runs") and "LOAD_FACT" in call("audit progress")
+    call("compact --table claim_fact")
     call("clean")
     assert "staging_policies" in call("unused")
 
@@ -61,11 +66,18 @@ def test_an_abandoned_run_leaves_the_mark_for_the_next_load(call, warehouse, tab
     assert_matches_sql(warehouse.read(POLICY_FACT.table), facts_sql.VALIDATED_FEED_MERGE, tables)
 
 
-def test_every_stream_changes_the_warehouse(call, warehouse):
+def test_every_stream_changes_the_warehouse(spark, call, warehouse, tables):
+    queue = warehouse.read(REQUESTS).selectExpr("record_id AS policy_id")
+    policies = spark.read.parquet(f"{tables}/policies.parquet")
+    key = policies.join(queue, "policy_id", "left_anti").first().policy_id
+    call(f"request POLICIES {key}")
+    call("clean")
     for name in STREAMS:
         before = warehouse.folders()
         call(f"stream {name}")
         assert warehouse.folders() != before
+    assert warehouse.read(REQUESTS).where(f"record_id = {key}").first().status == "COMPLETED"
+    assert values_of(warehouse.read(PROCESS_STATUS), "last_step") == ["CLEAN STAGING"]
 
 
 def test_a_repeated_request_is_reported(call):

@@ -12,6 +12,7 @@ from tideload.jobs.control import ControlTable
 from tideload.jobs.process import Process
 from tideload.jobs.requests import RequestQueue
 from tideload.operators import control
+from tideload.session import side_by_side
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import CONTROL, REJECTED_REQUESTS, REQUESTS
 
@@ -43,17 +44,13 @@ def test_one_process_and_all_get_the_same_ceiling(warehouse, mark, chunk_days, c
     assert tuple(control_row(warehouse, "P")) == opened[: len(CONTROL.columns)]
 
 
-def test_only_the_first_change_of_a_process_rewrites_the_others(warehouse, monkeypatch):
-    monkeypatch.setattr("tideload.jobs.process.MAX_OWN_FILES", 2)
+def test_processes_that_change_side_by_side_lose_no_change(spark, warehouse):
+    def run(name: str) -> None:
+        Process(warehouse, name).open(NOW)
+        Process(warehouse, name).close(NOW)
+
     fill(warehouse, CONTROL, [process(name, MARK) for name in "ABCD"])
-    Process(warehouse, "A").open(NOW)
-    others, _ = warehouse.snapshot(CONTROL).folders
-    Process(warehouse, "A").close(NOW)
-    assert others in warehouse.snapshot(CONTROL).folders
-
-    for name in "BC":
-        Process(warehouse, name).advance(NOW)
-    assert len(warehouse.snapshot(CONTROL).folders) == 2
+    side_by_side(spark, run, "ABC")
     marks = sorted(rows_of(warehouse.read(CONTROL), "process_name", "last_success_run").elements())
     assert marks == [("A", NOW), ("B", NOW), ("C", NOW), ("D", MARK)]
 

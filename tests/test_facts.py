@@ -20,6 +20,7 @@ from tideload.jobs.facts import merge_keys, merge_rows
 from tideload.jobs.feed import FeedLoad
 from tideload.operators.joins import measure
 from tideload.sources.schemas import CONTROL
+from tideload.sources.tables import Buckets
 
 MARK, NOW = at("2026-04-15 22:00"), at("2026-04-16 01:00")
 JANUARY, FEBRUARY, MARCH = (at(f"2026-0{month}-15") for month in (1, 2, 3))
@@ -73,6 +74,40 @@ def test_attached_files_are_partitioned_by_their_first_merge(spark, warehouse, t
     assert values_of(warehouse.read(MONTHLY), "policy_id") == [1, 2]
 
 
+def test_a_merge_rewrites_only_folders_with_a_matched_key(spark, warehouse):
+    def merge(*dates, premium: int = 1):
+        delta = POLICIES.to_frame(spark, signed(*dates, premium=Decimal(premium)))
+        return merge_rows(warehouse, POLICY_FACT, delta, NOW)
+
+    def files() -> set[str]:
+        return set(warehouse.read(POLICY_FACT.table).inputFiles())
+
+    merge((1, JANUARY), (2, JANUARY), (3, FEBRUARY), (4, MARCH))
+    history = files()
+    assert merge((5, JANUARY), (6, None)).draft.metrics["rows"] == 2 and files() > history
+
+    report = merge((3, MARCH), (5, JANUARY), (7, MARCH), premium=10)
+    assert (report.updated, report.inserted, report.gains) == (2, 1, {"premium": 28})
+    assert report.draft.metrics["rows"] == 3
+    assert ["2026-02" in path for path in history - files()] == [True]
+    premiums = rows_of(warehouse.read(POLICY_FACT.table), "policy_id", "premium")
+    assert premiums == {(key, 10 if key in (3, 5, 7) else 1): 1 for key in range(1, 8)}
+
+
+@pytest.mark.parametrize("staged", [0, 1], ids=["no keys", "a deleted key"])
+def test_an_empty_delta_writes_nothing(spark, warehouse, staged):
+    fill(warehouse, POLICY_FACT.table, signed((0, JANUARY)))
+    before, keys = warehouse.folders(), measure(spark.range(staged).toDF("policy_id"))
+    assert merge_keys(MemoryTables(spark), warehouse, POLICY_FACT, keys, NOW).affected == 0
+    assert (warehouse.folders(), warehouse.unused()) == (before, [])
+
+
+def test_buckets_grow_with_the_root_of_a_tables_size():
+    sizes = (0, 2**30, 10**14)
+    assert [Buckets("key").for_size(size).number for size in sizes] == [1, 32, 8192]
+    assert Buckets("key", 50).for_size(2**30).number == 50
+
+
 def test_a_misspelt_updatable_column_is_refused():
     with pytest.raises(ValueError, match="premum"):
         replace(POLICY_FACT, updatable=("premum",))
@@ -132,3 +167,10 @@ def test_a_failed_feed_load_quarantines_nothing_twice(feed_load, warehouse, monk
     assert control_row(warehouse, "FEED").last_success_run == MARK
     feed_load.run(NOW)
     assert warehouse.read(feed_load.quarantine).count() == 1
+
+
+def test_a_feed_load_whose_clock_is_behind_leaves_the_mark(feed_load, warehouse):
+    for now in (NOW, MARK - timedelta(days=1), NOW):
+        feed_load.run(now)
+        assert control_row(warehouse, "FEED").last_success_run == NOW
+    assert warehouse.read(feed_load.quarantine).count() == 1

@@ -1,9 +1,9 @@
 """The incremental load on hand-made rows: bounds, modes, refusals, crashes and restarts."""
 
-from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of, values_of
@@ -19,10 +19,21 @@ from tests.helpers import (
     refused,
     request,
 )
-from tideload.insurance import CLAIM_FACT, NIGHTLY_LOAD, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
+from tideload.insurance import (
+    CLAIM_FACT,
+    NIGHTLY_LOAD,
+    POLICIES,
+    POLICY_FACT,
+    POLICY_LOAD,
+    POLICY_SOURCE,
+    WAREHOUSE_LOAD,
+)
 from tideload.jobs.incremental import IncrementalLoad, LoadModel, run_batches
 from tideload.jobs.requests import RequestQueue
 from tideload.jobs.staging import SourceStaging, clean_staging
+from tideload.operators import runs
+from tideload.plans import loads, steps
+from tideload.plans import workspace as plan_settings
 from tideload.sources.schemas import CONTROL, REQUESTS
 from tideload.sources.warehouse import Warehouse
 
@@ -103,11 +114,15 @@ def test_one_run(load, warehouse):
     }
     assert control_row(warehouse, "MAIN")[1:] == (NOW, NOW, 0, "COMPLETED", NOW, "loader")
     assert control_row(warehouse, "OTHER") == other
-    assert pending(warehouse) == [1, 9]
+    assert pending(warehouse) == [1, 9, 99]
     columns = ("process_name", "step_name", "status", "rows_processed", "extract_from")
     assert audit_trail(warehouse, *columns) == [
         ("MAIN", "OPEN RUN", "IN_PROGRESS", 0, CHANGE_TIMES[2]),
+        ("MAIN", "CLEAR STAGING", "SUCCESS", 0, CHANGE_TIMES[2]),
+        ("BATCH_1", "RUN BATCH", "IN_PROGRESS", 0, CHANGE_TIMES[2]),
         ("BATCH_1", "EXTRACT POLICIES", "SUCCESS", 4, CHANGE_TIMES[2]),
+        ("BATCH_1", "RUN BATCH", "COMPLETED", 4, CHANGE_TIMES[2]),
+        ("LOAD_FACT", "MERGE FACT", "IN_PROGRESS", 0, CHANGE_TIMES[2]),
         ("LOAD_FACT", "MERGE FACT", "COMPLETED", 4, CHANGE_TIMES[2]),
         ("MAIN", "CLOSE RUN", "COMPLETED", 0, None),
     ]
@@ -123,7 +138,7 @@ def test_steps_run_apart_and_the_mark_moves_last(load, warehouse):
     assert (progress(warehouse), pending(warehouse)) == ((MARK, "IN_PROGRESS"), [1, 3, 6, 9, 99])
 
     assert anew(load).close(NOW + timedelta(hours=2)) == NOW
-    assert (progress(warehouse), pending(warehouse)) == ((NOW, "COMPLETED"), [1, 9])
+    assert (progress(warehouse), pending(warehouse)) == ((NOW, "COMPLETED"), [1, 9, 99])
 
 
 @pytest.mark.parametrize("table", [CONTROL, STAGING, FACT, REQUESTS], ids=lambda table: table.name)
@@ -227,8 +242,8 @@ def test_a_stopped_backfill_resumes_and_ends_like_one_run(load, warehouse):
     assert anew(load, "OTHER").catch_up(NOW) == []
 
 
-def test_served_only_keeps_unserved_and_late_requests_pending(spark, load, warehouse):
-    load, later = anew(load, served_only=True), NOW + timedelta(minutes=5)
+def test_a_request_made_during_a_run_is_served_by_the_next(spark, load, warehouse):
+    later = NOW + timedelta(minutes=5)
     run = load.open(NOW)
     RequestQueue(warehouse).enqueue(spark.sql("VALUES 2, 8"), POLICY_SOURCE, later, "someone")
     load.load(run, later)
@@ -240,6 +255,44 @@ def test_served_only_keeps_unserved_and_late_requests_pending(spark, load, wareh
     assert 8 in values_of(warehouse.read(FACT), "policy_id")
 
 
+def test_a_close_can_complete_all_and_rewrites_only_its_batches(load, warehouse):
+    before = set(warehouse.snapshot(REQUESTS).folders)
+    anew(load, served_only=False).run(NOW)
+    assert pending(warehouse) == [1, 9]
+    assert len(before) == 3 and len(before & set(warehouse.snapshot(REQUESTS).folders)) == 2
+
+
+def test_a_seeded_batch_keeps_its_staging_and_moves_on_by_a_second(spark, load, tables, warehouse):
+    fill(warehouse, CONTROL, [process("BATCH_1", MARK, chunk_days=-1)])
+    staging = SourceStaging(warehouse, POLICY_SOURCE, "BATCH_1")
+    staging.seed(spark.sql("VALUES 7"), LONG_AGO)
+    run_batches(tables, warehouse, POLICY_LOAD, NOW)
+    assert rows_of(staging.read()) == {(7, LONG_AGO): 1}
+    assert values_of(warehouse.read(FACT), "policy_id") == [1, 2, 6, 7]
+    assert progress(warehouse, "BATCH_1") == (MARK + timedelta(seconds=1), "COMPLETED")
+    assert ("SKIP BATCH", "COMPLETED") in audit_trail(warehouse)
+
+
+def test_the_reports_tell_the_truth_about_the_librarys_own_log(load, tables, warehouse):
+    load.extract_all(load.open(NOW))
+    tables.failing.add("policies")
+    with made_up_failure():
+        load.merge(POLICY_FACT, NOW)
+    tables.failing.clear()
+    load.run(NOW)
+
+    entries = load.audit.by_owner()
+    history = sorted(runs.run_history(entries).collect())
+    assert [(run.process_name, *run[-3:]) for run in history] == [
+        ("MAIN", "FAILED", 4, 0),
+        ("MAIN", "COMPLETED", 4, 4),
+    ]
+    (outage,) = runs.outages(entries).collect()
+    assert (outage.failed_step, outage.recovered_at) == ("MERGE FACT", history[1].ended_at)
+    unfinished = runs.step_progress(load.audit.read()).where("NOT finished")
+    assert rows_of(unfinished) == {("MAIN", 1, "LOAD_FACT", False, None, CHANGE_TIMES[2], NOW): 1}
+
+
 def test_a_failed_batch_leaves_the_others_progress(load, tables, warehouse):
     resumed = process("BATCH_1", MARK, process_status="FAILED")
     fill(warehouse, CONTROL, [resumed, process("BATCH_2", MARK)])
@@ -250,7 +303,7 @@ def test_a_failed_batch_leaves_the_others_progress(load, tables, warehouse):
     assert progress(warehouse, "BATCH_1") == (NOW, "COMPLETED")
     assert progress(warehouse, "BATCH_2") == (MARK, "IN_PROGRESS")
     assert set(rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS)) == LOADED
-    assert pending(warehouse) == [1, 9]
+    assert pending(warehouse) == [1, 9, 99]
     assert set(audit_trail(warehouse, "process_name", "step_name", "status")) >= {
         ("BATCH_1", "OPEN RUN", "WARNING"),
         ("BATCH_2", "EXTRACT CLAIM_ACTIVITIES", "FAILED"),
@@ -280,15 +333,60 @@ def test_interleaved_processes_do_not_disturb_each_others_staging(load, warehous
     assert set(rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS)) == LOADED
 
 
-def test_one_run_loads_several_facts_also_through_child_rows(load, tables, warehouse):
-    claims = replace(CLAIM_FACT, source=replace(CLAIM_FACT.source, batch="BATCH_1"))
-    model = LoadModel((POLICY_SOURCE, claims.source), (POLICY_FACT, claims))
+@pytest.mark.parametrize("failing", ["policies", "claim_activities"])
+def test_a_run_closes_only_when_both_facts_are_loaded(load, tables, warehouse, failing):
     tables.records["claims"] = [{"claim_no": key, "changed_at": LONG_AGO} for key in "AB"]
     tables.records["claim_activities"] = [{"claim_no": key, "changed_at": MARK} for key in "AAZ"]
+    fill(warehouse, CLAIM_FACT.table, [{"claim_no": key, "activity_count": 0} for key in "AB"])
+    both = IncrementalLoad(tables, warehouse, WAREHOUSE_LOAD, "MAIN")
 
-    IncrementalLoad(tables, warehouse, model, "MAIN", served_only=True).run(NOW)
-    assert set(rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS)) == LOADED
-    assert rows_of(warehouse.read(claims.table), "claim_no", "activity_count") == {("A", 2): 1}
+    def extract_and_then_fail(run):
+        staged = IncrementalLoad.extract_all(both, run)
+        tables.failing.add(failing)
+        return staged
+
+    with pytest.MonkeyPatch.context() as patch, made_up_failure():
+        patch.setattr(both, "extract_all", extract_and_then_fail)
+        both.run(NOW)
+    assert (progress(warehouse), pending(warehouse)) == ((MARK, "IN_PROGRESS"), [1, 3, 6, 9, 99])
+
+    tables.failing.clear()
+    both.run(NOW)
+    assert rows_of(warehouse.read(FACT), *BUSINESS_COLUMNS) == dict.fromkeys(LOADED, 1)
+    claims = rows_of(warehouse.read(CLAIM_FACT.table), "claim_no", "activity_count")
+    assert claims == {("A", 2): 1, ("B", 0): 1}
+
+
+def given_tables(folder, days_behind: int, chunk_days: int) -> str:
+    """Policy n changed n days before the plans' now. Policy 9 was requested in time, 8 was not."""
+    now, day = plan_settings.NOW, timedelta(days=1)
+    contents = (
+        (POLICIES, [{"policy_id": n, "changed_at": now - n * day} for n in range(10)]),
+        (CONTROL, [process("DELTA_MAIN", now - days_behind * day, chunk_days=chunk_days)]),
+        (REQUESTS, [request(9), request(8, requested_at=now + day)]),
+        (FACT, []),
+    )
+    for table, records in contents:
+        pq.write_table(table.to_arrow(records), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(("chunk_days", "keys"), [(0, [1, 2, 3, 9]), (1, [3, 9]), (-1, [])])
+def test_previews_show_what_the_run_then_stages(spark, tmp_path, chunk_days, keys):
+    folder = given_tables(tmp_path, 3, chunk_days)
+    tables, warehouse = plan_settings.workspace(spark, folder, CONTROL, REQUESTS)
+    load = IncrementalLoad(tables, warehouse, POLICY_LOAD, "DELTA_MAIN")
+    load.extract_all(load.open(plan_settings.NOW))
+    assert values_of(load.staging(POLICY_SOURCE).read(), "record_id") == keys
+    assert values_of(steps.keys_to_refresh(spark, folder), "record_id") == keys
+    assert values_of(steps.staged_rows(spark, folder), "policy_id") == keys
+    assert values_of(steps.changed_rows(spark, folder), "policy_id") == keys[:-1]
+
+
+@pytest.mark.parametrize("days_behind", [3, -4])
+def test_the_nightly_plan_refuses_a_chunk_below_minus_one(spark, tmp_path, days_behind):
+    with refused("CLOCK_BEHIND"):
+        loads.incremental_load(spark, given_tables(tmp_path, days_behind, -5))
 
 
 def test_a_model_must_hold_the_sources_of_its_facts():

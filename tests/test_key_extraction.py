@@ -56,6 +56,19 @@ def test_a_cold_start_creates_the_mark_and_the_next_run_replaces_staging(extract
     assert rows_of(warehouse.read(CONTROL), "last_success_run") == {(MARK,): 1, (LATER,): 1}
 
 
+def test_sources_without_changed_keys_keep_their_files(extraction, tables, warehouse):
+    extraction.accumulate_shared(NOW)
+    before = set(warehouse.snapshot(SHARED_STAGING).folders)
+    tables.records["claims"].append({"claim_no": "C2", "changed_at": NOW})
+    extraction.accumulate_shared(LATER)
+    after = set(warehouse.snapshot(SHARED_STAGING).folders)
+    assert [folder.rpartition("=")[2] for folder in before ^ after] == ["_CLAIMS"] * 2
+    assert rows_of(warehouse.read(SHARED_STAGING), "extracted_at") == {(NOW,): 3, (LATER,): 1}
+
+    extraction.accumulate_shared(LATER + timedelta(hours=1))
+    assert set(warehouse.snapshot(SHARED_STAGING).folders) == after
+
+
 @pytest.mark.parametrize("method", ["accumulate_typed", "accumulate_typed_by_source"])
 def test_typed_staging_needs_a_mark(tables, warehouse, method):
     with refused("MISSING_WATERMARK"):

@@ -1,6 +1,7 @@
 """What Spark makes of the operators: pushdown, pruning, and which side of a join moves."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -8,15 +9,14 @@ from tests.comparing import assert_matches_sql
 from tests.helpers import at, configured, plan_of
 from tideload.functions.times import TimeWindow
 from tideload.insurance import DELTA_MAIN, POLICY_FACT, POLICY_LOAD, POLICY_SOURCE
-from tideload.jobs.incremental import IncrementalLoad
 from tideload.operators.changes import changed_keys
 from tideload.operators.facts import staged_rows, upsert_fact
 from tideload.operators.joins import store
 from tideload.plans import loads_sql
-from tideload.plans.workspace import NEXT_MORNING, NOW, workspace
+from tideload.plans.workspace import NEXT_MORNING, NOW, whole_queue_load, workspace
 from tideload.sources import archive, layouts
 from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
-from tideload.sources.tables import ParquetTables
+from tideload.sources.tables import Buckets, ParquetTables, Partitioning
 
 WINDOW = TimeWindow(at("2025-09-13 01:45"), NOW)
 
@@ -79,22 +79,31 @@ def test_a_large_delta_is_not_broadcast(tables, no_broadcast, keys):
 @pytest.mark.parametrize("number", [3, 12])
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_bucketed_fact_is_merged_without_shuffling_it(spark, tables, monkeypatch, number):
-    table, model = POLICY_FACT.table, POLICY_LOAD.bucketed(number)
+    year = Partitioning("signed_year", "string(coalesce(year(signed_at), 0))")
+    table = replace(POLICY_FACT.table, partitioning=year, buckets=Buckets("policy_id", number))
+    model = replace(POLICY_LOAD, facts=(replace(POLICY_FACT, table=table),))
     _, warehouse = workspace(spark, tables.folder, CONTROL, REQUESTS, table)
-    load = IncrementalLoad(tables, warehouse, model, DELTA_MAIN)
+    load = whole_queue_load(tables, warehouse, model, DELTA_MAIN)
     load.load(load.open(NOW), NOW)
 
-    plans, write = {}, layouts.write
+    plans, write = [], layouts.write
 
     def write_and_keep_plan(written, rows, path):
-        plans[written.name] = plan_of(rows)
+        plans.append(plan_of(rows))
         return write(written, rows, path)
 
+    def store_and_keep_plan(rows, **metrics):
+        plans.append(plan_of(rows))
+        return store(rows, **metrics)
+
     monkeypatch.setattr(layouts, "write", write_and_keep_plan)
+    monkeypatch.setattr("tideload.jobs.facts.store", store_and_keep_plan)
     load.run(NEXT_MORNING)
 
-    above_the_fact = plans[table.name].split("Scan parquet spark_catalog")[0]
-    assert "SortMergeJoin FullOuter" in above_the_fact and "Exchange" not in above_the_fact
-    assert len(warehouse.read(table).inputFiles()) == number
+    scan = "Scan parquet spark_catalog"
+    locating, merging = (plan.split(scan)[0] for plan in plans if scan in plan)
+    assert "SortMergeJoin LeftOuter" in locating and "Exchange" not in locating.split("Sort (")[-1]
+    assert "SortMergeJoin FullOuter" in merging and "Exchange" not in merging
+    assert warehouse.snapshot(POLICY_FACT.table).table.buckets.number == number
     assert not spark.catalog.listTables(pattern="tideload*")
     assert_matches_sql(warehouse.read(table), loads_sql.INCREMENTAL_LOAD_RESTART, tables.folder)

@@ -23,7 +23,6 @@ from tideload.sources.tables import ParquetTables, Table
 from tideload.streaming import facts, sinks, staging, watermarked
 
 NOW = at("2026-04-16 01:00")
-NUMBERS = Table("numbers", {"id": "bigint"})
 STREAM_PLANS = [name for name in vars(streams) if name.startswith("stream_")]
 
 
@@ -131,16 +130,18 @@ def test_a_batch_rewrites_only_its_shards_whose_number_may_change(spark, warehou
     assert rows_of(warehouse.read(table), "agent_id") == {(1,): 98, (2,): 1, (3,): 1}
 
 
-def test_a_growing_table_joins_only_its_small_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_FOLDERS", 4)
-    warehouse.append(NUMBERS, spark.range(-50_000, 0))
-    (large,) = warehouse.snapshot(NUMBERS).folders
-    for number in range(7):
-        batch = spark.range(number, number + 1)
-        warehouse.publish(sinks.add_to(warehouse.snapshot(NUMBERS), batch))
-    folders = warehouse.snapshot(NUMBERS).folders
-    assert folders[0] == large and len(folders) <= 4
-    assert values_of(warehouse.read(NUMBERS).where("id >= -1"), "id") == list(range(-1, 7))
+def test_a_batch_leaves_the_months_of_other_policies_alone(spark, warehouse, tmp_path):
+    def arrive(months: range, version: int) -> set[str]:
+        common = {"version_id": version, "agent_id": version, "changed_at": NOW}
+        records = [{"policy_id": m, "signed_at": NOW.replace(month=m)} | common for m in months]
+        versions = deliver(spark, tmp_path, POLICY_VERSIONS, records)
+        facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT).awaitTermination()
+        return set(warehouse.read(table).inputFiles())
+
+    table = facts.versioned_fact(POLICY_FACT)
+    first, second = arrive(range(1, 7), version=1), arrive(range(6, 8), version=2)
+    assert (len(first), len(first & second), len(second)) == (6, 5, 7)
+    assert rows_of(warehouse.read(table), "agent_id") == {(1,): 5, (2,): 2}
 
 
 def emitted(stream, mode: str, root: Path) -> list[tuple]:

@@ -1,6 +1,6 @@
 """Publishing tables, the two logs and the day archive."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -124,7 +124,7 @@ def test_a_strict_reader_notices_a_missing_column(spark, tmp_path):
 
 def test_the_latest_of_many_versions_is_found(spark, warehouse):
     for expected in range(1, 12):
-        assert warehouse.reserve("tickets", 1) == expected
+        warehouse.publish(counters={"tickets": expected})
         assert Warehouse(spark, warehouse.folder.path).counter("tickets") == expected
 
 
@@ -144,6 +144,21 @@ def test_audit_ids_are_unique_and_ordered_across_writers(spark, warehouse):
     ids, steps = zip(*audit_trail(warehouse, "log_id", "step_name"))
     assert len(set(ids)) == 49
     assert list(steps) == ["first"] * 8 + ["bulk"] * 40 + ["last"]
+    assert not warehouse.folder.exists("_published")
+
+
+def test_a_log_is_read_from_a_given_day_on(warehouse):
+    log, yesterday = AuditLog(warehouse), date.today() - timedelta(days=1)
+    log.record("P", "step", "SUCCESS")
+    assert [log.read(yesterday + timedelta(days=days)).count() for days in (0, 3)] == [1, 0]
+
+
+def test_compacting_leaves_one_folder_per_partition(spark, warehouse):
+    for bound in (1, 2):
+        warehouse.append(BY_SIGN, spark.range(-bound, bound))
+    warehouse.compact(BY_SIGN)
+    assert len(warehouse.snapshot(BY_SIGN).folders) == 2
+    assert values_of(warehouse.read(BY_SIGN), "id") == [-2, -1, -1, 0, 0, 1]
 
 
 def test_a_failure_is_audited_cut_to_length_and_names_its_step(warehouse):

@@ -6,7 +6,7 @@ import argparse
 import getpass
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +23,29 @@ from tideload.jobs.readiness import should_run
 from tideload.jobs.repair import repair_by_reload
 from tideload.jobs.requests import RequestQueue
 from tideload.jobs.staging import SourceStaging, clean_staging
+from tideload.operators import runs
 from tideload.operators.dictionary import describe_columns
 from tideload.plans.catalog import all_plans
 from tideload.sources.archive import DayArchive
-from tideload.sources.logs import AuditLog
-from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
+from tideload.sources.logs import AuditLog, follow_log
+from tideload.sources.schemas import CONTROL, OWNED_AUDIT_LOG, REQUEST_LOG, REQUESTS
 from tideload.sources.tables import ParquetTables
 from tideload.sources.warehouse import Warehouse
-from tideload.streaming.facts import follow_feed, serve_requests, versioned_fact
+from tideload.streaming.facts import HANDLED_REQUESTS, follow_feed, serve_requests, versioned_fact
 from tideload.streaming.monitoring import track_processes, track_readiness
 from tideload.streaming.sinks import UNTIL_CAUGHT_UP
-from tideload.streaming.staging import stage_changes, stage_parents
+from tideload.streaming.staging import change_staging, late_versions, stage_changes, stage_parents
 
 SOURCES = {source.name: source for source in insurance.NIGHTLY_LOAD.sources}
-FACT_TABLES = (insurance.POLICY_FACT.table, versioned_fact(insurance.POLICY_FACT))
-ATTACHABLE = {table.name: table for table in (CONTROL, REQUESTS, *FACT_TABLES)}
+FACTS = [fact.table for fact in insurance.WAREHOUSE_LOAD.facts]
+STREAM_TABLES = (
+    versioned_fact(insurance.POLICY_FACT),
+    change_staging(insurance.POLICY_FEED),
+    late_versions(insurance.POLICY_FEED),
+    HANDLED_REQUESTS,
+)
+TABLES = {table.name: table for table in (CONTROL, REQUESTS, *FACTS, *STREAM_TABLES)}
+REPORTS = {"runs": runs.run_history, "outages": runs.outages, "gaps": runs.coverage_gaps}
 STAGING_MODES = {
     "shared": KeyExtraction.replace_shared,
     "cumulative": KeyExtraction.accumulate_shared,
@@ -73,12 +81,13 @@ class Call:
 
     @cached_property
     def load(self) -> IncrementalLoad:
-        options = {"user": self.args.user, "served_only": self.args.served_only}
-        model = insurance.NIGHTLY_LOAD
-        if self.args.buckets:
-            model = model.bucketed(self.args.buckets)
+        model, options = insurance.WAREHOUSE_LOAD, self.load_options
         return IncrementalLoad(self.tables, self.warehouse, model, self.args.process, **options)
 
+    @property
+    def load_options(self) -> dict:
+        return {"user": self.args.user, "served_only": not self.args.complete_all}
+
     def _folder(self, option: str) -> str:
         if not getattr(self.args, option):
             raise SystemExit(f"this command needs --{option}")
@@ -87,7 +96,12 @@ class Call:
 
 def attach(call: Call) -> None:
     """Add existing parquet files to a warehouse table, without copying them."""
-    call.warehouse.attach(ATTACHABLE[call.args.table], call.args.path)
+    call.warehouse.attach(TABLES[call.args.table], call.args.path)
+
+
+def compact(call: Call) -> None:
+    """Write a table that has grown by many small loads anew, in few folders."""
+    call.warehouse.compact(TABLES[call.args.table])
 
 
 def configure(call: Call) -> None:
@@ -97,7 +111,7 @@ def configure(call: Call) -> None:
 
 
 def run(call: Call) -> None:
-    """Run the whole load once: open, extract, merge, close."""
+    """Run the whole load once: open, extract, merge both facts, close."""
     _print_run(call.load.run(call.now))
 
 
@@ -109,8 +123,8 @@ def backfill(call: Call) -> None:
 
 def batches(call: Call) -> None:
     """Run every batch under a mark of its own."""
-    model, user = insurance.NIGHTLY_LOAD, call.args.user
-    for report in run_batches(call.tables, call.warehouse, model, call.now, user=user).values():
+    model, options = insurance.WAREHOUSE_LOAD, call.load_options
+    for report in run_batches(call.tables, call.warehouse, model, call.now, **options).values():
         _print_run(report)
 
 
@@ -144,8 +158,8 @@ def abandon(call: Call) -> None:
 
 def restore_marks(call: Call) -> None:
     """Set every process's mark from the audit log."""
-    audit = AuditLog(call.warehouse).read()
-    ControlTable(call.warehouse, call.args.user).restore_marks(audit, call.now)
+    entries = AuditLog(call.warehouse).by_owner()
+    ControlTable(call.warehouse, call.args.user).restore_marks(entries, call.now)
 
 
 def repair(call: Call) -> None:
@@ -166,16 +180,17 @@ def stream(call: Call) -> None:
     tables, warehouse = call.tables, call.warehouse
     feed, fact, rule = insurance.POLICY_FEED, insurance.POLICY_FACT, insurance.MART_READINESS
     parent, child = insurance.CLAIM_SOURCE, insurance.ACTIVITIES_OF_CLAIM
-    start, followed, *arguments = {
-        "changes": (stage_changes, feed.table, warehouse, feed),
-        "parents": (stage_parents, child.table, tables, warehouse, parent, child),
-        "fact": (follow_feed, feed.table, warehouse, feed, fact),
-        "requests": (serve_requests, REQUESTS, tables, warehouse, fact),
-        "readiness": (track_readiness, insurance.COMPLETIONS, warehouse, rule),
-        "status": (track_processes, AUDIT_LOG, warehouse),
+    stores, completions, log = (tables, warehouse), insurance.COMPLETIONS, AuditLog(warehouse)
+    start, follow, *arguments = {
+        "changes": (stage_changes, partial(tables.stream, feed.table), warehouse, feed),
+        "parents": (stage_parents, partial(tables.stream, child.table), *stores, parent, child),
+        "fact": (follow_feed, partial(tables.stream, feed.table), warehouse, feed, fact),
+        "requests": (serve_requests, partial(follow_log, warehouse, REQUEST_LOG), *stores, fact),
+        "readiness": (track_readiness, partial(tables.stream, completions), warehouse, rule),
+        "status": (track_processes, log.follow_by_owner, warehouse),
     }[call.args.name]
     trigger = {"processingTime": call.args.every} if call.args.every else UNTIL_CAUGHT_UP
-    start(tables.stream(followed), *arguments, trigger=trigger).awaitTermination()
+    start(follow(), *arguments, trigger=trigger).awaitTermination()
 
 
 def stage_keys(call: Call) -> None:
@@ -225,11 +240,20 @@ def columns(call: Call) -> None:
     _deliver(call, report.where(own).drop("owner_name", "table_name"))
 
 
+def audit(call: Call) -> None:
+    """Report on the warehouse's own audit log: runs, outages, coverage gaps or steps' progress."""
+    log, args = AuditLog(call.warehouse), call.args
+    if args.report in REPORTS:
+        _deliver(call, REPORTS[args.report](log.by_owner(args.since)))
+    else:
+        _deliver(call, runs.step_progress(log.read(args.since)))
+
+
 def archive(call: Call) -> None:
     """Archive the audit log's finished days into one folder each."""
     entries = AuditLog(call.warehouse).read()
     finished = entries.where(F.col("run_timestamp").cast("date") < call.now.date())
-    days = DayArchive(call.spark, call.args.root, AUDIT_LOG, "run_timestamp")
+    days = DayArchive(call.spark, call.args.root, OWNED_AUDIT_LOG, "run_timestamp")
     report = days.add_missing_days(finished)
     print("created:", *report.created)
     print("skipped:", *report.skipped)
@@ -268,13 +292,16 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(argument, choices=SOURCES if argument == "source" else None)
         return own
 
-    for step in (run, backfill, open_run, extract, merge, close_run, repair):
+    for step in (run, backfill, batches, open_run, extract, merge, close_run, repair):
         own = command(step, "batch") if step is extract else command(step)
-        own.add_argument("--served-only", action="store_true", help="keep unserved requests")
-        own.add_argument("--buckets", type=int, help="store the fact in this many buckets")
-    for function in (batches, load_feed, abandon, restore_marks, unused):
+        own.add_argument("--complete-all", action="store_true", help="also unserved requests")
+    for function in (load_feed, abandon, restore_marks, unused):
         command(function)
-    command(attach, "path").add_argument("--table", choices=ATTACHABLE, required=True)
+    for own in (command(attach, "path"), command(compact)):
+        own.add_argument("--table", choices=TABLES, required=True)
+    reports = command(audit)
+    reports.add_argument("report", choices=[*REPORTS, "progress"])
+    reports.add_argument("--since", type=date.fromisoformat, default=date.min)
     own = command(configure)
     own.add_argument("--chunk-days", type=int, required=True, help="0: delta, -1: seeded")
     own.add_argument("--first-mark", type=datetime.fromisoformat)
@@ -290,8 +317,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(archive, "root")
     own = command(plan)
     own.add_argument("name", nargs="?", choices=all_plans(), metavar="name")
-    for each in (own, command(columns, "owner", "table")):
-        each.add_argument("--output", help=f"a new folder for all rows; else {SHOWN_ROWS} are shown")
+    for each in (own, reports, command(columns, "owner", "table")):
+        each.add_argument("--output", help=f"a folder for all rows; else {SHOWN_ROWS} are shown")
     return parser
 
 

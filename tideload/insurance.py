@@ -10,7 +10,7 @@ from tideload.jobs.incremental import LoadModel
 from tideload.operators.facts import ChangeFeed, Fact, Rollup
 from tideload.operators.quality import at_least, max_length, not_null, one_of
 from tideload.operators.readiness import ReadinessRule
-from tideload.sources.tables import Partitioning, Source, Table
+from tideload.sources.tables import Buckets, Partitioning, Source, Table
 
 _MONEY = "decimal(18,2)"
 _TIME = "timestamp_ntz"
@@ -124,7 +124,7 @@ CLAIM_SOURCE = Source("CLAIMS", CLAIMS, "claim_no", unique_key=True)
 
 ACTIVITIES_OF_CLAIM = Source("CLAIM_ACTIVITIES", CLAIM_ACTIVITIES, "claim_no")
 
-CLAIM_WITH_ACTIVITIES = replace(CLAIM_SOURCE, children=(ACTIVITIES_OF_CLAIM,))
+CLAIM_WITH_ACTIVITIES = replace(CLAIM_SOURCE, batch="BATCH_2", children=(ACTIVITIES_OF_CLAIM,))
 
 POLICY_HISTORY = Source("POLICIES", POLICY_VERSIONS, "policy_id")
 
@@ -135,17 +135,17 @@ KEY_SOURCES = (POLICY_SOURCE, CLAIM_SOURCE, ENROLMENT_SOURCE)
 
 # Facts, and the loads that keep them.
 
+SIGNED_MONTH = Partitioning(
+    "signed_month", "coalesce(date_format(CAST(signed_at AS DATE), 'yyyy-MM'), 'none')"
+)
+
 POLICY_FACT = Fact(
-    Table("policy_fact", _POLICY | _STAMPS),
+    Table("policy_fact", _POLICY | _STAMPS, SIGNED_MONTH, Buckets("policy_id")),
     POLICY_SOURCE,
     updatable=("premium", "policy_status", "agent_id"),
     totals=("premium",),
 )
 
-SIGNED_MONTH = Partitioning(
-    "signed_month", "coalesce(date_format(CAST(signed_at AS DATE), 'yyyy-MM'), 'none')"
-)
-
 MONTHLY_POLICY_FACT = replace(
     POLICY_FACT, table=Table("policy_fact_by_month", _POLICY | _STAMPS, SIGNED_MONTH)
 )
@@ -162,6 +162,7 @@ CLAIM_FACT = Fact(
             "amount_total": "decimal(38,2)",
             **_STAMPS,
         },
+        buckets=Buckets("claim_no"),
     ),
     CLAIM_WITH_ACTIVITIES,
     updatable=("policy_id", "claim_status", "reserve", "activity_count", "amount_total"),
@@ -175,6 +176,10 @@ CLAIM_FACT = Fact(
 
 NIGHTLY_LOAD = LoadModel((POLICY_SOURCE, ACTIVITY_SOURCE, HOLDER_SOURCE), (POLICY_FACT,))
 
+WAREHOUSE_LOAD = LoadModel(
+    (*NIGHTLY_LOAD.sources, CLAIM_WITH_ACTIVITIES), (POLICY_FACT, CLAIM_FACT)
+)
+
 POLICY_LOAD = NIGHTLY_LOAD.of_batch(POLICY_SOURCE.batch)
 
 # Targets of the append loader.

@@ -3,33 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tideload.operators.facts import Fact, staged_rows, touched_partitions, upsert_fact
-from tideload.operators.joins import Measured, store
+from tideload.operators.joins import FIELD_BYTES, Measured, narrow, store
 from tideload.operators.merge import INSERT, UPDATE
+from tideload.session import together
+from tideload.sources.layouts import read_buckets
 from tideload.sources.tables import TableReader
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse, retrying
 
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What a merge wrote.
+    """What a merge wrote, and the ``gains`` of the sums of the fact's ``totals``.
 
-    ``rows`` and ``totals`` cover the whole fact, or of a partitioned one the ``partitions`` that
-    were rewritten.
+    Of a fact with partitions but no buckets, ``partitions`` lists those that were rewritten.
     """
 
     draft: Draft
     inserted: int
     updated: int
-    rows: int
-    totals: Mapping[str, Decimal]
+    gains: Mapping[str, Decimal]
     partitions: tuple[Row, ...]
 
     @property
@@ -44,14 +45,44 @@ def draft_upserted(
     merge: Callable[[DataFrame, DataFrame, Measured | None], DataFrame],
     **metrics: Column,
 ) -> Draft:
-    """Write ``merge(rows, delta, keys)`` in place of a snapshot.
+    """Write what changes when ``merge(rows, delta, keys)`` takes the place of a snapshot.
 
-    A bucketed table is merged bucket by bucket and never shuffled, however large the delta.
+    Without keys nothing is written. Of a bucketed table, which is never shuffled, only the folders
+    that hold one of the delta's keys are rewritten. New keys go to new folders, so that history
+    which a load does not touch stays where it is. The ``metrics`` must be counts or sums.
     """
+    spark, table = delta.sparkSession, snapshot.table
+
+    def as_one(drafts: list[Draft]) -> Draft:
+        added = tuple(path for draft in drafts for path in draft.added)
+        removed = tuple(path for draft in drafts for path in draft.removed)
+        sums = {name: sum(d.metrics[name] or 0 for d in drafts) for name in ("rows", *metrics)}
+        return Draft(table.name, added, removed, snapshot.whole_table, sums)
+
+    if not keys.count:
+        return as_one([])
     if not snapshot.is_bucketed:
-        return snapshot.draft_replace(merge(snapshot.rows, delta, keys), **metrics)
-    merged = merge(snapshot.by_bucket(), snapshot.table.buckets.deal(delta), None)
-    return snapshot.draft_replace(merged, laid_out=True, **metrics)
+        whole = snapshot.resized(keys.count * len(table.columns) * FIELD_BYTES)
+        return as_one([whole.draft_replace(merge(whole.rows, delta, keys), **metrics)])
+
+    with read_buckets(spark, table, snapshot.folders) as stored:
+        homes = narrow(stored.select(*keys.rows.columns, "_folder"), keys)
+        placed = store(
+            table.buckets.deal(delta).join(homes, keys.rows.columns, "left"),
+            folders=F.collect_set("_folder"),
+            known=F.count("_folder"),
+        )
+        writes, numbers = [], placed.metrics["folders"]
+        if numbers:
+            touched = replace(snapshot, folders=tuple(snapshot.folders[n] for n in numbers))
+            old = stored.where(F.col("_folder").isin(numbers)).drop("_folder")
+            known = table.buckets.deal(placed.rows.where("_folder IS NOT NULL").drop("_folder"))
+            writes.append(partial(touched.draft_replace, merge(old, known, None), True, **metrics))
+        if placed.count > placed.metrics["known"]:
+            new = placed.rows.where("_folder IS NULL").drop("_folder")
+            inserted = merge(table.to_frame(spark, []), new, None)
+            writes.append(partial(snapshot.draft_extend, inserted, **metrics))
+        return as_one(together(spark, *writes))
 
 
 def draft_merge(
@@ -59,25 +90,33 @@ def draft_merge(
 ) -> MergeReport:
     """Write the fact with ``delta`` merged in; ``keys`` must include all of the delta's.
 
-    Of a partitioned fact only the partitions that change are read in full and written. The delta
-    is then read twice and must be a stored table, so that it cannot change in between.
+    A fact with partitions but no buckets keeps one folder for each, and those that change are
+    rewritten whole. The delta is then read twice and must be a stored table.
     """
+
+    def merge(rows: DataFrame, new: DataFrame, within: Measured | None) -> DataFrame:
+        earlier = {f"_earlier_{name}": F.col(name) for name in fact.totals}
+        return upsert_fact(rows.withColumns(earlier), new, fact, now, within)
+
+    def total(name: str) -> Column:
+        return F.expr(f"zeroifnull(sum(CAST({name} AS DECIMAL(27,2))))")
+
     snapshot, partitions = warehouse.snapshot(fact.table), ()
-    if fact.table.partitioning:
+    if _by_whole_partitions(fact):
         partitions = tuple(touched_partitions(snapshot.rows, delta, fact, keys).collect())
         snapshot = snapshot.partitions(row.partition for row in partitions)
     draft = draft_upserted(
         snapshot,
         delta,
         keys,
-        lambda rows, new, within: upsert_fact(rows, new, fact, now, within),
+        merge,
         inserted=F.expr(f"count_if(action = '{INSERT}')"),
         updated=F.expr(f"count_if(action = '{UPDATE}')"),
-        **{f"sum_{name}": F.expr(f"sum(CAST({name} AS DECIMAL(28,2)))") for name in fact.totals},
+        **{f"gain_{name}": total(name) - total(f"_earlier_{name}") for name in fact.totals},
     )
     seen = draft.metrics
-    totals = {name: seen[f"sum_{name}"] or Decimal(0) for name in fact.totals}
-    return MergeReport(draft, seen["inserted"], seen["updated"], seen["rows"], totals, partitions)
+    gains = {name: Decimal(seen[f"gain_{name}"]) for name in fact.totals}
+    return MergeReport(draft, seen["inserted"], seen["updated"], gains, partitions)
 
 
 def merge_keys(
@@ -85,7 +124,7 @@ def merge_keys(
 ) -> MergeReport:
     """Fetch the current source rows of ``keys`` and publish the merged fact, all or nothing."""
     delta = staged_rows(tables, fact, keys)
-    if fact.table.partitioning:
+    if _by_whole_partitions(fact):
         return merge_rows(warehouse, fact, delta, now)
     return _publish_merge(warehouse, fact, delta, keys, now)
 
@@ -96,6 +135,10 @@ def merge_rows(warehouse: Warehouse, fact: Fact, rows: DataFrame, now: datetime)
     return _publish_merge(warehouse, fact, delta.rows, delta.select(fact.key), now)
 
 
+def _by_whole_partitions(fact: Fact) -> bool:
+    return bool(fact.table.partitioning) and not fact.table.buckets
+
+
 def _publish_merge(
     warehouse: Warehouse, fact: Fact, delta: DataFrame, keys: Measured, now: datetime
 ) -> MergeReport:

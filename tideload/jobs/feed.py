@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tideload.functions.times import TimeWindow, moment
 from tideload.jobs.facts import MergeReport, draft_merge
@@ -49,6 +50,7 @@ class FeedLoad:
         """Publish the merged fact, and then the quarantined rows together with the new mark.
 
         A rerun after a stop in between merges the same versions again and quarantines none twice.
+        If the clock is behind the mark, nothing is read and the mark stays.
         """
         process, audit = Process(self.warehouse, self.process, self.user), AuditLog(self.warehouse)
         with audit.failures(self.process, OPEN_RUN):
@@ -58,20 +60,21 @@ class FeedLoad:
         with audit.failures(self.process, MERGE_FACT, window):
             versions = self.tables.read(self.feed.table)
             arrived = versions.where(window.contains(self.feed.committed_at))
-            valid, invalid = split_by_rules(arrived, self.rules)
+            valid, _ = split_by_rules(arrived, self.rules)
+            counted = arrived.observe(read := Observation(), F.expr("count(*) AS rows"))
+            _, invalid = split_by_rules(counted, self.rules)
             invalid = invalid.withColumn("quarantined_at", moment(now))
-            read, quarantined, merged = together(
+            quarantined, merged = together(
                 self.warehouse.spark,
-                arrived.count,
                 lambda: self.warehouse.draft_append(self.quarantine, invalid),
                 lambda: self._draft_merge(valid, now),
             )
             self.warehouse.publish(merged.draft)
-        audit.record(self.process, READ_FEED, SUCCESS, read, window)
+        audit.record(self.process, READ_FEED, SUCCESS, read.get["rows"], window)
         audit.record(self.process, QUARANTINE, SUCCESS, quarantined.metrics["rows"], window)
         audit.record(self.process, MERGE_FACT, COMPLETED, merged.affected, window)
 
-        process.advance(now, quarantined)
+        process.advance(now, quarantined, mark=max(now, window.extract_from))
         return merged
 
     def _draft_merge(self, versions: DataFrame, now: datetime) -> MergeReport:

@@ -16,27 +16,36 @@ from pyspark.sql import functions as F
 
 from tideload import __version__
 from tideload.functions.keys import NUMBER, key_kind
-from tideload.functions.times import OVERLAP, TimeWindow, moment
+from tideload.functions.times import OVERLAP, TimeWindow
 from tideload.jobs.facts import MergeReport, merge_keys
 from tideload.jobs.process import DEFAULT_USER, Process, Run
 from tideload.jobs.staging import SourceStaging, accumulate
 from tideload.operators.changes import keys_to_refresh
 from tideload.operators.facts import Fact
 from tideload.operators.joins import Measured
-from tideload.operators.requests import ROUTE, complete_requests, complete_served, routed_keys
+from tideload.operators.requests import (
+    ROUTE,
+    complete_requests,
+    complete_served,
+    made_by,
+    routed_keys,
+)
 from tideload.session import side_by_side
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import (
+    CLEAR_STAGING,
     COMPLETED,
     IN_PROGRESS,
     MERGE_FACT,
     OPEN_RUN,
     REQUESTS,
+    RUN_BATCH,
     SUCCESS,
     WARNING,
     extract_step,
+    name_partition,
 )
-from tideload.sources.tables import Buckets, Source, TableReader
+from tideload.sources.tables import Source, TableReader
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse
 
 # Extractions are audited under the name of their batch, and merges under this one.
@@ -65,14 +74,6 @@ class LoadModel:
     def batches(self) -> list[str]:
         return list(dict.fromkeys(source.batch for source in self.sources))
 
-    def bucketed(self, number: int) -> LoadModel:
-        """The same load with each fact stored in ``number`` buckets by its key."""
-        facts = (
-            replace(fact, table=replace(fact.table, buckets=Buckets(fact.key, number)))
-            for fact in self.facts
-        )
-        return LoadModel(self.sources, tuple(facts))
-
     def of_batch(self, batch: str) -> LoadModel:
         """One batch's sources, and the facts that they drive."""
         if batch not in self.batches:
@@ -94,11 +95,13 @@ class RunReport:
 class IncrementalLoad:
     """The load of one process, whose batches all share one window.
 
-    Closing completes all pending requests of the load's batches. With ``served_only`` it leaves
-    pending those that arrived after the opening or whose key was not staged; choose that if
-    requests can arrive while the load runs.
+    A run takes the pending requests made by its opening, or by ``requests_until`` if that is given,
+    and closing completes those whose key it staged. Without ``served_only`` it takes all and
+    completes all, served or not; that loses any request which arrives while the load runs.
     """
 
+    checks_clock = True
+
     def __init__(
         self,
         tables: TableReader,
@@ -108,7 +111,8 @@ class IncrementalLoad:
         *,
         user: str = DEFAULT_USER,
         overlap: timedelta = OVERLAP,
-        served_only: bool = False,
+        served_only: bool = True,
+        requests_until: datetime | None = None,
     ):
         self.tables = tables
         self.warehouse = warehouse
@@ -116,7 +120,8 @@ class IncrementalLoad:
         self.process = Process(warehouse, process, user)
         self.overlap = overlap
         self.served_only = served_only
-        self.audit = AuditLog(warehouse)
+        self.requests_until = requests_until
+        self.audit = AuditLog(warehouse, process)
         self._settled_queue: tuple[str, ...] = ()
 
     def staging(self, source: Source) -> SourceStaging:
@@ -143,8 +148,12 @@ class IncrementalLoad:
         """Freeze the window, store it with IN_PROGRESS, and empty staging unless it is seeded."""
         name, remark = self.process.name, f"tideload {__version__}"
         with self.audit.failures(name, OPEN_RUN):
-            run = self._begin(now)
+            run = self.process.open(now, self.overlap, self.checks_clock)
         self.audit.record(name, OPEN_RUN, IN_PROGRESS, window=run.window, message=remark)
+        if run.seeded:
+            self.audit.record(name, OPEN_RUN, WARNING, message=SEEDED_REMARK)
+        else:
+            self._prepare_staging(run)
         return run
 
     def load(self, run: Run, now: datetime) -> RunReport:
@@ -175,19 +184,22 @@ class IncrementalLoad:
         if run.seeded:
             self.audit.record(batch, SKIP_BATCH, COMPLETED, 0, run.window, SEEDED_REMARK)
             return {}
-        staged = {}
+        self.audit.record(batch, RUN_BATCH, IN_PROGRESS, window=run.window)
+        staged, total = {}, 0
         for source in self.model.of_batch(batch).sources:
             with self.audit.failures(batch, extract_step(source), run.window):
-                keys = self.staging(source).replace(self._keys(source, run), run.window.extract_to)
-            self.audit.record(batch, extract_step(source), SUCCESS, keys.count, run.window)
-            staged[source.name] = keys
-        return staged
+                count, staged[source.name] = self._stage(source, run)
+            self.audit.record(batch, extract_step(source), SUCCESS, count, run.window)
+            total += count
+        self.audit.record(batch, RUN_BATCH, COMPLETED, total, run.window)
+        return {name: keys for name, keys in staged.items() if keys}
 
     def merge(
         self, fact: Fact, now: datetime, run: Run | None = None, keys: Measured | None = None
     ) -> MergeReport:
         """Upsert the current source rows of the staged keys into a fact."""
         run = run or self._active_run(FACT_LOADER, MERGE_FACT)
+        self.audit.record(FACT_LOADER, MERGE_FACT, IN_PROGRESS, 0, run.window, fact.table.name)
         with self.audit.failures(FACT_LOADER, MERGE_FACT, run.window):
             keys = keys or self.staging(fact.source).keys()
             report = merge_keys(self.tables, self.warehouse, fact, keys, now)
@@ -200,15 +212,17 @@ class IncrementalLoad:
         """Move the mark, set COMPLETED and complete the requests, all at once; return the mark."""
         return self.process.close(now, self._draft_completed_requests)
 
-    def _begin(self, now: datetime) -> Run:
-        run = self.process.open(now, self.overlap)
-        if run.seeded:
-            self.audit.record(self.process.name, OPEN_RUN, WARNING, message=SEEDED_REMARK)
-        else:
+    def _prepare_staging(self, run: Run) -> None:
+        with self.audit.failures(self.process.name, CLEAR_STAGING, run.window):
             tables = (self.staging(source).table for source in self.model.sources)
             snapshots = map(self.warehouse.snapshot, tables)
             self.warehouse.publish(*(snapshot.draft_clear() for snapshot in snapshots))
-        return run
+        self.audit.record(self.process.name, CLEAR_STAGING, SUCCESS, window=run.window)
+
+    def _stage(self, source: Source, run: Run) -> tuple[int, Measured | None]:
+        """How many keys were taken, and all that staging now holds if that is known."""
+        keys = self.staging(source).replace(self._keys(source, run), run.window.extract_to)
+        return keys.count, keys
 
     def _active_run(self, audited_as: str, step: str) -> Run:
         with self.audit.failures(audited_as, step):
@@ -217,13 +231,14 @@ class IncrementalLoad:
     def _keys(self, source: Source, run: Run) -> DataFrame:
         queue = self._open_queue().rows
         if self.served_only:
-            queue = queue.where(F.col("requested_at") <= moment(run.opened_at))
+            queue = made_by(queue, self.requests_until or run.opened_at)
         return keys_to_refresh(self.tables, source, run.window, queue)
 
     def _open_queue(self) -> Snapshot:
-        """The queue; or none of it while it is as this load's last close left it, with none due."""
-        queue = self.warehouse.snapshot(REQUESTS)
-        return replace(queue, folders=()) if queue.folders == self._settled_queue else queue
+        """The batches' part of the queue; nothing while it is as a close left it with none due."""
+        own = map(name_partition, self.model.batches)
+        queue = self.warehouse.snapshot(REQUESTS).partitions(own)
+        return replace(queue, folders=()) if {*queue.folders} <= {*self._settled_queue} else queue
 
     def _draft_completed_requests(self) -> Draft:
         queue = self._open_queue()
@@ -240,29 +255,26 @@ class IncrementalLoad:
         )
         nothing = queue.rows.select(*ROUTE).where(F.lit(False))
         served = reduce(DataFrame.unionByName, staged, nothing).distinct()
-        opened_at = self.process.active_run().opened_at
-        return queue.draft_replace(complete_served(queue.rows, served, opened_at))
+        until = self.requests_until or self.process.row().updated_at
+        return queue.draft_replace(complete_served(queue.rows, served, until))
 
 
 class BatchLoad(IncrementalLoad):
     """The load of one batch under a mark and a chunk size of its own; ``process`` is its name.
 
-    Its staging is never emptied but accumulates. It has no seeded mode and no clock check.
+    Its staging is never emptied but accumulates, and the facts load all of it.
     """
 
-    def extract(self, batch: str, run: Run | None = None) -> dict[str, Measured]:
-        """Merge the changed and requested keys into staging, all of which the facts then load."""
-        run = run or self._active_run(batch, READ_WINDOW)
-        for source in self.model.of_batch(batch).sources:
-            with self.audit.failures(batch, extract_step(source), run.window):
-                table, keys = self.staging(source).table, self._keys(source, run)
-                merged = accumulate(self.warehouse, table, keys, run.window.extract_to)
-                self.warehouse.publish(merged.draft)
-            self.audit.record(batch, extract_step(source), SUCCESS, merged.keys, run.window)
-        return {}
-
-    def _begin(self, now: datetime) -> Run:
-        return self.process.open(now, self.overlap, guarded=False)
+    checks_clock = False
+
+    def _prepare_staging(self, run: Run) -> None:
+        pass
+
+    def _stage(self, source: Source, run: Run) -> tuple[int, Measured | None]:
+        table, keys = self.staging(source).table, self._keys(source, run)
+        merged = accumulate(self.warehouse, table, keys, run.window.extract_to)
+        self.warehouse.publish(merged.draft)
+        return merged.keys, None
 
 
 def run_batches(

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tideload import errors
 from tideload.errors import LoadError
-from tideload.functions.times import OVERLAP, TimeWindow
-from tideload.operators.control import DELTA_CHUNK, SEEDED_CHUNK, SEEDED_STEP
+from tideload.functions.times import OVERLAP, TimeWindow, moment
+from tideload.operators.control import (
+    DELTA_CHUNK,
+    SEEDED_CHUNK,
+    close_runs,
+    open_runs,
+    stamp_updates,
+)
 from tideload.session import together
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import CLOSE_RUN, COMPLETED, CONTROL, IN_PROGRESS, OPEN_RUN, WARNING
-from tideload.sources.warehouse import Draft, Snapshot, Warehouse
+from tideload.sources.warehouse import Draft, Warehouse
 
 DEFAULT_USER = "loader"
 
 RESUMED_REMARK = "The previous run did not complete; resuming from the last committed mark."
 CLOSED_REMARK = "Mark moved to "
 
-# How many processes keep their row in a file of its own before these are folded back.
-MAX_OWN_FILES = 24
-_OWN_FILE = "own-row"
+REFUSALS = {
+    errors.MISSING_WATERMARK: "has no control row",
+    errors.DUPLICATE_WATERMARK: "has more than one control row",
+    errors.NO_ACTIVE_RUN: "has no run in progress",
+    errors.CLOCK_BEHIND: "would get a ceiling that is not after its mark",
+    errors.INVALID_CLOSE: "has no open run with a ceiling",
+}
 
 
 @dataclass(frozen=True)
@@ -50,17 +60,14 @@ class ControlRow:
     updated_at: datetime | None = None
     updated_by: str | None = None
 
+    @classmethod
+    def of(cls, row: Row) -> ControlRow:
+        return cls(*(row[name] for name in CONTROL.columns))
+
     @property
     def seeded(self) -> bool:
         return self.chunk_days == SEEDED_CHUNK
 
-    def chunk_ceiling(self, now: datetime) -> datetime:
-        """Now, or the end of the next chunk if that is earlier."""
-        if self.chunk_days == DELTA_CHUNK or self.chunk_days > (now - self.last_success_run).days:
-            return now
-        days = max(self.chunk_days, 1 - self.last_success_run.toordinal())
-        return self.last_success_run + timedelta(days=days)
-
     def run(self, overlap: timedelta) -> Run:
         window = TimeWindow.since(self.last_success_run, self.target_run, overlap)
         return Run(window, self.updated_at, self.seeded)
@@ -68,25 +75,29 @@ class ControlRow:
 
 def find_process(control: DataFrame, name: str) -> ControlRow | None:
     """The control row of one process, if it has one."""
-    rows = control.where(F.col("process_name") == name).take(2)
-    if len(rows) > 1:
-        raise LoadError(errors.DUPLICATE_WATERMARK, f"{name} has more than one control row")
-    return ControlRow(**rows[0].asDict()) if rows else None
+    rows = control.where(_is_named(name)).take(2)
+    return ControlRow.of(_accepted(rows, name)) if rows else None
 
 
 def delta_window(
     control: DataFrame, name: str, now: datetime, overlap: timedelta = OVERLAP
 ) -> TimeWindow:
     """Everything a process has yet to load, whatever its mode."""
-    row = _required(find_process(control, name), name)
+    row = _accepted(control.where(_is_named(name)).take(2), name)
     return TimeWindow.since(row.last_success_run, now, overlap)
 
 
+def next_run(control: DataFrame, name: str, now: datetime, overlap: timedelta = OVERLAP) -> Run:
+    """The run that opening would give a process, or its refusal. Nothing is stored."""
+    opened = open_runs(control.where(_is_named(name)), now, DEFAULT_USER)
+    return ControlRow.of(_accepted(opened.take(2), name)).run(overlap)
+
+
 class Process:
     """Reads and changes the control row called ``name``, stamping changes with ``user``.
 
-    The first change has Spark rewrite the table without this row, which moves to a small file of
-    its own. Later changes replace only that file, however many processes there are.
+    A change applies the operators for all processes to this one row. The outcome is observed while
+    Spark writes the table's next state, which is published only if the change was not refused.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, user: str = DEFAULT_USER):
@@ -94,138 +105,125 @@ class Process:
         self.name = name
         self.user = user
         self.audit = AuditLog(warehouse)
-        self._label = f"{hashlib.sha256(name.encode()).hexdigest()}-{_OWN_FILE}"
         self._last_read: tuple[tuple[str, ...], ControlRow | None] = ((), None)
 
     def find(self) -> ControlRow | None:
         """The stored row, or None."""
-        return self._read(self.warehouse.snapshot(CONTROL))
+        snapshot, (folders, row) = self.warehouse.snapshot(CONTROL), self._last_read
+        if folders != snapshot.folders:
+            row = find_process(snapshot.rows, self.name)
+            self._last_read = snapshot.folders, row
+        return row
 
     def row(self) -> ControlRow:
         """The stored row, or MISSING_WATERMARK."""
-        return _required(self.find(), self.name)
+        if row := self.find():
+            return row
+        raise _refusal(errors.MISSING_WATERMARK, self.name)
 
     def active_run(self, overlap: timedelta = OVERLAP) -> Run:
         """The run in progress, or NO_ACTIVE_RUN. The clock plays no part in its window."""
         row = self.find()
         if row is None or row.process_status != IN_PROGRESS:
-            raise LoadError(errors.NO_ACTIVE_RUN, f"{self.name} has no run in progress")
+            raise _refusal(errors.NO_ACTIVE_RUN, self.name)
         return row.run(overlap)
 
     def open(self, now: datetime, overlap: timedelta = OVERLAP, guarded: bool = True) -> Run:
         """Store a new ceiling and IN_PROGRESS, with a warning if the last run did not complete.
 
-        A ceiling that is not after the mark is refused. Without ``guarded`` there is neither
-        that check nor a seeded mode.
+        If ``guarded``, a ceiling that is not after the mark is refused.
         """
-
-        def opened(row: ControlRow) -> ControlRow:
-            mark = row.last_success_run
-            ceiling = mark + SEEDED_STEP if guarded and row.seeded else row.chunk_ceiling(now)
-            if guarded and ceiling <= mark:
-                raise LoadError(errors.CLOCK_BEHIND, f"{ceiling} is not after the mark {mark}")
-            return replace(row, target_run=ceiling, process_status=IN_PROGRESS)
-
-        if self.row().process_status != COMPLETED:
+        own = _is_named(self.name)
+        opened = self._change(lambda rows: open_runs(rows, now, self.user, own, guarded))
+        if opened.resumed:
             self.audit.record(self.name, OPEN_RUN, WARNING, message=RESUMED_REMARK)
-        run = self._change(opened, now).run(overlap)
-        return run if guarded else replace(run, seeded=False)
+        return ControlRow.of(opened).run(overlap)
 
     def close(self, now: datetime, *together_with: Callable[[], Draft]) -> datetime:
         """Move the mark to the frozen ceiling, audit that, and return the mark.
 
         The drafts that ``together_with`` write become visible at the same moment, or not at all.
         """
+        own = _is_named(self.name)
+        return self._move_mark(lambda rows: close_runs(rows, now, self.user, own), together_with)
 
-        def closed(row: ControlRow) -> ControlRow:
-            if row.process_status != IN_PROGRESS or row.target_run is None:
-                raise LoadError(errors.INVALID_CLOSE, f"{self.name} has no open run with a ceiling")
-            return replace(row, last_success_run=row.target_run, process_status=COMPLETED)
+    def advance(self, now: datetime, *together_with: Draft, mark: datetime | None = None) -> None:
+        """Like :meth:`close`, but straight to ``mark`` or else to now, adding a missing row."""
 
-        return self._move_mark(closed, now, together_with)
+        def advanced(rows: DataFrame) -> DataFrame:
+            return self._set(self._registered(rows, now), now, last_success_run=moment(mark or now))
 
-    def advance(self, now: datetime, *together_with: Draft) -> None:
-        """Like :meth:`close`, but straight to ``now``, and adding the row if it is missing."""
-        drafts = [lambda draft=draft: draft for draft in together_with]
-        new_row = ControlRow(self.name, now)
-        self._move_mark(lambda row: replace(row, last_success_run=now), now, drafts, new_row)
+        self._move_mark(advanced, [lambda draft=draft: draft for draft in together_with])
 
     def abandon(self, now: datetime) -> None:
         """End an open run without moving the mark, so that the next run covers its window."""
-        self._change(lambda row: replace(row, target_run=None, process_status=COMPLETED), now)
+        values = {"target_run": moment(None), "process_status": F.lit(COMPLETED)}
+        self._change(lambda rows: self._set(rows, now, **values))
 
     def configure(self, chunk_days: int, now: datetime, first_mark: datetime | None = None) -> None:
         """Choose the mode: 0 for delta, -1 for seeded, or the days of a backfill chunk.
 
         Given a ``first_mark``, a process without a control row is registered with it.
         """
+
+        def configured(rows: DataFrame) -> DataFrame:
+            rows = self._registered(rows, first_mark) if first_mark else rows
+            return self._set(rows, now, chunk_days=F.lit(chunk_days))
+
         if chunk_days < SEEDED_CHUNK:
             raise ValueError(f"{chunk_days} is neither a chunk size nor a mode")
-        stored, new_row = self.find(), first_mark and ControlRow(self.name, first_mark)
+        stored = self.find()
         if stored is None or stored.chunk_days != chunk_days:
-            self._change(lambda row: replace(row, chunk_days=chunk_days), now, (), new_row)
+            self._change(configured)
+
+    def _set(self, rows: DataFrame, now: datetime, **values: Column) -> DataFrame:
+        return stamp_updates(rows, _is_named(self.name), now, self.user, **values)
+
+    def _registered(self, rows: DataFrame, mark: datetime) -> DataFrame:
+        if self.find():
+            return rows
+        new_row = asdict(ControlRow(self.name, mark))
+        return rows.union(CONTROL.to_frame(rows.sparkSession, [new_row]))
 
     def _move_mark(
-        self,
-        change: Callable[[ControlRow], ControlRow],
-        now: datetime,
-        together_with: Sequence[Callable[[], Draft]],
-        if_missing: ControlRow | None = None,
+        self, change: Callable[[DataFrame], DataFrame], together_with: Sequence[Callable[[], Draft]]
     ) -> datetime:
         with self.audit.failures(self.name, CLOSE_RUN):
-            mark = self._change(change, now, together_with, if_missing).last_success_run
+            mark = self._change(change, together_with).last_success_run
         self.audit.record(self.name, CLOSE_RUN, COMPLETED, message=f"{CLOSED_REMARK}{mark}")
         return mark
 
     def _change(
         self,
-        change: Callable[[ControlRow], ControlRow],
-        now: datetime,
+        change: Callable[[DataFrame], DataFrame],
         together_with: Sequence[Callable[[], Draft]] = (),
-        if_missing: ControlRow | None = None,
-    ) -> ControlRow:
-        def attempt() -> ControlRow:
+    ) -> Row:
+        def attempt() -> Row:
             snapshot = self.warehouse.snapshot(CONTROL)
-            stored = self._read(snapshot)
-            row = change(_required(stored or if_missing, self.name))
-            row = replace(row, updated_at=now, updated_by=self.user)
-            drafts = together(
-                self.warehouse.spark, lambda: self._draft(snapshot, stored, row), *together_with
-            )
-            self.warehouse.publish(*drafts)
+            changed = change(snapshot.rows)
+            own = F.when(_is_named(self.name), F.struct(*changed.columns))
+            write = partial(snapshot.draft_replace, changed, own=F.max(own), copies=F.count(own))
+            draft, *others = together(self.warehouse.spark, write, *together_with)
+            row = _accepted([draft.metrics["own"]] * min(draft.metrics["copies"], 2), self.name)
+            self.warehouse.publish(draft, *others)
+            self._last_read = draft.added, ControlRow.of(row)
             return row
 
         return self.warehouse.taking_turns(attempt)
 
-    def _read(self, snapshot: Snapshot) -> ControlRow | None:
-        folders, row = self._last_read
-        if folders != snapshot.folders:
-            if own_file := _files_labelled(snapshot, self._label):
-                row = ControlRow(**self.warehouse.read_record(*own_file))
-            else:
-                row = find_process(snapshot.rows, self.name)
-            self._last_read = snapshot.folders, row
-        return row
 
-    def _draft(self, snapshot: Snapshot, stored: ControlRow | None, row: ControlRow) -> Draft:
-        own_file = _files_labelled(snapshot, self._label)
-        if stored and not own_file:
-            of_others = _files_labelled(snapshot, _OWN_FILE)
-            if len(of_others) < MAX_OWN_FILES:
-                shared = tuple(path for path in snapshot.folders if path not in of_others)
-                snapshot = replace(snapshot, folders=shared)
-            draft = snapshot.draft_replace(snapshot.rows.where(F.col("process_name") != self.name))
-        else:
-            draft = replace(snapshot, folders=own_file).draft_clear()
-        written = self.warehouse.write_record(CONTROL, asdict(row), self._label)
-        return replace(draft, added=(*draft.added, written))
+def _is_named(name: str) -> Column:
+    return F.col("process_name") == name
 
 
-def _files_labelled(snapshot: Snapshot, label: str) -> tuple[str, ...]:
-    return tuple(path for path in snapshot.folders if path.endswith(f"{label}.parquet"))
+def _accepted(rows: Sequence[Row], name: str) -> Row:
+    """A process's only row, unless that has an ``error``."""
+    if len(rows) != 1:
+        raise _refusal(errors.DUPLICATE_WATERMARK if rows else errors.MISSING_WATERMARK, name)
+    if code := rows[0].asDict().get("error"):
+        raise _refusal(code, name)
+    return rows[0]
 
 
-def _required(row: ControlRow | None, name: str) -> ControlRow:
-    if row is None:
-        raise LoadError(errors.MISSING_WATERMARK, f"{name} has no control row")
-    return row
+def _refusal(code: str, name: str) -> LoadError:
+    return LoadError(code, f"{name} {REFUSALS[code]}")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from tideload.operators import requests as operators
 from tideload.session import together
-from tideload.sources.schemas import REJECTED_REQUESTS, REQUESTS
+from tideload.sources.logs import log_rows
+from tideload.sources.schemas import REJECTED_REQUESTS, REQUEST_LOG, REQUESTS
 from tideload.sources.tables import Source
 from tideload.sources.warehouse import Warehouse
 
@@ -37,7 +38,11 @@ class RequestQueue:
         return self.submit(operators.new_requests(keys, source, now, user))
 
     def submit(self, requests: DataFrame) -> Enqueued:
-        """Append whole requests, at most one per key; the refused go to ``REJECTED_REQUESTS``."""
+        """Append whole requests, at most one per key; the refused go to ``REJECTED_REQUESTS``.
+
+        The accepted are then announced in ``REQUEST_LOG``. Should that fail, they are still in the
+        queue for the next run.
+        """
         warehouse = self.warehouse
 
         def attempt() -> Enqueued:
@@ -51,7 +56,9 @@ class RequestQueue:
             warehouse.publish(*drafts)
             return Enqueued(*(warehouse.read_folders(REQUESTS, draft.added) for draft in drafts))
 
-        return warehouse.taking_turns(attempt)
+        enqueued = warehouse.taking_turns(attempt)
+        log_rows(warehouse, REQUEST_LOG, enqueued.accepted)
+        return enqueued
 
     def complete(self, batches: Sequence[str] | None = None) -> None:
         """Complete every pending request of the given batches, or of all."""

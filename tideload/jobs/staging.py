@@ -15,7 +15,7 @@ from tideload.operators.control import active_run_counts
 from tideload.operators.joins import Measured, measure, size_metrics, store
 from tideload.operators.merge import INSERT, restamp
 from tideload.sources.logs import AuditLog
-from tideload.sources.schemas import COMPLETED, CONTROL, STAGING_PREFIX
+from tideload.sources.schemas import COMPLETED, CONTROL, STAGING_PREFIX, name_partition
 from tideload.sources.tables import Source, Table
 from tideload.sources.warehouse import Draft, Warehouse
 
@@ -75,12 +75,22 @@ class SourceStaging:
 def accumulate(
     warehouse: Warehouse, table: Table, keys: DataFrame, at: datetime | None
 ) -> Accumulated:
-    """Draft a staging table with distinct ``keys`` added, or restamped where it has them."""
+    """Draft a staging table with distinct ``keys`` added, or restamped where it has them.
+
+    Of a table that sources share, only the partitions of those with keys are read and written.
+    """
     snapshot = warehouse.snapshot(table)
     if not snapshot.folders:
         draft = snapshot.draft_replace(keys.withColumn("extracted_at", moment(at)))
         return Accumulated(draft, draft.metrics["rows"], draft.metrics["rows"])
-    measured, inserted = store(keys), F.count_if(F.col("action") == INSERT)
+    if table.partitioning:
+        measured = store(keys, sources=F.collect_set("table_source"))
+        snapshot = snapshot.partitions(map(name_partition, measured.metrics["sources"]))
+    else:
+        measured = store(keys)
+    if not measured.count:
+        return Accumulated(Draft(table.name), 0, 0)
+    inserted = F.count_if(F.col("action") == INSERT)
     draft = snapshot.draft_replace(restamp(snapshot.rows, measured, at), inserted=inserted)
     return Accumulated(draft, measured.count, draft.metrics["inserted"])
 

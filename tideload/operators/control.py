@@ -83,31 +83,36 @@ def read_watermarks(processes: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def open_runs(control: DataFrame, now: datetime, user: str) -> DataFrame:
+def open_runs(
+    control: DataFrame, now: datetime, user: str, only: Column | bool = True, guarded: bool = True
+) -> DataFrame:
     """Freeze a new ceiling for every process, adding ``run_mode``, ``resumed`` and ``error``.
 
-    A ceiling that is not after the mark is refused as CLOCK_BEHIND.
+    If ``guarded``, a ceiling that is not after the mark is refused as CLOCK_BEHIND. The stored
+    columns change ``only`` on the rows so chosen.
     """
     ceiling = run_ceiling(now)
     checked = control.withColumns(
         {
             "run_mode": run_mode(),
             "resumed": F.col("process_status") != COMPLETED,
-            "error": F.when(ceiling <= _mark(), errors.CLOCK_BEHIND),
+            "error": F.when((ceiling <= _mark()) & guarded, errors.CLOCK_BEHIND),
         }
     )
-    opens = F.col("error").isNull()
+    opens = F.col("error").isNull() & only
     return stamp_updates(
         checked, opens, now, user, target_run=ceiling, process_status=F.lit(IN_PROGRESS)
     )
 
 
-def close_runs(control: DataFrame, now: datetime, user: str) -> DataFrame:
+def close_runs(
+    control: DataFrame, now: datetime, user: str, only: Column | bool = True
+) -> DataFrame:
     """Move the mark of every open run to its ceiling; any other process gets INVALID_CLOSE."""
     closes = _in_progress() & F.col("target_run").isNotNull()
     return stamp_updates(
         control.withColumn("error", F.when(~closes, errors.INVALID_CLOSE)),
-        closes,
+        closes & only,
         now,
         user,
         last_success_run=F.col("target_run"),

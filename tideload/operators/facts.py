@@ -17,6 +17,7 @@ from tideload.sources.tables import Source, Table, TableReader
 STAMPS = ("inserted_at", "updated_at")
 
 GONE = "GONE"
+KEPT = "KEPT"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Fact:
 
     Its columns are the source's columns of the same name, the ``rollups``, and the two stamps
     ``inserted_at`` and ``updated_at``. A load overwrites only the ``updatable`` ones; the others
-    keep the value they were inserted with. Each merge reports the sums of ``totals``.
+    keep the value they were inserted with. Each merge reports what it adds to the ``totals``.
     """
 
     table: Table
@@ -154,6 +155,16 @@ def merge_outcomes(
     )
 
 
+def with_actions(
+    after: DataFrame, before: DataFrame, source_rows: DataFrame, fact: Fact, keys: Measured
+) -> DataFrame:
+    """A whole fact after a merge of ``keys``, with each row's action: INSERT, UPDATE or KEPT."""
+    merged = rows_of_keys(source_rows.select(fact.key), fact.source, keys)
+    known = narrow(before.selectExpr(fact.key, f"'{UPDATE}' AS action"), keys)
+    actions = merged.join(known, fact.key, "left").fillna({"action": INSERT})
+    return after.join(actions, fact.key, "left").fillna({"action": KEPT})
+
+
 def latest_versions(versions: DataFrame, feed: ChangeFeed, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each key's last version. Every task keeps one candidate per key."""
     latest = F.max_by(F.struct(*columns), F.struct(*feed.order)).alias("latest")

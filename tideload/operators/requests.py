@@ -39,6 +39,11 @@ def split_requests(requests: DataFrame, queue: DataFrame) -> tuple[DataFrame, Da
     return accepted, requests.join(queue, REQUEST_KEY, "left_semi")
 
 
+def made_by(queue: DataFrame, at: datetime) -> DataFrame:
+    """The requests made at or before a moment."""
+    return queue.where(F.col("requested_at") <= moment(at))
+
+
 def status_after_close(batches: Sequence[str] | None = None) -> Column:
     """A request's status once the given batches, or all, have closed."""
     return _completed_if(F.lit(True) if batches is None else F.col("batch_name").isin(*batches))

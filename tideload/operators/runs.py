@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tideload.operators.joins import lookup, store
 from tideload.operators.ordered import Reach, Running, running
 from tideload.sources.schemas import (
+    CLEAR_STAGING,
     CLOSE_RUN,
     COMPLETED,
     FAILED,
     IN_PROGRESS,
     MERGE_FACT,
     OPEN_RUN,
+    RUN_BATCH,
     SUCCESS,
     WARNING,
 )
@@ -86,6 +88,37 @@ def run_history(audit: DataFrame) -> DataFrame:
     )
 
 
+def step_progress(audit: DataFrame) -> DataFrame:
+    """Per ``owner`` and ``attempt``, each ``step`` that began, and whether it ``finished``.
+
+    After a kill, the unfinished steps are those that were running. A step's ``rows_processed`` is
+    known once it has finished; the fact load has when all its merges have.
+    """
+    opening = F.when(is_opening(), F.struct("log_id", "extract_from", "extract_to"))
+    placed = running(
+        audit,
+        ["owner"],
+        ["log_id"],
+        attempt=Running("sum", is_opening().cast("int"), Reach.THROUGH),
+        run=Running("max", opening, Reach.THROUGH),
+    )
+    name, status = F.col("step_name"), F.col("status")
+    step = F.when(name.isin(RUN_BATCH, MERGE_FACT), F.col("process_name"))
+    step = step.when(name.isin(CLEAR_STAGING, CLOSE_RUN), F.translate(name, " ", "_"))
+    ends, starts = F.count_if(status.isin(SUCCESS, COMPLETED)), F.count_if(status == IN_PROGRESS)
+    finished = ends >= F.greatest(starts, F.lit(1))
+    return (
+        placed.where(step.isNotNull() & (F.col("attempt") > 0))
+        .groupBy("owner", F.col("attempt").cast("int").alias("attempt"), step.alias("step"))
+        .agg(
+            finished.alias("finished"),
+            F.when(finished, F.sum("rows_processed")).alias("rows_processed"),
+            F.max("run.extract_from").alias("extract_from"),
+            F.max("run.extract_to").alias("extract_to"),
+        )
+    )
+
+
 def outages(audit: DataFrame) -> DataFrame:
     """One row per series of failures with no close in between, and the close that ended it."""
     close = F.when(is_close(), F.struct("log_id", "run_timestamp"))

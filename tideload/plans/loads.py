@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tideload.insurance import (
     WEEKLY_CATCHUP,
 )
 from tideload.jobs.incremental import IncrementalLoad, run_batches
+from tideload.jobs.process import Process
 from tideload.jobs.repair import repair_by_reload
 from tideload.jobs.staging import SourceStaging
 from tideload.operators.control import DELTA_CHUNK, SEEDED_CHUNK
@@ -30,13 +32,16 @@ from tideload.plans.workspace import (
     OPERATOR,
     left_in_staging,
     restore_source_staging,
+    whole_queue_load,
     workspace,
 )
-from tideload.session import parallelism, side_by_side, together
+from tideload.session import side_by_side, together
 from tideload.sources.schemas import CONTROL, REQUESTS
 from tideload.sources.tables import Table
 from tideload.sources.warehouse import Warehouse
 
+NIGHTS = [NOW + timedelta(days=days) for days in (-2, -1, 0, 1)]
+
 BACKFILL_CHUNK_DAYS = 180
 
 BACKFILL_REPORT = Table(
@@ -54,15 +59,9 @@ BACKFILL_REPORT = Table(
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the nightly load of all three batches, and return the policy fact afterwards.
-
-    Any negative chunk size in the given control table is taken to mean seeded mode.
-    """
+    """Run the nightly load of all three batches, and return the policy fact afterwards."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
-    load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
-    if (row := load.process.find()) and row.chunk_days < 0:
-        load.process.configure(SEEDED_CHUNK, NOW)
-    load.run(NOW)
+    whole_queue_load(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN).run(NOW)
     return warehouse.read(POLICY_FACT.table)
 
 
@@ -73,33 +72,46 @@ def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     which moves their ``updated_at`` and nothing else.
     """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
-    night = IncrementalLoad(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
+    night = whole_queue_load(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
     night.process.configure(DELTA_CHUNK, NOW)
     night.load(night.open(NOW), NOW)
 
     reopened = Warehouse(spark, warehouse.folder.path)
-    IncrementalLoad(tables, reopened, POLICY_LOAD, DELTA_MAIN).run(NEXT_MORNING)
+    whole_queue_load(tables, reopened, POLICY_LOAD, DELTA_MAIN).run(NEXT_MORNING)
     return reopened.read(POLICY_FACT.table)
 
 
 def bucketed_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The policy fact after two loads in the layout meant for very large facts.
+    """The policy fact after two loads, of which the first brings it into its layout.
 
-    The night's load writes the fact in buckets by policy. From then on, here in the morning,
-    a load shuffles only its delta.
+    The night's load writes the attached files anew, by month and in buckets. From then on, here in
+    the morning, a load shuffles only its delta and rewrites only the folders that this touches.
     """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
-    load = IncrementalLoad(tables, warehouse, POLICY_LOAD.bucketed(parallelism(spark)), DELTA_MAIN)
+    load = whole_queue_load(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
     load.process.configure(DELTA_CHUNK, NOW)
     load.run(NOW)
     load.run(NEXT_MORNING)
     return warehouse.read(POLICY_FACT.table)
 
 
+def consecutive_nightly_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The policy fact after four nights in a row, each knowing only what the one before stored.
+
+    A night serves the requests made by then, and leaves later ones to the nights that follow.
+    """
+    tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
+    Process(warehouse, DELTA_MAIN).configure(DELTA_CHUNK, NIGHTS[0])
+    for night in NIGHTS:
+        reopened = Warehouse(spark, warehouse.folder.path)
+        IncrementalLoad(tables, reopened, POLICY_LOAD, DELTA_MAIN).run(night)
+    return warehouse.read(POLICY_FACT.table)
+
+
 def seeded_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy fact after a seeded run over the hand-staged policies and those with a claim."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, POLICY_FACT.table)
-    load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
+    load = whole_queue_load(tables, warehouse, NIGHTLY_LOAD, DELTA_MAIN)
     staging, claimed = load.staging(POLICY_SOURCE), tables.read(CLAIMS).select("policy_id")
     together(
         spark,
@@ -114,11 +126,12 @@ def seeded_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill an empty policy fact in committed chunks of 180 days; one row of figures per chunk."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS)
-    load = IncrementalLoad(tables, warehouse, POLICY_LOAD, HISTORY_LOAD)
+    load = whole_queue_load(tables, warehouse, POLICY_LOAD, HISTORY_LOAD)
     load.process.configure(BACKFILL_CHUNK_DAYS, NOW)
-    chunks = []
+    chunks, rows, premium = [], 0, 0
     for run_no, report in enumerate(load.catch_up(NOW), start=1):
         merged = report.merges[POLICY_FACT.table.name]
+        rows, premium = rows + merged.inserted, premium + merged.gains["premium"]
         chunks.append(
             {
                 "run_no": run_no,
@@ -126,8 +139,8 @@ def backfill_load(spark: SparkSession, sf_dir: str) -> DataFrame:
                 "extract_to": report.window.extract_to,
                 "rows_inserted": merged.inserted,
                 "rows_updated": merged.updated,
-                "fact_rows": merged.rows,
-                "fact_premium": merged.totals["premium"],
+                "fact_rows": rows,
+                "fact_premium": premium,
             }
         )
     return BACKFILL_REPORT.to_frame(spark, chunks)
@@ -141,7 +154,7 @@ def per_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
     staging = [SourceStaging(warehouse, source, source.batch) for source in NIGHTLY_LOAD.sources]
     side_by_side(spark, partial(restore_source_staging, tables), staging)
-    run_batches(tables, warehouse, NIGHTLY_LOAD, NOW)
+    run_batches(tables, warehouse, NIGHTLY_LOAD, NOW, served_only=False)
     in_a_batch = F.col("table_source").isin([source.name for source in NIGHTLY_LOAD.sources])
     others = left_in_staging(tables, "SOURCE", "number_id").where(~in_a_batch)
     return _stacked(staging).drop("batch_name").union(others)
@@ -150,7 +163,7 @@ def per_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Only the extraction of the weekly catch-up's open run; returns the staging it writes."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS)
-    load = IncrementalLoad(tables, warehouse, NIGHTLY_LOAD, WEEKLY_CATCHUP)
+    load = whole_queue_load(tables, warehouse, NIGHTLY_LOAD, WEEKLY_CATCHUP)
     load.extract_all()
     return _stacked(map(load.staging, NIGHTLY_LOAD.sources))
 
@@ -158,7 +171,7 @@ def extract_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_staged_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Only the merge of that open run, from hand-staged keys; returns what became of each key."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, POLICY_FACT.table)
-    load = IncrementalLoad(tables, warehouse, POLICY_LOAD, WEEKLY_CATCHUP)
+    load = whole_queue_load(tables, warehouse, POLICY_LOAD, WEEKLY_CATCHUP)
     staging = load.staging(POLICY_SOURCE)
     restore_source_staging(tables, staging)
     keys, before = staging.keys(), warehouse.read(POLICY_FACT.table)
@@ -169,7 +182,7 @@ def merge_staged_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_fact_by_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Queue and reload every missing or stale policy, and tell for each whether that helped."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
-    load = IncrementalLoad(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
+    load = whole_queue_load(tables, warehouse, POLICY_LOAD, DELTA_MAIN)
     load.process.configure(DELTA_CHUNK, NOW)
     outcomes = repair_by_reload(load, POLICY_FACT, NOW, OPERATOR)
     return outcomes.selectExpr("policy_id", "queued", "repaired", "premium AS fact_premium")

@@ -50,6 +50,31 @@ closed AS ({merged_policies("policy_fact", "night")})
 {merged_policies("closed", "morning", NEXT_MORNING)}
 """
 
+CONSECUTIVE_NIGHTLY_LOADS = f"""
+WITH nights AS (
+    SELECT night, lag(night) OVER (ORDER BY night) AS night_before
+    FROM (SELECT {NOW} + to_days(unnest([-2, -1, 0, 1])) AS night)),
+staged AS (
+    SELECT policy_id, night FROM policies JOIN nights
+      ON {changed_since(f"coalesce(night_before, {_MARK})", "night")}
+    UNION
+    SELECT record_id, min(night) FROM reload_requests JOIN nights ON requested_at <= night
+    WHERE status = 'PENDING' AND table_source = 'POLICIES' AND batch_name = 'BATCH_1'
+    GROUP BY record_id),
+delta AS (
+    SELECT policies.*, min(night) AS first_night, max(night) AS last_night
+    FROM policies JOIN staged USING (policy_id) GROUP BY ALL)
+SELECT * FROM policy_fact ANTI JOIN delta USING (policy_id)
+UNION ALL
+SELECT policy_id, d.premium, f.signed_at, d.agent_id, f.product_code, d.policy_status,
+       f.inserted_at, last_night
+FROM policy_fact f JOIN delta d USING (policy_id)
+UNION ALL
+SELECT policy_id, premium, signed_at, agent_id, product_code, policy_status, first_night,
+       nullif(last_night, first_night)
+FROM delta ANTI JOIN policy_fact USING (policy_id)
+"""
+
 SEEDED_INITIAL_LOAD = f"""
 WITH delta AS (
     SELECT * FROM policies WHERE policy_id IN ({_HAND_STAGED} UNION SELECT policy_id FROM claims))
@@ -79,7 +104,7 @@ PER_BATCH_LOAD = f"""
 WITH taken AS (
     SELECT DISTINCT table_source, record_id, {CHUNK_CEILING} AS stamp
     FROM ({BATCH_SOURCE_ROWS}) s JOIN load_control ON process_name = batch_name
-    WHERE record_id IS NOT NULL
+    WHERE chunk_days <> -1 AND record_id IS NOT NULL
       AND ({changed_since("last_success_run", CHUNK_CEILING)} OR {_IS_REQUESTED})),
 staging AS (
     SELECT table_source, number_id AS record_id, extracted_at

@@ -1,10 +1,13 @@
-"""Read-only looks at what the next nightly load would find, one step at a time."""
+"""Read-only looks at what the next nightly load would find, one step at a time.
+
+They follow the process's mode: a chunk ends the window early, and a seeded run extracts nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideload.functions.times import TimeWindow
 from tideload.insurance import (
     DELTA_MAIN,
     HOLDER_SOURCE,
@@ -13,9 +16,10 @@ from tideload.insurance import (
     POLICY_SOURCE,
     POLICYHOLDERS,
 )
-from tideload.jobs.process import delta_window
+from tideload.jobs.process import Run, next_run
 from tideload.operators import changes, facts
 from tideload.operators.joins import store
+from tideload.operators.requests import made_by
 from tideload.plans.workspace import NOW, read
 from tideload.sources.schemas import CONTROL, REQUESTS
 from tideload.sources.tables import ParquetTables
@@ -24,7 +28,9 @@ from tideload.sources.tables import ParquetTables
 def changed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policies whose change time falls in the window."""
     tables = ParquetTables(spark, sf_dir)
-    return changes.changed_rows(tables.read(POLICIES), POLICY_SOURCE, _window(tables))
+    run = _next_run(tables)
+    changed = changes.changed_rows(tables.read(POLICIES), POLICY_SOURCE, run.window)
+    return changed.where(F.lit(not run.seeded))
 
 
 def pending_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,19 +45,18 @@ def manual_refresh_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keys_to_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The policy keys that would be staged: changed or requested, once each."""
+    """The policy keys that would be staged: changed or requested by now, once each."""
     tables = ParquetTables(spark, sf_dir)
-    return changes.keys_to_refresh(tables, POLICY_SOURCE, _window(tables), tables.read(REQUESTS))
+    run, queue = _next_run(tables), made_by(tables.read(REQUESTS), NOW)
+    keys = changes.keys_to_refresh(tables, POLICY_SOURCE, run.window, queue)
+    return keys.where(F.lit(not run.seeded))
 
 
 def staged_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current source rows of those keys, as the merge would receive them."""
-    tables = ParquetTables(spark, sf_dir)
-    window = _window(tables)
-    keys = changes.keys_to_refresh(tables, POLICY_SOURCE, window, tables.read(REQUESTS))
-    staged = store(keys.toDF(POLICY_FACT.key))
-    return facts.staged_rows(tables, POLICY_FACT, staged)
+    staged = store(keys_to_refresh(spark, sf_dir).toDF(POLICY_FACT.key))
+    return facts.staged_rows(ParquetTables(spark, sf_dir), POLICY_FACT, staged)
 
 
-def _window(tables: ParquetTables) -> TimeWindow:
-    return delta_window(tables.read(CONTROL), DELTA_MAIN, NOW)
+def _next_run(tables: ParquetTables) -> Run:
+    return next_run(tables.read(CONTROL), DELTA_MAIN, NOW)

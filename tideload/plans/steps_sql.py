@@ -1,10 +1,11 @@
 """The results of the step plans, in DuckDB SQL."""
 
-from tideload.plans.shared_sql import REQUESTED_POLICIES, changed_since, mark_of
+from tideload.plans.shared_sql import CHUNK_CEILING, NOW, REQUESTED_POLICIES, changed_since
 
-_CHANGED = changed_since(mark_of("DELTA_MAIN"))
+_EXTRACTED = "policies JOIN load_control ON process_name = 'DELTA_MAIN' AND chunk_days >= 0"
+_CHANGED = changed_since("last_success_run", CHUNK_CEILING)
 
-CHANGED_ROWS = f"SELECT * FROM policies WHERE {_CHANGED}"
+CHANGED_ROWS = f"SELECT policies.* FROM {_EXTRACTED} WHERE {_CHANGED}"
 
 PENDING_REQUESTS = """
 SELECT * FROM reload_requests
@@ -17,7 +18,8 @@ WHERE status = 'PENDING' AND table_source = 'POLICYHOLDERS' AND batch_name = 'BA
 """
 
 STAGED_ROWS = f"""
-SELECT * EXCLUDE (changed_at) FROM policies WHERE {_CHANGED} OR policy_id IN ({REQUESTED_POLICIES})
+SELECT policies.* EXCLUDE (changed_at) FROM {_EXTRACTED}
+WHERE {_CHANGED} OR policy_id IN ({REQUESTED_POLICIES} AND requested_at <= {NOW})
 """
 
 KEYS_TO_REFRESH = f"SELECT policy_id AS record_id FROM ({STAGED_ROWS})"

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.insurance import STAGED_KEYS
+from tideload.jobs.incremental import IncrementalLoad, LoadModel
 from tideload.jobs.staging import SourceStaging
 from tideload.session import scratch_folder
 from tideload.sources.archive import DayArchive
 from tideload.sources.files import Folder
-from tideload.sources.tables import ParquetTables, Table
+from tideload.sources.tables import ParquetTables, Table, TableReader
 from tideload.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 9, 16, 2)
@@ -35,6 +36,13 @@ def workspace(spark: SparkSession, sf_dir: str, *stored: Table) -> tuple[Parquet
     return tables, warehouse
 
 
+def whole_queue_load(
+    tables: TableReader, warehouse: Warehouse, model: LoadModel, process: str
+) -> IncrementalLoad:
+    """A load that takes and completes all pending requests, since none can arrive in a plan."""
+    return IncrementalLoad(tables, warehouse, model, process, served_only=False)
+
+
 def new_archive(spark: SparkSession, table: Table, time_column: str) -> DayArchive:
     root = Folder(spark, scratch_folder(spark, "archive")).make()
     return DayArchive(spark, root.path, table, time_column)

@@ -1,22 +1,31 @@
-"""How one write of a table is arranged in its folder: flat, by partition, or in buckets."""
+"""How one write of a table is arranged in its folder: flat, by partition, in buckets, or both."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tideload.session import parallelism
 from tideload.sources.files import Folder
 from tideload.sources.tables import Buckets, Table
 
 
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Bring together the rows that belong in the same files."""
-    if table.partitioning:
-        return gather(_with_partition(table, rows), table.partitioning.name)
-    return table.buckets.deal(rows) if table.buckets else rows
+    partitioning, buckets = table.partitioning, table.buckets
+    if partitioning and buckets:
+        tasks = max(parallelism(rows.sparkSession), buckets.number)
+        bucket = F.pmod(F.hash(buckets.key), F.lit(buckets.number))
+        return _with_partition(table, rows).repartition(tasks, partitioning.name, bucket)
+    if partitioning and not partitioning.few:
+        return gather(_with_partition(table, rows), partitioning.name)
+    return buckets.deal(rows) if buckets else rows
 
 
 def gather(rows: DataFrame, partition: str) -> DataFrame:
@@ -26,19 +35,17 @@ def gather(rows: DataFrame, partition: str) -> DataFrame:
 
 def write(table: Table, rows: DataFrame, path: str) -> tuple[str, ...]:
     """Write laid-out rows under a new ``path``, and return the folders that hold them."""
-    spark = rows.sparkSession
-    if table.partitioning:
-        name, folder = table.partitioning.name, Folder(spark, path)
-        table.conform(_with_partition(table, rows), name).write.parquet(path, partitionBy=name)
-        return tuple(folder / partition for partition in folder.names())
-    writer = table.conform(rows).write.format("parquet")
+    spark, by = rows.sparkSession, [table.partitioning.name] if table.partitioning else []
+    rows = table.conform(_with_partition(table, rows) if by else rows, *by)
+    writer = rows.write.format("parquet").partitionBy(by)
     if table.buckets:
         path = f"{path}/{_bucket_folder(table.buckets)}"
         with _catalog_entry(spark) as name:
             writer.bucketBy(table.buckets.number, table.buckets.key).saveAsTable(name, path=path)
     else:
         writer.save(path)
-    return (path,)
+    folder = Folder(spark, path)
+    return tuple(folder / partition for partition in folder.names()) if by else (path,)
 
 
 def holding(table: Table, folders: Sequence[str], partitions: Collection[str]) -> tuple[str, ...]:
@@ -52,22 +59,33 @@ def holding(table: Table, folders: Sequence[str], partitions: Collection[str]) -
     return tuple(filter(may_hold, folders))
 
 
-def is_bucketed(table: Table, folders: Sequence[str]) -> bool:
-    """Whether the table consists of one write, made with the buckets that it now declares."""
-    if not table.buckets or len(folders) != 1:
-        return False
-    return folders[0].endswith(f"/{_bucket_folder(table.buckets)}")
+def stored_buckets(table: Table, folders: Sequence[str]) -> Buckets | None:
+    """The buckets that all these folders were written with, if the table's declaration allows."""
+    if not table.buckets or not folders:
+        return None
+    name = re.compile(rf"/(\d+)-buckets-by-{re.escape(table.buckets.key)}(?:/[^/]+=[^/]*)?$")
+    number, *others = {int(found[1]) if (found := name.search(path)) else 0 for path in folders}
+    fits = not others and number >= table.buckets.number
+    return replace(table.buckets, number=number) if fits else None
 
 
-def read_buckets(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """Read one bucketed write so that a join on its key needs no shuffle on this side."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+@contextmanager
+def read_buckets(spark: SparkSession, table: Table, folders: Sequence[str]) -> Iterator[DataFrame]:
+    """Bucketed folders, readable within the block, on whose key a join needs no shuffle.
+
+    The column ``_folder`` tells each row's position in ``folders``; a filter on it skips the rest.
+    """
+    locations = (path.replace("\\", "\\\\").replace("'", "\\'") for path in folders)
+    places = [f"LOCATION '{location}'" for location in locations]
     with _catalog_entry(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION '{location}' "
+            f"CREATE TABLE {name} ({table.ddl}, _folder INT) USING parquet {places[0]} "
+            f"PARTITIONED BY (_folder) "
             f"CLUSTERED BY (`{table.buckets.key}`) INTO {table.buckets.number} BUCKETS"
         )
-        return spark.table(name)
+        parts = (f"PARTITION (_folder = {number}) {place}" for number, place in enumerate(places))
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+        yield spark.table(name)
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:

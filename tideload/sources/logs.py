@@ -1,4 +1,4 @@
-"""The audit log and the load log: append-only parquet folders inside the warehouse.
+"""The warehouse's logs: append-only parquet, one folder per day, outside its publications.
 
 Single entries are written straight to the file system, not by a Spark job. An entry is thus
 stored the moment it is made, even when the failure it records is that Spark cannot run jobs.
@@ -6,20 +6,25 @@ stored the moment it is made, even when the failure it records is that Spark can
 
 from __future__ import annotations
 
+import io
+import threading
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tideload.errors import LOAD_FAILED, LoadError
 from tideload.functions.times import TimeWindow, moment
 from tideload.session import parallelism
-from tideload.sources.schemas import AUDIT_LOG, FAILED, FAILURE, LOAD_LOG
+from tideload.sources.files import Folder
+from tideload.sources.schemas import AUDIT_LOG, FAILED, FAILURE, LOAD_LOG, OWNED_AUDIT_LOG
 from tideload.sources.tables import Table
 from tideload.sources.warehouse import Warehouse
 
@@ -29,30 +34,83 @@ MESSAGE_LENGTH = 4000
 IDS_PER_TASK = 1 << 33
 
 
+class _RisingClock:
+    """Nanoseconds since 1970 that never repeat or fall within this application."""
+
+    def __init__(self) -> None:
+        self._lock, self._last = threading.Lock(), 0
+
+    def read(self, after: int = 0) -> int:
+        with self._lock:
+            self._last = max(time.time_ns(), self._last + 1, after + 1)
+            return self._last
+
+
+_clock = _RisingClock()
+
+
 def describe_error(error: BaseException) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def read_log(warehouse: Warehouse, table: Table) -> DataFrame:
-    """All entries of ``AUDIT_LOG`` or ``LOAD_LOG``."""
-    if not warehouse.folder.exists(table.name):
+def read_log(warehouse: Warehouse, table: Table, since: date = date.min) -> DataFrame:
+    """A log's entries. The folders of days before ``since`` are not even listed."""
+    days = warehouse.folder.names(table.name) if warehouse.folder.exists(table.name) else []
+    paths = [warehouse.folder / f"{table.name}/{day}" for day in days if day >= since.isoformat()]
+    if not paths:
         return table.to_frame(warehouse.spark, [])
-    reader = warehouse.spark.read.schema(table.ddl)
-    return reader.parquet(warehouse.folder / table.name, recursiveFileLookup=True)
+    return warehouse.spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=True)
+
+
+def follow_log(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A log's entries as a stream."""
+    spark = warehouse.spark
+    folder = Folder(spark, warehouse.folder / table.name).make()
+    reader = spark.readStream.schema(table.ddl)
+    reader = reader.option("maxBytesPerTrigger", parallelism(spark) << 30)
+    return reader.parquet(folder.path, recursiveFileLookup=True)
+
+
+def log_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Add any number of entries to a log."""
+    table.conform(rows).write.parquet(warehouse.folder / _new_name(table))
+
+
+def _log_entry(warehouse: Warehouse, table: Table, entry: Mapping[str, Any]) -> None:
+    content = io.BytesIO()
+    pq.write_table(table.to_arrow([entry]), content)
+    warehouse.folder.create(f"{_new_name(table)}.parquet", content.getvalue())
+
+
+def _new_name(table: Table) -> str:
+    return f"{table.name}/{date.today()}/{uuid.uuid4().hex}"
 
 
 class AuditLog:
-    """Step events of all processes. ``log_id`` is unique and rises in the order of writing."""
+    """Step events of all processes. Those written here belong to the runs of ``owner``, if given.
+
+    ``log_id`` is the writer's clock in nanoseconds, so it takes no coordination. It is unique and
+    rising within an application, and orders different applications as well as their clocks agree.
+    """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, owner: str | None = None):
         self.warehouse = warehouse
+        self.owner = owner
 
-    def read(self) -> DataFrame:
-        return read_log(self.warehouse, AUDIT_LOG)
+    def read(self, since: date = date.min) -> DataFrame:
+        return read_log(self.warehouse, OWNED_AUDIT_LOG, since)
+
+    def by_owner(self, since: date = date.min) -> DataFrame:
+        """The entries under the names of the processes whose runs wrote them, as reports need."""
+        return _under_owners(self.read(since))
+
+    def follow_by_owner(self) -> DataFrame:
+        """The same as a stream."""
+        return _under_owners(follow_log(self.warehouse, OWNED_AUDIT_LOG))
 
     def last_id(self) -> int:
         """A number that no entry so far exceeds, and every later entry will."""
-        return self.warehouse.counter(AUDIT_LOG.name)
+        return _clock.read()
 
     def record(
         self,
@@ -65,7 +123,7 @@ class AuditLog:
     ) -> None:
         """Store one event at once, with the current time and a message cut to length."""
         entry = {
-            "log_id": self.warehouse.reserve(AUDIT_LOG.name, 1),
+            "log_id": _clock.read(),
             "run_timestamp": datetime.now(),
             "process_name": process,
             "step_name": step,
@@ -74,25 +132,28 @@ class AuditLog:
             "error_message": message and message[:MESSAGE_LENGTH],
             "extract_from": window and window.extract_from,
             "extract_to": window and window.extract_to,
+            "owner": self.owner or process,
         }
-        self.warehouse.write_record(AUDIT_LOG, entry)
+        _log_entry(self.warehouse, OWNED_AUDIT_LOG, entry)
 
     def record_all(self, entries: DataFrame) -> None:
         """Append any number of entries, given with every column but the id and the time.
 
         Neighbouring rows of ``entries`` keep their order in ``log_id``.
         """
-        tasks = parallelism(self.warehouse.spark)
-        first_id = self.warehouse.reserve(AUDIT_LOG.name, tasks * IDS_PER_TASK)
+        tasks, written = parallelism(self.warehouse.spark), Observation()
+        place = F.monotonically_increasing_id() % IDS_PER_TASK * tasks + F.spark_partition_id()
         stamped = entries.coalesce(tasks).withColumns(
             {
-                "log_id": F.monotonically_increasing_id() + first_id,
+                "log_id": place + _clock.read(),
                 "run_timestamp": moment(datetime.now()),
                 "error_message": F.substring("error_message", 1, MESSAGE_LENGTH),
+                "owner": F.coalesce(F.lit(self.owner), "process_name"),
             }
         )
-        folder = self.warehouse.folder / f"{AUDIT_LOG.name}/{uuid.uuid4().hex}"
-        AUDIT_LOG.conform(stamped).write.parquet(folder)
+        stamped = stamped.observe(written, F.max("log_id").alias("last_id"))
+        log_rows(self.warehouse, OWNED_AUDIT_LOG, stamped)
+        _clock.read(after=written.get["last_id"] or 0)
 
     @contextmanager
     def failures(self, process: str, step: str, window: TimeWindow | None = None) -> Iterator[None]:
@@ -105,6 +166,10 @@ class AuditLog:
             raise
 
 
+def _under_owners(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("process_name", F.coalesce("owner", "process_name")).drop("owner")
+
+
 class LoadLog:
     """The entries of one append run. Its id is its start time as a 20-digit number."""
 
@@ -129,7 +194,7 @@ class LoadLog:
             "message": message,
             "logged_at": datetime.now(),
         }
-        self.warehouse.write_record(LOAD_LOG, entry)
+        _log_entry(self.warehouse, LOAD_LOG, entry)
         self.entries.append(entry)
 
     def raise_failures(self) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from tideload.functions.keys import DATE, NUMBER, TEXT
-from tideload.sources.tables import Source, Table
+from tideload.sources.tables import Partitioning, Source, Table
 
 # Statuses of processes, reload requests and log entries.
 COMPLETED = "COMPLETED"
@@ -18,11 +20,24 @@ FAILURE = "FAILURE"
 
 # Steps of a run in the audit log.
 OPEN_RUN = "OPEN RUN"
+CLEAR_STAGING = "CLEAR STAGING"
+RUN_BATCH = "RUN BATCH"
 MERGE_FACT = "MERGE FACT"
 CLOSE_RUN = "CLOSE RUN"
 
 STAGING_PREFIX = "staging_"
 
+
+def name_partition(name: str) -> str:
+    """The partition that holds the rows of a batch or a source, and of names much like it."""
+    return "_" + re.sub("[^A-Za-z0-9]", "", name).upper()[:50]
+
+
+def _by_name(label: str, column: str) -> Partitioning:
+    letters = f"regexp_replace({column}, '[^A-Za-z0-9]', '')"
+    return Partitioning(label, f"concat_ws('', '_', left(upper({letters}), 50))", few=True)
+
+
 CONTROL = Table(
     "load_control",
     {
@@ -46,8 +61,12 @@ REQUESTS = Table(
         "requested_by": "string",
         "requested_at": "timestamp_ntz",
     },
+    _by_name("batch", "batch_name"),
 )
 
+# Every accepted request as it was made, for a stream to follow.
+REQUEST_LOG = Table("request_log", REQUESTS.columns)
+
 REJECTED_REQUESTS = Table("rejected_requests", REQUESTS.columns)
 
 AUDIT_LOG = Table(
@@ -65,6 +84,9 @@ AUDIT_LOG = Table(
     },
 )
 
+# Batches and merges log under their own names; the owner is the process whose run they are in.
+OWNED_AUDIT_LOG = Table(AUDIT_LOG.name, {**AUDIT_LOG.columns, "owner": "string"})
+
 LOAD_LOG = Table(
     "load_log",
     {
@@ -81,7 +103,7 @@ LOAD_LOG = Table(
 
 def _tagged_staging(name: str, key_type: str) -> Table:
     columns = {"table_source": "string", "record_id": key_type, "extracted_at": "timestamp_ntz"}
-    return Table(STAGING_PREFIX + name, columns)
+    return Table(STAGING_PREFIX + name, columns, _by_name("source", "table_source"))
 
 
 SHARED_STAGING = _tagged_staging("shared", "string")

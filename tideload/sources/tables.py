@@ -19,18 +19,28 @@ class Partitioning:
     """One folder per value of a SQL ``expression``, such as a month.
 
     The expression must give text that is never null and needs no escaping in a folder name.
+    If it has only a ``few`` values, rows are written from where they are, without a shuffle.
     """
 
     name: str
     expression: str
+    few: bool = False
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """A fixed ``number`` of files by the hash of a key, so that joins on it need not shuffle."""
+    """Files by the hash of a key, so that joins on it need not shuffle.
+
+    A table gets at least ``number`` of them. Writing it whole may raise that to suit its size, and
+    every later merge keeps the number that it finds.
+    """
 
     key: str
-    number: int
+    number: int = 1
+
+    def for_size(self, size: int) -> Buckets:
+        """About as many buckets as each has megabytes: 32 for a gigabyte, 8,192 for 100 TB."""
+        return Buckets(self.key, max(self.number, 1 << (size >> 20).bit_length() // 2))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """The rows, one bucket per task."""
@@ -39,7 +49,7 @@ class Buckets:
 
 @dataclass(frozen=True)
 class Table:
-    """A name, its columns' types and, for a large warehouse table, a layout."""
+    """A name, its columns' types and, for a large warehouse table, the layout all jobs keep."""
 
     name: str
     columns: Mapping[str, str]
@@ -47,8 +57,6 @@ class Table:
     buckets: Buckets | None = None
 
     def __post_init__(self) -> None:
-        if self.partitioning and self.buckets:
-            raise ValueError(f"{self.name} can be partitioned or bucketed, not both")
         if self.partitioning and self.partitioning.name in self.columns:
             raise ValueError(f"the partitioning of {self.name} needs a name that no column has")
 

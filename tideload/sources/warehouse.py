@@ -8,7 +8,6 @@ tables can change together, and a crash leaves the earlier state current. Nothin
 
 from __future__ import annotations
 
-import io
 import json
 import threading
 import uuid
@@ -17,7 +16,6 @@ from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from typing import Any, TypeVar
 
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +61,14 @@ class Snapshot:
 
     @property
     def is_bucketed(self) -> bool:
-        return layouts.is_bucketed(self.table, self.folders)
+        return layouts.stored_buckets(self.table, self.folders) is not None
 
-    def by_bucket(self) -> DataFrame:
-        """The rows of a snapshot that :attr:`is_bucketed`, with Spark aware of their buckets."""
-        return layouts.read_buckets(self.warehouse.spark, self.table, *self.folders)
+    def resized(self, more_bytes: int = 0) -> Snapshot:
+        """For replacing the table whole: with as many buckets as its size calls for, if any."""
+        if not self.table.buckets:
+            return self
+        size = sum(Folder(self.warehouse.spark, path).size() for path in self.folders) + more_bytes
+        return replace(self, table=replace(self.table, buckets=self.table.buckets.for_size(size)))
 
     def partitions(self, values: Iterable[str]) -> Snapshot:
         """Only these partitions, plus any attached files that are not partitioned yet."""
@@ -78,9 +79,10 @@ class Snapshot:
         written = self.warehouse.draft_append(self.table, rows, laid_out, **metrics)
         return replace(written, removed=self.folders, based_on=self.whole_table)
 
-    def draft_extend(self, rows: DataFrame) -> Draft:
+    def draft_extend(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write more rows, which are right only as long as nobody else changes the table."""
-        return replace(self.warehouse.draft_append(self.table, rows), based_on=self.whole_table)
+        written = self.warehouse.draft_append(self.table, rows, **metrics)
+        return replace(written, based_on=self.whole_table)
 
     def draft_clear(self) -> Draft:
         """Drop this snapshot's rows. The table keeps its schema and stays readable."""
@@ -104,7 +106,8 @@ class Warehouse:
     def snapshot(self, table: Table) -> Snapshot:
         """The table as it is now, to read and to base a draft on."""
         folders = tuple(self._current()["tables"].get(table.name, ()))
-        return Snapshot(self, table, folders, folders)
+        buckets = layouts.stored_buckets(table, folders) or table.buckets
+        return Snapshot(self, replace(table, buckets=buckets), folders, folders)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
@@ -150,21 +153,9 @@ class Warehouse:
         seen = observed.get
         return Draft(table.name, folders if seen["rows"] else (), metrics=seen)
 
-    def write_record(self, table: Table, record: Mapping[str, Any], label: str = "entry") -> str:
-        """Write one row as a parquet file of its own, without a Spark job, and return its path."""
-        name, content = f"{table.name}/{uuid.uuid4().hex}-{label}.parquet", io.BytesIO()
-        pq.write_table(table.to_arrow([record]), content)
-        self.folder.create(name, content.getvalue())
-        return self.folder / name
-
-    def read_record(self, path: str) -> dict[str, Any]:
-        """The row that :meth:`write_record` put at ``path``."""
-        content = self.folder.read(path.removeprefix(self.folder / ""))
-        return pq.ParquetFile(io.BytesIO(content)).read().to_pylist()[0]
-
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table, all or nothing, and return their number."""
-        draft = self.draft_append(table, rows)
+        draft = self.draft_append(self.snapshot(table).table, rows)
         self.publish(draft)
         return draft.metrics["rows"]
 
@@ -175,13 +166,17 @@ class Warehouse:
         """
 
         def attempt() -> DataFrame:
-            snapshot = self.snapshot(table)
+            snapshot = self.snapshot(table).resized()
             changed = change(snapshot.rows)
             self.publish(snapshot.draft_replace(changed))
             return changed
 
         return self.taking_turns(attempt)
 
+    def compact(self, table: Table) -> None:
+        """Write a table that many appends have scattered anew, in one folder per partition."""
+        self.rewrite(table, lambda rows: rows)
+
     def publish(self, *drafts: Draft, counters: Mapping[str, int] | None = None) -> None:
         """Make all drafts and counters visible at once, or none of them."""
         with _publishing:
@@ -197,15 +192,6 @@ class Warehouse:
         """A number published with the tables, such as the batches a stream has applied."""
         return self._current()["counters"].get(name, 0)
 
-    def reserve(self, name: str, count: int) -> int:
-        """Take the next ``count`` numbers of a counter and return the first of them."""
-        with _publishing:
-            while True:
-                state = self._current()
-                taken = state["counters"].get(name, 0)
-                if self._advance(state, (), {name: taken + count}):
-                    return taken + 1
-
     def _current(self) -> dict[str, dict]:
         """The latest state. Versions have no gaps, so it is found in strides, without a listing."""
         with _publishing:

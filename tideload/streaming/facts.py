@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,18 +13,12 @@ from tideload.jobs.facts import draft_merge
 from tideload.operators.changes import pending_requests
 from tideload.operators.facts import ChangeFeed, Fact, fold_versions, staged_rows
 from tideload.operators.joins import narrow, store
-from tideload.operators.requests import REQUEST_KEY
-from tideload.sources.schemas import COMPLETED, REQUESTS
+from tideload.operators.requests import REQUEST_KEY, complete_served, routed_keys
+from tideload.session import together
+from tideload.sources.schemas import COMPLETED, REQUESTS, name_partition
 from tideload.sources.tables import Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    add_to,
-    fold_in,
-    into_warehouse,
-    taken_if,
-)
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, into_warehouse, taken_if
 
 HANDLED_REQUESTS = Table("handled_requests", {**REQUESTS.columns, "outcome": "string"})
 
@@ -38,7 +33,7 @@ def versioned_fact(fact: Fact, shards: int = 1) -> Table:
     """
     columns = {name: fact.table.columns[name] for name in (fact.key, *fact.attributes)}
     positions = dict(zip(_FIRST + _LAST, ["timestamp_ntz", "bigint"] * 2))
-    table = Table(f"{fact.table.name}_versioned", columns | positions, buckets=fact.table.buckets)
+    table = replace(fact.table, name=f"{fact.table.name}_versioned", columns=columns | positions)
     return table.sharded(fact.key, shards)
 
 
@@ -84,7 +79,8 @@ def serve_requests(
     """Reload each requested key as its request arrives.
 
     The request then goes to ``HANDLED_REQUESTS``: COMPLETED with the outcome UPDATED or INSERTED,
-    or still PENDING as NOT_FOUND. As in the queue, a key is handled once.
+    or still PENDING as NOT_FOUND. As in the queue, a key is handled once. A served request that is
+    in the warehouse's queue is completed there too, so that the next run does not load it again.
     """
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
@@ -98,7 +94,6 @@ def serve_requests(
 
         loaded_before = narrow(warehouse.read(fact.table), keys)
         delta = store(staged_rows(tables, fact, keys)).rows
-        merged = draft_merge(warehouse, fact, delta, keys, clock())
         outcomes = (
             waiting.rows.join(delta.selectExpr(fact.key, "true AS found"), fact.key, "left")
             .join(loaded_before.selectExpr(fact.key, "true AS known"), fact.key, "left")
@@ -108,7 +103,18 @@ def serve_requests(
                 "if(found, if(known, 'UPDATED', 'INSERTED'), 'NOT_FOUND') AS outcome",
             )
         )
-        return [merged.draft, add_to(handled, outcomes)]
+        return together(
+            warehouse.spark,
+            lambda: draft_merge(warehouse, fact, delta, keys, clock()).draft,
+            lambda: handled.draft_extend(outcomes),
+            lambda: draft_completed(routed_keys(delta.select(fact.key), fact.source)),
+        )
+
+    def draft_completed(served: DataFrame) -> Draft:
+        queue = warehouse.snapshot(REQUESTS).partitions([name_partition(fact.source.batch)])
+        if not queue.folders:
+            return Draft(REQUESTS.name)
+        return queue.draft_replace(complete_served(queue.rows, served, datetime.max))
 
     name = f"{HANDLED_REQUESTS.name}_{fact.table.name}"
     pending = pending_requests(requests, fact.source)

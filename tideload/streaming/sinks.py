@@ -9,7 +9,6 @@ only the parts that it touches. Use many for a large table with frequent, small
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,17 +19,14 @@ from tideload.jobs.facts import draft_upserted
 from tideload.operators.joins import Measured, store
 from tideload.operators.merge import upsert
 from tideload.sources.archive import DayArchive
-from tideload.sources.files import Folder
 from tideload.sources.tables import Table
-from tideload.sources.warehouse import Draft, Snapshot, Warehouse, retrying
+from tideload.sources.warehouse import Draft, Warehouse, retrying
 
 # The arguments of DataStreamWriter.trigger. This one works off what has arrived and then stops;
 # {"processingTime": "5 minutes"} would keep running.
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-MAX_FOLDERS = 32
-
 
 def into_warehouse(
     stream: DataFrame,
@@ -78,14 +74,14 @@ def fold_in(
 ) -> Draft:
     """Merge a batch's one row per key into a table, then ``finish`` its derived columns.
 
-    If the table is partitioned, by something that follows from its keys, only the partitions
-    in the batch are read and written.
+    With buckets, only folders that hold one of the keys are rewritten. If the table has only
+    partitions, which must follow from its keys, those in the batch are.
     """
     snapshot = warehouse.snapshot(table)
-    if not snapshot.folders:
+    if not snapshot.folders and not table.buckets:
         return snapshot.draft_replace(finish(summary))
     delta = store(summary)
-    if table.partitioning:
+    if table.partitioning and not table.buckets:
         touched = delta.rows.selectExpr(table.partitioning.expression).distinct().collect()
         snapshot = snapshot.partitions(value for (value,) in touched)
 
@@ -95,19 +91,6 @@ def fold_in(
     return draft_upserted(snapshot, delta.rows, delta.select(*keys), merge)
 
 
-def add_to(snapshot: Snapshot, rows: DataFrame) -> Draft:
-    """Append a batch's rows. Once a table has many folders, the latest are joined into one."""
-    if len(snapshot.folders) < MAX_FOLDERS:
-        return snapshot.draft_extend(rows)
-    sizes = [Folder(rows.sparkSession, folder).size() for folder in snapshot.folders]
-    # Stopping at a folder that outweighs all later ones keeps large old folders out of it.
-    first = len(sizes) // 2
-    while first and sizes[first - 1] <= sum(sizes[first:]):
-        first -= 1
-    latest = replace(snapshot, folders=snapshot.folders[first:])
-    return latest.draft_replace(latest.rows.union(snapshot.table.conform(rows)))
-
-
 def taken_if(condition: str, columns: Sequence[str]) -> dict[str, str]:
     """For ``on_match``: take these columns from the new row if ``condition`` holds."""
     return {name: f"if({condition}, new.{name}, old.{name})" for name in columns}

@@ -16,14 +16,7 @@ from tideload.operators.lateness import is_late
 from tideload.session import together
 from tideload.sources.tables import Source, Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    add_to,
-    fold_in,
-    greatest_of,
-    into_warehouse,
-)
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, greatest_of, into_warehouse
 
 
 def change_staging(feed: ChangeFeed) -> Table:
@@ -73,13 +66,13 @@ def stage_changes(
         # The batch's span of time lets parquet statistics skip most of what is already staged.
         span = at.between(moment(pairs.metrics["first"]), moment(pairs.metrics["last"]))
         known = narrow(snapshot.rows.where(span), pairs)
-        return add_to(snapshot, pairs.rows.join(known, pair, "left_anti"))
+        return snapshot.draft_extend(pairs.rows.join(known, pair, "left_anti"))
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         return together(
             warehouse.spark,
             lambda: draft_new_pairs(batch.where(~late)),
-            lambda: add_to(warehouse.snapshot(late_versions(feed)), batch.where(late)),
+            lambda: warehouse.snapshot(late_versions(feed)).draft_extend(batch.where(late)),
         )
 
     deliveries = feed.usable(versions).select(*late_versions(feed).columns)
@@ -104,13 +97,13 @@ def stage_parents(
     }
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
+        counts = F.count("*").alias("child_changes"), F.max(at).alias("last_child_change")
+        changed = store(batch.groupBy(key.alias(parent.key)).agg(*counts))
         parents = tables.read(parent.table).selectExpr(parent.key, "true AS has_parent")
-        summary = (
-            batch.groupBy(key.alias(parent.key))
-            .agg(F.count("*").alias("child_changes"), F.max(at).alias("last_child_change"))
-            .join(parents if parent.unique_key else parents.distinct(), parent.key, "left")
-            .withColumn("has_parent", F.col("has_parent").isNotNull())
-        )
+        parents = narrow(parents, changed.select(parent.key))
+        summary = changed.rows.join(
+            parents if parent.unique_key else parents.distinct(), parent.key, "left"
+        ).withColumn("has_parent", F.col("has_parent").isNotNull())
         return [fold_in(warehouse, staging, summary, [parent.key], on_match)]
 
     changes = children.where(is_key(key, child.key_type) & at.isNotNull()).select(key, at)
