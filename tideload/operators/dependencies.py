@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideload.functions.times import from_micros, to_micros
-from tideload.operators.joins import Measured, lookup, store
+from tideload.operators.joins import Measured, lookup, measure, narrow, store
 from tideload.sources.schemas import COMPLETED
 
 
@@ -85,9 +85,12 @@ def _next_state(
         # Of several links, the one to the least awaited process most likely continues a chain.
         shortcut = _shortcut("fan_in IS NOT NULL", "fan_in", "process_name", "span")
     else:
+        if not state.fits_broadcast:
+            # Only links to a process that just improved can carry news, so shuffle no others.
+            asks = narrow(asks, measure(state.rows.where("improved").select("process_name")))
         jumpers = state.rows.where("shortcut IS NOT NULL")
         jumps = jumpers.selectExpr("process_name", "shortcut.to", "shortcut.span", "true")
-        asks = asks.union(jumps)
+        asks = asks.select("waiter", "process_name", "span", "jumps").union(jumps)
         continues = "jumps AND shortcut IS NOT NULL"
         shortcut = _shortcut(continues, "0L", "shortcut.to", "span + shortcut.span")
 
