@@ -1,4 +1,4 @@
-"""The README's example runs as it stands."""
+"""The README's example of a load runs as it stands."""
 
 import re
 from pathlib import Path
@@ -8,7 +8,7 @@ from tests.comparing import values_of
 
 def test_the_example_loads_a_fact(spark, tmp_path):
     readme = (Path(__file__).parent.parent / "README.md").read_text()
-    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    example, *_ = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     spark.sql(
         "SELECT id AS order_id, TIMESTAMP_NTZ '2025-06-01' AS placed_at, 'NEW' AS status, "
         "placed_at AS changed_at FROM range(2)"
