@@ -18,9 +18,9 @@ from tideload.insurance import (
     POLICY_VERSIONS,
 )
 from tideload.plans import streams, streams_sql
-from tideload.sources.schemas import REQUESTS
+from tideload.sources.schemas import AUDIT_LOG, REQUESTS
 from tideload.sources.tables import ParquetTables, Table
-from tideload.streaming import facts, sinks, staging, watermarked
+from tideload.streaming import facts, monitoring, sinks, staging, watermarked
 
 NOW = at("2026-04-16 01:00")
 STREAM_PLANS = [name for name in vars(streams) if name.startswith("stream_")]
@@ -114,20 +114,19 @@ def test_a_stream_refuses_to_start_over_without_its_checkpoint(spark, warehouse,
         sinks.into_warehouse(deliver(spark, tmp_path, REQUESTS, []), warehouse, "counts", list)
 
 
-def test_a_batch_rewrites_only_its_shards_whose_number_may_change(spark, warehouse, tmp_path):
-    def arrive(keys: range, version: int, shards: int) -> set[str]:
-        common = {"version_id": version, "agent_id": version, "changed_at": NOW}
-        records = [{"policy_id": key} | common for key in keys]
-        versions = deliver(spark, tmp_path, POLICY_VERSIONS, records)
-        facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT, shards).awaitTermination()
-        return set(warehouse.snapshot(table).folders)
+def test_a_batch_of_log_entries_writes_only_its_processes(spark, warehouse, tmp_path):
+    def arrive(processes: int, log_id: int, status: str) -> set[str]:
+        common = {"log_id": log_id, "step_name": "CLOSE RUN", "status": status}
+        records = [{"process_name": f"P{number}"} | common for number in range(processes)]
+        entries = deliver(spark, tmp_path, AUDIT_LOG, records)
+        monitoring.track_processes(entries, warehouse).awaitTermination()
+        return set(warehouse.read(monitoring.PROCESS_STATUS).inputFiles())
 
-    table = facts.versioned_fact(POLICY_FACT)
-    arrive(range(100), version=1, shards=3)
-    resharded = arrive(range(2), version=2, shards=5)
-    assert len(resharded) == 5
-    assert len(arrive(range(1), version=3, shards=5) & resharded) == 4
-    assert rows_of(warehouse.read(table), "agent_id") == {(1,): 98, (2,): 1, (3,): 1}
+    assert arrive(100, 1, "FAILED") < arrive(2, 3, "COMPLETED") < arrive(1, 2, "FAILED")
+    revisions = warehouse.read(monitoring.PROCESS_STATUS)
+    assert revisions.count() == 100 + 2 + 1
+    statuses = rows_of(monitoring.current_status(revisions), "failures", "failing")
+    assert statuses == {(1, True): 98, (1, False): 1, (2, False): 1}
 
 
 def test_a_batch_leaves_the_months_of_other_policies_alone(spark, warehouse, tmp_path):

@@ -153,10 +153,10 @@ def test_a_log_is_read_from_a_given_day_on(warehouse):
     assert [log.read(yesterday + timedelta(days=days)).count() for days in (0, 3)] == [1, 0]
 
 
-def test_compacting_leaves_one_folder_per_partition(spark, warehouse):
+def test_a_rewrite_leaves_one_folder_per_partition(spark, warehouse):
     for bound in (1, 2):
         warehouse.append(BY_SIGN, spark.range(-bound, bound))
-    warehouse.compact(BY_SIGN)
+    warehouse.rewrite(BY_SIGN, lambda rows: rows)
     assert len(warehouse.snapshot(BY_SIGN).folders) == 2
     assert values_of(warehouse.read(BY_SIGN), "id") == [-2, -1, -1, 0, 0, 1]
 

@@ -32,19 +32,38 @@ from tideload.sources.schemas import CONTROL, OWNED_AUDIT_LOG, REQUEST_LOG, REQU
 from tideload.sources.tables import ParquetTables
 from tideload.sources.warehouse import Warehouse
 from tideload.streaming.facts import HANDLED_REQUESTS, follow_feed, serve_requests, versioned_fact
-from tideload.streaming.monitoring import track_processes, track_readiness
+from tideload.streaming.monitoring import (
+    PROCESS_STATUS,
+    current_status,
+    track_processes,
+    track_readiness,
+)
 from tideload.streaming.sinks import UNTIL_CAUGHT_UP
-from tideload.streaming.staging import change_staging, late_versions, stage_changes, stage_parents
+from tideload.streaming.staging import (
+    change_staging,
+    late_versions,
+    parent_staging,
+    stage_changes,
+    stage_parents,
+    staged_parents,
+)
 
 SOURCES = {source.name: source for source in insurance.NIGHTLY_LOAD.sources}
 FACTS = [fact.table for fact in insurance.WAREHOUSE_LOAD.facts]
+PARENT_STAGING = parent_staging(insurance.CLAIM_SOURCE)
 STREAM_TABLES = (
     versioned_fact(insurance.POLICY_FACT),
     change_staging(insurance.POLICY_FEED),
     late_versions(insurance.POLICY_FEED),
+    PARENT_STAGING,
     HANDLED_REQUESTS,
+    PROCESS_STATUS,
 )
 TABLES = {table.name: table for table in (CONTROL, REQUESTS, *FACTS, *STREAM_TABLES)}
+WITHOUT_OLD_REVISIONS = {
+    PARENT_STAGING.name: partial(staged_parents, parent=insurance.CLAIM_SOURCE),
+    PROCESS_STATUS.name: current_status,
+}
 REPORTS = {"runs": runs.run_history, "outages": runs.outages, "gaps": runs.coverage_gaps}
 STAGING_MODES = {
     "shared": KeyExtraction.replace_shared,
@@ -101,7 +120,8 @@ def attach(call: Call) -> None:
 
 def compact(call: Call) -> None:
     """Write a table that has grown by many small loads anew, in few folders."""
-    call.warehouse.compact(TABLES[call.args.table])
+    name = call.args.table
+    call.warehouse.rewrite(TABLES[name], WITHOUT_OLD_REVISIONS.get(name, lambda rows: rows))
 
 
 def configure(call: Call) -> None:

@@ -188,11 +188,12 @@ def mark_drift(audit: DataFrame, control: DataFrame) -> DataFrame:
 
 
 def process_status(audit: DataFrame) -> DataFrame:
-    """Each process's latest entry, latest close and failures.
+    """Each process's latest entry, latest close, failures and number of ``entries``.
 
-    The ids are kept so that the statuses of two parts of a log can be merged in any order.
+    A process is ``failing`` until a close follows its last failure.
     """
     close_id = F.when(is_close(), F.col("log_id"))
+    outcome_id = F.when(is_close() | is_failure(), F.col("log_id"))
     return audit.groupBy(*PROCESS).agg(
         F.max("log_id").alias("last_log_id"),
         F.max_by("step_name", "log_id").alias("last_step"),
@@ -200,6 +201,6 @@ def process_status(audit: DataFrame) -> DataFrame:
         F.max_by("run_timestamp", "log_id").alias("last_seen_at"),
         F.max_by("run_timestamp", close_id).alias("last_closed_at"),
         F.count_if(is_failure()).alias("failures"),
-        F.max(close_id).alias("last_close_id"),
-        F.max(F.when(is_failure(), F.col("log_id"))).alias("last_failure_id"),
+        F.coalesce(F.max_by(is_failure(), outcome_id), F.lit(False)).alias("failing"),
+        F.count("*").alias("entries"),
     )

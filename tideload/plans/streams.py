@@ -21,9 +21,6 @@ from tideload.sources.tables import ParquetTables
 from tideload.streaming import facts, monitoring, staging
 from tideload.streaming.sinks import into_archive
 
-# For the two tables of which a batch usually touches a small part.
-SHARDS = 16
-
 
 def stream_changed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each policy and change time that the feed delivered within the overlap, once."""
@@ -37,9 +34,10 @@ def stream_child_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, warehouse = workspace(spark, sf_dir)
     activities = tables.stream(CLAIM_ACTIVITIES)
     staging.stage_parents(
-        activities, tables, warehouse, CLAIM_SOURCE, ACTIVITIES_OF_CLAIM, SHARDS
+        activities, tables, warehouse, CLAIM_SOURCE, ACTIVITIES_OF_CLAIM
     ).awaitTermination()
-    return warehouse.read(staging.parent_staging(CLAIM_SOURCE))
+    revisions = warehouse.read(staging.parent_staging(CLAIM_SOURCE))
+    return staging.staged_parents(revisions, CLAIM_SOURCE)
 
 
 def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,8 +76,8 @@ def stream_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live status of every process: its latest step, last close and failures."""
     tables, warehouse = workspace(spark, sf_dir)
-    monitoring.track_processes(tables.stream(AUDIT_LOG), warehouse, SHARDS).awaitTermination()
-    return warehouse.read(monitoring.PROCESS_STATUS).drop("last_close_id", "last_failure_id")
+    monitoring.track_processes(tables.stream(AUDIT_LOG), warehouse).awaitTermination()
+    return monitoring.current_status(warehouse.read(monitoring.PROCESS_STATUS)).drop("entries")
 
 
 def stream_archive_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:

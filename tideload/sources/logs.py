@@ -24,7 +24,7 @@ from tideload.errors import LOAD_FAILED, LoadError
 from tideload.functions.times import TimeWindow, moment
 from tideload.session import parallelism
 from tideload.sources.files import Folder
-from tideload.sources.schemas import AUDIT_LOG, FAILED, FAILURE, LOAD_LOG, OWNED_AUDIT_LOG
+from tideload.sources.schemas import FAILED, FAILURE, LOAD_LOG, OWNED_AUDIT_LOG
 from tideload.sources.tables import Table
 from tideload.sources.warehouse import Warehouse
 

@@ -64,14 +64,6 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
-    def sharded(self, key: str, shards: int) -> Table:
-        """The table partitioned by a key's hash, so that changing few keys rewrites few shards."""
-        if shards == 1:
-            return self
-        shard = f"CAST(pmod(xxhash64(`{key}`), {shards}) AS STRING)"
-        # With the number in the name, folders from before a change of it are told apart.
-        return Table(self.name, self.columns, Partitioning(f"shard_of_{shards}", shard))
-
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The declared columns, in their order and with their types, then any ``extra`` ones."""
         declared = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())

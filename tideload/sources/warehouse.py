@@ -162,7 +162,8 @@ class Warehouse:
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace a table by ``change(rows)``, all or nothing.
 
-        Returns what ``change`` gave, which may have more columns than the table stores.
+        Returns what ``change`` gave, which may have more columns than the table stores. However
+        scattered the table was, it then has one folder per partition, and buckets for its size.
         """
 
         def attempt() -> DataFrame:
@@ -173,10 +174,6 @@ class Warehouse:
 
         return self.taking_turns(attempt)
 
-    def compact(self, table: Table) -> None:
-        """Write a table that many appends have scattered anew, in one folder per partition."""
-        self.rewrite(table, lambda rows: rows)
-
     def publish(self, *drafts: Draft, counters: Mapping[str, int] | None = None) -> None:
         """Make all drafts and counters visible at once, or none of them."""
         with _publishing:

@@ -26,15 +26,14 @@ _FIRST = ["first_changed_at", "first_version"]
 _LAST = ["last_changed_at", "last_version"]
 
 
-def versioned_fact(fact: Fact, shards: int = 1) -> Table:
+def versioned_fact(fact: Fact) -> Table:
     """A fact that remembers which versions its columns came from.
 
     The files of an ordinary fact can be attached to it as its starting state.
     """
     columns = {name: fact.table.columns[name] for name in (fact.key, *fact.attributes)}
     positions = dict(zip(_FIRST + _LAST, ["timestamp_ntz", "bigint"] * 2))
-    table = replace(fact.table, name=f"{fact.table.name}_versioned", columns=columns | positions)
-    return table.sharded(fact.key, shards)
+    return replace(fact.table, name=f"{fact.table.name}_versioned", columns=columns | positions)
 
 
 def follow_feed(
@@ -42,7 +41,6 @@ def follow_feed(
     warehouse: Warehouse,
     feed: ChangeFeed,
     fact: Fact,
-    shards: int = 1,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Upsert versions in whatever order they come.
@@ -50,7 +48,7 @@ def follow_feed(
     An older version never overwrites the updatable columns. It does set the frozen ones if it
     turns out to be the key's first, unless the row was in the fact before the stream began.
     """
-    table = versioned_fact(fact, shards)
+    table = versioned_fact(fact)
 
     def compare(columns: list[str], operator: str) -> str:
         new, old = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideload.operators.readiness import (
@@ -13,7 +12,7 @@ from tideload.operators.readiness import (
     daily_readiness,
     flag,
 )
-from tideload.operators.runs import PROCESS, process_status
+from tideload.operators.runs import process_status
 from tideload.sources.tables import Partitioning, Table
 from tideload.sources.warehouse import Draft, Warehouse
 from tideload.streaming.sinks import (
@@ -22,7 +21,7 @@ from tideload.streaming.sinks import (
     fold_in,
     greatest_of,
     into_warehouse,
-    taken_if,
+    latest_rows,
 )
 
 READINESS_FLAGS = Table(
@@ -38,6 +37,7 @@ READINESS_FLAGS = Table(
     Partitioning("day", "CAST(finish_day AS STRING)"),
 )
 
+# Holds revisions; see current_status.
 PROCESS_STATUS = Table(
     "process_status",
     {
@@ -49,8 +49,7 @@ PROCESS_STATUS = Table(
         "last_closed_at": "timestamp_ntz",
         "failures": "bigint",
         "failing": "boolean",
-        "last_close_id": "bigint",
-        "last_failure_id": "bigint",
+        "entries": "bigint",
     },
 )
 
@@ -74,26 +73,17 @@ def track_readiness(
 
 
 def track_processes(
-    audit: DataFrame, warehouse: Warehouse, shards: int = 1, trigger: Trigger = UNTIL_CAUGHT_UP
+    audit: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Maintain ``PROCESS_STATUS``. A process is failing until a close follows its last failure."""
-    table = PROCESS_STATUS.sharded("process_name", shards)
-    last_entry = ["last_step", "last_status", "last_seen_at"]
-    closed_later = "old.last_close_id IS NULL OR new.last_close_id > old.last_close_id"
-    on_match = (
-        greatest_of(["last_log_id", "last_close_id", "last_failure_id"])
-        | taken_if("new.last_log_id > old.last_log_id", last_entry)
-        | taken_if(closed_later, ["last_closed_at"])
-        | {"failures": "old.failures + new.failures"}
-    )
-
-    def with_failing(rows: DataFrame) -> DataFrame:
-        failing = "coalesce(last_failure_id > last_close_id, last_failure_id IS NOT NULL)"
-        return rows.withColumn("failing", F.expr(failing))
+    """Maintain ``PROCESS_STATUS``. A batch writes one row for each process that it has news of."""
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        latest = process_status(batch)
-        return [fold_in(warehouse, table, latest, PROCESS, on_match, with_failing)]
+        return [warehouse.draft_append(PROCESS_STATUS, batch)]
 
-    entries = audit.select("log_id", "run_timestamp", "process_name", "step_name", "status")
-    return into_warehouse(entries, warehouse, PROCESS_STATUS.name, draft_batch, trigger)
+    statuses = process_status(audit)
+    return into_warehouse(statuses, warehouse, PROCESS_STATUS.name, draft_batch, trigger)
+
+
+def current_status(revisions: DataFrame) -> DataFrame:
+    """The current row of each process in ``PROCESS_STATUS``."""
+    return latest_rows(revisions, "process_name", "entries")

@@ -1,9 +1,9 @@
 """Exactly-once delivery of a stream into warehouse tables or a day archive.
 
-The state of these streams is the stored table itself: each micro-batch is summarised per key and
-merged into it. No watermark is needed to bound a state store, so no row is ever dropped as late.
-Where a job takes ``shards``, its table is stored in that many parts by key, and a batch rewrites
-only the parts that it touches. Use many for a large table with frequent, small batches.
+No stream here has a watermark, so no row is ever dropped as late. A stream keeps its table in one
+of two ways. Either each micro-batch is summarised per key and merged into the folders that it
+touches (:func:`fold_in`). Or, where keys recur all over the table, Spark's state store holds their
+aggregates, and a batch only appends the rows that changed (see :func:`latest_rows`).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideload.errors import CHECKPOINT_LOST, LoadError
@@ -39,7 +40,7 @@ def into_warehouse(
 
     The batch's number is published with them, so a batch that Spark replays after a stop is
     recognised and changes nothing. Filter and project ``stream`` beforehand: nothing done to a
-    micro-batch is pushed into the scan.
+    micro-batch is pushed into the scan. Of an aggregated stream, a batch has the changed groups.
     """
     checkpoint = f"_streams/{name}"
     if warehouse.counter(checkpoint) and not warehouse.folder.exists(checkpoint):
@@ -49,6 +50,9 @@ def into_warehouse(
         if number >= warehouse.counter(checkpoint):
             applied = {checkpoint: number + 1}
             retrying(lambda: warehouse.publish(*draft_batch(batch), counters=applied))
+        else:
+            # A state store moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     return _start(stream, apply, warehouse.folder / checkpoint, trigger)
 
@@ -91,6 +95,12 @@ def fold_in(
     return draft_upserted(snapshot, delta.rows, delta.select(*keys), merge)
 
 
+def latest_rows(revisions: DataFrame, key: str, rising: str) -> DataFrame:
+    """The current state of a table of appended revisions, told apart by a ``rising`` column."""
+    latest = F.max_by(F.struct(*revisions.columns), rising).alias("latest")
+    return revisions.groupBy(key).agg(latest).select("latest.*")
+
+
 def taken_if(condition: str, columns: Sequence[str]) -> dict[str, str]:
     """For ``on_match``: take these columns from the new row if ``condition`` holds."""
     return {name: f"if({condition}, new.{name}, old.{name})" for name in columns}
@@ -105,4 +115,4 @@ def _start(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode("update").trigger(**trigger).start()

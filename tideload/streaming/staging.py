@@ -16,7 +16,7 @@ from tideload.operators.lateness import is_late
 from tideload.session import together
 from tideload.sources.tables import Source, Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, greatest_of, into_warehouse
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, into_warehouse, latest_rows
 
 
 def change_staging(feed: ChangeFeed) -> Table:
@@ -31,16 +31,20 @@ def late_versions(feed: ChangeFeed) -> Table:
     return Table(f"{feed.table.name}_late", {name: feed.table.columns[name] for name in names})
 
 
-def parent_staging(parent: Source, shards: int = 1) -> Table:
-    """The keys that changed children point at."""
+def parent_staging(parent: Source) -> Table:
+    """The keys that changed children point at, in revisions; see :func:`staged_parents`."""
     columns = {
         parent.key: parent.key_type,
         "child_changes": "bigint",
         "last_child_change": "timestamp_ntz",
         "has_parent": "boolean",
     }
-    table = Table(f"{parent.table.name}_staged", columns)
-    return table.sharded(parent.key, shards)
+    return Table(f"{parent.table.name}_staged", columns)
+
+
+def staged_parents(revisions: DataFrame, parent: Source) -> DataFrame:
+    """The current row of each key of a :func:`parent_staging` table."""
+    return latest_rows(revisions, parent.key, "child_changes")
 
 
 def stage_changes(
@@ -85,27 +89,24 @@ def stage_parents(
     warehouse: Warehouse,
     parent: Source,
     child: Source,
-    shards: int = 1,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Count each parent key's child changes as they arrive, orphans included."""
-    staging = parent_staging(parent, shards)
+    staging = parent_staging(parent)
     key, at = F.col(child.key), F.col(child.changed_at)
-    on_match = greatest_of(["last_child_change"]) | {
-        "child_changes": "old.child_changes + new.child_changes",
-        "has_parent": "new.has_parent",
-    }
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        counts = F.count("*").alias("child_changes"), F.max(at).alias("last_child_change")
-        changed = store(batch.groupBy(key.alias(parent.key)).agg(*counts))
+        changed = store(batch)
         parents = tables.read(parent.table).selectExpr(parent.key, "true AS has_parent")
         parents = narrow(parents, changed.select(parent.key))
-        summary = changed.rows.join(
-            parents if parent.unique_key else parents.distinct(), parent.key, "left"
-        ).withColumn("has_parent", F.col("has_parent").isNotNull())
-        return [fold_in(warehouse, staging, summary, [parent.key], on_match)]
-
-    changes = children.where(is_key(key, child.key_type) & at.isNotNull()).select(key, at)
+        parents = parents if parent.unique_key else parents.distinct()
+        revised = changed.rows.join(parents, parent.key, "left").fillna({"has_parent": False})
+        return [warehouse.draft_append(staging, revised)]
+
+    totals = (
+        children.where(is_key(key, child.key_type) & at.isNotNull())
+        .groupBy(key.alias(parent.key))
+        .agg(F.count("*").alias("child_changes"), F.max(at).alias("last_child_change"))
+    )
     name = f"{staging.name}_{child.table.name}"
-    return into_warehouse(changes, warehouse, name, draft_batch, trigger)
+    return into_warehouse(totals, warehouse, name, draft_batch, trigger)
