@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from tideload.llm.viterbi import StreamingViterbi
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 SPACED_WORD = re.compile(" *[^ ]+| +")
-REMEMBERED_CHARACTERS = 1 << 22
+REMEMBERED_CHARACTERS = 1 << 21
 
 Kind = ModelProto.SentencePiece
 ENCODED = pa.schema({"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64()})
@@ -45,11 +46,11 @@ def encode(
     Each row is encoded alone, without a shuffle, so repeated rows stay repeated and ids do not
     matter. Input columns named like added ones are replaced. No rows give no rows.
     """
-    model = _read_model(model_file)
+    model, known = _read_model(model_file), KnownWords()
 
     def compute(texts: pa.Array) -> Columns:
         codec, originals = _load(model), texts.fill_null("").to_pylist()
-        ids = codec.encode(originals)
+        ids = codec.encode(originals, known)
         checked = [list(map(str.__eq__, originals, codec.decode(ids)))] if verify else []
         return ids, ids.value_lengths(), *checked
 
@@ -97,10 +98,11 @@ class PieceCodec:
         self.normaliser = SentencePieceProcessor(model_proto=serialised) if rewrites else None
         # Unless a piece runs on into the next word, all paths meet before every word.
         self.by_word = not any(" " in piece.lstrip(" ") for piece in scores)
-        self.known = _Memory(self._search)
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        encoded = [self._encode(self._normalise(text)) for text in texts]
+    def encode(self, texts: list[str], known: KnownWords | None = None) -> pa.ListArray:
+        known = KnownWords() if known is None else known
+        known.search = self._search
+        encoded = [self._encode(self._normalise(text), known) for text in texts]
         return to_lists(np.concatenate(encoded), np.array([len(ids) for ids in encoded]))
 
     def decode(self, lists: pa.ListArray) -> list[str]:
@@ -116,9 +118,9 @@ class PieceCodec:
             return self.normaliser.normalize(text).replace(SPACE_MARK, " ")
         return text and self.prefix + text
 
-    def _encode(self, text: str) -> np.ndarray:
+    def _encode(self, text: str, known: KnownWords) -> np.ndarray:
         stretches = SPACED_WORD.findall(text) if self.by_word else [text]
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
         if self.byte_ids:
             return ids
         return ids[(ids != self.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
@@ -133,11 +135,11 @@ class PieceCodec:
         return b"".join(self.byte_ids[byte] for byte in character.encode())
 
 
-class _Memory(dict):
-    """The ids of words searched before. It starts afresh when it has grown too large."""
+class KnownWords(dict):
+    """The ids of the words that one task has searched. It starts afresh when it grows too large."""
 
-    def __init__(self, search):
-        self.search, self.characters = search, 0
+    search: Callable[[str], bytes]
+    characters = 0
 
     def __missing__(self, word: str) -> bytes:
         if self.characters > REMEMBERED_CHARACTERS:

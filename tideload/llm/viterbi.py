@@ -14,8 +14,9 @@ So there the search admits only such steps, and just one path reaches each posit
 from __future__ import annotations
 
 import math
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
 
 # How much worse than the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
@@ -29,16 +30,17 @@ class StreamingViterbi:
         self.scores, self.is_bpe = scores, is_bpe
         self.longest = max(map(len, scores))
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self.may_follow = lru_cache(REMEMBERED_STEPS)(self._may_follow)
         # For each text that some piece begins with, the pieces that end it, longest first.
         self.endings = {
-            begun: [begun[start:] for start in range(len(begun)) if begun[start:] in scores]
+            begun: [sys.intern(begun[at:]) for at in range(len(begun)) if begun[at:] in scores]
             for begun in {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         }
+        # By piece and then by the piece before it, whether that step was admitted.
+        self.steps, self.steps_judged = defaultdict(dict), 0
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each given out soon after all live paths agree on it."""
-        endings, may_follow, is_bpe = self.endings, self.may_follow, self.is_bpe
+        endings, steps, is_bpe = self.endings, self.steps, self.is_bpe
         # Entry 0 of the window is the boundary committed last.
         window, totals, begun, next_check = [""], [0.0], "", self.longest
         for character in characters:
@@ -48,7 +50,8 @@ class StreamingViterbi:
 
             if is_bpe:
                 for best in endings[begun]:
-                    if may_follow(window[-len(best)], best):
+                    admitted = steps[best].get(before := window[-len(best)])
+                    if admitted or (admitted is None and self._judge_step(before, best)):
                         break
                 else:
                     best = character
@@ -74,7 +77,7 @@ class StreamingViterbi:
                 best, highest = piece, total
         return best, highest
 
-    def _may_follow(self, before: str, piece: str) -> bool:
+    def _judge_step(self, before: str, piece: str) -> bool:
         """Whether merging their characters by priority, leftmost first, gives just these two."""
         parts, scores = list(before + piece), self.scores
         while len(parts) > 1:
@@ -83,7 +86,12 @@ class StreamingViterbi:
                 break
             at = merges.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
+
+        self.steps_judged += 1
+        if self.steps_judged % REMEMBERED_STEPS == 0:
+            self.steps.clear()
+        self.steps[piece][before] = admitted = parts == ([before, piece] if before else [piece])
+        return admitted
 
 
 def _meeting_point(window: list[str], unfinished: int) -> int:
