@@ -61,11 +61,11 @@ def format_conversations(
     ``n_turns``, the ``loss_spans`` to learn from, and the ``attachments``: each placeholder's type,
     reference, span and expanded tokens. Spans are half-open ranges of code points.
 
-    Turns are ordered by ``turn``, null last, and ties by role and content; repeated rows are
-    repeated turns. Rows without a ``conv_id`` form one conversation. A null role, text or list is
-    empty, a null part is skipped, one without a type is text, and one of an unknown type is an
-    attachment called ``other``. An attachment without its measures counts one token. Texts of any
-    length are kept whole. Other columns play no part, and no rows give no rows.
+    Turns are ordered by ``turn``, null last, and ties within a segment by role and content;
+    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. A null role,
+    text or list is empty, a null part is skipped, one without a type is text, and one of an unknown
+    type is an attachment called ``other``. An attachment without its measures counts one token.
+    Texts of any length are kept whole. Other columns play no part, and no rows give no rows.
     """
 
     def flatten(conversations: pa.Array) -> pa.Array:
@@ -79,10 +79,12 @@ def format_conversations(
 
     role, parts = readable(F.col("role")).alias("role"), _parts(turns, content).alias("parts")
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, parts)
-    earlier = Running("sum", F.lit(1), Reach.BEFORE)
-    placed = running(rows, ["conv_id"], ["unnumbered", "turn", "role", "parts"], position=earlier)
+    # A hash stands in for the content here, so that cutting a hot conversation handles no texts.
+    order, earlier = ["unnumbered", "turn"], Running("sum", F.lit(1), Reach.BEFORE)
+    rows = rows.withColumn("tie", F.xxhash64("role", "parts"))
+    placed = running(rows, ["conv_id"], [*order, "tie"], position=earlier)
     segments = placed.groupBy("conv_id", F.expr(f"position DIV {segment_turns} AS segment"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "role", "parts")))
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "role", "parts")))
 
     ship_library(turns.sparkSession)
     flattened = F.arrow_udf(flatten, from_arrow_type(FORMATTED))("turns")
