@@ -2,7 +2,7 @@
 
 import os
 import random
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -54,7 +54,7 @@ def test_whole_documents_get_the_librarys_ids(codec, library, data_dir):
 def test_pieces_are_committed_while_the_stream_goes_on(codec, period):
     read = []
     endless = (read.append(character) or character for character in cycle(period))
-    committed = sum(map(len, islice(codec.search.pieces(endless), 2000)))
+    committed = sum(map(len, islice(chain.from_iterable(codec.search.pieces(endless)), 2000)))
     assert len(read) - committed <= 4 * codec.search.longest
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +21,11 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tideload.llm.batches import Columns, to_lists, with_computed
 from tideload.llm.rows import readable
-from tideload.llm.viterbi import StreamingViterbi
+from tideload.llm.viterbi import Lazy, StreamingViterbi
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-SPACED_WORD = re.compile(" *[^ ]+| +")
+FIRST_SPACE = re.compile(" (?<!  )")
 REMEMBERED_CHARACTERS = 1 << 21
 
 Kind = ModelProto.SentencePiece
@@ -79,9 +81,10 @@ class PieceCodec:
         if kinds & {Kind.USER_DEFINED, Kind.UNUSED} or trainer.treat_whitespace_as_suffix:
             raise ValueError("user-defined or unused pieces and suffixed spaces are not supported")
 
-        self.ids, self.byte_ids, scores, surfaces = {}, {}, {}, []
+        self.ids, self.byte_ids, scores, surfaces = Lazy(self._spell), {}, {}, []
         for number, piece in enumerate(model.pieces):
-            packed, text = array("i", [number]).tobytes(), piece.piece.replace(SPACE_MARK, " ")
+            packed = array("i", [number]).tobytes()
+            text = sys.intern(piece.piece.replace(SPACE_MARK, " "))
             if piece.type == Kind.NORMAL:
                 self.ids[text], scores[text] = packed, piece.score
                 surfaces.append(text.encode())
@@ -119,15 +122,18 @@ class PieceCodec:
         return text and self.prefix + text
 
     def _encode(self, text: str, known: KnownWords) -> np.ndarray:
-        stretches = SPACED_WORD.findall(text) if self.by_word else [text]
-        ids = np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
+        words = [text]
+        if self.by_word:
+            words = FIRST_SPACE.split(text) if "  " in text else text.split(" ")
+        packed = self._search(words[0], "") + b"".join(map(known.__getitem__, words[1:]))
+        ids = np.frombuffer(packed, np.int32)
         if self.byte_ids:
             return ids
         return ids[(ids != self.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
-    def _search(self, stretch: str) -> bytes:
-        ids = self.ids
-        return b"".join([ids.get(p) or self._spell(p) for p in self.search.pieces(stretch)])
+    def _search(self, word: str, before: str = " ") -> bytes:
+        path = chain.from_iterable(self.search.pieces(before + word))
+        return b"".join(map(self.ids.__getitem__, path))
 
     def _spell(self, character: str) -> bytes:
         if not self.byte_ids:

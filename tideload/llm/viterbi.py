@@ -15,12 +15,36 @@ from __future__ import annotations
 
 import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 # How much worse than the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_STEPS = 1 << 18
+REMEMBERED_STEPS = 1 << 19
+NEVER = -math.inf
+
+
+class Lazy(dict):
+    """A table whose entries are worked out when they are first asked for."""
+
+    __slots__ = ("work_out",)
+
+    def __init__(self, work_out: Callable[[str], object]):
+        self.work_out = work_out
+
+    def __missing__(self, key: str):
+        self[key] = value = self.work_out(key)
+        return value
+
+
+class Begun(Lazy):
+    """The longest ending of the stream that some piece begins with. A character leads to the next.
+
+    ``endings`` has the pieces that end there, longest first: each with its negative length, and
+    with a table of whether BPE admits it after another piece.
+    """
+
+    __slots__ = ("length", "endings")
 
 
 class StreamingViterbi:
@@ -30,68 +54,89 @@ class StreamingViterbi:
         self.scores, self.is_bpe = scores, is_bpe
         self.longest = max(map(len, scores))
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        # For each text that some piece begins with, the pieces that end it, longest first.
-        self.endings = {
-            begun: [sys.intern(begun[at:]) for at in range(len(begun)) if begun[at:] in scores]
-            for begun in {piece[:end] for piece in scores for end in range(len(piece) + 1)}
-        }
-        # By piece and then by the piece before it, whether that step was admitted.
-        self.steps, self.steps_judged = defaultdict(dict), 0
-
-    def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each given out soon after all live paths agree on it."""
-        endings, steps, is_bpe = self.endings, self.steps, self.is_bpe
+        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
+        self._begun, self._merges = Lazy(self._begin), Lazy(self._merge_alone)
+        self._admitted = Lazy(lambda piece: Lazy(partial(self._admits, piece)))
+        self._steps = 0
+
+    def pieces(self, characters: Iterable[str]) -> Iterator[list[str]]:
+        """The best path's pieces, in runs given out soon after all live paths agree on them."""
+        begun, is_bpe, due = self._begun[""], self.is_bpe, self.longest
         # Entry 0 of the window is the boundary committed last.
-        window, totals, begun, next_check = [""], [0.0], "", self.longest
+        window, totals = [""], [0.0]
         for character in characters:
-            begun += character
-            while begun not in endings:
-                begun = begun[1:]
-
+            begun = begun[character]
             if is_bpe:
-                for best in endings[begun]:
-                    admitted = steps[best].get(before := window[-len(best)])
-                    if admitted or (admitted is None and self._judge_step(before, best)):
+                for best, back, admitted_after in begun.endings:
+                    if admitted_after[window[back]]:
                         break
                 else:
                     best = character
             else:
-                best, total = self._best_scored(endings[begun], character, totals)
+                best, total = self._best_scored(begun, character, totals)
                 totals.append(total)
             window.append(best)
 
-            if len(window) > next_check:
-                boundary = _meeting_point(window, len(begun))
-                yield from _path(window, boundary)
+            if not (due := due - 1):
+                boundary, due = _meeting_point(window, begun.length), self.longest
+                yield _path(window, boundary)
                 del window[:boundary], totals[:boundary]
-                next_check = len(window) + self.longest
-        yield from _path(window, len(window) - 1)
-
-    def _best_scored(
-        self, candidates: list[str], character: str, totals: list[float]
-    ) -> tuple[str, float]:
-        best, highest = character, -math.inf
-        for piece in (*candidates, character):
+        yield _path(window, len(window) - 1)
+
+    def _best_scored(self, begun: Begun, character: str, totals: list[float]) -> tuple[str, float]:
+        best, highest = character, NEVER
+        for piece, *_ in (*begun.endings, [character]):
             total = totals[-len(piece)] + self.scores.get(piece, self.unknown_score)
             if total > highest:
                 best, highest = piece, total
         return best, highest
 
-    def _judge_step(self, before: str, piece: str) -> bool:
-        """Whether merging their characters by priority, leftmost first, gives just these two."""
-        parts, scores = list(before + piece), self.scores
-        while len(parts) > 1:
-            merges = [scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if (best := max(merges)) == -math.inf:
-                break
-            at = merges.index(best)
+    def _begin(self, text: str) -> Begun:
+        begun = Begun(partial(self._go_on, text))
+        pieces = (sys.intern(text[at:]) for at in range(len(text)) if text[at:] in self.scores)
+        begun.endings = tuple((piece, -len(piece), self._admitted[piece]) for piece in pieces)
+        begun.length = len(text)
+        return begun
+
+    def _go_on(self, text: str, character: str) -> Begun:
+        self._count_step()
+        text += character
+        while text not in self._beginnings:
+            text = text[1:]
+        return self._begun[text]
+
+    def _merge_alone(self, piece: str) -> list[tuple[float, str, str]]:
+        """BPE on a piece's characters: the next merge's priority and the outer parts, in turn."""
+        parts, stages = list(piece), []
+        while True:
+            priorities = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            highest = max(priorities, default=NEVER)
+            stages.append((highest, sys.intern(parts[0]), sys.intern(parts[-1])))
+            if highest == NEVER:
+                return stages
+            at = priorities.index(highest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-        self.steps_judged += 1
-        if self.steps_judged % REMEMBERED_STEPS == 0:
-            self.steps.clear()
-        self.steps[piece][before] = admitted = parts == ([before, piece] if before else [piece])
-        return admitted
+    def _admits(self, piece: str, before: str) -> bool:
+        """Whether BPE completes both pieces without a merge across them. Ties go to the left."""
+        self._count_step()
+        left, right = self._merges[before] if before else [], self._merges[piece]
+        on_left = on_right = 0
+        while left:
+            (ours, _, last), (theirs, first, _) = left[on_left], right[on_right]
+            across = self.scores.get(last + first, NEVER)
+            if across > ours and across >= theirs:
+                return False
+            if ours == theirs == NEVER:
+                break
+            on_left, on_right = on_left + (ours >= theirs), on_right + (ours < theirs)
+        return right[-1][1] == piece
+
+    def _count_step(self) -> None:
+        self._steps += 1
+        if self._steps % REMEMBERED_STEPS == 0:
+            for table in (*self._begun.values(), *self._admitted.values()):
+                table.clear()
 
 
 def _meeting_point(window: list[str], unfinished: int) -> int:
