@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, components_of, table
-from tideload.llm import tiles
+from tideload.llm import embeddings, tiles
 from tideload.llm.batches import to_lists, to_matrix
 from tideload.llm.embeddings import SignIndex, near_duplicates
 
@@ -25,9 +25,12 @@ def at_cosine(vectors: np.ndarray, cosine: float, chance: np.random.Generator) -
 
 def test_links_and_components_match_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 25)
+    monkeypatch.setattr(embeddings, "CROWDED_FROM", 25)
     chance = np.random.default_rng(0)
     plain = chance.standard_normal((150, 32))
     crowd = at_cosine(np.repeat(plain[:1], 100, axis=0), 0.95, chance)
+    tight = at_cosine(np.repeat(plain[:2], 80, axis=0), 0.99, chance)
+    crowd = np.vstack([crowd, tight, tight[-9:]])
     near, far = at_cosine(plain[:40], 0.9001, chance), at_cosine(plain[40:80], 0.8999, chance)
     vectors = chance.permutation(np.vstack([plain, crowd, crowd[:9], 3 * plain[:5], near, far]))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -40,6 +43,15 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch, no_broadcast):
     assert all(row.kept == (key == row.component_id) for key, row in found.items())
 
 
+def test_a_clique_meets_only_the_outsiders_of_its_bucket(spark):
+    members = spark.range(30_000).selectExpr("id", "id % 2 AS bucket", "nullif(id > 0, false) AS c")
+    copies = tiles.into_tiles(members, ["bucket"], "id", "c").groupBy("bucket", *tiles.POSITION)
+    sizes = copies.count().collect()
+    assert {row.bucket for row in sizes} == {0}
+    assert sum(row["count"] - 1 for row in sizes) == 14_999
+    assert max(row["count"] for row in sizes) < 1.2 * tiles.BLOCK_MEMBERS
+
+
 @pytest.mark.parametrize("table_size", [100, 10**6, 10**10])
 def test_the_default_recall_holds_at_the_threshold_for_any_table_size(table_size):
     chance = np.random.default_rng(1)

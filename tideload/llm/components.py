@@ -42,6 +42,13 @@ def summarise_links(
     return [column[links > 0] for column in (ids, roots, links)]
 
 
+def summarise_cliques(members: DataFrame) -> DataFrame:
+    """The ``LINK_SUMMARY`` of members (id, pivot, copies) that link with all under their pivot."""
+    members = members.toDF("id", "root", "copies")
+    totals = store(members.groupBy("root").agg(F.sum("copies").alias("total")))
+    return lookup(members, totals, ["root"]).selectExpr("id", "root", "total - copies AS links")
+
+
 def with_components(rows: DataFrame, contents: Measured, summaries: Measured) -> DataFrame:
     """Add ``component_id`` and ``n_links`` to rows, given links between their distinct contents.
 

@@ -17,17 +17,21 @@ from tideload.llm.batches import Columns, map_slices, to_lists, to_matrix
 from tideload.llm.components import (
     LINK_SUMMARY,
     distinct_contents,
+    summarise_cliques,
     summarise_links,
     with_components,
 )
 from tideload.llm.rows import identified, one_per_id
 from tideload.llm.tiles import POSITION, facing, into_tiles, map_tiles
-from tideload.operators.joins import store
+from tideload.operators.joins import Measured, lookup, store
 
 BUCKET_VECTORS = 256
+CROWDED_FROM = 2 * BUCKET_VECTORS
 MIN_BITS = 8
 SKETCH_BITS = 256
 SKETCH_DEVIATIONS = 5
+# Keeps rounding errors from letting a vector into a clique.
+COSINE_MARGIN = 1e-9
 
 BUCKET = ("dimension", "hash_table", "code")
 SEAT = (*BUCKET, *POSITION, "block", "id")
@@ -56,6 +60,7 @@ def near_duplicates(
     is at least ``threshold``. A pair right at the threshold is found with probability ``recall``
     at any table size, closer ones more surely, and equal vectors always. Tables shuffle only
     short sketches; a vector itself goes just to buckets where another's sketch is near its own.
+    A tight group of any size costs one cosine per member, and one with each outsider close to it.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, nor do vectors of different lengths link. Of rows that share an id one stands for all,
@@ -67,13 +72,14 @@ def near_duplicates(
     index = SignIndex.sized(rows.count(), threshold, recall, seed)
     hashed = store(map_slices(rows, "vector", index.hash, HASHED)).rows
     distinct = distinct_contents(hashed)
-
-    entries = distinct.rows.select(
-        "id", "dimension", "sketch", F.posexplode("codes").alias("hash_table", "code")
-    )
-    seats = map_tiles(into_tiles(entries, BUCKET, "id"), BUCKET, index.shortlist, SEAT)
-    seated = seats.join(distinct.rows.select("id", "copies", "codes"), "id").join(rows, "id")
-    links = store(map_tiles(seated, BUCKET, index.verify, LINK_SUMMARY))
+    cliques = _cliques(distinct.rows, rows, threshold)
+    members = distinct.rows.join(cliques.select("id", "clique").join_side, "id", "left")
+
+    tiles = into_tiles(_entries(members, "sketch", "clique"), BUCKET, "id", "clique")
+    seats = map_tiles(tiles, BUCKET, index.shortlist, SEAT)
+    seated = seats.join(members.select("id", "copies", "codes", "clique"), "id").join(rows, "id")
+    links = map_tiles(seated, BUCKET, index.verify, LINK_SUMMARY)
+    links = store(links.union(summarise_cliques(cliques.rows)))
     return with_components(hashed.select("id", "digest"), distinct, links).select(
         F.col("id").alias(id_column),
         "n_links",
@@ -121,7 +127,7 @@ class SignIndex:
         flip = math.acos(self.threshold) / math.pi
         deviation = math.sqrt(SKETCH_BITS * flip * (1 - flip))
         limit = SKETCH_BITS * flip + SKETCH_DEVIATIONS * max(deviation, 1)
-        sketches, (left, right, due) = to_matrix(tile["sketch"]), facing(tile)
+        sketches, (left, right, due) = to_matrix(tile["sketch"]), _open_pairs(tile)
         near = due & (bit_distances(sketches[left], sketches[right]) <= limit)
         chosen = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
         return [tile[name].to_numpy()[chosen] for name in SEAT]
@@ -129,7 +135,7 @@ class SignIndex:
     def verify(self, tile: pa.RecordBatch) -> list[np.ndarray]:
         """A tile's links by exact cosine. Each counts in the first table that holds both ends."""
         matrix = _rescaled(to_matrix(tile["vector"]).astype(np.float64))
-        norms, (left, right, due) = np.linalg.norm(matrix, axis=1), facing(tile)
+        norms, (left, right, due) = np.linalg.norm(matrix, axis=1), _open_pairs(tile)
         cosines = matrix[left] @ matrix[right].T / (norms[left, None] * norms[right])
         rows, columns = np.nonzero(due & (cosines >= self.threshold))
         left, right = left[rows], right[columns]
@@ -139,6 +145,47 @@ class SignIndex:
         return summarise_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), left, right)
 
 
+def _entries(vectors: DataFrame, *columns: str) -> DataFrame:
+    """One row per hashed vector and ``BUCKET``."""
+    codes = F.posexplode("codes").alias("hash_table", "code")
+    return vectors.select("id", *columns, "dimension", codes)
+
+
+def _cliques(distinct: DataFrame, vectors: DataFrame, threshold: float) -> Measured:
+    """The vectors of crowded buckets that lie within half the allowed angle of a pivot.
+
+    The pivot, whose id names the ``clique``, is the first vector in most of a member's crowded
+    buckets. Any two members link by the triangle inequality.
+    """
+    entries = _entries(distinct, "copies")
+    buckets = entries.groupBy(*BUCKET).agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    votes = lookup(entries, store(buckets.where(F.col("size") >= CROWDED_FROM)), BUCKET, "inner")
+    choice = F.mode("first", deterministic=True).alias("clique")
+    chosen = store(votes.groupBy("id", "copies").agg(choice))
+    named = store(chosen.rows.select("clique").distinct())
+    pivots = vectors.toDF("clique", "pivot").join(named.join_side, "clique")
+    paired = lookup(vectors.join(chosen.join_side, "id"), store(pivots), ["clique"])
+
+    def dot(one: str, other: str) -> str:
+        products = f"zip_with({one}, {other}, (a, b) -> double(a) * b)"
+        return f"aggregate({products}, 0D, (total, product) -> total + product)"
+
+    # Outside this range the products may have overflowed or lost their precision.
+    norms = [f"sqrt({dot(name, name)})" for name in ("vector", "pivot")]
+    safe = " AND ".join(f"{norm} BETWEEN 1e-100 AND 1e100" for norm in norms)
+    least = math.cos(math.acos(threshold) / 2) + COSINE_MARGIN
+    close = paired.where(f"{safe} AND {dot('vector', 'pivot')} >= {least}D * {' * '.join(norms)}")
+    return store(close.select("id", "clique", "copies"))
+
+
+def _open_pairs(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`facing`, without the pairs within a clique."""
+    left, right, due = facing(tile)
+    inside, clique = np.asarray(tile["clique"].is_valid()), tile["clique"].fill_null(0).to_numpy()
+    settled = inside[left, None] & inside[right] & (clique[left, None] == clique[right])
+    return left, right, due & ~settled
+
+
 def _rescaled(matrix: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which is exact, so that squaring it cannot overflow."""
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))

@@ -27,6 +27,7 @@ from tideload.llm.batches import Columns, map_slices, to_lists, to_matrix
 from tideload.llm.components import (
     LINK_SUMMARY,
     distinct_contents,
+    summarise_cliques,
     summarise_links,
     with_components,
 )
@@ -94,9 +95,7 @@ class JaccardJoin:
         core = self._core((1 + self.threshold) / 2 if count_links else self.threshold)
         summaries = self._compare(self._seats(core), self.threshold, as_pairs=False)
         if core:
-            totals = store(core.rows.groupBy("cell").agg(F.sum("copies").alias("total")))
-            stars = lookup(core.rows, totals, ["cell"]).selectExpr("id", "cell", "total - copies")
-            summaries = summaries.union(stars)
+            summaries = summaries.union(summarise_cliques(core.rows.select("id", "cell", "copies")))
         rows = self._summaries.rows.select("id", "size", "digest")
         return with_components(rows, self._sets, store(summaries)).select(
             F.col("id").alias(self.id_column),

@@ -25,15 +25,34 @@ OUTPUT_ROWS = 1 << 16
 POSITION = ("tile_row", "tile_column")
 
 
-def into_tiles(members: DataFrame, bucket: Sequence[str], member: str) -> DataFrame:
-    """Copy each member to the tiles of its ``block``, which ``POSITION`` names in the bucket."""
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
-    crowded = store(sizes.where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    copies = lookup(members, crowded, bucket).select(
-        *members.columns,
-        F.pmod(F.xxhash64(member), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+def into_tiles(
+    members: DataFrame, bucket: Sequence[str], member: str, clique: str = "bigint(NULL)"
+) -> DataFrame:
+    """Copy each member to the tiles of its ``block``, which ``POSITION`` names in the bucket.
+
+    Members with the same non-null ``clique`` need no comparing. A crowded bucket's largest clique
+    therefore gets blocks of its own, which meet only those of the other members.
+    """
+    counts = members.groupBy(*bucket, F.expr(clique).alias("label")).count()
+    cliques = F.when(F.col("label").isNotNull(), F.struct("count", "label"))
+    sizes = counts.groupBy(*bucket).agg(F.sum("count").alias("size"), F.max(cliques).alias("top"))
+    crowded = sizes.where(F.col("size") > BLOCK_MEMBERS).selectExpr(
+        *bucket,
+        "top.label AS largest",
+        f"ceil(zeroifnull(top.count) / {BLOCK_MEMBERS}) AS inner_blocks",
+        f"ceil((size - zeroifnull(top.count)) / {BLOCK_MEMBERS}) AS outer_blocks",
+    )
+    copies = (
+        lookup(members, store(crowded), bucket)
+        .withColumn("inside", F.expr(f"{clique} = largest"))
+        .fillna({"inside": False, "inner_blocks": 0, "outer_blocks": 1})
+        .where("outer_blocks > 0")
+        .selectExpr(
+            *members.columns,
+            f"if(inside, -1 - pmod(xxhash64({member}), inner_blocks), "
+            f"pmod(xxhash64({member}), outer_blocks)) AS block",
+            "explode(sequence(if(inside, 0, -inner_blocks), outer_blocks - 1)) AS other",
+        )
     )
     position = F.least("block", "other"), F.greatest("block", "other")
     return copies.withColumns(dict(zip(POSITION, position))).drop("other")
