@@ -6,9 +6,8 @@ from pyspark import TaskContext
 from tests.comparing import assert_matches_sql
 from tests.helpers import audit_trail
 from tideload.insurance import DELTA_MAIN, POLICY_FACT, POLICY_LOAD
-from tideload.jobs.incremental import IncrementalLoad
-from tideload.plans import loads_sql, steps
-from tideload.plans.workspace import NOW, workspace
+from tideload.plans import loads_sql
+from tideload.plans.workspace import NOW, whole_queue_load, workspace
 from tideload.sources import layouts
 from tideload.sources.schemas import CONTROL, REQUESTS
 
@@ -32,8 +31,10 @@ def every_write_dies_once(monkeypatch):
 def test_a_load_survives_the_first_attempt_of_every_writing_task(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     tables, warehouse = workspace(spark, folder, CONTROL, REQUESTS, POLICY_FACT.table)
-    IncrementalLoad(tables, warehouse, POLICY_LOAD, DELTA_MAIN).run(NOW)
+    whole_queue_load(tables, warehouse, POLICY_LOAD, DELTA_MAIN).run(NOW)
 
     assert_matches_sql(warehouse.read(POLICY_FACT.table), loads_sql.INCREMENTAL_LOAD, folder)
-    staged = steps.keys_to_refresh(spark, folder).count()
-    assert audit_trail(warehouse, "rows_processed") == [(0,), (staged,), (staged,), (0,)]
+    stamped = f"greatest(inserted_at, updated_at) = TIMESTAMP_NTZ '{NOW}'"
+    loaded = warehouse.read(POLICY_FACT.table).where(stamped).count()
+    counts = [count for (count,) in audit_trail(warehouse, "rows_processed")]
+    assert counts == [0, 0, 0, loaded, loaded, 0, loaded, 0]
