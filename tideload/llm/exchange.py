@@ -2,8 +2,8 @@
 
 As Spark rows, so many keys would take several times the corpus to shuffle. Instead a task reduces
 about a million at a time to one entry per key, and sends them as one compressed *piece* per range
-of keys. A group gets the pieces of one range from one *team* of senders, and has about a million
-entries again, whatever the keys' frequencies. When the corpus needs more than 512 groups, ranges
+of keys. A group gets the pieces of one range from one *team* of senders, and has at most about as
+many entries, whatever the keys' frequencies. When the corpus needs more than 512 groups, ranges
 are narrowed and teams merged in several hops, so that pieces stay large and groups stay small.
 """
 
@@ -29,7 +29,9 @@ from tideload.session import parallelism
 
 GROUP_ENTRIES = 1 << 20
 BITS_PER_HOP = 9
-FINEST_SPLIT = 8
+# Several groups per task even out the chance that some are hashed to the same one.
+GROUPS_PER_TASK = 4
+FINEST_SPLIT = 64
 # Repeats that are already known travel in a channel of their own, in small pieces, to any task.
 FOUND = -1
 FOUND_ENTRIES = 4096
@@ -56,14 +58,14 @@ class Hop:
         ]
 
 
-def portions(spark: SparkSession, amount: float, largest: int) -> int:
+def portions(amount: float, largest: int, wanted: int, finest_split: int) -> int:
     """Into how many parts of at most ``largest`` to cut an amount.
 
-    They are made smaller to keep all tasks busy, but only so far: the number of pieces is the
-    product of the numbers of senders and ranges, and tiny pieces cost more than they carry.
+    To get the ``wanted`` number they are made smaller, but at most ``finest_split`` times: the
+    pieces number senders times ranges, and tiny pieces cost more than they carry.
     """
     needed = max(amount, 1) / largest
-    return math.ceil(max(needed, min(parallelism(spark), FINEST_SPLIT * needed)))
+    return math.ceil(max(needed, min(wanted, finest_split * needed)))
 
 
 def find_repeats(
@@ -202,7 +204,8 @@ def _sift(entries: np.ndarray, with_first: bool) -> tuple[np.ndarray, np.ndarray
 
 
 def _plan_hops(spark: SparkSession, entries: int) -> list[Hop]:
-    bits = max((portions(spark, entries, GROUP_ENTRIES) - 1).bit_length(), 1)
+    wanted = min(GROUPS_PER_TASK * parallelism(spark), 1 << BITS_PER_HOP)
+    bits = max((portions(entries, GROUP_ENTRIES, wanted, FINEST_SPLIT) - 1).bit_length(), 1)
     hops = math.ceil(bits / BITS_PER_HOP)
     depths = (math.ceil(bits * hop / hops) for hop in range(1, hops + 1))
     return [Hop(depth, 1 << (bits - depth)) for depth in depths]

@@ -19,8 +19,10 @@ from tideload.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from tideload.llm.batches import Columns, map_batches, slices
 from tideload.llm.exchange import portions, with_corpus_counts
 from tideload.llm.words import Words
+from tideload.session import parallelism
 
 BLOCK_TOKENS = 1 << 20
+FINEST_SPLIT = 8
 VOCABULARY_RUN = 1 << 22
 # Longer n-grams are told apart by so many bits more than it takes to number all tokens. At any
 # size, at most one in a million of them then picks up the count of another. Tokens keep all 64.
@@ -99,7 +101,7 @@ def score_texts(
         ]
         return pa.table(columns, schema=SCORES)
 
-    blocks = portions(docs.sparkSession, all_tokens, BLOCK_TOKENS)
+    blocks = portions(all_tokens, BLOCK_TOKENS, parallelism(docs.sparkSession), FINEST_SPLIT)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     scores = with_corpus_counts(dealt, tally, finish, SCORES, all_tokens)
     return scores.withColumnRenamed("id", id_column)
