@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tideload.functions.times import TimeWindow, moment
 from tideload.jobs.facts import MergeReport, draft_merge
@@ -60,17 +59,17 @@ class FeedLoad:
         with audit.failures(self.process, MERGE_FACT, window):
             versions = self.tables.read(self.feed.table)
             arrived = versions.where(window.contains(self.feed.committed_at))
-            valid, _ = split_by_rules(arrived, self.rules)
-            counted = arrived.observe(read := Observation(), F.expr("count(*) AS rows"))
-            _, invalid = split_by_rules(counted, self.rules)
+            valid, invalid = split_by_rules(arrived, self.rules)
             invalid = invalid.withColumn("quarantined_at", moment(now))
-            quarantined, merged = together(
+            # Counted apart, on one column: an observation is lost with a branch that proves empty.
+            read, quarantined, merged = together(
                 self.warehouse.spark,
+                arrived.count,
                 lambda: self.warehouse.draft_append(self.quarantine, invalid),
                 lambda: self._draft_merge(valid, now),
             )
             self.warehouse.publish(merged.draft)
-        audit.record(self.process, READ_FEED, SUCCESS, read.get["rows"], window)
+        audit.record(self.process, READ_FEED, SUCCESS, read, window)
         audit.record(self.process, QUARANTINE, SUCCESS, quarantined.metrics["rows"], window)
         audit.record(self.process, MERGE_FACT, COMPLETED, merged.affected, window)
 
