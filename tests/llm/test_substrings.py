@@ -34,6 +34,12 @@ def test_an_insertion_moves_only_the_cuts_next_to_it():
     assert np.diff(before).max() <= 8
 
 
+def test_a_line_is_cut_alike_wherever_it_stands():
+    for seed in range(100):
+        among_others = cuts_of(f"{prose(20, -seed - 1)}\n{prose(60, seed)}\n{prose(20, 'after')}")
+        assert [cut - 20 for cut in among_others if 20 <= cut <= 80] == cuts_of(prose(60, seed))
+
+
 def test_a_passage_of_51_words_is_always_matched_and_one_of_31_never():
     chance = random.Random(8)
     for trial in range(400):

@@ -45,21 +45,24 @@ class Chunker:
 
     def cuts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The number of words before each cut, from 0 on, and whether the cut ends a line."""
-        rolled = np.zeros(len(words.ends), np.uint32)
+        count, margin = len(words.ends), self.max_words - 1
+        ends_line, breaks = np.zeros(count + 1, bool), np.flatnonzero(words.content == ord("\n"))
+        ends_line[np.r_[0, np.searchsorted(words.ends, breaks, side="right")]] = True
+        lines = np.flatnonzero(ends_line)
+
+        # Neither the hash nor a window reaches into another line, so a line is cut alike anywhere.
+        before_line = np.repeat(words.starts[lines[:-1]] - 1, np.diff(lines))
+        rolled = np.zeros(count, np.uint32)
         for back in range(32 // GEAR_SHIFT, 0, -1):
-            rolled = (rolled << GEAR_SHIFT) + GEAR[words.content[words.ends - back]]
+            byte = words.content[np.maximum(words.ends - back, before_line)]
+            rolled = (rolled << GEAR_SHIFT) + GEAR[byte]
         rolled |= 1
 
-        count, margin = len(rolled), self.max_words - 1
         ahead = np.pad(rolled, (0, margin))
         lowest = np.min([ahead[step : step + count] for step in range(self.max_words)], axis=0)
-        lowest[np.arange(count) + margin >= words.bounds[1:][words.text_of]] = 0
+        lowest[np.arange(count) + margin >= np.repeat(lines[1:], np.diff(lines))] = 0
         behind = np.pad(lowest, (margin, 0))
         highest = np.max([behind[step : step + count] for step in range(self.max_words)], axis=0)
-
-        ends_line = np.zeros(count + 1, bool)
-        breaks = np.flatnonzero(words.content == ord("\n"))
-        ends_line[np.searchsorted(words.ends, breaks, side="right")] = True
         cuts = np.flatnonzero(np.r_[True, rolled == highest] | ends_line)
         return cuts, ends_line[cuts]
 
