@@ -25,6 +25,9 @@ from tideload.sources.files import Folder
 # Working arrays are some tens of times as large as the slice they are made from.
 SLICE_LENGTH = 1 << 20
 SLICE_ROWS = 2048
+# A task holds several copies of an Arrow batch, all outside the heap that Spark accounts for.
+BATCH_BYTES = 2 * SLICE_LENGTH
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
@@ -32,6 +35,13 @@ _equipped = weakref.WeakSet()
 _equipping = threading.Lock()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and ask for small Arrow batches unless the session has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    ship_library(spark)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, once per application."""
     with _equipping:
@@ -87,7 +97,7 @@ def map_batches(
     schema: pa.Schema,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of its batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: (to_batch(schema, columns) for columns in function(batches)),
         from_arrow_schema(schema),
@@ -112,7 +122,7 @@ def append_computed(
             added = to_batch(schema, compute(*batch.select(inputs).columns))
             yield pa.record_batch(kept.columns + added.columns, kept.schema.names + schema.names)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = StructType([*rows.drop(*inputs).schema, *from_arrow_schema(schema)])
     return rows.mapInArrow(append, result)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from tideload.llm.batches import ship_library, slices
+from tideload.llm.batches import prepare_workers, slices
 from tideload.llm.chat_template import Flattener, Template, read_turns, unescape
 from tideload.llm.rows import readable
 from tideload.operators.ordered import Reach, Running, running
@@ -86,7 +86,7 @@ def format_conversations(
     segments = placed.groupBy("conv_id", F.expr(f"position DIV {segment_turns} AS segment"))
     in_order = F.sort_array(F.collect_list(F.struct(*order, "role", "parts")))
 
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     flattened = F.arrow_udf(flatten, from_arrow_type(FORMATTED))("turns")
     gathered = segments.agg(in_order.alias("turns"))
     return gathered.withColumn("flat", flattened).select("conv_id", "segment", "flat.*")
@@ -114,7 +114,7 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
         if reading:
             yield pa.RecordBatch.from_pylist([reading.result()], schema)
 
-    ship_library(formatted.sparkSession)
+    prepare_workers(formatted.sparkSession)
     segments = formatted.select("conv_id", "segment", "formatted", "loss_spans")
     ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     return ordered.mapInArrow(audit, StructType([ordered.schema[0], *from_arrow_type(AUDIT)]))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tideload.llm.arrays import gathered, number_distinct, run_bounds, run_starts
-from tideload.llm.batches import ship_library, slices
+from tideload.llm.batches import prepare_workers, slices
 from tideload.session import parallelism
 
 GROUP_ENTRIES = 1 << 20
@@ -109,7 +109,7 @@ def find_repeats(
         repeats = entries if _address(group)[0] == FOUND else _sift(entries, with_first)[1]
         return pa.table(list(repeats), names=list(names))
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     # With its rows in a fixed order, a task that runs again sends the same pieces.
     pieces = texts.sortWithinPartitions("id").mapInArrow(send, PIECE_ROWS)
     for hop in later_hops:
@@ -141,7 +141,7 @@ def with_corpus_counts(
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, lambda channel: _totals(answers, channel))
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     blocks = rows.groupBy("block")
     answers = _answer(blocks.applyInArrow(ask, PIECE_ROWS).groupBy(*ADDRESS), hops)
     both = blocks.cogroup(answers.groupBy("sender"))
