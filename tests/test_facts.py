@@ -5,6 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, values_of
 from tests.helpers import MemoryTables, at, audit_trail, control_row, fill, made_up_failure, process
@@ -108,6 +109,38 @@ def test_buckets_grow_with_the_root_of_a_tables_size():
     assert Buckets("key", 50).for_size(2**30).number == 50
 
 
+def numbered_policies(spark, first: int, stop: int):
+    keys = spark.range(first, stop).toDF("policy_id")
+    return keys.unionByName(POLICY_FACT.table.to_frame(spark, []), allowMissingColumns=True)
+
+
+def buckets_of_fact(warehouse) -> int:
+    return warehouse.snapshot(POLICY_FACT.table).table.buckets.number
+
+
+def test_a_small_first_load_does_not_fix_the_buckets_of_later_ones(spark, warehouse):
+    def merge(first: int, stop: int) -> tuple[int, int, int]:
+        report = merge_rows(warehouse, POLICY_FACT, numbered_policies(spark, first, stop), NOW)
+        return buckets_of_fact(warehouse), report.draft.metrics["rows"], report.updated
+
+    assert merge(0, 10) == (1, 10, 0)
+    assert merge(10, 50_000) == (1, 49_990, 0)
+    assert merge(49_000, 200_000) == (4, 200_000, 1000)
+    assert merge(200_000, 200_010) == (4, 10, 0)
+    stored = warehouse.read(POLICY_FACT.table)
+    assert stored.count() == stored.select("policy_id").distinct().count() == 200_010
+
+
+def test_a_fact_that_grew_without_a_large_delta_gets_more_buckets_too(spark, warehouse):
+    code = F.expr("sha2(string(policy_id), 512)")
+    bulky = numbered_policies(spark, 0, 100_000).withColumn("product_code", code)
+    warehouse.append(POLICY_FACT.table, bulky)
+    assert buckets_of_fact(warehouse) == 1
+    report = merge_rows(warehouse, POLICY_FACT, numbered_policies(spark, 99_999, 100_001), NOW)
+    assert (buckets_of_fact(warehouse), report.updated, report.inserted) == (4, 1, 1)
+    assert warehouse.read(POLICY_FACT.table).where(F.col("product_code") == code).count() == 100_000
+
+
 def test_a_misspelt_updatable_column_is_refused():
     with pytest.raises(ValueError, match="premum"):
         replace(POLICY_FACT, updatable=("premum",))

@@ -19,6 +19,10 @@ from tideload.sources.layouts import read_buckets
 from tideload.sources.tables import TableReader
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse, retrying
 
+# A table has outgrown its buckets when its size calls for this many times as many. It has then at
+# least quadrupled since they were chosen, so all such rewrites together stay linear in its size.
+OUTGROWN_FROM = 4
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -47,9 +51,12 @@ def draft_upserted(
 ) -> Draft:
     """Write what changes when ``merge(rows, delta, keys)`` takes the place of a snapshot.
 
-    Without keys nothing is written. Of a bucketed table, which is never shuffled, only the folders
+    Without keys nothing is written. Of a bucketed table, which is not shuffled, only the folders
     that hold one of the delta's keys are rewritten. New keys go to new folders, so that history
     which a load does not touch stays where it is. The ``metrics`` must be counts or sums.
+
+    Such a merge has one task per bucket. A table that has outgrown its buckets, as after a small
+    first load, is therefore written whole once, with more of them.
     """
     spark, table = delta.sparkSession, snapshot.table
 
@@ -61,8 +68,9 @@ def draft_upserted(
 
     if not keys.count:
         return as_one([])
-    if not snapshot.is_bucketed:
-        whole = snapshot.resized(keys.count * len(table.columns) * FIELD_BYTES)
+    whole = snapshot.resized(keys.count * len(table.columns) * FIELD_BYTES)
+    needed = whole.table.buckets
+    if not snapshot.is_bucketed or needed.number >= OUTGROWN_FROM * table.buckets.number:
         return as_one([whole.draft_replace(merge(whole.rows, delta, keys), **metrics)])
 
     with read_buckets(spark, table, snapshot.folders) as stored:

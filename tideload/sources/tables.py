@@ -32,7 +32,7 @@ class Buckets:
     """Files by the hash of a key, so that joins on it need not shuffle.
 
     A table gets at least ``number`` of them. Writing it whole may raise that to suit its size, and
-    every later merge keeps the number that it finds.
+    later merges keep the number that they find until the table has outgrown it.
     """
 
     key: str

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tideload.errors import WriteConflict
 from tideload.sources import layouts
-from tideload.sources.files import Folder
+from tideload.sources.files import Folder, total_size
 from tideload.sources.tables import Table
 
 Result = TypeVar("Result")
@@ -67,7 +67,7 @@ class Snapshot:
         """For replacing the table whole: with as many buckets as its size calls for, if any."""
         if not self.table.buckets:
             return self
-        size = sum(Folder(self.warehouse.spark, path).size() for path in self.folders) + more_bytes
+        size = total_size(self.warehouse.spark, self.folders) + more_bytes
         return replace(self, table=replace(self.table, buckets=self.table.buckets.for_size(size)))
 
     def partitions(self, values: Iterable[str]) -> Snapshot:
