@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of, values_of
-from tests.helpers import MemoryTables, at, made_up_failure, refused, request
+from tests.helpers import MemoryTables, at, fill, made_up_failure, refused, request
 from tests.odd_tables import odd_tables, to_arrow
 from tideload.insurance import (
     COMPLETIONS,
@@ -108,6 +108,21 @@ def test_requests_are_completed_only_with_their_fact_rows(spark, warehouse, tmp_
     }
 
 
+def test_a_batch_that_serves_nothing_rewrites_neither_queue_nor_fact(spark, warehouse, tmp_path):
+    tables = MemoryTables(spark, policies=[{"policy_id": 1}])
+    fill(warehouse, REQUESTS, [request(1), request(2)])
+
+    def folders_after(*keys: int) -> list[tuple[str, ...]]:
+        arrived = deliver(spark, tmp_path, REQUESTS, [request(key) for key in keys])
+        facts.serve_requests(arrived, tables, warehouse, POLICY_FACT).awaitTermination()
+        return [warehouse.snapshot(table).folders for table in (REQUESTS, POLICY_FACT.table)]
+
+    assert folders_after(1) == folders_after(1, 2)
+    statuses = {(1, "COMPLETED"): 1, (2, "PENDING"): 1}
+    for table in (REQUESTS, facts.HANDLED_REQUESTS):
+        assert rows_of(warehouse.read(table), "record_id", "status") == statuses
+
+
 def test_a_stream_refuses_to_start_over_without_its_checkpoint(spark, warehouse, tmp_path):
     warehouse.publish(counters={"_streams/counts": 3})
     with refused("CHECKPOINT_LOST"):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tideload.jobs.facts import draft_merge
 from tideload.operators.changes import pending_requests
 from tideload.operators.facts import ChangeFeed, Fact, fold_versions, staged_rows
-from tideload.operators.joins import narrow, store
+from tideload.operators.joins import Measured, narrow, store
 from tideload.operators.requests import REQUEST_KEY, complete_served, routed_keys
 from tideload.session import together
 from tideload.sources.schemas import COMPLETED, REQUESTS, name_partition
@@ -83,17 +83,17 @@ def serve_requests(
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         handled = warehouse.snapshot(HANDLED_REQUESTS)
-        waiting = store(
-            batch.dropDuplicates(REQUEST_KEY)
-            .join(handled.rows, REQUEST_KEY, "left_anti")
-            .selectExpr("*", f"record_id AS {fact.key}")
-        )
+        arrived = batch.dropDuplicates(REQUEST_KEY).selectExpr("*", f"record_id AS {fact.key}")
+        waiting = store(arrived)
+        if handled.folders:
+            repeated = narrow(handled.rows, waiting.select(*REQUEST_KEY))
+            waiting = store(waiting.rows.join(repeated, REQUEST_KEY, "left_anti"))
         keys = waiting.select(fact.key)
 
         loaded_before = narrow(warehouse.read(fact.table), keys)
-        delta = store(staged_rows(tables, fact, keys)).rows
+        delta = store(staged_rows(tables, fact, keys))
         outcomes = (
-            waiting.rows.join(delta.selectExpr(fact.key, "true AS found"), fact.key, "left")
+            waiting.rows.join(delta.rows.selectExpr(fact.key, "true AS found"), fact.key, "left")
             .join(loaded_before.selectExpr(fact.key, "true AS known"), fact.key, "left")
             .selectExpr(
                 "* EXCEPT (status)",
@@ -103,15 +103,16 @@ def serve_requests(
         )
         return together(
             warehouse.spark,
-            lambda: draft_merge(warehouse, fact, delta, keys, clock()).draft,
+            lambda: draft_merge(warehouse, fact, delta.rows, keys, clock()).draft,
             lambda: handled.draft_extend(outcomes),
-            lambda: draft_completed(routed_keys(delta.select(fact.key), fact.source)),
+            lambda: draft_completed(delta),
         )
 
-    def draft_completed(served: DataFrame) -> Draft:
+    def draft_completed(delta: Measured) -> Draft:
         queue = warehouse.snapshot(REQUESTS).partitions([name_partition(fact.source.batch)])
-        if not queue.folders:
+        if not queue.folders or not delta.count:
             return Draft(REQUESTS.name)
+        served = routed_keys(delta.rows.select(fact.key), fact.source)
         return queue.draft_replace(complete_served(queue.rows, served, datetime.max))
 
     name = f"{HANDLED_REQUESTS.name}_{fact.table.name}"
