@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
@@ -97,3 +98,18 @@ def refused(code: str):
 
 def made_up_failure():
     return pytest.raises(Exception, match="made-up failure")
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of ``work`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(figures.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

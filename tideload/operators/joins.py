@@ -1,18 +1,19 @@
-"""Joins that choose their strategy from a measured size: broadcast if it fits, else shuffle."""
+"""Joins that choose their strategy from a measured size: broadcast, or filter and shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
+from tideload.operators.bloom import BloomFilter, BloomShape
 from tideload.operators.skew import find_skew
-from tideload.session import broadcast_limit, parallelism, scratch_folder
+from tideload.session import broadcast_limit, filter_limit, parallelism, scratch_folder
 
 # What a row and each of its fields take in memory, besides the content of texts and arrays.
 ROW_BYTES = 16
@@ -42,6 +43,13 @@ class Measured:
         """The rows, marked for broadcast if they fit."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
+    @cached_property
+    def bloom_filter(self) -> BloomFilter | None:
+        """A filter of the rows, built on first use; None if they are too many for its limit."""
+        limit = filter_limit(self.rows.sparkSession)
+        shape = BloomShape.within(self.rows.columns, self.count, limit)
+        return shape and BloomFilter(shape, store(shape.blocks(self.rows)).rows)
+
     def select(self, *columns: str | Column) -> Measured:
         """Some of the measured columns, and any new ones of fixed width."""
         return Measured(self.rows.select(*columns), self.metrics)
@@ -73,7 +81,7 @@ def store(rows: DataFrame, **metrics: Column) -> Measured:
 
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Left or inner join of ``rows``, however skewed, to a ``table`` with one row per key.
+    """Left, inner or semi join of ``rows``, however skewed, to a ``table`` with one row per key.
 
     A table too large to broadcast is shuffled. The rows of each hot key, null included, then
     stay spread over as many tasks as they came from, and its one table row is copied to each.
@@ -89,13 +97,38 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "le
 
 
 def narrow(rows: DataFrame, keys: Measured) -> DataFrame:
-    """Drop the rows outside ``keys`` if that needs no shuffle; otherwise keep them all.
+    """The rows that have one of the ``keys``, and few others, found without a shuffle.
 
-    Use it ahead of a join on those keys, which then has far less to shuffle.
+    Use it ahead of a join on those keys, whose shuffle then follows the keys and not the rows.
     """
-    if not keys.fits_broadcast:
-        return rows
-    return rows.join(keys.join_side, keys.rows.columns, "left_semi")
+    probe = _probe(rows, keys)
+    return probe("left_semi") if probe else rows
+
+
+def split_by(rows: DataFrame, keys: Measured) -> tuple[DataFrame, DataFrame | None]:
+    """What :func:`narrow` keeps, and what it drops if it can drop anything."""
+    probe = _probe(rows, keys)
+    return (probe("left_semi"), probe("left_anti")) if probe else (rows, None)
+
+
+def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
+    """The rows that have none of the ``keys``. Only what :func:`narrow` keeps is shuffled."""
+    near, others = split_by(rows, keys)
+    if keys.fits_broadcast:
+        return others
+    strangers = near.join(keys.rows, keys.rows.columns, "left_anti")
+    return strangers if others is None else others.unionByName(strangers)
+
+
+def _probe(rows: DataFrame, keys: Measured) -> Callable[[str], DataFrame] | None:
+    """A semi or anti join that moves no row: with the keys if they fit, else with their filter."""
+    names = keys.rows.columns
+    if keys.fits_broadcast:
+        return partial(rows.join, keys.join_side, names)
+    # Equal values of different types have different hashes.
+    if rows.select(names).dtypes == keys.rows.dtypes and keys.bloom_filter:
+        return partial(keys.bloom_filter.probe, rows)
+    return None
 
 
 def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str | None]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tideload.errors import DUPLICATE_KEY
 from tideload.functions.times import moment_sql
-from tideload.operators.joins import Measured, lookup, narrow
+from tideload.operators.joins import Measured, lookup, narrow, split_by
 
 # Values of the action column, which is null on rows that were left alone.
 INSERT = "INSERT"
@@ -32,15 +32,12 @@ def upsert(
     or null where the delta lacks them. A key that is in the delta twice fails the query with
     DUPLICATE_KEY.
 
-    ``within`` holds keys that include all of the delta's. If they fit a broadcast, only their
-    rows are shuffled, and the rest of the target goes straight from scan to output.
+    ``within`` holds keys that include all of the delta's. Little more than their rows is then
+    shuffled, and the rest of the target goes straight from scan to output.
     """
-    if within is not None and within.fits_broadcast:
-        touched = F.broadcast(within.rows.select(*keys))
-        merged = upsert(
-            target.join(touched, list(keys), "left_semi"), delta, keys, on_match, on_insert
-        )
-        untouched = target.join(touched, list(keys), "left_anti")
+    touched, untouched = split_by(target, within) if within else (target, None)
+    if untouched is not None:
+        merged = upsert(touched, delta, keys, on_match, on_insert)
         return merged.unionByName(untouched, allowMissingColumns=True)
 
     inserted = {name: f"new.`{name}`" for name in delta.columns} | dict(on_insert or {})

@@ -67,9 +67,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    setting = spark.conf.get("spark.tideload.broadcastLimit", "64m").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _size_setting(spark, "spark.tideload.broadcastLimit", "64m")
+
+
+def filter_limit(spark: SparkSession) -> int:
+    """How many bytes a Bloom filter may have, which every executor then holds once."""
+    return _size_setting(spark, "spark.tideload.filterLimit", "128m")
 
 
 def side_by_side(
@@ -87,3 +90,9 @@ def side_by_side(
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """:func:`side_by_side` for steps that have nothing in common."""
     return side_by_side(spark, lambda step: step(), steps)
+
+
+def _size_setting(spark: SparkSession, name: str, default: str) -> int:
+    setting = spark.conf.get(name, default).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
