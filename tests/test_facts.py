@@ -5,7 +5,6 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, values_of
 from tests.helpers import MemoryTables, at, audit_trail, control_row, fill, made_up_failure, process
@@ -19,16 +18,16 @@ from tideload.insurance import (
 )
 from tideload.jobs.facts import merge_keys, merge_rows
 from tideload.jobs.feed import FeedLoad
+from tideload.jobs.process import Process, Purpose
 from tideload.operators.joins import measure
 from tideload.sources.schemas import CONTROL
-from tideload.sources.tables import Buckets
 
 MARK, NOW = at("2026-04-15 22:00"), at("2026-04-16 01:00")
 JANUARY, FEBRUARY, MARCH = (at(f"2026-0{month}-15") for month in (1, 2, 3))
 MONTHLY = MONTHLY_POLICY_FACT.table
 
 
-def refuse_to_publish(*drafts):
+def refuse_to_publish(*drafts, counters=None):
     raise OSError("made-up failure")
 
 
@@ -75,26 +74,6 @@ def test_attached_files_are_partitioned_by_their_first_merge(spark, warehouse, t
     assert values_of(warehouse.read(MONTHLY), "policy_id") == [1, 2]
 
 
-def test_a_merge_rewrites_only_folders_with_a_matched_key(spark, warehouse):
-    def merge(*dates, premium: int = 1):
-        delta = POLICIES.to_frame(spark, signed(*dates, premium=Decimal(premium)))
-        return merge_rows(warehouse, POLICY_FACT, delta, NOW)
-
-    def files() -> set[str]:
-        return set(warehouse.read(POLICY_FACT.table).inputFiles())
-
-    merge((1, JANUARY), (2, JANUARY), (3, FEBRUARY), (4, MARCH))
-    history = files()
-    assert merge((5, JANUARY), (6, None)).draft.metrics["rows"] == 2 and files() > history
-
-    report = merge((3, MARCH), (5, JANUARY), (7, MARCH), premium=10)
-    assert (report.updated, report.inserted, report.gains) == (2, 1, {"premium": 28})
-    assert report.draft.metrics["rows"] == 3
-    assert ["2026-02" in path for path in history - files()] == [True]
-    premiums = rows_of(warehouse.read(POLICY_FACT.table), "policy_id", "premium")
-    assert premiums == {(key, 10 if key in (3, 5, 7) else 1): 1 for key in range(1, 8)}
-
-
 @pytest.mark.parametrize("staged", [0, 1], ids=["no keys", "a deleted key"])
 def test_an_empty_delta_writes_nothing(spark, warehouse, staged):
     fill(warehouse, POLICY_FACT.table, signed((0, JANUARY)))
@@ -103,44 +82,6 @@ def test_an_empty_delta_writes_nothing(spark, warehouse, staged):
     assert (warehouse.folders(), warehouse.unused()) == (before, [])
 
 
-def test_buckets_grow_with_the_root_of_a_tables_size():
-    sizes = (0, 2**30, 10**14)
-    assert [Buckets("key").for_size(size).number for size in sizes] == [1, 32, 8192]
-    assert Buckets("key", 50).for_size(2**30).number == 50
-
-
-def numbered_policies(spark, first: int, stop: int):
-    keys = spark.range(first, stop).toDF("policy_id")
-    return keys.unionByName(POLICY_FACT.table.to_frame(spark, []), allowMissingColumns=True)
-
-
-def buckets_of_fact(warehouse) -> int:
-    return warehouse.snapshot(POLICY_FACT.table).table.buckets.number
-
-
-def test_a_small_first_load_does_not_fix_the_buckets_of_later_ones(spark, warehouse):
-    def merge(first: int, stop: int) -> tuple[int, int, int]:
-        report = merge_rows(warehouse, POLICY_FACT, numbered_policies(spark, first, stop), NOW)
-        return buckets_of_fact(warehouse), report.draft.metrics["rows"], report.updated
-
-    assert merge(0, 10) == (1, 10, 0)
-    assert merge(10, 50_000) == (1, 49_990, 0)
-    assert merge(49_000, 200_000) == (4, 200_000, 1000)
-    assert merge(200_000, 200_010) == (4, 10, 0)
-    stored = warehouse.read(POLICY_FACT.table)
-    assert stored.count() == stored.select("policy_id").distinct().count() == 200_010
-
-
-def test_a_fact_that_grew_without_a_large_delta_gets_more_buckets_too(spark, warehouse):
-    code = F.expr("sha2(string(policy_id), 512)")
-    bulky = numbered_policies(spark, 0, 100_000).withColumn("product_code", code)
-    warehouse.append(POLICY_FACT.table, bulky)
-    assert buckets_of_fact(warehouse) == 1
-    report = merge_rows(warehouse, POLICY_FACT, numbered_policies(spark, 99_999, 100_001), NOW)
-    assert (buckets_of_fact(warehouse), report.updated, report.inserted) == (4, 1, 1)
-    assert warehouse.read(POLICY_FACT.table).where(F.col("product_code") == code).count() == 100_000
-
-
 def test_a_misspelt_updatable_column_is_refused():
     with pytest.raises(ValueError, match="premum"):
         replace(POLICY_FACT, updatable=("premum",))
@@ -194,6 +135,7 @@ def test_invalid_versions_are_quarantined_before_the_latest_wins(feed_load, ware
 
 
 def test_a_failed_feed_load_quarantines_nothing_twice(feed_load, warehouse, monkeypatch):
+    Process(warehouse, "FEED").claim(Purpose.FEED_LOAD)
     with monkeypatch.context() as stopped, made_up_failure():
         stopped.setattr(warehouse, "publish", refuse_to_publish)
         feed_load.run(NOW)

@@ -16,7 +16,7 @@ from tideload.plans import loads_sql
 from tideload.plans.workspace import NEXT_MORNING, NOW, whole_queue_load, workspace
 from tideload.sources import archive, layouts
 from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
-from tideload.sources.tables import Buckets, ParquetTables, Partitioning
+from tideload.sources.tables import Clustering, ParquetTables
 
 WINDOW = TimeWindow(at("2025-09-13 01:45"), NOW)
 
@@ -70,40 +70,39 @@ def test_a_small_delta_shuffles_neither_source_nor_fact_whole(tables, keys):
     assert " Exchange Scan" not in plan
 
 
-def test_a_large_delta_is_not_broadcast(tables, no_broadcast, keys):
+def test_of_a_large_delta_only_the_filter_is_broadcast(tables, no_broadcast, keys):
     delta = staged_rows(tables, POLICY_FACT, keys)
     merged = upsert_fact(tables.read(POLICY_FACT.table), delta, POLICY_FACT, NOW, keys)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*: \[(\w+)", plan_of(merged))
+    assert broadcast == ["_block"] * 3
+
+
+def test_of_a_delta_too_large_for_a_filter_nothing_is_broadcast(spark, tables, no_broadcast, keys):
+    with configured(spark, {"spark.tideload.filterLimit": "16"}):
+        delta = staged_rows(tables, POLICY_FACT, keys)
+        merged = upsert_fact(tables.read(POLICY_FACT.table), delta, POLICY_FACT, NOW, keys)
     assert "Broadcast" not in operators_of(merged)
 
 
-@pytest.mark.parametrize("number", [3, 12])
+@pytest.mark.parametrize("max_rows", [500, 4000])
 @pytest.mark.usefixtures("no_broadcast")
-def test_a_bucketed_fact_is_merged_without_shuffling_it(spark, tables, monkeypatch, number):
-    year = Partitioning("signed_year", "string(coalesce(year(signed_at), 0))")
-    table = replace(POLICY_FACT.table, partitioning=year, buckets=Buckets("policy_id", number))
+def test_a_clustered_fact_is_joined_where_it_is_written(spark, tables, monkeypatch, max_rows):
+    table = replace(POLICY_FACT.table, clustering=Clustering("policy_id", max_rows=max_rows))
     model = replace(POLICY_LOAD, facts=(replace(POLICY_FACT, table=table),))
     _, warehouse = workspace(spark, tables.folder, CONTROL, REQUESTS, table)
     load = whole_queue_load(tables, warehouse, model, DELTA_MAIN)
     load.load(load.open(NOW), NOW)
 
-    plans, write = [], layouts.write
+    plans, write = {}, layouts.write
 
     def write_and_keep_plan(written, rows, path):
-        plans.append(plan_of(rows))
+        plans[written.name] = operators_of(rows).split()
         return write(written, rows, path)
 
-    def store_and_keep_plan(rows, **metrics):
-        plans.append(plan_of(rows))
-        return store(rows, **metrics)
-
     monkeypatch.setattr(layouts, "write", write_and_keep_plan)
-    monkeypatch.setattr("tideload.jobs.facts.store", store_and_keep_plan)
     load.run(NEXT_MORNING)
 
-    scan = "Scan parquet spark_catalog"
-    locating, merging = (plan.split(scan)[0] for plan in plans if scan in plan)
-    assert "SortMergeJoin LeftOuter" in locating and "Exchange" not in locating.split("Sort (")[-1]
-    assert "SortMergeJoin FullOuter" in merging and "Exchange" not in merging
-    assert warehouse.snapshot(POLICY_FACT.table).table.buckets.number == number
-    assert not spark.catalog.listTables(pattern="tideload*")
+    merging = plans[table.name]
+    assert [merging.count(name) for name in ("Scan", "Exchange", "SortMergeJoin")] == [2, 2, 1]
+    assert merging.index("SortMergeJoin") < merging.index("Exchange")
     assert_matches_sql(warehouse.read(table), loads_sql.INCREMENTAL_LOAD_RESTART, tables.folder)

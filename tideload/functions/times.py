@@ -8,7 +8,7 @@ daylight-saving gap. The expressions here never do.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,3 +87,18 @@ class TimeWindow:
         """Whether a time column falls in the window; null for a null time."""
         time = F.col(column)
         return (time >= moment(self.extract_from)) & (time < moment(self.extract_to))
+
+    def touches(self, day: date) -> bool:
+        """Whether a day shares an instant with the window. A day begins with its midnight."""
+        first, last = self._days()
+        return first <= day <= last
+
+    def touches_day(self, column: str) -> Column:
+        """:meth:`touches` for a date column, in a form that prunes partitions."""
+        first, last = (F.expr(f"DATE '{day}'") for day in self._days())
+        return F.col(column).between(first, last)
+
+    def _days(self) -> tuple[date, date]:
+        if self.extract_to is None or self.extract_to <= self.extract_from:
+            return date.max, date.min
+        return self.extract_from.date(), (self.extract_to - MICROSECOND).date()

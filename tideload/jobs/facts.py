@@ -1,9 +1,9 @@
-"""Merging rows into a stored fact."""
+"""Merging rows into a stored fact, and into the summaries that are kept of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -12,30 +12,33 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tideload.operators.facts import Fact, staged_rows, touched_partitions, upsert_fact
-from tideload.operators.joins import FIELD_BYTES, Measured, narrow, store
-from tideload.operators.merge import INSERT, UPDATE
+from tideload.operators.joins import Measured, narrow, store
+from tideload.operators.merge import INSERT, UPDATE, upsert
+from tideload.operators.summaries import Summary
 from tideload.session import together
-from tideload.sources.layouts import read_buckets
+from tideload.sources.ranges import FILE
 from tideload.sources.tables import TableReader
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse, retrying
 
-# A table has outgrown its buckets when its size calls for this many times as many. It has then at
-# least quadrupled since they were chosen, so all such rewrites together stay linear in its size.
-OUTGROWN_FROM = 4
-
 
 @dataclass(frozen=True)
 class MergeReport:
     """What a merge wrote, and the ``gains`` of the sums of the fact's ``totals``.
 
-    Of a fact with partitions but no buckets, ``partitions`` lists those that were rewritten.
+    The ``drafts`` are the fact's and then its summaries', and must be published together. Of a
+    partitioned fact, ``partitions`` lists those that were rewritten.
     """
 
-    draft: Draft
+    drafts: tuple[Draft, ...]
+    written: int
     inserted: int
     updated: int
     gains: Mapping[str, Decimal]
-    partitions: tuple[Row, ...]
+    partitions: tuple[Row, ...] = ()
+
+    @classmethod
+    def of_nothing(cls, fact: Fact) -> MergeReport:
+        return cls((), 0, 0, 0, dict.fromkeys(fact.totals, Decimal(0)))
 
     @property
     def affected(self) -> int:
@@ -44,115 +47,116 @@ class MergeReport:
 
 def draft_upserted(
     snapshot: Snapshot,
-    delta: DataFrame,
-    keys: Measured,
-    merge: Callable[[DataFrame, DataFrame, Measured | None], DataFrame],
+    delta: Measured,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame, Sequence[str], Measured | None], DataFrame],
     **metrics: Column,
 ) -> Draft:
-    """Write what changes when ``merge(rows, delta, keys)`` takes the place of a snapshot.
+    """Write a snapshot's next state, which ``merge(rows, delta, keys, within)`` upserts.
 
-    Without keys nothing is written. Of a bucketed table, which is not shuffled, only the folders
-    that hold one of the delta's keys are rewritten. New keys go to new folders, so that history
-    which a load does not touch stays where it is. The ``metrics`` must be counts or sums.
-
-    Such a merge has one task per bucket. A table that has outgrown its buckets, as after a small
-    first load, is therefore written whole once, with more of them.
+    Of a clustered table only the files that the delta's keys fall in are read. Their rows and the
+    delta's meet in the task that writes their file, so the join needs no shuffle of its own.
     """
-    spark, table = delta.sparkSession, snapshot.table
+    if not snapshot.table.clustering:
+        merged = merge(snapshot.rows, delta.rows, keys, delta.select(*keys))
+        return snapshot.draft_replace(merged, **metrics)
+    rewrite = snapshot.ranges.plan_rewrite(delta.rows, delta.count)
+    merged = merge(rewrite.deal(rewrite.stored), rewrite.deal(delta.rows), [FILE, *keys], None)
+    return snapshot.draft_files(rewrite, merged, **metrics)
 
-    def as_one(drafts: list[Draft]) -> Draft:
-        added = tuple(path for draft in drafts for path in draft.added)
-        removed = tuple(path for draft in drafts for path in draft.removed)
-        sums = {name: sum(d.metrics[name] or 0 for d in drafts) for name in ("rows", *metrics)}
-        return Draft(table.name, added, removed, snapshot.whole_table, sums)
 
-    if not keys.count:
-        return as_one([])
-    whole = snapshot.resized(keys.count * len(table.columns) * FIELD_BYTES)
-    needed = whole.table.buckets
-    if not snapshot.is_bucketed or needed.number >= OUTGROWN_FROM * table.buckets.number:
-        return as_one([whole.draft_replace(merge(whole.rows, delta, keys), **metrics)])
-
-    with read_buckets(spark, table, snapshot.folders) as stored:
-        homes = narrow(stored.select(*keys.rows.columns, "_folder"), keys)
-        placed = store(
-            table.buckets.deal(delta).join(homes, keys.rows.columns, "left"),
-            folders=F.collect_set("_folder"),
-            known=F.count("_folder"),
-        )
-        writes, numbers = [], placed.metrics["folders"]
-        if numbers:
-            touched = replace(snapshot, folders=tuple(snapshot.folders[n] for n in numbers))
-            old = stored.where(F.col("_folder").isin(numbers)).drop("_folder")
-            known = table.buckets.deal(placed.rows.where("_folder IS NOT NULL").drop("_folder"))
-            writes.append(partial(touched.draft_replace, merge(old, known, None), True, **metrics))
-        if placed.count > placed.metrics["known"]:
-            new = placed.rows.where("_folder IS NULL").drop("_folder")
-            inserted = merge(table.to_frame(spark, []), new, None)
-            writes.append(partial(snapshot.draft_extend, inserted, **metrics))
-        return as_one(together(spark, *writes))
-
-
-def draft_merge(
-    warehouse: Warehouse, fact: Fact, delta: DataFrame, keys: Measured, now: datetime
-) -> MergeReport:
-    """Write the fact with ``delta`` merged in; ``keys`` must include all of the delta's.
+def draft_merge(warehouse: Warehouse, fact: Fact, delta: Measured, now: datetime) -> MergeReport:
+    """Write the fact with ``delta`` merged in. An empty delta writes nothing.
 
-    A fact with partitions but no buckets keeps one folder for each, and those that change are
-    rewritten whole. The delta is then read twice and must be a stored table.
+    Of a clustered fact, only the files that the delta's keys fall in are read and written, one
+    task for each. Of a partitioned one, the partitions that change are. Any other is written whole.
     """
-
-    def merge(rows: DataFrame, new: DataFrame, within: Measured | None) -> DataFrame:
-        earlier = {f"_earlier_{name}": F.col(name) for name in fact.totals}
-        return upsert_fact(rows.withColumns(earlier), new, fact, now, within)
-
-    def total(name: str) -> Column:
-        return F.expr(f"zeroifnull(sum(CAST({name} AS DECIMAL(27,2))))")
-
-    snapshot, partitions = warehouse.snapshot(fact.table), ()
-    if _by_whole_partitions(fact):
-        partitions = tuple(touched_partitions(snapshot.rows, delta, fact, keys).collect())
+    if not delta.count:
+        return MergeReport.of_nothing(fact)
+    snapshot, keys, partitions = warehouse.snapshot(fact.table), delta.select(fact.key), ()
+    if fact.table.partitioning:
+        partitions = tuple(touched_partitions(snapshot.rows, delta.rows, fact, keys).collect())
         snapshot = snapshot.partitions(row.partition for row in partitions)
-    draft = draft_upserted(
-        snapshot,
-        delta,
-        keys,
-        merge,
-        inserted=F.expr(f"count_if(action = '{INSERT}')"),
-        updated=F.expr(f"count_if(action = '{UPDATE}')"),
-        **{f"gain_{name}": total(name) - total(f"_earlier_{name}") for name in fact.totals},
+
+    def merge(
+        rows: DataFrame, new: DataFrame, on: Sequence[str], within: Measured | None
+    ) -> DataFrame:
+        rows = rows.withColumns({f"_earlier_{name}": F.col(name) for name in fact.totals})
+        return upsert(rows, new, on, fact.on_match(now), fact.on_insert(now), within)
+
+    def draft_summary(summary: Summary) -> Draft:
+        before = narrow(snapshot.rows_near(keys.rows), keys)
+        changes = store(summary.changes(before, upsert_fact(before, delta.rows, fact, now)))
+        return _draft_applied(warehouse.snapshot(summary.table), summary, changes)
+
+    metrics = {
+        "inserted": F.expr(f"count_if(action = '{INSERT}')"),
+        "updated": F.expr(f"count_if(action = '{UPDATE}')"),
+        **{f"gain_{name}": _total(name) - _total(f"_earlier_{name}") for name in fact.totals},
+    }
+    kept = [summary for summary in fact.summaries if warehouse.counter(_built(summary))]
+    drafts = together(
+        warehouse.spark,
+        partial(draft_upserted, snapshot, delta, [fact.key], merge, **metrics),
+        *(partial(draft_summary, summary) for summary in kept),
     )
-    seen = draft.metrics
+    # Should a summary be built meanwhile, these empty drafts make the merge start again.
+    unbuilt = [Draft(each.table.name, based_on=()) for each in fact.summaries if each not in kept]
+    seen = drafts[0].metrics
     gains = {name: Decimal(seen[f"gain_{name}"]) for name in fact.totals}
-    return MergeReport(draft, seen["inserted"], seen["updated"], gains, partitions)
+    counts = seen["rows"], seen["inserted"], seen["updated"]
+    return MergeReport((*drafts, *unbuilt), *counts, gains, partitions)
 
 
 def merge_keys(
     tables: TableReader, warehouse: Warehouse, fact: Fact, keys: Measured, now: datetime
 ) -> MergeReport:
     """Fetch the current source rows of ``keys`` and publish the merged fact, all or nothing."""
-    delta = staged_rows(tables, fact, keys)
-    if _by_whole_partitions(fact):
-        return merge_rows(warehouse, fact, delta, now)
-    return _publish_merge(warehouse, fact, delta, keys, now)
+    if not keys.count:
+        return MergeReport.of_nothing(fact)
+    return merge_rows(warehouse, fact, staged_rows(tables, fact, keys), now)
 
 
 def merge_rows(warehouse: Warehouse, fact: Fact, rows: DataFrame, now: datetime) -> MergeReport:
     """Publish the fact with ``rows``, at most one per key, merged in."""
     delta = store(rows.select(fact.key, *fact.attributes))
-    return _publish_merge(warehouse, fact, delta.rows, delta.select(fact.key), now)
-
-
-def _by_whole_partitions(fact: Fact) -> bool:
-    return bool(fact.table.partitioning) and not fact.table.buckets
-
 
-def _publish_merge(
-    warehouse: Warehouse, fact: Fact, delta: DataFrame, keys: Measured, now: datetime
-) -> MergeReport:
     def attempt() -> MergeReport:
-        report = draft_merge(warehouse, fact, delta, keys, now)
-        warehouse.publish(report.draft)
+        report = draft_merge(warehouse, fact, delta, now)
+        warehouse.publish(*report.drafts)
         return report
 
     return retrying(attempt)
+
+
+def build_summary(warehouse: Warehouse, fact: Fact, summary: Summary) -> None:
+    """Sum the whole fact, once. Every merge then changes fact and summary in the same step.
+
+    Build it again after adding rows to the fact in any other way, such as by attaching files.
+    """
+    if summary not in fact.summaries:
+        raise ValueError(f"no merge of {fact.table.name} would keep {summary.table.name} current")
+
+    def attempt() -> None:
+        rows = warehouse.snapshot(fact.table)
+        groups = store(summary.of(rows.rows))
+        unchanged = Draft(fact.table.name, based_on=rows.folders)
+        built = warehouse.snapshot(summary.table).draft_replace(groups.rows)
+        warehouse.publish(built, unchanged, counters={_built(summary): 1})
+
+    retrying(attempt)
+
+
+def _built(summary: Summary) -> str:
+    return f"_summaries/{summary.table.name}"
+
+
+def _draft_applied(stored: Snapshot, summary: Summary, changes: Measured) -> Draft:
+    if not changes.count:
+        return Draft(summary.table.name)
+    apply = partial(summary.apply, changes=changes.rows)
+    return stored.draft_change(changes.rows, changes.count, apply)
+
+
+def _total(name: str) -> Column:
+    return F.expr(f"zeroifnull(sum(CAST({name} AS DECIMAL(27,2))))")

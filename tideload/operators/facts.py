@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideload.functions.times import moment_sql
-from tideload.operators.joins import Measured, narrow
+from tideload.operators.joins import Measured, lookup, narrow, store
 from tideload.operators.merge import INSERT, UPDATE, upsert
-from tideload.sources.tables import Source, Table, TableReader
+from tideload.operators.summaries import Summary
+from tideload.sources.tables import KeyReader, Source, Table, TableReader
 
 STAMPS = ("inserted_at", "updated_at")
 
@@ -34,7 +35,8 @@ class Fact:
 
     Its columns are the source's columns of the same name, the ``rollups``, and the two stamps
     ``inserted_at`` and ``updated_at``. A load overwrites only the ``updatable`` ones; the others
-    keep the value they were inserted with. Each merge reports what it adds to the ``totals``.
+    keep the value they were inserted with. Each merge reports what it adds to the ``totals``, and
+    keeps current those of the ``summaries`` that the warehouse holds.
     """
 
     table: Table
@@ -42,6 +44,7 @@ class Fact:
     updatable: tuple[str, ...]
     rollups: tuple[Rollup, ...] = ()
     totals: tuple[str, ...] = ()
+    summaries: tuple[Summary, ...] = ()
 
     def __post_init__(self) -> None:
         if unknown := {*self.updatable, *self.totals} - set(self.attributes):
@@ -60,6 +63,14 @@ class Fact:
     def frozen(self) -> list[str]:
         return [name for name in self.attributes if name not in self.updatable]
 
+    def on_match(self, now: datetime) -> dict[str, str]:
+        """What a load at ``now`` sets on a row that the fact has already."""
+        return {name: f"new.`{name}`" for name in self.updatable} | {"updated_at": moment_sql(now)}
+
+    def on_insert(self, now: datetime) -> dict[str, str]:
+        """What it sets on a new row, besides the source's values."""
+        return {"inserted_at": moment_sql(now)}
+
 
 @dataclass(frozen=True)
 class ChangeFeed:
@@ -84,17 +95,36 @@ class ChangeFeed:
         return versions.where(F.col(self.key).isNotNull() & F.col(self.changed_at).isNotNull())
 
 
+def read_near(tables: TableReader, table: Table, keys: DataFrame) -> DataFrame:
+    """A table, less whatever the reader can tell has none of a column of ``keys``."""
+    return tables.read_near(table, keys) if isinstance(tables, KeyReader) else tables.read(table)
+
+
 def rows_of_keys(rows: DataFrame, source: Source, keys: Measured) -> DataFrame:
-    """Every source row of ``keys``, which may repeat. Deleted keys drop out."""
-    wanted = keys.join_side if keys.fits_broadcast else keys.rows.distinct()
-    return rows.join(wanted, source.key, "left_semi")
+    """Every source row of ``keys``, which may repeat. Deleted keys drop out.
+
+    Keys too many to broadcast first thin the rows out through their Bloom filter, so that what is
+    shuffled for the exact join follows the number of keys and not the size of the source.
+    """
+    near = narrow(rows, keys)
+    if keys.fits_broadcast:
+        return near
+    if source.unique_key:
+        return near.join(keys.rows.distinct(), source.key, "left_semi")
+    return lookup(store(near).rows, store(keys.rows.distinct()), [source.key], "left_semi")
+
+
+def fetch_rows(tables: TableReader, source: Source, keys: Measured) -> DataFrame:
+    """:func:`rows_of_keys` of a source, of which as little is read as its storage allows."""
+    return rows_of_keys(read_near(tables, source.table, keys.rows), source, keys)
 
 
 def staged_rows(tables: TableReader, fact: Fact, keys: Measured) -> DataFrame:
     """The current fact values of staged ``keys``."""
-    rows = rows_of_keys(tables.read(fact.source.table), fact.source, keys)
+    rows = fetch_rows(tables, fact.source, keys)
     for rollup in fact.rollups:
-        children = tables.read(rollup.child.table).withColumn(fact.key, F.col(rollup.child.key))
+        children = read_near(tables, rollup.child.table, keys.rows.toDF(rollup.child.key))
+        children = children.withColumn(fact.key, F.col(rollup.child.key))
         aggregates = (F.expr(sql).alias(name) for name, sql in rollup.aggregates.items())
         per_parent = narrow(children, keys).groupBy(fact.key).agg(*aggregates)
         rows = rows.join(per_parent, fact.key, "left")
@@ -110,11 +140,8 @@ def upsert_fact(
     A matched row takes the updatable columns, nulls too, and ``updated_at = now`` even if nothing
     differs. Any other is inserted whole, with ``inserted_at = now``.
     """
-    on_match = {name: f"new.`{name}`" for name in fact.updatable} | {"updated_at": moment_sql(now)}
-    on_insert = {"inserted_at": moment_sql(now)}
-    return upsert(
-        rows, delta.select(fact.key, *fact.attributes), [fact.key], on_match, on_insert, within
-    )
+    delta = delta.select(fact.key, *fact.attributes)
+    return upsert(rows, delta, [fact.key], fact.on_match(now), fact.on_insert(now), within)
 
 
 def touched_partitions(rows: DataFrame, delta: DataFrame, fact: Fact, keys: Measured) -> DataFrame:

@@ -188,7 +188,7 @@ def mark_drift(audit: DataFrame, control: DataFrame) -> DataFrame:
 
 
 def process_status(audit: DataFrame) -> DataFrame:
-    """Each process's latest entry, latest close, failures and number of ``entries``.
+    """Each process's latest entry, latest close and number of failures.
 
     A process is ``failing`` until a close follows its last failure.
     """
@@ -202,5 +202,4 @@ def process_status(audit: DataFrame) -> DataFrame:
         F.max_by("run_timestamp", close_id).alias("last_closed_at"),
         F.count_if(is_failure()).alias("failures"),
         F.coalesce(F.max_by(is_failure(), outcome_id), F.lit(False)).alias("failing"),
-        F.count("*").alias("entries"),
     )

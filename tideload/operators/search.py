@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -19,7 +20,7 @@ def encode_point(point: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class SortedPoints:
-    """Ascending structs as one literal ``array``, which travels with the plan."""
+    """Ascending structs as one constant ``array``, which travels with the plan."""
 
     array: Column
     size: int
@@ -30,6 +31,19 @@ class SortedPoints:
         text = F.lit(f"[{','.join(points)}]")
         return cls(F.from_json(text, ArrayType(point_type), _EXACT_JSON), len(points))
 
+    @classmethod
+    def of(cls, spark: SparkSession, points: pa.Table, fields: str) -> SortedPoints:
+        """The ascending rows of a table whose ``fields`` are given as DDL.
+
+        They are a scalar subquery, which unlike a literal keeps the plan small however many.
+        """
+        structs = pa.StructArray.from_arrays(
+            [column.combine_chunks() for column in points.columns], points.column_names
+        )
+        row = pa.table({"points": pa.ListArray.from_arrays([0, len(structs)], structs)})
+        frame = spark.createDataFrame(row, f"points array<struct<{fields}>>")
+        return cls(frame.scalar(), len(structs))
+
     def count_up_to(self, rows: DataFrame, value: Column, name: str, field: str = "") -> DataFrame:
         """Add as ``name`` how many points, or their ``field``, are at most ``value``; 0 for null.
 

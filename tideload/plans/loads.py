@@ -84,8 +84,8 @@ def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bucketed_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy fact after two loads, of which the first brings it into its layout.
 
-    The night's load writes the attached files anew, by month and in buckets. From then on, here in
-    the morning, a load shuffles only its delta and rewrites only the folders that this touches.
+    The night's load writes the attached files anew, one for each range of keys. From then on, here
+    in the morning, a load reads and rewrites only the files that its keys fall in.
     """
     tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
     load = whole_queue_load(tables, warehouse, POLICY_LOAD, DELTA_MAIN)

@@ -3,18 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
-def total_size(spark: SparkSession, paths: Iterable[str]) -> int:
-    """The bytes of all files at or below these paths."""
-    settings = spark._jsc.hadoopConfiguration()
-    locations = map(spark._jvm.org.apache.hadoop.fs.Path, paths)
-    return sum(at.getFileSystem(settings).getContentSummary(at).getLength() for at in locations)
-
-
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it.
 

@@ -1,31 +1,20 @@
-"""How one write of a table is arranged in its folder: flat, by partition, in buckets, or both."""
+"""How one write of a table is arranged in its folder: flat, or by partition."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tideload.session import parallelism
 from tideload.sources.files import Folder
-from tideload.sources.tables import Buckets, Table
+from tideload.sources.tables import Table
 
 
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring together the rows that belong in the same files."""
-    partitioning, buckets = table.partitioning, table.buckets
-    if partitioning and buckets:
-        tasks = max(parallelism(rows.sparkSession), buckets.number)
-        bucket = F.pmod(F.hash(buckets.key), F.lit(buckets.number))
-        return _with_partition(table, rows).repartition(tasks, partitioning.name, bucket)
-    if partitioning and not partitioning.few:
-        return gather(_with_partition(table, rows), partitioning.name)
-    return buckets.deal(rows) if buckets else rows
+    """Bring together the rows that belong in the same partition."""
+    if table.partitioning and not table.partitioning.few:
+        return gather(_with_partition(table, rows), table.partitioning.name)
+    return rows
 
 
 def gather(rows: DataFrame, partition: str) -> DataFrame:
@@ -35,76 +24,29 @@ def gather(rows: DataFrame, partition: str) -> DataFrame:
 
 def write(table: Table, rows: DataFrame, path: str) -> tuple[str, ...]:
     """Write laid-out rows under a new ``path``, and return the folders that hold them."""
-    spark, by = rows.sparkSession, [table.partitioning.name] if table.partitioning else []
-    rows = table.conform(_with_partition(table, rows) if by else rows, *by)
-    writer = rows.write.format("parquet").partitionBy(by)
-    if table.buckets:
-        path = f"{path}/{_bucket_folder(table.buckets)}"
-        with _catalog_entry(spark) as name:
-            writer.bucketBy(table.buckets.number, table.buckets.key).saveAsTable(name, path=path)
-    else:
-        writer.save(path)
-    folder = Folder(spark, path)
-    return tuple(folder / partition for partition in folder.names()) if by else (path,)
+    by = [table.partitioning.name] if table.partitioning else []
+    writer = table.conform(_with_partition(table, rows) if by else rows, *by).write
+    if table.clustering:
+        writer = writer.option("maxRecordsPerFile", table.clustering.max_rows)
+    writer.parquet(path, partitionBy=by)
+    if not by:
+        return (path,)
+    folder = Folder(rows.sparkSession, path)
+    return tuple(folder / partition for partition in folder.names())
 
 
-def holding(table: Table, folders: Sequence[str], partitions: Collection[str]) -> tuple[str, ...]:
-    """The folders of these partitions, and those that are not partitioned and may hold any."""
-    marker = f"{table.partitioning.name}="
-
-    def may_hold(folder: str) -> bool:
-        name = folder.rpartition("/")[2]
-        return not name.startswith(marker) or name.removeprefix(marker) in partitions
-
-    return tuple(filter(may_hold, folders))
-
-
-def stored_buckets(table: Table, folders: Sequence[str]) -> Buckets | None:
-    """The buckets that all these folders were written with, if the table's declaration allows."""
-    if not table.buckets or not folders:
-        return None
-    name = re.compile(rf"/(\d+)-buckets-by-{re.escape(table.buckets.key)}(?:/[^/]+=[^/]*)?$")
-    number, *others = {int(found[1]) if (found := name.search(path)) else 0 for path in folders}
-    fits = not others and number >= table.buckets.number
-    return replace(table.buckets, number=number) if fits else None
-
+def partition_of(table: Table, folder: str) -> str | None:
+    """The partition that a folder holds; None if it is not partitioned and may hold any."""
+    name, marker = folder.rpartition("/")[2], f"{table.partitioning.name}="
+    return name.removeprefix(marker) if name.startswith(marker) else None
 
-@contextmanager
-def read_buckets(spark: SparkSession, table: Table, folders: Sequence[str]) -> Iterator[DataFrame]:
-    """Bucketed folders, readable within the block, on whose key a join needs no shuffle.
 
-    The column ``_folder`` tells each row's position in ``folders``; a filter on it skips the rest.
-    """
-    locations = (path.replace("\\", "\\\\").replace("'", "\\'") for path in folders)
-    places = [f"LOCATION '{location}'" for location in locations]
-    with _catalog_entry(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}, _folder INT) USING parquet {places[0]} "
-            f"PARTITIONED BY (_folder) "
-            f"CLUSTERED BY (`{table.buckets.key}`) INTO {table.buckets.number} BUCKETS"
-        )
-        parts = (f"PARTITION (_folder = {number}) {place}" for number, place in enumerate(places))
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
-        yield spark.table(name)
+def holding(table: Table, folders: Sequence[str], partitions: Collection[str]) -> tuple[str, ...]:
+    """The folders that may hold rows of these partitions."""
+    wanted = {None, *partitions}
+    return tuple(folder for folder in folders if partition_of(table, folder) in wanted)
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     name, expression = table.partitioning.name, table.partitioning.expression
     return rows if name in rows.columns else rows.selectExpr("*", f"{expression} AS `{name}`")
-
-
-def _bucket_folder(buckets: Buckets) -> str:
-    return f"{buckets.number}-buckets-by-{buckets.key}"
-
-
-@contextmanager
-def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """A name for a short-lived external table, since Spark knows buckets only through a catalog.
-
-    Dropping an external table leaves its files alone.
-    """
-    name = f"tideload_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from datetime import date
+from typing import Any, Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tideload.functions.times import TimeWindow
 from tideload.session import parallelism
+from tideload.sources.files import Folder
+
+SMALLEST_FILE_ROWS = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -28,37 +34,40 @@ class Partitioning:
 
 
 @dataclass(frozen=True)
-class Buckets:
-    """Files by the hash of a key, so that joins on it need not shuffle.
+class Clustering:
+    """Files by ranges of a ``key``, so that a merge or a fetch opens only those with its keys.
 
-    A table gets at least ``number`` of them. Writing it whole may raise that to suit its size, and
-    later merges keep the number that they find until the table has outgrown it.
+    If the key repeats, name in ``then_by`` the columns that tell its rows apart; a hot key is then
+    spread over several files and tasks. No file has more than ``max_rows``.
     """
 
     key: str
-    number: int = 1
-
-    def for_size(self, size: int) -> Buckets:
-        """About as many buckets as each has megabytes: 32 for a gigabyte, 8,192 for 100 TB."""
-        return Buckets(self.key, max(self.number, 1 << (size >> 20).bit_length() // 2))
+    then_by: tuple[str, ...] = ()
+    max_rows: int = 1 << 23
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """The rows, one bucket per task."""
-        return rows.repartition(self.number, self.key)
+    def file_rows(self, table_rows: int, tasks: int) -> int:
+        """The rows of a new file: half the most, or fewer while that would leave tasks idle."""
+        return min(max(table_rows // tasks, SMALLEST_FILE_ROWS), -(-self.max_rows // 2))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A name, its columns' types and, for a large warehouse table, the layout all jobs keep."""
+    """A name, its columns' types and, for a large warehouse table, the layout all jobs keep.
+
+    A source that is partitioned by the day of its change time names that ``day_column``.
+    """
 
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
-    buckets: Buckets | None = None
+    clustering: Clustering | None = None
+    day_column: str | None = None
 
     def __post_init__(self) -> None:
         if self.partitioning and self.partitioning.name in self.columns:
             raise ValueError(f"the partitioning of {self.name} needs a name that no column has")
+        if self.partitioning and self.clustering:
+            raise ValueError(f"{self.name} can be partitioned or clustered, but not both")
 
     @property
     def ddl(self) -> str:
@@ -77,6 +86,10 @@ class Table:
         """The same records as a DataFrame."""
         return spark.createDataFrame(self.to_arrow(records), self.ddl)
 
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows in these parquet files or folders; none without any."""
+        return spark.read.schema(self.ddl).parquet(*paths) if paths else self.to_frame(spark, [])
+
 
 @dataclass(frozen=True)
 class Source:
@@ -107,6 +120,20 @@ class TableReader(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+@runtime_checkable
+class DayReader(TableReader, Protocol):
+    """A reader that opens only the days of a window, of a table with a ``day_column``."""
+
+    def read_days(self, table: Table, window: TimeWindow) -> DataFrame: ...
+
+
+@runtime_checkable
+class KeyReader(TableReader, Protocol):
+    """A reader that skips stored rows which cannot have any value of a column of ``keys``."""
+
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class ParquetTables:
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
@@ -125,7 +152,30 @@ class ParquetTables:
     def read(self, table: Table) -> DataFrame:
         if self.strict:
             return table.conform(self.spark.read.parquet(self.path(table)))
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        rows = table.read(self.spark, [self.path(table)])
+        return rows.drop(table.day_column) if table.day_column else rows
+
+    def write_by_day(self, source: Source, rows: DataFrame) -> None:
+        """Add rows to the day folders of a source. Those without a change time get one apart."""
+        table, day = source.table, source.table.day_column
+        dated = table.conform(rows, f"CAST(`{source.changed_at}` AS DATE) AS `{day}`")
+        dated.hint("rebalance", day).write.parquet(self.path(table), "append", day)
+
+    def day_folders(self, table: Table, window: TimeWindow) -> list[str]:
+        """The table's folders ``<day_column>=yyyy-MM-dd`` that share an instant with the window."""
+        root = Folder(self.spark, self.path(table))
+        dated = re.compile(rf"{re.escape(table.day_column)}=(\d{{4}}-\d\d-\d\d)")
+        days = filter(None, map(dated.fullmatch, root.names()))
+        return [root / day[0] for day in days if window.touches(date.fromisoformat(day[1]))]
+
+    def read_days(self, table: Table, window: TimeWindow) -> DataFrame:
+        """The rows in the window's :meth:`day_folders`. No other folder is even listed."""
+        folders = self.day_folders(table, window)
+        if not folders:
+            return table.to_frame(self.spark, [])
+        reader = self.spark.read.option("basePath", self.path(table))
+        reader = reader if self.strict else reader.schema(table.ddl)
+        return table.conform(reader.parquet(*folders).where(window.touches_day(table.day_column)))
 
     def stream(self, table: Table, **options: Any) -> DataFrame:
         """The table as a stream of arriving files.
@@ -147,3 +197,8 @@ class CatalogTables:
 
     def read(self, table: Table) -> DataFrame:
         return table.conform(self.spark.table(f"{self.database}.{table.name}"))
+
+    def read_days(self, table: Table, window: TimeWindow) -> DataFrame:
+        """The rows of the partitions that the window touches, as the catalog prunes them."""
+        rows = self.spark.table(f"{self.database}.{table.name}")
+        return table.conform(rows.where(window.touches_day(table.day_column)))

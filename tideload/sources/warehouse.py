@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tideload.errors import WriteConflict
 from tideload.sources import layouts
-from tideload.sources.files import Folder, total_size
+from tideload.sources.files import Folder
+from tideload.sources.ranges import KeyRanges, Rewrite, data_paths
 from tideload.sources.tables import Table
 
 Result = TypeVar("Result")
@@ -59,25 +61,53 @@ class Snapshot:
     def rows(self) -> DataFrame:
         return self.warehouse.read_folders(self.table, self.folders)
 
-    @property
-    def is_bucketed(self) -> bool:
-        return layouts.stored_buckets(self.table, self.folders) is not None
+    @cached_property
+    def ranges(self) -> KeyRanges:
+        """The files of a clustered table."""
+        return KeyRanges(self.warehouse.spark, self.table, self.folders)
 
-    def resized(self, more_bytes: int = 0) -> Snapshot:
-        """For replacing the table whole: with as many buckets as its size calls for, if any."""
-        if not self.table.buckets:
-            return self
-        size = total_size(self.warehouse.spark, self.folders) + more_bytes
-        return replace(self, table=replace(self.table, buckets=self.table.buckets.for_size(size)))
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """The files that can hold the ``keys`` if clustered by their column; else all rows."""
+        if self.table.clustering and self.table.clustering.key in keys.columns:
+            return self.ranges.rows_near(keys)
+        return self.rows
 
     def partitions(self, values: Iterable[str]) -> Snapshot:
         """Only these partitions, plus any attached files that are not partitioned yet."""
         return replace(self, folders=layouts.holding(self.table, self.folders, set(values)))
 
-    def draft_replace(self, rows: DataFrame, laid_out: bool = False, **metrics: Column) -> Draft:
-        """Write ``rows`` to take the place of this snapshot."""
-        written = self.warehouse.draft_append(self.table, rows, laid_out, **metrics)
-        return replace(written, removed=self.folders, based_on=self.whole_table)
+    def draft_replace(self, rows: DataFrame, **metrics: Column) -> Draft:
+        """Write ``rows`` to take the place of this snapshot.
+
+        For a clustered table they are counted and sampled first, so they should be cheap to read.
+        """
+        if not self.table.clustering:
+            return self._draft(rows, metrics)
+        rewrite = KeyRanges(self.warehouse.spark, self.table).plan_rewrite(rows, rows.count())
+        return self.draft_files(rewrite, rewrite.deal(rows), **metrics)
+
+    def draft_change(
+        self,
+        delta: DataFrame,
+        count: int,
+        change: Callable[[DataFrame], DataFrame],
+        **metrics: Column,
+    ) -> Draft:
+        """Write ``change(rows)``, which may differ from the rows only in the keys of ``delta``.
+
+        Of a clustered table, ``change`` gets and replaces only the files that those keys fall in.
+        ``count`` is about how many rows the delta has, and helps to size the new files.
+        """
+        if not self.table.clustering:
+            return self._draft(change(self.rows), metrics)
+        rewrite = self.ranges.plan_rewrite(delta, count)
+        return self.draft_files(rewrite, rewrite.deal(change(rewrite.stored)), **metrics)
+
+    def draft_files(self, rewrite: Rewrite, dealt: DataFrame, **metrics: Column) -> Draft:
+        """Write rows, as ``rewrite`` dealt them, in place of the files that it has read."""
+        draft = self._draft(dealt.sortWithinPartitions(self.table.clustering.key), metrics)
+        bounds = rewrite.write_bounds(draft.added, self.warehouse.new_folder(self.table))
+        return replace(draft, added=(bounds,))
 
     def draft_extend(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Write more rows, which are right only as long as nobody else changes the table."""
@@ -88,6 +118,9 @@ class Snapshot:
         """Drop this snapshot's rows. The table keeps its schema and stays readable."""
         return Draft(self.table.name, removed=self.folders, based_on=self.whole_table)
 
+    def _draft(self, rows: DataFrame, metrics: Mapping[str, Column]) -> Draft:
+        return replace(self.draft_extend(rows, **metrics), removed=self.folders)
+
 
 class Warehouse:
     """The tables under ``root``.
@@ -106,17 +139,17 @@ class Warehouse:
     def snapshot(self, table: Table) -> Snapshot:
         """The table as it is now, to read and to base a draft on."""
         folders = tuple(self._current()["tables"].get(table.name, ()))
-        buckets = layouts.stored_buckets(table, folders) or table.buckets
-        return Snapshot(self, replace(table, buckets=buckets), folders, folders)
+        return Snapshot(self, table, folders, folders)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
         return self.snapshot(table).rows
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return table.to_frame(self.spark, [])
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+        return table.read(self.spark, data_paths(self.spark, folders))
+
+    def new_folder(self, table: Table) -> str:
+        return self.folder / f"{table.name}/{uuid.uuid4().hex}"
 
     def folders(self) -> dict[str, tuple[str, ...]]:
         """The current folders of every table, by table name."""
@@ -125,7 +158,8 @@ class Warehouse:
     def unused(self) -> list[str]:
         """Earlier states and abandoned drafts, for a retention job to remove while no job runs."""
         current, root = self.folders(), self.folder / ""
-        paths = (path.removeprefix(root) for folders in current.values() for path in folders)
+        folders = [folder for of_table in current.values() for folder in of_table]
+        paths = (path.removeprefix(root) for path in folders + data_paths(self.spark, folders))
         in_use = {"/".join(path.split("/")[:2]) for path in paths}
         tables = filter(self.folder.exists, current)
         writes = (f"{table}/{write}" for table in tables for write in self.folder.names(table))
@@ -138,24 +172,18 @@ class Warehouse:
             raise FileNotFoundError(f"there is nothing to attach at {path}")
         self.publish(Draft(table.name, added=(given.path,), removed=(given.path,)))
 
-    def draft_append(
-        self, table: Table, rows: DataFrame, laid_out: bool = False, **metrics: Column
-    ) -> Draft:
-        """Write ``rows`` as an addition to a table, computing aggregate ``metrics`` on the way.
-
-        Rows are first shuffled to suit the table's layout, unless they are ``laid_out`` already.
-        """
+    def draft_append(self, table: Table, rows: DataFrame, **metrics: Column) -> Draft:
+        """Write ``rows`` as an addition to a table, computing aggregate ``metrics`` on the way."""
         observed = Observation()
         named = (metric.alias(label) for label, metric in metrics.items())
-        rows = rows if laid_out else layouts.lay_out(table, rows)
-        rows = rows.observe(observed, F.expr("count(*) AS rows"), *named)
-        folders = layouts.write(table, rows, self.folder / f"{table.name}/{uuid.uuid4().hex}")
+        rows = layouts.lay_out(table, rows).observe(observed, F.expr("count(*) AS rows"), *named)
+        folders = layouts.write(table, rows, self.new_folder(table))
         seen = observed.get
         return Draft(table.name, folders if seen["rows"] else (), metrics=seen)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table, all or nothing, and return their number."""
-        draft = self.draft_append(self.snapshot(table).table, rows)
+        draft = self.draft_append(table, rows)
         self.publish(draft)
         return draft.metrics["rows"]
 
@@ -163,11 +191,11 @@ class Warehouse:
         """Replace a table by ``change(rows)``, all or nothing.
 
         Returns what ``change`` gave, which may have more columns than the table stores. However
-        scattered the table was, it then has one folder per partition, and buckets for its size.
+        scattered the table was, it then has one folder per partition, or files of even size.
         """
 
         def attempt() -> DataFrame:
-            snapshot = self.snapshot(table).resized()
+            snapshot = self.snapshot(table)
             changed = change(snapshot.rows)
             self.publish(snapshot.draft_replace(changed))
             return changed

@@ -90,7 +90,7 @@ def serve_requests(
             waiting = store(waiting.rows.join(repeated, REQUEST_KEY, "left_anti"))
         keys = waiting.select(fact.key)
 
-        loaded_before = narrow(warehouse.read(fact.table), keys)
+        loaded_before = narrow(warehouse.snapshot(fact.table).rows_near(keys.rows), keys)
         delta = store(staged_rows(tables, fact, keys))
         outcomes = (
             waiting.rows.join(delta.rows.selectExpr(fact.key, "true AS found"), fact.key, "left")
@@ -101,12 +101,13 @@ def serve_requests(
                 "if(found, if(known, 'UPDATED', 'INSERTED'), 'NOT_FOUND') AS outcome",
             )
         )
-        return together(
+        merged, *others = together(
             warehouse.spark,
-            lambda: draft_merge(warehouse, fact, delta.rows, keys, clock()).draft,
+            lambda: draft_merge(warehouse, fact, delta, clock()),
             lambda: handled.draft_extend(outcomes),
             lambda: draft_completed(delta),
         )
+        return [*merged.drafts, *others]
 
     def draft_completed(delta: Measured) -> Draft:
         queue = warehouse.snapshot(REQUESTS).partitions([name_partition(fact.source.batch)])

@@ -13,7 +13,7 @@ from tideload.operators.readiness import (
     flag,
 )
 from tideload.operators.runs import process_status
-from tideload.sources.tables import Partitioning, Table
+from tideload.sources.tables import Clustering, Partitioning, Table
 from tideload.sources.warehouse import Draft, Warehouse
 from tideload.streaming.sinks import (
     UNTIL_CAUGHT_UP,
@@ -21,7 +21,7 @@ from tideload.streaming.sinks import (
     fold_in,
     greatest_of,
     into_warehouse,
-    latest_rows,
+    taken,
 )
 
 READINESS_FLAGS = Table(
@@ -37,7 +37,6 @@ READINESS_FLAGS = Table(
     Partitioning("day", "CAST(finish_day AS STRING)"),
 )
 
-# Holds revisions; see current_status.
 PROCESS_STATUS = Table(
     "process_status",
     {
@@ -49,8 +48,8 @@ PROCESS_STATUS = Table(
         "last_closed_at": "timestamp_ntz",
         "failures": "bigint",
         "failing": "boolean",
-        "entries": "bigint",
     },
+    clustering=Clustering("process_name"),
 )
 
 
@@ -75,15 +74,10 @@ def track_readiness(
 def track_processes(
     audit: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Maintain ``PROCESS_STATUS``. A batch writes one row for each process that it has news of."""
+    """Maintain ``PROCESS_STATUS``. A batch upserts the processes that it has news of."""
+    table = PROCESS_STATUS
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        return [warehouse.draft_append(PROCESS_STATUS, batch)]
+        return [fold_in(warehouse, table, batch, ["process_name"], taken(table.columns))]
 
-    statuses = process_status(audit)
-    return into_warehouse(statuses, warehouse, PROCESS_STATUS.name, draft_batch, trigger)
-
-
-def current_status(revisions: DataFrame) -> DataFrame:
-    """The current row of each process in ``PROCESS_STATUS``."""
-    return latest_rows(revisions, "process_name", "entries")
+    return into_warehouse(process_status(audit), warehouse, table.name, draft_batch, trigger)

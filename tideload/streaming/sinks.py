@@ -1,18 +1,18 @@
 """Exactly-once delivery of a stream into warehouse tables or a day archive.
 
-No stream here has a watermark, so no row is ever dropped as late. A stream keeps its table in one
-of two ways. Either each micro-batch is summarised per key and merged into the folders that it
-touches (:func:`fold_in`). Or, where keys recur all over the table, Spark's state store holds their
-aggregates, and a batch only appends the rows that changed (see :func:`latest_rows`).
+No stream here has a watermark, so no row is ever dropped as late. Each micro-batch is summarised
+per key and merged into the files that it touches (:func:`fold_in`). Where a stream aggregates over
+all of its batches, the totals are in RocksDB on the executors' disks and not on their heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tideload.errors import CHECKPOINT_LOST, LoadError
@@ -28,6 +28,34 @@ from tideload.sources.warehouse import Draft, Warehouse, retrying
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# With a changelog, a batch uploads only the state that it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_starting = threading.RLock()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block get those of ``STATE_ON_DISK`` that the session has not set.
+
+    A stream takes a copy of the settings as it starts, so the session is left as it was.
+    """
+    with _starting:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def into_warehouse(
     stream: DataFrame,
@@ -71,34 +99,37 @@ def into_archive(
 def fold_in(
     warehouse: Warehouse,
     table: Table,
-    summary: DataFrame,
+    summary: DataFrame | Measured,
     keys: Sequence[str],
     on_match: Mapping[str, str],
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Draft:
     """Merge a batch's one row per key into a table, then ``finish`` its derived columns.
 
-    With buckets, only folders that hold one of the keys are rewritten. If the table has only
+    Of a clustered table, only the files that the keys fall in are rewritten. Of one with
     partitions, which must follow from its keys, those in the batch are.
     """
-    snapshot = warehouse.snapshot(table)
-    if not snapshot.folders and not table.buckets:
+    snapshot, is_stored = warehouse.snapshot(table), isinstance(summary, Measured)
+    if not (snapshot.folders or table.clustering or is_stored):
         return snapshot.draft_replace(finish(summary))
-    delta = store(summary)
-    if table.partitioning and not table.buckets:
+    delta = summary if is_stored else store(summary)
+    if not delta.count:
+        return Draft(table.name)
+    if table.partitioning:
         touched = delta.rows.selectExpr(table.partitioning.expression).distinct().collect()
         snapshot = snapshot.partitions(value for (value,) in touched)
 
-    def merge(rows: DataFrame, new: DataFrame, within: Measured | None) -> DataFrame:
-        return finish(upsert(rows, new, keys, on_match, within=within))
+    def merge(
+        rows: DataFrame, new: DataFrame, on: Sequence[str], within: Measured | None
+    ) -> DataFrame:
+        return finish(upsert(rows, new, on, on_match, within=within))
 
-    return draft_upserted(snapshot, delta.rows, delta.select(*keys), merge)
+    return draft_upserted(snapshot, delta, keys, merge)
 
 
-def latest_rows(revisions: DataFrame, key: str, rising: str) -> DataFrame:
-    """The current state of a table of appended revisions, told apart by a ``rising`` column."""
-    latest = F.max_by(F.struct(*revisions.columns), rising).alias("latest")
-    return revisions.groupBy(key).agg(latest).select("latest.*")
+def taken(columns: Iterable[str]) -> dict[str, str]:
+    """For ``on_match``: take these columns from the new row."""
+    return {name: f"new.{name}" for name in columns}
 
 
 def taken_if(condition: str, columns: Sequence[str]) -> dict[str, str]:
@@ -115,4 +146,5 @@ def _start(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.outputMode("update").trigger(**trigger).start()
+    with state_on_disk(stream.sparkSession):
+        return writer.outputMode("update").trigger(**trigger).start()

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideload.functions.keys import is_key
 from tideload.functions.times import OVERLAP, moment
-from tideload.operators.facts import ChangeFeed
+from tideload.operators.facts import ChangeFeed, read_near
 from tideload.operators.joins import narrow, store
 from tideload.operators.lateness import is_late
 from tideload.session import together
-from tideload.sources.tables import Source, Table, TableReader
+from tideload.sources.tables import Clustering, Source, Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
-from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, into_warehouse, latest_rows
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, into_warehouse, taken
 
 
 def change_staging(feed: ChangeFeed) -> Table:
@@ -32,19 +32,14 @@ def late_versions(feed: ChangeFeed) -> Table:
 
 
 def parent_staging(parent: Source) -> Table:
-    """The keys that changed children point at, in revisions; see :func:`staged_parents`."""
+    """The keys that changed children point at, each once."""
     columns = {
         parent.key: parent.key_type,
         "child_changes": "bigint",
         "last_child_change": "timestamp_ntz",
         "has_parent": "boolean",
     }
-    return Table(f"{parent.table.name}_staged", columns)
-
-
-def staged_parents(revisions: DataFrame, parent: Source) -> DataFrame:
-    """The current row of each key of a :func:`parent_staging` table."""
-    return latest_rows(revisions, parent.key, "child_changes")
+    return Table(f"{parent.table.name}_staged", columns, clustering=Clustering(parent.key))
 
 
 def stage_changes(
@@ -91,17 +86,21 @@ def stage_parents(
     child: Source,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Count each parent key's child changes as they arrive, orphans included."""
+    """Count each parent key's child changes as they arrive, orphans included.
+
+    The counts are in the state store, and a batch upserts those that it changed.
+    """
     staging = parent_staging(parent)
     key, at = F.col(child.key), F.col(child.changed_at)
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
         changed = store(batch)
-        parents = tables.read(parent.table).selectExpr(parent.key, "true AS has_parent")
-        parents = narrow(parents, changed.select(parent.key))
+        keys = changed.select(parent.key)
+        parents = narrow(read_near(tables, parent.table, keys.rows), keys)
+        parents = parents.selectExpr(parent.key, "true AS has_parent")
         parents = parents if parent.unique_key else parents.distinct()
         revised = changed.rows.join(parents, parent.key, "left").fillna({"has_parent": False})
-        return [warehouse.draft_append(staging, revised)]
+        return [fold_in(warehouse, staging, revised, [parent.key], taken(staging.columns))]
 
     totals = (
         children.where(is_key(key, child.key_type) & at.isNotNull())
