@@ -13,6 +13,7 @@ DUPLICATE_KEY = "DUPLICATE_KEY"
 RULE_BROKEN = "RULE_BROKEN"
 LOAD_FAILED = "LOAD_FAILED"
 CHECKPOINT_LOST = "CHECKPOINT_LOST"
+FOREIGN_MARK = "FOREIGN_MARK"
 
 
 class LoadError(Exception):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tideload.functions.times import TimeWindow, moment
 from tideload.jobs.facts import MergeReport, draft_merge
-from tideload.jobs.process import DEFAULT_USER, Process
+from tideload.jobs.process import DEFAULT_USER, Process, Purpose
 from tideload.operators.facts import ChangeFeed, Fact, latest_versions
 from tideload.operators.joins import store
 from tideload.operators.quality import Rule, split_by_rules
@@ -28,7 +28,8 @@ QUARANTINE = "QUARANTINE"
 class FeedLoad:
     """Merges what a feed committed since a process's mark, setting aside rows that break ``rules``.
 
-    The window is by commit time, so it needs no overlap and no version is read twice.
+    The window is by commit time, so it needs no overlap and no version is read twice. A process
+    without a control row starts at ``first_mark``, if that is given.
     """
 
     tables: TableReader
@@ -38,6 +39,7 @@ class FeedLoad:
     rules: Sequence[Rule]
     process: str
     user: str = DEFAULT_USER
+    first_mark: datetime | None = None
 
     @property
     def quarantine(self) -> Table:
@@ -53,7 +55,8 @@ class FeedLoad:
         """
         process, audit = Process(self.warehouse, self.process, self.user), AuditLog(self.warehouse)
         with audit.failures(self.process, OPEN_RUN):
-            window = TimeWindow(process.row().last_success_run, now)
+            process.claim(Purpose.FEED_LOAD)
+            window = TimeWindow(process.mark(self.first_mark), now)
         audit.record(self.process, OPEN_RUN, IN_PROGRESS, window=window)
 
         with audit.failures(self.process, MERGE_FACT, window):
@@ -68,7 +71,7 @@ class FeedLoad:
                 lambda: self.warehouse.draft_append(self.quarantine, invalid),
                 lambda: self._draft_merge(valid, now),
             )
-            self.warehouse.publish(merged.draft)
+            self.warehouse.publish(*merged.drafts)
         audit.record(self.process, READ_FEED, SUCCESS, read, window)
         audit.record(self.process, QUARANTINE, SUCCESS, quarantined.metrics["rows"], window)
         audit.record(self.process, MERGE_FACT, COMPLETED, merged.affected, window)
@@ -78,5 +81,4 @@ class FeedLoad:
 
     def _draft_merge(self, versions: DataFrame, now: datetime) -> MergeReport:
         winners = store(latest_versions(versions, self.feed, self.fact.attributes))
-        keys = winners.select(self.fact.key)
-        return draft_merge(self.warehouse, self.fact, winners.rows, keys, now)
+        return draft_merge(self.warehouse, self.fact, winners, now)

@@ -18,7 +18,7 @@ from tideload import __version__
 from tideload.functions.keys import NUMBER, key_kind
 from tideload.functions.times import OVERLAP, TimeWindow
 from tideload.jobs.facts import MergeReport, merge_keys
-from tideload.jobs.process import DEFAULT_USER, Process, Run
+from tideload.jobs.process import DEFAULT_USER, Process, Purpose, Run
 from tideload.jobs.staging import SourceStaging, accumulate
 from tideload.operators.changes import keys_to_refresh
 from tideload.operators.facts import Fact
@@ -148,6 +148,7 @@ class IncrementalLoad:
         """Freeze the window, store it with IN_PROGRESS, and empty staging unless it is seeded."""
         name, remark = self.process.name, f"tideload {__version__}"
         with self.audit.failures(name, OPEN_RUN):
+            self.process.claim(Purpose.FACT_LOAD)
             run = self.process.open(now, self.overlap, self.checks_clock)
         self.audit.record(name, OPEN_RUN, IN_PROGRESS, window=run.window, message=remark)
         if run.seeded:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
+from enum import IntEnum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -36,9 +37,19 @@ REFUSALS = {
     errors.NO_ACTIVE_RUN: "has no run in progress",
     errors.CLOCK_BEHIND: "would get a ceiling that is not after its mark",
     errors.INVALID_CLOSE: "has no open run with a ceiling",
+    errors.FOREIGN_MARK: "holds the mark of another kind of job, which would miss changes",
 }
 
 
+class Purpose(IntEnum):
+    """What has been done with the changes before a mark. The numbers are stored."""
+
+    FACT_LOAD = 1
+    FEED_LOAD = 2
+    KEY_EXTRACTION = 3
+    HISTORY_LOAD = 4
+
+
 @dataclass(frozen=True)
 class Run:
     """An open run. Every step of it works under the same frozen window."""
@@ -121,6 +132,22 @@ class Process:
             return row
         raise _refusal(errors.MISSING_WATERMARK, self.name)
 
+    def mark(self, default: datetime | None = None) -> datetime:
+        """The stored mark. Without a control row it is ``default``, or else MISSING_WATERMARK."""
+        row = self.find() if default else self.row()
+        return row.last_success_run if row else default
+
+    def claim(self, purpose: Purpose) -> None:
+        """Reserve the mark for one kind of job; FOREIGN_MARK if another kind has used it.
+
+        A job that moved another's mark would carry it past changes which that one has yet to load.
+        """
+        name = f"_marks/{self.name}"
+        if not self.warehouse.counter(name):
+            self.warehouse.publish(counters={name: purpose})
+        if self.warehouse.counter(name) != purpose:
+            raise _refusal(errors.FOREIGN_MARK, self.name)
+
     def active_run(self, overlap: timedelta = OVERLAP) -> Run:
         """The run in progress, or NO_ACTIVE_RUN. The clock plays no part in its window."""
         row = self.find()
