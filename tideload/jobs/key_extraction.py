@@ -12,11 +12,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tideload.errors import CLOCK_BEHIND, LoadError
 from tideload.functions.keys import key_kind
-from tideload.functions.times import OVERLAP, TimeWindow
-from tideload.jobs.process import DEFAULT_USER, Process
+from tideload.functions.times import OVERLAP, TimeWindow, moment
+from tideload.jobs.process import DEFAULT_USER, Process, Purpose
 from tideload.jobs.staging import Accumulated, accumulate
-from tideload.operators.changes import change_feed, changed_keys, tag_keys
+from tideload.operators.cascade import ForeignKey, cascade, children_first
+from tideload.operators.changes import change_feed, changed_keys, counted_changes, tag_keys
 from tideload.operators.control import COLD_START
 from tideload.session import side_by_side
 from tideload.sources.logs import AuditLog
@@ -24,6 +26,7 @@ from tideload.sources.schemas import (
     IN_PROGRESS,
     OPEN_RUN,
     SHARED_STAGING,
+    STAGING_PREFIX,
     SUCCESS,
     TYPED_STAGING,
     extract_step,
@@ -32,6 +35,13 @@ from tideload.sources.tables import Source, Table, TableReader
 from tideload.sources.warehouse import Draft, Warehouse
 
 
+def counted_staging(source: Source) -> Table:
+    """A source's changed keys, each once, with how many of its rows changed and when the last."""
+    figures = {"row_count": "bigint", "last_changed_at": "timestamp_ntz"}
+    columns = {"record_id": source.key_type, **figures, "extracted_at": "timestamp_ntz"}
+    return Table(f"{STAGING_PREFIX}counted_{source.table.name}_{source.key}", columns)
+
+
 class KeyExtraction:
     """The extraction of ``sources`` by one process, from its mark up to ``now``.
 
@@ -105,10 +115,53 @@ class KeyExtraction:
                 committed(source.name, staged)
         self.process.advance(now)
 
-    def _begin(self, now: datetime, cold_start: bool = False) -> TimeWindow:
+    def accumulate_cascading(
+        self, now: datetime, foreign_keys: Sequence[ForeignKey]
+    ) -> dict[str, DataFrame]:
+        """Stage, level by level, the keys that changed themselves or through any descendant.
+
+        Returns what :func:`cascade` tells of them, by source name. The mark moves only after the
+        last level, so a rerun after a failure restamps the earlier levels' keys and goes on.
+        """
+        window, levels = self._begin(now), {}
+        for source in children_first(self.sources, foreign_keys):
+            step, table = extract_step(source), TYPED_STAGING[key_kind(source.key_type)]
+            with self.audit.failures(self.process.name, step, window):
+                level = cascade(self.tables, source, foreign_keys, levels, window)
+                staged = accumulate(self.warehouse, table, tag_keys(level.keys, source), now)
+                self.warehouse.publish(staged.draft)
+            self.audit.record(self.process.name, step, SUCCESS, staged.keys, window)
+            levels[source.name] = level
+        self.process.advance(now)
+        return {name: level.keys for name, level in levels.items()}
+
+    def replace_counted(self, now: datetime) -> TimeWindow:
+        """Make this window's keys the whole of each source's :func:`counted_staging`.
+
+        Returns the window. A mark that is not before ``now`` is refused.
+        """
+        window = self._begin(now, checks_clock=True)
+
+        def stage(source: Source) -> Draft:
+            step, staging = extract_step(source), self.warehouse.snapshot(counted_staging(source))
+            with self.audit.failures(self.process.name, step, window):
+                keys = counted_changes(self.tables, source, window)
+                draft = staging.draft_replace(keys.withColumn("extracted_at", moment(now)))
+            self.audit.record(self.process.name, step, SUCCESS, draft.metrics["rows"], window)
+            return draft
+
+        self.process.advance(now, *side_by_side(self.warehouse.spark, stage, self.sources))
+        return window
+
+    def _begin(
+        self, now: datetime, cold_start: bool = False, checks_clock: bool = False
+    ) -> TimeWindow:
         with self.audit.failures(self.process.name, OPEN_RUN):
-            row = self.process.find() if cold_start else self.process.row()
-        window = TimeWindow.since(row.last_success_run if row else COLD_START, now, self.overlap)
+            self.process.claim(Purpose.KEY_EXTRACTION)
+            mark = self.process.mark(COLD_START if cold_start else None)
+            if checks_clock and mark >= now:
+                raise LoadError(CLOCK_BEHIND, f"{self.process.name} has already reached {now}")
+        window = TimeWindow.since(mark, now, self.overlap)
         self.audit.record(self.process.name, OPEN_RUN, IN_PROGRESS, window=window)
         return window
 

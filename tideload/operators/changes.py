@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideload.functions.keys import NUMBER, is_key, key_kind, key_text
 from tideload.functions.times import OVERLAP, TimeWindow, duration, moment, whole
 from tideload.sources.schemas import PENDING
-from tideload.sources.tables import Source, TableReader
+from tideload.sources.tables import DayReader, Source, TableReader
 
 
 def changed_rows(rows: DataFrame, source: Source, window: TimeWindow) -> DataFrame:
@@ -20,6 +20,13 @@ def changed_rows(rows: DataFrame, source: Source, window: TimeWindow) -> DataFra
     return rows.where(window.contains(source.changed_at))
 
 
+def read_changes(tables: TableReader, source: Source, window: TimeWindow) -> DataFrame:
+    """A source's :func:`changed_rows`. If it is stored by day, only the window's days are read."""
+    by_day = source.table.day_column and isinstance(tables, DayReader)
+    rows = tables.read_days(source.table, window) if by_day else tables.read(source.table)
+    return changed_rows(rows, source, window)
+
+
 def source_keys(rows: DataFrame, source: Source) -> DataFrame:
     """Each row's key as ``record_id``, repeats included, null and empty keys left out."""
     key = F.col(source.key)
@@ -31,11 +38,22 @@ def changed_keys(tables: TableReader, source: Source, window: TimeWindow) -> Dat
 
     A child's key is taken as it stands, without a join, so orphans are included.
     """
-    own = source_keys(changed_rows(tables.read(source.table), source, window), source)
+    own = source_keys(read_changes(tables, source, window), source)
     inherited = (changed_keys(tables, child, window) for child in source.children)
     return reduce(DataFrame.unionByName, inherited, own)
 
 
+def counted_changes(tables: TableReader, source: Source, window: TimeWindow) -> DataFrame:
+    """Each changed key once, as ``record_id``, with its ``row_count`` and ``last_changed_at``."""
+    key = F.col(source.key)
+    return (
+        read_changes(tables, source, window)
+        .where(is_key(key, source.key_type))
+        .groupBy(key.alias("record_id"))
+        .agg(F.count("*").alias("row_count"), F.max(source.changed_at).alias("last_changed_at"))
+    )
+
+
 def tag_keys(keys: DataFrame, source: Source, as_text: bool = False) -> DataFrame:
     """Label keys with their ``table_source``, so that sources can share a staging table."""
     key = F.col("record_id")
@@ -89,7 +107,7 @@ def parents_of_changed_children(
     Children are counted per parent before the join, so a parent with very many costs no more.
     """
     changes = (
-        changed_rows(tables.read(child.table), child, window)
+        read_changes(tables, child, window)
         .where(is_key(F.col(child.key), child.key_type))
         .select(F.col(child.key).alias(source.key), F.col(child.changed_at).alias("at"))
         for child in source.children
