@@ -27,10 +27,10 @@ def approx_profile(rows: DataFrame) -> DataFrame:
     """One row per column with exact row and null counts and an estimate of distinct values."""
     columns = dict(enumerate(rows.columns))
     sketched = _sketch(
-        rows.selectExpr(*(f"{_hashed(name)} AS h{i}" for i, name in columns.items())),
+        rows.selectExpr(*(f"{hashed(name)} AS h{i}" for i, name in columns.items())),
         {"num_rows": ("count(*)", "sum")}
         | {f"filled_{i}": (f"count(h{i})", "sum") for i in columns}
-        | {f"seen_{i}": (_distinct_sketch(f"h{i}"), "hll_union_agg") for i in columns},
+        | {f"seen_{i}": (distinct_sketch(f"h{i}"), "hll_union_agg") for i in columns},
     )
     statistics = ", ".join(
         f"struct('{name}' AS column_name, zeroifnull(num_rows) AS num_rows, "
@@ -51,7 +51,7 @@ def approx_height_histogram(
     """
     types = {name: rows.schema[name].dataType for name in columns}
     integers = rows.select(
-        *(_to_integer(F.col(name), types[name]).alias(f"v{i}") for i, name in enumerate(columns))
+        *(to_integer(F.col(name), types[name]).alias(f"v{i}") for i, name in enumerate(columns))
     )
     aggregates = {}
     for i in range(len(columns)):
@@ -69,7 +69,7 @@ def approx_height_histogram(
 
     def endpoint(i: int, name: str) -> Column:
         bound = F.expr(f"if(bucket_no = {buckets}, top_{i}, bounds_{i}[bucket_no - 1])")
-        return _from_integer(bound, types[name]).alias(name)
+        return from_integer(bound, types[name]).alias(name)
 
     return (
         _sketch(integers, aggregates)
@@ -118,7 +118,7 @@ def approx_keys_per_chunk(
     Rows are sketched once, per day; the days' sketches are then merged for each size.
     """
     day = whole(F.col(source.changed_at) - moment(start), duration(timedelta(days=1)))
-    seen = F.expr(_distinct_sketch(_hashed(source.key)))
+    seen = F.expr(distinct_sketch(hashed(source.key)))
     days = (
         changed_rows(rows, source, TimeWindow(start, end))
         .where(F.col(source.key).isNotNull())
@@ -148,16 +148,18 @@ def _sketch(rows: DataFrame, aggregates: Mapping[str, tuple[str, str]]) -> DataF
     return partial.selectExpr(*merged)
 
 
-def _hashed(column: str) -> str:
+def hashed(column: str) -> str:
     """Hashing admits every type to a sketch, and the empty string, which it would skip."""
     return f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
 
 
-def _distinct_sketch(hashed: str) -> str:
-    return f"hll_sketch_agg({hashed}, {DISTINCT_BITS})"
+def distinct_sketch(hashes: str) -> str:
+    """SQL for the aggregate that sketches the distinct values of a :func:`hashed` column."""
+    return f"hll_sketch_agg({hashes}, {DISTINCT_BITS})"
 
 
-def _to_integer(value: Column, data_type: DataType) -> Column:
+def to_integer(value: Column, data_type: DataType) -> Column:
+    """A time or an exact number as a bigint of the same order, for a quantile sketch."""
     if isinstance(data_type, TimestampNTZType):
         return to_micros(value)
     if isinstance(data_type, DecimalType) and data_type.precision <= 18:
@@ -167,7 +169,8 @@ def _to_integer(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"cannot sketch a {data_type.simpleString()} column exactly")
 
 
-def _from_integer(value: Column, data_type: DataType) -> Column:
+def from_integer(value: Column, data_type: DataType) -> Column:
+    """The inverse of :func:`to_integer`."""
     if isinstance(data_type, TimestampNTZType):
         return from_micros(value)
     if isinstance(data_type, DecimalType):
