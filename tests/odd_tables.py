@@ -96,6 +96,14 @@ def without_data(tables: Tables) -> Tables:
     return [(table, rows if table is CONTROL else []) for table, rows in tables]
 
 
+def within_the_calendar(tables: Tables) -> Tables:
+    """Without the completions of the far future, each of which would end millions of days."""
+    return [
+        (table, [row for row in rows if table is not insurance.COMPLETIONS or row[2] != max(TIMES)])
+        for table, rows in tables
+    ]
+
+
 def to_arrow(table: Table, rows: list[tuple]) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]

@@ -1,16 +1,24 @@
 """Streams end in the same state whatever the order of arrival, batch sizes and restarts."""
 
 import random
-from datetime import timedelta
+from collections import Counter
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of, values_of
-from tests.helpers import MemoryTables, at, fill, made_up_failure, refused, request
-from tests.odd_tables import odd_tables, to_arrow
+from tests.helpers import MemoryTables, at, configured, fill, made_up_failure, refused, request
+from tests.odd_tables import Tables, odd_tables, to_arrow, within_the_calendar
 from tideload.insurance import (
+    ACTIVITIES_OF_CLAIM,
+    ACTIVITY_MATCH,
+    CLAIM_ACTIVITIES,
+    CLAIM_OF_ACTIVITY,
+    CLAIM_SOURCE,
+    CLAIMS,
     COMPLETIONS,
     MART_READINESS,
     POLICY_FACT,
@@ -19,18 +27,17 @@ from tideload.insurance import (
 )
 from tideload.plans import streams, streams_sql
 from tideload.sources.schemas import AUDIT_LOG, REQUESTS
-from tideload.sources.tables import ParquetTables, Table
-from tideload.streaming import facts, monitoring, sinks, staging, watermarked
+from tideload.sources.tables import Clustering, ParquetTables, Table
+from tideload.streaming import deadlines, facts, monitoring, parents, sinks, staging, watermarked
 
 NOW = at("2026-04-16 01:00")
 STREAM_PLANS = [name for name in vars(streams) if name.startswith("stream_")]
 
 
-@pytest.fixture(scope="module")
-def scattered_dir(tmp_path_factory) -> str:
-    """Odd tables, each dealt at random into three files."""
-    root, dice = tmp_path_factory.mktemp("scattered"), random.Random(2)
-    for table, rows in odd_tables(seed=2):
+def scatter(tables: Tables, root: Path) -> str:
+    """Deal each table at random into three files."""
+    dice = random.Random(2)
+    for table, rows in tables:
         folder, shuffled = root / f"{table.name}.parquet", dice.sample(rows, len(rows))
         folder.mkdir()
         for part in range(3):
@@ -60,7 +67,10 @@ def batches_seen(monkeypatch) -> list[int]:
 
 
 @pytest.mark.parametrize("name", STREAM_PLANS)
-def test_scattered_input_with_a_replayed_batch(spark, scattered_dir, batches_seen, name):
+def test_scattered_input_with_a_replayed_batch(spark, tmp_path, batches_seen, name):
+    tables = odd_tables(seed=2)
+    tables = within_the_calendar(tables) if name == "stream_day_deadlines" else tables
+    scattered_dir = scatter(tables, tmp_path)
     result = getattr(streams, name)(spark, scattered_dir)
     assert batches_seen == [0, 1, 1, 2]
     assert_matches_sql(result, getattr(streams_sql, name.upper()), scattered_dir)
@@ -74,6 +84,11 @@ def deliver(spark, root: Path, table: Table, records: list[dict]):
     return ParquetTables(spark, str(root)).stream(table)
 
 
+def deliver_activities(spark, root: Path, claims_by_id: dict, time: datetime):
+    named = ({"activity_id": key, "claim_no": claim} for key, claim in claims_by_id.items())
+    return deliver(spark, root, CLAIM_ACTIVITIES, [each | {"changed_at": time} for each in named])
+
+
 def test_late_versions_are_set_aside_across_two_starts(spark, warehouse, tmp_path):
     def arrive(*lags: timedelta) -> None:
         records = [
@@ -129,35 +144,106 @@ def test_a_stream_refuses_to_start_over_without_its_checkpoint(spark, warehouse,
         sinks.into_warehouse(deliver(spark, tmp_path, REQUESTS, []), warehouse, "counts", list)
 
 
-def test_a_batch_of_log_entries_writes_only_its_processes(spark, warehouse, tmp_path):
-    def arrive(processes: int, log_id: int, status: str) -> set[str]:
+def test_the_status_table_holds_each_process_once_after_every_batch(spark, warehouse, tmp_path):
+    def arrive(processes: int, log_id: int, status: str) -> Counter:
         common = {"log_id": log_id, "step_name": "CLOSE RUN", "status": status}
         records = [{"process_name": f"P{number}"} | common for number in range(processes)]
         entries = deliver(spark, tmp_path, AUDIT_LOG, records)
         monitoring.track_processes(entries, warehouse).awaitTermination()
-        return set(warehouse.read(monitoring.PROCESS_STATUS).inputFiles())
-
-    assert arrive(100, 1, "FAILED") < arrive(2, 3, "COMPLETED") < arrive(1, 2, "FAILED")
-    revisions = warehouse.read(monitoring.PROCESS_STATUS)
-    assert revisions.count() == 100 + 2 + 1
-    statuses = rows_of(monitoring.current_status(revisions), "failures", "failing")
-    assert statuses == {(1, True): 98, (1, False): 1, (2, False): 1}
-
-
-def test_a_batch_leaves_the_months_of_other_policies_alone(spark, warehouse, tmp_path):
-    def arrive(months: range, version: int) -> set[str]:
+        return rows_of(warehouse.read(monitoring.PROCESS_STATUS), "failures", "failing")
+
+    assert arrive(100, 1, "FAILED") == {(1, True): 100}
+    assert arrive(2, 3, "COMPLETED") == {(1, True): 98, (1, False): 2}
+    assert arrive(1, 2, "FAILED") == {(1, True): 98, (1, False): 1, (2, False): 1}
+
+
+def test_child_counts_are_kept_off_the_heap_and_survive_a_restart(spark, warehouse, tmp_path):
+    def arrive(*claims: str) -> Counter:
+        records = [{"claim_no": claim, "changed_at": NOW} for claim in claims]
+        children = deliver(spark, tmp_path, CLAIM_ACTIVITIES, records)
+        family = CLAIM_SOURCE, ACTIVITIES_OF_CLAIM
+        query = staging.stage_parents(children, tables, warehouse, *family)
+        query.awaitTermination()
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+        # As after the loss of every executor, the next start has only the checkpoint to go by.
+        spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+        stored = warehouse.read(staging.parent_staging(CLAIM_SOURCE))
+        return rows_of(stored, "claim_no", "child_changes", "has_parent")
+
+    tables = MemoryTables(spark, claims=[{"claim_no": "A"}])
+    assert arrive("A", "A", "B") == {("A", 2, True): 1, ("B", 1, False): 1}
+    assert arrive("A", "C") == {("A", 3, True): 1, ("B", 1, False): 1, ("C", 1, False): 1}
+    state_files = {path.suffix for path in tmp_path.glob("warehouse/_streams/*/state/*/*/*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
+    assert all(spark.conf.get(name, None) is None for name in sinks.STATE_ON_DISK)
+
+
+def test_a_batch_leaves_the_files_of_other_policies_alone(spark, warehouse, tmp_path):
+    def arrive(keys: range, version: int) -> set[str]:
         common = {"version_id": version, "agent_id": version, "changed_at": NOW}
-        records = [{"policy_id": m, "signed_at": NOW.replace(month=m)} | common for m in months]
+        records = [{"policy_id": key} | common for key in keys]
         versions = deliver(spark, tmp_path, POLICY_VERSIONS, records)
-        facts.follow_feed(versions, warehouse, POLICY_FEED, POLICY_FACT).awaitTermination()
+        facts.follow_feed(versions, warehouse, POLICY_FEED, fact).awaitTermination()
         return set(warehouse.read(table).inputFiles())
 
-    table = facts.versioned_fact(POLICY_FACT)
+    row_per_file = replace(POLICY_FACT.table, clustering=Clustering("policy_id", max_rows=2))
+    fact = replace(POLICY_FACT, table=row_per_file)
+    table = facts.versioned_fact(fact)
     first, second = arrive(range(1, 7), version=1), arrive(range(6, 8), version=2)
     assert (len(first), len(first & second), len(second)) == (6, 5, 7)
     assert rows_of(warehouse.read(table), "agent_id") == {(1,): 5, (2,): 2}
 
 
+def test_a_late_claim_completes_the_activities_that_waited_for_it(spark, warehouse, tmp_path):
+    def arrive(activities: dict[int, str | None], claims: dict[str, int]) -> list[tuple]:
+        records = [
+            {"claim_no": claim, "policy_id": lag, "changed_at": NOW + timedelta(minutes=lag)}
+            for claim, lag in claims.items()
+        ]
+        children = deliver_activities(spark, tmp_path, activities, NOW)
+        owners = deliver(spark, tmp_path, CLAIMS, records)
+        parents.match_parents(children, owners, warehouse, ACTIVITY_MATCH).awaitTermination()
+        rows = warehouse.read(ACTIVITY_MATCH.matches).orderBy("activity_id").collect()
+        assert all(row.has_parent == (row.timing != "NO_PARENT") for row in rows)
+        return [(row.policy_id, row.timing) for row in rows]
+
+    def waiting() -> list[int]:
+        return values_of(warehouse.read(ACTIVITY_MATCH.waiting), "activity_id")
+
+    orphan, first = (None, "NO_PARENT"), (0, "PARENT_FIRST")
+    assert arrive({1: "A", 2: "B", 3: "C", 4: "", 5: None}, {"A": 0}) == [first, *[orphan] * 4]
+    assert waiting() == [2, 3]
+    late = arrive({}, {"B": 15, "C": 16, "": 0})
+    assert late == [first, (15, "WITHIN_OVERLAP"), (16, "LATE"), orphan, orphan]
+    assert waiting() == []
+    assert arrive({6: "A", 7: "a"}, {}) == [*late, first, orphan] and waiting() == [7]
+
+
+def test_a_day_is_judged_at_its_deadline_and_then_forgotten(spark, warehouse, tmp_path):
+    def arrive(*finishes: tuple) -> dict[tuple, tuple]:
+        records = [dict(zip(COMPLETIONS.columns, (*who, at(time)))) for *who, time in finishes]
+        completions = deliver(spark, tmp_path, COMPLETIONS, records)
+        known, rule, since = spark.sql("VALUES 'BUSY', 'IDLE'"), MART_READINESS, date(2026, 3, 28)
+        deadlines.judge_days(completions, known, warehouse, rule, since).awaitTermination()
+        rows = warehouse.read(deadlines.DAY_VERDICTS).collect()
+        verdicts = {(r.waiting_process, r.finish_day.day): (r.silent, r.flag) for r in rows}
+        assert len(verdicts) == len(rows)
+        return verdicts
+
+    assert arrive(("BUSY", "HOURLY_FEED", "2026-03-28 23:59:59.999999")) == {}
+    first_day = {("BUSY", 28): (False, "N"), ("IDLE", 28): (True, "N")}
+    assert arrive((None, None, "2026-03-29")) == first_day
+    silent = {(name, day): (True, "N") for name in ("BUSY", "IDLE") for day in (29, 30)}
+    assert arrive(("STRANGER", "CORE_EXPORT", "2026-03-31 12:00")) == first_day | silent
+
+    folders = set(warehouse.snapshot(deadlines.DAY_VERDICTS).folders)
+    corrected = arrive(("BUSY", "CORE_EXPORT", "2026-03-28 01:00"), ("IDLE", None, "2026-03-28"))
+    assert corrected == {("BUSY", 28): (False, "T"), ("IDLE", 28): (False, "N")} | silent
+    (rewritten,) = folders - set(warehouse.snapshot(deadlines.DAY_VERDICTS).folders)
+    assert rewritten.endswith("2026-03-28")
+    assert values_of(warehouse.read(deadlines.OPEN_DAY), "finish_day") == [date(2026, 3, 31)]
+
+
 def emitted(stream, mode: str, root: Path) -> list[tuple]:
     """Resume a stream from its checkpoint, and return what it emits until it has caught up."""
     rows = []
@@ -191,3 +277,18 @@ def test_a_watermarked_flag_turns_as_completions_arrive(spark, tmp_path):
     assert arrive(HOURLY_FEED="29 00:00", MART_BUILD="28 23:59") == [(28, "N"), (29, "N")]
     assert arrive(CORE_EXPORT="29 02:30") == [(29, "T")]
     assert arrive(MART_BUILD="29 23:59") == [(29, "N")]
+
+
+def test_an_interval_join_waits_for_a_parent_only_within_its_reach(spark, tmp_path):
+    def arrive(minutes: int, activities: dict[int, str], claims: list[str]) -> list[tuple]:
+        time = {"changed_at": NOW + timedelta(minutes=minutes)}
+        children = deliver_activities(spark, tmp_path, activities, time["changed_at"])
+        owners = deliver(spark, tmp_path, CLAIMS, [{"claim_no": claim} | time for claim in claims])
+        reach = timedelta(hours=1)
+        joined = watermarked.with_recent_parents(children, owners, CLAIM_OF_ACTIVITY, [], reach)
+        with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+            return emitted(joined, "append", tmp_path)
+
+    assert arrive(0, {1: "A", 2: "B", 3: "C"}, ["A"]) == [(1, "A", True)]
+    assert arrive(60, {}, ["B"]) == [(2, "B", True)]
+    assert arrive(200, {4: "D"}, ["C", "D"]) == [(3, "C", False), (4, "D", True)]

@@ -2,17 +2,20 @@
 
 They keep a state that a watermark bounds and read no table, so a micro-batch costs only its own
 rows. The price is that Spark drops rows which arrive further behind than the allowed lateness;
-where that will not do, use the jobs in ``staging`` and ``monitoring``.
+where that will not do, use the jobs in ``staging``, ``parents`` and ``monitoring``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideload.functions.times import OVERLAP, from_micros, to_micros
+from tideload.functions.keys import is_key
+from tideload.functions.times import OVERLAP, duration, from_micros, to_micros
+from tideload.operators.cascade import ForeignKey
 from tideload.operators.facts import ChangeFeed
 from tideload.operators.readiness import LATEST_TIMES, ReadinessRule, flag, latest_times
 
@@ -40,6 +43,39 @@ def readiness_updates(
     )
 
 
+def with_recent_parents(
+    children: DataFrame,
+    parents: DataFrame,
+    link: ForeignKey,
+    inherited: Sequence[str],
+    reach: timedelta,
+    lateness: timedelta = OVERLAP,
+    spread: int = 8,
+) -> DataFrame:
+    """Each dated child once, with the parent that changed within ``reach`` before or after it.
+
+    This interval join is an append stream. A child comes out as soon as both have arrived, or with
+    ``has_parent`` false once no parent can come any more. Every parent is kept ``spread`` times, so
+    that the children of a hot one share that many tasks.
+    """
+    lane = F.pmod(F.xxhash64(link.child.key), F.lit(spread)).cast("int").alias("lane")
+    left = _with_watermark(children, link.child.changed_at, lateness)
+    left = left.select(link.child.key, link.column, "event_time", lane)
+
+    keyed = parents.where(is_key(F.col(link.parent.key), link.parent.key_type))
+    right = _with_watermark(keyed, link.parent.changed_at, lateness).select(
+        F.col(link.parent.key).alias("parent_key"),
+        *inherited,
+        F.col("event_time").alias("parent_time"),
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("parent_lane"),
+    )
+    at, same_lane = F.col("event_time"), F.col("lane") == F.col("parent_lane")
+    in_reach = F.col("parent_time").between(at - duration(reach), at + duration(reach))
+    on = (F.col(link.column) == F.col("parent_key")) & same_lane & in_reach
+    has_parent = F.isnotnull("parent_key").alias("has_parent")
+    return left.join(right, on, "left").select(link.child.key, link.column, has_parent, *inherited)
+
+
 def _with_watermark(rows: DataFrame, time_column: str, lateness: timedelta) -> DataFrame:
     # A watermark needs a zoned time. Reading the wall clock as UTC keeps every day 24 hours long.
     event_time = F.timestamp_micros(to_micros(F.col(time_column)))
