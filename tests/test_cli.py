@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.comparing import assert_matches_sql, values_of
+from tests.comparing import assert_matches_sql, database, rows_of, values_of
 from tests.helpers import at, control_row
 from tideload.cli import STREAMS, main
-from tideload.insurance import CLAIM_FACT, ORDER_TARGET, POLICY_FACT
+from tideload.insurance import CLAIM_FACT, ORDER_TARGET, POLICY_FACT, SALES_SUMMARY
+from tideload.operators.facts import STAMPS
 from tideload.plans import appends_sql, extraction_sql, facts_sql, loads_sql, scheduling_sql
 from tideload.sources.schemas import REQUESTS, SHARED_STAGING
 from tideload.streaming.monitoring import PROCESS_STATUS
@@ -62,10 +63,44 @@ def test_an_abandoned_run_leaves_the_mark_for_the_next_load(call, warehouse, tab
     assert row[1:5] == (at("2025-09-13 02:00"), None, 0, "COMPLETED")
     call("load-feed")
     call("restore-marks")
-    assert control_row(warehouse, "DELTA_MAIN").last_success_run == at(NOW)
+    marks = [control_row(warehouse, name).last_success_run for name in ("DELTA_MAIN", "FEED_LOAD")]
+    assert marks == [at("2025-09-13 02:00"), at(NOW)]
     assert_matches_sql(warehouse.read(POLICY_FACT.table), facts_sql.VALIDATED_FEED_MERGE, tables)
 
 
+def test_other_commands_leave_every_change_to_the_nightly_load(call, warehouse, tables):
+    for command in ("load-feed", "stage-keys shared", "load-history"):
+        with pytest.raises(SystemExit, match="^FOREIGN_MARK"):
+            call(f"{command} --process DELTA_MAIN")
+        call(command)
+    with pytest.raises(SystemExit, match="^FOREIGN_MARK"):
+        call("load-feed --process KEY_EXTRACT")
+    call("run --complete-all")
+
+    claims = warehouse.read(CLAIM_FACT.table).drop(*STAMPS)
+    assert_matches_sql(claims, facts_sql.CLAIM_FACT_REFRESH, tables)
+    compared = ["policy_id", *POLICY_FACT.updatable]
+    loaded = f"FROM ({loads_sql.INCREMENTAL_LOAD}) WHERE '{NOW}' IN (inserted_at, updated_at)"
+    with database(tables) as connection:
+        expected = set(connection.sql(f"SELECT {', '.join(compared)} {loaded}").fetchall())
+    assert set() < expected <= set(rows_of(warehouse.read(POLICY_FACT.table), *compared))
+
+
+def test_cascaded_keys_are_fetched_alike_from_sources_and_copies(call):
+    call("stage-keys cascading")
+    call("copy-sources")
+    fetched = call("fetch")
+    assert "CLAIMS: 0" not in fetched and fetched == call("fetch --from-copies")
+
+
+def test_summaries_verdicts_and_statistics(call, warehouse):
+    call("summarise")
+    counts = values_of(warehouse.read(SALES_SUMMARY.table), "policy_count")
+    assert sum(counts) == warehouse.read(POLICY_FACT.table).count()
+    call("deadlines 2025-09-14")
+    assert call("statistics --table readiness_verdicts").startswith("refreshed: 2025-09-14 2025")
+
+
 def test_every_stream_changes_the_warehouse(spark, call, warehouse, tables):
     queue = warehouse.read(REQUESTS).selectExpr("record_id AS policy_id")
     policies = spark.read.parquet(f"{tables}/policies.parquet")

@@ -10,12 +10,16 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tideload import insurance
-from tideload.errors import LoadError
+from tideload.errors import FOREIGN_MARK, LoadError
 from tideload.jobs.append import AppendLoader
 from tideload.jobs.control import ControlTable
+from tideload.jobs.facts import build_summary
 from tideload.jobs.feed import FeedLoad
+from tideload.jobs.fetch import KeyedSources, fetch_staged
+from tideload.jobs.history import HistoryLoad
 from tideload.jobs.incremental import IncrementalLoad, RunReport, run_batches
 from tideload.jobs.key_extraction import KeyExtraction
 from tideload.jobs.process import Process
@@ -23,6 +27,7 @@ from tideload.jobs.readiness import should_run
 from tideload.jobs.repair import repair_by_reload
 from tideload.jobs.requests import RequestQueue
 from tideload.jobs.staging import SourceStaging, clean_staging
+from tideload.jobs.statistics import StoredStatistics
 from tideload.operators import runs
 from tideload.operators.dictionary import describe_columns
 from tideload.plans.catalog import all_plans
@@ -31,47 +36,51 @@ from tideload.sources.logs import AuditLog, follow_log
 from tideload.sources.schemas import CONTROL, OWNED_AUDIT_LOG, REQUEST_LOG, REQUESTS
 from tideload.sources.tables import ParquetTables
 from tideload.sources.warehouse import Warehouse
+from tideload.streaming.deadlines import DAY_VERDICTS, judge_days
 from tideload.streaming.facts import HANDLED_REQUESTS, follow_feed, serve_requests, versioned_fact
-from tideload.streaming.monitoring import (
-    PROCESS_STATUS,
-    current_status,
-    track_processes,
-    track_readiness,
-)
-from tideload.streaming.sinks import UNTIL_CAUGHT_UP
+from tideload.streaming.monitoring import PROCESS_STATUS, track_processes, track_readiness
+from tideload.streaming.parents import match_parents
+from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger
 from tideload.streaming.staging import (
     change_staging,
     late_versions,
     parent_staging,
     stage_changes,
     stage_parents,
-    staged_parents,
 )
 
 SOURCES = {source.name: source for source in insurance.NIGHTLY_LOAD.sources}
 FACTS = [fact.table for fact in insurance.WAREHOUSE_LOAD.facts]
-PARENT_STAGING = parent_staging(insurance.CLAIM_SOURCE)
 STREAM_TABLES = (
     versioned_fact(insurance.POLICY_FACT),
     change_staging(insurance.POLICY_FEED),
     late_versions(insurance.POLICY_FEED),
-    PARENT_STAGING,
+    parent_staging(insurance.CLAIM_SOURCE),
     HANDLED_REQUESTS,
     PROCESS_STATUS,
+    DAY_VERDICTS,
+    insurance.ACTIVITY_MATCH.matches,
 )
-TABLES = {table.name: table for table in (CONTROL, REQUESTS, *FACTS, *STREAM_TABLES)}
-WITHOUT_OLD_REVISIONS = {
-    PARENT_STAGING.name: partial(staged_parents, parent=insurance.CLAIM_SOURCE),
-    PROCESS_STATUS.name: current_status,
-}
+DERIVED = (
+    insurance.SALES_SUMMARY.table,
+    insurance.POLICY_PERIODS.table,
+    insurance.MONTHLY_VERSIONS,
+)
+TABLES = {table.name: table for table in (CONTROL, REQUESTS, *FACTS, *DERIVED, *STREAM_TABLES)}
 REPORTS = {"runs": runs.run_history, "outages": runs.outages, "gaps": runs.coverage_gaps}
 STAGING_MODES = {
     "shared": KeyExtraction.replace_shared,
     "cumulative": KeyExtraction.accumulate_shared,
     "typed": KeyExtraction.accumulate_typed,
     "typed-by-source": KeyExtraction.accumulate_typed_by_source,
+    "cascading": partial(KeyExtraction.accumulate_cascading, foreign_keys=insurance.FOREIGN_KEYS),
+}
+STREAMS = ("changes", "parents", "matches", "fact", "requests", "readiness", "status")
+OWN_PROCESSES = {
+    "load-feed": insurance.FEED_LOAD,
+    "load-history": insurance.PERIOD_LOAD,
+    "stage-keys": insurance.KEY_EXTRACT,
 }
-STREAMS = ("changes", "parents", "fact", "requests", "readiness", "status")
 SHOWN_ROWS = 1000
 
 
@@ -107,6 +116,17 @@ class Call:
     def load_options(self) -> dict:
         return {"user": self.args.user, "served_only": not self.args.complete_all}
 
+    @property
+    def own_process(self) -> str:
+        """The process of a command that moves a mark without loading every fact."""
+        if self.args.process in insurance.FACT_PROCESSES:
+            raise LoadError(FOREIGN_MARK, f"{self.args.process} tells how far the facts are loaded")
+        return self.args.process
+
+    @property
+    def trigger(self) -> Trigger:
+        return {"processingTime": self.args.every} if self.args.every else UNTIL_CAUGHT_UP
+
     def _folder(self, option: str) -> str:
         if not getattr(self.args, option):
             raise SystemExit(f"this command needs --{option}")
@@ -120,8 +140,7 @@ def attach(call: Call) -> None:
 
 def compact(call: Call) -> None:
     """Write a table that has grown by many small loads anew, in few folders."""
-    name = call.args.table
-    call.warehouse.rewrite(TABLES[name], WITHOUT_OLD_REVISIONS.get(name, lambda rows: rows))
+    call.warehouse.rewrite(TABLES[call.args.table], lambda rows: rows)
 
 
 def configure(call: Call) -> None:
@@ -189,12 +208,38 @@ def repair(call: Call) -> None:
 
 
 def load_feed(call: Call) -> None:
-    """Load the policy fact from the change feed, with invalid versions set aside."""
+    """Load the policy fact from the change feed, with invalid versions set aside.
+
+    It has a mark of its own, which starts where the nightly load stands.
+    """
     policies = (insurance.POLICY_FEED, insurance.POLICY_FACT, insurance.POLICY_RULES)
-    load = FeedLoad(call.tables, call.warehouse, *policies, call.args.process, call.args.user)
+    nightly = Process(call.warehouse, insurance.DELTA_MAIN).find()
+    options = {"user": call.args.user, "first_mark": nightly and nightly.last_success_run}
+    load = FeedLoad(call.tables, call.warehouse, *policies, call.own_process, **options)
     print(f"{load.run(call.now).affected} rows")
 
 
+def load_history(call: Call) -> None:
+    """Carry the feed's new commits into the periods of each policy's premium, status and agent."""
+    history, user = insurance.POLICY_PERIODS, call.args.user
+    report = HistoryLoad(call.tables, call.warehouse, history, call.own_process, user).run(call.now)
+    print(f"{report.periods} periods of {report.keys} policies")
+
+
+def summarise(call: Call) -> None:
+    """Build the sales summary from the whole policy fact; every merge then keeps it current."""
+    build_summary(call.warehouse, insurance.POLICY_FACT, insurance.SALES_SUMMARY)
+
+
+def statistics(call: Call) -> None:
+    """Refresh the column statistics of a partitioned table from what changed, and report them."""
+    table, histogram = TABLES[call.args.table], call.args.histogram
+    amounts = [name for name, kind in table.columns.items() if kind.startswith("decimal")]
+    stored = StoredStatistics(call.warehouse, table, amounts)
+    print("refreshed:", *stored.refresh(call.now).partitions)
+    _deliver(call, stored.read(histogram))
+
+
 def stream(call: Call) -> None:
     """Start or resume a stream, until it has caught up or, with --every, for good."""
     tables, warehouse = call.tables, call.warehouse
@@ -204,20 +249,43 @@ def stream(call: Call) -> None:
     start, follow, *arguments = {
         "changes": (stage_changes, partial(tables.stream, feed.table), warehouse, feed),
         "parents": (stage_parents, partial(tables.stream, child.table), *stores, parent, child),
+        "matches": (_match_claims, partial(tables.stream, child.table), call),
         "fact": (follow_feed, partial(tables.stream, feed.table), warehouse, feed, fact),
         "requests": (serve_requests, partial(follow_log, warehouse, REQUEST_LOG), *stores, fact),
         "readiness": (track_readiness, partial(tables.stream, completions), warehouse, rule),
         "status": (track_processes, log.follow_by_owner, warehouse),
     }[call.args.name]
-    trigger = {"processingTime": call.args.every} if call.args.every else UNTIL_CAUGHT_UP
-    start(follow(), *arguments, trigger=trigger).awaitTermination()
+    start(follow(), *arguments, trigger=call.trigger).awaitTermination()
+
+
+def deadlines(call: Call) -> None:
+    """Follow the completions, and store every process's readiness verdict as each day ends."""
+    completions, rule = call.tables.stream(insurance.COMPLETIONS), insurance.MART_READINESS
+    processes = call.warehouse.read(CONTROL).select("process_name")
+    judge_days(
+        completions, processes, call.warehouse, rule, call.args.first_day, call.trigger
+    ).awaitTermination()
 
 
 def stage_keys(call: Call) -> None:
-    """Stage the changed keys of policies, claims and policyholders, and move the mark."""
-    sources, args = insurance.KEY_SOURCES, call.args
-    extraction = KeyExtraction(call.tables, call.warehouse, sources, args.process, user=args.user)
-    STAGING_MODES[args.staging](extraction, call.now)
+    """Stage the changed keys of several sources, and move the extraction's own mark."""
+    mode, user = call.args.staging, call.args.user
+    sources = insurance.LINKED_SOURCES if mode == "cascading" else insurance.KEY_SOURCES
+    extraction = KeyExtraction(call.tables, call.warehouse, sources, call.own_process, user=user)
+    STAGING_MODES[mode](extraction, call.now)
+
+
+def copy_sources(call: Call) -> None:
+    """Store policies, claims and policyholders clustered by key, for fetch --from-copies."""
+    KeyedSources(call.warehouse, insurance.KEY_SOURCES).store(call.tables)
+
+
+def fetch(call: Call) -> None:
+    """Deliver the source rows of the keys in typed staging, into one table per source."""
+    sources = insurance.KEY_SOURCES
+    tables = KeyedSources(call.warehouse, sources) if call.args.from_copies else call.tables
+    for source, rows in fetch_staged(tables, call.warehouse, sources).items():
+        print(f"{source}: {rows} rows")
 
 
 def request(call: Call) -> None:
@@ -298,7 +366,6 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--tables", help="the folder of the source tables")
     shared.add_argument("--warehouse", help="the warehouse's folder")
-    shared.add_argument("--process", default=insurance.DELTA_MAIN)
     shared.add_argument("--now", type=datetime.fromisoformat, help="default: the session's clock")
     shared.add_argument("--user", default=getpass.getuser())
     parser = argparse.ArgumentParser("tideload", description=__doc__)
@@ -306,7 +373,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(function: Callable[[Call], None], *positional: str) -> argparse.ArgumentParser:
         name, text = function.__name__.replace("_", "-"), function.__doc__
-        own = commands.add_parser(name, help=text, description=text, parents=[shared])
+        summary = text.splitlines()[0]
+        own = commands.add_parser(name, help=summary, description=text, parents=[shared])
+        own.add_argument("--process", default=OWN_PROCESSES.get(name, insurance.DELTA_MAIN))
         own.set_defaults(command=function)
         for argument in positional:
             own.add_argument(argument, choices=SOURCES if argument == "source" else None)
@@ -315,8 +384,13 @@ def build_parser() -> argparse.ArgumentParser:
     for step in (run, backfill, batches, open_run, extract, merge, close_run, repair):
         own = command(step, "batch") if step is extract else command(step)
         own.add_argument("--complete-all", action="store_true", help="also unserved requests")
-    for function in (load_feed, abandon, restore_marks, unused):
-        command(function)
+    for plain in (load_feed, load_history, summarise, copy_sources, abandon, restore_marks, unused):
+        command(plain)
+    command(fetch).add_argument("--from-copies", action="store_true", help="see copy-sources")
+    gathered = command(statistics)
+    partitioned = [name for name, table in TABLES.items() if table.partitioning]
+    gathered.add_argument("--table", choices=partitioned, required=True)
+    gathered.add_argument("--histogram", help="an amount whose equal-height buckets to report")
     for own in (command(attach, "path"), command(compact)):
         own.add_argument("--table", choices=TABLES, required=True)
     reports = command(audit)
@@ -327,7 +401,10 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--first-mark", type=datetime.fromisoformat)
     own = command(stream)
     own.add_argument("name", choices=STREAMS)
-    own.add_argument("--every", help='for example "5 minutes"')
+    verdicts = command(deadlines)
+    verdicts.add_argument("first_day", type=date.fromisoformat)
+    for each in (own, verdicts):
+        each.add_argument("--every", help='for example "5 minutes"')
     command(stage_keys).add_argument("staging", choices=STAGING_MODES)
     command(request, "source").add_argument("keys", type=int, nargs="+")
     command(seed, "source", "path", "column")
@@ -337,7 +414,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(archive, "root")
     own = command(plan)
     own.add_argument("name", nargs="?", choices=all_plans(), metavar="name")
-    for each in (own, reports, command(columns, "owner", "table")):
+    for each in (own, reports, gathered, command(columns, "owner", "table")):
         each.add_argument("--output", help=f"a folder for all rows; else {SHOWN_ROWS} are shown")
     return parser
 
@@ -351,6 +428,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(str(refusal)) from refusal
 
 
+def _match_claims(activities: DataFrame, call: Call, trigger: Trigger) -> StreamingQuery:
+    claims = call.tables.stream(insurance.CLAIMS)
+    return match_parents(activities, claims, call.warehouse, insurance.ACTIVITY_MATCH, trigger)
+
+
 def _print_run(report: RunReport) -> None:
     print(f"{report.window.extract_from} to {report.window.extract_to}")
     for table, merged in report.merges.items():

@@ -7,10 +7,14 @@ from dataclasses import replace
 
 from tideload.jobs.append import Target
 from tideload.jobs.incremental import LoadModel
+from tideload.operators.cascade import ForeignKey
 from tideload.operators.facts import ChangeFeed, Fact, Rollup
+from tideload.operators.history import History
 from tideload.operators.quality import at_least, max_length, not_null, one_of
 from tideload.operators.readiness import ReadinessRule
-from tideload.sources.tables import Buckets, Partitioning, Source, Table
+from tideload.operators.summaries import Summary
+from tideload.sources.tables import Clustering, Partitioning, Source, Table
+from tideload.streaming.parents import ParentMatch
 
 _MONEY = "decimal(18,2)"
 _TIME = "timestamp_ntz"
@@ -128,26 +132,59 @@ CLAIM_WITH_ACTIVITIES = replace(CLAIM_SOURCE, batch="BATCH_2", children=(ACTIVIT
 
 POLICY_HISTORY = Source("POLICIES", POLICY_VERSIONS, "policy_id")
 
+POLICY_HISTORY_BY_DAY = replace(
+    POLICY_HISTORY, table=replace(POLICY_VERSIONS, day_column="changed_day")
+)
+
 POLICY_FEED = ChangeFeed(POLICY_VERSIONS, "policy_id")
 
 # A number, a text and a date key.
 KEY_SOURCES = (POLICY_SOURCE, CLAIM_SOURCE, ENROLMENT_SOURCE)
 
+# How they refer to each other.
+
+CLAIM_OF_ACTIVITY = ForeignKey(ACTIVITY_SOURCE, "claim_no", CLAIM_SOURCE)
+
+POLICY_OF_CLAIM = ForeignKey(CLAIM_SOURCE, "policy_id", POLICY_SOURCE)
+
+LINKED_SOURCES = (ACTIVITY_SOURCE, CLAIM_SOURCE, POLICY_SOURCE)
+
+FOREIGN_KEYS = (CLAIM_OF_ACTIVITY, POLICY_OF_CLAIM)
+
+ACTIVITY_MATCH = ParentMatch(CLAIM_OF_ACTIVITY, inherited=("policy_id",))
+
 # Facts, and the loads that keep them.
 
 SIGNED_MONTH = Partitioning(
     "signed_month", "coalesce(date_format(CAST(signed_at AS DATE), 'yyyy-MM'), 'none')"
 )
 
+SALES_SUMMARY = Summary(
+    Table(
+        "sales_summary",
+        {
+            "agent_id": "bigint",
+            "product_code": "string",
+            "policy_status": "string",
+            "policy_count": "bigint",
+            "premium_total": "decimal(38,2)",
+        },
+        clustering=Clustering("agent_id", then_by=("product_code", "policy_status")),
+    ),
+    count="policy_count",
+    sums={"premium_total": "premium"},
+)
+
 POLICY_FACT = Fact(
-    Table("policy_fact", _POLICY | _STAMPS, SIGNED_MONTH, Buckets("policy_id")),
+    Table("policy_fact", _POLICY | _STAMPS, clustering=Clustering("policy_id")),
     POLICY_SOURCE,
     updatable=("premium", "policy_status", "agent_id"),
     totals=("premium",),
+    summaries=(SALES_SUMMARY,),
 )
 
 MONTHLY_POLICY_FACT = replace(
-    POLICY_FACT, table=Table("policy_fact_by_month", _POLICY | _STAMPS, SIGNED_MONTH)
+    POLICY_FACT, table=Table("policy_fact_by_month", _POLICY | _STAMPS, SIGNED_MONTH), summaries=()
 )
 
 CLAIM_FACT = Fact(
@@ -162,7 +199,7 @@ CLAIM_FACT = Fact(
             "amount_total": "decimal(38,2)",
             **_STAMPS,
         },
-        buckets=Buckets("claim_no"),
+        clustering=Clustering("claim_no"),
     ),
     CLAIM_WITH_ACTIVITIES,
     updatable=("policy_id", "claim_status", "reserve", "activity_count", "amount_total"),
@@ -174,6 +211,14 @@ CLAIM_FACT = Fact(
     ),
 )
 
+CHANGED_MONTH = Partitioning(
+    "changed_month", "coalesce(date_format(CAST(changed_at AS DATE), 'yyyy-MM'), 'none')"
+)
+
+MONTHLY_VERSIONS = Table("policy_versions_by_month", POLICY_VERSIONS.columns, CHANGED_MONTH)
+
+POLICY_PERIODS = History("policy_history", POLICY_FEED, POLICY_FACT.updatable)
+
 NIGHTLY_LOAD = LoadModel((POLICY_SOURCE, ACTIVITY_SOURCE, HOLDER_SOURCE), (POLICY_FACT,))
 
 WAREHOUSE_LOAD = LoadModel(
@@ -226,3 +271,8 @@ KEY_EXTRACT = "KEY_EXTRACT"
 FIRST_EXTRACT = "FIRST_EXTRACT"
 HISTORY_LOAD = "HISTORY_LOAD"
 WEEKLY_CATCHUP = "WEEKLY_CATCHUP"
+FEED_LOAD = "FEED_LOAD"
+PERIOD_LOAD = "PERIOD_LOAD"
+
+# Their marks tell how far the facts are loaded.
+FACT_PROCESSES = (DELTA_MAIN, HISTORY_LOAD, WEEKLY_CATCHUP, *WAREHOUSE_LOAD.batches)

@@ -8,9 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideload.insurance import CLAIM_ACTIVITIES, CLAIMS, DICTIONARY, POLICY_HISTORY, POLICY_VERSIONS
+from tideload.functions.times import moment
+from tideload.insurance import (
+    CLAIM_ACTIVITIES,
+    CLAIMS,
+    DICTIONARY,
+    MONTHLY_VERSIONS,
+    POLICY_HISTORY,
+    POLICY_VERSIONS,
+)
+from tideload.jobs.statistics import StoredStatistics
 from tideload.operators import dictionary, profile, sketches
-from tideload.plans.workspace import HISTORY_START, NOW, read
+from tideload.plans.workspace import HISTORY_START, LAST_LOAD, NOW, read, workspace
 from tideload.sources.tables import ParquetTables, Table
 
 CANDIDATE_CHUNK_DAYS = (7, 30, 180)
@@ -48,6 +57,23 @@ def column_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.column_histograms(read(spark, sf_dir, POLICY_VERSIONS), columns)
 
 
+def refresh_stored_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's statistics by month and in all, refreshed after its latest commits were appended.
+
+    The refresh reads only the appended rows; ``refreshed`` marks the scopes that received any.
+    """
+    tables, warehouse = workspace(spark, sf_dir)
+    statistics = StoredStatistics(warehouse, MONTHLY_VERSIONS, histograms=["premium"])
+    versions, is_early = tables.read(POLICY_VERSIONS), F.col("committed_at") < moment(LAST_LOAD)
+    for now, arrived in ((LAST_LOAD, is_early), (NOW, ~is_early)):
+        warehouse.append(MONTHLY_VERSIONS, versions.where(arrived))
+        statistics.refresh(now)
+    refreshed = F.col("gathered_at").eqNullSafe(moment(NOW)).alias("refreshed")
+    return statistics.read("premium").select(
+        "scope", "column_name", refreshed, "num_rows", "num_nulls", "approx_distinct", "endpoints"
+    )
+
+
 def approx_profile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct counts for every column of the two largest tables."""
     tables = ParquetTables(spark, sf_dir)

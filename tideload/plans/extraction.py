@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.errors import LoadError
-from tideload.functions.keys import DATE, NUMBER, TEXT
+from tideload.functions.keys import DATE, NUMBER, TEXT, key_kind, key_text
 from tideload.insurance import (
     CLAIM_WITH_ACTIVITIES,
     DELTA_MAIN,
     FIRST_EXTRACT,
+    FOREIGN_KEYS,
     KEY_EXTRACT,
     KEY_SOURCES,
+    LINKED_SOURCES,
     POLICY_HISTORY,
+    POLICY_HISTORY_BY_DAY,
     POLICY_SOURCE,
     POLICY_VERSIONS,
     STAGED_KEYS,
     WEEKLY_CATCHUP,
 )
-from tideload.jobs.key_extraction import KeyExtraction
+from tideload.jobs.fetch import KeyedSources, fetch_staged, fetched_rows
+from tideload.jobs.key_extraction import KeyExtraction, counted_staging
 from tideload.jobs.process import delta_window
 from tideload.jobs.staging import accumulate, clean_staging, count_active_runs, staging_folders
 from tideload.operators import changes
 from tideload.plans.workspace import HISTORY_START, NOW, left_in_staging, workspace
-from tideload.session import side_by_side
+from tideload.session import scratch_folder, side_by_side, together
 from tideload.sources.schemas import CONTROL, SHARED_STAGING, STAGING_PREFIX, TYPED_STAGING
-from tideload.sources.tables import ParquetTables, Partitioning, Table
+from tideload.sources.tables import ParquetTables, Partitioning, Source, Table
 from tideload.sources.warehouse import Draft, Warehouse
 
 # The column of staged_keys that holds each type of key.
@@ -37,6 +42,15 @@ TYPED_KEY_COLUMNS = {NUMBER: "number_id", TEXT: "text_id", DATE: "date_id"}
 
 CHUNK_LENGTH = timedelta(days=7)
 
+DAY_FOLDER_RUNS = (datetime(2025, 9, 15), NOW)
+
+# A text and an amount by which the fetched rows of each source can be recognised.
+FETCHED_DETAILS = {
+    "POLICIES": ("policy_status", "premium"),
+    "CLAIMS": ("claim_status", "reserve"),
+    "POLICYHOLDERS": ("surname", "NULL"),
+}
+
 
 def extract_cold_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first extraction of a process without a mark, which stages every dated policy."""
@@ -64,25 +78,72 @@ def extract_typed_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number, text and date staging tables, stacked, after merging in the changed keys."""
     tables, warehouse = workspace(spark, sf_dir, CONTROL)
 
-    def restore(kind: str) -> None:
-        warehouse.append(TYPED_STAGING[kind], _left_in_typed_staging(tables, kind))
-
     def stacked(kind: str) -> DataFrame:
         return warehouse.read(TYPED_STAGING[kind]).selectExpr(
-            f"'{kind}' AS key_type",
-            "table_source",
-            *(
-                f"{'record_id' if other == kind else 'NULL'} AS {column}"
-                for other, column in TYPED_KEY_COLUMNS.items()
-            ),
-            "extracted_at",
+            f"'{kind}' AS key_type", "table_source", *_by_type("record_id", kind), "extracted_at"
         )
 
-    side_by_side(spark, restore, TYPED_STAGING)
+    _restore_typed_staging(tables, warehouse)
     KeyExtraction(tables, warehouse, KEY_SOURCES, KEY_EXTRACT).accumulate_typed(NOW)
     return stacked(NUMBER).union(stacked(TEXT)).union(stacked(DATE))
 
 
+def extract_cascading_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage changed activities, their claims and those claims' policies; why each key was staged.
+
+    A claim or policy that a staged child names is staged even if its source lacks it.
+    """
+    tables, warehouse = workspace(spark, sf_dir, CONTROL)
+    extraction = KeyExtraction(tables, warehouse, LINKED_SOURCES, KEY_EXTRACT)
+    levels = extraction.accumulate_cascading(NOW, FOREIGN_KEYS)
+
+    def labelled(source: Source) -> DataFrame:
+        level = levels[source.name].select(F.lit(source.name).alias("table_source"), "*")
+        return level.withColumn("record_id", key_text(F.col("record_id"), source.key_type))
+
+    return reduce(DataFrame.union, map(labelled, LINKED_SOURCES))
+
+
+def extract_from_day_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The policies that two runs stage from a feed stored by change day, and how much each read."""
+    tables, warehouse = workspace(spark, sf_dir, CONTROL)
+    source, by_day = POLICY_HISTORY_BY_DAY, ParquetTables(spark, scratch_folder(spark, "sources"))
+    by_day.write_by_day(source, tables.read(POLICY_VERSIONS))
+    extraction, runs = KeyExtraction(by_day, warehouse, [source], KEY_EXTRACT), []
+    for run_no, now in enumerate(DAY_FOLDER_RUNS, start=1):
+        window = extraction.replace_counted(now)
+        staged = warehouse.read(counted_staging(source)).selectExpr(
+            f"{run_no} AS run_no",
+            f"record_id AS {source.key}",
+            "row_count",
+            "last_changed_at",
+            f"{len(by_day.day_folders(source.table, window))} AS days_read",
+            f"{by_day.read_days(source.table, window).count()}L AS rows_in_days",
+        )
+        runs.append(staged)
+    return reduce(DataFrame.union, runs)
+
+
+def keyed_source_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source rows behind typed staging, fetched from copies that are clustered by key."""
+    tables, warehouse = workspace(spark, sf_dir)
+    keyed = KeyedSources(warehouse, KEY_SOURCES)
+    together(spark, lambda: keyed.store(tables), lambda: _restore_typed_staging(tables, warehouse))
+    fetch_staged(keyed, warehouse, KEY_SOURCES)
+
+    def delivered(source: Source) -> DataFrame:
+        detail, amount = FETCHED_DETAILS[source.name]
+        return warehouse.read(fetched_rows(source)).selectExpr(
+            f"'{source.name}' AS table_source",
+            *_by_type(source.key, key_kind(source.key_type)),
+            f"{detail} AS detail",
+            f"{amount} AS amount",
+            source.changed_at,
+        )
+
+    return reduce(DataFrame.union, map(delivered, KEY_SOURCES))
+
+
 def stage_child_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The claims in text staging after adding those that changed or have a changed activity."""
     tables, warehouse = workspace(spark, sf_dir)
@@ -154,6 +215,18 @@ def _left_in_typed_staging(tables: ParquetTables, kind: str) -> DataFrame:
     return left_in_staging(tables, "TYPED", TYPED_KEY_COLUMNS[kind]).where("record_id IS NOT NULL")
 
 
+def _restore_typed_staging(tables: ParquetTables, warehouse: Warehouse) -> None:
+    def restore(kind: str) -> None:
+        warehouse.append(TYPED_STAGING[kind], _left_in_typed_staging(tables, kind))
+
+    side_by_side(warehouse.spark, restore, TYPED_STAGING)
+
+
+def _by_type(key: str, kind: str) -> list[str]:
+    """A key in the column of its type, and null in the other two."""
+    return [f"{key if of == kind else 'NULL'} AS {name}" for of, name in TYPED_KEY_COLUMNS.items()]
+
+
 def _restore_all_staging(tables: ParquetTables, warehouse: Warehouse) -> None:
     """Split staged_keys, in one pass, into a table per kind of staging and source."""
     name = "hex(xxhash64(staging_kind, table_source))"

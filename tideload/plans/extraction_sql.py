@@ -89,3 +89,64 @@ SELECT call_no, staging_kind, table_source, active_runs,
        if(call_no >= emptied_by, 0, size) AS rows_after
 FROM sizes JOIN calls USING (call_no)
 """
+
+
+def _cascaded(table: str, key: str, parent: str, children: str) -> str:
+    """A level of ``table`` above the relation ``children``."""
+    return f"""
+    SELECT staged.*, source.{key} IS NOT NULL AS in_source, {parent} AS parent
+    FROM (SELECT record_id, bool_or(own) AS own_change, max(changed_at) AS last_change,
+                 count(*) FILTER (NOT own) AS staged_children
+          FROM (SELECT {key} AS record_id, true AS own, changed_at FROM {table} WHERE {_CHANGED}
+                UNION ALL SELECT parent, false, last_change FROM {children})
+          WHERE record_id::VARCHAR <> '' GROUP BY record_id) staged
+    LEFT JOIN {table} source ON source.{key} = record_id
+    """
+
+
+_FINDINGS = "record_id::VARCHAR AS record_id, own_change, in_source, staged_children, last_change"
+
+EXTRACT_CASCADING_CHANGES = f"""
+WITH activity_level AS (
+    SELECT activity_id AS record_id, true AS own_change, true AS in_source,
+           0::BIGINT AS staged_children, changed_at AS last_change, claim_no AS parent
+    FROM claim_activities WHERE {_CHANGED}),
+claim_level AS ({_cascaded("claims", "claim_no", "policy_id", "activity_level")}),
+policy_level AS ({_cascaded("policies", "policy_id", "NULL", "claim_level")})
+SELECT 'CLAIM_ACTIVITIES' AS table_source, {_FINDINGS} FROM activity_level
+UNION ALL SELECT 'CLAIMS', {_FINDINGS} FROM claim_level
+UNION ALL SELECT 'POLICIES', {_FINDINGS} FROM policy_level
+"""
+
+EXTRACT_FROM_DAY_FOLDERS = f"""
+WITH runs AS (
+    SELECT 1 AS run_no, {_MARK} AS mark, TIMESTAMP '2025-09-15' AS ceiling
+    UNION ALL SELECT 2, TIMESTAMP '2025-09-15', {NOW}),
+opened AS (
+    SELECT run_no, count(DISTINCT changed_at::DATE)::INT AS days_read, count(*) AS rows_in_days
+    FROM policy_versions JOIN runs
+      ON changed_at::DATE >= (mark - {OVERLAP})::DATE AND changed_at::DATE < ceiling
+    GROUP BY run_no)
+SELECT run_no, policy_id, count(*) AS row_count, max(changed_at) AS last_changed_at, days_read,
+       rows_in_days
+FROM policy_versions JOIN runs ON {changed_since("mark", "ceiling")} JOIN opened USING (run_no)
+WHERE policy_id IS NOT NULL GROUP BY ALL
+"""
+
+
+def _is_staged(key: str, source: str, column: str) -> str:
+    return f"""{key} IN (
+    SELECT {column} FROM staged_keys WHERE staging_kind = 'TYPED' AND table_source = '{source}')"""
+
+
+KEYED_SOURCE_FETCH = f"""
+SELECT 'POLICIES' AS table_source, policy_id AS number_id, NULL::VARCHAR AS text_id,
+       NULL::TIMESTAMP AS date_id, policy_status AS detail, premium AS amount, changed_at
+FROM policies WHERE {_is_staged("policy_id", "POLICIES", "number_id")}
+UNION ALL
+SELECT 'CLAIMS', NULL, claim_no, NULL, claim_status, reserve, changed_at
+FROM claims WHERE claim_no <> '' AND {_is_staged("claim_no", "CLAIMS", "text_id")}
+UNION ALL
+SELECT 'POLICYHOLDERS', NULL, NULL, enrolled_at, surname, NULL, changed_at
+FROM policyholders WHERE {_is_staged("enrolled_at", "POLICYHOLDERS", "date_id")}
+"""

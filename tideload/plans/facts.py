@@ -7,27 +7,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideload.functions.times import OVERLAP, moment
+from tideload.functions.times import MICROSECOND, OVERLAP, moment
 from tideload.insurance import (
     CLAIM_FACT,
     DELTA_MAIN,
     MONTHLY_POLICY_FACT,
+    PERIOD_LOAD,
     POLICIES,
     POLICY_FACT,
     POLICY_FEED,
+    POLICY_LOAD,
+    POLICY_PERIODS,
     POLICY_RULES,
     POLICY_SOURCE,
     POLICY_VERSIONS,
+    SALES_SUMMARY,
     SIGNED_MONTH,
 )
-from tideload.jobs.facts import merge_keys, merge_rows
+from tideload.jobs.facts import build_summary, merge_keys, merge_rows
 from tideload.jobs.feed import FeedLoad
+from tideload.jobs.history import HistoryLoad
+from tideload.jobs.incremental import IncrementalLoad
 from tideload.jobs.process import delta_window, find_process
 from tideload.jobs.staging import SourceStaging
 from tideload.operators import reconcile
 from tideload.operators.changes import changed_keys, changed_rows
+from tideload.operators.control import DELTA_CHUNK
 from tideload.operators.facts import STAMPS, fact_as_of
-from tideload.plans.workspace import NOW, read, workspace
+from tideload.plans.workspace import LAST_LOAD, NOW, read, workspace
 from tideload.sources.schemas import CONTROL, REQUESTS
 from tideload.sources.tables import ParquetTables, Table
 
@@ -81,6 +88,38 @@ def claim_fact_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(CLAIM_FACT.table).drop(*STAMPS)
 
 
+def sales_summary_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sales summary after a night's load has carried its changes into it, and those changes."""
+    tables, warehouse = workspace(spark, sf_dir, CONTROL, REQUESTS, POLICY_FACT.table)
+    build_summary(warehouse, POLICY_FACT, SALES_SUMMARY)
+    before = warehouse.read(SALES_SUMMARY.table).alias("before")
+    load = IncrementalLoad(tables, warehouse, POLICY_LOAD, DELTA_MAIN, requests_until=datetime.max)
+    load.process.configure(DELTA_CHUNK, NOW)
+    load.run(NOW)
+
+    after = warehouse.read(SALES_SUMMARY.table).alias("after")
+    same_group = [F.expr(f"after.{name} <=> before.{name}") for name in SALES_SUMMARY.group]
+    total = "CAST({}.premium_total AS DECIMAL(37,2))".format
+    return after.join(before, same_group, "left").selectExpr(
+        "after.*",
+        "after.policy_count - zeroifnull(before.policy_count) AS count_change",
+        f"{total('after')} - zeroifnull({total('before')}) AS premium_change",
+    )
+
+
+def policy_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The periods of each policy's premium, status and agent, after three loads of the feed.
+
+    The last load takes all that is left, so it runs once the feed's final version has committed.
+    """
+    tables, warehouse = workspace(spark, sf_dir)
+    (last_commit,) = tables.read(POLICY_VERSIONS).agg(F.max(POLICY_FEED.committed_at)).first()
+    load = HistoryLoad(tables, warehouse, POLICY_PERIODS, PERIOD_LOAD)
+    for now in (LAST_LOAD, NOW, max(NOW, last_commit or NOW) + MICROSECOND):
+        load.run(now)
+    return warehouse.read(POLICY_PERIODS.table)
+
+
 def rebuild_fact_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the policy fact as it stood ten nights ago, from the change feed alone."""
     tables, warehouse = workspace(spark, sf_dir)

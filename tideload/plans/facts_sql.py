@@ -109,3 +109,32 @@ FULL JOIN ({_TOTALS} FROM policy_fact GROUP BY ALL) f
   ON s.signed_month IS NOT DISTINCT FROM f.signed_month
  AND s.product_code IS NOT DISTINCT FROM f.product_code
 """
+
+SALES_SUMMARY_LOAD = f"""
+WITH delta AS (
+    SELECT * FROM policies WHERE {changed_since(_MARK)} OR policy_id IN ({REQUESTED_POLICIES})),
+signed AS (
+    SELECT *, 1 AS sign FROM ({merged_policies("policy_fact", "delta")})
+    UNION ALL SELECT *, -1 FROM policy_fact)
+SELECT agent_id, product_code, policy_status, count(*) FILTER (sign = 1) AS policy_count,
+       coalesce(sum(premium) FILTER (sign = 1), 0) AS premium_total,
+       sum(sign)::BIGINT AS count_change,
+       coalesce(sum(if(sign = 1, premium, -premium)), 0) AS premium_change
+FROM signed GROUP BY ALL HAVING policy_count > 0
+"""
+
+POLICY_HISTORY_LOAD = """
+WITH states AS (
+    SELECT policy_id, changed_at AS valid_from, premium, policy_status, agent_id
+    FROM policy_versions WHERE policy_id IS NOT NULL AND changed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY policy_id, changed_at ORDER BY version_id DESC) = 1),
+starts AS (
+    SELECT * FROM states WINDOW life AS (PARTITION BY policy_id ORDER BY valid_from)
+    QUALIFY row_number() OVER life = 1 OR premium IS DISTINCT FROM lag(premium) OVER life
+         OR policy_status IS DISTINCT FROM lag(policy_status) OVER life
+         OR agent_id IS DISTINCT FROM lag(agent_id) OVER life)
+SELECT policy_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY policy_id ORDER BY valid_from) AS valid_to,
+       premium, policy_status, agent_id
+FROM starts
+"""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.insurance import (
     ACTIVITIES_OF_CLAIM,
+    ACTIVITY_MATCH,
     CLAIM_ACTIVITIES,
     CLAIM_SOURCE,
+    CLAIMS,
     COMPLETIONS,
     MART_READINESS,
     POLICY_FACT,
@@ -16,11 +20,13 @@ from tideload.insurance import (
     POLICY_VERSIONS,
 )
 from tideload.plans.workspace import NOW, new_archive, workspace
-from tideload.sources.schemas import AUDIT_LOG, REQUESTS
+from tideload.sources.schemas import AUDIT_LOG, CONTROL, REQUESTS
 from tideload.sources.tables import ParquetTables
-from tideload.streaming import facts, monitoring, staging
+from tideload.streaming import deadlines, facts, monitoring, parents, staging
 from tideload.streaming.sinks import into_archive
 
+FIRST_VERDICT_DAY = date(2025, 8, 27)
+
 
 def stream_changed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each policy and change time that the feed delivered within the overlap, once."""
@@ -36,8 +42,15 @@ def stream_child_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     staging.stage_parents(
         activities, tables, warehouse, CLAIM_SOURCE, ACTIVITIES_OF_CLAIM
     ).awaitTermination()
-    revisions = warehouse.read(staging.parent_staging(CLAIM_SOURCE))
-    return staging.staged_parents(revisions, CLAIM_SOURCE)
+    return warehouse.read(staging.parent_staging(CLAIM_SOURCE))
+
+
+def stream_late_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each activity with its claim's policy, whichever of the two arrived first."""
+    tables, warehouse = workspace(spark, sf_dir)
+    activities, claims = tables.stream(CLAIM_ACTIVITIES), tables.stream(CLAIMS)
+    parents.match_parents(activities, claims, warehouse, ACTIVITY_MATCH).awaitTermination()
+    return warehouse.read(ACTIVITY_MATCH.matches)
 
 
 def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,11 +86,21 @@ def stream_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(monitoring.READINESS_FLAGS)
 
 
+def stream_day_deadlines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The readiness verdict of every known process on every ended day, with or without events."""
+    tables, warehouse = workspace(spark, sf_dir)
+    completions, processes = tables.stream(COMPLETIONS), tables.read(CONTROL).select("process_name")
+    deadlines.judge_days(
+        completions, processes, warehouse, MART_READINESS, FIRST_VERDICT_DAY
+    ).awaitTermination()
+    return warehouse.read(deadlines.DAY_VERDICTS)
+
+
 def stream_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live status of every process: its latest step, last close and failures."""
     tables, warehouse = workspace(spark, sf_dir)
     monitoring.track_processes(tables.stream(AUDIT_LOG), warehouse).awaitTermination()
-    return monitoring.current_status(warehouse.read(monitoring.PROCESS_STATUS)).drop("entries")
+    return warehouse.read(monitoring.PROCESS_STATUS)
 
 
 def stream_archive_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,3 +63,31 @@ SELECT coalesce(strftime(finished_at, '%d-%m-%Y'), 'undated') AS folder_day, cou
        min(finished_at) AS first_finished_at, max(finished_at) AS last_finished_at
 FROM completions GROUP BY ALL
 """
+
+STREAM_LATE_PARENTS = f"""
+SELECT activity_id, a.claim_no, c.claim_no IS NOT NULL AS has_parent, policy_id,
+       CASE WHEN c.claim_no IS NULL THEN 'NO_PARENT'
+            WHEN c.changed_at IS NULL OR a.changed_at IS NULL THEN 'UNDATED'
+            WHEN c.changed_at <= a.changed_at THEN 'PARENT_FIRST'
+            WHEN c.changed_at <= a.changed_at + {OVERLAP} THEN 'WITHIN_OVERLAP'
+            ELSE 'LATE' END AS timing
+FROM claim_activities a LEFT JOIN claims c ON a.claim_no = c.claim_no AND c.claim_no <> ''
+"""
+
+STREAM_DAY_DEADLINES = """
+WITH ended(finish_day) AS (
+    SELECT unnest(range(DATE '2025-08-27', max(finished_at)::DATE, INTERVAL 1 DAY))::DATE
+    FROM completions),
+heard AS (
+    SELECT waiting_process, finished_at::DATE AS finish_day, true AS has_events,
+           max(finished_at) FILTER (finished_process = 'HOURLY_FEED') AS last_required,
+           max(finished_at) FILTER (finished_process = 'CORE_EXPORT') AS last_trigger,
+           max(finished_at) FILTER (finished_process = 'MART_BUILD') AS last_consumer
+    FROM completions GROUP BY ALL)
+SELECT waiting_process, finish_day, has_events IS NULL AS silent, last_required, last_trigger,
+       last_consumer,
+       if(last_required IS NOT NULL AND last_trigger IS NOT NULL
+          AND (last_consumer IS NULL OR last_consumer < last_trigger), 'T', 'N') AS flag
+FROM (SELECT process_name AS waiting_process, finish_day FROM load_control, ended)
+LEFT JOIN heard USING (waiting_process, finish_day)
+"""

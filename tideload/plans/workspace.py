@@ -17,6 +17,7 @@ from tideload.sources.tables import ParquetTables, Table, TableReader
 from tideload.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 9, 16, 2)
+LAST_LOAD = datetime(2025, 9, 13, 2)
 NEXT_MORNING = datetime(2025, 9, 16, 8)
 HISTORY_START = datetime(2021, 11, 1)
 
