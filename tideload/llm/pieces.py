@@ -34,6 +34,13 @@ VERIFIED = ENCODED.append(pa.field("round_trip", pa.bool_()))
 DECODED = pa.schema({"decoded_text": pa.string()})
 
 
+def tokenizer_path(name: str) -> str:
+    """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError(f"give the path of {name}, or name its folder in TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def encode(
     docs: DataFrame, model_file: str | None = None, text: str = "text", verify: bool = False
 ) -> DataFrame:
@@ -162,4 +169,4 @@ def _load(serialised: bytes) -> PieceCodec:
 
 
 def _read_model(model_file: str | None) -> bytes:
-    return Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    return Path(model_file or tokenizer_path(DEFAULT_MODEL)).read_bytes()
