@@ -111,6 +111,28 @@ def map_slices(
     return map_batches(rows, lambda batches: map(function, slices(batches, column)), schema)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """For work that is a file read or write per row: tuples from a task's stream of rows.
+
+    They are sent on in batches whose texts and bytes total about ``SLICE_LENGTH``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        waiting, length = [], 0
+        for result in function(row for batch in batches for row in batch.to_pylist()):
+            waiting.append(result)
+            length += sum(len(value) for value in result if isinstance(value, str | bytes))
+            if length >= SLICE_LENGTH or len(waiting) >= SLICE_ROWS:
+                yield list(zip(*waiting))
+                waiting, length = [], 0
+        if waiting:
+            yield list(zip(*waiting))
+
+    return map_batches(rows, run, schema)
+
+
 def append_computed(
     rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Columns], schema: pa.Schema
 ) -> DataFrame:
