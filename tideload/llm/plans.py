@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideload.llm import classifier, pieces
+from tideload.llm import alignment, classifier, pieces, warc_reader, whitening
 from tideload.llm.embeddings import near_duplicates
 from tideload.llm.jaccard import JaccardJoin
 from tideload.llm.language_model import score_texts
 from tideload.llm.line_rules import clean_lines
 from tideload.llm.mixing import in_turn, mix_sources
 from tideload.llm.substrings import remove_repeats
+from tideload.llm.warc_writer import write_packages
 from tideload.llm.words import with_word_count
 from tideload.operators.joins import store
+from tideload.session import scratch_folder, together
 
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
 GOOD_FROM = 0.3
+GRID_STEPS = 256
+COMPONENTS = 4
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", pieces.DEFAULT_MODEL)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,6 +82,89 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the four leading principal components, one row for each component.
+
+    Vectors are first rounded down to a grid, and the components are fitted to each distinct grid
+    point once. ``deviation`` is ``n`` squared times a vector's squared distance from their mean, as
+    an exact integer; null if a bigint cannot hold it. Null vectors, and those with a null or
+    non-finite entry, are dropped. One of another length than most has null figures of its own.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    finite = read_table(spark, folder, "embeddings").where(F.forall(entries, lambda c: c * 0 == 0))
+    on_grid = finite.select("vec_id", F.transform(entries, lambda c: F.floor(GRID_STEPS * c)))
+    on_grid = on_grid.toDF("vec_id", "x")
+    distinct = store(on_grid.select("x").distinct(), dimension=whitening.commonest_length("x"))
+    dimension = distinct.metrics["dimension"] or 1
+    points = distinct.rows.where(F.array_size("x") == dimension)
+
+    by_entry = points.select(F.posexplode("x")).groupBy("pos")
+    model, sums = together(
+        spark,
+        lambda: whitening.fit(points, COMPONENTS, "x", dimension),
+        by_entry.agg(F.sum(F.col("col").cast("decimal(38,0)"))).collect,
+    )
+    deviation = _exact_deviation("x", model.count, [int(total) for _, total in sorted(sums)])
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    whitened = model.transform(on_grid.withColumn("deviation", deviation), "x")
+    return whitened.select("*", F.posexplode(explained).alias("rank", "explained")).select(
+        "vec_id",
+        (F.col("rank") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.get("whitened", "rank").alias("whitened"),
+        "explained",
+        F.lit(model.identity_error(points, "x")).alias("identity_error"),
+    )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers align, and how usual its links are."""
+    counts = ["n_a", "n_b", "n_groups"]
+    paths = map(pieces.tokenizer_path, ALIGNED_TOKENIZERS)
+    aligned = alignment.align(_texts(spark, folder), *paths, outputs=[*counts, "links", "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    linked = store(aligned.select("doc_id", *counts, "links", digest.alias("groups_sha256"))).rows
+    scored = alignment.score_links(linked, alignment.count_links(linked))
+    return scored.select("doc_id", *counts, *alignment.LINK_SCORES.names, "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record and full payload, as read back from the packages it was archived in."""
+    packages = write_packages(read_table(spark, folder, "pages"), scratch_folder(spark, "archives"))
+    records = warc_reader.read_records(warc_reader.read_index(packages))
+    page_id = warc_reader.header("WARC-Page-ID").cast("bigint")
+    measured = records.select(
+        page_id.alias("page_id"),
+        page_id.alias("response_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    of_response = "payload_bytes", "payload_digest", "response_id"
+    return warc_reader.resolve_revisits(store(measured).rows, *of_response).selectExpr(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', response_id, NULL) AS refers_to",
+    )
+
+
+def _exact_deviation(vector: str, count: int, sums: list[int]) -> Column:
+    """The sum of ``(count * entry - sum) ** 2``, in steps that overflow only if the result does."""
+    means = json.dumps([divmod(total, count) for total in sums])
+
+    def term(entry: Column, mean: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(entry, mean[0]), F.lit(count)), mean[1])
+
+    terms = F.zip_with(vector, F.from_json(F.lit(means), "array<array<bigint>>"), term)
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(terms, zero, lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
