@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows_of, values_of
-from tests.helpers import MemoryTables, at, fill
+from tests.helpers import MemoryTables, at, configured, fill
 from tests.odd_tables import CLAIM_NUMBERS, IDS, MONEY, TIMES
 from tideload.functions.keys import key_kind
 from tideload.functions.times import TimeWindow
@@ -37,6 +37,7 @@ from tideload.sources.tables import Clustering, Table
 FILE_ROWS = 100
 TABLE = replace(POLICY_FACT.table, clustering=Clustering("policy_id", max_rows=2 * FILE_ROWS))
 FACT = replace(POLICY_FACT, table=TABLE)
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ODD_KEYS = {
     "bigint": IDS,
     "string": [*CLAIM_NUMBERS, "～", "🚗"],
@@ -78,6 +79,13 @@ def test_a_merge_rewrites_only_files_with_a_matched_key(warehouse, merge):
     assert values_of(warehouse.read(TABLE).where("premium = 10"), "policy_id") == [0, 399, 400, 950]
 
 
+def test_a_large_file_stays_one_file_when_it_alone_is_merged(spark, warehouse, merge):
+    merge(range(300))
+    with configured(spark, {"spark.sql.maxSinglePartitionBytes": "1"} | NO_COALESCING):
+        merge([150])
+    assert sorted(files_of(warehouse).values()) == [(low, low + 99, 100) for low in (0, 100, 200)]
+
+
 def test_new_keys_get_files_of_their_own_and_take_small_neighbours_along(warehouse, merge):
     merge([*range(100), *range(1000, 1100)])
     history = files_of(warehouse)

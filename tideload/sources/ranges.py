@@ -60,7 +60,10 @@ class KeyRanges:
         if not self.bounds_folders:
             return self.bounds.to_arrow([])
         stored = self.bounds.read(self.spark, self.bounds_folders)
-        return _ascending(stored.toArrow(), "low", "high")
+        files = _ascending(stored.toArrow(), "low", "high")
+        if pc.any(pc.greater(files["high"][:-1], files["low"][1:])).as_py():
+            raise ValueError(f"the files of {self.table.name} overlap; rewrite it to sort them")
+        return files
 
     def rows_near(self, keys: DataFrame) -> DataFrame:
         """The rows of the files that can hold any of the ``keys``."""
@@ -95,8 +98,7 @@ class KeyRanges:
         if round(count / file_rows) > 1:
             rows = stored.select(arriving.columns).union(arriving)
             cuts = self._with_even_cuts(cuts, rows, count, file_rows)
-        points = SortedPoints.of(self.spark, cuts, f"key {self.key_type}, tie bigint")
-        return Rewrite(self, stored, points, self._take(kept))
+        return Rewrite(self, stored, cuts, self._take(kept))
 
     def place(self) -> Column:
         """Where a row stands in the table: by its key, and among equal keys by a hash."""
@@ -105,9 +107,12 @@ class KeyRanges:
         return F.expr(f"struct(CAST(`{self.key}` AS {self.key_type}) AS key, {tie} AS tie)")
 
     def _locate(self, keys: DataFrame) -> list[range]:
-        """The distinct spans of files whose range holds a key; an empty one where none does."""
-        if not self.files.num_rows:
-            return []
+        """The distinct spans of files whose range holds a key; an empty one where none does.
+
+        A lone file is taken without looking, since opening it costs no more than that would.
+        """
+        if self.files.num_rows < 2:
+            return [range(self.files.num_rows)]
         # A key sorts after an equal low bound, and before an equal high one.
         sought = F.expr(f"struct(try_cast(`{self.key}` AS {self.key_type}) AS key, 0L AS side)")
         edges = {
@@ -153,13 +158,21 @@ class Rewrite:
 
     ranges: KeyRanges
     stored: DataFrame
-    cuts: SortedPoints
+    cuts: pa.Table
     kept: pa.Table
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``FILE``, in one task for each."""
-        numbered = self.cuts.count_up_to(rows, self.ranges.place(), FILE)
-        return numbered.repartitionById(self.cuts.size + 1, FILE)
+        if not self.cuts.num_rows:
+            return rows.coalesce(1).selectExpr("*", f"0 AS {FILE}")
+        numbered = self._points.count_up_to(rows, self.ranges.place(), FILE)
+        return numbered.repartitionById(self.cuts.num_rows + 1, FILE)
+
+    def in_order(self, dealt: DataFrame) -> DataFrame:
+        """Dealt rows, or a join of them on ``FILE``, as they are to be written."""
+        # Spark keeps a join in the tasks that its sides were dealt to, unless that is only one.
+        dealt = dealt if self.cuts.num_rows else dealt.coalesce(1)
+        return dealt.sortWithinPartitions(self.ranges.key)
 
     def write_bounds(self, written: Sequence[str], path: str) -> str:
         """Store the bounds of the kept files and those in the ``written`` folders; return where."""
@@ -177,6 +190,11 @@ class Rewrite:
         bounds.coalesce(1).write.parquet(path + BOUNDS_SUFFIX)
         return path + BOUNDS_SUFFIX
 
+    @cached_property
+    def _points(self) -> SortedPoints:
+        fields = f"key {self.ranges.key_type}, tie bigint"
+        return SortedPoints.of(self.ranges.spark, self.cuts, fields)
+
 
 def _bounds_and_loose(folders: Sequence[str]) -> tuple[list[str], list[str]]:
     bounds = [folder for folder in folders if folder.endswith(BOUNDS_SUFFIX)]

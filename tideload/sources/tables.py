@@ -17,7 +17,7 @@ from tideload.functions.times import TimeWindow
 from tideload.session import parallelism
 from tideload.sources.files import Folder
 
-SMALLEST_FILE_ROWS = 1 << 13
+SMALLEST_FILE_ROWS = 1 << 15
 
 
 @dataclass(frozen=True)

@@ -105,7 +105,7 @@ class Snapshot:
 
     def draft_files(self, rewrite: Rewrite, dealt: DataFrame, **metrics: Column) -> Draft:
         """Write rows, as ``rewrite`` dealt them, in place of the files that it has read."""
-        draft = self._draft(dealt.sortWithinPartitions(self.table.clustering.key), metrics)
+        draft = self._draft(rewrite.in_order(dealt), metrics)
         bounds = rewrite.write_bounds(draft.added, self.warehouse.new_folder(self.table))
         return replace(draft, added=(bounds,))
 
