@@ -70,5 +70,13 @@ def test_odd_vectors_and_ids(spark):
     assert {key: row[1:] for key, row in found.items()} == expected
 
 
+def test_a_cosine_of_exactly_the_threshold_links_also_in_very_long_vectors(spark):
+    # Both have length 10, and their product is 90.
+    one, other, zeros = [10.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [0.0] * 20_000
+    rows = enumerate([one, other, zeros + one, zeros + other, [*one, 0.0], [*other, 1e-6]])
+    found = by_id(near_duplicates(table(spark, COLUMNS, rows), recall=1 - 1e-6), "vec_id")
+    assert [found[key].component_id for key in range(6)] == [0, 0, 2, 2, 4, 5]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicates(table(spark, COLUMNS, [])).collect() == []

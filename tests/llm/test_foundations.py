@@ -13,7 +13,7 @@ from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, components_of, documents, table, words_of
 from tideload.llm import exchange
 from tideload.llm.components import connected_components
-from tideload.llm.rows import one_per_id
+from tideload.llm.rows import identified, one_per_id
 from tideload.llm.words import Words, with_word_count
 from tideload.operators.joins import store
 
@@ -43,6 +43,14 @@ def test_the_same_row_of_a_repeated_id_stays_in_any_order(spark):
     assert rows_of(one_per_id(documents(spark, rows[::-1]), "doc_id")) == kept
 
 
+def test_ids_that_are_not_integers_are_refused_before_any_job(spark):
+    docs = spark.sql("SELECT 'urn:a' AS name, 1.5 AS share, 7BD AS number")
+    assert rows_of(identified(docs, "number")) == {(7,): 1}
+    for column in ("name", "share"):
+        with pytest.raises(TypeError, match=f"xxhash64\\({column}\\)"):
+            identified(docs, column)
+
+
 @pytest.mark.parametrize("entries", [0, 10**6, 10**9, 10**11, 3 * 10**13])
 def test_groups_and_fan_out_stay_bounded_at_any_size(spark, entries):
     reached = 0

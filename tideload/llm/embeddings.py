@@ -63,8 +63,10 @@ def near_duplicates(
     A tight group of any size costs one cosine per member, and one with each outsider close to it.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
-    nothing, nor do vectors of different lengths link. Of rows that share an id one stands for all,
-    and rows without an id are left out. Other columns play no part. No rows give no rows.
+    nothing, nor do vectors of different lengths link. Very long vectors are compared whole, at a
+    few kilobytes of hyperplanes per dimension. Ids must be integers. Of rows that share one, one
+    stands for all, and rows without an id are left out. Other columns play no part. No rows give no
+    rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

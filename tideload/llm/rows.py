@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tideload.operators.joins import store
 
@@ -48,10 +49,19 @@ def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     return extend(rows, {"id": F.col(id_column)}, thin)
 
 
+def integer_id(rows: DataFrame, id_column: str) -> Column:
+    """The id as a bigint called ``id``. One of any type but an integer is refused at once."""
+    kind = rows.select(id_column).schema[0].dataType
+    if not isinstance(kind, IntegralType) and getattr(kind, "scale", None) != 0:
+        advice = f"derive one first, for example as xxhash64({id_column})"
+        raise TypeError(f"{id_column} is {kind.simpleString()}, but ids must be integers; {advice}")
+    return F.col(id_column).cast("bigint").alias("id")
+
+
 def identified(rows: DataFrame, id_column: str, **columns: Column) -> DataFrame:
-    """The rows that have an id, as a bigint ``id`` followed by the given columns."""
+    """The rows that have an id, as an :func:`integer_id` followed by the given columns."""
     named = (column.alias(name) for name, column in columns.items())
-    return rows.select(F.col(id_column).cast("bigint").alias("id"), *named).dropna(subset="id")
+    return rows.select(integer_id(rows, id_column), *named).dropna(subset="id")
 
 
 def readable(text: Column) -> Column:

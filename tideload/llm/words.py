@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideload.llm.arrays import mix, number_distinct, ranks_within, span_hashes
-from tideload.llm.batches import with_computed
+from tideload.llm.rows import extend
 
 # A word is a longest run of any other characters.
 BLANKS = " \t\n\v\f\r"
@@ -93,5 +93,5 @@ class Words:
 
 def with_word_count(docs: DataFrame, name: str = "n_words", text: str = "text") -> DataFrame:
     """Append the number of words in each text; a null text has none."""
-    schema = pa.schema({name: pa.int64()})
-    return with_computed(docs, F.col(text).cast("string"), lambda t: [Words(t).counts], schema)
+    count = F.zeroifnull(F.regexp_count(F.col(text).cast("string"), F.lit(f"[^{BLANKS}]+")))
+    return extend(docs, {name: count.cast("bigint")}, lambda counted: counted, [name])
