@@ -88,6 +88,14 @@ def test_repeated_and_null_ids_all_count(spark):
     assert scored == {(1, False, 2, 2, 7): 2, (None, False, 3, 3, 7): 1, (None, True, 2, 1, 7): 1}
 
 
+def test_equal_rows_without_an_id_fill_as_many_blocks_as_any_others(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 100)
+    rows = spark.range(499, numPartitions=1).selectExpr("bigint(NULL) id", "'a b c' AS text")
+    blocks = language_model._into_blocks(rows).toArrow()
+    assert len(blocks["block"].unique()) == len(blocks) == 20
+    assert max(len(language_model._unpacked(blocks[n:])) for n in range(20)) == 25
+
+
 def test_without_training_rows_or_any_rows(spark):
     (row,) = score_texts(documents(spark, [(1, "a b")]), F.lit(True)).collect()
     assert row[1:] == (True, 3, 0, 0, 0.0, 0.0, 1.0)

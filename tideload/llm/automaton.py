@@ -31,12 +31,12 @@ class Ngrams(NamedTuple):
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Additive smoothing of tokens, and Witten-Bell interpolation of longer n-grams:
+    """Additive smoothing of tokens, and for longer n-grams a Dirichlet prior from shorter ones:
 
         P(w | h) = (c(h w) + m(h) P(w | shorter h)) / (c(h) + m(h))
 
-    The mass ``m(h)`` stands for the number of different tokens after ``h``. It is estimated by
-    Heaps' law, as ``novelty * c(h) ** growth``, so that plain counts are all the model needs.
+    The prior's mass ``m(h)`` is ``novelty * c(h) ** growth``. It grows more slowly than the count,
+    so a history is trusted more the more often it was seen, and plain counts are all it needs.
     """
 
     pseudocount: float = 0.5

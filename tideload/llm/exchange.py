@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tideload.llm.arrays import gathered, number_distinct, run_bounds, run_starts
 from tideload.llm.batches import prepare_workers, slices
@@ -40,6 +42,9 @@ ADDRESS = ("channel", "prefix", "team")
 PIECES = pa.schema({name: pa.int64() for name in (*ADDRESS, "sender")} | {"piece": pa.binary()})
 PIECE_ROWS = from_arrow_schema(PIECES)
 
+# For a channel's keys in their order: whether any other block holds each, and their count of it.
+Elsewhere = Callable[[int], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Hop:
@@ -120,43 +125,48 @@ def find_repeats(
 
 def with_corpus_counts(
     rows: DataFrame,
-    tally: Callable[[pa.Table], Iterator[np.ndarray]],
-    finish: Callable[[pa.Table, Callable[[int], np.ndarray]], pa.Table],
+    rounds: Sequence[Callable[[pa.Table, Elsewhere], Iterator[tuple[int, np.ndarray]]]],
+    finish: Callable[[pa.Table, Elsewhere], pa.Table],
     schema: pa.Schema,
     expected: int,
 ) -> DataFrame:
-    """Let each ``block`` of rows learn how often all blocks together hold each of its keys.
+    """Let each ``block`` of rows learn how often all other blocks hold each of its keys.
 
-    ``tally`` yields, per channel, a block's ascending distinct keys above its own counts of them.
-    ``finish`` gets the block again, in any order of rows, with a function from a channel to the
-    totals of those keys. ``expected`` is roughly the number of entries in the largest channel.
+    In each of the ``rounds``, a block yields channel numbers, each with its ascending distinct keys
+    above its own counts of them. Later rounds and ``finish`` get the block again, with the answers
+    so far. ``expected`` is roughly the number of entries in the largest channel.
     """
     hops = _plan_hops(rows.sparkSession, expected)
 
-    def ask(block: pa.Table) -> pa.Table:
-        sender = block["block"][0].as_py()
-        dealt = (hops[0].deal(own, channel, sender) for channel, own in enumerate(tally(block)))
-        return _to_pieces([row for channel in dealt for row in channel])
+    def visit(work: Callable[[pa.Table, Elsewhere], pa.Table], result: StructType) -> DataFrame:
+        if answers is None:
+            return blocks.applyInArrow(lambda block: work(block, _of(PIECES.empty_table())), result)
+        both = blocks.cogroup(answers.groupBy("sender"))
+        return both.applyInArrow(lambda block, received: work(block, _of(received)), result)
 
-    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(block, lambda channel: _totals(answers, channel))
+    def ask(tallies: Callable, block: pa.Table, elsewhere: Elsewhere) -> pa.Table:
+        sender, pieces = block["block"][0].as_py(), []
+        for channel, own in tallies(block, elsewhere):
+            pieces += hops[0].deal(np.vstack([own, np.ones_like(own[0])]), channel, sender)
+        return _to_pieces(pieces)
 
     prepare_workers(rows.sparkSession)
-    blocks = rows.groupBy("block")
-    answers = _answer(blocks.applyInArrow(ask, PIECE_ROWS).groupBy(*ADDRESS), hops)
-    both = blocks.cogroup(answers.groupBy("sender"))
-    return both.applyInArrow(receive, from_arrow_schema(schema))
+    blocks, answers = rows.groupBy("block"), None
+    for tallies in rounds:
+        more = _answer(visit(partial(ask, tallies), PIECE_ROWS).groupBy(*ADDRESS), hops)
+        answers = more if answers is None else answers.union(more)
+    return visit(finish, from_arrow_schema(schema))
 
 
 def _answer(groups: GroupedData, hops: Sequence[Hop]) -> DataFrame:
-    """The grouped pieces, each with its keys' totals in place of its keys and counts."""
+    """The grouped pieces, each with what is ``Elsewhere`` in place of its tally."""
     hop, *later = hops
     if not later:
         return groups.applyInArrow(lambda group: _reply(group, None), PIECE_ROWS)
 
     def ask_on(group: pa.Table) -> pa.Table:
         channel, _, team = _address(group)
-        summed, _ = _add_up(_unpack_entries(group, 2))
+        summed, _ = _add_up(_unpack_entries(group, 3))
         return _to_pieces(later[0].deal(summed, channel, team))
 
     answers = _answer(groups.applyInArrow(ask_on, PIECE_ROWS).groupBy(*ADDRESS), later)
@@ -166,27 +176,39 @@ def _answer(groups: GroupedData, hops: Sequence[Hop]) -> DataFrame:
 
 
 def _reply(group: pa.Table, answers: pa.Table | None) -> pa.Table:
-    (_, totals), positions = _add_up(_unpack_entries(group, 2))
+    tallies = _unpack_entries(group, 3)
+    (_, totals, holders), positions = _add_up(tallies)
     if answers is not None:
-        totals = _totals(answers, _address(group)[0])
-    replies = pa.array([_pack(totals[asked][None]) for asked in positions], pa.binary())
+        is_shared, counts = _of(answers)(_address(group)[0])
+        totals, holders = totals + counts, holders + is_shared
+
+    def reply(tally: np.ndarray, asked: np.ndarray) -> bytes:
+        # Most keys are nowhere else, and their zeros take hardly any room.
+        return _pack((totals[asked] - tally[1] + (holders[asked] > tally[2]))[None])
+
+    replies = pa.array(list(map(reply, tallies, positions)), pa.binary())
     return group.drop_columns("piece").append_column("piece", replies)
 
 
 def _add_up(tallies: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sum of several tallies, and where in it the keys of each are."""
-    keys, counts = np.hstack(tallies)
+    """The sum of tallies of keys, counts and holders, and where in it each one's keys are."""
+    keys, *values = np.hstack(tallies)
     distinct, numbers = number_distinct(keys)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, numbers, counts)
+    sums = np.zeros((len(values), len(distinct)), np.int64)
+    for total, terms in zip(sums, values):
+        np.add.at(total, numbers, terms)
     ends = np.cumsum([tally.shape[1] for tally in tallies])
-    return np.stack([distinct, totals]), np.split(numbers, ends[:-1])
+    return np.vstack([distinct, sums]), np.split(numbers, ends[:-1])
+
 
+def _of(answers: pa.Table) -> Elsewhere:
+    def elsewhere(channel: int) -> tuple[np.ndarray, np.ndarray]:
+        pieces = answers.filter(pc.equal(answers["channel"], channel)).sort_by("prefix")["piece"]
+        replies = (_unpack(piece, 1)[0] for piece in pieces.to_pylist())
+        joined = np.concatenate([np.empty(0, np.int64), *replies])
+        return joined > 0, np.maximum(joined - 1, 0)
 
-def _totals(answers: pa.Table, channel: int) -> np.ndarray:
-    pieces = answers.filter(pc.equal(answers["channel"], channel)).sort_by("prefix")["piece"]
-    totals = (_unpack(piece, 1)[0] for piece in pieces.to_pylist())
-    return np.concatenate([np.empty(0, np.int64), *totals])
+    return elsewhere
 
 
 def _sift(entries: np.ndarray, with_first: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +238,8 @@ def _address(group: pa.Table) -> list[int]:
 
 
 def _to_pieces(rows: list[tuple]) -> pa.Table:
-    return pa.table([list(column) for column in zip(*rows)], schema=PIECES)
+    columns = [list(column) for column in zip(*rows)]
+    return pa.table(columns, schema=PIECES) if rows else PIECES.empty_table()
 
 
 def _pack_entries(entries: np.ndarray) -> bytes:

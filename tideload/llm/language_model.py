@@ -1,33 +1,37 @@
 """Scoring texts under an n-gram model of the whole corpus, which no machine has to hold.
 
-Documents are dealt into blocks. Each block adds its n-grams to the corpus-wide counts and gets
+Documents are packed into blocks. Each block adds its n-grams to the corpus-wide counts and gets
 back the totals of just those n-grams. From them it builds the part of the backoff automaton that
 its texts can reach, and runs the texts through it. Nothing is pruned, collected or broadcast.
+
+Tokens and bigrams are counted first. A longer n-gram with a bigram that no other block holds can be
+nowhere else either, so only the rest are sent out. All are known by whole 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideload.llm.arrays import GOLDEN, gathered, mix, number_distinct, run_starts
+from tideload.llm.arrays import GOLDEN, gathered, mix, number_distinct, run_bounds, run_starts
 from tideload.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from tideload.llm.batches import Columns, map_batches, slices
-from tideload.llm.exchange import portions, with_corpus_counts
+from tideload.llm.exchange import Elsewhere, portions, with_corpus_counts
+from tideload.llm.rows import integer_id
 from tideload.llm.words import Words
 from tideload.session import parallelism
 
 BLOCK_TOKENS = 1 << 20
 FINEST_SPLIT = 8
 VOCABULARY_RUN = 1 << 22
-# Longer n-grams are told apart by so many bits more than it takes to number all tokens. At any
-# size, at most one in a million of them then picks up the count of another. Tokens keep all 64.
-SPARE_BITS = 20
-MIN_BITS = 48
 START, END = mix(np.array([-1, -2]))
 
 SCORES = pa.schema(
@@ -61,28 +65,31 @@ def score_texts(
 
     A null or empty text is just the end token, and texts of any length are scored whole. A row for
     which ``held_out`` is null is held out. Every row counts and is scored, also with a repeated or
-    null id. Without training rows all scores are 0. Other columns play no part, and no rows give
-    no rows.
+    null id; ids must be integers. Without training rows all scores are 0. Other columns play no
+    part, and no rows give no rows.
     """
     if order < 1:
         raise ValueError("order must be positive")
     rows = docs.select(
-        F.col(id_column).cast("bigint").alias("id"),
+        integer_id(docs, id_column),
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
         F.col(text).cast("string").alias("text"),
     )
     all_tokens, train_tokens, vocabulary = _measure(rows)
     whole = train_tokens + smoothing.pseudocount * (vocabulary + 1)
-    bits = min(max(all_tokens.bit_length() + SPARE_BITS, MIN_BITS), 64)
 
-    def tally(block: pa.Table) -> Iterator[np.ndarray]:
-        stream = _Stream(block)
-        for keys, numbers, positions in stream.ngrams(order, bits):
-            yield np.stack([keys, np.bincount(numbers[stream.trains[positions]], None, len(keys))])
+    def tally_short(block: pa.Table, elsewhere: Elsewhere) -> Iterator[tuple[int, np.ndarray]]:
+        by_length = _Stream(_unpacked(block)).ngrams(min(order, 2), elsewhere)
+        return enumerate(ngrams.sent() for ngrams in by_length)
+
+    def tally_long(block: pa.Table, elsewhere: Elsewhere) -> Iterator[tuple[int, np.ndarray]]:
+        by_length = islice(_Stream(_unpacked(block)).ngrams(order, elsewhere), 2, None)
+        return enumerate((ngrams.sent() for ngrams in by_length), start=2)
 
-    def finish(block: pa.Table, totals: Callable[[int], np.ndarray]) -> pa.Table:
-        stream, counts = _Stream(block), totals(0)
-        tokens, longer = stream.linked_ngrams(order, bits, totals)
+    def finish(packed: pa.Table, elsewhere: Elsewhere) -> pa.Table:
+        block = _unpacked(packed)
+        stream, block = _Stream(block), block.drop_columns("text")
+        tokens, counts, longer = stream.linked_ngrams(order, elsewhere)
         probabilities = (counts + smoothing.pseudocount) / whole
         # The start of a text is given, not predicted.
         probabilities[tokens[0]] = 1.0
@@ -102,11 +109,31 @@ def score_texts(
         return pa.table(columns, schema=SCORES)
 
     blocks = portions(all_tokens, BLOCK_TOKENS, parallelism(docs.sparkSession), FINEST_SPLIT)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    scores = with_corpus_counts(dealt, tally, finish, SCORES, all_tokens)
+    packed = _into_blocks(rows.coalesce(blocks))
+    rounds = [tally_short, tally_long] if order > 2 else [tally_short]
+    scores = with_corpus_counts(packed, rounds, finish, SCORES, all_tokens)
     return scores.withColumnRenamed("id", id_column)
 
 
+class _Tally(NamedTuple):
+    """A block's distinct n-grams of one length, with their training ``counts`` in it and whether
+    each ``travels``; and of every occurrence, its n-gram's number and the position of its end."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    travels: np.ndarray
+    numbers: np.ndarray
+    positions: np.ndarray
+
+    def sent(self) -> np.ndarray:
+        return np.stack([self.keys[self.travels], self.counts[self.travels]])
+
+    def totals(self, in_other_blocks: np.ndarray) -> np.ndarray:
+        totals = self.counts.copy()
+        totals[self.travels] += in_other_blocks
+        return totals
+
+
 class _Stream:
     """Some texts as one sequence of token hashes, with ``START`` and ``END`` around each."""
 
@@ -125,29 +152,67 @@ class _Stream:
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
 
-    def ngrams(self, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per length: the distinct keys, each n-gram's number among them, and where it ends."""
+    def ngrams(self, order: int, elsewhere: Elsewhere) -> Iterator[_Tally]:
+        """The tally of each length up to ``order``. Beyond two, it needs the bigrams' answers."""
         keys, positions = self.hashes, np.arange(len(self.hashes), dtype=np.int32)
-        yield *number_distinct(keys.view(np.int64)), positions
-        for _ in range(1, order):
+        may_recur = ends_shared_bigram = np.ones(len(keys), bool)
+        for length in range(1, order + 1):
+            distinct, numbers = number_distinct(keys.view(np.int64))
+            counts = np.bincount(numbers[self.trains[positions]], minlength=len(distinct))
+            travels = np.empty(len(distinct), bool)
+            travels[numbers] = may_recur
+            yield _Tally(distinct, counts, travels, numbers, positions)
+            if length == order:
+                return
+            if length == 2:
+                may_recur = ends_shared_bigram[positions] = elsewhere(1)[0][numbers]
             goes_on = self.hashes[positions] != END
             positions = positions[goes_on] + 1
             keys = mix(keys[goes_on] * GOLDEN + self.hashes[positions])
-            yield *number_distinct(keys.view(np.int64) & (-1 << (64 - bits))), positions
+            may_recur = may_recur[goes_on] & ends_shared_bigram[positions]
 
     def linked_ngrams(
-        self, order: int, bits: int, totals: Callable[[int], np.ndarray]
-    ) -> tuple[np.ndarray, list[Ngrams]]:
-        """The stream as numbered tokens, and its longer n-grams with their corpus counts."""
-        by_length = self.ngrams(order, bits)
-        _, tokens, _ = next(by_length)
-        shorter, longer = tokens.copy(), []
-        for channel, (keys, numbers, positions) in enumerate(by_length, start=1):
-            ends = np.empty(len(keys), np.int32)
-            ends[numbers] = positions
-            longer.append(Ngrams(totals(channel), tokens[ends], shorter[ends - 1], shorter[ends]))
-            shorter[positions] = numbers
-        return tokens, longer
+        self, order: int, elsewhere: Elsewhere
+    ) -> tuple[np.ndarray, np.ndarray, list[Ngrams]]:
+        """The stream as numbered tokens, their corpus counts, and longer n-grams with theirs."""
+        by_length = self.ngrams(order, elsewhere)
+        single = next(by_length)
+        tokens, shorter, longer = single.numbers, single.numbers.copy(), []
+        for channel, tally in enumerate(by_length, start=1):
+            ends, totals = np.empty(len(tally.keys), np.int32), tally.totals(elsewhere(channel)[1])
+            ends[tally.numbers] = tally.positions
+            longer.append(Ngrams(totals, tokens[ends], shorter[ends - 1], shorter[ends]))
+            shorter[tally.positions] = tally.numbers
+        return tokens, single.totals(elsewhere(0)[1]), longer
+
+
+def _into_blocks(rows: DataFrame) -> DataFrame:
+    """Each task's rows as compressed blocks of about ``BLOCK_TOKENS``, however alike they are."""
+    size = BLOCK_TOKENS
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        tokens = np.zeros(1, np.int64)
+        for batch in slices(batches, "text"):
+            tokens = tokens[-1] + np.cumsum(Words(batch["text"]).counts + 1)
+            for start, end in pairwise(run_bounds(tokens // size)):
+                yield tokens[start] // size, batch[start:end]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for number, parts in groupby(numbered(batches), key=itemgetter(0)):
+            block, sink = pa.concat_batches([part for _, part in parts]), pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+                writer.write(block)
+            name = mix(np.array([TaskContext.get().partitionId() << 32 | number]))
+            yield name.view(np.int64), [sink.getvalue().to_pybytes()]
+
+    # With its rows in a fixed order, a task that runs again makes the same blocks.
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    return map_batches(ordered, pack, pa.schema({"block": pa.int64(), "rows": pa.binary()}))
+
+
+def _unpacked(block: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
 
 
 def _measure(rows: DataFrame) -> tuple[int, int, int]:
