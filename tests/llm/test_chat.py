@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, table
 from tideload.llm.chat import PART_FIELDS, audit_formatted, format_conversations
-from tideload.llm.chat_template import Flattener, Template, escape, read_turns, unescape
+from tideload.llm.chat_template import (
+    PLACEHOLDER,
+    Flattener,
+    Template,
+    escape,
+    read_turns,
+    unescape,
+)
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 PARTS = "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in PART_FIELDS.items()) + ">>"
@@ -93,5 +100,24 @@ def test_odd_and_very_long_conversations_read_back_whole(spark):
     assert {key: row[1:5] for key, row in found.items()} == expected
 
 
+def test_segments_join_to_the_same_text_wherever_they_are_cut(spark):
+    def parts(number: int) -> list[dict]:
+        said = {"text": "same opening " * (number % 2 * 30) + str(number % 40)}
+        return [said, *[{"type": "image", "uri": f"{number % 50}.png"}] * (number % 3)]
+
+    rows = [(1, n // 70, ("user", "assistant")[n % 4 < 1], parts(n)) for n in range(210)]
+    turns = table(spark, f"conv_id int, turn int, role string, parts {PARTS}", rows)
+
+    def joined(**limit: int) -> tuple[int, str, list[str]]:
+        segments = format_conversations(turns, "parts", **limit).orderBy("segment").collect()
+        uris = [attachment.uri for row in segments for attachment in row.attachments]
+        return len(segments), "".join(row.formatted for row in segments), uris
+
+    whole, by_turns, by_bytes = joined(), joined(segment_turns=16), joined(segment_bytes=2000)
+    assert (whole[0], by_turns[0], by_bytes[0]) == (1, 14, 22)
+    assert whole[1:] == by_turns[1:] == by_bytes[1:]
+    assert PLACEHOLDER.findall(whole[1]) == [f"<|image_{n}|>" for n in range(1, 211)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert audit_formatted(format_conversations(table(spark, TURNS, []))).collect() == []

@@ -25,6 +25,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+OPENING_LENGTH = 256
 SPAN = {"start": pa.int64(), "end": pa.int64()}
 ATTACHMENT = {"type": pa.string(), "uri": pa.string()} | SPAN | {"tokens": pa.int64()}
 FORMATTED = pa.struct(
@@ -52,16 +53,20 @@ def format_conversations(
     content: str = "text",
     template: Template = Template(),
     segment_turns: int = 4096,
+    segment_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Flatten rows of ``conv_id``, ``turn``, ``role`` and ``content`` into marked texts.
 
     The content is a plain text or a list of parts with any of the ``PART_FIELDS``, whose ``type``
-    is text, image, audio or document. A conversation gives one row for each ``segment`` of up to
-    ``segment_turns``, so one of any length is spread over tasks. A row has the ``formatted`` text,
-    ``n_turns``, the ``loss_spans`` to learn from, and the ``attachments``: each placeholder's type,
-    reference, span and expanded tokens. Spans are half-open ranges of code points.
+    is text, image, audio or document. A row has the ``formatted`` text, ``n_turns``, the
+    ``loss_spans`` to learn from, and the ``attachments``: each placeholder's type, reference, span
+    and expanded tokens. Spans are half-open ranges of code points.
 
-    Turns are ordered by ``turn``, null last, and ties within a segment by role and content;
+    A conversation gives one row for each ``segment`` of at most ``segment_turns``, whose texts
+    before the last total at most ``segment_bytes``. So one of any length is spread over tasks. In
+    their order, the segments join to the same text wherever they were cut.
+
+    Turns are ordered by ``turn``, null last, and ties by role, opening words and then a hash;
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. A null role,
     text or list is empty, a null part is skipped, one without a type is text, and one of an unknown
     type is an attachment called ``other``. An attachment without its measures counts one token.
@@ -70,8 +75,9 @@ def format_conversations(
 
     def flatten(conversations: pa.Array) -> pa.Array:
         def one(conversation: pa.ListScalar) -> dict:
-            flattener = Flattener(template)
-            for turn in conversation.as_py():
+            in_segment = conversation.as_py()
+            flattener = Flattener(template, in_segment[0]["attached"])
+            for turn in in_segment:
                 flattener.visit_turn(turn["role"], turn["parts"])
             return flattener.result()
 
@@ -79,12 +85,20 @@ def format_conversations(
 
     role, parts = readable(F.col("role")).alias("role"), _parts(turns, content).alias("parts")
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, parts)
-    # A hash stands in for the content here, so that cutting a hot conversation handles no texts.
-    order, earlier = ["unnumbered", "turn"], Running("sum", F.lit(1), Reach.BEFORE)
-    rows = rows.withColumn("tie", F.xxhash64("role", "parts"))
-    placed = running(rows, ["conv_id"], [*order, "tie"], position=earlier)
-    segments = placed.groupBy("conv_id", F.expr(f"position DIV {segment_turns} AS segment"))
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "role", "parts")))
+    # Cutting a hot conversation samples its order, which therefore must not hold whole texts.
+    order = ["unnumbered", "turn", "role", "opening", "tie"]
+    rows = rows.selectExpr(
+        "*",
+        f"left(get(parts, 0).text, {OPENING_LENGTH}) AS opening",
+        "xxhash64(to_json(parts)) AS tie",
+        "octet_length(concat_ws('', parts.text, parts.uri)) AS bytes",
+        "array_size(filter(parts.type, type -> type NOT IN ('text', ''))) AS attachments",
+    )
+    sums = {"position": F.lit(1), "filled": F.col("bytes"), "attached": F.col("attachments")}
+    earlier = {name: Running("sum", value, Reach.BEFORE) for name, value in sums.items()}
+    segment = F.expr(f"position DIV {segment_turns} + filled DIV {segment_bytes} AS segment")
+    segments = running(rows, ["conv_id"], order, **earlier).groupBy("conv_id", segment)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "attached", "role", "parts")))
 
     prepare_workers(turns.sparkSession)
     flattened = F.arrow_udf(flatten, from_arrow_type(FORMATTED))("turns")

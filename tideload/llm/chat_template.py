@@ -50,10 +50,13 @@ class Template:
 
 
 class Flattener:
-    """Visits turns and their parts in order, and builds one formatted text from them."""
+    """Visits turns and their parts in order, and builds one formatted text from them.
 
-    def __init__(self, template: Template):
-        self.template = template
+    Placeholders go on from the number of ``earlier_attachments`` in the same conversation.
+    """
+
+    def __init__(self, template: Template, earlier_attachments: int = 0):
+        self.template, self.first_number = template, earlier_attachments + 1
         self.pieces, self.loss_spans, self.attachments = [], [], []
         self.length, self.turns, self.learning, self.pending = 0, 0, False, []
 
@@ -103,7 +106,7 @@ class Flattener:
     def _attach(self, kind: str, part: Part, tokens: int) -> None:
         self._flush()
         start = self.length
-        self._write(f"<|{kind}_{len(self.attachments) + 1}|>")
+        self._write(f"<|{kind}_{self.first_number + len(self.attachments)}|>")
         place = {"start": start, "end": self.length, "tokens": max(tokens, 1)}
         self.attachments.append({"type": kind, "uri": part["uri"]} | place)
 
