@@ -2,13 +2,16 @@
 
 import math
 import random
+from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.corpus import table
-from tideload.llm.mixing import by_name, in_turn, mix_sources, repeat_rows
+from tideload.llm import plans
+from tideload.llm.mixing import BANDS_PER_DOUBLING, by_name, in_turn, mix_sources, repeat_rows
 
 COLUMNS = "doc_id bigint, source string, size bigint"
 # In order of code points, these weigh 5, 2, 1, 5 and 2.
@@ -42,9 +45,31 @@ def test_sources_get_their_targets_through_tilted_rates(docs, mixed):
         assert {(row.source_size, row.target) for row in own} == {(SIZES[source], target)}
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=2e-4)
         taken = sum(row.copies * row.size for row in own)
-        assert abs(taken - target) <= max(row.size for row in own) / 2
-        tilts = [math.log(row.rate) / row.size for row in own if row.size and row.rate < 3]
-        assert tilts == pytest.approx(tilts[:1] * len(tilts))
+        assert taken == target
+        tilted = sorted((row.size, row.rate) for row in own if row.size and row.rate < 3)
+        for _, band in groupby(tilted, lambda each: int(BANDS_PER_DOUBLING * math.log2(each[0]))):
+            tilts = [math.log(rate) / size for size, rate in band]
+            assert tilts == pytest.approx(tilts[:1] * len(tilts))
+
+
+def test_long_and_short_documents_keep_their_shares(mixed):
+    rates = mixed.where("source = 'b'").groupBy(F.col("size") >= 128)
+    shares = rates.agg(F.expr("sum(rate * size) / sum(size)"), F.expr("avg(copies)")).collect()
+    assert [row[1] for row in shares] == pytest.approx([0.6, 0.6], rel=1e-3)
+    assert [row[2] for row in shares] == pytest.approx([0.6, 0.6], abs=0.15)
+
+
+def test_small_sources_come_as_near_as_an_exhaustive_search(spark, data_dir):
+    by_source = defaultdict(list)
+    for row in plans.source_mix(spark, str(data_dir / "sf0.001")).collect():
+        by_source[row.source_size, row.target].append(row)
+    for (_, target), rows in by_source.items():
+        totals = {0}
+        for row in rows:
+            choices = {row.size * rounded(row.rate) for rounded in (math.floor, math.ceil)}
+            totals = {total + choice for total in totals for choice in choices}
+        best = min(abs(total - target) for total in totals)
+        assert abs(sum(row.taken for row in rows) - target) == pytest.approx(best)
 
 
 def test_a_rerun_agrees_in_any_partitioning_and_without_broadcasts(docs, mixed, no_broadcast):

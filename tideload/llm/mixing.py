@@ -1,11 +1,14 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012).
 
-Among all rates of documents that give every source its target of tokens, the mix takes those
-closest in relative entropy to using each document once. They are exponentially tilted,
+Among all rates of documents that meet the token constraints, the mix takes those closest in
+relative entropy to using each document once. They are exponentially tilted,
 
     rate = min(max_copies, exp(tilt * size)),
 
-with one multiplier ``tilt`` per source that minimises the convex dual. Newton's method finds them.
+with one multiplier ``tilt`` per constraint that minimises the convex dual. Newton's method finds
+them. A single constraint per source would meet its target with the longest documents alone, so
+each band of lengths has its own, and keeps its share of the source's tokens.
+
 Every table here, also that of the sources, stays in Spark.
 """
 
@@ -14,16 +17,25 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideload.llm.batches import Columns, append_computed
 from tideload.llm.rows import extend
 from tideload.operators.joins import Measured, lookup, store
 from tideload.operators.ordered import Reach, Running, running
 
-# Newton's method stops when each source is within this share of its target, or within a token.
+BANDS_PER_DOUBLING = 4
+BAND = ["key", "band"]
+# Newton's method stops when each band is within this share of its target, or of a token.
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 100
+# So many draws on either side of a source's cutoff may be reversed to land on its target. The
+# search among them is exhaustive as long as they have no more tokens than it has steps.
+LANDING_REACH = 32
+LANDING_STEPS = 1 << 16
 MIXED = ("source_size", "target", "rate", "copies")
 
 # Adds a ``weight`` to a table with one row per ``source``, which sorts by its column ``key``.
@@ -60,8 +72,9 @@ def mix_sources(
     The ``budget`` of tokens, by default all there are, is shared by weight. A target stops at
     ``max_copies`` times its source's size, and the excess is shared again among the others. A
     document gets the whole part of its rate in copies. Those first in a seeded draw that favours
-    large fractions get one more, until the source is as near its target as that order allows:
-    within half a document. Reruns agree however the rows are partitioned.
+    large fractions get one more, until the source is within half a document of its target. Some of
+    the draws next to that cutoff are then reversed to close the gap, to the token if their sizes
+    allow it. Reruns agree however the rows are partitioned.
 
     A null source is a source of its own, and a null or negative size counts as 0. Such an empty
     document is taken once, unless its source's target is 0. Rows equal in id and size, null ids
@@ -76,18 +89,20 @@ def mix_sources(
     inputs = {
         "key": F.coalesce(F.concat(F.lit("0"), name), F.lit("1")),
         "size": tokens,
+        "band": F.floor(BANDS_PER_DOUBLING * F.log2(F.greatest(tokens, F.lit(0.5)))),
         "luck": (lot + 0.5) / 2**52,
     }
     sized = store(docs.select(*(column.alias(name) for name, column in inputs.items()))).rows
     # Equal sizes within a source have equal rates, so Newton's method needs only their numbers.
-    histogram = store(sized.groupBy("key", "size").count()).rows
+    histogram = store(sized.groupBy(*BAND, "size").count()).rows
     targets = _targets(weigh(_sources(histogram)), budget, max_copies)
     tilts = _solve_dual(histogram, targets, max_copies)
-    plan = store(tilts.rows.join(_cutoffs(sized, tilts, max_copies), "key", "left"))
+    cutoffs = store(_cutoffs(sized, tilts, max_copies))
 
     def derive(staged: DataFrame) -> DataFrame:
-        drawn = F.expr("floor(rate) + if(priority <= cutoff, 1, 0)").cast("int")
-        return _with_draw(lookup(staged, plan, ["key"]), max_copies).withColumn("copies", drawn)
+        drawn = lookup(_with_draw(lookup(staged, tilts, BAND), max_copies), cutoffs, ["key"])
+        extra = "(priority <= cutoff IS TRUE) != (array_contains(reversed, priority) IS TRUE)"
+        return drawn.withColumn("copies", F.expr(f"int(floor(rate)) + int({extra})"))
 
     return extend(docs, inputs, derive, MIXED)
 
@@ -99,12 +114,7 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
 
 
 def _sources(histogram: DataFrame) -> Measured:
-    sources = histogram.groupBy("key").agg(
-        F.expr("sum(size * count)").alias("source_size"),
-        _exact_sum(F.expr("double(size) * size * count")).alias("squares"),
-        F.expr("coalesce(min(nullif(size, 0)), 1)").alias("smallest"),
-        F.expr("greatest(max(size), 1)").alias("largest"),
-    )
+    sources = histogram.groupBy("key").agg(F.expr("sum(size * count) AS source_size"))
     return store(sources.withColumn("source", F.expr("if(key = '1', NULL, substr(key, 2))")))
 
 
@@ -126,32 +136,39 @@ def _targets(weighed: DataFrame, budget: int | None, max_copies: int) -> DataFra
 
 
 def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Measured:
-    """Each source's ``tilt``, by Newton steps on gradients and curvatures that the tasks sum.
+    """Each band's ``tilt``, by Newton steps on gradients and curvatures that the tasks sum.
 
     The solution lies between ``low`` and ``high``; a step that would leave them bisects instead.
     """
-    start = targets.selectExpr(
-        "key",
+    bands = histogram.groupBy(*BAND).agg(
+        F.expr("sum(size * count) AS band_size"),
+        _exact_sum(F.expr("double(size) * size * count")).alias("squares"),
+        F.expr("greatest(min(size), 1) AS smallest"),
+        F.expr("greatest(max(size), 1) AS largest"),
+    )
+    start = bands.join(targets, "key").selectExpr(
+        *BAND,
         "source_size",
         "target",
+        "zeroifnull(try_divide(target, source_size)) * band_size AS due",
         "zeroifnull(ln(try_divide(target, source_size))) AS growth",
         "least(growth / smallest, growth / largest) AS low",
         "greatest(growth / smallest, growth / largest) AS high",
         f"target >= {max_copies} * source_size AS is_full",
-        "if(is_full, 2 * high, growth * source_size / squares) AS tilt",
+        "if(is_full, 2 * high, zeroifnull(try_divide(growth * band_size, squares))) AS tilt",
     )
     state, rate = store(start.drop("growth", "is_full")), _rate(max_copies)
     tokens = F.col("count") * F.col("size") * rate
     curvature = F.when(rate < max_copies, tokens * F.col("size"))
     for _ in range(MAX_ITERATIONS):
-        slopes = lookup(histogram, state, ["key"]).groupBy(*state.rows.columns)
+        slopes = lookup(histogram, state, BAND).groupBy(*state.rows.columns)
         slopes = slopes.agg(
-            (_exact_sum(tokens) - F.col("target")).alias("gradient"),
+            (_exact_sum(tokens) - F.col("due")).alias("gradient"),
             _exact_sum(curvature).alias("curvature"),
         )
         stepped = slopes.withColumns(
             {
-                "unsolved": F.expr(f"abs(gradient) > greatest({TOLERANCE} * target, 1)"),
+                "unsolved": F.expr(f"abs(gradient) > {TOLERANCE} * greatest(due, 1)"),
                 "newton": F.expr("tilt - try_divide(gradient, curvature)"),
                 "low": F.expr("if(gradient < 0, tilt, low)"),
                 "high": F.expr("if(gradient > 0, tilt, high)"),
@@ -162,25 +179,62 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Me
         stored = store(stepped.select(*state.rows.columns, "unsolved"), left=F.count_if("unsolved"))
         state = stored.select(*state.rows.columns)
         if not state.metrics["left"]:
-            return state.select("key", "source_size", "target", "tilt")
+            return state.select(*BAND, "source_size", "target", "tilt")
     raise ArithmeticError(f"the mix did not converge in {MAX_ITERATIONS} steps")
 
 
 def _cutoffs(sized: DataFrame, tilts: Measured, max_copies: int) -> DataFrame:
-    """Per source, the last ``priority`` in the draw that still gets an extra copy."""
-    drawn = _with_draw(lookup(sized, tilts, ["key"]), max_copies)
+    """Per source, the last priority that wins an extra copy, and those that are ``reversed``."""
+    drawn = _with_draw(lookup(sized, tilts, BAND), max_copies)
     lots = drawn.groupBy("key", "target", "priority").agg(
         F.sum("size").alias("size"), F.expr("sum(size * floor(rate))").alias("certain")
     )
+    in_draw = F.col("priority").isNotNull()
     ranked = running(
         store(lots),
         ["key"],
         ["priority"],
-        ahead=Running("sum", F.when(F.col("priority").isNotNull(), F.col("size")), Reach.BEFORE),
+        rank=Running("sum", in_draw.cast("int"), Reach.BEFORE),
+        ahead=Running("sum", F.when(in_draw, F.col("size")), Reach.BEFORE),
         all_certain=Running("sum", F.col("certain"), Reach.WHOLE),
     )
-    wanted = ranked.where("all_certain + ahead + size / 2 <= target")
-    return wanted.groupBy("key").agg(F.max("priority").alias("cutoff"))
+    wins = F.expr("all_certain + ahead + size / 2 <= target")
+    ranked = store(ranked.where(in_draw).withColumn("wins", wins)).rows
+    cuts = ranked.groupBy("key").agg(
+        F.expr("max(if(wins, priority, NULL)) AS cutoff"),
+        F.expr("count_if(wins) - 0.5 AS edge"),
+        F.expr("max(target - all_certain) - sum(if(wins, size, 0)) AS gap"),
+    )
+    near = lookup(ranked, store(cuts), ["key"]).where(f"abs(rank - edge) < {LANDING_REACH}")
+    lot = "struct(abs(rank - edge) AS distance, priority, if(wins, -size, size) AS change)"
+    nearest_first = F.sort_array(F.collect_list(F.expr(lot))).alias("lots")
+    landings = near.groupBy("key", "cutoff", "gap").agg(nearest_first)
+    landings = landings.select("key", "cutoff", "gap", "lots.priority", "lots.change")
+
+    def land(priorities: pa.Array, changes: pa.Array, gaps: pa.Array) -> Columns:
+        chosen = map(closest_subset, changes.to_pylist(), gaps.to_pylist())
+        return [[[own[n] for n in subset] for own, subset in zip(priorities.to_pylist(), chosen)]]
+
+    schema = pa.schema({"reversed": pa.list_(pa.float64())})
+    return append_computed(landings, ["priority", "change", "gap"], land, schema)
+
+
+def closest_subset(changes: Sequence[int], gap: float) -> list[int]:
+    """The positions of some of up to 64 ``changes`` whose sum is nearest to ``gap``.
+
+    Later changes are tried only while the earlier ones cannot close the gap. Of sums that are less
+    than a step apart, the nearest stands for all.
+    """
+    step = sum(map(abs, changes)) // LANDING_STEPS + 1
+    sums, subsets = np.zeros(1, np.int64), np.zeros(1, np.uint64)
+    for position, change in enumerate(changes):
+        if abs(sums[0] - gap) <= 0.5:
+            break
+        sums, subsets = np.r_[sums, sums + change], np.r_[subsets, subsets | 1 << position]
+        by_nearness = np.argsort(np.abs(sums - gap), kind="stable")
+        kept = by_nearness[np.sort(np.unique(sums[by_nearness] // step, return_index=True)[1])]
+        sums, subsets = sums[kept], subsets[kept]
+    return [position for position in range(len(changes)) if int(subsets[0]) >> position & 1]
 
 
 def _with_draw(rows: DataFrame, max_copies: int) -> DataFrame:
