@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.helpers import plan_of
 from tests.llm.corpus import table
+from tideload.llm import urls
 from tideload.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 
 CAPTURES = "page_id bigint, url string, fetched_at timestamp_ntz"
@@ -34,6 +35,10 @@ LIST = [
     ("tie.example", "block", 1),
     ("0.2.1", "block", 1),
     ("192.0.2.7", "block", 1),
+    ("x.example/adult", "block", 1),
+    ("x.example/caf%C3%A9+1", "block", 1),
+    ("xn--bcher-kva.example", "block", 1),
+    ("forum.example/?t=5", "block", 1),
     (None, "block", 1),
     ("odd.example", None, 1),
     ("odd.example", "frown", 1),
@@ -55,6 +60,16 @@ CASES = [
     ("http://tie.example", 2, True, "tie.example"),
     ("http://192.0.2.1/", 2, False, None),
     ("http://192.0.2.7/", 2, True, "192.0.2.7"),
+    ("http://x.example/%61dult/1", 2, True, "x.example/adult"),
+    ("http://%78.example\\./a//%2e%2E/../../adult", 2, True, "x.example/adult"),
+    ("http://x.example/./adult", 2, True, "x.example/adult"),
+    ("http://x.example/adult%2F1/100%", 2, False, None),
+    ("http://x.example/café+1", 2, True, "x.example/café+1"),
+    ("http://bad.example/ok/../evil", 16, True, "bad.example"),
+    ("http://www.BÜCHER。example", 2, True, "xn--bcher-kva.example"),
+    ("http://forum.example?t=%35#top", 2, True, "forum.example?t=5"),
+    ("http://forum.example/?t=6", 2, False, None),
+    ("http://forum.example/other?t=5", 2, False, None),
     ("http://odd.example", 2, False, None),
     ("http://bad.example", None, False, None),
     ("", 12, False, None),
@@ -84,6 +99,7 @@ def test_each_capture_meets_the_rules_of_its_time(spark):
 def test_a_hot_host_with_a_long_history_matches_a_replay(spark, no_broadcast):
     chance, hosts = random.Random(7), ["hot.example"] * 5 + ["a.hot.example", "b.example"]
     entries = [tuple(map(chance.choice, (hosts, ACTIONS, range(900)))) for _ in range(600)]
+    entries.append(("hot.example", "block", -20_000))
     captures = [(key, chance.choice(hosts), chance.randrange(-9, 999)) for key in range(900)]
 
     def replay(url: str, time: int) -> bool:
@@ -98,6 +114,14 @@ def test_a_hot_host_with_a_long_history_matches_a_replay(spark, no_broadcast):
     assert rows_of(judge_captures(*given), "page_id", "blocked") == expected
 
 
+def test_hosts_in_any_script_get_their_punycode(spark):
+    chance = random.Random(4)
+    labels = ["ü" + "".join(chance.choices("ab-1éжя日本😀", k=n % 40)) for n in range(200)]
+    rows = table(spark, "label string", [(label[::-1],) for label in labels])
+    for label, host in rows.select("label", urls.host(F.concat("label", F.lit(".org")))).collect():
+        assert host == f"xn--{label.encode('punycode').decode()}.org"
+
+
 def test_an_empty_list_or_no_captures(spark):
     captures = table(spark, CAPTURES, [(1, "http://bad.example", day(12))])
     assert rows_of(judge_captures(captures, table(spark, ENTRIES, [])), "blocked") == {(False,): 1}

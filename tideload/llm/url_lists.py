@@ -5,39 +5,36 @@ Everything here is DataFrame code; no Python runs in the tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideload.llm import urls
 from tideload.llm.rows import extend
 from tideload.operators.joins import Measured, lookup, store
 from tideload.operators.ordered import Reach, Running, running
 
 # From weakest to strongest, which decides between entries for one pattern at one time.
 ACTIONS = ("remove", "allow", "block")
-CHANGES_PER_PERIOD = 8
 VERDICT = ("host", "blocked", "rule", "rule_since")
-# An optional scheme and user, the host, an optional port, and the path.
-URL = (
-    r"^\s*+(?:[a-zA-Z][a-zA-Z0-9+.-]*+://|//)?+(?:[^/\\?#]*@)?"
-    r"(\[[^\]/]*+\]|[^/\\?#:\s]*+)(?::\d*+)?+(/[^?#\s]*+)?"
-)
 IP_ADDRESS = r"^(?:\[.*\]|[0-9.]+)$"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Dated entries (``pattern``, ``action``, ``effective_at``) as the times each was in force.
 
-    A pattern is a host, with or without a path, and its normal form is the ``rule``. An entry
-    blocks or allows from ``valid_from`` up to, not including, ``valid_to``, the time of the rule's
-    next entry; null if there is none. The action ``remove`` only ends the entry before it. Entries
-    that lack a host, a time or a known action are ignored.
+    A pattern is a host, with or without a path and a query, and its canonical form is the ``rule``.
+    An entry blocks or allows from ``valid_from`` up to, not including, ``valid_to``, the time of
+    the rule's next entry; null if there is none. The action ``remove`` only ends the entry before
+    it. Entries that lack a host, a time or a known action are ignored.
     """
-    host, segments = _host(F.col("pattern")), _segments(F.col("pattern"))
+    pattern = F.col("pattern")
+    path = F.concat_ws("/", F.lit(""), urls.segments(pattern))
     changes = entries.select(
-        F.concat_ws("/", host, segments).alias("rule"),
+        F.concat(urls.host(pattern), path, urls.query(pattern)).alias("rule"),
         F.col("effective_at").cast("timestamp_ntz").alias("valid_from"),
         F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action"))).alias("strength"),
-    ).where(host.isNotNull() & F.col("valid_from").isNotNull() & (F.col("strength") > 0))
+    )
+    changes = store(changes).rows.dropna().where("strength > 0")
     changes = store(changes.groupBy("rule", "valid_from").agg(F.max("strength").alias("strength")))
 
     following = Running("min", F.col("valid_from"), Reach.AFTER)
@@ -53,87 +50,76 @@ def judge_captures(
 ) -> DataFrame:
     """Append each capture's ``host``, whether it was ``blocked``, and by which rule since when.
 
-    A rule covers its host and all subdomains, and paths that begin with its whole segments. Case
-    matters only in paths; scheme, user, port, query and fragment do not matter at all. Of the rules
-    in force at the fetch time (see :func:`validity_intervals`), that with the longest host and then
-    the longest path decides, and is reported also if it allows.
+    A rule covers its host and all subdomains, and paths that begin with its whole segments. One
+    with a query covers only its own path with that query. URLs and patterns are compared in the
+    canonical form of :mod:`tideload.llm.urls`, so no other spelling escapes a rule. Of the rules in
+    force at the fetch time (see :func:`validity_intervals`), that with the longest host and then
+    the longest rest decides, and is reported also if it allows.
 
     A capture without a host or a fetch time, or one that no rule covers, is not blocked and has a
     null ``rule``. URLs may have any length. Repeated rows stay repeated, and ids do not matter.
     Input columns named like added ones are replaced. No captures give no rows, and an empty list
     blocks nothing. The captures' other columns are shuffled once, so leave bulky ones out.
     """
-    rule = F.col("rule")
+    without_query = "substring_index(rule, '?', 1)"
     intervals = store(
-        validity_intervals(entries).withColumns(
-            {
-                "labels": F.size(F.split(F.substring_index(rule, "/", 1), r"\.")),
-                "depth": F.size(F.split(rule, "/")) - 1,
-            }
+        validity_intervals(entries).selectExpr(
+            "*",
+            f"size(split(substring_index({without_query}, '/', 1), '[.]')) AS labels",
+            f"size(split({without_query}, '/')) - 1 AS depth",
         ),
         labels=F.coalesce(F.max("labels"), F.lit(1)),
         depth=F.zeroifnull(F.max("depth")),
     )
 
     def derive(staged: DataFrame) -> DataFrame:
-        fetches = staged.select("url", "at", "host").dropna().distinct()
+        fetches = staged.select("url", "at").dropna().distinct()
         probes = _with_rules(fetches, intervals.metrics["labels"], intervals.metrics["depth"])
-        deciding = F.max(F.struct("labels", "depth", "rule", "action", "valid_from")).alias("entry")
-        verdicts = _in_force(probes, intervals).groupBy("url", "at").agg(deciding)
+        deciding = F.max(F.struct("labels", F.length("rule"), "rule", "action", "valid_from"))
+        verdicts = _in_force(probes, intervals).groupBy("url", "at").agg(deciding.alias("entry"))
         verdicts = verdicts.selectExpr(
             "url", "at", "entry.action", "entry.rule", "entry.valid_from AS rule_since"
         )
         judged = lookup(staged, store(verdicts), ["url", "at"])
-        return judged.withColumn("blocked", F.col("action").eqNullSafe("block"))
+        blocked = F.col("action").eqNullSafe("block")
+        return judged.withColumns({"host": urls.host(F.col("url")), "blocked": blocked})
 
-    address = F.col(url).cast("string")
-    inputs = {"url": address, "at": F.col(fetched_at).cast("timestamp_ntz"), "host": _host(address)}
+    inputs = {"url": F.col(url).cast("string"), "at": F.col(fetched_at).cast("timestamp_ntz")}
     return extend(captures, inputs, derive, VERDICT)
 
 
 def _with_rules(fetches: DataFrame, labels: int, depth: int) -> DataFrame:
     """One row for each ``rule`` that would cover a URL and is no longer than the list's longest."""
-    host, parts, segments = F.col("host"), F.split("host", r"\."), F.col("segments")
-    lengths = F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels)))
+    url, host, parts = F.col("url"), F.col("host"), F.split("host", r"\.")
+    lengths = F.sequence(F.lit(1), F.least(F.array_size(parts), F.lit(labels)))
     parents = F.transform(lengths, lambda n: F.array_join(F.slice(parts, -n, n), "."))
     domains = F.when(host.rlike(IP_ADDRESS), F.array(host)).otherwise(parents)
+
+    path = "concat_ws('/', '', {})".format
+    depths = f"sequence(0, least(size(segments), {depth}))"
+    prefixes = f"transform({depths}, n -> {path('slice(segments, 1, n)')})"
+    with_query = f"{path('segments')} || query"
+    canonical = {"host": urls.host(url), "segments": urls.segments(url), "query": urls.query(url)}
     return (
-        fetches.withColumn("segments", F.slice(_segments(F.col("url")), 1, depth))
+        fetches.withColumns(canonical)
+        .selectExpr("*", f"explode(array_union({prefixes}, array({with_query}))) AS rest")
         .withColumn("domain", F.explode(domains))
-        .withColumn("taken", F.explode(F.sequence(F.lit(0), F.size(segments))))
-        .selectExpr("url", "at", "concat_ws('/', domain, slice(segments, 1, taken)) AS rule")
+        .selectExpr("url", "at", "domain || rest AS rule")
     )
 
 
 def _in_force(probes: DataFrame, intervals: Measured) -> DataFrame:
     """The as-of join: each probe with the interval of its rule that holds its time ``at``.
 
-    Each rule's history is cut into equal periods of a few changes, and the join is on the period
-    too. A probe thus meets a few intervals, however often its rule changed.
+    A rule's probes are sorted in among its intervals, and each takes the last that began. A probe
+    thus meets one interval however the changes are dated, and a hot rule is cut into blocks.
     """
-    histories = intervals.rows.groupBy("rule").agg(
-        F.min("valid_from").alias("first"),
-        F.expr("timestampdiff(SECOND, min(valid_from), max(valid_from)) + 1").alias("seconds"),
-        F.ceil(F.count("*") / CHANGES_PER_PERIOD).alias("periods"),
-    )
-    histories = store(histories)
-
-    def period(time: str) -> str:
-        return f"least(timestampdiff(SECOND, first, {time}) * periods DIV seconds, periods - 1)"
-
-    by_period = lookup(intervals.rows, histories, ["rule"]).selectExpr(
-        *intervals.rows.columns,
-        f"explode(sequence({period('valid_from')}, {period('valid_to')})) AS period",
-    )
-    listed = lookup(probes, histories, ["rule"], "inner").where("at >= first")
-    listed = listed.selectExpr(*probes.columns, f"{period('at')} AS period")
-    met = lookup(listed, store(by_period), ["rule", "period"], "inner")
-    return met.where("at >= valid_from AND (at < valid_to OR valid_to IS NULL)")
-
-
-def _host(url: Column) -> Column:
-    return F.nullif(F.btrim(F.lower(F.regexp_extract(url, URL, 1)), F.lit("*.")), F.lit(""))
-
-
-def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, URL, 2), "/"), "")
+    listed = lookup(probes, intervals.select("rule"), ["rule"], "left_semi")
+    interval = F.struct("valid_from", "valid_to", "action", "labels").alias("begun")
+    starts = intervals.rows.select("rule", F.col("valid_from").alias("at"), interval)
+    merged = store(listed.unionByName(starts, allowMissingColumns=True))
+    # An interval has no URL, and so sorts before the probes of its first instant.
+    latest = Running("max", F.col("begun"), Reach.THROUGH)
+    met = running(merged, ["rule"], ["at", "url"], latest=latest)
+    met = met.select(*probes.columns, "latest.*")
+    return met.where("url IS NOT NULL AND at >= valid_from AND (at < valid_to OR valid_to IS NULL)")
