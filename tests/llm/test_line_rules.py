@@ -3,37 +3,76 @@
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
-from tideload.llm.line_rules import COUNTS, LineRules, clean_lines
+from tideload.llm.line_rules import COUNTS, FAULTS, clean_lines
 
 MENU = "Home | Shop | Blog | Contact"
 
+FAULT_OF = {
+    "A plain sentence.": None,
+    "Is it worth $5?": None,
+    'She said: "Go home."': None,
+    "« Il est parti.\xa0»": None,
+    "这是一个句子。": None,
+    "วันนี้อากาศดีมาก เราจึงไปเดินเล่นที่สวน": None,
+    "Write to us. We answer at a@example.com": None,
+    "The prisoner was released under the amnesty.": None,
+    "Copyright law changed in 1976.": None,
+    prose(60, 1) + " It bore a © in the corner.": None,
+    MENU: "navigation",
+    "Start > Garden > Tools.": "navigation",
+    "Read more...": "navigation",
+    "Weiterlesen »": "navigation",
+    "Copyright 2024 Example Inc.": "boilerplate",
+    "© Exemple.": "boilerplate",
+    "a heading without an end": "punctuation",
+    "BUY!! NOW!! CHEAP!!": "punctuation",
+    "some### words&&& here.": "punctuation",
+}
+NOTICES = [
+    "All rights reserved.",
+    "Alle Rechte vorbehalten.",
+    "Tous droits réservés.",
+    "Todos los derechos reservados.",
+    "This site uses cookies.",
+]
+
+
+def test_each_rule(spark):
+    for row in clean_lines(documents(spark, enumerate(FAULT_OF))).collect():
+        faults = [fault for fault in FAULTS if row[f"n_{fault}_lines"]] or [None]
+        assert (row.text, faults) == (row.text, [FAULT_OF[row.text]])
+
+
+def test_short_lines_that_many_texts_hold_are_boilerplate_in_any_language(spark, no_broadcast):
+    chance, passage = random.Random(8), prose(60, "passage")
+    pool = [*FAULT_OF, *NOTICES * 12, *[passage, "", " "] * 12]
+
+    def some_lines(key: int) -> list[str]:
+        own = [prose(chance.randint(8, 30), (key, n)) for n in range(chance.randrange(3))]
+        lines = [*own, *chance.choices(pool, k=4), f"{chance.choice('Pp')}age {key} of 90."]
+        return chance.sample(lines, len(lines))
+
+    texts = ["\n".join(some_lines(key)) for key in range(90)] + [prose(12, "copied")] * 30
+    holders = Counter(line for text in set(texts) for line in set(text.split("\n")))
+    assert min(holders[line] for line in NOTICES) >= 10 > max(holders[line] for line in FAULT_OF)
 
-@pytest.mark.parametrize(
-    ("line", "fault"),
-    [
-        ("A plain sentence.", None),
-        ("Is it worth $5?", None),
-        ('She said: "Go home."', None),
-        ("这是一个句子。", None),
-        ("Write to us. We answer at a@example.com", None),
-        (prose(60, 1) + " It was licensed under a later act.", None),
-        (MENU, "navigation"),
-        ("Start > Garden > Tools.", "navigation"),
-        ("Read more...", "navigation"),
-        ("All rights reserved.", "boilerplate"),
-        ("This site uses cookies.", "boilerplate"),
-        ("a heading without an end", "punctuation"),
-        ("BUY!! NOW!! CHEAP!!", "punctuation"),
-        ("some### words&&& here.", "punctuation"),
-    ],
-)
-def test_each_rule(line, fault):
-    assert LineRules().fault(line) == fault
+    rows = clean_lines(documents(spark, enumerate(texts))).collect()
+    for row in rows:
+        lines = row.text.split("\n")
+        good = [
+            line
+            for at, line in enumerate(lines)
+            if not line.strip()
+            or not (FAULT_OF.get(line) or line in NOTICES + lines[:at] or "of 90" in line)
+        ]
+        total, left = (sum(len(line.strip()) for line in some) for some in (lines, good))
+        assert row.clean_text == "\n".join(good)
+        assert row.kept == (not row.base_failed and 2 * left >= total)
+    assert len(rows) == len(texts) and 30 < sum(row.kept for row in rows) < len(rows)
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -45,7 +84,7 @@ def plain_counts(text: str | None) -> tuple:
         len(words),
         sum(map(len, words)),
         sum(character in "#*$%&|<>" for character in text or ""),
-        sum(bool(words_of(line)) and line in lines[:at] for at, line in enumerate(lines)),
+        sum(bool(words_of(line)) and lines.index(line) < at for at, line in enumerate(lines)),
         len(repeated),
     )
 
@@ -53,10 +92,10 @@ def plain_counts(text: str | None) -> tuple:
 def test_counts_match_their_definitions_on_odd_rows(spark):
     chance, tokens = random.Random(5), ["a ", "a ", "A ", "é| ", "\n", "\r\n", "b\n", "\t"]
     texts = ["".join(chance.choices(tokens, k=chance.randrange(120))) for _ in range(300)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(200_000, 2)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(200_000, 2), "a.\nb.\n" * 30_000]
     docs = documents(spark, ((None, text) for text in texts)).withColumn("kept", F.lit("old"))
     judged = clean_lines(docs)
-    assert "Exchange" not in plan_of(judged)
+    assert " Exchange" not in plan_of(judged)
 
     rows = judged.collect()
     assert [tuple(row[name] for name in COUNTS) for row in rows] == list(map(plain_counts, texts))
@@ -69,7 +108,7 @@ def test_counts_match_their_definitions_on_odd_rows(spark):
 def test_lines_go_first_and_then_the_documents_that_lost_too_much(spark):
     one, other = prose(80, 1), prose(12, 2)
     half = f"{other}\n{'x' * len(other)}"
-    texts = [f"{MENU}\n{one}\n\nYes.\nYes.\nAll rights reserved.", half, half + "x"]
+    texts = [f"{MENU}\n{one}\n\nYes.\nYes.\n© All rights reserved.", half, half + "x"]
     rows = clean_lines(documents(spark, enumerate(texts))).collect()
     assert [row.clean_text for row in rows] == [f"{one}\n\nYes.", other, other]
     assert [row.kept for row in rows] == [True, True, False]

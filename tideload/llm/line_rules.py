@@ -1,73 +1,42 @@
-"""Line-first cleaning: remove the lines that are not prose, then judge what a document lost."""
+"""Line-first cleaning: remove the lines that are not prose, then judge what a document lost.
+
+The rules know no language. Navigation is told by its shape, punctuation by what a script uses, and
+boilerplate by how many different texts of the corpus hold the same short line.
+"""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideload.llm.batches import Columns, with_computed
-from tideload.llm.rows import readable
+from tideload.llm.batches import Columns, append_computed
+from tideload.llm.rows import extend, readable
 from tideload.llm.words import BLANKS, Words
+from tideload.operators.joins import Measured, lookup, store
 
 SYMBOLS = "#*$%&|<>"
 # Characters of markup and shouting, of which prose has few.
-NOISE = (SYMBOLS + "!?{}=^~_\\").encode()
-SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？", "؟", "।")
-CLOSERS = "\"')]”’“»」』 "
-MENU_SEPARATORS = ("|", " > ", " / ", "›", "·", "•")
-# Whole lines that are links or buttons of a web page.
-MENU_ITEMS = frozenset(
-    {
-        "about us",
-        "back to top",
-        "click here",
-        "contact us",
-        "home",
-        "log in",
-        "menu",
-        "next page",
-        "previous page",
-        "read more",
-        "search",
-        "share",
-        "sign in",
-        "sign up",
-        "skip to content",
-    }
-)
-# Phrases of legal, consent and browser notices.
-NOTICES = (
-    "all rights reserved",
-    "cookie policy",
-    "copyright (c)",
-    "enable javascript",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "released under the",
-    "spdx-license-identifier",
-    "subscribe to our",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
-    "©",
-)
-INNER_SENTENCE_END = re.compile(r"[.!?] |[。！？]")
+NOISE = rf"[{SYMBOLS}!?{{}}=^~_\\]"
+# Sentences end in these marks before a blank, perhaps behind closing quotes or brackets; or in the
+# marks of Chinese, Arabic, Urdu, Devanagari, Armenian, Ethiopic, Khmer, Burmese or Tibetan.
+SENTENCE_END = r"""[.!?…]["')\]”’“»」』]*+(?:\h|$)|[。！？؟۔।։።។။།]"""
+SCRIPT_WITHOUT_ENDS = r"[\p{IsThai}\p{IsLao}]"
+MENU_SEPARATOR = r"[|›·•]| [>/] "
+# Up to three words that point onwards.
+BUTTON = r"^(?:\p{L}++ ?){1,3}(?:\.\.\.|…|[»›→>]++)$"
+# The signs by which legal notices are marked in any language.
+LEGAL_SIGN = r"(?i)©|^\W*+copyright\W++(?:c\W++)?\d{4}|spdx-license-identifier"
 
 FAULTS = ("navigation", "boilerplate", "punctuation")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-VERDICT = pa.schema(
-    {name: pa.int64() for name in COUNTS}
-    | {"base_failed": pa.bool_(), "kept": pa.bool_()}
-    | {f"n_{fault}_lines": pa.int64() for fault in FAULTS}
-    | {"lost_share": pa.float64(), "clean_text": pa.string()}
+WORD_COUNTS = pa.schema({name: pa.int64() for name in COUNTS if name != "n_dup_lines"})
+VERDICT = (
+    *(*COUNTS, "base_failed", "kept"),
+    *(f"n_{fault}_lines" for fault in FAULTS),
+    *("lost_share", "clean_text"),
 )
 
 
@@ -81,75 +50,117 @@ class LineRules:
     max_repeat_percent: int = 20
     max_menu_item_length: int = 30
     max_notice_length: int = 160
+    notice_texts: int = 10
     free_noise: int = 2
     max_noise_share: float = 0.1
 
-    def fault(self, line: str) -> str | None:
-        """The first of ``FAULTS`` that a line, stripped of blanks, has."""
-        short = line.lower() if len(line) <= self.max_notice_length else ""
-        items = 1 + sum(line.count(mark) for mark in MENU_SEPARATORS if mark.strip() in line)
-        is_menu = items > 2 and len(line) <= items * self.max_menu_item_length
-        if is_menu or short.rstrip(".!…»> ") in MENU_ITEMS:
-            return "navigation"
-        if short and any(map(short.__contains__, NOTICES)):
-            return "boilerplate"
-        encoded = line.encode()
-        noise = len(encoded) - len(encoded.translate(None, NOISE))
-        ends = line.rstrip(CLOSERS).endswith(SENTENCE_ENDS) or INNER_SENTENCE_END.search(line)
-        if not ends or noise > max(self.free_noise, self.max_noise_share * len(line)):
-            return "punctuation"
-        return None
-
-    def clean(self, text: str | None) -> tuple[str | None, float, Counter]:
-        """A text without faulty and repeated lines, the share lost, and those lines' numbers."""
-        kept, seen, removed, lost, total = [], set(), Counter(), 0, 0
-        for line in (text or "").split("\n"):
-            content = line.strip(BLANKS)
-            fault, is_repeat = content and self.fault(content), bool(content) and line in seen
-            seen.add(line)
-            total += len(content)
-            if fault or is_repeat:
-                removed.update({fault: 1, "repeat": int(is_repeat)})
-                lost += len(content)
-            else:
-                kept.append(line)
-        return text and "\n".join(kept), lost / max(total, 1), removed
-
-    def judge(self, texts: pa.Array) -> Columns:
-        """The ``VERDICT`` on each text."""
-        words = Words(texts)
-        repeated = words.repeated(self.repeat_window)
-        too_repetitive = 100 * repeated > self.max_repeat_percent * words.counts
-        base_failed = (words.counts < self.min_words) | too_repetitive
-        cleaned, lost, removed = zip(*map(self.clean, texts.to_pylist()))
+    def fault(self, line: Column, notices: Column) -> Column:
+        """The first of ``FAULTS`` that a line, stripped of blanks, has; null if none.
+
+        ``notices`` lists the :meth:`notice_key` of those of the text's lines that recur elsewhere.
+        """
+        length, items = F.length(line), F.regexp_count(line, F.lit(MENU_SEPARATOR)) + 1
+        is_menu = (items > 2) & (length <= items * self.max_menu_item_length)
+        is_notice = line.rlike(LEGAL_SIGN) | F.array_contains(notices, self.notice_key(line))
+        noise = F.regexp_count(line, F.lit(NOISE))
+        is_noisy = noise > F.greatest(F.lit(self.free_noise), self.max_noise_share * length)
+        is_unfinished = ~line.rlike(SENTENCE_END) & ~line.rlike(SCRIPT_WITHOUT_ENDS)
         return (
-            words.counts,
-            words.characters(),
-            words.occurrences(SYMBOLS),
-            [lines["repeat"] for lines in removed],
-            repeated,
-            base_failed,
-            ~base_failed & (np.array(lost) <= self.max_lost_share),
-            *([lines[fault] for lines in removed] for fault in FAULTS),
-            lost,
-            cleaned,
+            F.when(length == 0, F.lit(None))
+            .when(is_menu | line.rlike(BUTTON), "navigation")
+            .when((length <= self.max_notice_length) & is_notice, "boilerplate")
+            .when(is_unfinished | is_noisy, "punctuation")
         )
 
+    def notice_key(self, line: Column) -> Column:
+        """A hash that is the same for lines which differ only in case and in their numbers."""
+        return F.xxhash64(F.regexp_replace(F.lower(line), r"\d+", "0"))
+
+    def count_words(self, texts: pa.Array) -> Columns:
+        """The ``WORD_COUNTS`` of each text."""
+        words = Words(texts)
+        repeated = words.repeated(self.repeat_window)
+        return words.counts, words.characters(), words.occurrences(SYMBOLS), repeated
+
 
 def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "text") -> DataFrame:
     """Append each document's ``clean_text``, whether it is ``kept``, and the figures behind that.
 
-    A line goes if it is navigation (a menu or a button), boilerplate (a short notice), badly
-    punctuated (it ends no sentence, or is full of symbols), or equal to an earlier line. Blank
-    lines stay. ``lost_share`` is the removed lines' share of the characters.
+    A line goes if it is navigation (a menu or a button), boilerplate, badly punctuated (it ends no
+    sentence, or is full of symbols), or equal to an earlier line. Boilerplate is a short line that
+    has a legal sign or occurs in at least ``notice_texts`` different texts; exact copies of a text
+    count once. Blank lines stay. ``lost_share`` is the removed lines' share of the characters.
 
     The counts are of the original text: words, their code points, ``SYMBOLS``, repeated lines, and
     the words inside windows that occur twice. ``base_failed`` says that it is too short or too
     repetitive by those. Any other document is kept unless it loses too much.
 
     A null or empty text has counts of zero, stays as it is, and is not kept. Texts of any length
-    are judged whole, and a value right at a limit passes. Each row is judged alone, without a
-    shuffle, so repeated rows stay repeated and ids do not matter. Input columns named like added
-    ones are replaced. No rows give no rows.
+    are judged whole, and a value right at a limit passes. Repeated rows stay repeated, and ids do
+    not matter. Input columns named like added ones are replaced. No rows give no rows. The corpus
+    is read twice, and shuffled only if the list of texts with boilerplate is too long to broadcast.
     """
-    return with_computed(docs, readable(F.col(text)), rules.judge, VERDICT)
+    content = readable(F.col(text))
+    notices = _notices_by_text(docs.select(content.alias("text")), rules)
+
+    def derive(staged: DataFrame) -> DataFrame:
+        noted = lookup(staged.withColumn("text_key", F.xxhash64("text")), notices, ["text_key"])
+        counted = append_computed(_by_lines(noted, rules), ["text"], rules.count_words, WORD_COUNTS)
+        repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+        failed = (F.col("n_words") < rules.min_words) | repetitive
+        kept = ~failed & (F.col("lost_share") <= rules.max_lost_share)
+        return counted.withColumns({"base_failed": failed, "kept": kept})
+
+    return extend(docs, {"text": content}, derive, VERDICT)
+
+
+def _notices_by_text(texts: DataFrame, rules: LineRules) -> Measured:
+    """For the hash of each text that has recurring short lines, the keys of those ``notices``."""
+    stripped = F.transform(F.split("text", "\n"), _stripped)
+    short = F.filter(stripped, lambda line: F.length(line).between(1, rules.max_notice_length))
+    keyed = texts.select(
+        F.xxhash64("text").alias("text_key"), F.transform(short, rules.notice_key).alias("keys")
+    )
+    held = store(keyed.select("text_key", F.explode_outer("keys").alias("key")).distinct()).rows
+    recurring = held.dropna().groupBy("key").count().where(F.col("count") >= rules.notice_texts)
+    found = lookup(held, store(recurring), ["key"], "left_semi")
+    return store(found.groupBy("text_key").agg(F.collect_list("key").alias("notices")))
+
+
+def _by_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """Add the ``clean_text``, the ``lost_share`` and the numbers of faulty and repeated lines."""
+    by_text, lines = F.col("by_text"), F.col("lines")
+
+    def judged(each: Column, rank: Column) -> Column:
+        line, previous = _stripped(each["line"]), F.get(by_text, rank - 1)["line"]
+        return F.struct(
+            each["number"].alias("number"),
+            each["line"].alias("line"),
+            F.length(line).alias("length"),
+            rules.fault(line, F.col("notices")).alias("fault"),
+            (each["line"].eqNullSafe(previous) & (line != "")).alias("repeat"),
+        )
+
+    def characters(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0.0), lambda total, each: total + each["length"])
+
+    # Sorting puts each repeat behind its first occurrence, without comparing all pairs of lines.
+    numbered = F.expr("transform(split(text, '\\n'), (line, number) -> struct(line, number))")
+    good = F.filter(lines, lambda each: each["fault"].isNull() & ~each["repeat"])
+    tests = {"dup": "repeat"} | {fault: f"fault = '{fault}'" for fault in FAULTS}
+    counts = {
+        f"n_{name}_lines": F.expr(f"nvl(array_size(filter(lines, each -> each.{test})), 0L)")
+        for name, test in tests.items()
+    }
+    lost = F.try_divide(characters(lines) - characters(good), characters(lines))
+    return (
+        docs.withColumn("by_text", F.sort_array(numbered))
+        .withColumn("lines", F.sort_array(F.transform(by_text, judged)))
+        .withColumns(counts | {"lost_share": F.zeroifnull(lost)})
+        .withColumn("clean_text", F.array_join(good["line"], "\n"))
+        .drop("text_key", "notices", "by_text", "lines")
+    )
+
+
+def _stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
