@@ -72,6 +72,17 @@ def test_the_mix_repeats_the_heavy_source_and_is_tokenised_whole(results):
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text) for row in mixed)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_a_later_stage_takes_odd_rows_that_the_first_would_remove(spark, name):
+    texts = [*enumerate([*ODD_TEXTS, prose(100_000, "long")]), (None, None), (None, None)]
+    rows = [(key, text, None, None, text and len(text) or None) for key, text in texts]
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, COLUMNS, rows), "unused")
+    if name == "tokenize":
+        result = pieces.decode(result).withColumnRenamed("decoded_text", "text")
+        texts = [(key, text or "") for key, text in texts]
+    assert rows_of(result, "doc_id", "text") == Counter(texts)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, COLUMNS, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))

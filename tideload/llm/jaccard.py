@@ -9,6 +9,10 @@ not joined document by document:
 4. The sets within each cell, and those of each such pair of cells, are compared exactly, in tiles
    of bounded size. In a large cell, members close enough to the pivot need no comparing.
 
+Pages of one template share signatures too, without being near copies. Among sets that crowd a
+probe, those with enough shingles of their own are *loners*: no two of them can link, so they are
+compared only with the others.
+
 How the cells fall decides only how much work is done, never the result.
 """
 
@@ -47,11 +51,13 @@ SAMPLE_DOCUMENTS = 1000
 COMMON_FROM = 4
 MAX_COMMON = 500_000
 SMALL_SET_SIGNATURES = 12
+CROWDED_FROM = 128
 
 SUMMARY = pa.schema(
     {
         "id": pa.int64(),
         "size": pa.int64(),
+        "rare": pa.int64(),
         "digest": pa.binary(),
         "sketch": pa.list_(pa.int64()),
         "probes": pa.list_(pa.int64()),
@@ -66,8 +72,8 @@ class JaccardJoin:
 
     A-Z count as a-z. A text of fewer words is one shingle. A null or blank text has an empty set
     and links with nothing. Texts of any length are compared whole, and a similarity equal to the
-    threshold links. Of rows that share an id one stands for all; a row without an id links with
-    nothing. Other columns play no part, and an empty table gives empty results.
+    threshold links. Ids must be integers. Of rows that share one, one stands for all; a row without
+    an id links with nothing. Other columns play no part, and an empty table gives empty results.
     """
 
     def __init__(
@@ -156,7 +162,8 @@ class JaccardJoin:
             values, owners, is_probe = scheme.signatures(sets)
             by_set = values[is_probe][np.argsort(owners[is_probe], kind="stable")]
             probes = to_lists(by_set, np.bincount(owners[is_probe], minlength=len(batch)))
-            return batch["id"], sets.sizes, sets.digests(), to_lists(sets.sketches()), probes
+            rare = np.bincount(sets.owners[scheme.is_rare(sets)], minlength=len(batch))
+            return batch["id"], sets.sizes, rare, sets.digests(), to_lists(sets.sketches()), probes
 
         return store(map_slices(self.texts, "text", summarise, SUMMARY))
 
@@ -164,13 +171,50 @@ class JaccardJoin:
     def _sets(self) -> Measured:
         return distinct_contents(self._summaries.rows)
 
+    @cached_property
+    def _pivots(self) -> Measured:
+        return _shared_probes(self._sets.rows)
+
+    @cached_property
+    def _loners(self) -> Measured | None:
+        """The ids of crowding sets of which no two can link; None if there are none.
+
+        Two sets differ at least in the shingles that each holds alone among the crowding ones. To
+        link, they may differ in a share of their two sizes, and a loner exceeds its part of that.
+        """
+        if not self._pivots.metrics["crowded"]:
+            return None
+        width, scheme, sets = self.width, self._scheme, self._sets.rows
+
+        def entries(batch: pa.RecordBatch) -> np.ndarray:
+            own = ShingleSets(batch["text"], width)
+            shingles = np.stack([own.hashes.view(np.int64), batch["id"].to_numpy()[own.owners]])
+            return shingles[:, scheme.is_rare(own)]
+
+        probed = lookup(_probes(sets), self._pivots, ["probe"], "inner")
+        by_probe = probed.where(F.col("holders") >= CROWDED_FROM).select("id", "size", "rare")
+        mostly_common = sets.where("2 * rare < size").select("id", "size", "rare")
+        crowd = store(by_probe.union(mostly_common).distinct(), rare=F.sum("rare"))
+
+        texts = self.texts.join(crowd.select("id").join_side, "id", "left_semi")
+        repeats = find_repeats(texts, entries, ["shingle", "id"], crowd.metrics["rare"], True)
+        counted = crowd.rows.join(repeats.distinct().groupBy("id").count(), "id", "left")
+        shared, whole = self.threshold.as_integer_ratio()
+        is_loner = f"(rare - zeroifnull(count)) * {whole + shared} > size * {whole - shared}"
+        loners = store(counted.where(is_loner).selectExpr("id", "true AS loner"))
+        return loners if loners.count else None
+
     @cached_property
     def _members(self) -> Measured:
-        """Each set with its ``cell``: the id that comes first under most of its shared probes."""
-        probes = self._sets.rows.select("id", F.explode("probes").alias("probe"))
-        holders = probes.groupBy("probe").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-        pivots = store(holders.where("pivot < last").drop("last"))
-        votes = lookup(probes, pivots, ["probe"], "inner")
+        """Each set with its ``cell``: the id that comes first under most of its shared probes.
+
+        A loner is a cell of its own.
+        """
+        voters, pivots = self._sets.rows, self._pivots
+        if self._loners:
+            voters = voters.join(self._loners.join_side, "id", "left_anti")
+            pivots = _shared_probes(voters)
+        votes = lookup(_probes(voters), pivots.select("probe", "pivot"), ["probe"], "inner")
         chosen = votes.groupBy("id").agg(F.mode("pivot", deterministic=True).alias("pivot"))
         members = self._sets.rows.join(chosen, "id", "left").selectExpr(
             "id",
@@ -222,7 +266,12 @@ class JaccardJoin:
         holders = shared.groupBy("signature").agg(F.bit_xor(F.xxhash64("cell")).alias("holders"))
         needed = holders.groupBy("holders").agg(F.min("signature").alias("signature"))
         buckets = store(lookup(shared, store(needed.drop("holders")), ["signature"], "inner")).rows
-        tiles = into_tiles(buckets, ["signature"], "cell").join(self._cells.rows, "cell")
+        if self._loners:
+            marks = self._loners.select(F.col("id").alias("cell"), "loner")
+            buckets = buckets.join(marks.join_side, "cell", "left")
+        else:
+            buckets = buckets.withColumn("loner", F.lit(None).cast("boolean"))
+        tiles = into_tiles(buckets, ["signature"], "cell", "loner").join(self._cells.rows, "cell")
         return store(map_tiles(tiles, ["signature"], _within_reach, MEETING).distinct())
 
     def _core(self, closeness: Fraction) -> Measured | None:
@@ -306,6 +355,16 @@ class JaccardJoin:
         return map_tiles(tiles, ["host"], compare, PAIR if as_pairs else LINK_SUMMARY)
 
 
+def _probes(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "size", "rare", F.explode("probes").alias("probe"))
+
+
+def _shared_probes(sets: DataFrame) -> Measured:
+    """Each probe that several sets have, with their number and the first of them as ``pivot``."""
+    counts = _probes(sets).groupBy("probe").agg(F.expr("min(id) pivot"), F.expr("count(*) holders"))
+    return store(counts.where("holders > 1"), crowded=F.count_if(F.col("holders") >= CROWDED_FROM))
+
+
 def _is_large() -> Column:
     return (F.col("members") > 1) & (F.col("load") > BLOCK_SHINGLES)
 
@@ -315,7 +374,8 @@ def _within_reach(tile: pa.RecordBatch) -> list[np.ndarray]:
     cell, load, reach = (tile[name].to_numpy() for name in ("cell", "load", "reach"))
     centres, (left, right, due) = to_matrix(tile["centre"]), facing(tile)
     near = bit_distances(centres[left], centres[right]) <= reach[left, None] + reach[right]
-    rows, columns = np.nonzero(near & due)
+    loner = np.asarray(tile["loner"].is_valid())
+    rows, columns = np.nonzero(near & due & ~(loner[left, None] & loner[right]))
     one, other = left[rows], right[columns]
     hosts = (load[one] > load[other]) | ((load[one] == load[other]) & (cell[one] < cell[other]))
     host, guest = np.where(hosts, one, other), np.where(hosts, other, one)

@@ -56,12 +56,16 @@ class PartEnum:
         """Roughly how many signatures a large set has for its size."""
         return 2 * SPARE_PARTS * len(SUBSETS) / (ERRORS + 1) * float(1 / self.threshold - 1)
 
+    def is_rare(self, sets: ShingleSets) -> np.ndarray:
+        """Which of the sets' shingles are certainly not among the ``common`` ones."""
+        return ~self._common_slots[(sets.hashes % len(self._common_slots)).view(np.int64)]
+
     def signatures(self, sets: ShingleSets) -> Signatures:
         """Each set's signatures in its own band and in that of its smallest possible partner."""
         shared, whole = self.threshold.as_integer_ratio()
         own = np.searchsorted(self._band_tops, sets.sizes)
         lower = np.searchsorted(self._band_tops, -(-sets.sizes * shared // whole))
-        is_rare = ~self._common_slots[(sets.hashes % len(self._common_slots)).view(np.int64)]
+        is_rare = self.is_rare(sets)
         in_bands = (
             self._in_band(sets, is_rare, own, sets.sizes * whole // shared, sets.sizes > 0),
             self._in_band(sets, is_rare, lower, self._band_tops[lower], lower < own),
