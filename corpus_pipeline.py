@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept, and all but the last return the columns they were
 given, with ``n_chars`` brought up to date where a text changed. Extra columns pass through
-untouched whatever they are called, and an empty table gives an empty one.
+untouched whatever they are called, and an empty table gives an empty one. Every stage takes null,
+empty and very long texts, the last of them whole, whether or not an earlier one would remove them.
 """
 
 from __future__ import annotations
@@ -24,14 +25,18 @@ from tideload.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove faulty lines, and the documents the rules reject, null and empty ones among them."""
+    """Remove faulty lines, and the documents the rules reject, null and empty ones among them.
+
+    Repeated rows share their verdict, and a very long text is judged by all of its lines.
+    """
     return _rewritten(docs, lambda staged: clean_lines(staged).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that a similarity of 0.8 on five words connects.
 
-    One row of a repeated id stays, and so does every row without an id or without words.
+    One row of a repeated id stays, and so does every row without an id or without words. A very
+    long text is compared by all of its shingles.
     """
     return JaccardJoin(docs, width=5, threshold=0.8).deduplicated()
 
@@ -39,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occurred before, and drop the documents that consisted of them.
 
-    Rows without an id or without words stay as they are.
+    Rows without an id or without words stay as they are. A very long text is searched to its end.
     """
     emptied = (F.col("removed_words") > 0) & ~F.col("clean_text").rlike(f"[^{BLANKS}]")
     return _rewritten(docs, lambda staged: remove_repeats(staged).where(~emptied))
@@ -48,7 +53,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources' words follow their weights.
 
-    Copies keep their id. A null source is the last one, and a null text has no words.
+    Copies keep their id. A null source is the last one, and a null text has no words. A very long
+    text is taken whole or not at all, and as likely as a short one.
     """
 
     def mix(staged: DataFrame) -> DataFrame:
@@ -59,7 +65,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of each row's text; a null text has no ids."""
+    """Put ``token_ids`` and ``n_tokens`` in place of each row's text, however long it is.
+
+    A null or empty text has no ids, and repeated rows stay repeated.
+    """
     return pieces.encode(docs).drop("text")
 
 
