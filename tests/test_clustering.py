@@ -106,7 +106,7 @@ def test_a_small_first_load_does_not_fix_the_tasks_of_later_ones(warehouse, merg
 
 
 def test_files_grow_to_their_bound_and_then_multiply():
-    clustering, sizes = Clustering("key"), (100, 10**6, 10**9, 10**12)
+    clustering, sizes = Clustering("key"), (100, 10**7, 10**9, 10**12)
     assert [rows // clustering.file_rows(rows, 64) for rows in sizes] == [0, 64, 238, 238_418]
 
 

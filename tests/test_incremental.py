@@ -143,7 +143,7 @@ def test_steps_run_apart_and_the_mark_moves_last(load, warehouse):
 
 @pytest.mark.parametrize("table", [CONTROL, STAGING, FACT, REQUESTS], ids=lambda table: table.name)
 def test_a_crash_at_any_publication_is_cured_by_a_rerun(load, warehouse, monkeypatch, table):
-    def publish(*drafts):
+    def publish(*drafts, **options):
         if any(draft.table == table.name and draft.added for draft in drafts):
             raise OSError("made-up failure")
         Warehouse.publish(warehouse, *drafts)

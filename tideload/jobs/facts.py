@@ -112,9 +112,8 @@ def merge_keys(
     tables: TableReader, warehouse: Warehouse, fact: Fact, keys: Measured, now: datetime
 ) -> MergeReport:
     """Fetch the current source rows of ``keys`` and publish the merged fact, all or nothing."""
-    if not keys.count:
-        return MergeReport.of_nothing(fact)
-    return merge_rows(warehouse, fact, staged_rows(tables, fact, keys), now)
+    rows = staged_rows(tables, fact, keys)
+    return merge_rows(warehouse, fact, rows, now) if keys.count else MergeReport.of_nothing(fact)
 
 
 def merge_rows(warehouse: Warehouse, fact: Fact, rows: DataFrame, now: datetime) -> MergeReport:
