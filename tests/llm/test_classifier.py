@@ -1,13 +1,23 @@
 """The quality classifier: its parts against direct computation, and its held-out accuracy."""
 
+from collections import defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 from tideload.llm import plans
 from tideload.llm.batches import to_lists
-from tideload.llm.classifier import N_STATISTICS, fit, isotonic, with_statistics
+from tideload.llm.classifier import (
+    CHARACTER_CLASSES,
+    N_STATISTICS,
+    SCORE_STEP,
+    fit,
+    isotonic,
+    with_statistics,
+)
 
 
 def test_held_out_documents_are_classified_well(spark, data_dir):
@@ -38,6 +48,44 @@ def test_summed_equations_fit_a_kernel_model_of_a_ring(spark):
     assert np.mean((np.array([row.score for row in unseen.collect()]) - labels[1000:]) ** 2) < 0.03
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    text, words = text or "", words_of(text)
+
+    def repeated(width: int) -> int:
+        windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        starts = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+        return len({at + step for at in starts for step in range(width)})
+
+    count, characters = max(len(words), 1), sum(map(len, words))
+    short = sum(len(word.encode()) <= 3 for word in words)
+    of_words = [short, sum(a == b for a, b in pairwise(words)), repeated(1), repeated(5)]
+    classes = [sum(map(text.count, members)) for members in CHARACTER_CLASSES]
+    shares = [n / count for n in of_words] + [n / max(characters, 1) for n in classes]
+    return [*np.log1p([len(words), characters / count]), *np.sqrt(shares)]
+
+
+def test_the_statistics_match_their_definitions(spark):
+    texts = [*ODD_TEXTS, f"{prose(9, 1)}\n" * 3, "No no no, 42 <b>é é!?", prose(300, 2)]
+    for row in with_statistics(documents(spark, enumerate(texts))).collect():
+        assert row.statistics == pytest.approx(plain_statistics(row.text))
+
+
+def test_the_calibration_is_fitted_on_scores_of_models_refitted_without_each_example(spark):
+    points = np.random.default_rng(1).standard_normal((40, N_STATISTICS))
+    labels = (points[:, 0] > 0).astype(int)
+    rows = zip(points.tolist(), labels.tolist())
+    model = fit(table(spark, "statistics array<double>, label int", rows), frequencies=8)
+
+    mapped, bins = model.features(to_lists(points)), defaultdict(list)
+    for left_out, label in enumerate(labels):
+        features = np.delete(mapped, left_out, 0)
+        targets = np.delete(labels, left_out) - model.prior
+        weights = np.linalg.pinv(features.T @ features + 0.1 * np.eye(16)) @ features.T @ targets
+        bins[round((model.prior + mapped[left_out] @ weights) / SCORE_STEP)].append(label)
+    expected = isotonic([(n * SCORE_STEP, sum(bins[n]), len(bins[n])) for n in sorted(bins)])
+    assert np.array([model.ridge_scores, model.probabilities]) == pytest.approx(np.array(expected))
+
+
 def test_adjacent_violators_are_pooled():
     scores, probabilities = isotonic([(0.0, 0, 2), (0.2, 3, 3), (0.6, 0, 1), (1.0, 4, 4)])
     assert scores == pytest.approx([0, 0.3, 1])

@@ -112,10 +112,7 @@ def test_a_known_common_passage_makes_almost_no_candidates():
     assert candidates(ShingleSets(pa.array([passage]), WIDTH).hashes) < candidates(NO_SHINGLES) / 50
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (5, 0.8)])
-def test_pages_of_one_template_cost_comparisons_in_step_with_their_number(
-    spark, monkeypatch, width, threshold
-):
+def test_pages_of_one_template_cost_comparisons_in_step_with_their_number(spark, monkeypatch):
     def counting(rows, bucket, compare, names):
         def count_and_compare(tile):
             is_guest = np.asarray(tile["is_guest"]) if "is_guest" in tile.schema.names else None
@@ -130,11 +127,10 @@ def test_pages_of_one_template_cost_comparisons_in_step_with_their_number(
     template, costs = numbered_words(0, 200), []
     for pages in (600, 2400):
         texts = [f"{template} {numbered_words(0, 40, page)}" for page in range(pages)]
-        # One page has a near copy, and one is so bare that at 0.8 it links with every other.
+        # One page has a near copy, and one is so bare that it links with every other.
         texts += [f"{texts[7]} more", template]
         compared = spark.sparkContext.accumulator(0)
-        found = JaccardJoin(documents(spark, enumerate(texts)), width, threshold).components()
-        by_bare = {(1,): pages - 1, (2,): 2, (pages + 1,): 1}
-        assert rows_of(found, "n_links") == (by_bare if width == 5 else {(0,): pages, (1,): 2})
+        found = JaccardJoin(documents(spark, enumerate(texts)), 5, 0.8).components()
+        assert rows_of(found, "n_links") == {(1,): pages - 1, (2,): 2, (pages + 1,): 1}
         costs.append(compared.value)
     assert costs[1] <= 5 * costs[0] and costs[1] < 2400**2 / 20

@@ -9,7 +9,7 @@ from tests.llm.corpus import documents, prose
 
 def test_the_example_tokenises_the_good_and_distinct_documents(spark, tmp_path):
     readme = (Path(__file__).parents[2] / "README.md").read_text()
-    _, example = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    _, example, _ = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     names = {"spark": spark, "documents_path": f"{tmp_path}/docs", "work_path": f"{tmp_path}/work"}
     texts = [prose(50, 1), prose(50, 1), "Too short.", prose(50, 2)]
     documents(spark, enumerate(texts)).write.parquet(names["documents_path"])

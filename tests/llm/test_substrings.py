@@ -90,3 +90,23 @@ def test_odd_rows(spark):
 def test_texts_without_words_or_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, [(1, None)])), "clean_text") == {(None,): 1}
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_no_repeat_of_over_fifty_words_is_left_whole(spark):
+    chance, shared = random.Random(9), words_of(prose(600, "shared"))
+
+    def excerpt(seed: object) -> str:
+        start = chance.randrange(450)
+        return " ".join([prose(12, seed), *shared[start : start + chance.randint(20, 150)]])
+
+    texts = [f"{excerpt(key)} {excerpt(-key - 1)}" for key in range(40)]
+    rows, seen, repeats = by_id(remove_repeats(documents(spark, enumerate(texts)))), set(), 0
+    for key, text in enumerate(texts):
+        words, spans = list(re.finditer(r"\S+", text)), rows[key].removed_spans
+        is_gone = [any(start <= word.start() < end for start, end in spans) for word in words]
+        for at in range(len(words) - 50):
+            window = tuple(word[0] for word in words[at : at + 51])
+            assert window not in seen or sum(is_gone[at : at + 51]) >= Chunker.run_words
+            repeats += window in seen
+            seen.add(window)
+    assert repeats > 1000

@@ -106,7 +106,7 @@ def remove_repeats(
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Of rows that
     share an id one stays. A row without an id is passed on untouched, and costs no other its text.
-    Input columns named like added ones are replaced. No rows give no rows.
+    Ids must be integers. Input columns named like added ones are replaced. No rows give no rows.
     """
     docs, content = one_per_id(docs, id_column), readable(F.col(text))
     texts = identified(docs, id_column, text=content)
