@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideload.llm.batches import Columns, append_computed
-from tideload.llm.rows import extend, readable
+from tideload.llm.rows import extend, once, readable
 from tideload.llm.words import BLANKS, Words
 from tideload.operators.joins import Measured, lookup, store
 
@@ -66,7 +66,7 @@ class LineRules:
         is_noisy = noise > F.greatest(F.lit(self.free_noise), self.max_noise_share * length)
         is_unfinished = ~line.rlike(SENTENCE_END) & ~line.rlike(SCRIPT_WITHOUT_ENDS)
         return (
-            F.when(length == 0, F.lit(None))
+            F.when(line == "", F.lit(None))
             .when(is_menu | line.rlike(BUTTON), "navigation")
             .when((length <= self.max_notice_length) & is_notice, "boilerplate")
             .when(is_unfinished | is_noisy, "punctuation")
@@ -132,13 +132,16 @@ def _by_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     by_text, lines = F.col("by_text"), F.col("lines")
 
     def judged(each: Column, rank: Column) -> Column:
-        line, previous = _stripped(each["line"]), F.get(by_text, rank - 1)["line"]
-        return F.struct(
-            each["number"].alias("number"),
-            each["line"].alias("line"),
-            F.length(line).alias("length"),
-            rules.fault(line, F.col("notices")).alias("fault"),
-            (each["line"].eqNullSafe(previous) & (line != "")).alias("repeat"),
+        is_repeat = each["line"].eqNullSafe(F.get(by_text, rank - 1)["line"])
+        return once(
+            _stripped(each["line"]),
+            lambda line: F.struct(
+                each["number"].alias("number"),
+                each["line"].alias("line"),
+                F.length(line).alias("length"),
+                rules.fault(line, F.col("notices")).alias("fault"),
+                (is_repeat & (line != "")).alias("repeat"),
+            ),
         )
 
     def characters(some: Column) -> Column:

@@ -67,3 +67,8 @@ def identified(rows: DataFrame, id_column: str, **columns: Column) -> DataFrame:
 def readable(text: Column) -> Column:
     """The text with U+FFFD for any bytes that are not UTF-8, which Python could not decode."""
     return F.make_valid_utf8(text.cast("string"))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once. Within a lambda, Spark would at every use."""
+    return F.transform(F.array(value), use)[0]

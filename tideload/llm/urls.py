@@ -8,11 +8,12 @@ takes backslashes for slashes, and loses its empty and dot segments.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tideload.llm.rows import once
+
 # An optional scheme and user, the host, an optional port, the path and the query.
 URL = (
     r"^\s*+(?:[a-zA-Z][a-zA-Z0-9+.-]*+://|//)?+(?:[^/\\?#]*@)?"
@@ -55,7 +56,7 @@ def segments(url: Column) -> Column:
         return F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
 
     steps = F.transform(F.split(F.regexp_extract(url, URL, 2), r"[/\\]"), canonical)
-    return F.array_remove(_once(F.array_remove(steps, "."), resolved), "")
+    return F.array_remove(once(F.array_remove(steps, "."), resolved), "")
 
 
 def query(url: Column) -> Column:
@@ -69,11 +70,6 @@ def _decoded(text: Column) -> Column:
     return F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2B")))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value only once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _punycode(label: Column) -> Column:
     """The label's ASCII characters, then the steps by which a decoder inserts all the others."""
     basic = F.regexp_replace(label, NOT_ASCII, "")
@@ -98,12 +94,12 @@ def _punycode(label: Column) -> Column:
             return state(text, new["code"], new["place"], length, _bias(step, damping, length))
 
         step = (new["code"] - last["code"]) * length + new["place"] - last["place"] - 1
-        return _once(step, advanced)
+        return once(step, advanced)
 
     delimited = F.regexp_replace(basic, "(?s).+", "$0-")
     start = state(delimited, FIRST_CODE, -1, F.length(basic), FIRST_BIAS)
     codes = F.transform(F.split(label, ""), lambda character: F.ascii(character))
-    return F.aggregate(_once(codes, insertions), start, insert)["text"]
+    return F.aggregate(once(codes, insertions), start, insert)["text"]
 
 
 def _variable_length(number: Column, bias: Column) -> Column:
@@ -128,8 +124,8 @@ def _bias(step: Column, damping: Column, length: Column) -> Column:
         powers = F.lit([(BASE - T_MIN) ** power for power in range(6)])
         quotients = F.transform(powers, lambda power: F.floor(scaled / power))
         divisions = F.size(F.filter(quotients, lambda q: q > (BASE - T_MIN) * T_MAX // 2))
-        fraction = _once(quotients[divisions], lambda q: F.floor(BASE * q / (q + SKEW)))
+        fraction = once(quotients[divisions], lambda q: F.floor(BASE * q / (q + SKEW)))
         return BASE * divisions + fraction
 
     damped = F.floor(step / damping)
-    return _once(damped + F.floor(damped / length), of_scaled)
+    return once(damped + F.floor(damped / length), of_scaled)
