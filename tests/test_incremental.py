@@ -146,7 +146,7 @@ def test_a_crash_at_any_publication_is_cured_by_a_rerun(load, warehouse, monkeyp
     def publish(*drafts, **options):
         if any(draft.table == table.name and draft.added for draft in drafts):
             raise OSError("made-up failure")
-        Warehouse.publish(warehouse, *drafts)
+        Warehouse.publish(warehouse, *drafts, **options)
 
     monkeypatch.setattr(warehouse, "publish", publish)
     with made_up_failure():
