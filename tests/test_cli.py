@@ -91,6 +91,7 @@ def test_cascaded_keys_are_fetched_alike_from_sources_and_copies(call):
     call("copy-sources")
     fetched = call("fetch")
     assert "CLAIMS: 0" not in fetched and fetched == call("fetch --from-copies")
+    assert call("copy-sources --verify").count(": 0 rows written") == 3
 
 
 def test_summaries_verdicts_and_statistics(call, warehouse):

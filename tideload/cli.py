@@ -16,6 +16,7 @@ from tideload import insurance
 from tideload.errors import FOREIGN_MARK, LoadError
 from tideload.jobs.append import AppendLoader
 from tideload.jobs.control import ControlTable
+from tideload.jobs.copies import CopyRefresh
 from tideload.jobs.facts import build_summary
 from tideload.jobs.feed import FeedLoad
 from tideload.jobs.fetch import KeyedSources, fetch_staged
@@ -77,6 +78,7 @@ STAGING_MODES = {
 }
 STREAMS = ("changes", "parents", "matches", "fact", "requests", "readiness", "status")
 OWN_PROCESSES = {
+    "copy-sources": insurance.SOURCE_COPY,
     "load-feed": insurance.FEED_LOAD,
     "load-history": insurance.PERIOD_LOAD,
     "stage-keys": insurance.KEY_EXTRACT,
@@ -276,8 +278,11 @@ def stage_keys(call: Call) -> None:
 
 
 def copy_sources(call: Call) -> None:
-    """Store policies, claims and policyholders clustered by key, for fetch --from-copies."""
-    KeyedSources(call.warehouse, insurance.KEY_SOURCES).store(call.tables)
+    """Make or refresh the copies of the sources, clustered by key, for fetch --from-copies."""
+    copies = KeyedSources(call.warehouse, insurance.KEY_SOURCES)
+    refresh = CopyRefresh(call.tables, copies, call.args.process, call.args.user)
+    for source, rows in refresh.run(call.now, call.args.verify).items():
+        print(f"{source}: {rows} rows written")
 
 
 def fetch(call: Call) -> None:
@@ -384,8 +389,9 @@ def build_parser() -> argparse.ArgumentParser:
     for step in (run, backfill, batches, open_run, extract, merge, close_run, repair):
         own = command(step, "batch") if step is extract else command(step)
         own.add_argument("--complete-all", action="store_true", help="also unserved requests")
-    for plain in (load_feed, load_history, summarise, copy_sources, abandon, restore_marks, unused):
+    for plain in (load_feed, load_history, summarise, abandon, restore_marks, unused):
         command(plain)
+    command(copy_sources).add_argument("--verify", action="store_true", help="compare all rows")
     command(fetch).add_argument("--from-copies", action="store_true", help="see copy-sources")
     gathered = command(statistics)
     partitioned = [name for name, table in TABLES.items() if table.partitioning]

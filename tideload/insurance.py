@@ -273,6 +273,7 @@ HISTORY_LOAD = "HISTORY_LOAD"
 WEEKLY_CATCHUP = "WEEKLY_CATCHUP"
 FEED_LOAD = "FEED_LOAD"
 PERIOD_LOAD = "PERIOD_LOAD"
+SOURCE_COPY = "SOURCE_COPY"
 
 # Their marks tell how far the facts are loaded.
 FACT_PROCESSES = (DELTA_MAIN, HISTORY_LOAD, WEEKLY_CATCHUP, *WAREHOUSE_LOAD.batches)

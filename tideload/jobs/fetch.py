@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from tideload.functions.keys import is_key, key_kind
 from tideload.functions.times import TimeWindow
 from tideload.operators.changes import read_changes
+from tideload.operators.differences import differing_keys
 from tideload.operators.facts import fetch_rows
-from tideload.operators.joins import store, without_keys
+from tideload.operators.joins import Measured, lookup, narrow, store, without_keys
 from tideload.session import side_by_side
 from tideload.sources.schemas import TYPED_STAGING, name_partition
 from tideload.sources.tables import Clustering, Source, Table, TableReader
@@ -40,12 +42,7 @@ class KeyedSources:
 
     def store(self, tables: TableReader) -> None:
         """Copy every source whole, in place of any earlier copy. All appear at the same moment."""
-
-        def draft(source: Source) -> Draft:
-            copy = self.warehouse.snapshot(self.copy_of(source))
-            return copy.draft_replace(tables.read(source.table))
-
-        self.warehouse.publish(*side_by_side(self.warehouse.spark, draft, self.sources))
+        self._publish(partial(self.draft_whole, tables))
 
     def refresh(self, tables: TableReader, window: TimeWindow) -> None:
         """Bring the rows changed in a window into the copies, rewriting only their keys' files.
@@ -54,19 +51,52 @@ class KeyedSources:
         """
         if repeating := [source.name for source in self.sources if not source.unique_key]:
             raise ValueError(f"the keys of {', '.join(repeating)} repeat; store them anew instead")
+        self._publish(partial(self.draft_changes, tables, window=window))
 
-        def draft(source: Source) -> Draft:
-            copy = self.warehouse.snapshot(self.copy_of(source))
-            changed = store(read_changes(tables, source, window))
-            if not changed.count:
-                return Draft(copy.table.name)
+    def draft_whole(self, tables: TableReader, source: Source) -> Draft:
+        """A new copy of a source."""
+        copy = self.warehouse.snapshot(self.copy_of(source))
+        return copy.draft_replace(tables.read(source.table))
 
-            def replace_changed(rows: DataFrame) -> DataFrame:
-                return without_keys(rows, changed.select(source.key)).unionByName(changed.rows)
+    def draft_changes(self, tables: TableReader, source: Source, window: TimeWindow) -> Draft:
+        """The copy of a source with unique keys, with the rows changed in a window.
 
-            return copy.draft_change(changed.rows, changed.count, replace_changed)
+        A row without a key is left out, since every overlapping window would add it again.
+        """
+        copy = self.warehouse.snapshot(self.copy_of(source))
+        changed = store(read_changes(tables, source, window).where(F.isnotnull(source.key)))
+        if not changed.count:
+            return Draft(copy.table.name)
 
-        self.warehouse.publish(*side_by_side(self.warehouse.spark, draft, self.sources))
+        def replace_changed(rows: DataFrame) -> DataFrame:
+            return without_keys(rows, changed.select(source.key)).unionByName(changed.rows)
+
+        return copy.draft_change(changed.rows, changed.count, replace_changed)
+
+    def draft_differences(self, tables: TableReader, source: Source) -> Draft:
+        """The copy made equal to its source, whatever the change times say.
+
+        Both are read whole, but only the files of the keys that differ are rewritten. That also
+        catches deleted rows, edits without a new change time, and keys that repeat or are null.
+        """
+        copy, key = self.warehouse.snapshot(self.copy_of(source)), F.col(source.key)
+        original = source.table.conform(tables.read(source.table))
+        compared = differing_keys(original, copy.rows, source.key)
+        differing = store(compared, keyless=F.count_if(key.isNull()))
+        if not differing.count:
+            return Draft(copy.table.name)
+
+        keys = Measured(differing.rows.where(key.isNotNull()).select(key), differing.metrics)
+        keyless = key.isNull() & F.lit(differing.metrics["keyless"] > 0)
+        keyed = lookup(narrow(original, keys), keys, [source.key], "left_semi")
+        current = store(original.where(keyless).unionByName(keyed))
+
+        def replace_differing(rows: DataFrame) -> DataFrame:
+            return without_keys(rows.where(~keyless), keys).unionByName(current.rows)
+
+        deleted = differing.rows.where("_rows = 0").select(key)
+        delta = current.rows.unionByName(deleted, allowMissingColumns=True)
+        return copy.draft_change(delta, current.count, replace_differing)
 
     def read(self, table: Table) -> DataFrame:
         return self._copy(table).rows
@@ -74,6 +104,9 @@ class KeyedSources:
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         return self._copy(table, *keys.columns).rows_near(keys)
 
+    def _publish(self, draft: Callable[[Source], Draft]) -> None:
+        self.warehouse.publish(*side_by_side(self.warehouse.spark, draft, self.sources))
+
     def _copy(self, table: Table, *by: str) -> Snapshot:
         """A copy of the table, if possible one that is clustered ``by`` one of these columns."""
         copies = [source for source in self.sources if source.table.name == table.name]

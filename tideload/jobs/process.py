@@ -48,6 +48,7 @@ class Purpose(IntEnum):
     FEED_LOAD = 2
     KEY_EXTRACTION = 3
     HISTORY_LOAD = 4
+    SOURCE_COPY = 5
 
 
 @dataclass(frozen=True)

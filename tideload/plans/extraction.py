@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.errors import LoadError
-from tideload.functions.keys import DATE, NUMBER, TEXT, key_kind, key_text
+from tideload.functions.keys import DATE, NUMBER, TEXT, key_text
 from tideload.insurance import (
     CLAIM_WITH_ACTIVITIES,
     DELTA_MAIN,
@@ -31,26 +31,24 @@ from tideload.jobs.key_extraction import KeyExtraction, counted_staging
 from tideload.jobs.process import delta_window
 from tideload.jobs.staging import accumulate, clean_staging, count_active_runs, staging_folders
 from tideload.operators import changes
-from tideload.plans.workspace import HISTORY_START, NOW, left_in_staging, workspace
+from tideload.plans.workspace import (
+    HISTORY_START,
+    NOW,
+    TYPED_KEY_COLUMNS,
+    by_type,
+    left_in_staging,
+    source_details,
+    workspace,
+)
 from tideload.session import scratch_folder, side_by_side, together
 from tideload.sources.schemas import CONTROL, SHARED_STAGING, STAGING_PREFIX, TYPED_STAGING
 from tideload.sources.tables import ParquetTables, Partitioning, Source, Table
 from tideload.sources.warehouse import Draft, Warehouse
 
-# The column of staged_keys that holds each type of key.
-TYPED_KEY_COLUMNS = {NUMBER: "number_id", TEXT: "text_id", DATE: "date_id"}
-
 CHUNK_LENGTH = timedelta(days=7)
 
 DAY_FOLDER_RUNS = (datetime(2025, 9, 15), NOW)
 
-# A text and an amount by which the fetched rows of each source can be recognised.
-FETCHED_DETAILS = {
-    "POLICIES": ("policy_status", "premium"),
-    "CLAIMS": ("claim_status", "reserve"),
-    "POLICYHOLDERS": ("surname", "NULL"),
-}
-
 
 def extract_cold_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first extraction of a process without a mark, which stages every dated policy."""
@@ -80,7 +78,7 @@ def extract_typed_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def stacked(kind: str) -> DataFrame:
         return warehouse.read(TYPED_STAGING[kind]).selectExpr(
-            f"'{kind}' AS key_type", "table_source", *_by_type("record_id", kind), "extracted_at"
+            f"'{kind}' AS key_type", "table_source", *by_type("record_id", kind), "extracted_at"
         )
 
     _restore_typed_staging(tables, warehouse)
@@ -130,18 +128,7 @@ def keyed_source_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
     keyed = KeyedSources(warehouse, KEY_SOURCES)
     together(spark, lambda: keyed.store(tables), lambda: _restore_typed_staging(tables, warehouse))
     fetch_staged(keyed, warehouse, KEY_SOURCES)
-
-    def delivered(source: Source) -> DataFrame:
-        detail, amount = FETCHED_DETAILS[source.name]
-        return warehouse.read(fetched_rows(source)).selectExpr(
-            f"'{source.name}' AS table_source",
-            *_by_type(source.key, key_kind(source.key_type)),
-            f"{detail} AS detail",
-            f"{amount} AS amount",
-            source.changed_at,
-        )
-
-    return reduce(DataFrame.union, map(delivered, KEY_SOURCES))
+    return source_details(warehouse, fetched_rows)
 
 
 def stage_child_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -222,11 +209,6 @@ def _restore_typed_staging(tables: ParquetTables, warehouse: Warehouse) -> None:
     side_by_side(warehouse.spark, restore, TYPED_STAGING)
 
 
-def _by_type(key: str, kind: str) -> list[str]:
-    """A key in the column of its type, and null in the other two."""
-    return [f"{key if of == kind else 'NULL'} AS {name}" for of, name in TYPED_KEY_COLUMNS.items()]
-
-
 def _restore_all_staging(tables: ParquetTables, warehouse: Warehouse) -> None:
     """Split staged_keys, in one pass, into a table per kind of staging and source."""
     name = "hex(xxhash64(staging_kind, table_source))"

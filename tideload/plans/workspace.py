@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideload.insurance import STAGED_KEYS
+from tideload.functions.keys import DATE, NUMBER, TEXT, key_kind
+from tideload.insurance import KEY_SOURCES, STAGED_KEYS
 from tideload.jobs.incremental import IncrementalLoad, LoadModel
 from tideload.jobs.staging import SourceStaging
 from tideload.session import scratch_folder
 from tideload.sources.archive import DayArchive
 from tideload.sources.files import Folder
-from tideload.sources.tables import ParquetTables, Table, TableReader
+from tideload.sources.tables import ParquetTables, Source, Table, TableReader
 from tideload.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 9, 16, 2)
@@ -23,6 +26,16 @@ HISTORY_START = datetime(2021, 11, 1)
 
 OPERATOR = "operator"
 
+# The column of staged_keys that holds each type of key.
+TYPED_KEY_COLUMNS = {NUMBER: "number_id", TEXT: "text_id", DATE: "date_id"}
+
+# A text and an amount by which the rows of each source can be recognised.
+SOURCE_DETAILS = {
+    "POLICIES": ("policy_status", "premium"),
+    "CLAIMS": ("claim_status", "reserve"),
+    "POLICYHOLDERS": ("surname", "NULL"),
+}
+
 
 def read(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
     return ParquetTables(spark, sf_dir).read(table)
@@ -60,3 +73,24 @@ def restore_source_staging(tables: ParquetTables, staging: SourceStaging) -> Non
     rows = left_in_staging(tables, "SOURCE", "number_id")
     own = rows.where(F.col("table_source") == staging.source.name)
     staging.warehouse.append(staging.table, own)
+
+
+def by_type(key: str, kind: str) -> list[str]:
+    """A key in the column of its type, and null in the other two."""
+    return [f"{key if of == kind else 'NULL'} AS {name}" for of, name in TYPED_KEY_COLUMNS.items()]
+
+
+def source_details(warehouse: Warehouse, table_of: Callable[[Source], Table]) -> DataFrame:
+    """The rows that a warehouse holds of each source, by typed key, a text and an amount."""
+
+    def details(source: Source) -> DataFrame:
+        detail, amount = SOURCE_DETAILS[source.name]
+        return warehouse.read(table_of(source)).selectExpr(
+            f"'{source.name}' AS table_source",
+            *by_type(source.key, key_kind(source.key_type)),
+            f"{detail} AS detail",
+            f"{amount} AS amount",
+            source.changed_at,
+        )
+
+    return reduce(DataFrame.union, map(details, KEY_SOURCES))
