@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import by_id, components_of, table
 from tideload.llm import embeddings, tiles
 from tideload.llm.batches import to_lists, to_matrix
-from tideload.llm.embeddings import SignIndex, near_duplicates
+from tideload.llm.embeddings import SignIndex, fit_index, near_duplicates
 
 COLUMNS = "vec_id bigint, embedding array<double>, kept string"
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -23,6 +23,21 @@ def at_cosine(vectors: np.ndarray, cosine: float, chance: np.random.Generator) -
     return cosine * unit + math.sqrt(1 - cosine**2) * aside
 
 
+def sharing_a_direction(count: int, chance: np.random.Generator) -> np.ndarray:
+    """Unit vectors of which any two have a cosine of about 0.7."""
+    return at_cosine(np.ones((count, 64)), math.sqrt(0.7), chance)
+
+
+def numbered(vectors: np.ndarray) -> pa.Table:
+    return pa.table({"id": np.arange(len(vectors)), "vector": to_lists(vectors)})
+
+
+def pairs_in_buckets(index: SignIndex, vectors: np.ndarray) -> int:
+    codes = to_matrix(index.hash(numbered(vectors).to_batches()[0])[-1])
+    sizes = np.concatenate([np.unique(of_table, return_counts=True)[1] for of_table in codes.T])
+    return (sizes * (sizes - 1) // 2).sum()
+
+
 def test_links_and_components_match_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 25)
     monkeypatch.setattr(embeddings, "CROWDED_FROM", 25)
@@ -61,6 +76,38 @@ def test_the_default_recall_holds_at_the_threshold_for_any_table_size(table_size
     assert (codes[:1000] == codes[1000:]).any(axis=1).mean() >= 0.98
 
 
+def test_vectors_that_share_a_direction_cost_less_than_all_pairs(spark):
+    vectors, pairs = sharing_a_direction(40_000, np.random.default_rng(2)), []
+    for part in (vectors[:10_000], vectors):
+        index = fit_index(spark.createDataFrame(numbered(part)), 0.9, 0.995, 0)
+        pairs.append(pairs_in_buckets(index, part))
+    assert pairs[1] < 4**1.7 * pairs[0]
+    assert pairs[1] < pairs_in_buckets(SignIndex.sized(40_000, 0.9, 0.995, 0), vectors) / 2
+
+
+def test_copies_and_tight_groups_do_not_lengthen_the_codes(spark):
+    chance = np.random.default_rng(3)
+    plain = chance.standard_normal((10_000, 64))
+    copies = np.repeat(plain[:2], 5000, axis=0)
+    vectors = np.vstack([plain, copies[:5000], at_cosine(copies[5000:], 0.99, chance)])
+    index = fit_index(spark.createDataFrame(numbered(vectors)), 0.9, 0.995, 0)
+    assert index == SignIndex.sized(20_000, 0.9, 0.995, 0)
+
+
+def test_recall_against_all_pairs_holds_for_vectors_that_share_a_direction(spark):
+    chance = np.random.default_rng(4)
+    plain = sharing_a_direction(7500, chance)
+    vectors = np.vstack([plain, at_cosine(plain[:500], 0.9001, chance)])
+    expected = np.array([(vectors @ vector >= 0.9).sum() - 1 for vector in vectors])
+
+    rows = spark.createDataFrame(numbered(vectors))
+    assert fit_index(rows, 0.9, 0.995, 0).bits > embeddings.MIN_BITS
+    found = by_id(near_duplicates(rows, id_column="id", vector="vector"), "id")
+    links = np.array([found[key].n_links for key in range(len(vectors))])
+    assert (links <= expected).all()
+    assert links.sum() >= 0.98 * expected.sum() >= 980
+
+
 def test_odd_vectors_and_ids(spark):
     rows = [*enumerate(UNUSABLE * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0] * 3)]
     rows += [(22, [1.0] * 3), (None, [1.0] * 3)]
@@ -78,5 +125,10 @@ def test_a_cosine_of_exactly_the_threshold_links_also_in_very_long_vectors(spark
     assert [found[key].component_id for key in range(6)] == [0, 0, 2, 2, 4, 5]
 
 
+def test_a_table_of_only_unusable_vectors_keeps_them_all(spark):
+    found = near_duplicates(table(spark, COLUMNS, enumerate(UNUSABLE))).collect()
+    assert [row.kept for row in found] == [True] * len(UNUSABLE)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicates(table(spark, COLUMNS, [])).collect() == []

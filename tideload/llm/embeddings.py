@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,11 @@ from tideload.operators.joins import Measured, lookup, store
 BUCKET_VECTORS = 256
 CROWDED_FROM = 2 * BUCKET_VECTORS
 MIN_BITS = 8
+MAX_BITS = 62
+MAX_TABLES = 1024
+SAMPLE_VECTORS = 1024
 SKETCH_BITS = 256
+MAX_SKETCH_BITS = 2048
 SKETCH_DEVIATIONS = 5
 # Keeps rounding errors from letting a vector into a clique.
 COSINE_MARGIN = 1e-9
@@ -62,16 +69,20 @@ def near_duplicates(
     short sketches; a vector itself goes just to buckets where another's sketch is near its own.
     A tight group of any size costs one cosine per member, and one with each outsider close to it.
 
+    Embeddings that share a direction crowd into few buckets. The sketches of a sample, of at most
+    twice ``SAMPLE_VECTORS``, show that; the index then takes longer codes, more tables and wider
+    sketches. Every vector is indexed, and ``recall`` holds whatever the sample shows.
+
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
-    nothing, nor do vectors of different lengths link. Very long vectors are compared whole, at a
-    few kilobytes of hyperplanes per dimension. Ids must be integers. Of rows that share one, one
-    stands for all, and rows without an id are left out. Other columns play no part. No rows give no
-    rows.
+    nothing, nor do vectors of different lengths link. Very long vectors are compared whole; a task
+    holds from 3 kB of hyperplanes per dimension up to 500 kB at ``MAX_TABLES``. Ids must be
+    integers. Of rows that share one, one stands for all, and rows without an id are left out. Other
+    columns play no part. No rows give no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     rows = one_per_id(identified(vectors, id_column, vector=F.col(vector)), "id")
-    index = SignIndex.sized(rows.count(), threshold, recall, seed)
+    index = fit_index(rows, threshold, recall, seed)
     hashed = store(map_slices(rows, "vector", index.hash, HASHED)).rows
     distinct = distinct_contents(hashed)
     cliques = _cliques(distinct.rows, rows, threshold)
@@ -79,7 +90,7 @@ def near_duplicates(
 
     tiles = into_tiles(_entries(members, "sketch", "clique"), BUCKET, "id", "clique")
     seats = map_tiles(tiles, BUCKET, index.shortlist, SEAT)
-    seated = seats.join(members.select("id", "copies", "codes", "clique"), "id").join(rows, "id")
+    seated = seats.join(members.select("id", "copies", "clique"), "id").join(rows, "id")
     links = map_tiles(seated, BUCKET, index.verify, LINK_SUMMARY)
     links = store(links.union(summarise_cliques(cliques.rows)))
     return with_components(hashed.select("id", "digest"), distinct, links).select(
@@ -90,6 +101,15 @@ def near_duplicates(
     )
 
 
+def fit_index(rows: DataFrame, threshold: float, recall: float, seed: int) -> SignIndex:
+    """The index for rows of ``id`` and ``vector``, by their number and a bounded sample."""
+    count = rows.count()
+    index = SignIndex.sized(count, threshold, recall, seed)
+    sample = rows.where(f"pmod(xxhash64(id), {count // SAMPLE_VECTORS + 1}) = 0")
+    sketched = map_slices(sample, "vector", index.hash, HASHED).drop("codes")
+    return index.fitted(sketched.orderBy("id").limit(2 * SAMPLE_VECTORS).toArrow(), count, recall)
+
+
 @dataclass(frozen=True)
 class SignIndex:
     """Hash tables whose codes say on which side of ``bits`` random hyperplanes a vector lies."""
@@ -98,37 +118,57 @@ class SignIndex:
     bits: int
     tables: int
     seed: int
+    sketch_bits: int = SKETCH_BITS
 
     @classmethod
     def sized(cls, vectors: int, threshold: float, recall: float, seed: int) -> SignIndex:
-        """Enough bits to keep buckets small, and enough tables to reach ``recall`` with them."""
+        """Enough bits for small buckets of evenly spread vectors, and tables for ``recall``."""
         bits = max(MIN_BITS, (vectors // BUCKET_VECTORS).bit_length())
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(threshold, bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), seed)
+        return cls(threshold, bits, _tables_needed(threshold, bits, recall), seed)
+
+    def fitted(self, sample: pa.Table, vectors: int, recall: float) -> SignIndex:
+        """With the further bits that make the least work, by a ``HASHED`` sample of the vectors.
+
+        In each table a vector costs a shuffled row, and about as much again, in comparisons and
+        copies for tiles, for every ``BUCKET_VECTORS`` strangers in its bucket. No bit is added
+        beyond ``MAX_TABLES``; what stays crowded is compared in tiles.
+        """
+        distances = np.arange(SKETCH_BITS + 1)
+        strangers = _pairs_by_distance(sample) * (vectors / max(sample.num_rows, 1) ** 2)
+        strangers[distances <= SKETCH_BITS * _flip(self.threshold)] = 0
+        median = np.searchsorted(strangers.cumsum(), strangers.sum() / 2) / SKETCH_BITS
+        widened, costs = replace(self, sketch_bits=_sketch_bits(self.threshold, median or 0.5)), {}
+        for bits in range(1, MAX_BITS + 1):
+            # The chance that one more of a sketch's hyperplanes leaves two vectors together.
+            strangers *= np.maximum(1 - distances / (SKETCH_BITS + 1 - bits), 0)
+            if bits < self.bits:
+                continue
+            tables = _tables_needed(self.threshold, bits, recall)
+            if tables <= MAX_TABLES:
+                per_table = 1 + strangers.sum() / BUCKET_VECTORS
+                costs[replace(widened, bits=bits, tables=tables)] = tables * per_table
+        return min(costs, key=costs.get, default=widened)
 
     def hash(self, batch: pa.RecordBatch) -> Columns:
         """The ``HASHED`` form of each vector. One that cannot link gets no digest."""
         lengths = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
         digests = np.full(len(lengths), None)
-        signs = np.zeros((len(lengths), SKETCH_BITS + self.tables * self.bits), bool)
+        signs = np.zeros((len(lengths), self.sketch_bits), bool)
+        codes = np.zeros((len(lengths), self.tables), np.int64)
         for dimension in np.unique(lengths[lengths > 0]):
             rows = np.flatnonzero(lengths == dimension)
             matrix = to_matrix(batch["vector"].take(rows)).astype(np.float64)
             usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
             rows, matrix = rows[usable], _rescaled(matrix[usable])
-            random = np.random.default_rng([self.seed, dimension])
-            signs[rows] = matrix @ random.standard_normal((dimension, signs.shape[1])) > 0
+            signs[rows] = matrix @ _hyperplanes(self, matrix.shape[1])[:, : self.sketch_bits] > 0
+            codes[rows] = np.column_stack(list(self._codes(matrix)))
             digests[rows] = np.array([xxhash.xxh3_128_digest(row) for row in matrix], object)
-        sketches = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
-        sides = signs[:, SKETCH_BITS:].reshape(-1, self.tables, self.bits)
-        codes = sides @ (1 << np.arange(self.bits))
+        sketches = np.packbits(signs, axis=1).view(np.int64)
         return batch["id"], digests, lengths, to_lists(sketches), to_lists(codes)
 
     def shortlist(self, tile: pa.RecordBatch) -> list[np.ndarray]:
         """The ``SEAT`` of every member whose sketch is near enough to another's for a link."""
-        flip = math.acos(self.threshold) / math.pi
-        deviation = math.sqrt(SKETCH_BITS * flip * (1 - flip))
-        limit = SKETCH_BITS * flip + SKETCH_DEVIATIONS * max(deviation, 1)
+        _, limit = _distance_range(self.sketch_bits, _flip(self.threshold))
         sketches, (left, right, due) = to_matrix(tile["sketch"]), _open_pairs(tile)
         near = due & (bit_distances(sketches[left], sketches[right]) <= limit)
         chosen = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
@@ -140,11 +180,75 @@ class SignIndex:
         norms, (left, right, due) = np.linalg.norm(matrix, axis=1), _open_pairs(tile)
         cosines = matrix[left] @ matrix[right].T / (norms[left, None] * norms[right])
         rows, columns = np.nonzero(due & (cosines >= self.threshold))
-        left, right = left[rows], right[columns]
-        for codes in to_matrix(tile["codes"]).T[: tile["hash_table"][0].as_py()]:
+        if not len(rows):
+            return [rows] * len(LINK_SUMMARY)
+        left, right = self._met_first(matrix, left[rows], right[columns], tile["hash_table"][0])
+        return summarise_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), left, right)
+
+    def _met_first(
+        self, matrix: np.ndarray, left: np.ndarray, right: np.ndarray, table: pa.Scalar
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows that share no bucket before ``table``.
+
+        Their codes are computed again, since sending all of them to every table would cost the
+        square of the number of tables.
+        """
+        linked, codes = np.zeros(len(matrix), bool), np.zeros(len(matrix), np.int64)
+        linked[left] = linked[right] = True
+        for earlier in islice(self._codes(matrix[linked]), table.as_py()):
+            codes[linked] = earlier
             apart = codes[left] != codes[right]
             left, right = left[apart], right[apart]
-        return summarise_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), left, right)
+            if not len(left):
+                break
+        return left, right
+
+    def _codes(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows' codes, table by table."""
+        planes, weights = _hyperplanes(self, matrix.shape[1]), 1 << np.arange(self.bits)
+        for first in range(self.sketch_bits, planes.shape[1], self.bits):
+            yield (matrix @ planes[:, first : first + self.bits] > 0) @ weights
+
+
+def _flip(cosine: float) -> float:
+    """The chance that a random hyperplane parts two vectors."""
+    return math.acos(cosine) / math.pi
+
+
+def _distance_range(bits: int, flip: float) -> tuple[float, float]:
+    """Between which distances two sketches all but surely lie, if each bit may ``flip``."""
+    spread = SKETCH_DEVIATIONS * max(math.sqrt(bits * flip * (1 - flip)), 1)
+    return bits * flip - spread, bits * flip + spread
+
+
+def _sketch_bits(threshold: float, stranger_flip: float) -> int:
+    """The width, up to ``MAX_SKETCH_BITS``, at which a sketch tells a stranger from a link."""
+    bits = SKETCH_BITS
+    while bits < MAX_SKETCH_BITS:
+        if max(_distance_range(bits, _flip(threshold))) < min(_distance_range(bits, stranger_flip)):
+            break
+        bits *= 2
+    return bits
+
+
+def _tables_needed(threshold: float, bits: int, recall: float) -> int:
+    return math.ceil(math.log1p(-recall) / math.log1p(-((1 - _flip(threshold)) ** bits)))
+
+
+@lru_cache(maxsize=1)
+def _hyperplanes(index: SignIndex, dimension: int) -> np.ndarray:
+    """A normal in each column: those of the sketch, then those of each table."""
+    random = np.random.default_rng([index.seed, dimension])
+    return random.standard_normal((dimension, index.sketch_bits + index.tables * index.bits))
+
+
+def _pairs_by_distance(hashed: pa.Table) -> np.ndarray:
+    """How many ordered pairs of vectors that could link differ in 0, 1, 2... bits of the sketch."""
+    usable = hashed.filter(pc.is_valid(hashed["digest"]))
+    sketches = pc.list_flatten(usable["sketch"]).to_numpy().reshape(-1, SKETCH_BITS // 64)
+    dimensions = usable["dimension"].to_numpy()
+    distances = bit_distances(sketches, sketches)[dimensions[:, None] == dimensions]
+    return np.bincount(distances, minlength=SKETCH_BITS + 1)
 
 
 def _entries(vectors: DataFrame, *columns: str) -> DataFrame:
