@@ -89,7 +89,7 @@ def list_members(packages: DataFrame) -> DataFrame:
                     raise ValueError(f"{row['package']}: {error}") from error
 
     paths = packages.select("package").dropna().distinct()
-    return map_rows(_deal(paths, 0, "package"), parse, MEMBERS)
+    return map_rows(deal(paths, 0, "package"), parse, MEMBERS)
 
 
 def read_index(packages: DataFrame, split_bytes: int = INDEX_SPLIT_BYTES) -> DataFrame:
@@ -119,7 +119,7 @@ def read_index(packages: DataFrame, split_bytes: int = INDEX_SPLIT_BYTES) -> Dat
     last = F.when(is_plain, F.col("size")).otherwise(0)
     splits = indexes.withColumn("begin", F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))))
     splits = splits.withColumn("end", F.when(is_plain, F.col("begin") + split_bytes))
-    splits = _deal(splits, listed.metrics["index_bytes"], "package", "name", "begin")
+    splits = deal(splits, listed.metrics["index_bytes"], "package", "name", "begin")
 
     words = F.split(readable(F.col("line")), " ", 3)
     lines = map_rows(splits, read_lines, LINES).where(readable(F.col("line")).rlike(r"^[^!\s]"))
@@ -158,7 +158,7 @@ def read_records(entries: DataFrame) -> DataFrame:
     total = F.sum(F.when(F.isnotnull("start"), F.col("length")))
     ranges = store(entries.select("package", "start", "length"), total=total)
     stretch = F.expr(f"start DIV {STRETCH_BYTES}")
-    dealt = _deal(ranges.rows, ranges.metrics["total"], "package", stretch)
+    dealt = deal(ranges.rows, ranges.metrics["total"], "package", stretch)
     parts = map_rows(dealt.sortWithinPartitions("package", "start"), fetch, PARTS)
     parts = parts.withColumns({name: readable(F.col(name)) for name in HEADERS})
     return parts.select(
@@ -203,7 +203,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return extend(records, inputs, derive, columns)
 
 
-def _deal(work: DataFrame, total_bytes: int | None, *unit: str | Column) -> DataFrame:
+def deal(work: DataFrame, total_bytes: int | None, *unit: str | Column) -> DataFrame:
     """Spread rows that are small, but stand for so many bytes to read, over enough tasks."""
     tasks = max(parallelism(work.sparkSession), (total_bytes or 0) // TASK_BYTES)
     return work.repartition(tasks, *unit)
@@ -237,14 +237,15 @@ def _parts(content: bytes) -> tuple[bytes | None, bytes | None, bytes | None, st
         record = zlib.decompress(content, GZIP) if content.startswith(GZIP_MAGIC) else content
     except zlib.error as error:
         return None, None, None, f"the record does not inflate: {error}"
-    head, rest = _split_head(record)
+    head, rest = split_head(record)
     length = BLOCK_LENGTH.search(head)
     if not head.startswith(b"WARC/") or not length or int(length[1]) > len(rest):
         return None, None, None, "the bytes are not a whole WARC record"
     block = rest[: int(length[1])]
-    return head, *(_split_head(block) if HOLDS_HTTP.search(head) else (None, block)), None
+    return head, *(split_head(block) if HOLDS_HTTP.search(head) else (None, block)), None
 
 
-def _split_head(message: bytes) -> tuple[bytes, bytes]:
+def split_head(message: bytes) -> tuple[bytes, bytes]:
+    """What stands before a message's first blank line, and what follows it."""
     head, *body = HEAD_END.split(message, maxsplit=1)
     return head, b"".join(body)

@@ -116,7 +116,7 @@ def _records(captures: DataFrame) -> DataFrame:
     timestamp = F.regexp_replace("date", r"\D", "")
     return captures.withColumn("block", block).select(
         F.concat(_head("WARC/1.1", fields), "block", F.lit(b"\r\n\r\n")).alias("record"),
-        F.concat_ws(" ", _url_key(F.col("url")), timestamp, described).alias("entry"),
+        F.concat_ws(" ", url_key(F.col("url")), timestamp, described).alias("entry"),
         F.to_json(F.struct("url", F.col("date").alias("ts"))).alias("page"),
     )
 
@@ -138,7 +138,7 @@ def _safe_url(url: Column) -> Column:
     return F.coalesce(encoded, F.nullif(url, F.lit("")), F.lit("about:blank"))
 
 
-def _url_key(url: Column) -> Column:
+def url_key(url: Column) -> Column:
     """The form that indexes sort by: ``https://www.a.example/B`` is ``example,a)/b``."""
     host, port, rest = (F.regexp_extract(F.lower(url), URL, group) for group in (1, 2, 3))
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), rest)
