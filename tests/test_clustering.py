@@ -166,7 +166,7 @@ def test_a_hot_key_fills_several_files_and_every_key_is_found(spark, warehouse,
 def copies(spark, data_dir):
     tables, warehouse = workspace(spark, str(data_dir / "sf0.01"), CONTROL, REQUESTS, TABLE)
     keyed = KeyedSources(warehouse, [POLICY_SOURCE], max_file_rows=600)
-    keyed.store(tables)
+    keyed.store(tables, NOW)
     return tables, keyed
 
 
@@ -192,7 +192,7 @@ def test_a_refresh_rewrites_only_the_files_of_changed_rows(spark, warehouse):
     policies = [{"policy_id": key, "changed_at": at("2020-01-01")} for key in range(40)]
     tables = MemoryTables(spark, policies=policies)
     keyed = KeyedSources(warehouse, [POLICY_SOURCE], max_file_rows=20)
-    keyed.store(tables)
+    keyed.store(tables, NOW)
     before = set(keyed.read(POLICIES).inputFiles())
     policies[15] |= {"agent_id": 9, "changed_at": NOW}
     keyed.refresh(tables, TimeWindow(NOW, NOW + timedelta(days=1)))

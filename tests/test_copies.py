@@ -11,16 +11,31 @@ from tests.helpers import (
     audit_trail,
     configured,
     control_row,
+    fill,
     frame,
     made_up_failure,
+    process,
     refused,
+    request,
     shuffled_rows,
 )
-from tideload.insurance import HOLDER_SOURCE, POLICIES, POLICY_SOURCE, POLICYHOLDERS, SOURCE_COPY
+from tideload.functions.keys import NUMBER
+from tideload.functions.times import MICROSECOND, TimeWindow
+from tideload.insurance import (
+    DELTA_MAIN,
+    HOLDER_SOURCE,
+    POLICIES,
+    POLICY_LOAD,
+    POLICY_SOURCE,
+    POLICYHOLDERS,
+    SOURCE_COPY,
+)
 from tideload.jobs.copies import CopyRefresh
-from tideload.jobs.fetch import KeyedSources
+from tideload.jobs.fetch import KeyedSources, fetch_staged
+from tideload.jobs.incremental import IncrementalLoad
 from tideload.jobs.process import Process, Purpose
 from tideload.operators.differences import differing_keys
+from tideload.sources.schemas import CONTROL, REQUESTS, TYPED_STAGING
 
 LONG_AGO, FIRST, SECOND = at("2020-01-01"), at("2025-09-15"), at("2025-09-16")
 
@@ -95,3 +110,82 @@ def test_the_mark_of_a_load_is_not_moved(spark, warehouse):
     Process(warehouse, SOURCE_COPY).claim(Purpose.FACT_LOAD)
     with refused("FOREIGN_MARK"):
         refresh_of(warehouse, MemoryTables(spark), POLICY_SOURCE).run(FIRST)
+
+
+def load_from(copies: KeyedSources, **control) -> IncrementalLoad:
+    fill(copies.warehouse, CONTROL, [process(DELTA_MAIN, LONG_AGO, **control)])
+    return IncrementalLoad(copies, copies.warehouse, POLICY_LOAD, DELTA_MAIN)
+
+
+def loaded(warehouse, column: str) -> list:
+    return values_of(warehouse.read(POLICY_LOAD.facts[0].table), column)
+
+
+def test_a_load_does_not_pass_changes_that_its_copies_lack(spark, warehouse):
+    policies = [{"policy_id": 1, "changed_at": LONG_AGO}]
+    refresh = refresh_of(warehouse, MemoryTables(spark, policies=policies), POLICY_SOURCE)
+    load = load_from(refresh.copies)
+    with refused("STALE_COPY"):
+        load.run(FIRST)
+
+    refresh.run(FIRST)
+    policies.append({"policy_id": 2, "changed_at": FIRST + timedelta(hours=1)})
+    with refused("STALE_COPY"):
+        load.run(SECOND)
+    assert control_row(warehouse, DELTA_MAIN).last_success_run == LONG_AGO
+    assert ("EXTRACT POLICIES", "FAILED") in audit_trail(warehouse)
+
+    refresh.run(SECOND)
+    load.run(SECOND)
+    assert loaded(warehouse, "policy_id") == [1, 2]
+
+
+def test_a_backfill_needs_copies_as_new_as_its_opening(spark, warehouse):
+    refresh = refresh_of(warehouse, MemoryTables(spark, policies=[{"policy_id": 1}]), POLICY_SOURCE)
+    load = load_from(refresh.copies, chunk_days=7)
+    refresh.run(FIRST)
+    with refused("STALE_COPY"):
+        load.run(SECOND)
+
+
+def test_a_fetch_needs_copies_as_new_as_its_keys(spark, warehouse):
+    tables = MemoryTables(spark, policies=[{"policy_id": 1}])
+    copies, key = KeyedSources(warehouse, [POLICY_SOURCE]), {"table_source": "POLICIES"}
+    staged = [key | {"record_id": 1, "extracted_at": time} for time in (LONG_AGO, FIRST)]
+    fill(warehouse, TYPED_STAGING[NUMBER], staged)
+    copies.store(tables, FIRST - MICROSECOND)
+    copies.refresh(tables, TimeWindow(FIRST, SECOND))
+    with refused("STALE_COPY"):
+        fetch_staged(copies, warehouse, [POLICY_SOURCE])
+
+    copies.refresh(tables, TimeWindow(FIRST - MICROSECOND, FIRST))
+    assert fetch_staged(copies, warehouse, [POLICY_SOURCE]) == {"POLICIES": 1}
+
+
+def test_a_copy_that_missed_a_refresh_is_compared_with_its_source(spark, warehouse):
+    tables = MemoryTables(spark, policies=[{"policy_id": 1}])
+    refresh = refresh_of(warehouse, tables, POLICY_SOURCE)
+    refresh.run(LONG_AGO)
+    tables.records["policies"].append({"policy_id": 2, "changed_at": at("2022-01-01")})
+    refresh_of(warehouse, tables, HOLDER_SOURCE).run(FIRST)
+    refresh.run(SECOND)
+    assert values_of(refresh.copies.read(POLICIES), "policy_id") == [1, 2]
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_request_brings_a_silent_edit_through_the_copy(spark, warehouse, broadcast_threshold):
+    policies = [{"policy_id": 2 * number, "agent_id": 0} for number in range(40)]
+    refresh = refresh_of(warehouse, MemoryTables(spark, policies=policies), POLICY_SOURCE)
+    load = load_from(refresh.copies)
+    refresh.run(FIRST)
+    policies[1] |= {"agent_id": 1}
+    policies[2] |= {"agent_id": 2, "changed_at": FIRST}
+    del policies[3]
+    # Policy 50 is unchanged and 71 does not exist, so their files stay.
+    fill(warehouse, REQUESTS, [request(key) for key in (2, 4, 6, 50, 71)])
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        assert refresh.run(SECOND) == {"POLICIES": 9}
+    assert rows_of(refresh.copies.read(POLICIES)) == rows_of(refresh.tables.read(POLICIES))
+    load.run(SECOND)
+    assert loaded(warehouse, "agent_id") == [0, 1, 2]

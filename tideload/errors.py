@@ -14,6 +14,7 @@ RULE_BROKEN = "RULE_BROKEN"
 LOAD_FAILED = "LOAD_FAILED"
 CHECKPOINT_LOST = "CHECKPOINT_LOST"
 FOREIGN_MARK = "FOREIGN_MARK"
+STALE_COPY = "STALE_COPY"
 
 
 class LoadError(Exception):

@@ -19,8 +19,9 @@ class CopyRefresh:
     """Carries what changed in the sources since a process's mark into their ``copies``.
 
     A source without a copy is copied whole. One with unique keys gives the rows changed in the
-    window, which leaves deleted rows in the copy. Any other is compared with its copy key by key,
-    and so are all while the process has no mark. Only files with a changed key are rewritten.
+    window and those with a pending reload request, which leaves other deleted rows in the copy.
+    Any other is compared with its copy key by key, and so is one whose copy is older than the mark
+    or has none. Only files with a changed key are rewritten.
     """
 
     tables: TableReader
@@ -45,13 +46,16 @@ class CopyRefresh:
         def audited_draft(source: Source) -> Draft:
             step = f"COPY {source.name}"
             with process.audit.failures(self.process, step, window):
-                draft = self._draft(source, None if verify else window)
+                has_gap = self.copies.date_of(source) < mark
+                draft = self._draft(source, None if verify or has_gap else window)
             process.audit.record(self.process, step, COMPLETED, _rows_written(draft), window)
             return draft
 
         sources = self.copies.sources
         drafts = side_by_side(self.copies.warehouse.spark, audited_draft, sources)
         process.advance(now, *drafts, mark=max(now, mark))
+        # A stop just here leaves the copies dated too early, which refuses jobs but loses nothing.
+        self.copies.warehouse.publish(counters=self.copies.dates(sources, max(now, mark)))
         return {source.name: _rows_written(draft) for source, draft in zip(sources, drafts)}
 
     def _draft(self, source: Source, window: TimeWindow | None) -> Draft:

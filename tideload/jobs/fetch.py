@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideload.functions.keys import is_key, key_kind
-from tideload.functions.times import TimeWindow
-from tideload.operators.changes import read_changes
+from tideload.functions.keys import NUMBER, is_key, key_kind
+from tideload.functions.times import MICROSECOND, TimeWindow
+from tideload.operators.changes import pending_requests, read_changes
 from tideload.operators.differences import differing_keys
 from tideload.operators.facts import fetch_rows
 from tideload.operators.joins import Measured, lookup, narrow, store, without_keys
 from tideload.session import side_by_side
-from tideload.sources.schemas import TYPED_STAGING, name_partition
-from tideload.sources.tables import Clustering, Source, Table, TableReader
+from tideload.sources.schemas import REQUESTS, TYPED_STAGING, name_partition
+from tideload.sources.tables import Clustering, Source, Table, TableReader, require_current
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse
 
+# Copies of sources that no longer change are current until then.
+FOR_GOOD = datetime.max
+
 
 @dataclass(frozen=True)
 class KeyedSources:
     """Copies of ``sources`` in the warehouse, each clustered by its key.
 
     This is a table reader, so any load or extraction can take it in place of the originals. Their
-    lookups by key then open only the files whose range holds one of the keys.
+    lookups by key then open only the files whose range holds one of the keys. A job that works as
+    of a later time than a copy's is refused with STALE_COPY, since it would pass changes unseen.
     """
 
     warehouse: Warehouse
@@ -40,18 +45,29 @@ class KeyedSources:
         clustering = Clustering(source.key, others, self.max_file_rows)
         return Table(f"{source.table.name}_by_{source.key}", columns, clustering=clustering)
 
-    def store(self, tables: TableReader) -> None:
+    def store(self, tables: TableReader, now: datetime) -> None:
         """Copy every source whole, in place of any earlier copy. All appear at the same moment."""
-        self._publish(partial(self.draft_whole, tables))
+        self._publish(partial(self.draft_whole, tables), self.dates(self.sources, now))
 
     def refresh(self, tables: TableReader, window: TimeWindow) -> None:
         """Bring the rows changed in a window into the copies, rewriting only their keys' files.
 
-        That takes unique keys, by which a changed row can be told from its earlier self.
+        That takes unique keys, by which a changed row can be told from its earlier self. A copy
+        becomes current until the window's end only if the window leaves no gap after its time.
         """
         if repeating := [source.name for source in self.sources if not source.unique_key]:
             raise ValueError(f"the keys of {', '.join(repeating)} repeat; store them anew instead")
-        self._publish(partial(self.draft_changes, tables, window=window))
+        start, end = window.extract_from, window.extract_to or window.extract_from
+        gapless = [each for each in self.sources if start <= self.date_of(each) < end]
+        self._publish(partial(self.draft_changes, tables, window=window), self.dates(gapless, end))
+
+    def date_of(self, source: Source) -> datetime:
+        """The time before which a source's copy holds every change; the earliest if it has none."""
+        return datetime.min + self.warehouse.counter(self._date_counter(source)) * MICROSECOND
+
+    def dates(self, sources: Iterable[Source], time: datetime) -> dict[str, int]:
+        """The counters to publish so that ``time`` becomes the :meth:`date_of` these sources."""
+        return dict.fromkeys(map(self._date_counter, sources), (time - datetime.min) // MICROSECOND)
 
     def draft_whole(self, tables: TableReader, source: Source) -> Draft:
         """A new copy of a source."""
@@ -61,17 +77,27 @@ class KeyedSources:
     def draft_changes(self, tables: TableReader, source: Source, window: TimeWindow) -> Draft:
         """The copy of a source with unique keys, with the rows changed in a window.
 
-        A row without a key is left out, since every overlapping window would add it again.
+        A row without a key is left out, since every overlapping window would add it again. Keys
+        with a pending reload request follow the source whatever their change time, or a load from
+        the copy would complete the request with the very row that it was meant to replace.
         """
         copy = self.warehouse.snapshot(self.copy_of(source))
         changed = store(read_changes(tables, source, window).where(F.isnotnull(source.key)))
-        if not changed.count:
+        keys = changed.select(source.key)
+        if requested := self._requested_keys(source):
+            current = store(source.table.conform(fetch_rows(tables, source, requested))).rows
+            held = source.table.conform(fetch_rows(self, source, requested))
+            outdated = store(differing_keys(current, held, source.key).select(source.key))
+            reloaded = lookup(current, outdated, [source.key], "left_semi")
+            changed = store(without_keys(changed.rows, outdated).unionByName(reloaded))
+            keys = store(keys.rows.union(outdated.rows).distinct())
+        if not keys.count:
             return Draft(copy.table.name)
 
         def replace_changed(rows: DataFrame) -> DataFrame:
-            return without_keys(rows, changed.select(source.key)).unionByName(changed.rows)
+            return without_keys(rows, keys).unionByName(changed.rows)
 
-        return copy.draft_change(changed.rows, changed.count, replace_changed)
+        return copy.draft_change(keys.rows, changed.count, replace_changed)
 
     def draft_differences(self, tables: TableReader, source: Source) -> Draft:
         """The copy made equal to its source, whatever the change times say.
@@ -104,15 +130,37 @@ class KeyedSources:
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         return self._copy(table, *keys.columns).rows_near(keys)
 
-    def _publish(self, draft: Callable[[Source], Draft]) -> None:
-        self.warehouse.publish(*side_by_side(self.warehouse.spark, draft, self.sources))
+    def current_until(self, table: Table) -> datetime:
+        return min(map(self.date_of, self._copied_as(table)))
+
+    def _publish(self, draft: Callable[[Source], Draft], dates: Mapping[str, int]) -> None:
+        drafts = side_by_side(self.warehouse.spark, draft, self.sources)
+        self.warehouse.publish(*drafts, counters=dates)
+
+    def _date_counter(self, source: Source) -> str:
+        return f"_copies/{self.copy_of(source).name}"
+
+    def _requested_keys(self, source: Source) -> Measured | None:
+        """The keys of a source that have a pending reload request, if there are any."""
+        if not source.batch or key_kind(source.key_type) != NUMBER:
+            return None
+        queue = self.warehouse.snapshot(REQUESTS).partitions([name_partition(source.batch)])
+        if not queue.folders:
+            return None
+        key = F.col("record_id").try_cast(source.key_type).alias(source.key)
+        keys = store(pending_requests(queue.rows, source).select(key).dropna().distinct())
+        return keys if keys.count else None
+
+    def _copied_as(self, table: Table) -> list[Source]:
+        sources = [source for source in self.sources if source.table.name == table.name]
+        if not sources:
+            raise KeyError(f"no copy of {table.name} is kept")
+        return sources
 
     def _copy(self, table: Table, *by: str) -> Snapshot:
         """A copy of the table, if possible one that is clustered ``by`` one of these columns."""
-        copies = [source for source in self.sources if source.table.name == table.name]
-        if not copies:
-            raise KeyError(f"no copy of {table.name} is kept")
-        return self.warehouse.snapshot(self.copy_of(max(copies, key=lambda each: each.key in by)))
+        source = max(self._copied_as(table), key=lambda each: each.key in by)
+        return self.warehouse.snapshot(self.copy_of(source))
 
 
 def fetched_rows(source: Source) -> Table:
@@ -127,7 +175,8 @@ def fetch_staged(
 
     A row comes once, however often its key was staged, and rows that share a key all come. Null
     and empty keys match nothing. The deliveries replace the earlier ones, all at the same moment;
-    staging and the sources stay as they are.
+    staging and the sources stay as they are. Copies that are older than a key's extraction are
+    refused with STALE_COPY.
     """
 
     def draft(source: Source) -> Draft:
@@ -135,9 +184,12 @@ def fetch_staged(
         own = staging.partitions([name_partition(source.name)]).rows
         key = F.col("record_id").try_cast(source.key_type)
         own = own.where((F.col("table_source") == source.name) & is_key(key, source.key_type))
-        keys = store(own.select(key.alias(source.key)).distinct())
+        latest = F.max("extracted_at")
+        stamped = own.groupBy(key.alias(source.key)).agg(latest.alias("extracted_at"))
+        keys = store(stamped, latest=latest)
+        require_current(tables, source.table, keys.metrics["latest"])
         delivery = warehouse.snapshot(fetched_rows(source))
-        return delivery.draft_replace(fetch_rows(tables, source, keys))
+        return delivery.draft_replace(fetch_rows(tables, source, keys.select(source.key)))
 
     drafts = side_by_side(warehouse.spark, draft, sources)
     warehouse.publish(*drafts)

@@ -45,7 +45,7 @@ from tideload.sources.schemas import (
     extract_step,
     name_partition,
 )
-from tideload.sources.tables import Source, TableReader
+from tideload.sources.tables import Source, TableReader, require_current
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse
 
 # Extractions are audited under the name of their batch, and merges under this one.
@@ -202,6 +202,8 @@ class IncrementalLoad:
         run = run or self._active_run(FACT_LOADER, MERGE_FACT)
         self.audit.record(FACT_LOADER, MERGE_FACT, IN_PROGRESS, 0, run.window, fact.table.name)
         with self.audit.failures(FACT_LOADER, MERGE_FACT, run.window):
+            for source in (fact.source, *fact.source.children):
+                require_current(self.tables, source.table, run.opened_at)
             keys = keys or self.staging(fact.source).keys()
             report = merge_keys(self.tables, self.warehouse, fact, keys, now)
         self.audit.record(

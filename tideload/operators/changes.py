@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideload.functions.keys import NUMBER, is_key, key_kind, key_text
 from tideload.functions.times import OVERLAP, TimeWindow, duration, moment, whole
 from tideload.sources.schemas import PENDING
-from tideload.sources.tables import DayReader, Source, TableReader
+from tideload.sources.tables import DayReader, Source, TableReader, require_current
 
 
 def changed_rows(rows: DataFrame, source: Source, window: TimeWindow) -> DataFrame:
@@ -22,6 +22,7 @@ def changed_rows(rows: DataFrame, source: Source, window: TimeWindow) -> DataFra
 
 def read_changes(tables: TableReader, source: Source, window: TimeWindow) -> DataFrame:
     """A source's :func:`changed_rows`. If it is stored by day, only the window's days are read."""
+    require_current(tables, source.table, window.extract_to)
     by_day = source.table.day_column and isinstance(tables, DayReader)
     rows = tables.read_days(source.table, window) if by_day else tables.read(source.table)
     return changed_rows(rows, source, window)

@@ -26,7 +26,7 @@ from tideload.insurance import (
     STAGED_KEYS,
     WEEKLY_CATCHUP,
 )
-from tideload.jobs.fetch import KeyedSources, fetch_staged, fetched_rows
+from tideload.jobs.fetch import FOR_GOOD, KeyedSources, fetch_staged, fetched_rows
 from tideload.jobs.key_extraction import KeyExtraction, counted_staging
 from tideload.jobs.process import delta_window
 from tideload.jobs.staging import accumulate, clean_staging, count_active_runs, staging_folders
@@ -126,7 +126,11 @@ def keyed_source_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source rows behind typed staging, fetched from copies that are clustered by key."""
     tables, warehouse = workspace(spark, sf_dir)
     keyed = KeyedSources(warehouse, KEY_SOURCES)
-    together(spark, lambda: keyed.store(tables), lambda: _restore_typed_staging(tables, warehouse))
+    together(
+        spark,
+        lambda: keyed.store(tables, FOR_GOOD),
+        lambda: _restore_typed_staging(tables, warehouse),
+    )
     fetch_staged(keyed, warehouse, KEY_SOURCES)
     return source_details(warehouse, fetched_rows)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Any, Protocol, runtime_checkable
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tideload.errors import STALE_COPY, LoadError
 from tideload.functions.times import TimeWindow
 from tideload.session import parallelism
 from tideload.sources.files import Folder
@@ -134,6 +135,19 @@ class KeyReader(TableReader, Protocol):
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame: ...
 
 
+@runtime_checkable
+class CopyReader(TableReader, Protocol):
+    """A reader of copies, each of which holds only the changes made before some time."""
+
+    def current_until(self, table: Table) -> datetime: ...
+
+
+def require_current(tables: TableReader, table: Table, time: datetime | None) -> None:
+    """STALE_COPY if the reader may lack a change to the table that was made before ``time``."""
+    if time and isinstance(tables, CopyReader) and tables.current_until(table) < time:
+        raise LoadError(STALE_COPY, f"the copy of {table.name} must be refreshed up to {time}")
+
+
 @dataclass(frozen=True)
 class ParquetTables:
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
