@@ -29,8 +29,8 @@ def walked(content: bytes, method: int = STORED) -> list[tuple]:
 def test_records_of_any_size_are_found_and_none_within_them(framed):
     nested = record("urn:nested", b"x")
     sizes = (0, 1, READ_BYTES - 300, 7, 3 * READ_BYTES, 5)
-    bodies = [*map(random.Random(1).randbytes, sizes), nested, gzip.compress(nested), bytes(9 << 20)]
-    records = [framed(record("urn:a", body)) for body in bodies]
+    bodies = [*map(random.Random(1).randbytes, sizes), nested, gzip.compress(nested)]
+    records = [framed(record("urn:a", body)) for body in (*bodies, bytes(9 << 20))]
     lengths = list(map(len, records))
     found = [each[:2] for each in walked(b"".join(records))]
     assert found == list(zip(accumulate(lengths, initial=0), lengths))
