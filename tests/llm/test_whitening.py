@@ -103,3 +103,16 @@ def test_the_plan_equals_a_plain_computation(spark, data_dir, tmp_path):
     assert rows.deviation.tolist() == deviations.repeat(4).tolist() and {*rows.n} == {len(points)}
     assert rows.explained[:4].tolist() == pytest.approx(values[:-5:-1] / values.sum(), rel=1e-12)
     assert rows.identity_error.nunique() == 1 and rows.identity_error[0] < 1e-12
+
+
+@pytest.mark.parametrize("cloud", ["round", "one point"])
+def test_a_saved_model_whitens_later_vectors_into_the_same_space(spark, tmp_path, cloud):
+    model = whitening.fit(vectors(spark, CLOUDS[cloud]), components=3)
+    model.save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+    loaded = whitening.Whitening.load(spark, str(tmp_path))
+    assert (loaded.count, loaded.total_variance) == (model.count, model.total_variance)
+    later = vectors(spark, [*(CLOUDS[cloud][:3] + 1), None])
+    assert sorted(loaded.transform(later).collect()) == sorted(model.transform(later).collect())

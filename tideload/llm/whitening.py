@@ -10,6 +10,7 @@ No vector is shuffled, and only one spectrum and one small matrix are collected.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,16 +19,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tideload.llm.batches import Columns, map_batches, slices, to_lists, with_computed
 from tideload.llm.spectra import EPSILON, Spectrum
+from tideload.sources.files import Folder
 
 # The refinement also takes in this many eigenvectors beyond those that are wanted.
 SPARE_COMPONENTS = 8
 FAN_IN = 16
+MODEL_FILE = "whitening.npz"
 
 SUMMARY = pa.schema({"sender": pa.int64(), "numbers": pa.list_(pa.float64())})
 
@@ -46,6 +49,23 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The model that was saved in a folder, to the last bit."""
+        with np.load(io.BytesIO(Folder(spark, folder).read(MODEL_FILE))) as stored:
+            fields = {name: part if part.ndim else part.item() for name, part in stored.items()}
+        return cls(**fields)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model, so that later vectors can be whitened into the same space.
+
+        A folder that holds one is refused: vectors whitened by two fits cannot be compared.
+        """
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        if not Folder(spark, folder).create(MODEL_FILE, content.getvalue()):
+            raise FileExistsError(f"{folder} already holds a model")
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
