@@ -244,6 +244,24 @@ def test_a_day_is_judged_at_its_deadline_and_then_forgotten(spark, warehouse, tm
     assert values_of(warehouse.read(deadlines.OPEN_DAY), "finish_day") == [date(2026, 3, 31)]
 
 
+def test_a_completion_dated_ahead_ends_no_day_before_the_clock_does(spark, warehouse, tmp_path):
+    def arrive(now: str, *times: str) -> list[tuple]:
+        records = [{"waiting_process": "BUSY", "finished_at": at(time)} for time in times]
+        completions = deliver(spark, tmp_path, COMPLETIONS, records)
+        known, since = spark.sql("VALUES 'BUSY'"), date(2026, 3, 1)
+        deadlines.judge_days(
+            completions, known, warehouse, MART_READINESS, since, clock=lambda: at(now)
+        ).awaitTermination()
+        verdicts = warehouse.read(deadlines.DAY_VERDICTS).collect()
+        return sorted((row.finish_day.day, row.silent) for row in verdicts)
+
+    assert arrive("2026-03-03 10:00", "2026-03-04", "9026-03-03") == [(1, True), (2, True)]
+    assert arrive("2026-03-01 10:00", "2026-03-02") == [(1, True), (2, False)]
+    assert arrive("2026-03-05", "2026-03-05") == [(1, True), (2, False), (3, True), (4, False)]
+    waiting = values_of(warehouse.read(deadlines.OPEN_DAY), "finish_day")
+    assert set(waiting) == {date(2026, 3, 5), date(9026, 3, 3)}
+
+
 def emitted(stream, mode: str, root: Path) -> list[tuple]:
     """Resume a stream from its checkpoint, and return what it emits until it has caught up."""
     rows = []

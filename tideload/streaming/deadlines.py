@@ -5,7 +5,8 @@ The stream is its own clock: a day has ended once any completion is dated after
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tideload.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, fold_in, greatest
 _PROCESS_DAY = {"waiting_process": "string", "finish_day": "date"}
 _TIMES = dict.fromkeys(LATEST_TIMES, "timestamp_ntz")
 
-# All the running state there is: the one day that has completions and has not ended.
+# All the running state there is: the day that has not ended, and any completions dated after it.
 OPEN_DAY = Table("readiness_open_day", _PROCESS_DAY | _TIMES)
 
 DAY_VERDICTS = Table(
@@ -44,12 +45,16 @@ def judge_days(
     rule: ReadinessRule,
     first_day: date,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
     """Maintain ``DAY_VERDICTS`` for a single column of ``processes``, from ``first_day`` on.
 
     The batch that passes a deadline stores a verdict for each of them, ``silent`` and N for those
     without a completion that day, and forgets the day. A late completion is never dropped: it
     corrects its stored verdict, and only that day's folder is written again.
+
+    Given a ``clock``, no day ends before it has ended by that clock too. A mistyped year then waits
+    in the state, instead of giving every process a verdict for every day up to it.
     """
     known = processes.toDF("waiting_process").dropna().distinct()
     on_match = greatest_of(LATEST_TIMES) | {"silent": "old.silent AND new.silent"}
@@ -60,10 +65,16 @@ def judge_days(
         arrived = batch.groupBy(*PROCESS_DAY).agg(*latest_times(rule, F.col("finished_at")))
         both = state.rows.withColumn("was_open", day).unionByName(arrived, allowMissingColumns=True)
         latest = (F.max(name).alias(name) for name in (*LATEST_TIMES, "was_open"))
-        days = store(both.groupBy(*PROCESS_DAY).agg(*latest), was=F.max("was_open"), now=F.max(day))
+        days = store(both.groupBy(*PROCESS_DAY).agg(*latest), was=F.min("was_open"), now=F.max(day))
         if not days.count:
             return []
-        open_day, first_due = days.metrics["now"], max(days.metrics["was"] or first_day, first_day)
+        was_open, latest_day = days.metrics["was"] or date.min, days.metrics["now"]
+        open_day = max(min(latest_day, clock().date()), was_open) if clock else latest_day
+        first_due, waiting = max(was_open, first_day), days.rows.where(day >= open_day)
+        if open_day < latest_day:
+            # The state's earliest row tells the next batch which day is open, so that needs one.
+            marker = OPEN_DAY.to_frame(warehouse.spark, [{"finish_day": open_day}])
+            waiting = OPEN_DAY.conform(waiting).union(marker)
 
         ended = days.rows.where((day >= first_day) & (day < open_day))
         heard = ended.withColumn("silent", F.lit(False)).join(known, "waiting_process", "left_semi")
@@ -76,7 +87,7 @@ def judge_days(
         return together(
             warehouse.spark,
             lambda: fold_in(warehouse, DAY_VERDICTS, heard, PROCESS_DAY, on_match, _with_flag),
-            lambda: state.draft_replace(days.rows.where(day == open_day)),
+            lambda: state.draft_replace(waiting),
         )
 
     dated = completions.where("finished_at IS NOT NULL")
