@@ -94,6 +94,14 @@ def test_cascaded_keys_are_fetched_alike_from_sources_and_copies(call):
     assert call("copy-sources --verify").count(": 0 rows written") == 3
 
 
+def test_a_night_through_the_copies_gives_the_same_facts(call, warehouse, tables):
+    call("run --complete-all --from-copies")
+    assert {"policies_by_policy_id", "claims_by_claim_no"} <= warehouse.folders().keys()
+    assert_matches_sql(warehouse.read(POLICY_FACT.table), loads_sql.INCREMENTAL_LOAD, tables)
+    claims = warehouse.read(CLAIM_FACT.table).drop(*STAMPS)
+    assert_matches_sql(claims, facts_sql.CLAIM_FACT_REFRESH, tables)
+
+
 def test_summaries_verdicts_and_statistics(call, warehouse):
     call("summarise")
     counts = values_of(warehouse.read(SALES_SUMMARY.table), "policy_count")

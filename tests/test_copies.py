@@ -35,6 +35,8 @@ from tideload.jobs.fetch import KeyedSources, fetch_staged
 from tideload.jobs.incremental import IncrementalLoad
 from tideload.jobs.process import Process, Purpose
 from tideload.operators.differences import differing_keys
+from tideload.operators.facts import fetch_rows
+from tideload.operators.joins import store
 from tideload.sources.schemas import CONTROL, REQUESTS, TYPED_STAGING
 
 LONG_AGO, FIRST, SECOND = at("2020-01-01"), at("2025-09-15"), at("2025-09-16")
@@ -189,3 +191,15 @@ def test_a_request_brings_a_silent_edit_through_the_copy(spark, warehouse, broad
     assert rows_of(refresh.copies.read(POLICIES)) == rows_of(refresh.tables.read(POLICIES))
     load.run(SECOND)
     assert loaded(warehouse, "agent_id") == [0, 1, 2]
+
+
+def test_only_lookups_by_a_copied_key_go_to_the_copy(spark, warehouse):
+    policies = [{"policy_id": key} for key in range(40)]
+    tables = MemoryTables(spark, policies=policies, policyholders=[{"holder_id": 7}])
+    reader = refresh_of(warehouse, tables, POLICY_SOURCE).refreshed_reader(FIRST)
+    tables.failing.add("policies")
+    for source in (POLICY_SOURCE, HOLDER_SOURCE):
+        keys = store(frame(spark, {source.key: "bigint"}, [(7,)]))
+        assert values_of(fetch_rows(reader, source, keys), source.key) == [7]
+    with made_up_failure():
+        reader.read(POLICIES).collect()

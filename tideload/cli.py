@@ -99,6 +99,9 @@ class Call:
 
     @cached_property
     def now(self) -> datetime:
+        return self.clock()
+
+    def clock(self) -> datetime:
         return self.args.now or self.spark.sql("SELECT localtimestamp()").first()[0]
 
     @cached_property
@@ -111,8 +114,12 @@ class Call:
 
     @cached_property
     def load(self) -> IncrementalLoad:
-        model, options = insurance.WAREHOUSE_LOAD, self.load_options
-        return IncrementalLoad(self.tables, self.warehouse, model, self.args.process, **options)
+        tables, model, options = self.tables, insurance.WAREHOUSE_LOAD, self.load_options
+        if getattr(self.args, "from_copies", False):
+            copies = KeyedSources(self.warehouse, (insurance.POLICY_SOURCE, insurance.CLAIM_SOURCE))
+            refresh = CopyRefresh(tables, copies, insurance.SOURCE_COPY, self.args.user)
+            tables = refresh.refreshed_reader(self.now)
+        return IncrementalLoad(tables, self.warehouse, model, self.args.process, **options)
 
     @property
     def load_options(self) -> dict:
@@ -265,7 +272,7 @@ def deadlines(call: Call) -> None:
     completions, rule = call.tables.stream(insurance.COMPLETIONS), insurance.MART_READINESS
     processes = call.warehouse.read(CONTROL).select("process_name")
     judge_days(
-        completions, processes, call.warehouse, rule, call.args.first_day, call.trigger
+        completions, processes, call.warehouse, rule, call.args.first_day, call.trigger, call.clock
     ).awaitTermination()
 
 
@@ -389,6 +396,8 @@ def build_parser() -> argparse.ArgumentParser:
     for step in (run, backfill, batches, open_run, extract, merge, close_run, repair):
         own = command(step, "batch") if step is extract else command(step)
         own.add_argument("--complete-all", action="store_true", help="also unserved requests")
+        if step in (run, backfill, merge):
+            own.add_argument("--from-copies", action="store_true", help="refresh them, then fetch")
     for plain in (load_feed, load_history, summarise, abandon, restore_marks, unused):
         command(plain)
     command(copy_sources).add_argument("--verify", action="store_true", help="compare all rows")

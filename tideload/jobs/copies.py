@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from tideload.functions.times import OVERLAP, TimeWindow
-from tideload.jobs.fetch import KeyedSources
+from tideload.jobs.fetch import KeyedSources, ThroughCopies
 from tideload.jobs.process import DEFAULT_USER, Process, Purpose
 from tideload.session import side_by_side
 from tideload.sources.schemas import COMPLETED, IN_PROGRESS, OPEN_RUN
@@ -58,6 +58,11 @@ class CopyRefresh:
         self.copies.warehouse.publish(counters=self.copies.dates(sources, max(now, mark)))
         return {source.name: _rows_written(draft) for source, draft in zip(sources, drafts)}
 
+    def refreshed_reader(self, now: datetime) -> ThroughCopies:
+        """Refresh the copies, and return the reader by which a load as of ``now`` uses them."""
+        self.run(now)
+        return ThroughCopies(self.tables, self.copies)
+
     def _draft(self, source: Source, window: TimeWindow | None) -> Draft:
         if not self.copies.warehouse.snapshot(self.copies.copy_of(source)).folders:
             return self.copies.draft_whole(self.tables, source)

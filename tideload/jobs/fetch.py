@@ -18,7 +18,14 @@ from tideload.operators.facts import fetch_rows
 from tideload.operators.joins import Measured, lookup, narrow, store, without_keys
 from tideload.session import side_by_side
 from tideload.sources.schemas import REQUESTS, TYPED_STAGING, name_partition
-from tideload.sources.tables import Clustering, Source, Table, TableReader, require_current
+from tideload.sources.tables import (
+    Clustering,
+    DayReader,
+    Source,
+    Table,
+    TableReader,
+    require_current,
+)
 from tideload.sources.warehouse import Draft, Snapshot, Warehouse
 
 # Copies of sources that no longer change are current until then.
@@ -163,6 +170,35 @@ class KeyedSources:
         return self.warehouse.snapshot(self.copy_of(source))
 
 
+@dataclass(frozen=True)
+class ThroughCopies:
+    """Scans the ``originals``, and looks keys up in those ``copies`` that are clustered by them.
+
+    So a load finds its changes in the day folders of its window, and their rows in the files of
+    their keys. A table without such a copy is read as it would be without this reader.
+    """
+
+    originals: TableReader
+    copies: KeyedSources
+
+    def read(self, table: Table) -> DataFrame:
+        return self.originals.read(table)
+
+    def read_days(self, table: Table, window: TimeWindow) -> DataFrame:
+        by_day = isinstance(self.originals, DayReader)
+        return self.originals.read_days(table, window) if by_day else self.read(table)
+
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        is_copied = self._copy_keys(table) & set(keys.columns)
+        return self.copies.read_near(table, keys) if is_copied else self.read(table)
+
+    def current_until(self, table: Table) -> datetime:
+        return self.copies.current_until(table) if self._copy_keys(table) else FOR_GOOD
+
+    def _copy_keys(self, table: Table) -> set[str]:
+        return {source.key for source in self.copies.sources if source.table.name == table.name}
+
+
 def fetched_rows(source: Source) -> Table:
     """Where :func:`fetch_staged` delivers the rows of a source."""
     return Table(f"fetched_{source.name.lower()}", source.table.columns)
