@@ -134,3 +134,38 @@ def test_pages_of_one_template_cost_comparisons_in_step_with_their_number(spark,
         assert rows_of(found, "n_links") == {(1,): pages - 1, (2,): 2, (pages + 1,): 1}
         costs.append(compared.value)
     assert costs[1] <= 5 * costs[0] and costs[1] < 2400**2 / 20
+
+
+@pytest.mark.parametrize("versions", [1, 2])
+def test_near_copies_make_pairs_of_cells_in_step_with_their_number(spark, monkeypatch, versions):
+    def counting(rows, bucket, compare, names):
+        found = tiles.map_tiles(rows, bucket, compare, names)
+        if names == jaccard.MEETING:
+            pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard, "map_tiles", counting)
+    original, pairs = prose(150, "crowd"), []
+    for count in (300, 1200):
+        # Edits made up for the test; each edited text comes in versions with different endings.
+        drafts = (edited(original, 1 + seed % 5, seed) for seed in range(count // versions))
+        texts = [draft + " more" * version for draft in drafts for version in range(versions)]
+        sets = [{*map(hash, shingles_of(text, 5))} for text in texts]
+        links = [
+            (a, b)
+            for a, b in combinations(range(count), 2)
+            if 5 * (shared := len(sets[a] & sets[b])) >= 4 * (len(sets[a]) + len(sets[b]) - shared)
+        ]
+        expected = components_of(range(count), links)
+        found = JaccardJoin(documents(spark, enumerate(texts)), 5, 0.8).components()
+        assert rows_of(found) == {(key, len(sets[key]), *expected[key]): 1 for key in expected}
+    assert pairs[1] <= 5 * max(pairs[0], 300) and pairs[1] < 20 * 1200
+
+
+def test_results_stay_exact_when_every_shared_signature_has_a_hub(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(jaccard, "HUB_FROM", 2)
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 2000)
+    join = JaccardJoin(documents(spark, TEXTS.items()), WIDTH, float(THRESHOLD))
+    expected = {(key, len(SETS[key]), *COMPONENTS[key]): 1 for key in TEXTS}
+    assert rows_of(join.components()) == expected
+    assert rows_of(join.deduplicated(), "doc_id") == {(key,): 1 for key, _ in COMPONENTS.values()}

@@ -5,8 +5,10 @@ not joined document by document:
 
 1. Documents with equal sets are reduced to one.
 2. A few signatures of each set, its probes, gather near copies into *cells* around a pivot.
-3. All signatures tell which cells share one. No link can join any other two cells.
-4. The sets within each cell, and those of each such pair of cells, are compared exactly, in tiles
+3. The probes miss a share of a large group, and these strays would all be paired with each other.
+   So where many cells hold a signature, those that resemble the largest, its *hub*, merge into it.
+4. All signatures tell which cells share one. No link can join any other two cells.
+5. The sets within each cell, and those of each such pair of cells, are compared exactly, in tiles
    of bounded size. In a large cell, members close enough to the pivot need no comparing.
 
 Pages of one template share signatures too, without being near copies. Among sets that crowd a
@@ -19,7 +21,8 @@ How the cells fall decides only how much work is done, never the result.
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +55,10 @@ COMMON_FROM = 4
 MAX_COMMON = 500_000
 SMALL_SET_SIGNATURES = 12
 CROWDED_FROM = 128
+# A signature has a hub if this many cells hold it. A cell needs one such signature per so many
+# shingles to merge into that hub, because sketches cannot tell long sets apart.
+HUB_FROM = 32
+SHINGLES_PER_VOTE = 256
 
 SUMMARY = pa.schema(
     {
@@ -67,6 +74,14 @@ MEETING = ("host", "guest", "host_load", "guest_load")
 PAIR = ("id", "other_id", "n_shared", "n_either")
 
 
+class Grouping(NamedTuple):
+    """The sets with their cells, the cells themselves, and who holds each shared signature."""
+
+    members: Measured
+    cells: Measured
+    shared: DataFrame
+
+
 class JaccardJoin:
     """Links the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
@@ -205,7 +220,23 @@ class JaccardJoin:
         return loners if loners.count else None
 
     @cached_property
-    def _members(self) -> Measured:
+    def _grouping(self) -> Grouping:
+        """The cells that the probes gather, with the strays merged into their hubs."""
+        members = self._probed_members()
+        cells, shared = self._cells(members), self._shared_signatures(members)
+        strays, marks = self._strays(cells, shared), []
+        if strays:
+            members = store(_into_hubs(members.rows, strays))
+            cells = self._cells(members)
+            marks.append(strays.rows.selectExpr("cell", "hub", "boolean(NULL) AS loner"))
+        if self._loners:
+            marks.append(self._loners.rows.selectExpr("id AS cell", "id AS hub", "loner"))
+        if not marks:
+            return Grouping(members, cells, shared.selectExpr("*", "boolean(NULL) AS loner"))
+        marked = _into_hubs(shared, store(reduce(lambda one, other: one.union(other), marks)))
+        return Grouping(members, cells, store(marked.distinct()).rows)
+
+    def _probed_members(self) -> Measured:
         """Each set with its ``cell``: the id that comes first under most of its shared probes.
 
         A loner is a cell of its own.
@@ -226,31 +257,30 @@ class JaccardJoin:
         )
         return store(members, shingles=F.zeroifnull(F.sum("size")))
 
-    @cached_property
-    def _cells(self) -> Measured:
+    def _cells(self, members: Measured) -> Measured:
         """Each cell with the sketch of its pivot as its ``centre``.
 
         Members of two cells can link only if the centres differ in no more bits than the sum of
         the cells' ``reach``.
         """
-        members = self._members.rows
-        pivots = members.where("cell != id").select("cell").distinct()
-        centres = store(members.selectExpr("id AS cell", "sketch AS centre").join(pivots, "cell"))
-        centred = lookup(members, centres, ["cell"])
-        centred = centred.withColumn("centre", F.coalesce("centre", "sketch"))
+        sets, followers = members.rows, members.rows.where("cell != id")
+        pivots = followers.select("cell").distinct()
+        centres = store(sets.selectExpr("id AS cell", "sketch AS centre").join(pivots, "cell"))
+        leaders = sets.where("cell = id").withColumn("centre", F.col("sketch"))
+        centred = lookup(followers, centres, ["cell"]).unionByName(leaders)
 
-        flipped = F.zip_with("sketch", "centre", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         allowed = F.col("size") * float((1 - self.threshold) / (1 + self.threshold))
-        reach = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits) + F.ceil(allowed)
         cells = centred.groupBy("cell", "centre").agg(
-            F.max(reach).alias("reach"), F.sum("load").alias("load"), F.count("*").alias("members")
+            F.max(_bit_distance("sketch", "centre") + F.ceil(allowed)).alias("reach"),
+            F.max("size").alias("size"),
+            F.sum("load").alias("load"),
+            F.count("*").alias("members"),
         )
         return store(cells, large=F.count_if(_is_large()))
 
-    @cached_property
-    def _neighbours(self) -> Measured:
-        """A ``MEETING`` for every two cells that share a signature and are within reach."""
-        width, scheme, members = self.width, self._scheme, self._members
+    def _shared_signatures(self, members: Measured) -> DataFrame:
+        """Each ``signature`` that several cells hold, once with each ``cell``."""
+        width, scheme = self.width, self._scheme
 
         def entries(batch: pa.RecordBatch) -> np.ndarray:
             values, owners, _ = scheme.signatures(ShingleSets(batch["text"], width))
@@ -260,29 +290,56 @@ class JaccardJoin:
         expected += members.count * SMALL_SET_SIGNATURES
         texts = self.texts.join(members.select("id", "cell").join_side, "id")
         repeats = find_repeats(texts, entries, ["signature", "cell"], expected, with_first=True)
-        shared = store(repeats.distinct()).rows
+        return store(repeats.distinct()).rows
+
+    def _strays(self, cells: Measured, shared: DataFrame) -> Measured | None:
+        """Each ``cell`` that resembles a larger ``hub``, with the largest; None if there are none.
 
-        # Of the signatures that are held by the very same cells, one is enough.
-        holders = shared.groupBy("signature").agg(F.bit_xor(F.xxhash64("cell")).alias("holders"))
-        needed = holders.groupBy("holders").agg(F.min("signature").alias("signature"))
-        buckets = store(lookup(shared, store(needed.drop("holders")), ["signature"], "inner")).rows
+        Such a cell is at most one link's distance beyond the hub's reach. Loners stay apart, since
+        they are not paired with each other anyway.
+        """
+        counts = shared.groupBy("signature").count()
+        crowded = store(counts.where(F.col("count") >= HUB_FROM).select("signature"))
+        if not crowded.count:
+            return None
+        holders = lookup(shared, crowded, ["signature"], "inner")
         if self._loners:
-            marks = self._loners.select(F.col("id").alias("cell"), "loner")
-            buckets = buckets.join(marks.join_side, "cell", "left")
-        else:
-            buckets = buckets.withColumn("loner", F.lit(None).cast("boolean"))
-        tiles = into_tiles(buckets, ["signature"], "cell", "loner").join(self._cells.rows, "cell")
-        return store(map_tiles(tiles, ["signature"], _within_reach, MEETING).distinct())
+            apart = self._loners.select(F.col("id").alias("cell"))
+            holders = holders.join(apart.join_side, "cell", "left_anti")
+        holders = store(holders.join(cells.rows, "cell")).rows
+
+        ranked = F.struct((-F.col("load")).alias("rank"), "cell", "centre", "reach")
+        hubs = store(holders.groupBy("signature").agg(F.min(ranked).alias("hub")))
+        votes = lookup(holders, hubs, ["signature"])
+        votes = votes.groupBy("cell", "centre", "reach", "size", "hub").count()
+        gap = _bit_distance("centre", "hub.centre") - F.col("reach") - F.col("hub.reach")
+        is_near = gap <= F.col("size") * float(1 / self.threshold - 1)
+        alike = votes.where(is_near & (F.col("count") * SHINGLES_PER_VOTE >= F.col("size")))
+        chosen = alike.groupBy("cell").agg(F.min("hub")["cell"].alias("hub"))
+        strays = store(chosen.where("hub != cell"))
+        return strays if strays.count else None
+
+    @cached_property
+    def _neighbours(self) -> Measured:
+        """A ``MEETING`` for every two cells that share a signature and are within reach."""
+        cells, shared = self._grouping.cells.rows.drop("size"), self._grouping.shared
+
+        # Signatures that the very same cells hold, loners aside, make one bucket.
+        by_signature = shared.where("loner IS NULL").groupBy("signature")
+        names = store(by_signature.agg(F.bit_xor(F.xxhash64("cell")).alias("bucket")))
+        buckets = store(lookup(shared, names, ["signature"], "inner").drop("signature").distinct())
+        tiles = into_tiles(buckets.rows, ["bucket"], "cell", "loner").join(cells, "cell")
+        return store(map_tiles(tiles, ["bucket"], _within_reach, MEETING).distinct())
 
     def _core(self, closeness: Fraction) -> Measured | None:
         """The members of large cells that are at least this similar to their pivot."""
-        if not self._cells.metrics["large"]:
+        if not self._grouping.cells.metrics["large"]:
             return None
-        large = self._cells.rows.where(_is_large())
+        large = self._grouping.cells.rows.where(_is_large())
         grids = large.selectExpr("cell", "cell AS host", "1L AS n_rows", "load").withColumn(
             "n_columns", F.ceil(F.col("load") / BLOCK_SHINGLES)
         )
-        members = self._members.rows.select("id", "cell", "copies", "load")
+        members = self._grouping.members.rows.select("id", "cell", "copies", "load")
         pivots = grids.selectExpr("*", "cell AS id", "false AS is_guest")
         guests = members.selectExpr("id", "cell", "true AS is_guest").join(grids, "cell")
         seats = pivots.unionByName(guests).selectExpr("*", "false AS on_both_sides", "1L AS copies")
@@ -296,7 +353,7 @@ class JaccardJoin:
 
         A cell is also its own guest, except for its ``core``.
         """
-        members, cells = self._members.rows, self._cells.rows.where("members > 1")
+        members, cells = self._grouping.members.rows, self._grouping.cells.rows.where("members > 1")
         if core:
             spared = core.rows.groupBy("cell").agg(F.sum("load").alias("spared"))
             cells = cells.join(spared, "cell", "left").fillna({"spared": 0})
@@ -365,6 +422,16 @@ def _shared_probes(sets: DataFrame) -> Measured:
     return store(counts.where("holders > 1"), crowded=F.count_if(F.col("holders") >= CROWDED_FROM))
 
 
+def _into_hubs(rows: DataFrame, marks: Measured) -> DataFrame:
+    """Replace each ``cell`` by its ``hub`` if the marks name one, and add their other columns."""
+    return lookup(rows, marks, ["cell"]).withColumn("cell", F.coalesce("hub", "cell")).drop("hub")
+
+
+def _bit_distance(sketch: str, other: str) -> Column:
+    flipped = F.zip_with(sketch, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+
+
 def _is_large() -> Column:
     return (F.col("members") > 1) & (F.col("load") > BLOCK_SHINGLES)
 
