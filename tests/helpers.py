@@ -102,6 +102,15 @@ def made_up_failure():
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the jobs of ``work`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of ``work`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -112,4 +121,4 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(figures.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [figures.lastStageAttempt(stage) for stage in stages]

@@ -6,9 +6,9 @@ from datetime import timedelta
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of
-from tests.helpers import MemoryTables, at, control_row, made_up_failure
+from tests.helpers import MemoryTables, at, control_row, made_up_failure, rows_read
 from tests.odd_tables import LANDMARKS
-from tideload.insurance import POLICY_PERIODS
+from tideload.insurance import POLICY_PERIODS, POLICY_VERSIONS
 from tideload.jobs.history import HistoryLoad, HistoryReport
 from tideload.jobs.process import Process
 from tideload.plans import facts_sql
@@ -84,6 +84,40 @@ def test_a_load_that_stopped_before_its_mark_is_repeated_without_harm(feed, ware
     assert feed.periods() == [(1, 2, 6), (2, 3, 7), (3, None, 8)]
 
 
+def test_a_first_load_reads_the_feed_once(spark, warehouse, tmp_path, no_broadcast):
+    tables, size = ParquetTables(spark, str(tmp_path)), 20_000
+    spark.range(size).selectExpr(
+        "id AS version_id",
+        "id % 10 AS policy_id",
+        "TIMESTAMP_NTZ '2026-04-01' AS changed_at",
+        "TIMESTAMP_NTZ '2026-04-02' AS committed_at",
+    ).write.parquet(tables.path(POLICY_VERSIONS))
+    load = HistoryLoad(tables, warehouse, HISTORY, "PERIODS")
+    assert size <= rows_read(spark, lambda: load.run(day(3))) < 2 * size
+    assert warehouse.read(HISTORY.table).count() == 10
+
+
+def test_a_first_load_skips_versions_without_a_key_and_takes_repeats_once(feed):
+    feed.versions += [{"version_id": 0, "policy_id": 3, "committed_at": day(100)}] * 2
+    report = feed.commit((None, 1, 5), (1, 2, 7), (1, 2, None), (1, 3, None), (2, 4, 8), (2, 5, 9))
+    assert report == HistoryReport(2, 3)
+    assert feed.periods() == [(2, None, None), (4, 5, 8), (5, None, 9)]
+
+
+def test_a_first_load_of_nothing_stores_nothing(feed, warehouse):
+    assert feed.commit((None, 1, 5)) == HistoryReport(0, 0)
+    assert not warehouse.snapshot(HISTORY.table).folders
+    assert feed.commit((1, 2, 7)) == HistoryReport(1, 1)
+
+
+def test_a_first_load_that_stopped_before_its_mark_doubles_no_period(feed, monkeypatch):
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Process, "advance", lambda *arguments, **options: None)
+        feed.commit((1, 2, 7), (1, 4, 8))
+    assert feed.commit((1, 3, 8)) == HistoryReport(1, 2)
+    assert feed.periods() == [(2, 3, 7), (3, None, 8)]
+
+
 def test_any_series_of_loads_equals_one_load_of_everything(spark, warehouse, odd_dir):
     load = HistoryLoad(ParquetTables(spark, odd_dir), warehouse, HISTORY, "PERIODS")
     for now in [*sorted(LANDMARKS)[2::4], at("9999-01-01")]:

policy_history_load: read the feed once in a first load

Symptom: A load into an empty history read the whole feed to list its keys, then read it again and joined it twice to that list, which removed no row.
Evidence: On 1.75 million versions the three loads read 35,472,825 rows, shuffled 250 MB and broadcast up to 40 MB; the task with the joins held 71 MB.
Fix: With no mark and nothing stored, the periods come straight from the arrived versions, and the keys are counted while the periods are written. Other loads work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 1030 s, shuffle 3.21 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 268 MB; at 6 GB of input CPU 4183 -> 3328 s, shuffle 21.19 -> 13.78 GB, spill 0.00 -> 0.00 GB, read 46.01 -> 38.20 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1347 -> 1145 s, shuffle 3.41 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 5.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 419 -> 268 MB.

@@ -15,7 +15,7 @@ from tideload.operators.joins import Measured, lookup, narrow, split_by, store
 from tideload.sources.logs import AuditLog
 from tideload.sources.schemas import COMPLETED, IN_PROGRESS, OPEN_RUN
 from tideload.sources.tables import TableReader
-from tideload.sources.warehouse import Warehouse, retrying
+from tideload.sources.warehouse import Snapshot, Warehouse, retrying
 
 MERGE_HISTORY = "MERGE HISTORY"
 
@@ -56,23 +56,42 @@ class HistoryLoad:
         audit.record(self.process, OPEN_RUN, IN_PROGRESS, window=window)
 
         with audit.failures(self.process, MERGE_HISTORY, window):
-            touched = self._touched_keys(window)
-            periods = touched.count and retrying(lambda: self._publish(touched, now))
-        audit.record(self.process, MERGE_HISTORY, COMPLETED, periods, window)
+            report = retrying(lambda: self._merge(window, now))
+        audit.record(self.process, MERGE_HISTORY, COMPLETED, report.periods, window)
 
         process.advance(now, mark=max(now, window.extract_from))
-        return HistoryReport(touched.count, periods)
+        return report
+
+    def _merge(self, window: TimeWindow, now: datetime) -> HistoryReport:
+        snapshot = self.warehouse.snapshot(self.history.table)
+        if window.extract_from == datetime.min and not snapshot.folders:
+            return self._publish_first(snapshot, window)
+        touched = self._touched_keys(window)
+        return HistoryReport(touched.count, touched.count and self._publish(snapshot, touched, now))
+
+    def _arrived(self, window: TimeWindow) -> DataFrame:
+        feed = self.history.feed
+        return self.tables.read(feed.table).where(window.contains(feed.committed_at))
 
     def _touched_keys(self, window: TimeWindow) -> Measured:
         """The keys with a version committed in the window, and ``_since`` when they changed."""
-        feed = self.history.feed
-        arrived = self.tables.read(feed.table).where(window.contains(feed.committed_at))
+        feed, arrived = self.history.feed, self._arrived(window)
         touched = feed.usable(arrived).groupBy(feed.key).agg(F.min(feed.changed_at).alias("_since"))
         return store(touched, earliest=F.min("_since"))
 
-    def _publish(self, touched: Measured, now: datetime) -> int:
+    def _publish_first(self, snapshot: Snapshot, window: TimeWindow) -> HistoryReport:
+        """With no mark and nothing stored, all versions are new: one read of the feed will do."""
+        states = self.history.states(self._arrived(window))
+        # Each key has exactly one period that lasts.
+        periods = store(self.history.periods(states), keys=F.count_if(F.isnull("valid_to")))
+        if periods.count:
+            draft = snapshot.draft_change(periods.rows, periods.count, periods.rows.unionByName)
+            self.warehouse.publish(draft)
+        return HistoryReport(periods.metrics["keys"], periods.count)
+
+    def _publish(self, snapshot: Snapshot, touched: Measured, now: datetime) -> int:
         history, feed, keys = self.history, self.history.feed, touched.select(self.history.key)
-        snapshot, changed_at = self.warehouse.snapshot(history.table), F.col(feed.changed_at)
+        changed_at = F.col(feed.changed_at)
 
         def of_touched(rows: DataFrame) -> DataFrame:
             return lookup(narrow(rows, keys), touched, [feed.key], "inner")
