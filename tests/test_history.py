@@ -1,12 +1,23 @@
 """The periods that a history load keeps, as versions arrive late, twice or not at all."""
 
+import random
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
+from itertools import groupby, zip_longest
 
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of
-from tests.helpers import MemoryTables, at, control_row, made_up_failure, rows_read
+from tests.helpers import (
+    MemoryTables,
+    at,
+    control_row,
+    frame,
+    made_up_failure,
+    rows_read,
+    shuffled_rows,
+)
 from tests.odd_tables import LANDMARKS
 from tideload.insurance import POLICY_PERIODS, POLICY_VERSIONS
 from tideload.jobs.history import HistoryLoad, HistoryReport
@@ -118,6 +129,35 @@ def test_a_first_load_that_stopped_before_its_mark_doubles_no_period(feed, monke
     assert feed.periods() == [(2, 3, 7), (3, None, 8)]
 
 
+def test_the_states_are_shuffled_once_for_both_ends_of_their_periods(spark):
+    size = 20_000
+    states = spark.range(size).selectExpr(
+        "id DIV 4 AS policy_id",
+        "timestampadd(DAY, id % 4, TIMESTAMP_NTZ '2026-04-01') AS valid_from",
+        "CAST(1 AS DECIMAL(18,2)) AS premium",
+        "'OPEN' AS policy_status",
+        "id AS agent_id",
+    )
+    assert shuffled_rows(spark, lambda: HISTORY.periods(states).collect()) == size
+
+
+def test_the_periods_of_a_hot_key_reach_across_its_blocks(spark):
+    # Policy 1 changes seldom, so that many of its blocks begin no period; policy 2 changes often.
+    dice, states, expected = random.Random(3), [], []
+    for key, days, lasting in [(1, 900, 150), (2, 500, 2), (3, 5, 2), (4, 1, 1)]:
+        values = [(None, None, None), (None, "A", None), (None, "a", None), (None, "a", 7)]
+        spells = [dice.choice(values) for _ in range(days)]
+        own = [(key, day(number), *spells[number // lasting]) for number in range(days)]
+        starts = [next(spell) for _, spell in groupby(own, key=lambda state: state[2:])]
+        for start, end in zip_longest(starts, starts[1:]):
+            expected.append((*start[:2], end and end[1], *start[2:]))
+        states += own
+
+    columns = {name: kind for name, kind in HISTORY.table.columns.items() if name != "valid_to"}
+    periods = HISTORY.periods(frame(spark, columns, dice.sample(states, len(states))))
+    assert rows_of(periods) == Counter(expected)
+
+
 def test_any_series_of_loads_equals_one_load_of_everything(spark, warehouse, odd_dir):
     load = HistoryLoad(ParquetTables(spark, odd_dir), warehouse, HISTORY, "PERIODS")
     for now in [*sorted(LANDMARKS)[2::4], at("9999-01-01")]:

policy_history_load: find starts and ends of periods in one pass

Symptom: Every load wrote out the starts of the periods, then sampled, read, shuffled and sorted them again only to find where each period ends.
Evidence: On 1.75 million versions the loads read 32,546,803 rows in 55 scanning stages of 88 and shuffled 240 MB; the two windows of the first load shuffled 77 and 29 MB.
Fix: running() can reuse the blocks that hot keys were cut into, and takes a rising value from the neighbouring row. Both windows now share one sample, shuffle and sort; only the rows of hot keys are shuffled a second time, to link their blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 1030 s, shuffle 3.21 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 268 MB; at 6 GB of input CPU 4183 -> 3328 s, shuffle 21.19 -> 13.78 GB, spill 0.00 -> 0.00 GB, read 46.01 -> 38.20 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1347 -> 1145 s, shuffle 3.41 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 5.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 419 -> 268 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideload.operators.facts import ChangeFeed
 from tideload.operators.joins import store
-from tideload.operators.ordered import Reach, Running, running
+from tideload.operators.ordered import Reach, Running, in_blocks, running
 from tideload.sources.tables import Clustering, Table
 
 
@@ -48,11 +48,18 @@ class History:
     def periods(self, states: DataFrame) -> DataFrame:
         """Join each key's consecutive :meth:`states` that have equal values, nulls included.
 
-        A key with very many states is cut into blocks, which run in different tasks.
+        A key with very many states is cut into blocks, which run in different tasks. The starts
+        of the periods and their ends are found in the same blocks, after one shuffle and one sort.
         """
-        values, order = F.struct(*self.tracked), ["valid_from"]
-        previous = Running("max", F.struct("valid_from", values.alias("values")), Reach.BEFORE)
-        linked = running(store(states), [self.key], order, _previous=previous)
-        starts = linked.where(~F.col("_previous.values").eqNullSafe(values)).drop("_previous")
-        following = Running("min", F.col("valid_from"), Reach.AFTER)
-        return self.table.conform(running(store(starts), [self.key], order, valid_to=following))
+        keys, order = [self.key], ["valid_from"]
+        blocks = in_blocks(store(states), keys, order)
+        # Packed, the values go through the shuffle once, and not also as columns of their own.
+        state = F.struct("valid_from", F.struct(*self.tracked).alias("values"))
+        packed = blocks.rows.withColumn("_state", state).drop(*self.tracked)
+
+        previous = Running("max", F.col("_state"), Reach.BEFORE, rising=True)
+        linked = running(replace(blocks, rows=packed), keys, order, _previous=previous)
+        starts = linked.where("NOT _previous.values <=> _state.values").drop("_previous")
+        following = Running("min", F.col("valid_from"), Reach.AFTER, rising=True)
+        ended = running(replace(blocks, rows=starts), keys, order, valid_to=following)
+        return self.table.conform(ended.select(*keys, "valid_from", "valid_to", "_state.values.*"))

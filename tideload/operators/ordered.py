@@ -32,15 +32,27 @@ class Reach(Enum):
 
 @dataclass(frozen=True)
 class Running:
-    """The ``sum``, ``min`` or ``max`` of a value. Nulls are skipped, and an empty sum is 0."""
+    """The ``sum``, ``min`` or ``max`` of a value. Nulls are skipped, and an empty sum is 0.
+
+    A ``rising`` value is never null and grows with the rows' order. The greatest before a row and
+    the least after it are then those of its neighbours, and one sort serves for both.
+    """
 
     function: str
     value: Column
     reach: Reach
+    rising: bool = False
 
     def aggregate(self, values: Column) -> Column:
         return F.call_function(self.function, values)
 
+    def within(self, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The result from the rows that agree in ``groups``, all of which meet in one task."""
+        neighbours = {("max", Reach.BEFORE): F.lag, ("min", Reach.AFTER): F.lead}
+        if self.rising and (neighbour := neighbours.get((self.function, self.reach))):
+            return neighbour(self.value).over(Window.partitionBy(*groups).orderBy(*order))
+        return self.aggregate(self.value).over(_frame(groups, order, self.reach))
+
     def combine(self, *parts: Column) -> Column:
         """One result from the aggregates of separate stretches of rows."""
         if self.function == "sum":
@@ -51,29 +63,45 @@ class Running:
         return F.least(*parts) if self.function == "min" else F.greatest(*parts)
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Rows that carry their ``_block`` under a ``skew``; without one, no group needs cutting."""
+
+    rows: DataFrame
+    skew: Skew | None
+
+
+def in_blocks(rows: DataFrame | Measured, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+    """Cut the hot groups of ``keys`` into blocks that follow the ``order``."""
+    rows, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, None)
+    skew = find_skew(rows, keys, order, count)
+    return Blocks(skew.with_block(rows, "_block") if skew else rows, skew)
+
+
 def running(
-    rows: DataFrame | Measured, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame | Measured | Blocks,
+    keys: Sequence[str],
+    order: Sequence[str],
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates within each group of ``keys``; with no keys, over all rows.
 
     ``order`` should leave no ties. The rows are read several times, so :func:`store` them first
-    if they are costly to compute.
+    if they are costly to compute. Rows given :func:`in_blocks` keep their ``_block``, so that a
+    further call on some of them needs neither a sample nor a shuffle of its own.
     """
-    rows, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, None)
-    skew = find_skew(rows, keys, order, count)
+    if not isinstance(rows, Blocks):
+        return running(in_blocks(rows, keys, order), keys, order, **columns).drop("_block")
+    rows, skew = rows.rows, rows.skew
     groups = [*keys, "_block"] if skew else keys
-    own = {
-        name: column.aggregate(column.value).over(_frame(groups, order, column.reach))
-        for name, column in columns.items()
-    }
+    own = {name: column.within(groups, order) for name, column in columns.items()}
     if skew is None:
         return rows.withColumns({name: columns[name].combine(part) for name, part in own.items()})
 
     # At most two rows for each of the skew's cut points, whatever the size of the data.
     carried = F.broadcast(_from_other_blocks(rows, keys, skew, columns))
     return (
-        skew.with_block(rows, "_block")
-        .withColumns(own)
+        rows.withColumns(own)
         .join(carried, F.struct(*groups) == F.col("_carried_to"), "left")
         .select(
             *rows.columns,
@@ -172,7 +200,7 @@ def _from_other_blocks(
 ) -> DataFrame:
     """For each block of a hot group, the aggregates of the other blocks within reach."""
     totals = (
-        skew.with_block(rows.where(skew.is_hot), "_block")
+        rows.where(skew.is_hot)
         .groupBy(*keys, "_block")
         .agg(*(column.aggregate(column.value).alias(name) for name, column in columns.items()))
     )
