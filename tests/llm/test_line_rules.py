@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tideload.llm import line_rules
 from tideload.llm.line_rules import COUNTS, FAULTS, clean_lines
+from tideload.llm.words import BLANKS
 
 MENU = "Home | Shop | Blog | Contact"
 
@@ -47,6 +49,37 @@ def test_each_rule(spark):
         assert (row.text, faults) == (row.text, [FAULT_OF[row.text]])
 
 
+def test_plain_prose_is_judged_without_the_patterns_of_menus_and_sentence_ends(spark, monkeypatch):
+    # An unclosed bracket is no valid pattern, and fails on the first line that gets as far.
+    monkeypatch.setattr(line_rules, "MENU_SEPARATOR", "[")
+    monkeypatch.setattr(line_rules, "SENTENCE_END", "[")
+    text = f"{prose(40, 1)}\n{prose(20, 2)} It goes on and/or stops"
+    assert clean_lines(documents(spark, [(1, text)])).first().clean_text == text
+
+
+def test_plain_searches_decide_as_the_patterns_would(spark):
+    chance = random.Random(11)
+    tokens = [*"|›·•>/.。'\xa0\x85😀 \t\v\f\r", " > ", " / ", ". ", "7 ", "7", "7" * 45]
+    lines = ["".join(chance.choices(tokens, k=chance.randrange(9))) for _ in range(3000)]
+    # Each line comes after one that is kept, so that its length shows in the lost share.
+    texts = [f"{prose(30, key)}\n{line}" for key, line in enumerate(lines)]
+    docs = documents(spark, ((None, text) for text in texts))
+
+    line = F.btrim(F.substring_index("text", "\n", -1), F.lit(BLANKS))
+    items = F.regexp_count(line, F.lit(r"[|›·•]| [>/] ")) + 1
+    only_shapes = line_rules.LineRules(notice_texts=len(texts) + 1, free_noise=9)
+    rows = clean_lines(docs, only_shapes).select(
+        "*",
+        ((items > 2) & (F.length(line) <= 30 * items)).alias("is_menu"),
+        ((line == "") | line.rlike(line_rules.SENTENCE_END)).alias("has_end"),
+    )
+    for row in rows.collect():
+        first, last = (len(line.strip(BLANKS)) for line in row.text.split("\n"))
+        assert row.n_navigation_lines == row.is_menu
+        assert row.n_punctuation_lines == (not row.is_menu and not row.has_end)
+        assert row.lost_share == (last / (first + last) if row.clean_text != row.text else 0)
+
+
 def test_short_lines_that_many_texts_hold_are_boilerplate_in_any_language(spark, no_broadcast):
     chance, passage = random.Random(8), prose(60, "passage")
     pool = [*FAULT_OF, *NOTICES * 12, *[passage, "", " "] * 12]
@@ -115,6 +148,15 @@ def test_lines_go_first_and_then_the_documents_that_lost_too_much(spark):
     assert rows[0].n_navigation_lines == rows[0].n_boilerplate_lines == rows[0].n_dup_lines == 1
 
 
+def test_a_notice_is_found_whatever_blanks_surround_it(spark):
+    pads = ["", *BLANKS.replace("\n", ""), " " * 200]
+    notices = [pad + NOTICES[0] for pad in pads] + [NOTICES[0] + pad for pad in pads]
+    texts = [f"{prose(30, key)}\n{notice}\n \r" for key, notice in enumerate(notices)]
+    rules = line_rules.LineRules(notice_texts=len(texts))
+    rows = clean_lines(documents(spark, enumerate([*texts, None, ""])), rules).collect()
+    assert [row.n_boilerplate_lines for row in rows] == [1] * len(texts) + [0, 0]
+
+
 def test_bytes_that_are_not_utf8_do_no_harm(spark):
     # A deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT CAST(X'41FF2E' AS STRING) AS body")

@@ -6,7 +6,10 @@ boilerplate by how many different texts of the corpus hold the same short line.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,8 @@ NOISE = rf"[{SYMBOLS}!?{{}}=^~_\\]"
 # marks of Chinese, Arabic, Urdu, Devanagari, Armenian, Ethiopic, Khmer, Burmese or Tibetan.
 SENTENCE_END = r"""[.!?…]["')\]”’“»」』]*+(?:\h|$)|[。！？؟۔।։።។။།]"""
 SCRIPT_WITHOUT_ENDS = r"[\p{IsThai}\p{IsLao}]"
-MENU_SEPARATOR = r"[|›·•]| [>/] "
+MENU_SEPARATORS = ("|", "›", "·", "•", " > ", " / ")
+MENU_SEPARATOR = "|".join(map(re.escape, MENU_SEPARATORS))
 # Up to three words that point onwards.
 BUTTON = r"^(?:\p{L}++ ?){1,3}(?:\.\.\.|…|[»›→>]++)$"
 # The signs by which legal notices are marked in any language.
@@ -54,17 +58,22 @@ class LineRules:
     free_noise: int = 2
     max_noise_share: float = 0.1
 
-    def fault(self, line: Column, notices: Column) -> Column:
+    def fault(self, line: Column, length: Column, notices: Column) -> Column:
         """The first of ``FAULTS`` that a line, stripped of blanks, has; null if none.
 
-        ``notices`` lists the :meth:`notice_key` of those of the text's lines that recur elsewhere.
+        ``length`` is the line's. ``notices`` lists the :meth:`notice_key` of those of the text's
+        lines that recur elsewhere.
         """
-        length, items = F.length(line), F.regexp_count(line, F.lit(MENU_SEPARATOR)) + 1
-        is_menu = (items > 2) & (length <= items * self.max_menu_item_length)
+        # A plain search costs a fraction of a pattern's, so it goes first where it can decide.
+        has_separator = reduce(or_, map(line.contains, MENU_SEPARATORS))
+        has_end = line.endswith(".") | line.contains(". ") | line.rlike(SENTENCE_END)
+
+        items = F.regexp_count(line, F.lit(MENU_SEPARATOR)) + 1
+        is_menu = has_separator & (items > 2) & (length <= items * self.max_menu_item_length)
         is_notice = line.rlike(LEGAL_SIGN) | F.array_contains(notices, self.notice_key(line))
         noise = F.regexp_count(line, F.lit(NOISE))
         is_noisy = noise > F.greatest(F.lit(self.free_noise), self.max_noise_share * length)
-        is_unfinished = ~line.rlike(SENTENCE_END) & ~line.rlike(SCRIPT_WITHOUT_ENDS)
+        is_unfinished = ~has_end & ~line.rlike(SCRIPT_WITHOUT_ENDS)
         return (
             F.when(line == "", F.lit(None))
             .when(is_menu | line.rlike(BUTTON), "navigation")
@@ -116,8 +125,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "te
 
 def _notices_by_text(texts: DataFrame, rules: LineRules) -> Measured:
     """For the hash of each text that has recurring short lines, the keys of those ``notices``."""
-    stripped = F.transform(F.split("text", "\n"), _stripped)
-    short = F.filter(stripped, lambda line: F.length(line).between(1, rules.max_notice_length))
+    lines = F.transform(F.split("text", "\n"), _stripped)
+    short = F.filter(lines, lambda line: (line != "") & (F.length(line) <= rules.max_notice_length))
     keyed = texts.select(
         F.xxhash64("text").alias("text_key"), F.transform(short, rules.notice_key).alias("keys")
     )
@@ -133,15 +142,19 @@ def _by_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
 
     def judged(each: Column, rank: Column) -> Column:
         is_repeat = each["line"].eqNullSafe(F.get(by_text, rank - 1)["line"])
-        return once(
-            _stripped(each["line"]),
-            lambda line: F.struct(
+
+        def described(line: Column, length: Column) -> Column:
+            return F.struct(
                 each["number"].alias("number"),
                 each["line"].alias("line"),
-                F.length(line).alias("length"),
-                rules.fault(line, F.col("notices")).alias("fault"),
+                length.alias("length"),
+                rules.fault(line, length, F.col("notices")).alias("fault"),
                 (is_repeat & (line != "")).alias("repeat"),
-            ),
+            )
+
+        return once(
+            _stripped(each["line"]),
+            lambda line: once(F.length(line), lambda length: described(line, length)),
         )
 
     def characters(some: Column) -> Column:
@@ -166,4 +179,6 @@ def _by_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
 
 
 def _stripped(line: Column) -> Column:
-    return F.btrim(line, F.lit(BLANKS))
+    # Trimming walks the whole line, even if neither end has a blank.
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(BLANKS))).otherwise(line)
